@@ -1,44 +1,45 @@
-"""Exact quantiles of a column of any size."""
+"""Exact, linearly interpolated quantiles. Without values there are no quantiles."""
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from halfstar.functions.numbers import sql_in
 from halfstar.operators.ordering import number_in_order
 
-# Up to this many distinct values, such as a star scale, a frequency table answers everything.
-MAX_TALLIED_VALUES = 10_000
+
+def quantiles_of_tally(
+    tally: Iterable[tuple[float, int]], fractions: Sequence[float]
+) -> list[float]:
+    """Quantiles of a small frequency table of ``(value, count)``."""
+    tally = sorted(tally)
+    running = list(accumulate(count for _, count in tally))
+    points = _points(fractions, running[-1] if running else 0)
+    return _interpolate(points, lambda index: tally[bisect_right(running, index)][0])
 
 
 def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float]:
-    """Linearly interpolated quantiles of the non-null values; none if there are no values.
+    """Quantiles of a column with any number of distinct values.
 
-    Spark's ``percentile`` gathers every distinct value in one task. This counts the values when
-    they are few, and otherwise picks the positions it needs out of a distributed sort.
+    Spark's ``percentile`` gathers them all in one task. This picks the positions it needs out of a
+    distributed sort instead.
     """
-    values = rows.select(column).dropna()
-    tally = values.groupBy(column).count().orderBy(column).take(MAX_TALLIED_VALUES + 1)
-    if not tally:
-        return []
-    if len(tally) <= MAX_TALLIED_VALUES:
-        running = list(accumulate(count for _, count in tally))
-        points = [fraction * (running[-1] - 1) for fraction in fractions]
-        value_at = {index: tally[bisect_right(running, index)][0] for index in _around(points)}
-    else:
-        ordered = number_in_order(values, [column], "_position")
-        n_rows = ordered.count()
-        points = [fraction * (n_rows - 1) for fraction in fractions]
-        indexed = ordered.selectExpr("_position - 1 AS _index", column)
-        value_at = dict(indexed.where(F.col("_index").isin(_around(points))).collect())
-    bounds = [(value_at[math.floor(point)], value_at[math.ceil(point)]) for point in points]
-    return [lo + (point % 1) * (hi - lo) for point, (lo, hi) in zip(points, bounds, strict=True)]
+    ordered = number_in_order(rows.select(column).dropna(), [column], "_position")
+    points = _points(fractions, ordered.count())
+    needed = [nearest(point) for point in points for nearest in (math.floor, math.ceil)]
+    indexed = ordered.selectExpr("_position - 1 AS _index", column)
+    return _interpolate(points, dict(indexed.where(sql_in("_index", needed)).collect()).get)
+
 
+def _points(fractions: Sequence[float], n_values: int) -> list[float]:
+    return [fraction * (n_values - 1) for fraction in fractions] if n_values else []
 
-def _around(points: list[float]) -> list[int]:
-    return sorted({nearest(point) for point in points for nearest in (math.floor, math.ceil)})
+
+def _interpolate(points: list[float], value_at: Callable[[int], float]) -> list[float]:
+    bounds = ((value_at(math.floor(point)), value_at(math.ceil(point))) for point in points)
+    return [lo + (point % 1) * (hi - lo) for point, (lo, hi) in zip(points, bounds, strict=True)]

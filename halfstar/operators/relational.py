@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import single_genres
-from halfstar.operators.lookup import Lookup, store_lookup
-from halfstar.session import in_parallel
 
 PAIR = ["user_id", "movie_id"]
 SIDES = {"movie": "movie_id", "user": "user_id"}
 
+# Spark does not cut files into pieces smaller than this by default.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def rated(ratings: DataFrame) -> DataFrame:
     """The rows that have a rating."""
@@ -97,18 +98,13 @@ def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
     return join_null_safe(rows, distinct, shared, "left_anti")
 
 
-def mark_known(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``known``: whether the row's user and its movie each occur somewhere in ``training``."""
-    users, movies = in_parallel(
-        rows.sparkSession, *(partial(_absent_keys, rows, training, key) for key in PAIR)
-    )
-    marked = users.attach(movies.attach(rows, "left"), "left")
-    known = "_new_user_id IS NULL AND _new_movie_id IS NULL AS known"
-    return marked.select(*rows.columns, F.expr(known))
-
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input before costly per-row work; a large one is returned as it is.
 
-def _absent_keys(rows: DataFrame, training: DataFrame, key: str) -> Lookup:
-    occurrences = rows.selectExpr(key, "1 AS asked").union(training.selectExpr(key, "0"))
-    totals = aggregate(occurrences, [key], "sum(asked) AS n", "min(asked) = 1 AS absent")
-    keys = store_lookup(totals.where("n > 0"), key)
-    return keys.with_table(keys.table.where("absent")).select(f"absent AS _new_{key}")
+    Spark reads a few megabytes of well-compressed rows in a single task, leaving other cores idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate >= cores * SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *rows.columns)

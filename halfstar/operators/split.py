@@ -5,17 +5,19 @@ digest of user and movie, and the first ``share`` of them, rounded up, are drawn
 
 There are at most four strata, so ranking each with a window would sort the whole table in four
 tasks. Instead the rows are counted per stratum and leading byte of the digest. Those counts show
-in which bucket each quota runs out; only that bucket is sorted, to find the last row drawn. Being
-drawn is then a comparison with that row, and the table itself is never shuffled.
+in which of the 256 buckets each quota runs out. Earlier buckets are drawn whole, later ones not at
+all, and only that boundary bucket has to be sorted.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
@@ -24,17 +26,22 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.functions.hashing import leading_digits, seeded_digest
-from halfstar.functions.numbers import sql_double
+from halfstar.functions.numbers import sql_double, sql_longs
+from halfstar.operators.lookup import Lookup, store_lookup
 from halfstar.operators.ordering import number_in_order
-from halfstar.operators.quantiles import exact_quantiles
-from halfstar.operators.relational import PAIR, mark_known, rated, union_labelled
+from halfstar.operators.quantiles import exact_quantiles, quantiles_of_tally
+from halfstar.operators.relational import PAIR, aggregate, rated, union_labelled, use_all_cores
+from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATINGS_SCHEMA, write_tables
 
 SET_NAMES = ("train", "test", "validation")
 
-# The order in which rows are drawn. The row number only separates rows that are otherwise equal.
-_DRAW_ORDER = "struct(_digest, rating, rated_ts IS NULL, coalesce(rated_ts, 0L), _row)"
+# Star ratings have so few values that one small tally by rating and bucket gives both the
+# quartiles and the bucket sizes. Beyond this many rows each takes a pass of its own.
+MAX_TALLY_ROWS = 25_000
+
+_QUARTILES = (0, 0.25, 0.5, 0.75)
 
 
 @dataclass(frozen=True)
@@ -74,8 +81,8 @@ def mark_holdout(
     ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED, salt: str = "outer"
 ) -> DataFrame:
     """The rated rows with their ``stratum`` and ``is_holdout``, before any repair."""
-    rows = _with_buckets(ratings, seed, [salt])
-    return _draw(rows, share, seed, salt).select(*ratings.columns, "stratum", "is_holdout")
+    near, beyond = _draw(_with_buckets(ratings, seed, [salt]), share, seed, salt)
+    return near.union(beyond).select(*ratings.columns, "stratum", "is_holdout")
 
 
 def repair_holdout(train: DataFrame, holdout: DataFrame) -> DataFrame:
@@ -83,7 +90,10 @@ def repair_holdout(train: DataFrame, holdout: DataFrame) -> DataFrame:
 
     The test is made once, against ``train`` as given, so every row of a new user or movie moves.
     """
-    relabelled = mark_known(holdout, train).selectExpr(
+    marked = train.selectExpr("*", "false AS is_holdout").unionByName(
+        holdout.selectExpr("*", "true AS is_holdout")
+    )
+    relabelled = _with_known(holdout, marked).selectExpr(
         *holdout.columns, "if(known, 'holdout', 'train') AS split_name", "NOT known AS moved"
     )
     return train.selectExpr("*", "'train' AS split_name", "false AS moved").unionByName(relabelled)
@@ -106,87 +116,104 @@ def split_in_three(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int =
 
 
 def _with_buckets(ratings: DataFrame, seed: int, salts: Sequence[str]) -> DataFrame:
-    """Store the rated rows with a lasting row number and the first byte of each draw's digest."""
+    """Store the rated rows with the first byte of each draw's digest, to compute it only once."""
     buckets = {
         f"_bucket_{salt}": leading_digits(seeded_digest(seed, salt, *PAIR), 2) for salt in salts
     }
-    rows = rated(ratings).withColumns({"_row": F.monotonically_increasing_id(), **buckets})
-    return materialize(rows, "bucketed")
+    return materialize(use_all_cores(rated(ratings)).withColumns(buckets), "bucketed")
 
 
 def _hold_out(rows: DataFrame, share: float, seed: int, salt: str) -> tuple[DataFrame, DataFrame]:
     """Draw a holdout and hand back to the rest the drawn rows whose user or movie it lacks."""
-    marked = _draw(rows, share, seed, salt)
-    rest = marked.where("NOT is_holdout").select(rows.columns)
-    drawn = marked.where("is_holdout").select(rows.columns)
-    drawn = materialize(mark_known(drawn, rest), "drawn")
-    returned, held = (drawn.where(side).drop("known") for side in ("NOT known", "known"))
-    return rest.unionByName(returned), held
+    near, beyond = _draw(rows, share, seed, salt)
+    checked = _with_known(near, near.union(beyond))
+    near = materialize(checked.selectExpr(*rows.columns, "is_holdout AND known AS held"), "drawn")
+    rest = beyond.select(rows.columns).union(near.where("NOT held").drop("held"))
+    return rest, near.where("held")
+
+
+def _with_known(rows: DataFrame, everything: DataFrame) -> DataFrame:
+    """Add ``known``: whether the user and the movie each have a row outside ``is_holdout``."""
+
+    def only_in_holdout(key: str) -> Lookup:
+        totals = aggregate(everything, [key], "count_if(is_holdout) AS n", "count(*) AS n_all")
+        keys = store_lookup(totals.where("n > 0"), key)
+        return keys.with_table(keys.table.where("n = n_all")).select(f"true AS _new_{key}")
+
+    users, movies = in_parallel(rows.sparkSession, *(partial(only_in_holdout, key) for key in PAIR))
+    checked = users.attach(movies.attach(rows, "left"), "left")
+    return checked.selectExpr("*", "_new_user_id IS NULL AND _new_movie_id IS NULL AS known")
 
 
 class _Boundary(NamedTuple):
     """The bucket in which a stratum's quota runs out, and how many of its rows are drawn."""
 
-    stratum: int
     bucket: int
     n_rows: int
     n_drawn: int
 
 
-def _draw(rows: DataFrame, share: float, seed: int, salt: str) -> DataFrame:
+def _draw(rows: DataFrame, share: float, seed: int, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Add ``stratum`` and ``is_holdout`` to the rows up to the boundaries, and to those beyond."""
     if not 0 < share < 1:
         raise ValueError(f"the holdout share must lie between 0 and 1, not {share}")
-    rows = rows.withColumns(
-        {
-            "stratum": _stratum(rows),
-            "_bucket": F.expr(f"_bucket_{salt}"),
-            "_digest": seeded_digest(seed, salt, *PAIR),
-        }
+    bucket = f"_bucket_{salt}"
+    breaks, sizes = _stratify(rows, bucket)
+    rows = rows.withColumn("stratum", _stratum(breaks))
+    if not sizes:
+        return (rows.selectExpr("*", "false AS is_holdout"),) * 2
+    boundaries = {stratum: _boundary(sizes[stratum], share) for stratum in sorted(sizes)}
+    edge = _by_stratum({stratum: boundary.bucket for stratum, boundary in boundaries.items()})
+
+    last_drawn, n_undecided = {}, 0
+    for stratum, boundary in boundaries.items():
+        last_drawn[stratum] = n_undecided + boundary.n_drawn
+        n_undecided += boundary.n_rows
+    undecided = rows.where(f"{bucket} = {edge}")
+    undecided = undecided.withColumn("_digest", seeded_digest(seed, salt, *PAIR))
+    order = ["stratum", "_digest", "rating", F.asc_nulls_last("rated_ts")]
+    decided = number_in_order(undecided, order, "_position", at_most=n_undecided).selectExpr(
+        *rows.columns, f"_position <= {_by_stratum(last_drawn)} AS is_holdout"
     )
-    boundaries = _boundaries(rows, Fraction(str(share)))
-    if not boundaries:
-        return rows.withColumn("is_holdout", F.lit(False))
-    edge = _by_stratum(boundaries, [str(boundary.bucket) for boundary in boundaries])
-    last = _by_stratum(boundaries, _last_drawn(rows.where(f"_bucket = {edge}"), boundaries))
-    drawn = f"if(_bucket = {edge}, {_DRAW_ORDER} <= {last}, _bucket < {edge})"
-    return rows.withColumn("is_holdout", F.expr(drawn)).drop("_digest")
-
-
-def _stratum(rows: DataFrame) -> Column:
-    """The number of distinct quartiles strictly between the lowest rating and the row's."""
-    breaks = sorted(set(exact_quantiles(rows, "rating", [0, 0.25, 0.5, 0.75])))[1:]
+    before = rows.where(f"{bucket} < {edge}").selectExpr("*", "true AS is_holdout")
+    beyond = rows.where(f"{bucket} > {edge}").selectExpr("*", "false AS is_holdout")
+    return before.union(materialize(decided, "boundary")), beyond
+
+
+def _stratify(rows: DataFrame, bucket: str) -> tuple[list[float], dict[int, Counter]]:
+    """The ratings at which strata end, and the size of every bucket in every stratum."""
+    tally = rows.groupBy("rating", bucket).count().take(MAX_TALLY_ROWS + 1)
+    if len(tally) <= MAX_TALLY_ROWS:
+        breaks = _breaks(quantiles_of_tally([(rating, n) for rating, _, n in tally], _QUARTILES))
+        cells = [(bisect_left(breaks, rating), number, n) for rating, number, n in tally]
+    else:
+        breaks = _breaks(exact_quantiles(rows, "rating", _QUARTILES))
+        cells = rows.groupBy(_stratum(breaks), bucket).count().collect()
+    sizes: dict[int, Counter] = defaultdict(Counter)
+    for stratum, number, n in cells:
+        sizes[stratum][number] += n
+    return breaks, sizes
+
+
+def _breaks(lowest_and_quartiles: list[float]) -> list[float]:
+    """The distinct quartiles above the lowest rating."""
+    return sorted(set(lowest_and_quartiles))[1:]
+
+
+def _stratum(breaks: list[float]) -> Column:
     return F.expr(" + ".join(["int(0)", *(f"int(rating > {sql_double(at)})" for at in breaks)]))
 
 
-def _boundaries(rows: DataFrame, share: Fraction) -> list[_Boundary]:
-    counts = sorted(rows.groupBy("stratum", "_bucket").count().collect())  # at most 4 x 256 rows
-    boundaries = []
-    for stratum, cells in groupby(counts, key=lambda cell: cell.stratum):
-        _, buckets, sizes = zip(*cells, strict=True)
-        running = list(accumulate(sizes))
-        quota = math.ceil(running[-1] * share)
-        at = bisect_left(running, quota)
-        n_drawn = quota - (running[at] - sizes[at])
-        boundaries.append(_Boundary(stratum, buckets[at], sizes[at], n_drawn))
-    return boundaries
-
-
-def _last_drawn(boundary_rows: DataFrame, boundaries: list[_Boundary]) -> list[str]:
-    """Each stratum's last drawn row, as a SQL literal comparable with the draw order."""
-    *starts, n_rows = accumulate((boundary.n_rows for boundary in boundaries), initial=0)
-    wanted = [start + one.n_drawn for start, one in zip(starts, boundaries, strict=True)]
-    keys = boundary_rows.selectExpr("stratum", f"{_DRAW_ORDER} AS sort_key")
-    numbered = number_in_order(keys, ["stratum", "sort_key"], "position", at_most=n_rows)
-    found = sorted(numbered.where(F.col("position").isin(wanted)).collect())
-    return [
-        f"struct('{digest}', {sql_double(rating)}, {undated}, {seconds}L, {row}L)"
-        for _, (digest, rating, undated, seconds, row), _ in found
-    ]
-
-
-def _by_stratum(boundaries: list[_Boundary], values: list[str]) -> str:
-    cases = (
-        f"WHEN {boundary.stratum} THEN {value}"
-        for boundary, value in zip(boundaries, values, strict=True)
-    )
-    return f"CASE stratum {' '.join(cases)} END"
+def _boundary(bucket_sizes: Counter, share: float) -> _Boundary:
+    buckets, sizes = zip(*sorted(bucket_sizes.items()), strict=True)
+    running = list(accumulate(sizes))
+    quota = math.ceil(running[-1] * Fraction(str(share)))
+    at = bisect_left(running, quota)
+    return _Boundary(buckets[at], sizes[at], quota - (running[at] - sizes[at]))
+
+
+def _by_stratum(values: dict[int, int]) -> str:
+    """SQL for the value of the row's stratum. A shared value stays a plain, pushable literal."""
+    if len(set(values.values())) == 1:
+        return str(max(values.values()))
+    return f"{sql_longs([values.get(stratum, 0) for stratum in range(max(values) + 1)])}[stratum]"
