@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import single_genres
+from halfstar.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
 SIDES = {"movie": "movie_id", "user": "user_id"}
@@ -89,13 +90,14 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: list[str], how: str)
 def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that equal no row of ``other`` in the columns both have, null matching null.
 
-    Unlike ``subtract`` and ``exceptAll``, the copies of a row all stay or all go.
+    Unlike ``subtract`` and ``exceptAll``, the copies of a row all stay or all go. The common rows
+    are found by an aggregate, which collapses copies before the shuffle.
     """
     shared = [column for column in rows.columns if column in other.columns]
-    # Rebalancing gives the join a shuffle of its own on this side, without which adaptive
-    # execution cannot split a partition swollen by copies of one row.
-    distinct = other.select(shared).distinct().hint("rebalance")
-    return join_null_safe(rows, distinct, shared, "left_anti")
+    both = union_labelled("_side", {"own": rows.select(shared), "other": other.select(shared)})
+    sides = aggregate(both, shared, "any(_side = 'own') AND any(_side = 'other') AS _in_both")
+    common = materialize(sides.where("_in_both").select(shared), "common-rows")
+    return join_null_safe(rows, common, shared, "left_anti")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -11,19 +11,21 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_STEPS = 8
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fits repeat the same stages, and a job has more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Whatever is not given here is left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("halfstar")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # Recording the Python call site of every column costs several JVM calls each.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("halfstar").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 
 from halfstar.sources.files import OwnFolder
 
+# Ids and times have too many distinct values for dictionary encoding to pay for itself.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    **{f"parquet.enable.dictionary#{name}": False for name in ("user_id", "movie_id", "rated_ts")},
+}
+
 _folders: set[OwnFolder] = set()
 _folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
@@ -50,9 +56,7 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     spark = spark or rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/halfstar-scratch", label)
     _folders.add(folder)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        folder.path
-    )
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[stored] = folder
     return stored
