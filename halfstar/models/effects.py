@@ -15,7 +15,8 @@ Many values of ``lam`` are fitted side by side, one column each, in the same thr
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,17 @@ from pyspark.sql import functions as F
 from halfstar.defaults import LAMBDA
 from halfstar.functions.numbers import sql_double
 from halfstar.operators.lookup import Lookup, store_lookup, store_lookup_measured
-from halfstar.operators.relational import aggregate, enrich, join_null_safe, rated, union_labelled
+from halfstar.operators.relational import (
+    aggregate,
+    join_catalogue,
+    join_null_safe,
+    rated,
+    union_labelled,
+)
+from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import small_table, write_table, write_tables
+from halfstar.sources.tables import small_table
+from halfstar.sources.versioned import VersionedTable
 
 # How a group's residuals become its effect. ``shrunk_mean`` divides by the group size a second
 # time, which all but removes the effect of a large group.
@@ -82,6 +91,17 @@ class MovieTotals:
         residual = F.expr(f"rating - {sql_double(self.mu)} - b_i")
         return self.effects(lam, *columns).attach(rows).withColumn("residual", residual)
 
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to ``rows`` the genres, and the two numbers that give ``b_i`` at any strength."""
+        movies = self.movies.select("genres", "n AS movie_rows", "residual AS movie_residual")
+        centred = rows.selectExpr("*", f"rating - {sql_double(self.mu)} AS centred")
+        return movies.attach(centred, how)
+
+    @staticmethod
+    def error(lam: float) -> str:
+        """SQL for what the mean and the movie effect leave of an attached row's rating."""
+        return f"centred - {shrunk('movie_residual', lam, 'movie_rows')}"
+
 
 def total_by_movie(
     train: DataFrame, catalogue: DataFrame | None = None, *aggregates: str
@@ -95,7 +115,7 @@ def total_by_movie(
     if catalogue is None:
         totals = totals.selectExpr("*", "CAST(NULL AS STRING) AS genres")
     else:
-        totals = enrich(totals, catalogue, "genres")
+        totals = join_catalogue(totals, catalogue, "genres")
     movies, measured = store_lookup_measured(totals, "movie_id", mu="sum(total) / sum(n)")
     centred = movies.table.selectExpr("*", f"total - n * {sql_double(measured['mu'])} AS residual")
     return MovieTotals(measured["mu"], measured["n_rows"], movies.with_table(centred))
@@ -118,14 +138,12 @@ class EffectsModel:
         users = self.users.table.selectExpr("user_id AS id", "n", "b_u AS effect")
         return union_labelled("term", {"movie": movies, "user": users})
 
-    def movie_terms(self) -> Lookup:
-        """Per movie, all that does not depend on the user: ``n``, ``genres``, ``b_i``, ``b_g``."""
+    def with_genre_effect(self, rows: DataFrame, column: str = "genres") -> DataFrame:
+        """Add ``b_g`` for the genres in ``column``; zero if the model has no genre effect."""
         if self.genres is None:
-            return self.movies.select("n", "b_i", "genres", "0D AS b_g")
-        effects = self.genres.select("genres", "b_g")
-        return self.movies.with_table(
-            join_null_safe(self.movies.table, effects, ["genres"], "left")
-        )
+            return rows.selectExpr("*", "0D AS b_g")
+        effects = self.genres.selectExpr(f"genres AS {column}", "b_g")
+        return join_null_safe(rows, effects, [column], "left")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred`` and its terms to every row.
@@ -140,41 +158,54 @@ class EffectsModel:
         return self._with_terms(rated(rows), "inner")
 
     def _with_terms(self, rows: DataFrame, how: str) -> DataFrame:
-        movies = self.movie_terms().select("n AS movie_rows", "b_i", "b_g")
+        movies = self.movies.select("n AS movie_rows", "b_i", "genres AS _genres")
         users = self.users.select("n AS user_rows", "b_u")
+        joined = self.with_genre_effect(users.attach(movies.attach(rows, how), how), "_genres")
         terms = ["movie_rows", "user_rows", "b_i", "b_u", "b_g"]
         mu = sql_double(self.mu)
-        return users.attach(movies.attach(rows, how), how).select(
+        return joined.select(
             *rows.columns, F.expr(f"{mu} AS mu"), *terms, F.expr(f"{mu} + b_i + b_u + b_g AS pred")
         )
 
     def save(self, folder: str) -> None:
-        """Write the model to a new folder. The summary goes last and so marks it complete."""
+        """Store the model as a folder's newest version. The summary goes last and completes it."""
         spark = self.movies.table.sparkSession
-        genres = {} if self.genres is None else {"genres": self.genres}
-        write_tables(folder, movies=self.movies.table, users=self.users.table, **genres)
+        stored = _stored_tables(spark, folder)
+        version = max(table.version() for table in stored.values()) + 1
+        effects = {"movies": self.movies.table, "users": self.users.table}
+        if self.genres is not None:
+            effects["genres"] = self.genres
+        writes = (partial(stored[name].replace, rows, version) for name, rows in effects.items())
+        in_parallel(spark, *writes)
         summary = (self.mu, self.lam, self.n_train, self.genres is not None)
         summary += (self.movies.hot_keys, self.users.hot_keys)
-        write_table(small_table(spark, [summary], _STORED_SCHEMAS["summary"]), f"{folder}/summary")
+        stored["summary"].replace(small_table(spark, [summary], stored["summary"].schema), version)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> EffectsModel:
-        """Open a model written by :meth:`save`."""
-
-        def stored(name: str) -> DataFrame:
-            return spark.read.schema(_STORED_SCHEMAS[name]).parquet(f"{folder}/{name}")
-
-        (summary,) = stored("summary").collect()
+        """Open the newest complete model that :meth:`save` put in a folder."""
+        stored = _stored_tables(spark, folder)
+        version = stored["summary"].version()
+        if version < 0:
+            raise FileNotFoundError(f"there is no complete model in {folder}")
+        (summary,) = stored["summary"].read(version).collect()
         return cls(
             summary.mu,
             summary.lam,
             summary.n_train,
-            Lookup(stored("movies"), "movie_id", tuple(summary.hot_movies)),
-            Lookup(stored("users"), "user_id", tuple(summary.hot_users)),
-            stored("genres") if summary.has_genres else None,
+            Lookup(stored["movies"].read(version), "movie_id", tuple(summary.hot_movies)),
+            Lookup(stored["users"].read(version), "user_id", tuple(summary.hot_users)),
+            stored["genres"].read(version) if summary.has_genres else None,
         )
 
 
+def _stored_tables(spark: SparkSession, folder: str) -> dict[str, VersionedTable]:
+    return {
+        name: VersionedTable(spark, f"{folder}/{name}", schema)
+        for name, schema in _STORED_SCHEMAS.items()
+    }
+
+
 @dataclass(frozen=True)
 class EffectsGrid:
     """The model fitted at several strengths at once.
@@ -201,39 +232,53 @@ class EffectsGrid:
             None if self.genres is None else self.genres.selectExpr("genres", "n", b_g),
         )
 
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to ``rows`` all that :meth:`error` needs, for every strength at once."""
+        joined = self.users.attach(self.totals.attach(rows, how), how)
+        joined = joined.withColumnRenamed("n", "user_rows")
+        if self.genres is None:
+            return joined
+        genres = self.genres.withColumnRenamed("n", "genre_rows")
+        return join_null_safe(joined, genres, ["genres"], how)
+
+    def error(self, lam: float, genre_estimator: str | None = "shrunk_sum") -> str:
+        """SQL for an attached row's rating minus its prediction; None omits the genre effect."""
+        k = self.lambdas.index(lam)
+        error = f"{self.totals.error(lam)} - b_u_{k}"
+        if self.genres is None or genre_estimator is None:
+            return error
+        return f"{error} - {shrunk(f'left_{k}', lam, 'genre_rows', genre_estimator)}"
+
     def squared_errors(self, test: DataFrame) -> DataFrame:
         """Per ``lam``, ``n_scored`` and the ``sse`` of the predictable test rows, in one pass."""
-        rows = _with_movie_and_user(test, self.totals, self.users)
-        errors = _after_user(self.lambdas)
-        if self.genres is not None:
-            b_g = [f"{shrunk(f'left_{k}', lam)} AS b_g_{k}" for k, lam in enumerate(self.lambdas)]
-            rows = join_null_safe(rows, self.genres.selectExpr("genres", *b_g), ["genres"], "inner")
-            errors = [f"{error} - b_g_{k}" for k, error in enumerate(errors)]
-        sums = rows.selectExpr(
-            "count(*) AS n_scored",
-            *(f"sum(pow({error}, 2)) AS sse_{k}" for k, error in enumerate(errors)),
-        )
+        sse = (f"sum(pow({self.error(lam)}, 2)) AS sse_{k}" for k, lam in enumerate(self.lambdas))
+        sums = self.attach(rated(test)).selectExpr("count(*) AS n_scored", *sse)
         points = ", ".join(f"{sql_double(lam)}, sse_{k}" for k, lam in enumerate(self.lambdas))
         return sums.selectExpr(f"stack({len(self.lambdas)}, {points}) AS (lam, sse)", "n_scored")
 
 
+def fit_user_effects(
+    train: DataFrame, totals: MovieTotals, lambdas: Sequence[float]
+) -> EffectsGrid:
+    """The second pass of a fit: user effects at every strength, and no genre effect yet."""
+    b_u = (
+        f"{shrunk(f'sum({totals.error(lam)})', lam, 'count(*)')} AS b_u_{k}"
+        for k, lam in enumerate(lambdas)
+    )
+    by_user = aggregate(totals.attach(rated(train)), ["user_id"], "count(*) AS n", *b_u)
+    return EffectsGrid(tuple(lambdas), totals, store_lookup(by_user, "user_id"), genres=None)
+
+
 def fit_effects_grid(
     train: DataFrame, catalogue: DataFrame | None, lambdas: Sequence[float]
 ) -> EffectsGrid:
     """Fit the model at every strength. Without a ``catalogue`` there is no genre effect."""
-    totals = total_by_movie(train, catalogue)
-    user_effects = [
-        f"{shrunk(f'sum({residual})', lam, 'count(*)')} AS b_u_{k}"
-        for k, (lam, residual) in enumerate(zip(lambdas, _after_movie(lambdas), strict=True))
-    ]
-    by_user = aggregate(_with_movie(train, totals), ["user_id"], "count(*) AS n", *user_effects)
-    users = store_lookup(by_user, "user_id")
+    grid = fit_user_effects(train, total_by_movie(train, catalogue), lambdas)
     if catalogue is None:
-        return EffectsGrid(tuple(lambdas), totals, users, None)
-    left = [f"sum({residual}) AS left_{k}" for k, residual in enumerate(_after_user(lambdas))]
-    rows = _with_movie_and_user(train, totals, users)
-    by_genres = aggregate(rows, ["genres"], "count(*) AS n", *left)
-    return EffectsGrid(tuple(lambdas), totals, users, materialize(by_genres, "by-genres"))
+        return grid
+    left = (f"sum({grid.error(lam)}) AS left_{k}" for k, lam in enumerate(lambdas))
+    by_genres = aggregate(grid.attach(rated(train)), ["genres"], "count(*) AS n", *left)
+    return replace(grid, genres=materialize(by_genres, "by-genres"))
 
 
 def fit_effects(
@@ -244,24 +289,3 @@ def fit_effects(
 ) -> EffectsModel:
     """Fit movie and user effects, and genre effects too if a ``catalogue`` is given."""
     return fit_effects_grid(train, catalogue, [lam]).at(lam, genre_estimator)
-
-
-def _with_movie(rows: DataFrame, totals: MovieTotals) -> DataFrame:
-    # A movie's effect at any strength follows from two numbers, so only those travel with a row.
-    centred = rated(rows).selectExpr(
-        "user_id", "movie_id", f"rating - {sql_double(totals.mu)} AS centred"
-    )
-    movies = totals.movies.select("genres", "n AS movie_rows", "residual AS movie_residual")
-    return movies.attach(centred)
-
-
-def _with_movie_and_user(rows: DataFrame, totals: MovieTotals, users: Lookup) -> DataFrame:
-    return users.attach(_with_movie(rows, totals))
-
-
-def _after_movie(lambdas: Sequence[float]) -> list[str]:
-    return [f"centred - {shrunk('movie_residual', lam, 'movie_rows')}" for lam in lambdas]
-
-
-def _after_user(lambdas: Sequence[float]) -> list[str]:
-    return [f"{residual} - b_u_{k}" for k, residual in enumerate(_after_movie(lambdas))]

@@ -18,12 +18,10 @@ from halfstar.operators.ordering import number_in_order, top_k, top_k_per_group
 from halfstar.operators.relational import (
     PAIR,
     aggregate,
-    enrich,
-    join_null_safe,
+    join_catalogue,
     per_single_genre,
     rated,
     side_by_side,
-    union_labelled,
 )
 from halfstar.sources.scratch import materialize, materialize_measured
 
@@ -42,9 +40,14 @@ def error_summary(predicted: DataFrame, pred: str = "pred") -> DataFrame:
 
 def by_genre_estimator(grid: EffectsGrid, lam: float, probe: DataFrame) -> DataFrame:
     """:func:`error_summary` without a genre effect (``none``) and with each ``estimator`` of it."""
-    errors = {name: error_summary(grid.at(lam, name).predict(probe)) for name in ESTIMATORS}
-    without = error_summary(grid.at(lam).predict(probe), "mu + b_i + b_u")
-    return union_labelled("estimator", {"none": without, **errors})
+    errors = {"none": grid.error(lam, None)} | {name: grid.error(lam, name) for name in ESTIMATORS}
+    summaries = ", ".join(
+        f"""struct('{name}' AS estimator, count({error}) AS n_scored,
+                   count(*) - count({error}) AS n_skipped, sqrt(avg(pow({error}, 2))) AS rmse)"""
+        for name, error in errors.items()
+    )
+    together = grid.attach(probe, "left").selectExpr(f"array({summaries}) AS summaries")
+    return together.selectExpr("inline(summaries)")
 
 
 def by_novelty(model: EffectsModel, probe: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -56,8 +59,7 @@ def by_novelty(model: EffectsModel, probe: DataFrame, catalogue: DataFrame) -> D
         catalogue.select("movie_id", "genres"), "movie_id", "full"
     )
     rows = model.movies.with_table(materialize(movies, "all-movies")).attach(rated(probe), "left")
-    rows = model.users.select("b_u").attach(rows, "left")
-    rows = join_null_safe(rows, model.genres.select("genres", "b_g"), ["genres"], "left")
+    rows = model.with_genre_effect(model.users.select("b_u").attach(rows, "left"))
     segment = """CASE WHEN b_i IS NULL AND b_u IS NULL THEN 'both_new'
                       WHEN b_i IS NULL THEN 'new_movie'
                       WHEN b_u IS NULL THEN 'new_user'
@@ -70,25 +72,18 @@ def by_novelty(model: EffectsModel, probe: DataFrame, catalogue: DataFrame) -> D
     )
 
 
-def by_support(plain: EffectsModel, regularized: EffectsModel, probe: DataFrame) -> DataFrame:
-    """The error of two fits on the same rows, by the training rows of the movie and of the user.
+def by_support(grid: EffectsGrid, lam: float, probe: DataFrame) -> DataFrame:
+    """The error at strengths 0 and ``lam``, by the training rows of the movie and of the user.
 
     ``support`` is that number rounded down to a power of two.
     """
-    scored = union_labelled(
-        "fit", {"plain": plain.score(probe), "regularized": regularized.score(probe)}
-    )
-    sides = scored.select(
-        "fit",
-        squared_error().alias("error"),
-        F.expr("explode(map('movie', movie_rows, 'user', user_rows)) AS (side, n_rows)"),
-    )
+    sides = "explode(map('movie', movie_rows, 'user', user_rows)) AS (side, n_rows)"
     return aggregate(
-        sides,
+        grid.attach(rated(probe)).selectExpr("*", sides),
         ["side", F.expr("shiftleft(1L, length(bin(n_rows)) - 1) AS support")],
-        "count_if(fit = 'plain') AS n",
-        "sqrt(avg(error) FILTER (WHERE fit = 'plain')) AS rmse_plain",
-        "sqrt(avg(error) FILTER (WHERE fit = 'regularized')) AS rmse_regularized",
+        "count(*) AS n",
+        f"sqrt(avg(pow({grid.error(0.0)}, 2))) AS rmse_plain",
+        f"sqrt(avg(pow({grid.error(lam)}, 2))) AS rmse_regularized",
     )
 
 
@@ -103,7 +98,7 @@ def by_single_genre(scored: DataFrame, catalogue: DataFrame) -> DataFrame:
         "sum(pow(pred - rating, 2)) AS sse",
     )
     return aggregate(
-        per_single_genre(enrich(by_movie, catalogue, "genres")),
+        per_single_genre(join_catalogue(by_movie, catalogue, "genres")),
         ["genre"],
         "sum(n) AS n",
         "sum(predicted) / sum(n) AS mean_pred",
@@ -134,7 +129,7 @@ def by_decile(scored: DataFrame) -> DataFrame:
 def worst_misses(scored: DataFrame, catalogue: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` rows with the largest absolute error, with the training rows behind them."""
     order = [comparable("abs(rating - pred)").desc(), *PAIR, "rating"]
-    titled = enrich(top_k(scored, order, k), catalogue, "title")
+    titled = join_catalogue(top_k(scored, order, k), catalogue, "title")
     return titled.select("rank", *PAIR, "title", "rating", "pred", "movie_rows", "user_rows")
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from halfstar.defaults import LAMBDA
 from halfstar.functions.numbers import sql_double
 from halfstar.functions.text import single_genres
-from halfstar.models.effects import fit_effects, group_effect, total_by_movie
+from halfstar.models.effects import fit_user_effects, group_effect, total_by_movie
 from halfstar.models.solver import conjugate_gradient
-from halfstar.operators.relational import aggregate, enrich, per_single_genre, rated
+from halfstar.operators.relational import aggregate, per_single_genre, rated
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -21,11 +21,12 @@ MAX_DIRECT_GENRES = 500
 
 def genre_affinities(train: DataFrame, catalogue: DataFrame, lam: float = LAMBDA) -> DataFrame:
     """Each user's shrunk mean residual, after movie and user effects, in each genre they rated."""
-    model = fit_effects(train, None, lam)
-    movies = enrich(model.movies.table.select("movie_id", "b_i"), catalogue, "genres")
-    movies = model.movies.with_table(movies.withColumn("genres", single_genres()))
+    model = fit_user_effects(train, total_by_movie(train, catalogue), [lam]).at(lam)
+    movies = model.movies.with_table(model.movies.table.withColumn("genres", single_genres()))
     rows = movies.attach(model.users.select("b_u").attach(rated(train))).selectExpr(
-        "user_id", "explode(genres) AS genre", f"rating - {sql_double(model.mu)} - b_i - b_u AS rest"
+        "user_id",
+        "explode(genres) AS genre",
+        f"rating - {sql_double(model.mu)} - b_i - b_u AS rest",
     )
     affinities = group_effect(rows, ["user_id", "genre"], "rest", lam)
     return affinities.withColumnRenamed("effect", "affinity")

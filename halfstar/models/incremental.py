@@ -20,8 +20,8 @@ from halfstar.defaults import LAMBDA
 from halfstar.functions.numbers import sql_double
 from halfstar.models.effects import EffectsModel, shrunk
 from halfstar.operators.lookup import Lookup, find_hot_keys, store_lookup
-from halfstar.operators.relational import PAIR, aggregate, rated, summed_by
-from halfstar.sources.scratch import materialize
+from halfstar.operators.relational import PAIR, rated, summed_by
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import small_table
 from halfstar.sources.versioned import VersionedTable
 
@@ -84,6 +84,7 @@ class RefreshableEffects:
             genres=None,
         )
 
+    @scratch_scope()
     def _catch_up(self) -> None:
         for version in range(self._users.version() + 1, self._log.version() + 1):
             batch = self._log.written_at(version)
@@ -94,14 +95,15 @@ class RefreshableEffects:
     def _user_changes(self, batch: DataFrame, version: int) -> DataFrame:
         """What the batch adds to its own users, and how its movies shift their earlier raters."""
         lam = sql_double(self.lam)
-        added = aggregate(batch, ["movie_id"], "count(*) AS added", "sum(rating) AS added_total")
-        terms = self._movies.written_at(version).join(added, "movie_id").selectExpr(
+        before = self._movies.read(version - 1).toDF("movie_id", "old_n", "old_total")
+        changed = self._movies.written_at(version).join(before, "movie_id", "left")
+        terms = changed.selectExpr(
             "movie_id",
             "n",
             f"total / (n + {lam}) AS level",
             f"{lam} / (n + {lam}) AS slack",
-            f"try_divide(total - added_total, n - added + {lam}) AS old_level",
-            f"try_divide({lam}, n - added + {lam}) AS old_slack",
+            f"old_total / (old_n + {lam}) AS old_level",
+            f"{lam} / (old_n + {lam}) AS old_slack",
         )
         movies = store_lookup(terms, "movie_id")
         own = movies.attach(batch).selectExpr(

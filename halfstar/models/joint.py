@@ -1,22 +1,34 @@
-"""Fits that revisit the effects, where the basic model makes a single ordered pass."""
+"""Fits that revisit the effects, where the basic model makes a single ordered pass.
+
+The ratings are partitioned by user once. While the movie effects are small enough to broadcast,
+an iteration then shuffles nothing larger than one partial sum per movie and task.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from halfstar.defaults import LAMBDA
 from halfstar.functions.numbers import sql_double
-from halfstar.models.effects import EffectsModel, fit_effects, fit_effects_grid, shrunk
+from halfstar.models.effects import (
+    EffectsModel,
+    fit_effects,
+    fit_user_effects,
+    shrunk,
+    total_by_movie,
+)
 from halfstar.models.solver import Convergence, conjugate_gradient
-from halfstar.operators.relational import PAIR, aggregate, enrich, join_null_safe, rated, union_all
-from halfstar.sources.scratch import materialize
+from halfstar.operators.lookup import Lookup, broadcast_if_small
+from halfstar.operators.relational import PAIR, aggregate, join_null_safe, rated, union_all
+from halfstar.sources.scratch import materialize, materialize_measured
 
 
 def fit_jointly(
     train: DataFrame, lam: float = LAMBDA, tolerance: float = 0.001, max_iterations: int = 1_000
 ) -> tuple[EffectsModel, Convergence]:
-    """Movie and user effects that together minimize the squared error plus ``lam`` times their own
-    squares, with the mean held fixed.
+    """Ridge regression of the centred ratings on movie and user together.
 
     Given the movie effects each user effect is a shrunk mean, so the users are eliminated and only
     the movies are solved for. Each row of the full system outweighs its off-diagonal entries by
@@ -24,43 +36,37 @@ def fit_jointly(
     """
     if not lam > 0:
         raise ValueError("a joint fit has no unique solution unless lam is positive")
-    rows = rated(train).select(*PAIR, "rating")
-    start = fit_effects_grid(rows, None, [lam])
-    movies, users, mu = start.totals.movies, start.users, sql_double(start.totals.mu)
-
-    def by_user(of_movies: DataFrame, term: str) -> DataFrame:
-        effect = f"{shrunk(f'sum({term})', lam, 'count(*)')} AS b_u"
-        attached = movies.with_table(of_movies).attach(rows)
-        return aggregate(attached, ["user_id"], "count(*) AS n", effect)
-
-    def by_movie(of_users: DataFrame) -> DataFrame:
-        attached = users.with_table(of_users).attach(rows)
-        return aggregate(attached, ["movie_id"], "-sum(b_u) AS coupled")
-
-    # The unknowns are the corrections to the single-pass movie effects.
-    system = start.totals.effects(lam, "n").table.join(
-        by_movie(start.at(lam).users.table), "movie_id"
-    )
-    diagonal = f"n + {sql_double(lam)} AS diagonal"
-    solved, outcome = conjugate_gradient(
-        materialize(system.selectExpr("movie_id", "n", "b_i", diagonal, "coupled AS rhs"), "system"),
-        "movie_id",
-        lambda vector: by_movie(by_user(vector, "value")),
-        f"max(abs(r)) / {sql_double(lam)}",
-        tolerance,
-        max_iterations,
-    )
-    movie_effects = solved.selectExpr("movie_id", "n", "b_i + x AS b_i", "string(NULL) AS genres")
-    user_effects = by_user(movie_effects.select("movie_id", "b_i"), f"rating - {mu} - b_i")
-    model = EffectsModel(
-        start.totals.mu,
-        lam,
-        start.totals.n_train,
-        movies.with_table(movie_effects),
-        users.with_table(materialize(user_effects, "by-user_id")),
-        genres=None,
-    )
-    return model, outcome
+    start = fit_effects(train, None, lam)
+    strength = sql_double(lam)
+
+    with start.users.partitioned(rated(train).select(*PAIR, "rating")) as rows:
+
+        def pull_on_movies(users: Lookup) -> DataFrame:
+            return aggregate(users.attach(rows), ["movie_id"], "-sum(b_u) AS coupled")
+
+        # The unknowns are the corrections to the single-pass movie effects.
+        system = start.movies.table.join(pull_on_movies(start.users), "movie_id").selectExpr(
+            "movie_id", "n", "b_i", "genres", f"n + {strength} AS diagonal", "coupled AS rhs"
+        )
+        solved, outcome = conjugate_gradient(
+            materialize(system, "system"),
+            "movie_id",
+            lambda vector: pull_on_movies(_refit_users(start, rows, vector, "value")),
+            f"max(abs(r)) / {strength}",
+            tolerance,
+            max_iterations,
+        )
+        movies = solved.selectExpr("movie_id", "n", "b_i + x AS b_i", "genres")
+        users = _refit_users(start, rows, movies, f"rating - {sql_double(start.mu)} - b_i")
+        users = users.with_table(materialize(users.table, "by-user_id"))
+    return replace(start, movies=start.movies.with_table(movies), users=users), outcome
+
+
+def _refit_users(model: EffectsModel, rows: DataFrame, movies: DataFrame, residual: str) -> Lookup:
+    """User effects for a ``residual`` that may refer to the columns of a per-movie table."""
+    b_u = f"{shrunk(f'sum({residual})', model.lam, 'count(*)')} AS b_u"
+    attached = model.movies.with_table(movies).attach(rows)
+    return model.users.with_table(aggregate(attached, ["user_id"], "count(*) AS n", b_u))
 
 
 def alternate(
@@ -72,37 +78,37 @@ def alternate(
 ) -> DataFrame:
     """Training and probe error while movie, user and genre effects are refitted in turn.
 
-    Each iteration stores one table, with a row per movie: the sum and the sum of squares of what
-    the user effects leave. The next movie and genre effects, and both errors, follow from those.
+    Each iteration stores one table with a row per movie: for ``train`` and ``probe``, the count,
+    sum and sum of squares (``_0``, ``_1``, ``_2``) of what the mean and the user effects leave. The
+    next movie and genre effects, and both errors, follow from those.
     """
-    first = fit_effects(train, None, lam)
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    first = fit_user_effects(train, total_by_movie(train, catalogue), [lam]).at(lam)
     centred = f"rating - {sql_double(first.mu)} AS centred"
     training = rated(train).selectExpr(*PAIR, centred, "true AS trains")
-    probing = materialize(first.score(probe).selectExpr(*PAIR, centred, "false AS trains"), "probe")
+    probing = rated(probe).selectExpr(*PAIR, centred, "false AS trains")
     moments = [
-        f"{total} FILTER (WHERE {subset}) AS {name}_{moment}"
+        f"sum(if({subset}, {term}, 0D)) AS {name}_{power}"
         for name, subset in (("train", "trains"), ("probe", "NOT trains"))
-        for moment, total in enumerate(("count(*)", "sum(rest)", "sum(rest * rest)"))
+        for power, term in enumerate(("1D", "rest", "rest * rest"))
     ]
+    b_i = f"{shrunk('train_1 - train_0 * b_g', lam, 'train_0')} AS b_i"
     b_g = f"{shrunk('sum(train_1 - train_0 * b_i)', lam, 'sum(train_0)')} AS b_g"
 
-    movie_terms = enrich(first.movies.table.select("movie_id", "b_i"), catalogue, "genres")
-    user_terms, history = first.users.table, []
-    for number in range(1, iterations + 1):
-        rows = first.users.with_table(user_terms).attach(training.union(probing))
-        sums = aggregate(rows.selectExpr("*", "centred - b_u AS rest"), ["movie_id"], *moments)
-        state = sums.join(movie_terms.select("movie_id", "genres", "b_i"), "movie_id")
-        state = materialize(state.selectExpr("*", f"{number} AS round_no"), "alternation")
-        history.append(state)
-
-        with_genres = join_null_safe(state, aggregate(state, ["genres"], b_g), ["genres"], "inner")
-        b_i = f"{shrunk('train_1 - train_0 * b_g', lam, 'train_0')} AS b_i"
-        movie_terms = with_genres.selectExpr("movie_id", "genres", b_i, "b_g")
-        user_terms = aggregate(
-            first.movies.with_table(movie_terms).attach(training),
-            ["user_id"],
-            f"{shrunk('sum(centred - b_i - b_g)', lam, 'count(*)')} AS b_u",
-        )
+    movies, users, history = first.movies.table.drop("n"), first.users, []
+    with users.partitioned(training.union(probing)) as rows:
+        for number in range(1, iterations + 1):
+            rests = users.attach(rows).selectExpr("movie_id", "trains", "centred - b_u AS rest")
+            state = aggregate(rests, ["movie_id"], *moments).join(movies.drop("b_g"), "movie_id")
+            state, measured = materialize_measured(state, "alternation", n_movies="count(*)")
+            history.append(state.selectExpr("*", f"{number} AS round_no"))
+
+            movies = join_null_safe(state, aggregate(state, ["genres"], b_g), ["genres"], "left")
+            movies = movies.selectExpr("movie_id", "genres", b_i, "b_g")
+            appeals = movies.selectExpr("movie_id", "b_i + b_g AS appeal")
+            appeals = broadcast_if_small(appeals, measured["n_movies"])
+            users = _refit_users(first, rows.where("trains"), appeals, "centred - appeal")
     return _errors_by_iteration(union_all(history), b_g, iterations)
 
 

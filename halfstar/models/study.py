@@ -18,7 +18,7 @@ from halfstar.models.effects import EffectsGrid, EffectsModel, fit_effects, fit_
 from halfstar.models.evaluation import error_summary
 from halfstar.models.tuning import best_lambda, error_curve
 from halfstar.operators.ordering import top_k
-from halfstar.operators.relational import PAIR, enrich, union_all, union_labelled
+from halfstar.operators.relational import PAIR, join_catalogue, union_all, union_labelled
 from halfstar.operators.split import Splits
 
 # The unregularized models in the order they are reported, each with its prediction.
@@ -56,7 +56,7 @@ def extreme_predictions(scored: DataFrame, catalogue: DataFrame, k: int = 5) ->
     """
     rows, pred = scored.select(*PAIR, "pred"), comparable("pred")
     ends = {"best": top_k(rows, [pred.desc(), *PAIR], k), "worst": top_k(rows, [pred, *PAIR], k)}
-    titled = enrich(union_labelled("side", ends), catalogue, "title")
+    titled = join_catalogue(union_labelled("side", ends), catalogue, "title")
     return titled.select("side", "rank", *PAIR, "title", "pred")
 
 

@@ -11,7 +11,7 @@ from halfstar.defaults import LAMBDA
 from halfstar.functions.dates import SECONDS_PER_DAY, day_number, utc_year
 from halfstar.functions.numbers import sql_double
 from halfstar.models.effects import group_effect, shrunk, total_by_movie
-from halfstar.operators.lookup import store_lookup
+from halfstar.operators.lookup import Lookup, store_lookup
 from halfstar.operators.relational import aggregate, rated, rated_and_dated, union_all
 from halfstar.sources.tables import small_table
 
@@ -20,6 +20,13 @@ AGE_PERIOD_SECONDS = 30 * SECONDS_PER_DAY
 # Years backtested in one set of passes; each takes two columns of an aggregate.
 MAX_BACKTEST_YEARS = 40
 
+# Each time feature with the period into which it puts a row.
+_TIME_FEATURES = {
+    "none": "bigint(NULL)",
+    "rating_year": "bigint(rating_year)",
+    "movie_age": f"floor((rated_ts - movie_start) / {AGE_PERIOD_SECONDS})",
+    "user_age": f"floor((rated_ts - user_start) / {AGE_PERIOD_SECONDS})",
+}
 _BACKTEST_SCHEMA = "rating_year int, n_train bigint, n_scored bigint, n_cold bigint, rmse double"
 
 
@@ -38,36 +45,27 @@ def compare_time_effects(train: DataFrame, probe: DataFrame, lam: float = LAMBDA
         "min(rated_ts) AS user_start",
     )
     users = store_lookup(by_user, "user_id").select("b_u", "user_start")
-    periods = {
-        "none": "bigint(NULL)",
-        "rating_year": "bigint(rating_year)",
-        "movie_age": f"floor((rated_ts - movie_start) / {AGE_PERIOD_SECONDS})",
-        "user_age": f"floor((rated_ts - user_start) / {AGE_PERIOD_SECONDS})",
-    }
+    each_feature = ", ".join(f"'{name}', {period}" for name, period in _TIME_FEATURES.items())
 
     def by_period(rows: DataFrame) -> DataFrame:
-        each = ", ".join(f"struct('{name}' AS feature, {at} AS period)" for name, at in periods.items())
         known = users.attach(totals.remove_from(rated(rows), lam, "movie_start"))
         return known.withColumn("rating_year", utc_year()).selectExpr(
-            "residual - b_u AS rest", f"inline(array({each}))"
+            "residual - b_u AS rest",
+            f"stack({len(_TIME_FEATURES)}, {each_feature}) AS (feature, period)",
         )
 
+    # The probe is summed per period first, since a single period can hold most of its rows.
     keys = ["feature", "period"]
     effects = group_effect(by_period(train).where("period IS NOT NULL"), keys, "rest", lam)
     sums = "count(*) AS m", "sum(rest) AS linear", "sum(rest * rest) AS square"
-    errors = (
-        aggregate(by_period(probe), keys, *sums)
-        .join(effects, keys, "left")
-        .selectExpr("feature", "m", "square + coalesce(effect * (m * effect - 2 * linear), 0) AS sse")
-    )
-    unscored = small_table(
-        train.sparkSession, [(name, 0, 0.0) for name in periods], "feature string, m long, sse double"
-    )
+    periods = aggregate(by_period(probe), keys, *sums).join(effects, keys, "left")
+    sse = "sum(square + coalesce(effect * (m * effect - 2 * linear), 0))"
+    features = small_table(train.sparkSession, zip(_TIME_FEATURES), "feature string")
     return aggregate(
-        errors.union(unscored),
+        periods.unionByName(features, allowMissingColumns=True),
         ["feature"],
-        "sum(m) AS n_scored",
-        "sqrt(try_divide(abs(sum(sse)), sum(m))) AS rmse",
+        "coalesce(sum(m), 0) AS n_scored",
+        f"sqrt(abs({sse}) / sum(m)) AS rmse",
     )
 
 
@@ -111,7 +109,11 @@ def user_drift(ratings: DataFrame, lam: float = LAMBDA) -> DataFrame:
         "regr_slope(residual, day) AS slope_per_day",
     )
     return lines.where("mean_day > 0").selectExpr(
-        "user_id", "n", "span_days", "level - slope_per_day * mean_day AS intercept", "slope_per_day"
+        "user_id",
+        "n",
+        "span_days",
+        "level - slope_per_day * mean_day AS intercept",
+        "slope_per_day",
     )
 
 
@@ -129,7 +131,8 @@ def backtest(ratings: DataFrame, lam: float = LAMBDA) -> DataFrame:
     A user or movie without earlier rows has no effect, and makes its row count in ``n_cold``. The
     yearly models are fitted side by side, so the number of passes does not grow with the years.
     """
-    rows = rated_and_dated(ratings).withColumn("rating_year", utc_year()).dropna()
+    rows = rated_and_dated(ratings).withColumn("rating_year", utc_year())
+    rows = rows.where("rating_year IS NOT NULL")
     years = aggregate(rows, ["rating_year"], "count(*)", "sum(rating)").collect()
     cutoffs, n_before, total_before = [], 0, 0.0
     for year, n, total in sorted(years):
@@ -145,7 +148,7 @@ def backtest(ratings: DataFrame, lam: float = LAMBDA) -> DataFrame:
 
 
 def _backtest_years(rows: DataFrame, cutoffs: list[_Cutoff], lam: float) -> DataFrame:
-    def yearly_effects(table: DataFrame, key: str, earlier_effect: str, name: str):
+    def yearly_effects(table: DataFrame, key: str, earlier_effect: str, name: str) -> Lookup:
         """Per key, an array with its effect at each cutoff; null where it has no earlier row."""
         residuals = (
             f"if(rating_year < {at.year}, rating - {sql_double(at.mu)}"

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA_GRID, SEED
@@ -14,7 +15,8 @@ from halfstar.functions.numbers import comparable, sql_double
 from halfstar.models.effects import fit_effects_grid, shrunk, total_by_movie
 from halfstar.operators.relational import PAIR, aggregate, rated, union_all
 from halfstar.session import in_parallel
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release, scratch_scope
+from halfstar.sources.tables import small_table
 
 # Spark stops generating code for rows of over 100 columns, so longer grids are fitted in parts.
 MAX_GRID_COLUMNS = 48
@@ -71,12 +73,15 @@ def cross_validate(
     assigned = rated(ratings).select(*PAIR, "rating", pair_fold(folds, seed).alias("fold"))
     rows = materialize(assigned, "folds")
 
-    def score_fold(fold: int) -> DataFrame:
+    @scratch_scope()
+    def score_fold(fold: int) -> list[Row]:
         train, test = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
-        return _squared_errors(train, test, catalogue, lambdas)
+        return _squared_errors(train, test, catalogue, lambdas).collect()
 
-    fits = [partial(score_fold, fold) for fold in range(folds)]
-    return error_curve(union_all(in_parallel(ratings.sparkSession, *fits)))
+    spark = ratings.sparkSession
+    scores = in_parallel(spark, *(partial(score_fold, fold) for fold in range(folds)))
+    release(rows)
+    return error_curve(small_table(spark, chain(*scores), "lam double, sse double, n_scored long"))
 
 
 def _squared_errors(
@@ -84,7 +89,8 @@ def _squared_errors(
 ) -> DataFrame:
     grid = sorted(set(lambdas))
     parts = (grid[at : at + MAX_GRID_COLUMNS] for at in range(0, len(grid), MAX_GRID_COLUMNS))
-    return union_all(fit_effects_grid(train, catalogue, part).squared_errors(test) for part in parts)
+    fits = (fit_effects_grid(train, catalogue, part) for part in parts)
+    return union_all(fit.squared_errors(test) for fit in fits)
 
 
 def sweep_separately(
@@ -100,19 +106,15 @@ def sweep_separately(
     strength only, and the user strengths are tried on those sums.
     """
     totals = total_by_movie(train)
-    movies = totals.movies.select("n AS movie_rows", "residual AS movie_residual")
-    residuals = {
-        k: f"rating - {sql_double(totals.mu)} - {shrunk('movie_residual', lam, 'movie_rows')}"
-        for k, lam in enumerate(movie_lambdas)
-    }
+    residuals = dict(enumerate(map(totals.error, movie_lambdas)))
     trained = aggregate(
-        movies.attach(rated(train)),
+        totals.attach(rated(train)),
         ["user_id"],
         "count(*) AS n",
         *(f"sum({residual}) AS fitted_{k}" for k, residual in residuals.items()),
     )
     tested = aggregate(
-        movies.attach(rated(test)),
+        totals.attach(rated(test)),
         ["user_id"],
         "count(*) AS m",
         *(f"sum({residual}) AS linear_{k}" for k, residual in residuals.items()),

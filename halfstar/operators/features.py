@@ -10,22 +10,17 @@ from halfstar.functions.text import release_year
 from halfstar.operators.relational import enrich
 
 
-def with_release_year(rows: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
-    """Append catalogue ``columns`` and ``release_year``; titles are parsed once per movie."""
-    dated = movies.withColumn("release_year", release_year())
-    return enrich(rows, dated, *columns, "release_year")
-
-
-def with_time_features(ratings: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
-    """Append catalogue ``columns``, then ``rated_at``, ``release_year`` and ``year_diff``.
-
-    ``year_diff`` is the rating's UTC year minus the release year. It is negative for a rating
-    dated before the release, and null if either year is unknown.
-    """
-    return with_release_year(ratings, movies, *columns).select(
-        *ratings.columns,
-        *columns,
-        instant().alias("rated_at"),
-        "release_year",
-        (utc_year() - F.col("release_year")).alias("year_diff"),
-    )
+def with_release_year(movies: DataFrame) -> DataFrame:
+    """The catalogue with ``release_year``, so that a title is parsed once and not per rating."""
+    return movies.withColumn("release_year", release_year())
+
+
+def with_year_diff(rows: DataFrame) -> DataFrame:
+    """Add the UTC year of ``rated_ts`` minus ``release_year``, which may be negative or null."""
+    return rows.withColumn("year_diff", utc_year() - F.col("release_year"))
+
+
+def with_time_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Append ``rated_at``, ``release_year`` and ``year_diff`` to every rating."""
+    dated = with_year_diff(enrich(ratings, with_release_year(movies), "release_year"))
+    return dated.select(*ratings.columns, instant().alias("rated_at"), "release_year", "year_diff")

@@ -10,7 +10,7 @@ from itertools import count, permutations
 
 from pyspark.sql import DataFrame
 
-from halfstar.operators.lookup import Lookup, find_hot_keys, store_lookup
+from halfstar.operators.lookup import Lookup, broadcast_if_small, find_hot_keys, store_lookup
 from halfstar.operators.relational import PAIR, SIDES, aggregate, rated, union_all
 from halfstar.sources.scratch import materialize, materialize_measured, release
 
@@ -39,8 +39,10 @@ def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     while measured["weak"]:
         changes = [members.where(f"n >= {k}")]
         for side, other in permutations(SIDES):
-            weak = Lookup(of_side(members, side).where(f"n < {k}"), SIDES[side], hot_keys[side])
-            changes.append(_ends(weak.attach(links), other, -1))
+            weak = of_side(members, side).where(f"n < {k}").select(SIDES[side])
+            weak = broadcast_if_small(weak, measured["weak"])
+            lost = Lookup(weak, SIDES[side], hot_keys[side]).attach(links)
+            changes.append(_ends(lost, other, -1))
         previous, (members, measured) = members, recount(union_all(changes))
         release(previous)
     release(links)

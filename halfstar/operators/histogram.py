@@ -8,14 +8,13 @@ wide.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from halfstar.functions.numbers import sql_double
-from halfstar.operators.profile import totals_by
-from halfstar.operators.relational import SIDES, aggregate, rated, union_labelled
+from halfstar.operators.profile import Totals
+from halfstar.operators.relational import aggregate, union_labelled
 from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize_measured
 
@@ -64,25 +63,18 @@ def of_ratings(ratings: DataFrame, width: float = 0.2) -> DataFrame:
     return histogram(ratings, "rating", width=width).withColumnRenamed("mean", "mean_rating")
 
 
-def of_means(ratings: DataFrame, bins: int = 30) -> DataFrame:
+def of_means(totals: Totals, bins: int = 30) -> DataFrame:
     """Per ``side``, how the mean ratings of the movies and of the users are distributed."""
+    return _of_both_sides(totals, "mean_rating", bins)
 
-    def one_side(key: str) -> DataFrame:
-        return histogram(totals_by(rated(ratings), key), "mean_rating", bins).drop("mean")
 
-    return _both_sides(ratings, one_side)
-
-
-def of_activity(ratings: DataFrame, bins: int = 30) -> DataFrame:
+def of_activity(totals: Totals, bins: int = 30) -> DataFrame:
     """Per ``side``, how the rows per movie and per user are distributed over logarithmic bins."""
-
-    def one_side(key: str) -> DataFrame:
-        of_logarithms = histogram(totals_by(ratings, key), "log10(n)", bins)
-        return of_logarithms.selectExpr("bin", "pow(10, lo) AS lo", "pow(10, hi) AS hi", "n")
-
-    return _both_sides(ratings, one_side)
+    of_logarithms = _of_both_sides(totals, "log10(n)", bins)
+    return of_logarithms.selectExpr("side", "bin", "pow(10, lo) AS lo", "pow(10, hi) AS hi", "n")
 
 
-def _both_sides(ratings: DataFrame, one_side: Callable[[str], DataFrame]) -> DataFrame:
-    tables = in_parallel(ratings.sparkSession, *(partial(one_side, key) for key in SIDES.values()))
-    return union_labelled("side", dict(zip(SIDES, tables, strict=True)))
+def _of_both_sides(totals: Totals, value: str, bins: int) -> DataFrame:
+    sides = (partial(histogram, table, value, bins) for table in totals)
+    movie, user = in_parallel(totals.movie.sparkSession, *sides)
+    return union_labelled("side", {"movie": movie, "user": user}).drop("mean")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -41,17 +43,71 @@ class Lookup:
         lane is the partition a row comes from, which spreads even identical rows and is the same
         when a task is retried. Milder skew is left to adaptive execution.
         """
-        if not self.hot_keys:
+        if not self.hot_keys or fits_broadcast(self.table):
             return rows.join(self.table, self.key, how)
-        lanes = 4 * shuffle_partitions(rows.sparkSession)
-        is_hot = sql_in(self.key, self.hot_keys)
-        own_lane = F.expr(f"if({is_hot}, spark_partition_id() % {lanes}, 0)")
-        every_lane = F.expr(f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0)))")
-        return (
-            rows.withColumn("_lane", own_lane)
-            .join(self.table.withColumn("_lane", every_lane), [self.key, "_lane"], how)
-            .drop("_lane")
-        )
+        every_lane = F.expr(f"explode(sequence(0, {self._lanes_of_key()} - 1))")
+        copies = self.table.withColumn(self._lane, every_lane)
+        return self._in_lanes(rows).join(copies, [self.key, self._lane], how).drop(self._lane)
+
+    @contextmanager
+    def partitioned(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Cache ``rows`` so that :meth:`attach` can be repeated without shuffling them again."""
+        keys = [self.key, self._lane] if self.hot_keys else [self.key]
+        laid_out = self._in_lanes(rows).repartition(shuffle_partitions(rows.sparkSession), *keys)
+        cached = laid_out.sortWithinPartitions(*keys).persist()
+        try:
+            cached.count()
+            yield cached
+        finally:
+            cached.unpersist()
+
+    @property
+    def _lane(self) -> str:
+        return f"_lane_of_{self.key}"
+
+    def _lanes_of_key(self) -> str:
+        lanes = 4 * shuffle_partitions(self.table.sparkSession)
+        return f"if({sql_in(self.key, self.hot_keys)}, {lanes}, 1)"
+
+    def _in_lanes(self, rows: DataFrame) -> DataFrame:
+        if not self.hot_keys or self._lane in rows.columns:
+            return rows
+        return rows.withColumn(self._lane, F.expr(f"spark_partition_id() % {self._lanes_of_key()}"))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark's optimizer assumes for a table."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark would broadcast a table."""
+    return estimated_bytes(table) <= _broadcast_limit(table)
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Apply the session's broadcast limit to a numeric table that has at most ``n_rows`` rows.
+
+    This is for the result of a filter or join, whose size Spark would overestimate.
+    """
+    fits = 8 * len(table.columns) * n_rows <= _broadcast_limit(table)
+    return F.broadcast(table) if fits else table
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def lookup_for(rows: DataFrame, table: DataFrame, key: str) -> Lookup:
+    """A table without row counts, prepared for joining to ``rows``.
+
+    Hot keys are only counted if the table is too large for Spark to broadcast.
+    """
+    if fits_broadcast(table):
+        return Lookup(table, key)
+    busy = rows.dropna(subset=key).groupBy(key).count().where(f"count > {HOT_KEY_ROWS}")
+    hottest = busy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return Lookup(table, key, tuple(row[key] for row in hottest))
 
 
 def find_hot_keys(

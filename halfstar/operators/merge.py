@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.relational import PAIR, aggregate
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import MOVIES_SCHEMA, RATING_COLUMNS, RATINGS_SCHEMA
+from halfstar.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, RATING_COLUMNS
 from halfstar.sources.versioned import VersionedTable
 
 

@@ -6,7 +6,10 @@ catalogue, so a much-rated movie is one row in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date, utc_year
@@ -16,12 +19,14 @@ from halfstar.operators.ordering import number_in_order, top_k
 from halfstar.operators.relational import (
     aggregate,
     enrich,
+    join_catalogue,
     per_single_genre,
     rated,
     rated_and_dated,
     side_by_side,
 )
-from halfstar.sources.scratch import materialize_measured
+from halfstar.session import in_parallel
+from halfstar.sources.scratch import materialize, materialize_measured
 
 # A genre combination is frequent with 50,000 ratings, or with 1/180 of all if that is fewer.
 FREQUENT_ROWS = 50_000
@@ -37,42 +42,61 @@ def totals_by(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     return totals.selectExpr("*", "try_divide(total, n_rated) AS mean_rating")
 
 
-def overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+class Totals(NamedTuple):
+    """:func:`totals_by` movie and by user, from which several statistics follow."""
+
+    movie: DataFrame
+    user: DataFrame
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> Totals:
+        """The totals of a ratings table, not yet computed."""
+        return cls(totals_by(ratings, "movie_id"), totals_by(ratings, "user_id"))
+
+    def stored(self) -> Totals:
+        """Compute the totals once, for use by many statistics."""
+        writes = (partial(materialize, table, "totals") for table in self)
+        return Totals(*in_parallel(self.movie.sparkSession, *writes))
+
+
+def overview(totals: Totals, movies: DataFrame) -> DataFrame:
     """One row: size, exact distinct counts, the share of empty matrix cells, and the mean.
 
     ``n_genres`` counts combinations; unknown genres count as one more.
     """
-    of_movies = enrich(totals_by(ratings, "movie_id"), movies, "genres").selectExpr(
+    of_movies = join_catalogue(totals.movie, movies, "genres").selectExpr(
         "coalesce(sum(n), 0) AS n_rows",
         "count(*) AS n_movies",
         "count(DISTINCT struct(genres)) AS n_genres",
         "try_divide(sum(total), sum(n_rated)) AS mean_rating",
     )
-    of_users = ratings.selectExpr("count(DISTINCT user_id) AS n_users")
+    of_users = totals.user.selectExpr("count(*) AS n_users")
     counts = "n_rows", "n_users", "n_movies", "n_genres"
     both = side_by_side(of_movies, of_users)
     return both.select(*counts, pct_missing().alias("pct_missing"), "mean_rating")
 
 
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """The shape of any flat table: per column its position, type and non-null rows."""
-    summaries = ", ".join(
-        f"""struct({position} AS position, '{name}' AS column_name, '{kind}' AS data_type,
-                   count(*) AS n_rows, count(`{name}`) AS n_filled)"""
-        for position, (name, kind) in enumerate(rows.dtypes, 1)
+def format_overview(summary: DataFrame) -> DataFrame:
+    """The figures of :func:`overview` as text for a report, one ``figure`` per row."""
+    counts = ("n_rows", "n_users", "n_movies", "n_genres")
+    texts = summary.selectExpr(
+        *(f"format_number({name}, 0) AS {name}" for name in counts),
+        "format_number(bround(pct_missing, 2), 2) || '%' AS pct_missing",
+        "format_number(bround(mean_rating, 1), 1) AS mean_rating",
     )
-    return rows.selectExpr(f"array({summaries}) AS columns").selectExpr("inline(columns)")
+    return texts.unpivot([], None, "figure", "text")
 
 
 def preview(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataFrame:
     """The first ``n`` ratings in key order, with ``rank``, title and genres."""
     order = [F.asc_nulls_last(column) for column in ("user_id", "movie_id", "rated_ts", "rating")]
-    return enrich(top_k(ratings, order, n).select("rank", *ratings.columns), movies)
+    first = top_k(ratings, order, n).select("rank", *ratings.columns)
+    return join_catalogue(first, movies, "title", "genres")
 
 
 def movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows, ratings and mean rating of every movie that has a row."""
-    titled = enrich(totals_by(ratings, "movie_id"), movies, "title")
+    titled = join_catalogue(totals_by(ratings, "movie_id"), movies, "title")
     return titled.select("movie_id", "title", "n", "n_rated", "mean_rating")
 
 
@@ -92,7 +116,7 @@ def rank_genre_combinations(
     ratings: DataFrame, movies: DataFrame, min_rows: int | None = None
 ) -> DataFrame:
     """The combinations with ``min_rows`` ratings (by default, frequent ones), worst mean first."""
-    by_movie = enrich(totals_by(rated(ratings), "movie_id"), movies, "genres")
+    by_movie = join_catalogue(totals_by(rated(ratings), "movie_id"), movies, "genres")
     groups, measured = materialize_measured(
         aggregate(by_movie, ["genres"], *_POOLED), "by-genres", n_rows="coalesce(sum(n), 0)"
     )
@@ -104,10 +128,10 @@ def rank_genre_combinations(
     return ranked.selectExpr("genres", "n", "mean_rating", "int(rank) AS rank")
 
 
-def single_genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def single_genre_stats(totals: Totals, movies: DataFrame) -> DataFrame:
     """Every single genre of the rated movies. A rating counts under each genre of its movie."""
     combinations = aggregate(
-        enrich(totals_by(ratings, "movie_id"), movies, "genres"),
+        join_catalogue(totals.movie, movies, "genres"),
         ["genres"],
         "count(*) AS n_movies",
         "sum(n_rated) AS n_rated",
@@ -119,15 +143,16 @@ def single_genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def by_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Number and mean of the ratings per release year; an unknown year is the null group."""
-    by_movie = with_release_year(totals_by(rated(ratings), "movie_id"), movies)
-    return aggregate(by_movie, ["release_year"], *_POOLED)
+    totals = totals_by(rated(ratings), "movie_id")
+    dated = join_catalogue(totals, with_release_year(movies), "release_year")
+    return aggregate(dated, ["release_year"], *_POOLED)
 
 
 def by_years_since_release(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Number and mean of the ratings per ``year_diff``; unknown is the null group."""
     totals = totals_by(rated(ratings), "movie_id", utc_year().alias("rating_year"))
-    year_diff = F.expr("rating_year - release_year AS year_diff")
-    return aggregate(with_release_year(totals, movies), [year_diff], *_POOLED)
+    dated = join_catalogue(totals, with_release_year(movies), "release_year")
+    return aggregate(dated, [F.expr("rating_year - release_year AS year_diff")], *_POOLED)
 
 
 def by_month(ratings: DataFrame) -> DataFrame:
@@ -169,18 +194,15 @@ def breakdowns(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Only the distinct users need the individual ratings; the rest comes from totals per movie.
     """
     rows = rated(ratings).withColumn("rating_year", utc_year())
+    attributes = with_release_year(movies), "genres", "release_year"
     group = ["section", "label"]
-
-    def in_sections(table: DataFrame) -> DataFrame:
-        return with_release_year(table, movies, "genres").selectExpr(
-            "*",
-            """stack(4, 'all', 'all', 'genres', genres, 'release_year', string(release_year),
-                     'year_diff', string(rating_year - release_year)) AS (section, label)""",
-        )
-
-    totals = in_sections(totals_by(rows, "movie_id", "rating_year"))
+    sections = """stack(4, 'all', 'all', 'genres', genres, 'release_year', string(release_year),
+                        'year_diff', string(rating_year - release_year)) AS (section, label)"""
+    totals = join_catalogue(totals_by(rows, "movie_id", "rating_year"), *attributes)
+    totals = totals.selectExpr("*", sections)
+    visits = enrich(rows, *attributes).selectExpr("user_id", sections)
     of_movies = aggregate(totals, group, "count(DISTINCT movie_id) AS n_movies", *_POOLED)
-    of_users = aggregate(in_sections(rows), group, "count(DISTINCT user_id) AS n_users")
+    of_users = aggregate(visits, group, "count(DISTINCT user_id) AS n_users")
     figures = [f"max({name}) AS {name}" for name in ("n", "n_users", "n_movies", "mean_rating")]
     both = aggregate(of_movies.unionByName(of_users, allowMissingColumns=True), group, *figures)
     return both.where(f"section != 'genres' OR n >= {_frequent_rows(rows.count())}")

@@ -8,27 +8,39 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_year
 from halfstar.functions.numbers import on_scale
 from halfstar.functions.text import release_year
-from halfstar.operators.features import with_time_features
-from halfstar.operators.relational import aggregate, enrich, side_by_side
+from halfstar.operators.features import with_release_year, with_year_diff
+from halfstar.operators.relational import aggregate, join_catalogue, side_by_side
 from halfstar.operators.split import SET_NAMES, Splits
 from halfstar.sources.scratch import materialize_measured
 from halfstar.sources.tables import RATING_COLUMNS
 
+COPIES = "_copies"
 
-def missing_values(rows: DataFrame, weight: str | None = None) -> DataFrame:
-    """Per column of any table, how many rows are null or NaN; an empty string is not missing.
 
-    If a ``weight`` column is named, each row stands for that many.
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Per column of any flat table: ``position``, name, type, ``n_rows`` and ``n_filled``.
+
+    Null and NaN are missing; an empty string is not. If there is a ``COPIES`` column, each row
+    stands for that many.
     """
-    each = weight or "1L"
-    counts = ", ".join(
-        f"""struct('{name}' AS column_name, coalesce(sum({each}), 0) AS n_rows,
-                   coalesce(sum({each}) FILTER (WHERE {_is_missing(name, kind)}), 0) AS n_missing)"""
-        for name, kind in rows.dtypes
-        if name != weight
+    weight = COPIES if COPIES in rows.columns else "1L"
+    summaries = ", ".join(
+        f"""struct({position} AS position, '{name}' AS column_name, '{kind}' AS data_type,
+                   coalesce(sum({weight}), 0) AS n_rows,
+                   coalesce(sum(if({_is_missing(name, kind)}, 0, {weight})), 0) AS n_filled)"""
+        for position, (name, kind) in enumerate(rows.drop(COPIES).dtypes, 1)
+    )
+    return rows.selectExpr(f"array({summaries}) AS columns").selectExpr("inline(columns)")
+
+
+def missing_values(rows: DataFrame) -> DataFrame:
+    """Per column, how many values are missing in the sense of :func:`describe_columns`."""
+    return describe_columns(rows).selectExpr(
+        "column_name",
+        "n_rows",
+        "n_rows - n_filled AS n_missing",
+        "n_rows > n_filled AS has_missing",
     )
-    per_column = rows.selectExpr(f"array({counts}) AS columns").selectExpr("inline(columns)")
-    return per_column.selectExpr("*", "n_missing > 0 AS has_missing")
 
 
 def _is_missing(column: str, kind: str) -> str:
@@ -36,24 +48,20 @@ def _is_missing(column: str, kind: str) -> str:
     return f"{is_null} OR isnan(`{column}`)" if kind in ("float", "double") else is_null
 
 
-def missing_when_enriched(ratings: DataFrame, movies: DataFrame, years: bool = False) -> DataFrame:
-    """:func:`missing_values` of the ratings with title and genres, and the derived ``years`` too.
+def enriched_stand_ins(ratings: DataFrame, movies: DataFrame, years: bool = False) -> DataFrame:
+    """A small table with the same gaps as the ratings with title, genres and derived ``years``.
 
-    One row stands in for all ratings of a movie that lack the same values, so the enriched table
-    is never built.
+    One row stands in for all ``COPIES`` ratings of a movie that lack the same values.
     """
     own = [(name, kind) for name, kind in ratings.dtypes if name != "movie_id"]
     stand_ins = aggregate(
         ratings,
         ["movie_id", *(F.expr(f"{_is_missing(name, kind)} AS no_{name}") for name, kind in own)],
-        "count(*) AS copies",
+        f"count(*) AS {COPIES}",
         *(f"min({name}) AS {name}" for name, _ in own),
-    ).select(*ratings.columns, "copies")
-    if years:
-        enriched = with_time_features(stand_ins, movies, "title", "genres").drop("rated_at")
-    else:
-        enriched = enrich(stand_ins, movies)
-    return missing_values(enriched, "copies")
+    ).select(*ratings.columns, COPIES)
+    rows = join_catalogue(stand_ins, with_release_year(movies), "title", "genres", "release_year")
+    return with_year_diff(rows) if years else rows.drop("release_year")
 
 
 def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import single_genres
+from halfstar.operators.lookup import estimated_bytes, lookup_for
 from halfstar.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
@@ -64,15 +65,17 @@ def summed_by(key: str) -> Callable[[DataFrame], DataFrame]:
     return add_up
 
 
-def enrich(rows: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
-    """Append catalogue ``columns`` (all by default) to every row; null for an unlisted movie.
-
-    Spark broadcasts a catalogue that is small enough. With a larger one both sides are shuffled,
-    and adaptive execution splits the partition of a much-rated movie.
-    """
+def enrich(ratings: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
+    """Append catalogue ``columns`` (all by default) to every rating; null for an unlisted movie."""
     added = columns or [column for column in movies.columns if column != "movie_id"]
-    joined = rows.join(movies.select("movie_id", *added), "movie_id", "left")
-    return joined.select(*rows.columns, *added)
+    catalogue = lookup_for(ratings, movies.select("movie_id", *added), "movie_id")
+    return catalogue.attach(ratings, "left").select(*ratings.columns, *added)
+
+
+def join_catalogue(rows: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`enrich`, for totals and other tables with few rows per movie."""
+    joined = rows.join(movies.select("movie_id", *columns), "movie_id", "left")
+    return joined.select(*rows.columns, *columns)
 
 
 def per_single_genre(rows: DataFrame) -> DataFrame:
@@ -106,7 +109,6 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     Spark reads a few megabytes of well-compressed rows in a single task, leaving other cores idle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate >= cores * SMALLEST_SPLIT_BYTES:
+    if estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *rows.columns)

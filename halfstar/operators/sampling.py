@@ -60,3 +60,12 @@ def presence_grid(
         "movie_id",
         "array_contains(seen, movie_id) AS rated",
     )
+
+
+def presence_matrix(grid: DataFrame, n_users: int = 100) -> DataFrame:
+    """A :func:`presence_grid` spread out for plotting: a row per movie and a column per user."""
+    columns = (
+        f"max(if(rated AND user_slot = {slot}, 1, NULL)) AS user_{slot}"
+        for slot in range(1, n_users + 1)
+    )
+    return aggregate(grid, ["movie_slot", "movie_id"], *columns)

@@ -3,6 +3,10 @@
 MinHash banding proposes candidates, and every candidate is then counted exactly, so no reported
 pair is wrong and a qualifying pair is missed only by rare chance. Accounts with identical sets of
 movies go through the search once, as their lowest id.
+
+Popular movies put unrelated users in the same bucket. Two exact filters keep that cheap: a crowded
+bucket is divided by its users' rarest movies, and a pair is dropped on sight if two small bitmaps
+prove that its sets differ too much.
 """
 
 from __future__ import annotations
@@ -14,16 +18,18 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED
 from halfstar.functions.numbers import sql_double
-from halfstar.operators.lookup import store_lookup_measured
+from halfstar.operators.lookup import store_lookup, store_lookup_measured
 from halfstar.operators.relational import PAIR, aggregate, rated
 from halfstar.operators.tiling import tiled_self_join
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_measured
 
-# The users of one bucket that a task compares with as many others.
-TILE_USERS = 500
+# The users of one bucket that a task compares with as many others. A larger bucket is crowded.
+TILE_USERS = 300
 # Minima computed by one aggregate; more would be too wide for generated code.
 HASHES_PER_ROW = 48
+# Each movie flips one bit of its users' bitmaps, which are this many 64-bit words long.
+BITMAP_WORDS = 8
 
 
 def similar_users(
@@ -42,18 +48,31 @@ def similar_users(
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
     links = materialize(rated(ratings).select(PAIR).distinct(), "links")
     fingerprint = "struct(bit_xor(xxhash64(1, movie_id)), bit_xor(xxhash64(2, movie_id)))"
-    by_user = aggregate(links, ["user_id"], "count(*) AS n", f"{fingerprint} AS fingerprint")
+    words = (f"bit_xor(if(word = {word}, flip, 0L))" for word in range(BITMAP_WORDS))
+    by_user = aggregate(
+        links.selectExpr(
+            "*",
+            f"pmod(hash(1, movie_id), {BITMAP_WORDS}) AS word",
+            "shiftleft(1L, pmod(hash(2, movie_id), 64)) AS flip",
+        ),
+        ["user_id"],
+        "count(*) AS n",
+        f"{fingerprint} AS fingerprint",
+        f"array({', '.join(words)}) AS bitmap",
+    )
     users, measured = store_lookup_measured(
         by_user.where(f"n >= {min_movies}"), "user_id", n_users="count(*)"
     )
-    sets = aggregate(users.table, ["fingerprint", "n"], "min(user_id) AS lead", "count(*) AS copies")
-    members = materialize(users.table.join(sets, ["fingerprint", "n"]).drop("fingerprint"), "sets")
-    leads = users.with_table(members.where("user_id = lead")).select("n")
+    same_set = ["fingerprint", "n"]
+    sets = aggregate(users.table, same_set, "min(user_id) AS lead", "count(*) AS copies")
+    members = materialize(users.table.join(sets, same_set).drop("fingerprint"), "sets")
+    leads = users.with_table(members.where("user_id = lead"))
+    their_links = leads.select("n").attach(links)
 
-    width, bands = _banding(measured["n_users"], threshold, miss_rate)
-    buckets = _buckets(leads.attach(links), width, bands, seed)
-    verified = _verify(_candidates(buckets, threshold), links, threshold)
-    return _with_identical_accounts(verified, members)
+    buckets = _buckets(their_links, *_banding(measured["n_users"], threshold, miss_rate), seed)
+    shared = _shared_buckets(buckets, their_links, threshold)
+    candidates = _candidates(leads.select("n", "bitmap").attach(shared), threshold)
+    return _with_identical_accounts(_verify(candidates, links, threshold), members)
 
 
 def _banding(n_users: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -71,26 +90,64 @@ def _buckets(links: DataFrame, width: int, bands: int, seed: int) -> DataFrame:
     bands_per_row = HASHES_PER_ROW // width
     hashed = links.selectExpr(
         "*", f"explode(sequence(1, {math.ceil(bands / bands_per_row)})) AS block"
-    ).selectExpr("user_id", "n", "block", f"xxhash64({seed}, block, movie_id) AS token")
+    ).selectExpr("user_id", "block", f"xxhash64({seed}, block, movie_id) AS token")
     signatures = (
         ", ".join(f"min(xxhash64({band * width + at}, token))" for at in range(width))
         for band in range(bands_per_row)
     )
     buckets = f"array({', '.join(f'xxhash64({minima})' for minima in signatures)}) AS buckets"
-    per_block = aggregate(hashed, ["user_id", "n", "block"], buckets)
-    return materialize(per_block, "signatures").selectExpr(
-        "user_id", "n", "explode(buckets) AS bucket"
+    per_block = materialize(aggregate(hashed, ["user_id", "block"], buckets), "signatures")
+    return per_block.selectExpr("user_id", "explode(buckets) AS bucket")
+
+
+def _shared_buckets(buckets: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """``bucket``, ``user_id`` and ``size`` of the buckets with several users, crowds divided."""
+    sizes, measured = materialize_measured(
+        aggregate(buckets, ["bucket"], "count(*) AS size").where("size > 1"),
+        "bucket-sizes",
+        largest="coalesce(max(size), 0)",
+    )
+    shared = buckets.join(sizes, "bucket")
+    if measured["largest"] <= TILE_USERS:
+        return shared
+    crowds = shared.where(f"size > {TILE_USERS}")
+    divided = crowds.join(_rare_movies(links, crowds, threshold), "user_id").selectExpr(
+        "xxhash64(bucket, movie_id) AS bucket", "user_id", "very_rare"
+    )
+    parts = aggregate(divided, ["bucket"], "count(*) AS size", "any(very_rare) AS promising")
+    parts = materialize(parts.where("size > 1 AND promising"), "bucket-sizes")
+    divided = divided.join(parts, "bucket").select(shared.columns)
+    return shared.where(f"size <= {TILE_USERS}").union(divided)
+
+
+def _rare_movies(links: DataFrame, users: DataFrame, threshold: float) -> DataFrame:
+    """Enough of each user's rarest movies that a qualifying pair must share one of them.
+
+    For the user with fewer movies it is even one of those marked ``very_rare``. These are the two
+    bounds of prefix filtering (Xiao, Wang, Lin and Yu, 2008).
+    """
+    raters = store_lookup(aggregate(links, ["movie_id"], "count(*) AS n"), "movie_id")
+    theirs = links.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    rarer = "row_number() OVER (PARTITION BY user_id ORDER BY raters, movie_id) - 1"
+    ranked = raters.select("n AS raters").attach(theirs).selectExpr("*", f"({rarer}) / n AS share")
+    rare, very_rare = 1 - threshold, (1 - threshold) / (1 + threshold)
+    marked = ranked.where(f"share <= {sql_double(rare + 1e-12)}").selectExpr(
+        *PAIR, f"share <= {sql_double(very_rare + 1e-12)} AS very_rare"
     )
+    return materialize(marked, "rare-movies")
+
 
+def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
+    """Users in the same bucket whose sizes and bitmaps leave it possible that they qualify.
 
-def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Users who share a bucket and whose sets are close enough in size to qualify."""
-    shared = aggregate(buckets, ["bucket"], "count(*) AS size").where("size > 1")
-    crowded = buckets.join(materialize(shared, "shared-buckets"), "bucket")
-    pairs = tiled_self_join(crowded, "bucket", "user_id", f"ceil(size / {TILE_USERS})")
-    possible = f"least(n_a, n_b) / greatest(n_a, n_b) >= {sql_double(threshold)}"
+    Two sets differ in at least as many movies as their bitmaps differ in bits.
+    """
+    bits = " + ".join(f"bit_count(bitmap_a[{at}] ^ bitmap_b[{at}])" for at in range(BITMAP_WORDS))
+    allowed = sql_double((1 - threshold) / (1 + threshold) + 1e-12)
+    possible = f"greatest(abs(n_a - n_b), {bits}) <= {allowed} * (n_a + n_b)"
     distinct = (
-        pairs.where(f"user_id_a < user_id_b AND {possible}")
+        tiled_self_join(shared, "bucket", "user_id", f"ceil(size / {TILE_USERS})")
+        .where(f"user_id_a < user_id_b AND {possible}")
         .selectExpr("user_id_a AS user_a", "user_id_b AS user_b", "n_a + n_b AS n_both")
         .distinct()
     )
@@ -115,6 +172,6 @@ def _with_identical_accounts(pairs: DataFrame, members: DataFrame) -> DataFrame:
         pairs = spread.join(accounts, side).withColumn(side, F.expr("user_id")).drop("user_id")
     copied = members.where("copies > 1")
     twins = tiled_self_join(copied, "lead", "user_id", f"ceil(copies / {TILE_USERS})")
-    return pairs.selectExpr(
-        "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b", "n_common", "jaccard"
-    ).union(twins.where("user_id_a < user_id_b").selectExpr("user_id_a", "user_id_b", "n_a", "1D"))
+    twins = twins.where("user_id_a < user_id_b").selectExpr("user_id_a", "user_id_b", "n_a", "1D")
+    in_order = "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b"
+    return pairs.selectExpr(*in_order, "n_common", "jaccard").union(twins)

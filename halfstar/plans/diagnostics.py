@@ -20,7 +20,7 @@ def cold_start_error(spark: SparkSession, data_dir: str, lam: float = LAMBDA) ->
 def error_by_support(spark: SparkSession, data_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Show where regularization helps, by how many ratings the movie or the user has."""
     grid = fit_effects_grid(read_ratings(spark, data_dir), read_movies(spark, data_dir), [0.0, lam])
-    return evaluation.by_support(grid.at(0.0), grid.at(lam), read_probe(spark, data_dir))
+    return evaluation.by_support(grid, lam, read_probe(spark, data_dir))
 
 
 def error_by_genre(spark: SparkSession, data_dir: str, lam: float = LAMBDA) -> DataFrame:

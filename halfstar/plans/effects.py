@@ -11,7 +11,7 @@ from halfstar.models import genres, temporal
 from halfstar.models.effects import EffectsModel, fit_effects, group_effect, total_by_movie
 from halfstar.models.joint import fit_jointly
 from halfstar.operators.relational import rated
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import output_folder, scratch_scope
 from halfstar.sources.tables import (
     RATING_COLUMNS,
     read_movies,
@@ -46,7 +46,7 @@ def regularized_effects(
 
     Later jobs take the output folder as ``model_dir`` instead of fitting again.
     """
-    model = _fit_and_store(spark, data_dir, output_folder(spark, output_dir, "model"), lam)
+    model = fit_and_store(spark, data_dir, output_folder(spark, output_dir, "model"), lam)
     mean = [("mu", "all", model.n_train, model.mu)]
     return (
         small_table(spark, mean, "term string, label string, n bigint, effect double")
@@ -59,18 +59,18 @@ def score_probe_ratings(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Predict every probe row from a stored model; null for an unknown user or movie."""
-    model = stored_or_new_model(spark, data_dir, model_dir)
+    if model_dir is None:
+        model = fit_and_store(spark, data_dir, output_folder(spark, None, "model"))
+    else:
+        model = EffectsModel.load(spark, model_dir)
     return model.predict(read_probe(spark, data_dir)).select(*RATING_COLUMNS, "pred")
 
 
-def stored_or_new_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> EffectsModel:
-    """The model stored in ``model_dir``, or else the stored copy of a fresh default fit."""
-    if model_dir is not None:
-        return EffectsModel.load(spark, model_dir)
-    return _fit_and_store(spark, data_dir, output_folder(spark, None, "model"), LAMBDA)
-
-
-def _fit_and_store(spark: SparkSession, data_dir: str, folder: str, lam: float) -> EffectsModel:
+@scratch_scope()
+def fit_and_store(
+    spark: SparkSession, data_dir: str, folder: str, lam: float = LAMBDA
+) -> EffectsModel:
+    """Fit the three effects on the ratings, and return the copy stored in ``folder``."""
     fit_effects(read_ratings(spark, data_dir), read_movies(spark, data_dir), lam).save(folder)
     return EffectsModel.load(spark, folder)
 

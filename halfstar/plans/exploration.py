@@ -9,14 +9,13 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import SEED
-from halfstar.operators import histogram, profile, sampling, sketches
+from halfstar.operators import histogram, profile, quality, sampling, sketches
 from halfstar.operators.features import with_time_features
 from halfstar.operators.ordering import top_k
-from halfstar.operators.quality import missing_when_enriched
 from halfstar.operators.relational import aggregate, enrich
 from halfstar.operators.split import split_in_two
 from halfstar.session import in_parallel
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import materialize, output_folder, scratch_scope
 from halfstar.sources.tables import read_movies, read_ratings, write_table
 
 
@@ -37,12 +36,18 @@ def preview_ratings(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of the enriched ratings with their types, rows and non-null values."""
-    return profile.describe_columns(enrich_ratings(spark, data_dir))
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return quality.describe_columns(quality.enriched_stand_ins(ratings, movies))
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, distinct counts, sparsity and mean of the ratings."""
-    return profile.overview(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    return profile.overview(_totals(spark, data_dir), read_movies(spark, data_dir))
+
+
+def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the overview's figures rounded and formatted for quoting in a report."""
+    return profile.format_overview(dataset_overview(spark, data_dir))
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def genre_combination_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single genres, with how much and how well each is rated."""
-    return profile.single_genre_stats(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    return profile.single_genre_stats(_totals(spark, data_dir), read_movies(spark, data_dir))
 
 
 def release_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +94,12 @@ def rating_histogram(spark: SparkSession, data_dir: str, width: float = 0.2) ->
 
 def mean_rating_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Show how the mean ratings of movies, and those of users, are distributed."""
-    return histogram.of_means(read_ratings(spark, data_dir), bins)
+    return histogram.of_means(_totals(spark, data_dir), bins)
 
 
 def activity_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Show on a logarithmic scale how many ratings movies get and users give."""
-    return histogram.of_activity(read_ratings(spark, data_dir), bins)
+    return histogram.of_activity(_totals(spark, data_dir), bins)
 
 
 def sample_users(
@@ -108,7 +113,8 @@ def sample_users(
     ratings = read_ratings(spark, data_dir)
     theirs = sampling.rows_of(ratings, "user_id", sampling.sample_keys(ratings, "user_id", k, seed))
     folder = output_folder(spark, output_dir, "sample_users")
-    sizes = aggregate(write_table(theirs, f"{folder}/ratings.parquet"), ["user_id"], "count(*) AS n")
+    stored = write_table(theirs, f"{folder}/ratings.parquet")
+    sizes = aggregate(stored, ["user_id"], "count(*) AS n")
     return top_k(sizes, ["user_id"], k).selectExpr("rank AS slot", "user_id", "n")
 
 
@@ -117,6 +123,11 @@ def presence_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     return sampling.presence_grid(read_ratings(spark, data_dir), seed=seed)
 
 
+def presence_matrix(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Give the same grid as a matrix to plot, with a row per movie and a column per user."""
+    return sampling.presence_matrix(presence_sample(spark, data_dir, seed))
+
+
 def presence_pivot(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Show for every user which of the most rated movies they rated, one column per movie."""
     ratings = read_ratings(spark, data_dir)
@@ -142,6 +153,7 @@ def approx_frequent_movies(spark: SparkSession, data_dir: str, share: float = 0.
     return titled.select("movie_id", "title", "n_estimate")
 
 
+@scratch_scope()
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -152,17 +164,22 @@ def exploration_report(
     folder = output_folder(spark, output_dir, "exploration_report")
     ratings, _ = split_in_two(read_ratings(spark, data_dir))
     movies = read_movies(spark, data_dir)
+    totals, stand_ins = in_parallel(
+        spark,
+        profile.Totals.of(ratings).stored,
+        partial(materialize, quality.enriched_stand_ins(ratings, movies, years=True), "gaps"),
+    )
     tables = {
         "breakdowns": partial(profile.breakdowns, ratings, movies),
         "presence_sample": partial(sampling.presence_grid, ratings),
-        "mean_rating_histograms": partial(histogram.of_means, ratings),
-        "activity_histograms": partial(histogram.of_activity, ratings),
+        "mean_rating_histograms": partial(histogram.of_means, totals),
+        "activity_histograms": partial(histogram.of_activity, totals),
         "rating_histogram": partial(histogram.of_ratings, ratings),
-        "overview": partial(profile.overview, ratings, movies),
+        "overview": partial(profile.overview, totals, movies),
         "preview": partial(profile.preview, ratings, movies),
-        "shape": partial(profile.describe_columns, enrich(ratings, movies)),
-        "single_genres": partial(profile.single_genre_stats, ratings, movies),
-        "missing_values": partial(missing_when_enriched, ratings, movies, years=True),
+        "shape": partial(quality.describe_columns, stand_ins.drop("release_year", "year_diff")),
+        "single_genres": partial(profile.single_genre_stats, totals, movies),
+        "missing_values": partial(quality.missing_values, stand_ins),
     }
 
     def store(name: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -170,3 +187,7 @@ def exploration_report(
 
     breakdowns, *_ = in_parallel(spark, *(partial(store, *table) for table in tables.items()))
     return breakdowns
+
+
+def _totals(spark: SparkSession, data_dir: str) -> profile.Totals:
+    return profile.Totals.of(read_ratings(spark, data_dir))

@@ -40,6 +40,14 @@ SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT mo
        avg(rating) AS mean_rating
 FROM ratings LEFT JOIN movies USING (movie_id)"""
 
+FORMATTED_OVERVIEW = f"""
+WITH texts AS (
+    SELECT format('{{:,}}', COLUMNS('^n_')),
+           printf('%.2f%%', round_even(pct_missing, 2)) AS pct_missing,
+           printf('%.1f', round_even(mean_rating, 1)) AS mean_rating
+    FROM ({OVERVIEW}))
+FROM texts UNPIVOT INCLUDE NULLS (text FOR figure IN (COLUMNS(*)))"""
+
 MOVIE_STATS = """
 SELECT movie_id, title, count(*) AS n, count(rating) AS n_rated, avg(rating) AS mean_rating
 FROM ratings LEFT JOIN movies USING (movie_id)
@@ -140,6 +148,12 @@ SELECT (dense_rank() OVER (ORDER BY u.user_id))::INT AS user_slot,
        EXISTS (FROM ratings r WHERE r.user_id = u.user_id AND r.movie_id = m.movie_id) AS rated
 FROM drawn_users u, drawn_movies m"""
 
+PRESENCE_MATRIX = f"""
+SELECT movie_slot, movie_id,
+       {", ".join(f"max(1) FILTER (rated AND user_slot = {k}) AS user_{k}" for k in range(1, 101))}
+FROM ({PRESENCE_GRID})
+GROUP BY movie_slot, movie_id"""
+
 TOP_MOVIE_PRESENCE = f"""
 WITH ranked AS (
     SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS rank

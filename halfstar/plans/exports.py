@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.study import Study, extreme_predictions
 from halfstar.operators.merge import catalogue_table, merge_catalogue
-from halfstar.operators.quality import missing_values, missing_when_enriched
+from halfstar.operators.quality import enriched_stand_ins, missing_values
 from halfstar.operators.relational import enrich, union_labelled
 from halfstar.operators.split import SET_NAMES, Splits, split_in_three, split_in_two
 from halfstar.session import in_parallel
-from halfstar.sources.exports import ParsedExport, read_movie_export, read_rating_export
-from halfstar.sources.scratch import materialize, output_folder
+from halfstar.sources import files
+from halfstar.sources.exports import (
+    MOVIES_EXPORT,
+    RATINGS_EXPORT,
+    ParsedExport,
+    read_movie_export,
+    read_rating_export,
+)
+from halfstar.sources.scratch import materialize, output_folder, scratch_scope
 from halfstar.sources.tables import (
     MOVIES_SCHEMA,
     RATINGS_SCHEMA,
@@ -30,6 +37,7 @@ log = logging.getLogger(__name__)
 
 # The tables of the full study, in the order they are made.
 STUDY_TABLES = {
+    "exports": "name string, n_bytes bigint",
     "ratings": RATINGS_SCHEMA,
     "movies": MOVIES_SCHEMA,
     **dict.fromkeys(SET_NAMES, RATINGS_SCHEMA),
@@ -69,6 +77,7 @@ def _load(export: ParsedExport, folder: str, name: str) -> DataFrame:
     return stored
 
 
+@scratch_scope()
 def prepare_datasets(
     spark: SparkSession, export_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -112,6 +121,7 @@ def study_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/{name}", STUDY_TABLES[name])
 
 
+@scratch_scope()
 def full_rating_study(
     spark: SparkSession, export_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,6 +131,7 @@ def full_rating_study(
     tables and makes only the missing ones, so new exports need a new folder.
     """
     folder = output_folder(spark, output_dir, "full_rating_study")
+    _tie_to_exports(study_table(spark, folder, "exports"), export_dir)
 
     def stage(**makers: Callable[[], DataFrame]) -> list[DataFrame]:
         tables = {name: study_table(spark, folder, name) for name in makers}
@@ -152,7 +163,20 @@ def full_rating_study(
     return errors
 
 
+def _tie_to_exports(record: VersionedTable, export_dir: str) -> None:
+    """Note the exports' sizes at the start of a study, and refuse to resume it on others."""
+    spark = record.spark
+    paths = {name: f"{export_dir}/{name}" for name in (RATINGS_EXPORT, MOVIES_EXPORT)}
+    if not record.exists():
+        sizes = [(name, files.total_bytes(spark, path)) for name, path in paths.items()]
+        record.replace(small_table(spark, sizes, record.schema))
+        return
+    for name, n_bytes in record.read().collect():
+        if files.exists(spark, paths[name]) and files.total_bytes(spark, paths[name]) != n_bytes:
+            raise ValueError(f"{paths[name]} has changed since this study began; use a new folder")
+
+
 def _missing_in_sets(splits: Splits, movies: DataFrame) -> DataFrame:
     sets = {"development": splits.development, "validation": splits.validation}
-    reports = {name: missing_when_enriched(rows, movies) for name, rows in sets.items()}
-    return union_labelled("split_name", reports)
+    gaps = {name: missing_values(enriched_stand_ins(rows, movies)) for name, rows in sets.items()}
+    return union_labelled("split_name", gaps)

@@ -13,7 +13,7 @@ from halfstar.sources.tables import read_movies, read_rating_lines, read_ratings
 def missing_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every column of the enriched ratings, derived years included."""
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    return quality.missing_when_enriched(ratings, movies, years=True)
+    return quality.missing_values(quality.enriched_stand_ins(ratings, movies, years=True))
 
 
 def rating_line_faults(

@@ -152,7 +152,8 @@ _ALTERNATIONS = ",".join(
 ALTERNATION_ERRORS = f"""
 WITH {RATED},
 predictable AS (
-    SELECT * FROM probe_ratings SEMI JOIN rated a USING (user_id) SEMI JOIN rated b USING (movie_id)),
+    SELECT * FROM probe_ratings
+    SEMI JOIN rated a USING (user_id) SEMI JOIN rated b USING (movie_id)),
 after_0 AS (
     SELECT trains, user_id, movie_id, genres, rating, (SELECT avg(rating) FROM rated) AS mu,
            0::DOUBLE AS b_i, 0::DOUBLE AS b_u, 0::DOUBLE AS b_g

@@ -36,7 +36,7 @@ def enriched(rows: str = "ratings") -> str:
 
 
 def draw(rows: str, salt: str) -> str:
-    """The table ``<salt>_draw``: ``rows`` with ``stratum``, ``is_holdout`` and repaired ``held``."""
+    """The table ``<salt>_draw``: ``rows`` with ``stratum``, ``is_holdout`` and ``held``."""
     return f"""
 {salt}_breaks AS (
     SELECT list_distinct(quantile_cont(rating, [0.25, 0.5, 0.75])) AS quartiles,

@@ -8,7 +8,7 @@ from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.operators import split
 from halfstar.operators.quality import split_balance
 from halfstar.operators.relational import rows_not_in
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import output_folder, scratch_scope
 from halfstar.sources.tables import read_probe, read_ratings
 
 
@@ -29,6 +29,7 @@ def probe_rows_not_in_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_not_in(read_probe(spark, data_dir), read_ratings(spark, data_dir))
 
 
+@scratch_scope()
 def nested_split(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +52,9 @@ def split_balance_report(
     return split_balance(stored_or_new_splits(spark, data_dir, splits_dir))
 
 
-def stored_or_new_splits(spark: SparkSession, data_dir: str, splits_dir: str | None) -> split.Splits:
+def stored_or_new_splits(
+    spark: SparkSession, data_dir: str, splits_dir: str | None
+) -> split.Splits:
     """The sets that :func:`nested_split` stored in ``splits_dir``, or else the default split."""
     if splits_dir is not None:
         return split.Splits.load(spark, splits_dir)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import LAMBDA
+from halfstar.models.effects import EffectsModel
 from halfstar.models.incremental import RefreshableEffects, compare_models
 from halfstar.operators.merge import current_ratings_table, merge_ratings
-from halfstar.plans.effects import stored_or_new_model
+from halfstar.plans.effects import fit_and_store
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import RATING_COLUMNS, read_feed, read_movies, read_ratings
 from halfstar.streaming import consumers
@@ -70,10 +71,18 @@ def stream_error_monitor(
     output_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Score arriving ratings with a stored model and hold its daily error to the target."""
+    """Score arriving ratings with a stored model and hold its daily error to the target.
+
+    Without a ``model_dir``, the first run fits a model and later runs keep to it.
+    """
     folder = output_folder(spark, output_dir, "stream_error_monitor")
-    job = consumers.ErrorMonitor(spark, folder, stored_or_new_model(spark, data_dir, model_dir))
-    return job.catch_up(stream_feed(spark, data_dir))
+    try:
+        model = EffectsModel.load(spark, model_dir or f"{folder}/model")
+    except FileNotFoundError:
+        if model_dir is not None:
+            raise
+        model = fit_and_store(spark, data_dir, f"{folder}/model")
+    return consumers.ErrorMonitor(spark, folder, model).catch_up(stream_feed(spark, data_dir))
 
 
 def stream_rating_sessions(

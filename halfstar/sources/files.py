@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,12 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names inside a folder, last first, fetched as needed; none if it does not exist."""
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    for entry in reversed(file_system.globStatus(pattern) or []):
+        yield entry.getPath().getName()
 
 
 class OwnFolder:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -25,7 +26,7 @@ _WRITE_OPTIONS = {
     **{f"parquet.enable.dictionary#{name}": False for name in ("user_id", "movie_id", "rated_ts")},
 }
 
-_folders: set[OwnFolder] = set()
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
@@ -55,7 +56,8 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """Compute ``rows`` once and return the stored copy, read by ``spark`` if that is given."""
     spark = spark or rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/halfstar-scratch", label)
-    _folders.add(folder)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
     rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[stored] = folder
@@ -74,23 +76,20 @@ def materialize_measured(
 def release(*tables: DataFrame) -> None:
     """Remove tables returned by :func:`materialize` that nothing will read again."""
     for table in tables:
-        _remove(_folder_of.pop(table))
+        _folder_of.pop(table).remove()
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving the block, every intermediate table this process made during it.
+    """Remove, on leaving a block or a decorated function, the intermediate tables made in it.
 
-    Results must be written or collected inside the block. Job outputs are never removed.
+    Results must be written or collected inside it. Job outputs are never removed.
     """
-    earlier = set(_folders)
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
     try:
         yield
     finally:
-        for folder in _folders - earlier:
-            _remove(folder)
-
-
-def _remove(folder: OwnFolder) -> None:
-    folder.remove()
-    _folders.discard(folder)
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -97,7 +97,7 @@ class VersionedTable:
             )
 
     def _newest_first(self, up_to: int | None = None) -> Iterator[_Commit]:
-        for name in reversed(files.list_names(self.spark, self.path)):
+        for name in files.names_descending(self.spark, self.path):
             match = _FOLDER_NAME.fullmatch(name)
             wanted = match and (up_to is None or int(match[1]) <= up_to)
             if wanted and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):

@@ -13,9 +13,9 @@ from halfstar.functions.numbers import on_scale, sql_double, squared_error
 from halfstar.models.effects import EffectsModel, shrunk
 from halfstar.operators.merge import current_ratings_table, newest_per_pair
 from halfstar.operators.relational import PAIR, aggregate, enrich, summed_by
-from halfstar.operators.sessions import SESSION_GAP, SESSIONS_SCHEMA, fragments, stitch
+from halfstar.operators.sessions import SESSIONS_SCHEMA, SESSION_GAP, fragments, stitch
 from halfstar.session import in_parallel
-from halfstar.sources.scratch import materialize, materialize_measured, release
+from halfstar.sources.scratch import materialize, materialize_measured
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.streaming.feed import FeedConsumer
 
@@ -179,7 +179,6 @@ class LiveMovieEffects(FeedConsumer):
             partial(self.movies.replace, figures, version),
             partial(self.current.append, after, version),
         )
-        release(before, after, totals)
 
     def result(self) -> DataFrame:
         return self.movies.read().drop("total")

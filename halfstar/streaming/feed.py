@@ -9,22 +9,29 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.sources.versioned import VersionedTable
 
-# A backlog is worked off in batches of at most this many files.
-FILES_PER_BATCH = 1_000
+# A backlog is worked off in batches of at most this size, or of one file if that is larger.
+BYTES_PER_BATCH = 4 << 30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used where the session says nothing else. State in RocksDB is not limited by the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_feed(
-    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The feed of an input folder as a stream; files added to it later are picked up."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
     # The braces make the path a pattern, which may match a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{rating_feed.parquet}}")
 
@@ -54,7 +61,7 @@ class FeedConsumer(ABC):
         """The outcome of all batches so far."""
 
     def start(self, feed: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
-        """Start or resume, with a batch ``every`` so often, or if None until the feed is drained."""
+        """Start or resume with a batch ``every`` so often; with None, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(feed).writeStream.trigger(**trigger).foreachBatch(self._handle)
         with _state_on_disk(self.spark):
@@ -72,21 +79,18 @@ class FeedConsumer(ABC):
     def _handle(self, batch: DataFrame, version: int) -> None:
         # Storing the batch runs the stateful operators once, and hands it to the ordinary session,
         # where its size is known and adaptive execution is available.
-        stored = materialize(batch, "batch", self.spark)
-        try:
-            self.process(stored, version)
-        finally:
-            release(stored)
+        with scratch_scope():
+            self.process(materialize(batch, "batch", self.spark), version)
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chooses a state store, use RocksDB, which is not limited by the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Apply the state settings just long enough for a starting query to copy them."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

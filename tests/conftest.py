@@ -14,11 +14,12 @@ pytest.register_assert_rewrite("tests.helpers")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The tests are thousands of tiny Spark jobs, which the JVM's quick compiler alone serves best.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": quick_start,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any reliance on the session's time zone shows.

@@ -128,8 +128,8 @@ def test_a_joint_fit_that_is_cut_short_says_so(spark, small):
 def test_genre_weights_solve_the_ridge_regression(request, spark, monkeypatch, data, direct_limit):
     monkeypatch.setattr(genres, "MAX_DIRECT_GENRES", direct_limit)
     folder = request.getfixturevalue(data)
-    sql = "SELECT genres, rating FROM ratings LEFT JOIN movies USING (movie_id) WHERE rating NOT NULL"
-    rows = tuples(query(folder, sql))
+    sql = "SELECT genres, rating FROM ratings LEFT JOIN movies USING (movie_id)"
+    rows = tuples(query(folder, f"{sql} WHERE rating NOT NULL"))
     exact = ridge([{*(text or "").split("|")} - {""} for text, _ in rows], [y for _, y in rows])
     assert_same_rows(effects.single_genre_weights(spark, folder), exact, 0.001)
 
@@ -138,8 +138,8 @@ def test_genre_weights_solve_the_ridge_regression(request, spark, monkeypatch, d
 def test_the_interval_matches_a_plain_bootstrap(request, spark, monkeypatch, data, group_users):
     monkeypatch.setattr(evaluation, "BOOTSTRAP_GROUP_USERS", group_users)
     folder = request.getfixturevalue(data)
-    sql = f"WITH {PROBED} SELECT count(*), sum(pow(pred - rating, 2)) FROM fit_scored GROUP BY user_id"
-    n, sse = np.array(sorted(tuples(query(folder, sql)))).T
+    sql = "SELECT count(*), sum(pow(pred - rating, 2)) FROM fit_scored GROUP BY user_id"
+    n, sse = np.array(sorted(tuples(query(folder, f"WITH {PROBED} {sql}")))).T
     draws = np.random.default_rng(0).integers(len(n), size=(20_000, len(n)))
     lo, hi = np.quantile(np.sqrt(sse[draws].sum(1) / n[draws].sum(1)), [0.025, 0.975])
     interval = diagnostics.rmse_confidence_interval(spark, folder).first()

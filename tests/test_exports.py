@@ -146,3 +146,13 @@ def test_a_stopped_study_resumes_without_redoing_anything(
     assert_same_rows(curve.drop("n_scored"), query(small, TUNING_CURVE))
     extremes = exports.study_table(spark, folder, "best_and_worst").read()
     assert_same_rows(extremes.drop("title"), query(small, EXTREME_PREDICTIONS).drop(["title"]))
+
+
+def test_a_study_is_not_resumed_on_changed_exports(spark, tmp_path):
+    write_lines(tmp_path / "ratings.dat", [])
+    write_lines(tmp_path / "movies.dat", [])
+    errors = exports.full_rating_study(spark, str(tmp_path), str(tmp_path / "out"))
+    assert tuples(errors.select("n_scored", "rmse")) == [(0, None)] * 4
+    write_lines(tmp_path / "ratings.dat", LINES)
+    with pytest.raises(ValueError, match="ratings.dat has changed"):
+        exports.full_rating_study(spark, str(tmp_path), str(tmp_path / "out"))

@@ -41,7 +41,8 @@ def test_release_year_comes_from_the_end_of_the_title(spark):
 
 def test_integers_are_one_to_eighteen_ascii_digits(spark):
     values = {"7": 7, " 007 ": 7, "9" * 18: 10**18 - 1}
-    values |= dict.fromkeys(["0" * 19, "-1", "+1", "1.0", "1e3", "４", "1\n", "\t1", "1 2", "", None])
+    values |= dict.fromkeys(["0" * 19, "-1", "+1", "1.0", "1e3", "４"])
+    values |= dict.fromkeys(["1\n", "\t1", "1 2", "", None])
     assert evaluate(spark, parse_integer, values) == values
 
 

@@ -77,8 +77,9 @@ def test_repair_checks_against_the_training_set_as_given(spark):
 
 
 def test_the_split_does_not_depend_on_row_order(spark, awkward):
-    shuffled = read_ratings(spark, awkward).repartition(5, "rated_ts").sortWithinPartitions("rating")
-    assert_same_rows(split.split_in_three(shuffled).labelled(), query(awkward, splits_sql.THREE_SETS))
+    shuffled = read_ratings(spark, awkward).repartition(5, "rated_ts")
+    sets = split.split_in_three(shuffled.sortWithinPartitions("rating"))
+    assert_same_rows(sets.labelled(), query(awkward, splits_sql.THREE_SETS))
 
 
 def test_later_jobs_can_start_from_the_stored_sets(spark, awkward, tmp_path):

@@ -1,5 +1,7 @@
 """Scratch tables and versioned tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from halfstar.operators.relational import summed_by
+from halfstar.session import in_parallel
 from halfstar.sources import scratch, versioned
 from halfstar.sources.tables import small_table, write_table
 from halfstar.sources.versioned import VersionedTable
@@ -47,6 +50,14 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert earlier.count() == output.count() == 5
 
 
+def test_a_scope_covers_its_own_parallel_steps_but_not_other_threads(spark):
+    make = partial(scratch.materialize, spark.range(5), "numbers")
+    with ThreadPoolExecutor() as other_job, scratch.scratch_scope():
+        unrelated = other_job.submit(make).result()
+        (own,) = in_parallel(spark, make)
+    assert folder_of(unrelated).exists() and not folder_of(own).exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     assert Path(scratch.shared_folder(session_without_checkpoint_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -88,7 +88,9 @@ def test_similar_users_are_exact_and_nearly_complete(spark, folder):
     assert len(found) >= 0.95 * len(exact)
 
 
-def test_pairs_exactly_at_the_threshold_are_found(spark):
+@pytest.mark.parametrize("tile_users", [300, 1])
+def test_pairs_exactly_at_the_threshold_are_found(spark, monkeypatch, tile_users):
+    monkeypatch.setattr(similar_users, "TILE_USERS", tile_users)
     links = [
         (2 * pair + second, 100 * pair + 7 * second + offset)
         for pair, second, offset in product(range(200), range(2), range(21))
@@ -98,6 +100,14 @@ def test_pairs_exactly_at_the_threshold_are_found(spark):
     assert len(found) >= 190
 
 
+def test_pairs_are_found_in_a_crowd_that_only_shares_popular_movies(spark):
+    links = [(user, -movie) for user in range(6_000) for movie in range(1, 11)]
+    links += [(user, 10 * (user % 5_980) + movie) for user in range(6_000) for movie in range(10)]
+    links += [(user, -100 - user) for user in range(20)]
+    found = similar_users.similar_users(ratings_table(spark, links))
+    assert_same_rows(found, [(user, 5_980 + user, 20, 20 / 21) for user in range(20)])
+
+
 def test_crowds_of_identical_and_near_identical_accounts(spark, monkeypatch):
     monkeypatch.setattr(similar_users, "TILE_USERS", 4)
     links = [(user, movie) for user in range(45) for movie in range(20 + user % 2)]

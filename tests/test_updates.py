@@ -92,9 +92,10 @@ def test_late_events_reach_the_side_output_once(spark, site):
     site.deliver(site.events)
     site.deliver(site.events)
     job = consumers.DailyRatings(spark, site.output_dir)
-    job.catch_up(stream_feed(spark, site.data_dir, files_per_batch=1))
+    job.catch_up(stream_feed(spark, site.data_dir, bytes_per_batch=1))
     late = """SELECT DISTINCT * FROM rating_feed
-              WHERE COLUMNS(*) IS NOT NULL AND epoch_us(received_at) > (rated_ts + 86400) * 1000000"""
+              WHERE COLUMNS(*) IS NOT NULL
+                AND epoch_us(received_at) > (rated_ts + 86400) * 1000000"""
     assert job.days.version() == 1
     assert_same_rows(job.late_events.read(), query(site.data_dir, late))
 
