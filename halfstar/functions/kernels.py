@@ -138,7 +138,7 @@ def tile_multiplier():
                 once = left.movie[at_left] < right.movie[at_right]
                 at_left, at_right = at_left[once], at_right[once]
             codes = left.movie[at_left] * len(right.movie_ids) + right.movie[at_right]
-            codes, pair, n_common = np.unique(codes, return_inverse=True, return_counts=True)
+            codes, pair, n_common = _tally(codes)
             a, b = np.divmod(codes, len(right.movie_ids))
             x, y = left.value[at_left], right.value[at_right]
             sums = np.array([np.bincount(pair, term) for term in (x * y, x * x, y * y)], float)
@@ -168,3 +168,14 @@ def _cells_of_same_user(
         partners = right.sizes[left.row[chunk]]
         shifts = right.starts[left.row[chunk]] - (np.cumsum(partners) - partners)
         yield np.repeat(chunk, partners), np.repeat(shifts, partners) + np.arange(partners.sum())
+
+
+def _tally(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes, each code's index among them, and their counts."""
+    if not len(codes) or np.ptp(codes) > 4 * len(codes):
+        return np.unique(codes, return_inverse=True, return_counts=True)
+    # Codes that lie this close together are quicker to count than to sort.
+    lowest = codes.min()
+    counts = np.bincount(codes - lowest)
+    present = counts > 0
+    return np.flatnonzero(present) + lowest, np.cumsum(present)[codes - lowest] - 1, counts[present]

@@ -1,17 +1,21 @@
 """Pairs of users who rated largely the same movies.
 
-MinHash banding proposes candidates, and every candidate is then counted exactly, so no reported
-pair is wrong and a qualifying pair is missed only by rare chance. Accounts with identical sets of
-movies go through the search once, as their lowest id.
+MinHash banding proposes candidates, and the promising ones are then counted exactly, so no reported
+pair is wrong and a qualifying pair is missed only by rare chance. Three things keep the work in
+proportion to the input and the answer:
 
-Popular movies put unrelated users in the same bucket. Two exact filters keep that cheap: a crowded
-bucket is divided by its users' rarest movies, and a pair is dropped on sight if two small bitmaps
-prove that its sets differ too much.
+- Accounts with identical sets of movies go through the search once, as their lowest id.
+- A bucket crowded by popular movies is divided by its users' rarest movies, which loses no pair.
+- Two users in a bucket become a candidate only if one bit of every hash mostly agrees as well.
 """
 
 from __future__ import annotations
 
 import math
+import random
+from dataclasses import dataclass
+from itertools import batched
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +24,39 @@ from halfstar.defaults import SEED
 from halfstar.functions.numbers import sql_double
 from halfstar.operators.lookup import store_lookup, store_lookup_measured
 from halfstar.operators.relational import PAIR, aggregate, rated
-from halfstar.operators.tiling import tiled_self_join
-from halfstar.session import shuffle_partitions
+from halfstar.operators.tiling import spread, tiled_self_join
 from halfstar.sources.scratch import materialize, materialize_measured
 
-# The users of one bucket that a task compares with as many others. A larger bucket is crowded.
-TILE_USERS = 300
+# A bucket with more users than this is crowded. It is also how many a task pairs with as many.
+TILE_USERS = 100
 # Minima computed by one aggregate; more would be too wide for generated code.
-HASHES_PER_ROW = 48
-# Each movie flips one bit of its users' bitmaps, which are this many 64-bit words long.
-BITMAP_WORDS = 8
+HASHES_PER_BLOCK = 48
+# Two sets are intersected in pieces of about this many movies.
+PIECE_MOVIES = 4_096
+
+
+@dataclass(frozen=True)
+class _Banding:
+    """Hashes are computed in ``blocks`` of ``bands`` bands, each of ``width`` hashes."""
+
+    width: int
+    bands: int
+    blocks: int
+    max_differing_bits: int
+
+    @classmethod
+    def choose(cls, n_users: int, threshold: float, miss_rate: float) -> _Banding:
+        """Spend nine tenths of the miss rate on the bands, and the rest on comparing bits.
+
+        Unrelated users agree on fewer than one hash in ten, so one more hash per band for every
+        tenfold of users keeps the false candidates per user from growing.
+        """
+        width = max(3, math.ceil(math.log10(max(n_users, 1))))
+        bands = HASHES_PER_BLOCK // width
+        blocks = math.ceil(math.log(0.9 * miss_rate) / math.log1p(-(threshold**width)) / bands)
+        bits, differ = blocks * bands * width, (1 - threshold) / 2
+        differing = NormalDist(bits * differ, math.sqrt(bits * differ * (1 - differ)))
+        return cls(width, bands, blocks, math.ceil(differing.inv_cdf(1 - 0.1 * miss_rate)))
 
 
 def similar_users(
@@ -41,67 +68,63 @@ def similar_users(
 ) -> DataFrame:
     """Pairs of users with ``min_movies`` each whose Jaccard similarity reaches ``threshold``.
 
-    ``miss_rate`` is the chance of missing a pair that is exactly at the threshold; it falls
-    steeply for more similar pairs.
+    ``miss_rate`` bounds the chance of missing a pair that is exactly at the threshold; the chance
+    falls steeply for more similar pairs.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
     links = materialize(rated(ratings).select(PAIR).distinct(), "links")
     fingerprint = "struct(bit_xor(xxhash64(1, movie_id)), bit_xor(xxhash64(2, movie_id)))"
-    words = (f"bit_xor(if(word = {word}, flip, 0L))" for word in range(BITMAP_WORDS))
-    by_user = aggregate(
-        links.selectExpr(
-            "*",
-            f"pmod(hash(1, movie_id), {BITMAP_WORDS}) AS word",
-            "shiftleft(1L, pmod(hash(2, movie_id), 64)) AS flip",
-        ),
-        ["user_id"],
-        "count(*) AS n",
-        f"{fingerprint} AS fingerprint",
-        f"array({', '.join(words)}) AS bitmap",
-    )
+    by_user = aggregate(links, ["user_id"], "count(*) AS n", f"{fingerprint} AS fingerprint")
     users, measured = store_lookup_measured(
         by_user.where(f"n >= {min_movies}"), "user_id", n_users="count(*)"
     )
     same_set = ["fingerprint", "n"]
     sets = aggregate(users.table, same_set, "min(user_id) AS lead", "count(*) AS copies")
     members = materialize(users.table.join(sets, same_set).drop("fingerprint"), "sets")
-    leads = users.with_table(members.where("user_id = lead"))
-    their_links = leads.select("n").attach(links)
+    lead_links = users.with_table(members.where("user_id = lead")).select("n").attach(links)
 
-    buckets = _buckets(their_links, *_banding(measured["n_users"], threshold, miss_rate), seed)
-    shared = _shared_buckets(buckets, their_links, threshold)
-    candidates = _candidates(leads.select("n", "bitmap").attach(shared), threshold)
+    banding = _Banding.choose(measured["n_users"], threshold, miss_rate)
+    signatures = _signatures(lead_links, banding, seed)
+    shared = _shared_buckets(signatures, lead_links, threshold)
+    candidates = _candidates(shared.join(signatures.drop("buckets"), "user_id"), banding, threshold)
     return _with_identical_accounts(_verify(candidates, links, threshold), members)
 
 
-def _banding(n_users: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """Hashes per band, and bands.
+def _signatures(links: DataFrame, banding: _Banding, seed: int) -> DataFrame:
+    """Per user ``n``, their ``buckets``, and in ``bits`` one bit of every minimum.
 
-    Unrelated users agree on far fewer than one hash in ten, so one more hash for every tenfold of
-    users keeps the false candidates per user from growing.
+    Minima pre-aggregate, so no user's set is gathered. Each hash is a random multiply-and-add of
+    a 31-bit token of the movie, which cannot overflow.
     """
-    width = max(3, math.ceil(math.log10(max(n_users, 1))))
-    return width, math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
-
-
-def _buckets(links: DataFrame, width: int, bands: int, seed: int) -> DataFrame:
-    """Each user's bucket in every band. Minima pre-aggregate, so no user's set is ever gathered."""
-    bands_per_row = HASHES_PER_ROW // width
-    hashed = links.selectExpr(
-        "*", f"explode(sequence(1, {math.ceil(bands / bands_per_row)})) AS block"
-    ).selectExpr("user_id", "block", f"xxhash64({seed}, block, movie_id) AS token")
-    signatures = (
-        ", ".join(f"min(xxhash64({band * width + at}, token))" for at in range(width))
-        for band in range(bands_per_row)
+    draw = random.Random(seed)
+    minima = [
+        f"min((token * {draw.getrandbits(31) | 1} + {draw.getrandbits(31)}) & {2**31 - 1})"
+        for _ in range(banding.bands * banding.width)
+    ]
+    buckets = (f"xxhash64(block, {', '.join(band)})" for band in batched(minima, banding.width))
+    bits = (f"shiftleft({minimum} & 1, {at})" for at, minimum in enumerate(minima))
+    tokens = links.selectExpr("*", f"explode(sequence(1, {banding.blocks})) AS block").selectExpr(
+        "*", f"shiftrightunsigned(xxhash64({seed}, block, movie_id), 33) AS token"
+    )
+    per_block = aggregate(
+        tokens,
+        ["user_id", "n", "block"],
+        f"array({', '.join(buckets)}) AS buckets",
+        f"{' | '.join(bits)} AS bits",
+    )
+    per_user = aggregate(
+        per_block,
+        ["user_id", "n"],
+        "flatten(collect_list(buckets)) AS buckets",
+        "sort_array(collect_list(struct(block, bits))).bits AS bits",
     )
-    buckets = f"array({', '.join(f'xxhash64({minima})' for minima in signatures)}) AS buckets"
-    per_block = materialize(aggregate(hashed, ["user_id", "block"], buckets), "signatures")
-    return per_block.selectExpr("user_id", "explode(buckets) AS bucket")
+    return materialize(per_user, "signatures")
 
 
-def _shared_buckets(buckets: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+def _shared_buckets(signatures: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     """``bucket``, ``user_id`` and ``size`` of the buckets with several users, crowds divided."""
+    buckets = signatures.selectExpr("user_id", "explode(buckets) AS bucket")
     sizes, measured = materialize_measured(
         aggregate(buckets, ["bucket"], "count(*) AS size").where("size > 1"),
         "bucket-sizes",
@@ -110,14 +133,20 @@ def _shared_buckets(buckets: DataFrame, links: DataFrame, threshold: float) -> D
     shared = buckets.join(sizes, "bucket")
     if measured["largest"] <= TILE_USERS:
         return shared
-    crowds = shared.where(f"size > {TILE_USERS}")
-    divided = crowds.join(_rare_movies(links, crowds, threshold), "user_id").selectExpr(
-        "xxhash64(bucket, movie_id) AS bucket", "user_id", "very_rare"
-    )
-    parts = aggregate(divided, ["bucket"], "count(*) AS size", "any(very_rare) AS promising")
-    parts = materialize(parts.where("size > 1 AND promising"), "bucket-sizes")
-    divided = divided.join(parts, "bucket").select(shared.columns)
-    return shared.where(f"size <= {TILE_USERS}").union(divided)
+    crowds = materialize(shared.where(f"size > {TILE_USERS}"), "crowds")
+    return shared.where(f"size <= {TILE_USERS}").union(_divide(crowds, links, threshold))
+
+
+def _divide(crowds: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Give a crowd one bucket per rare movie, unless it is so alike that this makes more pairs."""
+    by_movie = ["bucket", "movie_id"]
+    members = crowds.join(_rare_movies(links, crowds, threshold), "user_id")
+    parts = aggregate(members, [*by_movie, "size"], "count(*) AS part", "any(very_rare) AS useful")
+    fewer_pairs = "sum(pow(part, 2)) OVER (PARTITION BY bucket) < pow(size, 2) AS fewer_pairs"
+    parts = materialize(parts.where("part > 1 AND useful").selectExpr("*", fewer_pairs), "parts")
+    divided = members.join(parts.where("fewer_pairs"), by_movie)
+    whole = crowds.join(parts.where("NOT fewer_pairs"), "bucket", "left_semi")
+    return whole.union(divided.selectExpr("xxhash64(bucket, movie_id)", "user_id", "part"))
 
 
 def _rare_movies(links: DataFrame, users: DataFrame, threshold: float) -> DataFrame:
@@ -137,17 +166,14 @@ def _rare_movies(links: DataFrame, users: DataFrame, threshold: float) -> DataFr
     return materialize(marked, "rare-movies")
 
 
-def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
-    """Users in the same bucket whose sizes and bitmaps leave it possible that they qualify.
-
-    Two sets differ in at least as many movies as their bitmaps differ in bits.
-    """
-    bits = " + ".join(f"bit_count(bitmap_a[{at}] ^ bitmap_b[{at}])" for at in range(BITMAP_WORDS))
-    allowed = sql_double((1 - threshold) / (1 + threshold) + 1e-12)
-    possible = f"greatest(abs(n_a - n_b), {bits}) <= {allowed} * (n_a + n_b)"
+def _candidates(shared: DataFrame, banding: _Banding, threshold: float) -> DataFrame:
+    """Users in the same bucket who are close enough in size and in their bits."""
+    differing = (f"bit_count(bits_a[{at}] ^ bits_b[{at}])" for at in range(banding.blocks))
     distinct = (
         tiled_self_join(shared, "bucket", "user_id", f"ceil(size / {TILE_USERS})")
-        .where(f"user_id_a < user_id_b AND {possible}")
+        .where("user_id_a < user_id_b")
+        .where(f"least(n_a, n_b) / greatest(n_a, n_b) >= {sql_double(threshold)}")
+        .where(f"{' + '.join(differing)} <= {banding.max_differing_bits}")
         .selectExpr("user_id_a AS user_a", "user_id_b AS user_b", "n_a + n_b AS n_both")
         .distinct()
     )
@@ -155,10 +181,23 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    of_a = candidates.join(links.withColumnRenamed("user_id", "user_a"), "user_a")
-    common = of_a.join(links.withColumnRenamed("user_id", "user_b"), ["user_b", "movie_id"])
+    """Count the common movies. Both sets are hashed into the same number of bounded pieces."""
+    pieces = f"shiftleft(1L, length(bin(n_both div {PIECE_MOVIES})) - 1) AS pieces"
+    pairs = candidates.selectExpr("*", pieces)
+    wanted = pairs.selectExpr("explode(array(user_a, user_b)) AS user_id", "pieces").distinct()
+    lists = aggregate(
+        links.join(wanted, "user_id"),
+        ["user_id", "pieces", F.expr("pmod(xxhash64(movie_id), pieces) AS piece")],
+        "collect_list(movie_id) AS movies",
+    )
+    lists = materialize(lists, "movie-lists")
+    pairs = pairs.selectExpr("*", "explode(sequence(0L, pieces - 1)) AS piece")
+    for side in "ab":
+        keys = [f"user_{side}", "pieces", "piece"]
+        pairs = pairs.join(lists.toDF(*keys, f"movies_{side}"), keys)
+    n_common = "sum(size(array_intersect(movies_a, movies_b))) AS n_common"
     return (
-        aggregate(common, candidates.columns, "count(*) AS n_common")
+        aggregate(pairs, candidates.columns, n_common)
         .selectExpr("user_a", "user_b", "n_common", "n_common / (n_both - n_common) AS jaccard")
         .where(f"jaccard >= {sql_double(threshold)}")
     )
@@ -166,11 +205,11 @@ def _verify(candidates: DataFrame, links: DataFrame, threshold: float) -> DataFr
 
 def _with_identical_accounts(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Give each lead's pairs to the accounts it stood for, and pair those with each other."""
-    for side in ("user_a", "user_b"):
-        accounts = members.selectExpr(f"lead AS {side}", "user_id")
-        spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "user_a", "user_b")
-        pairs = spread.join(accounts, side).withColumn(side, F.expr("user_id")).drop("user_id")
     copied = members.where("copies > 1")
+    for side in ("user_a", "user_b"):
+        accounts = copied.selectExpr(f"lead AS {side}", "user_id")
+        pairs = spread(pairs, "user_a", "user_b").join(accounts, side, "left")
+        pairs = pairs.withColumn(side, F.coalesce("user_id", side)).drop("user_id")
     twins = tiled_self_join(copied, "lead", "user_id", f"ceil(copies / {TILE_USERS})")
     twins = twins.where("user_id_a < user_id_b").selectExpr("user_id_a", "user_id_b", "n_a", "1D")
     in_order = "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b"

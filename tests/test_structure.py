@@ -88,7 +88,7 @@ def test_similar_users_are_exact_and_nearly_complete(spark, folder):
     assert len(found) >= 0.95 * len(exact)
 
 
-@pytest.mark.parametrize("tile_users", [300, 1])
+@pytest.mark.parametrize("tile_users", [100, 1])
 def test_pairs_exactly_at_the_threshold_are_found(spark, monkeypatch, tile_users):
     monkeypatch.setattr(similar_users, "TILE_USERS", tile_users)
     links = [
@@ -110,6 +110,7 @@ def test_pairs_are_found_in_a_crowd_that_only_shares_popular_movies(spark):
 
 def test_crowds_of_identical_and_near_identical_accounts(spark, monkeypatch):
     monkeypatch.setattr(similar_users, "TILE_USERS", 4)
+    monkeypatch.setattr(similar_users, "PIECE_MOVIES", 5)
     links = [(user, movie) for user in range(45) for movie in range(20 + user % 2)]
     links += [(user, 100 + user) for user in range(0, 45, 3)]
     found = similar_users.similar_users(ratings_table(spark, links))
