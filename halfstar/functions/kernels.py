@@ -15,10 +15,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How many products of two ratings are held in memory at a time.
 CHUNK = 1 << 18
 # The block of scores computed at a time, and the margin that keeps rounding from losing a tie.
-USERS_AT_ONCE = 512
+USERS_AT_ONCE = 256
 MOVIES_AT_ONCE = 256
 SCORE_TOLERANCE = 1e-8
 
+_BELOW_ANY_SCORE = -1e100
+
 
 def user_resampler(resamples: int, seed: int):
     """For a group of users, the totals of ``n`` and ``sse`` in each of its bootstrap resamples."""
@@ -38,43 +40,48 @@ def user_resampler(resamples: int, seed: int):
 def page_scorer(k: int):
     """For users and a page of movies, each user's ``k`` best unseen movies above ``to_beat``.
 
-    The movies come in order of promise, and ``seen`` lists places in that order.
+    ``seen`` lists the ``place`` of each movie of the page that the user has rated.
     """
 
     def best_of_page(users: pa.Table, movies: pa.Table) -> pa.Table:
         users, movies = users.sort_by("length"), movies.sort_by("place")
-        chunks = (users.slice(at, USERS_AT_ONCE) for at in range(0, len(users), USERS_AT_ONCE))
-        return pa.concat_tables(_read_page(chunk, movies, k) for chunk in chunks)
+        groups = (users.slice(at, USERS_AT_ONCE) for at in range(0, len(users), USERS_AT_ONCE))
+        traits = np.column_stack([_matrix(movies["factors"]), movies["b_i"]])
+        return pa.concat_tables(_read_page(group, movies, traits, k) for group in groups)
 
     return best_of_page
 
 
-def _read_page(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
+def _read_page(users: pa.Table, movies: pa.Table, traits: np.ndarray, k: int) -> pa.Table:
     """Score block after block, letting each user stop once no later movie can matter to them."""
-    tastes, traits = _matrix(users["factors"]), _matrix(movies["factors"])
-    effects = movies["b_i"].to_numpy()
-    ceilings = effects + users["length"].to_numpy().max() * movies["length"].to_numpy()
-    still_possible = np.maximum.accumulate(ceilings[::-1])[::-1] + SCORE_TOLERANCE
+    tastes = np.column_stack([_matrix(users["factors"]), np.ones(len(users))])
+    bounds = traits[:, -1] + users["length"].to_numpy().max() * movies["length"].to_numpy()
+    still_possible = np.maximum.accumulate(bounds[::-1])[::-1] + SCORE_TOLERANCE
     seen = users["seen"].combine_chunks()
     seen_by, seen_at = seen.value_parent_indices().to_numpy(), seen.flatten().to_numpy()
 
-    to_beat = users["to_beat"].fill_null(-1e100).to_numpy() - SCORE_TOLERANCE
+    to_beat = users["to_beat"].fill_null(_BELOW_ANY_SCORE).to_numpy() - SCORE_TOLERANCE
     best, places = np.repeat(to_beat[:, None], k, axis=1), np.full((len(users), k), -1)
     for start in range(0, len(movies), MOVIES_AT_ONCE):
         reads_on = best[:, -1] < still_possible[start]
-        readers, block = np.flatnonzero(reads_on), slice(start, start + MOVIES_AT_ONCE)
+        readers = np.flatnonzero(reads_on)
         if not len(readers):
             break
-        scores = tastes[readers] @ traits[block].T
-        scores += effects[block]
-        hidden = (seen_at >= start) & (seen_at < block.stop) & reads_on[seen_by]
-        scores[np.searchsorted(readers, seen_by[hidden]), seen_at[hidden] - start] = -np.inf
-        improves = scores.max(axis=1) > best[readers, -1]
-        rows = readers[improves]
-        best[rows], places[rows] = _merge_best(best[rows], places[rows], scores[improves], start)
-    user, rank = np.nonzero(places >= 0)
-    found = users["user_id"].take(user), movies["movie_id"].take(places[user, rank])
-    return pa.table([*found, best[user, rank]], names=["user_id", "movie_id", "score"])
+        scores = traits[start : start + MOVIES_AT_ONCE] @ tastes[readers].T
+        hidden = (seen_at >= start) & (seen_at < start + MOVIES_AT_ONCE) & reads_on[seen_by]
+        scores[seen_at[hidden] - start, np.searchsorted(readers, seen_by[hidden])] = -np.inf
+        improves = scores.max(axis=0) > best[readers, -1]
+        rows, better = readers[improves], scores[:, improves].T
+        best[rows], places[rows] = _merge_best(best[rows], places[rows], better, start)
+    user, pick = np.nonzero(places >= 0)
+    return pa.table(
+        {
+            "user_id": users["user_id"].take(user),
+            "rank": (pick + 1).astype(np.int32),
+            "movie_id": movies["movie_id"].take(places[user, pick]),
+            "score": best[user, pick],
+        }
+    )
 
 
 def _merge_best(
@@ -82,12 +89,11 @@ def _merge_best(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The highest of the scores so far and those of a new block; the earlier place wins a tie."""
     k, rows = best.shape[1], np.arange(len(best))
-    pooled = np.hstack([best, scores])
-    rounded, picks = pooled.round(12), np.empty_like(places)
+    pooled, top, picks = np.hstack([best, scores]), np.empty_like(best), np.empty_like(places)
     for rank in range(k):
-        picks[:, rank] = rounded.argmax(axis=1)
-        rounded[rows, picks[:, rank]] = -np.inf
-    top = np.take_along_axis(pooled, picks, axis=1)
+        picks[:, rank] = pooled.argmax(axis=1)
+        top[:, rank] = pooled[rows, picks[:, rank]]
+        pooled[rows, picks[:, rank]] = -np.inf
     kept = np.take_along_axis(places, np.minimum(picks, k - 1), axis=1)
     return top, np.where(picks < k, kept, picks - k + start)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def sql_double(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def sql_doubles(values: Iterable[float]) -> str:
+    """Floats as a SQL array."""
+    return f"CAST(array({', '.join(map(sql_double, values))}) AS ARRAY<DOUBLE>)"
+
+
 def sql_longs(values: Sequence[int]) -> str:
     """Integers as a SQL array. One string is far cheaper to hand to the JVM than many literals."""
     return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"

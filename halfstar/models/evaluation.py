@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from halfstar.defaults import SEED, STAR_SCALE
 from halfstar.functions import kernels
 from halfstar.functions.numbers import comparable, rmse, sql_double, squared_error
-from halfstar.models.effects import ESTIMATORS, EffectsGrid, EffectsModel
+from halfstar.models.additive import EffectsModel
+from halfstar.models.effects import ESTIMATORS, EffectsGrid
 from halfstar.operators.ordering import number_in_order, top_k, top_k_per_group
 from halfstar.operators.relational import (
     PAIR,

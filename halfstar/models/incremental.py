@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import LAMBDA
 from halfstar.functions.numbers import sql_double
-from halfstar.models.effects import EffectsModel, shrunk
+from halfstar.models.additive import EffectsModel
+from halfstar.models.effects import shrunk
 from halfstar.operators.lookup import Lookup, find_hot_keys, store_lookup
 from halfstar.operators.relational import PAIR, rated, summed_by
 from halfstar.sources.scratch import materialize, scratch_scope

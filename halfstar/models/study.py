@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA_GRID, TARGET_RMSE
 from halfstar.functions.numbers import comparable, rmse, sql_double
-from halfstar.models.effects import EffectsGrid, EffectsModel, fit_effects, fit_effects_grid
+from halfstar.models.additive import EffectsModel
+from halfstar.models.effects import EffectsGrid, fit_effects, fit_effects_grid
 from halfstar.models.evaluation import error_summary
 from halfstar.models.tuning import best_lambda, error_curve
 from halfstar.operators.ordering import top_k

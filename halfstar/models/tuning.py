@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA_GRID, SEED
 from halfstar.functions.hashing import pair_fold
-from halfstar.functions.numbers import comparable, sql_double
+from halfstar.functions.numbers import comparable, sql_double, sql_doubles
 from halfstar.models.effects import fit_effects_grid, shrunk, total_by_movie
 from halfstar.operators.relational import PAIR, aggregate, rated, union_all
 from halfstar.session import in_parallel
@@ -129,9 +129,7 @@ def sweep_separately(
         "n", "m", f"inline(array({per_movie_strength}))"
     )
     # Keeps every grid point in the result even when no row can be scored.
-    grid = train.sparkSession.sql(
-        f"SELECT explode(array({', '.join(map(sql_double, movie_lambdas))})) AS lam_movie"
-    )
+    grid = train.sparkSession.sql(f"SELECT explode({sql_doubles(movie_lambdas)}) AS lam_movie")
     effects = [shrunk("fitted", lam) for lam in user_lambdas]
     per_user_strength = ", ".join(
         f"struct({sql_double(lam)} AS lam_user,"

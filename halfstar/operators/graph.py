@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from itertools import count, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from halfstar.operators.lookup import Lookup, broadcast_if_small, find_hot_keys, store_lookup
 from halfstar.operators.relational import PAIR, SIDES, aggregate, rated, union_all
 from halfstar.sources.scratch import materialize, materialize_measured, release
+from halfstar.sources.tables import small_table
+
+# Once contraction has left no more edges than this, they are joined up in one last step.
+FINAL_EDGES = 5_000
 
 
 def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
@@ -107,11 +111,25 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
         both = merged.attach(half.selectExpr("label AS a", "b AS node")).where("a != label")
         contracted = both.selectExpr("least(a, label) AS a", "greatest(a, label) AS b").distinct()
         edges, measured = materialize_measured(contracted, "edges", n_edges="count(*)")
-        if not measured["n_edges"]:
+        if measured["n_edges"] <= FINAL_EDGES:
             break
-    labels = levels.pop()
+    labels = small_table(edges.sparkSession, _union_find(edges.collect()), "node long, label long")
     for earlier in reversed(levels):
         later = labels.selectExpr("node AS label", "label AS last")
         labels = earlier.join(later, "label", "left")
         labels = labels.selectExpr("node", "coalesce(last, label) AS label")
     return labels
+
+
+def _union_find(edges: list[Row]) -> list[tuple[int, int]]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for a, b in edges:
+        parents[root(a)] = root(b)
+    return [(node, root(node)) for node in parents]

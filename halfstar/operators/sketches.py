@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.numbers import pct_missing, sql_double
+from halfstar.functions.numbers import pct_missing, sql_double, sql_doubles
 from halfstar.operators.profile import totals_by
 from halfstar.operators.relational import SIDES, aggregate, rated, union_all
 
@@ -45,6 +45,7 @@ def distinct_counts_by_year(ratings: DataFrame) -> DataFrame:
         "users",
         "movies",
     )
+    # The period ``all`` is reported even for a table without rows.
     nothing = ratings.sparkSession.sql("SELECT 'all', 0L, binary(NULL), binary(NULL)")
     estimates = aggregate(periods.union(nothing), ["period"], *merged).selectExpr(
         "period",
@@ -57,13 +58,13 @@ def distinct_counts_by_year(ratings: DataFrame) -> DataFrame:
 
 def activity_percentiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of the rating count and the mean rating, per movie and per user."""
-    fractions = ", ".join(sql_double(pct / 100) for pct in percentiles)
+    fractions = sql_doubles(pct / 100 for pct in percentiles)
     summaries = union_all(
         totals_by(rated(ratings), key)
         .selectExpr(
             "count(*) AS n",
-            f"percentile_approx(double(n), array({fractions}), {RANK_ACCURACY}) AS counts",
-            f"percentile_approx(mean_rating, array({fractions}), {RANK_ACCURACY}) AS means",
+            f"percentile_approx(double(n), {fractions}, {RANK_ACCURACY}) AS counts",
+            f"percentile_approx(mean_rating, {fractions}, {RANK_ACCURACY}) AS means",
         )
         .selectExpr("n", f"stack(2, '{side}_count', counts, '{side}_mean', means) AS (measure, at)")
         for side, key in SIDES.items()
@@ -86,6 +87,7 @@ def frequent_movies(ratings: DataFrame, share: float = 0.001) -> DataFrame:
         "count(*) AS n_rows",
         f"approx_top_k_accumulate(movie_id, {tracked}) AS sketch",
     )
+    # Grouped, so that a table without rows gives no sketch rather than an unreadable empty one.
     merged = aggregate(
         pieces.selectExpr("*", "n_rows > 0 AS filled"),
         ["filled"],

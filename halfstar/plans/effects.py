@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import LAMBDA
 from halfstar.models import genres, temporal
-from halfstar.models.effects import EffectsModel, fit_effects, group_effect, total_by_movie
+from halfstar.models.additive import EffectsModel
+from halfstar.models.effects import fit_effects, group_effect, total_by_movie
 from halfstar.models.joint import fit_jointly
 from halfstar.operators.relational import rated
 from halfstar.sources.scratch import output_folder, scratch_scope

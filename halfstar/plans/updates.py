@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import LAMBDA
-from halfstar.models.effects import EffectsModel
+from halfstar.models.additive import EffectsModel
 from halfstar.models.incremental import RefreshableEffects, compare_models
 from halfstar.operators.merge import current_ratings_table, merge_ratings
 from halfstar.plans.effects import fit_and_store

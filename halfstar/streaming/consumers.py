@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from halfstar.defaults import LAMBDA, TARGET_RMSE
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
 from halfstar.functions.numbers import on_scale, sql_double, squared_error
-from halfstar.models.effects import EffectsModel, shrunk
+from halfstar.models.additive import EffectsModel
+from halfstar.models.effects import shrunk
 from halfstar.operators.merge import current_ratings_table, newest_per_pair
 from halfstar.operators.relational import PAIR, aggregate, enrich, summed_by
 from halfstar.operators.sessions import SESSIONS_SCHEMA, SESSION_GAP, fragments, stitch

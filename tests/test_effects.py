@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from halfstar.models import evaluation, genres, temporal, tuning
-from halfstar.models.effects import EffectsModel, fit_effects
+from halfstar.models.additive import EffectsModel
+from halfstar.models.effects import fit_effects, fit_effects_grid
 from halfstar.models.joint import fit_jointly
 from halfstar.models.study import plain_model_errors
 from halfstar.plans import diagnostics, diagnostics_sql, effects
@@ -62,6 +63,20 @@ def test_a_stored_model_predicts_the_same(spark, catalogue, tmp_path, with_genre
     assert_same_rows(unknown, [(99, 10), (1, 99)])
 
 
+def test_a_half_saved_model_leaves_the_previous_one_in_force(spark, tmp_path, monkeypatch):
+    with pytest.raises(FileNotFoundError):
+        EffectsModel.load(spark, str(tmp_path))
+    grid = fit_effects_grid(ratings_table(spark, TRAIN), None, [0.0, 2.0])
+    grid.at(0.0).save(str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("halfstar.models.additive.small_table", None)
+        grid.at(2.0).save(str(tmp_path))
+    for lam in (0, 2):
+        stored = EffectsModel.load(spark, str(tmp_path))
+        assert column(stored.movies.table, "b_i") == pytest.approx(MOVIE_EFFECTS[lam])
+        grid.at(2.0).save(str(tmp_path))
+
+
 @pytest.mark.parametrize("options", [{"lam": -1}, {"lam": math.nan}, {"genre_estimator": "median"}])
 def test_bad_parameters_are_refused(spark, catalogue, options):
     with pytest.raises(ValueError):

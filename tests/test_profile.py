@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from halfstar.operators import histogram, profile, quality, sampling, sketches
-from halfstar.plans import exploration
+from halfstar.plans import exploration, exploration_sql, quality_sql
+from halfstar.plans.shared_sql import SPLITS
 from halfstar.sources.tables import MOVIES_SCHEMA, small_table
+from tests.datasets import write_folder
 from tests.helpers import assert_same_rows, query, ratings_table, tuples
 
 
@@ -45,6 +47,31 @@ def test_samples_depend_on_the_seed_but_not_on_order_or_activity(spark):
     assert len(set(sample)) == 100 and 400 < np.mean(sample) < 600
 
 
+def test_sampled_users_are_stored_with_all_their_ratings(spark, small, tmp_path):
+    exploration.sample_users(spark, small, str(tmp_path))
+    theirs = f"FROM ratings SEMI JOIN ({exploration_sql.SAMPLED_USERS}) USING (user_id)"
+    assert_same_rows(query(str(tmp_path), "FROM ratings"), query(small, theirs))
+
+
+def test_the_report_stores_every_table_for_the_development_set(spark, awkward, tmp_path):
+    rows = tuples(query(awkward, f"WITH {SPLITS} FROM development"))
+    movies = tuples(query(awkward, "FROM movies"))
+    development = write_folder(tmp_path / "development", ratings=rows, movies=movies)
+    exploration.exploration_report(spark, awkward, str(tmp_path))
+    for name, sql in {
+        "preview": exploration_sql.FIRST_RATINGS,
+        "shape": exploration_sql.COLUMN_SUMMARIES,
+        "overview": exploration_sql.OVERVIEW,
+        "rating_histogram": exploration_sql.RATING_HISTOGRAM,
+        "mean_rating_histograms": exploration_sql.MEAN_RATING_HISTOGRAMS,
+        "activity_histograms": exploration_sql.ACTIVITY_HISTOGRAMS,
+        "single_genres": exploration_sql.SINGLE_GENRE_STATS,
+        "presence_sample": exploration_sql.PRESENCE_GRID,
+        "missing_values": quality_sql.MISSING_VALUE_COUNTS,
+    }.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), query(development, sql))
+
+
 @pytest.fixture(params=["sf0.1", "awkward", "empty"])
 def any_folder(request, data_root):
     shared = request.param.startswith("sf")

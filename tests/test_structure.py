@@ -76,7 +76,9 @@ def test_components_equal_a_flood_fill(spark, folder):
     assert_same_rows(structure.rating_graph_components(spark, folder), flooded(links_of(folder)))
 
 
-def test_long_chains_are_each_one_component(spark):
+@pytest.mark.parametrize("final_edges", [0, 300])
+def test_long_chains_are_each_one_component(spark, monkeypatch, final_edges):
+    monkeypatch.setattr(graph, "FINAL_EDGES", final_edges)
     chains = [(user, movie) for user in range(900) if user % 400 for movie in (user, user + 1)]
     assert_same_rows(graph.connected_components(ratings_table(spark, chains)), flooded(chains))
 
