@@ -54,6 +54,14 @@ def rmse(pred: str = "pred", actual: str = "rating") -> Column:
     return F.sqrt(F.avg(squared_error(pred, actual)))
 
 
+def squares_about(centre: str, n: str, total: str, squares: str) -> str:
+    """SQL for ``sum((x - centre) ** 2)`` from a group's count, sum and sum of squares of ``x``.
+
+    It lets an effect be subtracted after the rows have been aggregated.
+    """
+    return f"({squares} - 2 * ({centre}) * {total} + {n} * pow({centre}, 2))"
+
+
 def pct_missing() -> Column:
     """Percentage of empty cells in a matrix of ``n_users`` by ``n_movies`` holding ``n_rows``."""
     return F.expr("100 * (1 - try_divide(n_rows, CAST(n_users AS DOUBLE) * n_movies))")

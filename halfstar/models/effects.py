@@ -5,7 +5,7 @@ group's effect is the sum of its residuals divided by its size plus ``lam``. Wit
 the plain mean; larger values pull thinly supported effects towards zero.
 
 Every effect is a grouped sum, so it is pre-aggregated in each task however skewed the keys are.
-Many values of ``lam`` are fitted side by side, one column each, in the same three passes.
+Several values of ``lam`` can be fitted side by side, one column each, in the same three passes.
 """
 
 from __future__ import annotations
@@ -76,6 +76,14 @@ class MovieTotals:
         centred = rows.selectExpr("*", f"rating - {sql_double(self.mu)} AS centred")
         return movies.attach(centred, how)
 
+    def user_effects(self, attached: DataFrame, lambdas: Sequence[float]) -> DataFrame:
+        """Per user ``n``, and for strength number ``k`` the effect ``b_u_k``."""
+        effects = (
+            f"{shrunk(f'sum({self.error(lam)})', lam, 'count(*)')} AS b_u_{k}"
+            for k, lam in enumerate(lambdas)
+        )
+        return aggregate(attached, ["user_id"], "count(*) AS n", *effects)
+
     @staticmethod
     def error(lam: float) -> str:
         """SQL for what the mean and the movie effect leave of an attached row's rating."""
@@ -143,23 +151,12 @@ class EffectsGrid:
             return error
         return f"{error} - {shrunk(f'left_{k}', lam, 'genre_rows', genre_estimator)}"
 
-    def squared_errors(self, test: DataFrame) -> DataFrame:
-        """Per ``lam``, ``n_scored`` and the ``sse`` of the predictable test rows, in one pass."""
-        sse = (f"sum(pow({self.error(lam)}, 2)) AS sse_{k}" for k, lam in enumerate(self.lambdas))
-        sums = self.attach(rated(test)).selectExpr("count(*) AS n_scored", *sse)
-        points = ", ".join(f"{sql_double(lam)}, sse_{k}" for k, lam in enumerate(self.lambdas))
-        return sums.selectExpr(f"stack({len(self.lambdas)}, {points}) AS (lam, sse)", "n_scored")
-
 
 def fit_user_effects(
     train: DataFrame, totals: MovieTotals, lambdas: Sequence[float]
 ) -> EffectsGrid:
     """The second pass of a fit: user effects at every strength, and no genre effect yet."""
-    b_u = (
-        f"{shrunk(f'sum({totals.error(lam)})', lam, 'count(*)')} AS b_u_{k}"
-        for k, lam in enumerate(lambdas)
-    )
-    by_user = aggregate(totals.attach(rated(train)), ["user_id"], "count(*) AS n", *b_u)
+    by_user = totals.user_effects(totals.attach(rated(train)), lambdas)
     return EffectsGrid(tuple(lambdas), totals, store_lookup(by_user, "user_id"), genres=None)
 
 

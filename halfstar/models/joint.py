@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from halfstar.defaults import LAMBDA
-from halfstar.functions.numbers import sql_double
+from halfstar.functions.numbers import sql_double, squares_about
 from halfstar.models.effects import (
     EffectsModel,
     fit_effects,
@@ -119,7 +119,7 @@ def _errors_by_iteration(states: DataFrame, b_g: str, iterations: int) -> DataFr
         return [
             f"sum({n}) AS {n}",
             f"sum({total} - {n} * {effect}) AS {total}",
-            f"sum({squares} - 2 * {effect} * {total} + {n} * {effect} * {effect}) AS {squares}",
+            f"sum({squares_about(effect, n, total, squares)}) AS {squares}",
         ]
 
     by_genres = aggregate(

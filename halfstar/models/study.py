@@ -17,10 +17,11 @@ from halfstar.functions.numbers import comparable, rmse, sql_double
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import EffectsGrid, fit_effects, fit_effects_grid
 from halfstar.models.evaluation import error_summary
-from halfstar.models.tuning import best_lambda, error_curve
+from halfstar.models.tuning import best_lambda, sweep
 from halfstar.operators.ordering import top_k
-from halfstar.operators.relational import PAIR, join_catalogue, union_all, union_labelled
+from halfstar.operators.relational import PAIR, join_catalogue, union_labelled
 from halfstar.operators.split import Splits
+from halfstar.session import in_parallel
 
 # The unregularized models in the order they are reported, each with its prediction.
 PLAIN_MODELS = {
@@ -81,12 +82,11 @@ class Study:
         self.lambdas = tuple(lambdas)
         self.genre_estimator = genre_estimator
         self.target = target
-        self._grids: list[EffectsGrid] = []
 
     @cached_property
     def curve(self) -> DataFrame:
         """The test error at every strength. Assign a stored curve to skip the tuning."""
-        return error_curve(self._fitted_at(*self.lambdas).squared_errors(self.splits.test))
+        return sweep(self.splits.train, self.splits.test, self.catalogue, self.lambdas)
 
     @cached_property
     def lam(self) -> float | None:
@@ -109,34 +109,33 @@ class Study:
     def validation_report(self) -> DataFrame:
         """The tuned model's error on the test set and, after the refit, on the validation set."""
         lam = self.lam or 0.0
-        tuned = self._fitted_at(lam).at(lam, self.genre_estimator)
+        trained, final = in_parallel(
+            self.catalogue.sparkSession, lambda: self._trained, lambda: self.final_model
+        )
+        tuned = trained.at(lam, self.genre_estimator)
         stages = {
             "test": self._judge(tuned, tuned.score(self.splits.test)),
-            "validation": self._judge(self.final_model, self.predictions),
+            "validation": self._judge(final, self.predictions),
         }
         return self._if_tuned(union_labelled("stage", stages))
 
     def error_table(self) -> DataFrame:
         """All six steps: the four plain models, the tuned model and its final validation."""
-        plain = self._fitted_at(0.0, self.lam or 0.0).at(0.0)
-        plain_steps = plain_model_errors(plain, self.splits.test).selectExpr(
-            "step", "model", "double(NULL) AS lam", "n_scored", "rmse", self._meets_target()
-        )
         first = len(PLAIN_MODELS) + 1
+        figures = "n_scored", "rmse", self._meets_target()
         tuned_steps = self.validation_report().selectExpr(
             f"if(stage = 'test', {first}, {first + 1}) AS step",
             "if(stage = 'test', '{test}', '{validation}') AS model".format(**TUNED_MODELS),
-            *plain_steps.columns[2:],
+            "lam",
+            *figures,
         )
-        return union_all([plain_steps, tuned_steps])
-
-    def _fitted_at(self, *lambdas: float) -> EffectsGrid:
-        """A fit on the train set that covers these strengths, reusing an earlier one if it can."""
-        for grid in self._grids:
-            if set(lambdas) <= set(grid.lambdas):
-                return grid
-        self._grids.append(fit_effects_grid(self.splits.train, self.catalogue, sorted({*lambdas})))
-        return self._grids[-1]
+        plain = plain_model_errors(self._trained.at(0.0), self.splits.test)
+        return plain.selectExpr("step", "model", "double(NULL) AS lam", *figures).union(tuned_steps)
+
+    @cached_property
+    def _trained(self) -> EffectsGrid:
+        """The plain and the tuned model, fitted together on the train set."""
+        return fit_effects_grid(self.splits.train, self.catalogue, [0.0, self.lam or 0.0])
 
     def _judge(self, model: EffectsModel, scored: DataFrame) -> DataFrame:
         return error_summary(scored).selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA
 from halfstar.functions.dates import SECONDS_PER_DAY, day_number, utc_year
-from halfstar.functions.numbers import sql_double
+from halfstar.functions.numbers import sql_double, squares_about
 from halfstar.models.effects import group_effect, shrunk, total_by_movie
 from halfstar.operators.lookup import Lookup, store_lookup
 from halfstar.operators.relational import aggregate, rated, rated_and_dated, union_all
@@ -59,7 +59,7 @@ def compare_time_effects(train: DataFrame, probe: DataFrame, lam: float = LAMBDA
     effects = group_effect(by_period(train).where("period IS NOT NULL"), keys, "rest", lam)
     sums = "count(*) AS m", "sum(rest) AS linear", "sum(rest * rest) AS square"
     periods = aggregate(by_period(probe), keys, *sums).join(effects, keys, "left")
-    sse = "sum(square + coalesce(effect * (m * effect - 2 * linear), 0))"
+    sse = f"sum({squares_about('coalesce(effect, 0)', 'm', 'linear', 'square')})"
     features = small_table(train.sparkSession, zip(_TIME_FEATURES), "feature string")
     return aggregate(
         periods.unionByName(features, allowMissingColumns=True),

@@ -2,37 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA_GRID, SEED
 from halfstar.functions.hashing import pair_fold
-from halfstar.functions.numbers import comparable, sql_double, sql_doubles
-from halfstar.models.effects import fit_effects_grid, shrunk, total_by_movie
-from halfstar.operators.relational import PAIR, aggregate, rated, union_all
+from halfstar.functions.numbers import comparable, sql_double, sql_doubles, squares_about
+from halfstar.models.effects import shrunk, total_by_movie
+from halfstar.operators.lookup import keys_of
+from halfstar.operators.relational import PAIR, aggregate, rated, union_labelled, use_all_cores
 from halfstar.session import in_parallel
-from halfstar.sources.scratch import materialize, release, scratch_scope
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import small_table
 
 # Spark stops generating code for rows of over 100 columns, so longer grids are fitted in parts.
 MAX_GRID_COLUMNS = 48
 
 
-def error_curve(squared_errors: DataFrame) -> DataFrame:
-    """Pool rows of ``lam``, ``n_scored`` and ``sse`` into one ``rmse`` per strength."""
-    pooled = aggregate(
-        squared_errors,
-        ["lam"],
-        "sum(n_scored) AS n_scored",
-        "sqrt(try_divide(sum(sse), sum(n_scored))) AS rmse",
-    )
-    return mark_best(pooled, "lam")
-
-
 def mark_best(curve: DataFrame, *parameters: str) -> DataFrame:
     """Flag the grid point with the lowest ``rmse``; the smallest parameters win a tie.
 
@@ -48,49 +38,93 @@ def best_lambda(curve: DataFrame) -> float | None:
 
 
 def sweep(
-    train: DataFrame,
-    test: DataFrame,
-    catalogue: DataFrame | None,
-    lambdas: Sequence[float] = LAMBDA_GRID,
+    train: DataFrame, test: DataFrame, catalogue: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
 ) -> DataFrame:
-    """The test error of the model refitted at every strength."""
-    return error_curve(_squared_errors(train, test, catalogue, lambdas))
+    """Per ``lam``, the test rows scored and the ``rmse`` of the three-effect model refitted."""
+    return _error_curve(train.sparkSession, _squared_errors(train, test, catalogue, lambdas))
 
 
+@scratch_scope()
 def cross_validate(
     ratings: DataFrame,
-    catalogue: DataFrame | None,
+    catalogue: DataFrame,
     lambdas: Sequence[float] = LAMBDA_GRID,
     folds: int = 5,
     seed: int = SEED,
 ) -> DataFrame:
-    """The error at every strength when each fold is scored by a fit on the other folds.
+    """Like :func:`sweep`, with each fold scored by a fit on the other folds.
 
     A repeated pair stays in one fold, so it cannot leak from training into the test.
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    assigned = rated(ratings).select(*PAIR, "rating", pair_fold(folds, seed).alias("fold"))
-    rows = materialize(assigned, "folds")
+    rows = use_all_cores(rated(ratings).select(*PAIR, "rating"))
+    rows = materialize(rows.withColumn("fold", pair_fold(folds, seed)), "folds")
 
-    @scratch_scope()
     def score_fold(fold: int) -> list[Row]:
         train, test = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
-        return _squared_errors(train, test, catalogue, lambdas).collect()
+        return _squared_errors(train, test, catalogue, lambdas)
 
     spark = ratings.sparkSession
     scores = in_parallel(spark, *(partial(score_fold, fold) for fold in range(folds)))
-    release(rows)
-    return error_curve(small_table(spark, chain(*scores), "lam double, sse double, n_scored long"))
+    return _error_curve(spark, chain(*scores))
+
+
+def _error_curve(spark: SparkSession, squared_errors: Iterable[Row]) -> DataFrame:
+    pooled = aggregate(
+        small_table(spark, squared_errors, "lam double, n_scored bigint, sse double").coalesce(1),
+        ["lam"],
+        "sum(n_scored) AS n_scored",
+        "sqrt(try_divide(abs(sum(sse)), sum(n_scored))) AS rmse",
+    )
+    return mark_best(pooled, "lam")
 
 
+@scratch_scope()
 def _squared_errors(
-    train: DataFrame, test: DataFrame, catalogue: DataFrame | None, lambdas: Sequence[float]
-) -> DataFrame:
-    grid = sorted(set(lambdas))
-    parts = (grid[at : at + MAX_GRID_COLUMNS] for at in range(0, len(grid), MAX_GRID_COLUMNS))
-    fits = (fit_effects_grid(train, catalogue, part) for part in parts)
-    return union_all(fit.squared_errors(test) for fit in fits)
+    train: DataFrame, test: DataFrame, catalogue: DataFrame, lambdas: Sequence[float]
+) -> list[Row]:
+    """Rows of ``lam``, ``n_scored`` and ``sse``, for all strengths from one shuffle by user.
+
+    The rows that travel are narrow. One column per strength exists only inside the tasks, which fit
+    the user effects, join them back in place, and sum what is left per genre combination.
+    """
+    both = union_labelled(
+        "role", {"train": train.select(*PAIR, "rating"), "test": test.select(*PAIR, "rating")}
+    ).transform(rated)
+    totals, users = in_parallel(
+        train.sparkSession,
+        partial(total_by_movie, train, catalogue),
+        partial(keys_of, both, "user_id"),
+    )
+    narrow = totals.attach(both).selectExpr(
+        "user_id", "role = 'train' AS trains", "genres", "centred", "movie_rows", "movie_residual"
+    )
+    grid = sorted(set(map(float, lambdas)))
+    errors = [Row(lam=lam, n_scored=0, sse=0.0) for lam in grid]
+    with users.partitioned(narrow) as rows:
+        for part in batched(grid, MAX_GRID_COLUMNS):
+            fitted = users.with_table(totals.user_effects(rows.where("trains"), part)).attach(rows)
+            rests = {lam: f"{totals.error(lam)} - b_u_{k}" for k, lam in enumerate(part)}
+            errors += _after_genre_effects(fitted, rests).collect()
+    return errors
+
+
+def _after_genre_effects(rows: DataFrame, rests: dict[float, str]) -> DataFrame:
+    """Fit each combination's effect on its training rests, and subtract it from its test rests."""
+    sums = ", ".join(
+        f"struct({sql_double(lam)} AS lam, sum({rest}) AS linear, sum(pow({rest}, 2)) AS square)"
+        for lam, rest in rests.items()
+    )
+    moments = aggregate(rows, ["genres", "trains"], "count(*) AS n", f"array({sums}) AS sums")
+    combinations = aggregate(
+        moments.selectExpr("genres", "trains", "n", "inline(sums)"),
+        ["lam", "genres"],
+        "sum(linear / (n + lam)) FILTER (WHERE trains) AS b_g",
+        *(f"sum({name}) FILTER (WHERE NOT trains) AS {name}" for name in ("n", "linear", "square")),
+    )
+    sse = f"sum({squares_about('b_g', 'n', 'linear', 'square')}) AS sse"
+    return aggregate(combinations, ["lam"], "sum(n) AS n_scored", sse)
 
 
 def sweep_separately(
@@ -101,9 +135,8 @@ def sweep_separately(
 ) -> DataFrame:
     """The test error of movie and user effects at every pair of ``lam_movie`` and ``lam_user``.
 
-    A user with effect ``b`` and ``m`` test residuals ``e`` has the squared error
-    ``sum(e * e) - 2 * b * sum(e) + m * b * b``. So the ratings are summed per user for each movie
-    strength only, and the user strengths are tried on those sums.
+    The ratings are summed per user for each movie strength only, and the user strengths are then
+    tried on those sums.
     """
     totals = total_by_movie(train)
     residuals = dict(enumerate(map(totals.error, movie_lambdas)))
@@ -133,7 +166,7 @@ def sweep_separately(
     effects = [shrunk("fitted", lam) for lam in user_lambdas]
     per_user_strength = ", ".join(
         f"struct({sql_double(lam)} AS lam_user,"
-        f" sqrt(abs(sum(square - 2 * linear * {b} + m * pow({b}, 2))) / sum(m)) AS rmse)"
+        f" sqrt(abs(sum({squares_about(b, 'm', 'linear', 'square')})) / sum(m)) AS rmse)"
         for lam, b in zip(user_lambdas, effects, strict=True)
     )
     errors = aggregate(

@@ -18,6 +18,8 @@ from halfstar.sources.scratch import materialize_measured
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
+_SAMPLED_PER_HOT_KEY = 200
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -49,12 +51,19 @@ class Lookup:
         copies = self.table.withColumn(self._lane, every_lane)
         return self._in_lanes(rows).join(copies, [self.key, self._lane], how).drop(self._lane)
 
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together, except that a hot key's are divided among its lanes.
+
+        Before an aggregate with many columns this shuffles narrow rows instead of wide sums.
+        """
+        keys = [self.key, self._lane] if self.hot_keys else [self.key]
+        together = self._in_lanes(rows).repartition(shuffle_partitions(rows.sparkSession), *keys)
+        return together.sortWithinPartitions(*keys)
+
     @contextmanager
     def partitioned(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Cache ``rows`` so that :meth:`attach` can be repeated without shuffling them again."""
-        keys = [self.key, self._lane] if self.hot_keys else [self.key]
-        laid_out = self._in_lanes(rows).repartition(shuffle_partitions(rows.sparkSession), *keys)
-        cached = laid_out.sortWithinPartitions(*keys).persist()
+        """Cache :meth:`lay_out`, so that aggregates and joins on the key need not shuffle again."""
+        cached = self.lay_out(rows).persist()
         try:
             cached.count()
             yield cached
@@ -101,13 +110,18 @@ def _broadcast_limit(table: DataFrame) -> int:
 def lookup_for(rows: DataFrame, table: DataFrame, key: str) -> Lookup:
     """A table without row counts, prepared for joining to ``rows``.
 
-    Hot keys are only counted if the table is too large for Spark to broadcast.
+    Hot keys are only looked for if the table is too large for Spark to broadcast.
     """
-    if fits_broadcast(table):
-        return Lookup(table, key)
-    busy = rows.dropna(subset=key).groupBy(key).count().where(f"count > {HOT_KEY_ROWS}")
-    hottest = busy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return Lookup(table, key, tuple(row[key] for row in hottest))
+    return Lookup(table, key) if fits_broadcast(table) else keys_of(rows, key).with_table(table)
+
+
+def keys_of(rows: DataFrame, key: str) -> Lookup:
+    """The keys of ``rows``. Hot keys only guide the partitioning, so a sample identifies them."""
+    keys = rows.select(key).dropna()
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
+    counts = keys.sample(fraction, seed=0).groupBy(key).count()
+    hot = counts.where(f"count > {fraction * HOT_KEY_ROWS}").orderBy(F.desc("count"))
+    return Lookup(keys.distinct(), key, tuple(row[key] for row in hot.take(MAX_HOT_KEYS)))
 
 
 def find_hot_keys(

@@ -85,7 +85,7 @@ def similar_users(
     lead_links = users.with_table(members.where("user_id = lead")).select("n").attach(links)
 
     banding = _Banding.choose(measured["n_users"], threshold, miss_rate)
-    signatures = _signatures(lead_links, banding, seed)
+    signatures = _signatures(users.lay_out(lead_links), banding, seed)
     shared = _shared_buckets(signatures, lead_links, threshold)
     candidates = _candidates(shared.join(signatures.drop("buckets"), "user_id"), banding, threshold)
     return _with_identical_accounts(_verify(candidates, links, threshold), members)

@@ -134,7 +134,7 @@ def test_a_stopped_study_resumes_without_redoing_anything(
     finished = set(tmp_path.glob("*/*"))
 
     monkeypatch.setattr(exports, "split_in_three", stop)
-    monkeypatch.setattr("halfstar.models.study.error_curve", stop)
+    monkeypatch.setattr("halfstar.models.study.sweep", stop)
     errors = exports.full_rating_study(spark, str(tmp_path / "exports-are-gone"), folder)
 
     assert {path.parent.name for path in set(tmp_path.glob("*/*")) - finished} == {

@@ -13,6 +13,8 @@ from halfstar.plans import (
     exploration,
     recommendations,
     recommendations_sql,
+    selection,
+    selection_sql,
     splits,
     splits_sql,
     updates,
@@ -73,6 +75,8 @@ def test_scans_read_only_the_columns_they_need(spark, small):
 
 SALTED_JOBS = {
     splits.repair_holdout: splits_sql.REPAIRED_HOLDOUT,
+    selection.cross_validate_lambda: selection_sql.CROSS_VALIDATED_CURVE,
+    selection.alternating_effects_trace: selection_sql.ALTERNATION_ERRORS,
     effects.score_probe_ratings: effects_sql.PROBE_PREDICTIONS,
     effects.user_genre_affinity: effects_sql.GENRE_AFFINITIES,
     diagnostics.cold_start_error: diagnostics_sql.ERRORS_BY_NOVELTY,
