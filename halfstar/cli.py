@@ -77,17 +77,28 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new folder")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
         command.add_argument("--show", type=int, default=50, help="rows to print if not saving")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+        )
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, save or print its result, and remove the intermediate tables it made."""
     options = vars(_parser().parse_args(arguments))
     job, save, file_format, show = (options.pop(key) for key in ("job", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
+    spark = build_session(settings=dict(options.pop("conf")))
     with scratch_scope():
-        result = jobs()[job](build_session(), **options)
+        result = jobs()[job](spark, **options)
         if save:
             result.write.save(save, file_format, mode="errorifexists", header=True)
         else:

@@ -28,20 +28,29 @@ _STATE_SETTINGS = {
 
 
 def stream_feed(
-    spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    horizon: str | None = None,
 ) -> DataFrame:
-    """The feed of an input folder as a stream; files added to it later are picked up."""
+    """The feed of an input folder as a stream; files added to it later are picked up.
+
+    By default an event counts however late it comes, so its id is remembered for good. A site that
+    knows nothing arrives more than a ``horizon`` (say ``"30 days"``) after its ``received_at`` can
+    name it to bound that state; consumers that deduplicate then ignore anything older.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
     # The braces make the path a pattern, which may match a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{rating_feed.parquet}}")
+    feed = reader.parquet(f"{data_dir}/{{rating_feed.parquet}}")
+    return feed.withWatermark("received_at", horizon) if horizon else feed
 
 
 class FeedConsumer(ABC):
     """A streaming job that keeps its checkpoint and its tables together in one ``folder``.
 
     Each batch is written as the version of the tables that bears its number, so a batch replayed
-    after a stop is neither lost nor applied twice. There is no watermark: an event counts however
-    late it comes, and the results do not depend on arrival order or batch boundaries.
+    after a stop is neither lost nor applied twice. The results do not depend on arrival order or
+    batch boundaries. Since the checkpoint numbers the batches, a fresh start needs a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,7 +59,7 @@ class FeedConsumer(ABC):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job. By default it drops redelivered events."""
-        return feed.dropDuplicates(["event_id"])
+        return feed.dropDuplicates(["event_id", "received_at"])
 
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:

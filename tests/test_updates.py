@@ -1,6 +1,7 @@
 """The feed jobs give the same result for any batching, redelivery or stop."""
 
 import random
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -100,6 +101,18 @@ def test_late_events_reach_the_side_output_once(spark, site):
     assert_same_rows(job.late_events.read(), query(site.data_dir, late))
 
 
+@pytest.mark.parametrize(("horizon", "n_forgotten"), [(None, 0), ("1 day", 1)])
+def test_event_ids_are_forgotten_only_beyond_a_horizon(spark, site, horizon, n_forgotten):
+    old = site.events[0][-1]
+    site.deliver([(1, 7, 1, 1.0, 0, old), (2, 7, 2, 2.0, 0, old + timedelta(days=9))] * 2)
+    job = consumers.RatingSessions(spark, site.output_dir)
+    running = job.start(stream_feed(spark, site.data_dir, horizon=horizon), every=None)
+    running.awaitTermination()
+    states = [batch.stateOperators[0] for batch in running.recentProgress]
+    assert sum(state.numRowsRemoved for state in states) == n_forgotten
+    assert_same_rows(job.result(), [(7, 0, 0, 2, 1.5)])
+
+
 def test_only_sound_events_are_accepted(spark, site):
     site.deliver(site.events)
     job = consumers.Ingest(spark, site.output_dir, spark.read.parquet(f"{site.data_dir}/movies.*"))
