@@ -17,6 +17,8 @@ from halfstar.sources.tables import small_table
 
 # Once contraction has left no more edges than this, they are joined up in one last step.
 FINAL_EDGES = 5_000
+# When peeling has gone on for this many iterations, whole chains of members are removed at once.
+CHAINS_EVERY = 6
 
 
 def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
@@ -26,44 +28,73 @@ def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     rewritten, and only the links of the members just removed are counted.
     """
     links = materialize(rated(ratings).select(PAIR).distinct(), "links")
-
-    def recount(changes: DataFrame) -> tuple[DataFrame, dict]:
-        members = aggregate(changes, ["side", "id"], "sum(n) AS n").where("n > 0")
-        measures = {"weak": f"count_if(n < {k})", "links": "sum(n) div 2", "largest": "max(n)"}
-        return materialize_measured(members, "members", **measures)
-
-    def of_side(members: DataFrame, side: str) -> DataFrame:
-        return members.where(f"side = '{side}'").withColumnRenamed("id", SIDES[side])
-
-    members, measured = recount(union_all(_ends(links, side, 1) for side in SIDES))
+    members, measured = _recount([_ends(links, side, 1) for side in SIDES], k)
     hot_keys = {
-        side: find_hot_keys(of_side(members, side), key, measured["links"], measured["largest"])
+        side: find_hot_keys(_of_side(members, side), key, measured["links"], measured["largest"])
         for side, key in SIDES.items()
     }
-    while measured["weak"]:
-        changes = [members.where(f"n >= {k}")]
-        for side, other in permutations(SIDES):
-            weak = of_side(members, side).where(f"n < {k}").select(SIDES[side])
-            weak = broadcast_if_small(weak, measured["weak"])
-            lost = Lookup(weak, SIDES[side], hot_keys[side]).attach(links)
-            changes.append(_ends(lost, other, -1))
-        previous, (members, measured) = members, recount(union_all(changes))
+
+    def touching(rows: DataFrame, side: str, which: str) -> DataFrame:
+        """The links whose member on one side is ``weak`` (below k) or ``tight`` (at most k)."""
+        most = k - 1 if which == "weak" else k
+        ids = _of_side(members, side).where(f"n <= {most}").select(SIDES[side])
+        ids = broadcast_if_small(ids, measured[which])
+        return Lookup(ids, SIDES[side], hot_keys[side]).attach(rows)
+
+    for iteration in count(1):
+        if not measured["weak"]:
+            break
+        if iteration % CHAINS_EVERY:
+            lost = (_ends(touching(links, a, "weak"), b, -1) for a, b in permutations(SIDES))
+            changes = [members.where(f"n >= {k}"), *lost]
+        else:
+            tight_links = touching(touching(links, "user", "tight"), "movie", "tight")
+            changes = [members, _doomed(materialize(tight_links, "links"), members, k)]
+        previous, (members, measured) = members, _recount(changes, k)
         release(previous)
     release(links)
     return members.withColumnRenamed("n", "n_links")
 
 
+def _recount(changes: list[DataFrame], k: int) -> tuple[DataFrame, dict]:
+    return materialize_measured(
+        aggregate(union_all(changes), ["side", "id"], "sum(n) AS n").where("n > 0"),
+        "members",
+        weak=f"count_if(n < {k})",
+        tight=f"count_if(n <= {k})",
+        links="sum(n) div 2",
+        largest="max(n)",
+    )
+
+
+def _doomed(tight_links: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Take one link from each member that is sure to lose one.
+
+    A member with exactly ``k`` links goes as soon as any neighbour does. So if a connected group of
+    members without a link to spare holds one that is already too weak, the whole group goes.
+    """
+    grouped = _components(tight_links).join(members, ["side", "id"])
+    grouped = materialize(grouped, "chains")
+    failing = grouped.where(f"n < {k}").select("component")
+    doomed = grouped.where(f"n = {k}").join(failing, "component", "left_semi")
+    return doomed.selectExpr("side", "id", "-1L AS n")
+
+
+def _of_side(members: DataFrame, side: str) -> DataFrame:
+    return members.where(f"side = '{side}'").withColumnRenamed("id", SIDES[side])
+
+
 def _ends(links: DataFrame, side: str, n: int) -> DataFrame:
     return links.selectExpr(f"'{side}' AS side", f"{SIDES[side]} AS id", f"{n}L AS n")
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
-    """Every user and movie with its ``component``, named by its lowest movie id, and its size.
+    """Every user and movie with its ``component``, named by its lowest movie id, and its size."""
+    return _components(rated(ratings).select(PAIR))
 
-    A user is first replaced by links from their lowest movie to their other movies, which leaves a
-    much smaller graph of movies alone.
-    """
-    links = rated(ratings).select(PAIR)
+
+def _components(links: DataFrame) -> DataFrame:
+    """Replace each user by edges from their lowest movie to their others, and label the movies."""
     by_user = aggregate(links, ["user_id"], "count(*) AS n", "min(movie_id) AS anchor")
     users = store_lookup(by_user, "user_id").select("anchor")
     edges = users.attach(links).selectExpr("anchor AS a", "movie_id AS b").distinct()

@@ -5,14 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.sources import files
+from halfstar.sources.tables import small_table
 
 # A keyed table is written anew in full once this many patches have piled up.
 MAX_PATCHES = 16
@@ -91,7 +93,7 @@ class VersionedTable:
         current = self.version()
         version = current + 1 if version is None else version
         if version > current:
-            writer = rows.select(self._scan().columns).write
+            writer = rows.select(self._columns).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
                 f"{self.path}/{version:010d}-{kind}-{uuid4().hex}"
             )
@@ -117,7 +119,7 @@ class VersionedTable:
         keys = list(self.keys)
         base, *patches = commits
         untouched = self._scan(base).join(self._scan(*patches), keys, "left_anti")
-        return untouched.unionByName(self._newest_rows(patches)).select(self._scan().columns)
+        return untouched.unionByName(self._newest_rows(patches)).select(self._columns)
 
     def _newest_rows(self, patches: list[_Commit]) -> DataFrame:
         if len(patches) == 1:
@@ -127,5 +129,11 @@ class VersionedTable:
         ranked = reduce(DataFrame.union, tagged).withColumn("_recency", recency)
         return ranked.where("_recency = 1").drop("_version", "_recency")
 
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def _scan(self, *commits: _Commit) -> DataFrame:
+        if not commits:
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))

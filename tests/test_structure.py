@@ -72,6 +72,24 @@ def test_peeling_follows_a_long_tail_to_its_end(spark):
     assert_same_rows(graph.dense_core(ratings_table(spark, ring + tail), k=2), peeled(ring, 2))
 
 
+def test_a_band_unravels_from_its_end_while_a_closed_band_stays(spark):
+    open_band = [(user, user + step) for user in range(2_000) for step in range(5)]
+    closed_band = [(-1 - user, -1 - (user + step) % 40) for user in range(40) for step in range(5)]
+    slack_band = [(user, user + step) for user in range(5_000, 5_030) for step in range(7)]
+    links = open_band + closed_band + slack_band + [(-1, 2_003)]
+    core = peeled(closed_band, 5)
+    assert len(core) == 80
+    assert_same_rows(graph.dense_core(ratings_table(spark, links)), core)
+
+
+def test_removing_chains_never_takes_a_member_of_the_core(spark, monkeypatch):
+    monkeypatch.setattr(graph, "CHAINS_EVERY", 2)
+    draw = random.Random(4)
+    links = [(draw.randrange(300), draw.randrange(300)) for _ in range(1_150)]
+    assert 0 < len(peeled(links, 3)) < 450
+    assert_same_rows(graph.dense_core(ratings_table(spark, links), k=3), peeled(links, 3))
+
+
 def test_components_equal_a_flood_fill(spark, folder):
     assert_same_rows(structure.rating_graph_components(spark, folder), flooded(links_of(folder)))
 
