@@ -55,6 +55,8 @@ class RefreshableEffects:
 
     def update(self, events: DataFrame) -> None:
         """Add the feed events that have a user, a movie and a rating and were not added before."""
+        if not self._log.exists():
+            raise RuntimeError("initialize the model with the rating history before updating it")
         self._catch_up()
         usable = events.select("event_id", *PAIR, "rating").dropna().distinct()
         known = self._log.read().where("event_id IS NOT NULL")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA
 from halfstar.functions.dates import SECONDS_PER_DAY, day_number, utc_year
-from halfstar.functions.numbers import sql_double, squares_about
+from halfstar.functions.numbers import sql_double, sql_doubles, sql_in, sql_longs, squares_about
 from halfstar.models.effects import group_effect, shrunk, total_by_movie
 from halfstar.operators.lookup import Lookup, store_lookup
 from halfstar.operators.relational import aggregate, rated, rated_and_dated, union_all
@@ -141,42 +143,35 @@ def backtest(ratings: DataFrame, lam: float = LAMBDA) -> DataFrame:
         n_before, total_before = n_before + n, total_before + total
     if not cutoffs:
         return small_table(ratings.sparkSession, [], _BACKTEST_SCHEMA)
-    return union_all(
-        _backtest_years(rows, cutoffs[at : at + MAX_BACKTEST_YEARS], lam)
-        for at in range(0, len(cutoffs), MAX_BACKTEST_YEARS)
-    )
-
-
-def _backtest_years(rows: DataFrame, cutoffs: list[_Cutoff], lam: float) -> DataFrame:
-    def yearly_effects(table: DataFrame, key: str, earlier_effect: str, name: str) -> Lookup:
-        """Per key, an array with its effect at each cutoff; null where it has no earlier row."""
-        residuals = (
-            f"if(rating_year < {at.year}, rating - {sql_double(at.mu)}"
-            f" - {earlier_effect.format(k=k)}, NULL)"
-            for k, at in enumerate(cutoffs)
-        )
-        effects = ", ".join(shrunk(f"sum({one})", lam, f"count({one})") for one in residuals)
-        totals = aggregate(table, [key], "count(*) AS n", f"array({effects}) AS {name}")
-        return store_lookup(totals, key).select(name)
-
-    def of_own_year(values) -> str:
-        cases = (f"WHEN {at.year} THEN {value}" for at, value in zip(cutoffs, values, strict=True))
-        return f"CASE rating_year {' '.join(cases)} END"
-
-    movies = yearly_effects(rows, "movie_id", "0", "movie_effects")
-    users = yearly_effects(movies.attach(rows), "user_id", "movie_effects[{k}]", "user_effects")
-    scored = rows.where(f"rating_year BETWEEN {cutoffs[0].year} AND {cutoffs[-1].year}").selectExpr(
-        "*",
-        f"{of_own_year(range(len(cutoffs)))} AS k",
-        f"rating - {of_own_year(sql_double(at.mu) for at in cutoffs)} AS centred",
-    )
-    scored = movies.attach(scored).withColumn("b_i", F.expr("movie_effects[k]"))
-    scored = users.attach(scored).withColumn("b_u", F.expr("user_effects[k]"))
+    parts = batched(cutoffs, MAX_BACKTEST_YEARS)
+    return union_all(_backtest_years(rows, part, lam) for part in parts)
+
+
+def _backtest_years(rows: DataFrame, cutoffs: Sequence[_Cutoff], lam: float) -> DataFrame:
+    # A row's residual is null in the models of its own and earlier years, which must not see it.
+    centred = [f"if(rating_year < {at.year}, rating - {sql_double(at.mu)}, NULL)" for at in cutoffs]
+    movies = _effect_arrays(rows, "movie_id", centred, lam).select("effects AS b_i")
+    after_movie = [f"{residual} - b_i[{k}]" for k, residual in enumerate(centred)]
+    users = _effect_arrays(movies.attach(rows), "user_id", after_movie, lam)
+
+    years, sizes, means = zip(*cutoffs, strict=True)
+    own_model = F.expr(f"int(array_position({sql_longs(years)}, rating_year)) - 1")
+    scored = rows.where(sql_in("rating_year", years)).withColumn("k", own_model)
+    scored = movies.attach(scored).withColumn("b_i", F.expr("b_i[k]"))
+    scored = users.attach(scored).withColumn("b_u", F.expr("effects[k]"))
+    pred = f"{sql_doubles(means)}[k] + coalesce(b_i, 0) + coalesce(b_u, 0)"
     return aggregate(
         scored,
         ["rating_year"],
-        f"{of_own_year(f'{at.n_train}L' for at in cutoffs)} AS n_train",
+        f"max({sql_longs(sizes)}[k]) AS n_train",
         "count(*) AS n_scored",
         "count_if(b_i IS NULL OR b_u IS NULL) AS n_cold",
-        "sqrt(avg(pow(centred - coalesce(b_i, 0) - coalesce(b_u, 0), 2))) AS rmse",
+        f"sqrt(avg(pow(rating - ({pred}), 2))) AS rmse",
     )
+
+
+def _effect_arrays(rows: DataFrame, key: str, residuals: list[str], lam: float) -> Lookup:
+    """Per key, the array ``effects`` with one per residual; null where that has no value."""
+    effects = ", ".join(shrunk(f"sum({one})", lam, f"count({one})") for one in residuals)
+    totals = aggregate(rows, [key], "count(*) AS n", f"array({effects}) AS effects")
+    return store_lookup(totals, key).select("effects")

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.models.incremental import RefreshableEffects
 from halfstar.plans import updates, updates_sql
+from halfstar.sources.tables import read_feed
 from halfstar.sources.versioned import VersionedTable
 from halfstar.streaming import consumers
 from halfstar.streaming.feed import stream_feed
@@ -126,3 +127,8 @@ def test_a_stored_model_cannot_be_continued_with_another_strength(spark, tmp_pat
     RefreshableEffects(spark, str(tmp_path), lam=2.0)
     with pytest.raises(ValueError, match="fitted with lam 2.0"):
         RefreshableEffects(spark, str(tmp_path), lam=3.0)
+
+
+def test_a_model_cannot_be_updated_before_it_has_its_history(spark, awkward, tmp_path):
+    with pytest.raises(RuntimeError, match="initialize"):
+        RefreshableEffects(spark, str(tmp_path)).update(read_feed(spark, awkward))
