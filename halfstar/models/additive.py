@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import sql_double
 from halfstar.operators.lookup import Lookup
-from halfstar.operators.relational import join_null_safe, rated, union_labelled
+from halfstar.operators.relational import rated, union_labelled, with_genre_columns
 from halfstar.session import in_parallel
 from halfstar.sources.tables import small_table
 from halfstar.sources.versioned import VersionedTable
@@ -47,12 +47,12 @@ class EffectsModel:
         users = self.users.table.selectExpr("user_id AS id", "n", "b_u AS effect")
         return union_labelled("term", {"movie": movies, "user": users})
 
-    def with_genre_effect(self, rows: DataFrame, column: str = "genres") -> DataFrame:
-        """Add ``b_g`` for the genres in ``column``; zero if the model has no genre effect."""
+    def movie_terms(self) -> Lookup:
+        """The movie effects with each movie's ``b_g``; zero if the model has no genre effect."""
         if self.genres is None:
-            return rows.selectExpr("*", "0D AS b_g")
-        effects = self.genres.selectExpr(f"genres AS {column}", "b_g")
-        return join_null_safe(rows, effects, [column], "left")
+            return self.movies.select("n", "b_i", "0D AS b_g")
+        effects = self.genres.select("genres", "b_g")
+        return self.movies.with_table(with_genre_columns(self.movies.table, effects))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred`` and its terms to every row.
@@ -67,9 +67,9 @@ class EffectsModel:
         return self._with_terms(rated(rows), "inner")
 
     def _with_terms(self, rows: DataFrame, how: str) -> DataFrame:
-        movies = self.movies.select("n AS movie_rows", "b_i", "genres AS _genres")
+        movies = self.movie_terms().select("n AS movie_rows", "b_i", "b_g")
         users = self.users.select("n AS user_rows", "b_u")
-        joined = self.with_genre_effect(users.attach(movies.attach(rows, how), how), "_genres")
+        joined = users.attach(movies.attach(rows, how), how)
         terms = ["movie_rows", "user_rows", "b_i", "b_u", "b_g"]
         mu = sql_double(self.mu)
         return joined.select(

@@ -20,7 +20,7 @@ from halfstar.defaults import LAMBDA
 from halfstar.functions.numbers import sql_double
 from halfstar.models.additive import EffectsModel
 from halfstar.operators.lookup import Lookup, store_lookup, store_lookup_measured
-from halfstar.operators.relational import aggregate, join_catalogue, join_null_safe, rated
+from halfstar.operators.relational import aggregate, join_catalogue, rated, with_genre_columns
 from halfstar.sources.scratch import materialize
 
 # How a group's residuals become its effect. ``shrunk_mean`` divides by the group size a second
@@ -70,9 +70,16 @@ class MovieTotals:
         residual = F.expr(f"rating - {sql_double(self.mu)} - b_i")
         return self.effects(lam, *columns).attach(rows).withColumn("residual", residual)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to ``rows`` the genres, and the two numbers that give ``b_i`` at any strength."""
+    def attach(
+        self, rows: DataFrame, how: str = "inner", per_combination: DataFrame | None = None
+    ) -> DataFrame:
+        """Join to ``rows`` the genres, and the two numbers that give ``b_i`` at any strength.
+
+        The columns of a ``per_combination`` table, if given, come along with the genres.
+        """
         movies = self.movies.select("genres", "n AS movie_rows", "residual AS movie_residual")
+        if per_combination is not None:
+            movies = movies.with_table(with_genre_columns(movies.table, per_combination))
         centred = rows.selectExpr("*", f"rating - {sql_double(self.mu)} AS centred")
         return movies.attach(centred, how)
 
@@ -136,12 +143,9 @@ class EffectsGrid:
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``rows`` all that :meth:`error` needs, for every strength at once."""
-        joined = self.users.attach(self.totals.attach(rows, how), how)
-        joined = joined.withColumnRenamed("n", "user_rows")
-        if self.genres is None:
-            return joined
-        genres = self.genres.withColumnRenamed("n", "genre_rows")
-        return join_null_safe(joined, genres, ["genres"], how)
+        genres = None if self.genres is None else self.genres.withColumnRenamed("n", "genre_rows")
+        joined = self.users.attach(self.totals.attach(rows, how, genres), how)
+        return joined.withColumnRenamed("n", "user_rows")
 
     def error(self, lam: float, genre_estimator: str | None = "shrunk_sum") -> str:
         """SQL for an attached row's rating minus its prediction; None omits the genre effect."""

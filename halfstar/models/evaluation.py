@@ -20,6 +20,7 @@ from halfstar.operators.relational import (
     PAIR,
     aggregate,
     join_catalogue,
+    join_null_safe,
     per_single_genre,
     rated,
     side_by_side,
@@ -56,11 +57,16 @@ def by_novelty(model: EffectsModel, probe: DataFrame, catalogue: DataFrame) -> D
 
     An effect that was never fitted counts as zero, so a new movie still gets its genre effect.
     """
-    movies = model.movies.table.selectExpr("movie_id", "b_i").join(
-        catalogue.select("movie_id", "genres"), "movie_id", "full"
-    )
-    rows = model.movies.with_table(materialize(movies, "all-movies")).attach(rated(probe), "left")
-    rows = model.with_genre_effect(model.users.select("b_u").attach(rows, "left"))
+    if model.genres is None:
+        raise ValueError("the fallback for new movies needs a model with genre effects")
+    genres = model.genres.select("genres", "b_g")
+    of_unlisted = next((row.b_g for row in genres.where("genres IS NULL").collect()), None)
+    movies = model.movies.table.select("movie_id", "b_i").join(catalogue, "movie_id", "full")
+    movies = join_null_safe(movies, genres, ["genres"], "left")
+    movies = materialize(movies.selectExpr("movie_id", "b_i", "coalesce(b_g, 0) AS b_g"), "movies")
+    rows = model.movies.with_table(movies).attach(rated(probe), "left")
+    rows = model.users.select("b_u").attach(rows, "left")
+    b_g = f"coalesce(b_g, {sql_double(of_unlisted)}, 0)"
     segment = """CASE WHEN b_i IS NULL AND b_u IS NULL THEN 'both_new'
                       WHEN b_i IS NULL THEN 'new_movie'
                       WHEN b_u IS NULL THEN 'new_user'
@@ -68,7 +74,7 @@ def by_novelty(model: EffectsModel, probe: DataFrame, catalogue: DataFrame) -> D
     mu = sql_double(model.mu)
     return rows.groupBy(F.expr(segment)).agg(
         F.expr("count(*) AS n"),
-        rmse(f"{mu} + coalesce(b_i, 0) + coalesce(b_u, 0) + coalesce(b_g, 0)").alias("rmse"),
+        rmse(f"{mu} + coalesce(b_i, 0) + coalesce(b_u, 0) + {b_g}").alias("rmse"),
         rmse(mu).alias("rmse_mean_only"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import single_genres
-from halfstar.operators.lookup import estimated_bytes, lookup_for
+from halfstar.operators.lookup import estimated_bytes, fits_broadcast, lookup_for
 from halfstar.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
@@ -90,6 +90,16 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: list[str], how: str)
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_genre_columns(movies: DataFrame, per_combination: DataFrame) -> DataFrame:
+    """Give each movie the numbers kept for its ``genres``, null included.
+
+    Joined per movie, a popular combination cannot swell a shuffle of the ratings. Spark would
+    overestimate the result, so it is marked for broadcast if the movies alone are small enough.
+    """
+    joined = join_null_safe(movies, per_combination, ["genres"], "left")
+    return F.broadcast(joined) if fits_broadcast(movies) else joined
+
+
 def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that equal no row of ``other`` in the columns both have, null matching null.
 

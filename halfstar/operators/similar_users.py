@@ -25,7 +25,7 @@ from halfstar.functions.numbers import sql_double
 from halfstar.operators.lookup import store_lookup, store_lookup_measured
 from halfstar.operators.relational import PAIR, aggregate, rated
 from halfstar.operators.tiling import spread, tiled_self_join
-from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.sources.scratch import materialize
 
 # A bucket with more users than this is crowded. It is also how many a task pairs with as many.
 TILE_USERS = 100
@@ -125,13 +125,10 @@ def _signatures(links: DataFrame, banding: _Banding, seed: int) -> DataFrame:
 def _shared_buckets(signatures: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     """``bucket``, ``user_id`` and ``size`` of the buckets with several users, crowds divided."""
     buckets = signatures.selectExpr("user_id", "explode(buckets) AS bucket")
-    sizes, measured = materialize_measured(
-        aggregate(buckets, ["bucket"], "count(*) AS size").where("size > 1"),
-        "bucket-sizes",
-        largest="coalesce(max(size), 0)",
-    )
-    shared = buckets.join(sizes, "bucket")
-    if measured["largest"] <= TILE_USERS:
+    sizes = aggregate(buckets, ["bucket"], "count(*) AS n").where("n > 1")
+    sizes, measured = store_lookup_measured(sizes, "bucket", crowds=f"count_if(n > {TILE_USERS})")
+    shared = sizes.select("n AS size").attach(buckets)
+    if not measured["crowds"]:
         return shared
     crowds = materialize(shared.where(f"size > {TILE_USERS}"), "crowds")
     return shared.where(f"size <= {TILE_USERS}").union(_divide(crowds, links, threshold))
