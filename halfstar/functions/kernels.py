@@ -185,3 +185,41 @@ def _tally(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     counts = np.bincount(codes - lowest)
     present = counts > 0
     return np.flatnonzero(present) + lowest, np.cumsum(present)[codes - lowest] - 1, counts[present]
+
+
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and edges ``a[i], b[i]``, the lowest node that each one reaches."""
+    labels = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := labels[labels], labels):
+            labels = further
+        apart = labels[a] != labels[b]
+        a, b = labels[a[apart]], labels[b[apart]]
+    return labels
+
+
+def local_merger(edges_at_once: int):
+    """For a task's edges, each node's degree and the node of lowest hash that it reaches there."""
+
+    def merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        edges = pa.Table.from_batches(batches)
+        nodes = np.concatenate([edges["a"], edges["b"]]).astype(np.int64)
+        hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])
+        _, first, ends, degrees = np.unique_all(nodes)
+        by_hash = np.argsort(hashes[first])
+        labels = lowest_connected(len(first), *np.argsort(by_hash)[ends].reshape(2, -1))
+        nodes = nodes[first[by_hash]]
+        return pa.record_batch({"node": nodes, "label": nodes[labels], "n": degrees[by_hash]})
+
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield merge(held)
+                held = []
+        if held:
+            yield merge(held)
+
+    return merge_all

@@ -40,6 +40,12 @@ class OwnFolder:
         self.path = f"{parent}/{label}-{uuid4().hex}"
         self._spark = spark
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        file_system, location = _locate(self._spark, self.path)
+        return file_system.makeQualified(location).toString()
+
     def remove(self) -> None:
         """Delete the folder and everything written into it."""
         file_system, location = _locate(self._spark, self.path)

@@ -7,10 +7,10 @@ its true size, which is what Spark checks before it broadcasts a join side.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -25,6 +25,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
     **{f"parquet.enable.dictionary#{name}": False for name in ("user_id", "movie_id", "rated_ts")},
 }
+_MAX_BUCKETS = 100_000  # Spark's default limit
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
@@ -55,15 +56,37 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, read by ``spark`` if that is given."""
     spark = spark or rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/halfstar-scratch", label)
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
+    folder = _new_folder(spark, label)
     rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[stored] = folder
     return stored
 
 
+def materialize_bucketed(
+    rows: DataFrame, label: str, key: str, buckets: int, options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Like :func:`materialize`, but joining or grouping the copy by ``key`` does not shuffle it.
+
+    Spark only writes buckets for a named table. The name is dropped at once; the files stay.
+    """
+    spark, name = rows.sparkSession, f"halfstar_{uuid4().hex}"
+    folder = _new_folder(spark, label)
+    writer = rows.write.format("parquet").options(**_WRITE_OPTIONS, **(options or {}))
+    writer.bucketBy(min(buckets, _MAX_BUCKETS), key).saveAsTable(name, path=folder.qualified_path)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _folder_of[stored] = folder
+    return stored
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/halfstar-scratch", label)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
 def materialize_measured(
     rows: DataFrame, label: str, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -93,3 +116,15 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def keeps_only_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result and remove the intermediate tables that led to it."""
+
+    @wraps(step)
+    def stored_step(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, step(*args, **kwargs), step.__name__.strip("_"))
+
+    return stored_step
