@@ -89,9 +89,9 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark would broadcast a table."""
-    return estimated_bytes(table) <= _broadcast_limit(table)
+def fits_broadcast(table: DataFrame, widening: float = 1.0) -> bool:
+    """Whether Spark would broadcast a table, or one with the same rows so many times as wide."""
+    return widening * estimated_bytes(table) <= _broadcast_limit(table)
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:

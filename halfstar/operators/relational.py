@@ -94,10 +94,12 @@ def with_genre_columns(movies: DataFrame, per_combination: DataFrame) -> DataFra
     """Give each movie the numbers kept for its ``genres``, null included.
 
     Joined per movie, a popular combination cannot swell a shuffle of the ratings. Spark would
-    overestimate the result, so it is marked for broadcast if the movies alone are small enough.
+    overestimate the result, so it is marked for broadcast if the movies, widened by the new
+    columns, are small enough.
     """
     joined = join_null_safe(movies, per_combination, ["genres"], "left")
-    return F.broadcast(joined) if fits_broadcast(movies) else joined
+    widening = len(joined.columns) / len(movies.columns)
+    return F.broadcast(joined) if fits_broadcast(movies, widening) else joined
 
 
 def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The write option that makes Spark leave a ``_SUCCESS`` file in a folder it has finished.
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -20,10 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing a folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of a file, or of all under a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    listing, entries = file_system.listFiles(location, True), []
+    while listing.hasNext():
+        entry = listing.next()
+        entries.append((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()))
+    return sha256(repr(sorted(entries)).encode()).hexdigest()
 
 
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:

@@ -18,11 +18,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.files import OwnFolder
+from halfstar.sources.files import MARK_COMPLETE, OwnFolder, names_descending
 
 # Ids and times have too many distinct values for dictionary encoding to pay for itself.
 _WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    MARK_COMPLETE: False,
     **{f"parquet.enable.dictionary#{name}": False for name in ("user_id", "movie_id", "rated_ts")},
 }
 _MAX_BUCKETS = 100_000  # Spark's default limit
@@ -40,12 +40,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_folder()
+    return _local_folder().name
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="halfstar-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="halfstar-", ignore_cleanup_errors=True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -53,11 +54,27 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared_folder(spark)}/halfstar-output/{job}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return the stored copy, read by ``spark`` if that is given."""
+def new_output_folder(spark: SparkSession, output_dir: str | None, job: str, *tables: str) -> str:
+    """Like :func:`output_folder`, but refusing at once a folder that holds one of ``tables``.
+
+    If none is named, the folder must be empty.
+    """
+    folder = output_folder(spark, output_dir, job)
+    if taken := [name for name in names_descending(spark, folder) if name in tables or not tables]:
+        raise FileExistsError(f"{folder} already holds {', '.join(taken)}; use a new folder")
+    return folder
+
+
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, files_by: str | None = None
+) -> DataFrame:
+    """Compute ``rows`` once and return the stored copy, read by ``spark`` if that is given.
+
+    Rows that differ in the last column, if it is named as ``files_by``, never share a file.
+    """
     spark = spark or rows.sparkSession
     folder = _new_folder(spark, label)
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path, partitionBy=files_by)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[stored] = folder
     return stored

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.session import in_parallel
+from halfstar.sources import files
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_ts")
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_ts bigint"
@@ -50,10 +51,17 @@ def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored copy. An existing path is an error."""
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.option(files.MARK_COMPLETE, True).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_complete(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Open a table that :func:`write_table` finished; a missing or half-written one is an error."""
+    if not files.is_complete(spark, path):
+        raise FileNotFoundError(f"there is no complete table at {path}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """:func:`write_table` for several tables at once, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession

@@ -4,11 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from halfstar.session import build_session
 from tests import datasets
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import assert_scalable, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +62,18 @@ def without_broadcasts(spark):
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="module")
+def written_plans():
+    """The plans of all Parquet writes, intermediate ones included; each must be scalable."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        plans.append(plan := physical_plan(writer._df))
+        assert_scalable(plan)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield plans

@@ -74,3 +74,24 @@ def partition_sizes(rows) -> list[int]:
     """The number of rows in each non-empty partition."""
     tagged = rows.selectExpr("spark_partition_id() AS part")
     return [size for _, size in tagged.groupBy("part").count().collect()]
+
+
+def assert_scalable(plan: str) -> None:
+    """No cross join and no Python function that is called row by row."""
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in plan
+
+
+def spark_work(spark, action) -> tuple[int, int]:
+    """The number of jobs that ``action`` starts, and of the rows that they read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    first = next_job()
+    action()
+    jobs, tracker = range(first, next_job()), spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return len(jobs), sum(context.statusStore().lastStageAttempt(s).inputRecords() for s in stages)
