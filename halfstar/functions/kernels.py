@@ -8,28 +8,54 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How many products of two ratings are held in memory at a time.
 CHUNK = 1 << 18
-# The block of scores computed at a time, and the margin that keeps rounding from losing a tie.
-USERS_AT_ONCE = 256
-MOVIES_AT_ONCE = 256
-SCORE_TOLERANCE = 1e-8
 
-_BELOW_ANY_SCORE = -1e100
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists of numbers, with a row for each."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
-def user_resampler(resamples: int, seed: int):
-    """For a group of users, the totals of ``n`` and ``sse`` in each of its bootstrap resamples."""
+
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """A task's rows in tables of about ``n_rows``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def user_resampler(n_users: int, depth: int, resamples: int, seed: int):
+    """For a group of users, its share of ``n`` and ``sse`` in each bootstrap resample of all users.
+
+    The users are numbered from 0, and their lowest ``depth`` bits name their group. A resample's
+    ``n_users`` draws are divided by one binomial draw per bit, which makes the groups' quotas
+    multinomial. Every group replays the seeded draws on its own path, so none needs the others.
+    """
+
+    def size(group: int, bits: int) -> int:
+        return len(range(group, n_users, 1 << bits))
 
     def resample(key: tuple[pa.Scalar, ...], users: pa.Table) -> pa.Table:
+        group, quotas = key[0].as_py(), np.full(resamples, n_users)
+        for bit in range(depth):
+            parent = group % (1 << bit)
+            share = size(parent, bit + 1) / size(parent, bit)
+            without_bit = np.random.default_rng([seed, bit, parent]).binomial(quotas, share)
+            quotas = quotas - without_bit if group >> bit & 1 else without_bit
         users = users.sort_by("user_id")
         n, sse = users["n"].to_numpy(), users["sse"].to_numpy()
-        generator = np.random.default_rng([seed, key[0].as_py()])
-        draws = (generator.integers(len(n), size=len(n)) for _ in range(resamples))
+        generator = np.random.default_rng([seed, depth, group])
+        draws = (generator.integers(len(n), size=quota) for quota in quotas)
         sizes, errors = zip(*((n[drawn].sum(), sse[drawn].sum()) for drawn in draws), strict=True)
         numbers = np.arange(resamples, dtype=np.int32)
         return pa.table({"resample": numbers, "n": sizes, "sse": errors})
@@ -37,69 +63,25 @@ def user_resampler(resamples: int, seed: int):
     return resample
 
 
-def page_scorer(k: int):
-    """For users and a page of movies, each user's ``k`` best unseen movies above ``to_beat``.
+def ridge_solver(rank: int, penalty: float, noise: float):
+    """For keys and their ``sums``, the ``factors`` that solve them with their ``variances``.
 
-    ``seen`` lists the ``place`` of each movie of the page that the user has rated.
+    The sums are the lower triangle of the normal equations, row by row, and then their right side.
     """
 
-    def best_of_page(users: pa.Table, movies: pa.Table) -> pa.Table:
-        users, movies = users.sort_by("length"), movies.sort_by("place")
-        groups = (users.slice(at, USERS_AT_ONCE) for at in range(0, len(users), USERS_AT_ONCE))
-        traits = np.column_stack([_matrix(movies["factors"]), movies["b_i"]])
-        return pa.concat_tables(_read_page(group, movies, traits, k) for group in groups)
-
-    return best_of_page
-
-
-def _read_page(users: pa.Table, movies: pa.Table, traits: np.ndarray, k: int) -> pa.Table:
-    """Score block after block, letting each user stop once no later movie can matter to them."""
-    tastes = np.column_stack([_matrix(users["factors"]), np.ones(len(users))])
-    bounds = traits[:, -1] + users["length"].to_numpy().max() * movies["length"].to_numpy()
-    still_possible = np.maximum.accumulate(bounds[::-1])[::-1] + SCORE_TOLERANCE
-    seen = users["seen"].combine_chunks()
-    seen_by, seen_at = seen.value_parent_indices().to_numpy(), seen.flatten().to_numpy()
-
-    to_beat = users["to_beat"].fill_null(_BELOW_ANY_SCORE).to_numpy() - SCORE_TOLERANCE
-    best, places = np.repeat(to_beat[:, None], k, axis=1), np.full((len(users), k), -1)
-    for start in range(0, len(movies), MOVIES_AT_ONCE):
-        reads_on = best[:, -1] < still_possible[start]
-        readers = np.flatnonzero(reads_on)
-        if not len(readers):
-            break
-        scores = traits[start : start + MOVIES_AT_ONCE] @ tastes[readers].T
-        hidden = (seen_at >= start) & (seen_at < start + MOVIES_AT_ONCE) & reads_on[seen_by]
-        scores[seen_at[hidden] - start, np.searchsorted(readers, seen_by[hidden])] = -np.inf
-        improves = scores.max(axis=0) > best[readers, -1]
-        rows, better = readers[improves], scores[:, improves].T
-        best[rows], places[rows] = _merge_best(best[rows], places[rows], better, start)
-    user, pick = np.nonzero(places >= 0)
-    return pa.table(
-        {
-            "user_id": users["user_id"].take(user),
-            "rank": (pick + 1).astype(np.int32),
-            "movie_id": movies["movie_id"].take(places[user, pick]),
-            "score": best[user, pick],
-        }
-    )
-
-
-def _merge_best(
-    best: np.ndarray, places: np.ndarray, scores: np.ndarray, start: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The highest of the scores so far and those of a new block; the earlier place wins a tie."""
-    k, rows = best.shape[1], np.arange(len(best))
-    pooled, top, picks = np.hstack([best, scores]), np.empty_like(best), np.empty_like(places)
-    for rank in range(k):
-        picks[:, rank] = pooled.argmax(axis=1)
-        top[:, rank] = pooled[rows, picks[:, rank]]
-        pooled[rows, picks[:, rank]] = -np.inf
-    kept = np.take_along_axis(places, np.minimum(picks, k - 1), axis=1)
-    return top, np.where(picks < k, kept, picks - k + start)
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        i, j = np.tril_indices(rank)
+        for batch in batches:
+            sums, gram = as_matrix(batch["sums"]), np.empty((len(batch), rank, rank))
+            gram[:, i, j] = gram[:, j, i] = sums[:, :-rank]
+            inverse = np.linalg.inv(gram + penalty * np.eye(rank))
+            solution = inverse @ sums[:, -rank:, None], noise * np.einsum("nii->ni", inverse)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * rank
+            lists = (pa.ListArray.from_arrays(offsets, values.ravel()) for values in solution)
+            names = [batch.schema[0].name, "factors", "variances"]
+            yield pa.record_batch([batch[0], *lists], names)
+
+    return solve
 
 
 class _SparseRows:
@@ -202,24 +184,48 @@ def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def local_merger(edges_at_once: int):
     """For a task's edges, each node's degree and the node of lowest hash that it reaches there."""
 
-    def merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        edges = pa.Table.from_batches(batches)
-        nodes = np.concatenate([edges["a"], edges["b"]]).astype(np.int64)
-        hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])
-        _, first, ends, degrees = np.unique_all(nodes)
-        by_hash = np.argsort(hashes[first])
-        labels = lowest_connected(len(first), *np.argsort(by_hash)[ends].reshape(2, -1))
-        nodes = nodes[first[by_hash]]
-        return pa.record_batch({"node": nodes, "label": nodes[labels], "n": degrees[by_hash]})
-
-    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= edges_at_once:
-                yield merge(held)
-                held = []
-        if held:
-            yield merge(held)
-
-    return merge_all
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for edges in _gathered(batches, edges_at_once):
+            nodes = np.concatenate([edges["a"], edges["b"]]).astype(np.int64)
+            hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])
+            _, first, ends, degrees = np.unique_all(nodes)
+            by_hash = np.argsort(hashes[first])
+            labels = lowest_connected(len(first), *np.argsort(by_hash)[ends].reshape(2, -1))
+            nodes = nodes[first[by_hash]]
+            yield pa.record_batch({"node": nodes, "label": nodes[labels], "n": degrees[by_hash]})
+
+    return merge
+
+
+def local_peeler(edges_at_once: int):
+    """Mark as ``gone`` the links of members whose spare links run out within a task's own links."""
+
+    def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in _gathered(batches, edges_at_once):
+            users, movies = (np.unique_all(links[key]) for key in ("user_id", "movie_id"))
+            ends = np.stack([users.inverse_indices, movies.inverse_indices + len(users.values)])
+            spare, gone = np.empty(ends.max() + 1, np.int64), np.zeros(len(links), bool)
+            spare[ends] = links["user_spare"].to_numpy(), links["movie_spare"].to_numpy()
+            degrees, by_member = np.bincount(ends.ravel()), np.argsort(ends.ravel()) % len(links)
+            last = np.cumsum(degrees)
+            falling = np.flatnonzero(spare < 0)
+            while len(falling):
+                sizes = degrees[falling]
+                places = np.repeat(last[falling] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+                lost = np.unique(by_member[places][~gone[by_member[places]]])
+                gone[lost] = True
+                touched, losses = np.unique_counts(ends[:, lost])
+                spare[touched] -= losses
+                falling = touched[(spare[touched] < 0) & (spare[touched] + losses >= 0)]
+            yield from links.append_column("gone", [gone]).to_batches()
+
+    return peel
+
+
+def newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch of complete feed events, only the newest for every user and movie."""
+    for events in batches:
+        order = ("user_id", "movie_id", "rated_ts", "event_id")
+        events = events.sort_by([(name, "descending") for name in order])
+        pairs = np.column_stack([events["user_id"], events["movie_id"]])
+        yield events.filter(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1)))
