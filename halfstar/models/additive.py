@@ -47,6 +47,17 @@ class EffectsModel:
         users = self.users.table.selectExpr("user_id AS id", "n", "b_u AS effect")
         return union_labelled("term", {"movie": movies, "user": users})
 
+    def labelled_terms(self, **figures: tuple[int, float | None]) -> DataFrame:
+        """The mean, all effects and any further ``figures`` as ``term, label, n, effect``."""
+        figures = {"mu": (self.n_train, self.mu), **figures}
+        overall = [(term, "all", *figure) for term, figure in figures.items()]
+        schema = "term string, label string, n bigint, effect double"
+        terms = small_table(self.movies.table.sparkSession, overall, schema)
+        terms = terms.union(self.terms().selectExpr("term", "string(id)", "n", "effect"))
+        if self.genres is None:
+            return terms
+        return terms.union(self.genres.selectExpr("'genres'", "genres", "n", "b_g"))
+
     def movie_terms(self) -> Lookup:
         """The movie effects with each movie's ``b_g``; zero if the model has no genre effect."""
         if self.genres is None:

@@ -5,8 +5,6 @@ Unless stated otherwise, ``scored`` is the output of :meth:`EffectsModel.score`.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +25,6 @@ from halfstar.operators.relational import (
 )
 from halfstar.sources.scratch import materialize, materialize_measured
 
-# Users are resampled within random groups of about this size.
-BOOTSTRAP_GROUP_USERS = 5_000
-
 
 def error_summary(predicted: DataFrame, pred: str = "pred") -> DataFrame:
     """One row: ``n_scored``, ``n_skipped`` for lack of a rating or prediction, and ``rmse``."""
@@ -164,24 +159,19 @@ def rmse_interval(
 ) -> DataFrame:
     """The error with a bootstrap interval ``lo`` to ``hi``, resampling users with all their rows.
 
-    Users are hashed into groups of bounded size, and each group redraws as many users as it has.
-    The groups are large and random, so this matches one draw from all users without any
-    coordination between tasks; with a single group it is that draw.
+    Every resample draws as many users as there are, from all of them. The work is shared by groups
+    of users, about as many as the cube root of their number, with multinomial quotas.
     """
     users, measured = materialize_measured(
         aggregate(scored, ["user_id"], "count(*) AS n", "sum(pow(pred - rating, 2)) AS sse"),
         "user-errors",
         n_users="count(*)",
     )
-    groups = max(1, math.ceil(measured["n_users"] / BOOTSTRAP_GROUP_USERS))
-    draws = (
-        users.selectExpr("*", f"pmod(xxhash64(user_id), {groups}) AS user_group")
-        .groupBy("user_group")
-        .applyInArrow(
-            kernels.user_resampler(resamples, seed),
-            "resample int, n bigint, sse double",
-        )
-    )
+    depth = 2 + measured["n_users"].bit_length() // 3
+    numbered = number_in_order(users, ["user_id"], "position")
+    groups = numbered.withColumn("group", F.expr(f"(position - 1) % {1 << depth}")).groupBy("group")
+    resample = kernels.user_resampler(measured["n_users"], depth, resamples, seed)
+    draws = groups.applyInArrow(resample, "resample int, n bigint, sse double")
     interval = aggregate(draws, ["resample"], "sqrt(sum(sse) / sum(n)) AS rmse").selectExpr(
         f"percentile(rmse, {sql_double((1 - level) / 2)}) AS lo",
         f"percentile(rmse, {sql_double((1 + level) / 2)}) AS hi",

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA
 from halfstar.functions.numbers import sql_double
@@ -12,11 +10,7 @@ from halfstar.functions.text import single_genres
 from halfstar.models.effects import fit_user_effects, group_effect, total_by_movie
 from halfstar.models.solver import conjugate_gradient
 from halfstar.operators.relational import aggregate, per_single_genre, rated
-from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import small_table
-
-# Up to this many genres, the genre-by-genre normal equations are gathered and solved directly.
-MAX_DIRECT_GENRES = 500
+from halfstar.sources.scratch import keeps_only_result, materialize
 
 
 def genre_affinities(train: DataFrame, catalogue: DataFrame, lam: float = LAMBDA) -> DataFrame:
@@ -32,13 +26,14 @@ def genre_affinities(train: DataFrame, catalogue: DataFrame, lam: float = LAMBDA
     return affinities.withColumnRenamed("effect", "affinity")
 
 
+@keeps_only_result
 def fit_genre_weights(
     train: DataFrame, catalogue: DataFrame, lam: float = LAMBDA, tolerance: float = 0.001
 ) -> DataFrame:
     """Ridge regression of the centred rating on its movie's single genres: a ``weight`` for each.
 
     Ratings with the same genre combination have the same features, so the regression runs on one
-    weighted row per combination.
+    weighted row per combination. Every weight is within ``tolerance`` of the exact one.
     """
     if not lam > 0:
         raise ValueError("genre weights have no unique solution unless lam is positive")
@@ -46,26 +41,7 @@ def fit_genre_weights(
     combinations = aggregate(total_by_movie(train, catalogue).movies.table, ["genres"], *sums)
     memberships = materialize(per_single_genre(combinations), "genre-memberships")
     genres = aggregate(memberships, ["genre"], *sums)
-    vocabulary = genres.take(MAX_DIRECT_GENRES + 1)
-    if len(vocabulary) <= MAX_DIRECT_GENRES:
-        return _solve_directly(memberships, sorted(vocabulary), lam)
-    return _solve_iteratively(memberships, genres, lam, tolerance)
-
-
-def _solve_directly(memberships: DataFrame, vocabulary: list, lam: float) -> DataFrame:
-    index = {row.genre: at for at, row in enumerate(vocabulary)}
-    together = memberships.withColumn("other", F.explode(single_genres()))
-    matrix = lam * np.eye(len(index))
-    for genre, other, n in aggregate(together, ["genre", "other"], "sum(n)").collect():
-        matrix[index[genre], index[other]] += n
-    weights = np.linalg.solve(matrix, np.array([row.residual for row in vocabulary]))
-    rows = [(row.genre, row.n, float(weights[index[row.genre]])) for row in vocabulary]
-    return small_table(memberships.sparkSession, rows, "genre string, n bigint, weight double")
 
-
-def _solve_iteratively(
-    memberships: DataFrame, genres: DataFrame, lam: float, tolerance: float
-) -> DataFrame:
     def coupling(vector: DataFrame) -> DataFrame:
         others = "sum(value) OVER (PARTITION BY genres) - value AS others"
         spread = memberships.join(vector, "genre").selectExpr("genre", "n", others)
@@ -77,6 +53,5 @@ def _solve_iteratively(
     solved, outcome = conjugate_gradient(
         system, "genre", coupling, f"sqrt(sum(r * r)) / {strength}", tolerance, max_iterations=1_000
     )
-    if not outcome.converged:
-        raise RuntimeError(f"the genre weights did not converge: {outcome}")
+    outcome.require()
     return solved.selectExpr("genre", "n", "x AS weight")

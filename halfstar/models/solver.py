@@ -22,6 +22,11 @@ class Convergence:
     iterations: int
     error_bound: float
 
+    def require(self) -> None:
+        """Raise unless the fit converged."""
+        if not self.converged:
+            raise RuntimeError(f"the fit did not converge: {self}")
+
 
 def conjugate_gradient(
     system: DataFrame,

@@ -12,7 +12,7 @@ from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import fit_effects, group_effect, total_by_movie
 from halfstar.models.joint import fit_jointly
 from halfstar.operators.relational import rated
-from halfstar.sources.scratch import output_folder, scratch_scope
+from halfstar.sources.scratch import new_output_folder, output_folder, scratch_scope
 from halfstar.sources.tables import (
     RATING_COLUMNS,
     read_movies,
@@ -48,12 +48,7 @@ def regularized_effects(
     Later jobs take the output folder as ``model_dir`` instead of fitting again.
     """
     model = fit_and_store(spark, data_dir, output_folder(spark, output_dir, "model"), lam)
-    mean = [("mu", "all", model.n_train, model.mu)]
-    return (
-        small_table(spark, mean, "term string, label string, n bigint, effect double")
-        .union(model.terms().selectExpr("term", "string(id)", "n", "effect"))
-        .union(model.genres.selectExpr("'genres'", "genres", "n", "b_g"))
-    )
+    return model.labelled_terms()
 
 
 def score_probe_ratings(
@@ -79,11 +74,15 @@ def fit_and_store(
 def joint_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = LAMBDA
 ) -> DataFrame:
-    """Fit movie and user effects jointly to within 0.001, and store how the fit ended."""
+    """Fit movie and user effects jointly to within 0.001, and store how the fit ended.
+
+    A fit that did not converge raises an error after that report is stored.
+    """
+    folder = new_output_folder(spark, output_dir, "joint_effects", "convergence")
     model, outcome = fit_jointly(read_ratings(spark, data_dir), lam)
     schema = "converged boolean, iterations int, error_bound double"
-    folder = output_folder(spark, output_dir, "joint_effects")
     write_table(small_table(spark, [astuple(outcome)], schema), f"{folder}/convergence")
+    outcome.require()
     return model.terms()
 
 

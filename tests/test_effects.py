@@ -1,18 +1,21 @@
 """The additive model on a case worked out by hand, and its relatives against dense algebra."""
 
 import math
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from halfstar.models import evaluation, genres, temporal, tuning
+from halfstar.functions import kernels
+from halfstar.models import evaluation, temporal, tuning
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import fit_effects, fit_effects_grid
 from halfstar.models.joint import fit_jointly
 from halfstar.models.study import plain_model_errors
 from halfstar.plans import diagnostics, diagnostics_sql, effects
 from halfstar.plans.shared_sql import PROBED
-from halfstar.sources.tables import MOVIES_SCHEMA, read_ratings, small_table
+from halfstar.sources.tables import MOVIES_SCHEMA, small_table
 from tests.helpers import assert_same_rows, query, ratings_table, tuples
 
 TRAIN = [(1, 10, 5.0), (1, 20, 4.0), (1, 30, 3.0), (2, 10, 4.0), (2, 30, 1.5)]
@@ -132,16 +135,16 @@ def test_joint_effects_are_within_their_reported_bound(request, spark, tmp_path,
     assert_same_rows(fitted, [(*name, n, x) for name, n, x in exact], outcome.error_bound + 1e-12)
 
 
-def test_a_joint_fit_that_is_cut_short_says_so(spark, small):
-    _, outcome = fit_jointly(read_ratings(spark, small), max_iterations=1)
+def test_a_joint_fit_that_is_cut_short_reports_that_and_fails(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(effects, "fit_jointly", partial(fit_jointly, max_iterations=1))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        effects.joint_effects(spark, small, str(tmp_path))
+    outcome = spark.read.parquet(str(tmp_path / "convergence")).first()
     assert not outcome.converged and outcome.error_bound > 0.001
 
 
-@pytest.mark.parametrize(
-    ("data", "direct_limit"), [("small", 500), ("awkward", 500), ("empty", 500), ("awkward", 2)]
-)
-def test_genre_weights_solve_the_ridge_regression(request, spark, monkeypatch, data, direct_limit):
-    monkeypatch.setattr(genres, "MAX_DIRECT_GENRES", direct_limit)
+@pytest.mark.parametrize("data", ["small", "awkward", "empty"])
+def test_genre_weights_solve_the_ridge_regression(request, spark, data):
     folder = request.getfixturevalue(data)
     sql = "SELECT genres, rating FROM ratings LEFT JOIN movies USING (movie_id)"
     rows = tuples(query(folder, f"{sql} WHERE rating NOT NULL"))
@@ -149,9 +152,20 @@ def test_genre_weights_solve_the_ridge_regression(request, spark, monkeypatch, d
     assert_same_rows(effects.single_genre_weights(spark, folder), exact, 0.001)
 
 
-@pytest.mark.parametrize(("data", "group_users"), [("awkward", 5_000), ("small", 80)])
-def test_the_interval_matches_a_plain_bootstrap(request, spark, monkeypatch, data, group_users):
-    monkeypatch.setattr(evaluation, "BOOTSTRAP_GROUP_USERS", group_users)
+def test_the_groups_of_a_resample_share_one_multinomial_draw():
+    resample = kernels.user_resampler(n_users=21, depth=3, resamples=20_000, seed=1)
+    groups = [range(group, 21, 8) for group in range(8)]
+    users = (pa.table({"user_id": ids, "n": [1] * len(ids), "sse": ids}) for ids in groups)
+    quotas = np.array([resample((pa.scalar(at),), own)["n"] for at, own in enumerate(users)])
+    shares = np.array([len(ids) / 21 for ids in groups])
+    assert set(quotas.sum(axis=0)) == {21}
+    assert quotas.mean(axis=1) == pytest.approx(21 * shares, abs=0.05)
+    covariance = 21 * (np.diag(shares) - np.outer(shares, shares))
+    assert np.cov(quotas) == pytest.approx(covariance, abs=0.1)
+
+
+@pytest.mark.parametrize("data", ["awkward", "small"])
+def test_the_interval_matches_a_plain_bootstrap(request, spark, data):
     folder = request.getfixturevalue(data)
     sql = "SELECT count(*), sum(pow(pred - rating, 2)) FROM fit_scored GROUP BY user_id"
     n, sse = np.array(sorted(tuples(query(folder, f"WITH {PROBED} {sql}")))).T
