@@ -26,22 +26,28 @@ from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import small_table
 from halfstar.sources.versioned import VersionedTable
 
+_LOG_SCHEMA = "event_id long, user_id long, movie_id long, rating double, version int"
+_MOVIES_SCHEMA = "movie_id long, n long, total double"
+_USERS_SCHEMA = "user_id long, n long, excess double, slack double"
+
 
 class RefreshableEffects:
     """A model stored in a folder, as a log of its ratings and totals per movie and per user.
 
-    Each batch becomes one version of the log, then of the movies, then of the users. A run that
-    stops in between is completed by the next, and readers see the last version all three share.
+    Each batch becomes one version of the log, then of the event ids and the movies, and last of the
+    users. A run that stops in between is completed by the next, and readers see the last version
+    that all share. A batch reads only the buckets of its own event ids and its own movies.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lam: float = LAMBDA):
-        def table(name: str, schema: str, *keys: str) -> VersionedTable:
-            return VersionedTable(spark, f"{folder}/{name}", schema, keys)
+        def table(name: str, schema: str, combine=None, key: str | None = None) -> VersionedTable:
+            return VersionedTable(spark, f"{folder}/{name}", schema, combine, key)
 
         self.lam = lam
-        self._log = table("ratings", "event_id long, user_id long, movie_id long, rating double")
-        self._movies = table("movies", "movie_id long, n long, total double", "movie_id")
-        self._users = table("users", "user_id long, n long, excess double, slack double", "user_id")
+        self._log = table("ratings", _LOG_SCHEMA, key="movie_id")
+        self._events = table("events", "event_id long", key="event_id")
+        self._movies = table("movies", _MOVIES_SCHEMA, summed_by("movie_id"), "movie_id")
+        self._users = table("users", _USERS_SCHEMA, summed_by("user_id"))
         settings = table("settings", "lam double")
         if not settings.exists():
             settings.replace(small_table(spark, [(lam,)], settings.schema))
@@ -50,17 +56,21 @@ class RefreshableEffects:
 
     def initialize(self, ratings: DataFrame) -> None:
         """Store the model of a rating history as version 0, unless the folder already has one."""
-        self._log.append(rated(ratings).selectExpr("*", "bigint(NULL) AS event_id"), version=0)
+        history = rated(ratings).selectExpr("*", "bigint(NULL) AS event_id", "0 AS version")
+        self._log.append(history, version=0)
         self._catch_up()
 
+    @scratch_scope()
     def update(self, events: DataFrame) -> None:
         """Add the feed events that have a user, a movie and a rating and were not added before."""
         if not self._log.exists():
             raise RuntimeError("initialize the model with the rating history before updating it")
         self._catch_up()
         usable = events.select("event_id", *PAIR, "rating").dropna().distinct()
-        known = self._log.read().where("event_id IS NOT NULL")
-        self._log.append(usable.join(known, "event_id", "left_anti"))
+        new = usable.join(self._events.read_keys(usable), "event_id", "left_anti")
+        version = self._log.version() + 1
+        batch = materialize(new.selectExpr("*", f"{version} AS version"), "batch")
+        self._log.append(batch, version)
         self._catch_up()
 
     def model(self, version: int | None = None) -> EffectsModel:
@@ -90,16 +100,20 @@ class RefreshableEffects:
     @scratch_scope()
     def _catch_up(self) -> None:
         for version in range(self._users.version() + 1, self._log.version() + 1):
-            batch = self._log.written_at(version)
-            added = batch.selectExpr("movie_id", "1L AS n", "rating AS total")
-            self._movies.merge(added, summed_by("movie_id"), version)
-            self._users.merge(self._user_changes(batch, version), summed_by("user_id"), version)
-
-    def _user_changes(self, batch: DataFrame, version: int) -> DataFrame:
+            batch = self._log.last_folder(version).where(f"version = {version}")
+            counted = batch.selectExpr("movie_id", "1L AS n", "rating AS total")
+            added = materialize(summed_by("movie_id")(counted), "by-movie_id")
+            self._events.append(batch.where("event_id IS NOT NULL"), version)
+            self._movies.append(added, version)
+            self._users.append(self._user_changes(batch, added, version), version)
+
+    def _user_changes(self, batch: DataFrame, added: DataFrame, version: int) -> DataFrame:
         """What the batch adds to its own users, and how its movies shift their earlier raters."""
         lam = sql_double(self.lam)
-        before = self._movies.read(version - 1).toDF("movie_id", "old_n", "old_total")
-        changed = self._movies.written_at(version).join(before, "movie_id", "left")
+        before = self._movies.read_keys(added, version - 1).toDF("movie_id", "old_n", "old_total")
+        changed = added.join(before, "movie_id", "left").selectExpr(
+            *before.columns, "n + nvl(old_n, 0) AS n", "total + nvl(old_total, 0) AS total"
+        )
         terms = changed.selectExpr(
             "movie_id",
             "n",
@@ -112,12 +126,10 @@ class RefreshableEffects:
         own = movies.attach(batch).selectExpr(
             "user_id", "1L AS n", "rating - level AS excess", "slack"
         )
-        if version == 0:
-            return own
-        shifts = movies.attach(self._log.read(version - 1)).selectExpr(
+        shifts = movies.attach(self._log.read_keys(added, version - 1)).selectExpr(
             "user_id", "0L", "old_level - level", "slack - old_slack"
         )
-        return materialize(summed_by("user_id")(own.union(shifts)), "user-changes")
+        return own.union(shifts)
 
 
 def compare_models(old: EffectsModel, new: EffectsModel) -> DataFrame:

@@ -12,12 +12,12 @@ from halfstar.sources.versioned import VersionedTable
 
 def current_ratings_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table of one rating per user and movie; ``event_id`` is null unless it came by feed."""
-    return VersionedTable(spark, path, f"{RATINGS_SCHEMA}, event_id bigint", tuple(PAIR))
+    return VersionedTable(spark, path, f"{RATINGS_SCHEMA}, event_id bigint", newest_per_pair)
 
 
 def catalogue_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table of one title and genre combination per movie."""
-    return VersionedTable(spark, path, MOVIES_SCHEMA, ("movie_id",))
+    return VersionedTable(spark, path, MOVIES_SCHEMA)
 
 
 def newest_per_pair(ratings: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def merge_ratings(table: VersionedTable, changes: DataFrame) -> None:
     """
     event_id = "event_id" if "event_id" in changes.columns else "bigint(NULL) AS event_id"
     usable = changes.dropna(subset=[*PAIR, "rating"]).selectExpr(*RATING_COLUMNS, event_id)
-    table.merge(usable, newest_per_pair)
+    table.append(usable)
 
 
 def merge_catalogue(table: VersionedTable, export: DataFrame) -> DataFrame:
@@ -55,5 +55,5 @@ def merge_catalogue(table: VersionedTable, export: DataFrame) -> DataFrame:
         "movie_id", "coalesce(newer, stored) AS entry", status
     )
     report = materialize(compared.select("movie_id", "entry.*", "status"), "catalogue-changes")
-    table.append(report.where("status IN ('inserted', 'updated')"))
+    table.replace(report)
     return report

@@ -5,26 +5,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.sources import files
 from halfstar.sources.tables import small_table
 
-# A keyed table is written anew in full once this many patches have piled up.
-MAX_PATCHES = 16
+# Every FAN_IN-th version folds the last FAN_IN into one folder, every FAN_IN ** 2-th the last
+# FAN_IN ** 2, and so on. A row is thus rewritten, and a read opens, logarithmically many folders.
+FAN_IN = 16
+# A table with a key cuts each folder into a power of two of buckets, of at most about this size.
+BUCKET_ROWS = 250_000
+MAX_BUCKETS = 1 << 20
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|patch)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"from-(\d+)-buckets-(\d+)-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
+    first: int
     version: int
-    is_full: bool
+    buckets: int
     path: str
 
 
@@ -32,19 +36,22 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A table kept as numbered, write-once folders, for one writer at a time.
 
-    A folder holds either the full table or a patch. A patch replaces all rows of the ``keys`` it
-    contains; without keys it just adds rows. A folder counts only once Spark has marked its write
-    complete, so a stopped job leaves the previous version readable, and nothing is ever
-    overwritten, moved or deleted.
+    A write adds rows without reading the stored ones, so its cost follows its own size. The table
+    is ``combine`` of all rows added, such as their sums per key; combining some of them first must
+    not change that. With an integer ``key``, some keys can be read without reading the others.
 
-    Writers may name the ``version``. Writing a version that the table has already reached does
-    nothing, which makes a replayed streaming batch harmless.
+    A folder counts only once Spark has marked its write complete, so a stopped job leaves the
+    previous version readable, and nothing is ever overwritten, moved or deleted. Writers may name
+    the ``version``. Writing one that the table has already reached does nothing, which makes a
+    replayed streaming batch harmless. Versions are nested by thousands, as in ``000/001/234``, so
+    no listing is longer than that.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    key: str | None = None
 
     def version(self) -> int:
         """The newest complete version, or -1 before the first write."""
@@ -56,84 +63,82 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``; empty before the first write."""
-        return self._assemble(self._live_commits(version))
-
-    def written_at(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        return self._scan(next(self._newest_first(version)))
+        commits = self._live_commits(version)
+        rows = self._scan([commit.path for commit in commits])
+        return self._combined(rows) if len(commits) > 1 else rows
+
+    def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """Like :meth:`read` for the keys that occur in ``wanted``, opening only their buckets."""
+        commits, keys = self._live_commits(version), wanted.select(self.key).distinct()
+        finest = max((commit.buckets for commit in commits), default=1)
+        buckets = [bucket for (bucket,) in keys.select(self._bucket(finest)).distinct().collect()]
+        paths = {f"{one.path}/bucket={at % one.buckets}" for one in commits for at in buckets}
+        rows = self._scan([path for path in paths if files.exists(self.spark, path)])
+        return self._combined(rows.join(keys, self.key, "left_semi"))
+
+    def last_folder(self, version: int) -> DataFrame:
+        """The rows that one version wrote: its own, and any earlier ones that it folded in."""
+        return self._scan([next(self._newest_first(version)).path])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "full", version)
+        self._write(rows, version, whole=True)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``, in place of any stored rows with the same keys."""
-        if self.keys and len(self._live_commits()) > MAX_PATCHES:
-            untouched = self.read().join(rows, list(self.keys), "left_anti")
-            self.replace(untouched.unionByName(rows.select(untouched.columns)), version)
-        else:
-            self._write(rows, "patch", version)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> None:
-        """Replace the rows of each changed key by ``combine`` of them and their changes.
-
-        Only the changed keys are regrouped and written.
-        """
-        if self.exists():
-            changed = changes.select(*self.keys).distinct()
-            changes = self.read().join(changed, list(self.keys), "left_semi").unionByName(changes)
-        self.append(combine(changes), version)
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        """Add ``rows`` to the table."""
+        self._write(rows, version, whole=False)
+
+    def _write(self, rows: DataFrame, version: int | None, whole: bool) -> None:
         current = self.version()
         version = current + 1 if version is None else version
-        if version > current:
-            writer = rows.select(self._columns).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-                f"{self.path}/{version:010d}-{kind}-{uuid4().hex}"
-            )
-
-    def _newest_first(self, up_to: int | None = None) -> Iterator[_Commit]:
-        for name in files.names_descending(self.spark, self.path):
-            match = _FOLDER_NAME.fullmatch(name)
-            wanted = match and (up_to is None or int(match[1]) <= up_to)
-            if wanted and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield _Commit(int(match[1]), match[2] == "full", f"{self.path}/{name}")
-
-    def _live_commits(self, up_to: int | None = None) -> list[_Commit]:
-        """The newest full folder and the patches after it, oldest first."""
-        commits: dict[int, _Commit] = {}
-        for commit in self._newest_first(up_to):
-            if commits.setdefault(commit.version, commit).is_full:
-                break
-        return sorted(commits.values())
-
-    def _assemble(self, commits: list[_Commit]) -> DataFrame:
-        if not self.keys or len(commits) < 2:
-            return self._scan(*commits)
-        keys = list(self.keys)
-        base, *patches = commits
-        untouched = self._scan(base).join(self._scan(*patches), keys, "left_anti")
-        return untouched.unionByName(self._newest_rows(patches)).select(self._columns)
-
-    def _newest_rows(self, patches: list[_Commit]) -> DataFrame:
-        if len(patches) == 1:
-            return self._scan(*patches)
-        tagged = [self._scan(one).withColumn("_version", F.lit(one.version)) for one in patches]
-        recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        ranked = reduce(DataFrame.union, tagged).withColumn("_recency", recency)
-        return ranked.where("_recency = 1").drop("_version", "_recency")
-
-    @cached_property
+        if version <= current:
+            return
+        first, span, rows = 0, 1, rows.select(self._columns)
+        if not whole:
+            while (version + 1) % (span * FAN_IN) == 0:
+                span *= FAN_IN
+            folded = self._live_commits(since=version + 1 - span)
+            first = folded[-1].first if folded else current + 1
+            rows = rows.union(self._scan([commit.path for commit in folded]))
+        buckets, writer = 1, self._combined(rows).write
+        if self.key is not None:
+            buckets = min(1 << (rows.count() // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
+            dealt = self._combined(rows).select("*", self._bucket(buckets))
+            writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket")
+        name = f"{version:011,d}/from-{first}-buckets-{buckets}-{uuid4().hex}".replace(",", "/")
+        writer.option(files.MARK_COMPLETE, True).parquet(f"{self.path}/{name}")
+
+    def _live_commits(self, up_to: int | None = None, since: int = 0) -> list[_Commit]:
+        """The folders that together hold the versions from ``since`` to ``up_to``, newest first."""
+        commits = []
+        while (commit := next(self._newest_first(up_to), None)) and commit.version >= since:
+            commits.append(commit)
+            up_to = commit.first - 1
+        return commits
+
+    def _newest_first(self, up_to: int | None = None, digits: tuple = ()) -> Iterator[_Commit]:
+        """The complete folders whose version starts with ``digits``, listed as needed."""
+        lowest, folder = int("".join(digits).ljust(9, "0")), "/".join((self.path, *digits))
+        if up_to is not None and lowest > up_to:
+            return
+        for name in files.names_descending(self.spark, folder):
+            if name.isdigit():
+                yield from self._newest_first(up_to, (*digits, name))
+            elif match := _FOLDER_NAME.fullmatch(name):
+                if files.is_complete(self.spark, f"{folder}/{name}"):
+                    yield _Commit(int(match[1]), lowest, int(match[2]), f"{folder}/{name}")
+
+    @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _scan(self, *commits: _Commit) -> DataFrame:
-        if not commits:
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("long")), buckets).alias("bucket")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return (self.combine(rows) if self.combine else rows).select(self._columns)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA, TARGET_RMSE
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
+from halfstar.functions.kernels import newest_in_batches
 from halfstar.functions.numbers import on_scale, sql_double, squared_error
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import shrunk
-from halfstar.operators.merge import current_ratings_table, newest_per_pair
 from halfstar.operators.relational import PAIR, aggregate, enrich, summed_by
 from halfstar.operators.sessions import SESSIONS_SCHEMA, SESSION_GAP, fragments, stitch
 from halfstar.session import in_parallel
-from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.sources.scratch import materialize_measured
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.streaming.feed import FeedConsumer
 
@@ -58,7 +58,7 @@ class DailyRatings(FeedConsumer):
         super().__init__(spark, folder)
         totals = "rating_day date, n bigint, n_users bigint, total double, n_late bigint"
         self.late_after = late_after
-        self.days = self.table("days", totals, "rating_day")
+        self.days = self.table("days", totals, summed_by("rating_day"))
         self.late_events = self.table("late_events", FEED_SCHEMA)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class DailyRatings(FeedConsumer):
         )
         in_parallel(
             self.spark,
-            partial(self.days.merge, totals, summed_by("rating_day"), version),
+            partial(self.days.append, totals, version),
             partial(self.late_events.append, batch.where("kind = 'late'"), version),
         )
 
@@ -102,7 +102,7 @@ class ErrorMonitor(FeedConsumer):
         totals = "received_day date, n_scored bigint, n_skipped bigint, sse double"
         self.model = model
         self.target = target
-        self.days = self.table("days", totals, "received_day")
+        self.days = self.table("days", totals, summed_by("received_day"))
 
     def process(self, batch: DataFrame, version: int) -> None:
         totals = aggregate(
@@ -112,7 +112,7 @@ class ErrorMonitor(FeedConsumer):
             "count(*) - count(error) AS n_skipped",
             "sum(error) AS sse",
         )
-        self.days.merge(totals, summed_by("received_day"), version)
+        self.days.append(totals, version)
 
     def result(self) -> DataFrame:
         rmse = "sqrt(try_divide(sse, n_scored))"
@@ -123,18 +123,21 @@ class ErrorMonitor(FeedConsumer):
 
 
 class RatingSessions(FeedConsumer):
-    """Keeps each user's sittings. A late event may extend a stored sitting or join two."""
+    """Keeps each user's sittings. A late event may extend a stored sitting or join two.
+
+    A batch stores its own sittings, and the table joins those that meet, so no batch reads history.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = self.table("sessions", SESSIONS_SCHEMA, "user_id")
+        self.sessions = self.table("sessions", SESSIONS_SCHEMA, partial(stitch, gap=gap))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return super().prepare(feed.dropna())
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.sessions.merge(fragments(batch, self.gap), partial(stitch, gap=self.gap), version)
+        self.sessions.append(fragments(batch, self.gap), version)
 
     def result(self) -> DataFrame:
         return self.sessions.read().selectExpr(
@@ -145,41 +148,41 @@ class RatingSessions(FeedConsumer):
 class LiveMovieEffects(FeedConsumer):
     """Keeps each movie's count, mean and effect over the users' current ratings.
 
-    The newest rating of a pair replaces the earlier one, so a redelivery changes nothing and the
-    stream itself needs no state.
+    The newest rating of a pair replaces the earlier one. Spark's keyed state holds each pair's
+    ratings with the batch that brought them, so a batch looks up only its own pairs and stores only
+    how it changes its movies. The mean enters when the table is read, since it moves every effect.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, lam: float = LAMBDA):
         super().__init__(spark, folder)
-        figures = "movie_id bigint, n bigint, total double, mean_rating double, b_i double"
+        totals = "movie_id bigint, n bigint, total double"
         self.lam = lam
-        self.current = current_ratings_table(spark, f"{folder}/current_ratings")
-        self.movies = self.table("movies", figures)
+        self.movies = self.table("movies", totals, summed_by("movie_id"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.dropna().drop("received_at")
+        """For each pair of the batch, its rating ``before`` the batch, if any, and ``after`` it."""
+        events = feed.dropna().drop("received_at")
+        # A flood of events for one pair thus adds little to its state.
+        newest = events.mapInArrow(newest_in_batches, events.schema)
+        # In a stream the current time is the batch's, and it is the same when a batch is replayed.
+        now = "current_timestamp() AS batch"
+        given = "collect_set(struct(rated_ts, event_id, rating, batch)) AS given"
+        pairs = aggregate(newest.selectExpr("*", now), PAIR, given).selectExpr("*", now)
+        return pairs.selectExpr(
+            "movie_id",
+            "array_max(filter(given, one -> one.batch != batch)).rating AS before",
+            "array_max(given).rating AS after",
+        )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        # Both tables are read as they were before this batch, in case a stopped run wrote one.
-        before = self.current.read(version - 1).join(batch.select(PAIR).distinct(), PAIR, "semi")
-        before = materialize(before, "replaced")
-        after = materialize(newest_per_pair(before.unionByName(batch)), "current")
-        changes = (
-            self.movies.read(version - 1)
-            .select("movie_id", "n", "total")
-            .union(after.selectExpr("movie_id", "1L", "rating"))
-            .union(before.selectExpr("movie_id", "-1L", "-rating"))
-        )
+        changes = "if(before IS NULL, 1L, 0L) AS n", "after - nvl(before, 0) AS total"
+        self.movies.append(batch.selectExpr("movie_id", *changes), version)
+
+    def result(self) -> DataFrame:
         totals, measured = materialize_measured(
-            summed_by("movie_id")(changes), "by-movie_id", mu="sum(total) / sum(n)"
+            self.movies.read(), "by-movie_id", mu="sum(total) / sum(n)"
         )
         b_i = shrunk(f"total - n * {sql_double(measured['mu'])}", self.lam)
-        figures = totals.selectExpr("*", "total / n AS mean_rating", f"{b_i} AS b_i")
-        in_parallel(
-            self.spark,
-            partial(self.movies.replace, figures, version),
-            partial(self.current.append, after, version),
-        )
-
-    def result(self) -> DataFrame:
-        return self.movies.read().drop("total")
+        return totals.selectExpr("movie_id", "n", "total / n AS mean_rating", f"{b_i} AS b_i")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +28,15 @@ _STATE_SETTINGS = {
 
 
 def stream_feed(
-    spark: SparkSession,
-    data_dir: str,
-    bytes_per_batch: int = BYTES_PER_BATCH,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The feed of an input folder as a stream; files added to it later are picked up.
 
-    By default an event counts however late it comes, so its id is remembered for good. A site that
-    knows nothing arrives more than a ``horizon`` (say ``"30 days"``) after its ``received_at`` can
-    name it to bound that state; consumers that deduplicate then ignore anything older.
+    An event counts however late it comes, so the stream has no watermark.
     """
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
     # The braces make the path a pattern, which may match a single file as well as a folder.
-    feed = reader.parquet(f"{data_dir}/{{rating_feed.parquet}}")
-    return feed.withWatermark("received_at", horizon) if horizon else feed
+    return reader.parquet(f"{data_dir}/{{rating_feed.parquet}}")
 
 
 class FeedConsumer(ABC):
@@ -53,13 +47,15 @@ class FeedConsumer(ABC):
     batch boundaries. Since the checkpoint numbers the batches, a fresh start needs a new folder.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job. By default it drops redelivered events."""
-        return feed.dropDuplicates(["event_id", "received_at"])
+        return feed.dropDuplicates(["event_id"])
 
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:
@@ -74,16 +70,19 @@ class FeedConsumer(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(feed).writeStream.trigger(**trigger).foreachBatch(self._handle)
         with _state_on_disk(self.spark):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+            checkpoint = f"{self.folder}/checkpoint"
+            return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return :meth:`result`."""
         self.start(feed, every=None).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, *keys: str) -> VersionedTable:
+    def table(
+        self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, combine)
 
     def _handle(self, batch: DataFrame, version: int) -> None:
         # Storing the batch runs the stateful operators once, and hands it to the ordinary session,

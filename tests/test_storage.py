@@ -10,7 +10,7 @@ import pytest
 
 from halfstar.operators.relational import summed_by
 from halfstar.session import in_parallel
-from halfstar.sources import scratch, versioned
+from halfstar.sources import files, scratch, versioned
 from halfstar.sources.tables import small_table, write_table
 from halfstar.sources.versioned import VersionedTable
 from tests.helpers import assert_same_rows
@@ -66,25 +66,26 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "table"), "key long, n long", ("key",))
+    return VersionedTable(spark, str(tmp_path), "key long, n long", summed_by("key"), "key")
 
 
 def rows(table, *values):
     return small_table(table.spark, values, table.schema)
 
 
-def test_patches_replace_all_rows_of_their_keys(table):
+def test_added_rows_are_combined_and_a_replacement_starts_anew(table):
     assert not table.exists() and table.read().count() == 0
-    table.replace(rows(table, (1, 1), (1, 2), (2, 3), (3, 4)))
-    table.append(rows(table, (1, 5), (2, 6), (2, 7)))
-    table.append(rows(table, (1, 8), (1, 9), (4, 0)))
-    assert_same_rows(table.read(), [(1, 8), (1, 9), (2, 6), (2, 7), (3, 4), (4, 0)])
-    assert_same_rows(table.read(version=1), [(1, 5), (2, 6), (2, 7), (3, 4)])
+    table.replace(rows(table, (1, 1), (1, 2), (2, 3)))
+    table.append(rows(table, (1, 5), (3, 6), (3, 7)))
+    table.replace(rows(table, (4, 0)))
+    table.append(rows(table, (4, 1), (5, 1)))
+    assert_same_rows(table.read(), [(4, 1), (5, 1)])
+    assert_same_rows(table.read(version=1), [(1, 8), (2, 3), (3, 13)])
 
 
 def test_a_version_is_applied_once(table):
     for version in (0, 1, 1, 0):
-        table.merge(rows(table, (1, 10)), summed_by("key"), version)
+        table.append(rows(table, (1, 10)), version)
     assert_same_rows(table.read(), [(1, 20)])
 
 
@@ -93,17 +94,31 @@ def test_a_failed_write_leaves_the_table_readable_and_can_be_retried(table):
     failing = table.spark.range(4).selectExpr("id AS key", "if(id = 3, raise_error('lost'), id) n")
     with pytest.raises(Exception, match="lost"):
         table.append(failing)
-    half_written = Path(table.path) / "0000000001-patch-ff"
+    half_written = Path(table.path) / "000/000/001/from-1-buckets-1-ff"
     rows(table, (1, 99)).write.parquet(str(half_written))
     (half_written / "_SUCCESS").unlink()
     assert_same_rows(table.read(), [(1, 1)])
-    table.merge(rows(table, (1, 2)), summed_by("key"))
+    table.append(rows(table, (1, 2)))
     assert_same_rows(table.read(), [(1, 3)])
 
 
-def test_piled_up_patches_are_folded_into_a_full_version(table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PATCHES", 2)
-    for key in range(4):
-        table.merge(rows(table, (key, 1), (9, 1)), summed_by("key"))
-    assert_same_rows(table.read(), [(0, 1), (1, 1), (2, 1), (3, 1), (9, 4)])
-    assert all("3-full-" in path for path in table.read().inputFiles())
+def test_versions_are_folded_by_powers_and_keys_read_by_bucket(table, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
+    monkeypatch.setattr(versioned, "BUCKET_ROWS", 2)
+    for key in range(7):
+        table.append(rows(table, (key, 1), (9, 1)))
+    assert_same_rows(table.read(), [*((key, 1) for key in range(7)), (9, 7)])
+    assert {path.split("/")[-4] for path in table.read().inputFiles()} == {"003", "005", "006"}
+    some = table.read_keys(rows(table, (9, 0), (9, 0)))
+    assert_same_rows(some, [(9, 7)])
+    assert len(some.inputFiles()) < len(table.read().inputFiles())
+
+
+def test_no_listing_grows_with_the_number_of_versions(table, monkeypatch):
+    for version in (7, 1_007, 2_007, 5_000_007, 5_000_008):
+        table.append(rows(table, (1, 1)), version)
+    assert_same_rows(table.read(version=4_000), [(1, 3)])
+    listed, names = [], files.names_descending
+    monkeypatch.setattr(files, "names_descending", lambda *at: listed.append(at) or names(*at))
+    assert table.version() == 5_000_008
+    assert len(listed) == 4

@@ -1,7 +1,7 @@
 """The feed jobs give the same result for any batching, redelivery or stop."""
 
 import random
-from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.models.incremental import RefreshableEffects
 from halfstar.plans import updates, updates_sql
-from halfstar.sources.tables import read_feed
+from halfstar.sources import versioned
+from halfstar.sources.tables import FEED_SCHEMA, read_feed, small_table
 from halfstar.sources.versioned import VersionedTable
 from halfstar.streaming import consumers
 from halfstar.streaming.feed import stream_feed
 from tests import datasets
-from tests.helpers import assert_same_rows, query
+from tests.helpers import assert_same_rows, query, ratings_table, spark_work
 
 JOBS = {
     updates.upsert_ratings: updates_sql.CURRENT_RATINGS,
@@ -52,9 +53,9 @@ def stop_after_one_write(patch):
     """Let one table write complete, and fail there, as a job killed between two writes would."""
     write, calls = VersionedTable._write, count()
 
-    def write_once(*arguments):
+    def write_once(*arguments, **options):
         if next(calls) == 0:
-            write(*arguments)
+            write(*arguments, **options)
         raise InterruptedError("stopped")
 
     patch.setattr(VersionedTable, "_write", write_once)
@@ -102,16 +103,31 @@ def test_late_events_reach_the_side_output_once(spark, site):
     assert_same_rows(job.late_events.read(), query(site.data_dir, late))
 
 
-@pytest.mark.parametrize(("horizon", "n_forgotten"), [(None, 0), ("1 day", 1)])
-def test_event_ids_are_forgotten_only_beyond_a_horizon(spark, site, horizon, n_forgotten):
-    old = site.events[0][-1]
-    site.deliver([(1, 7, 1, 1.0, 0, old), (2, 7, 2, 2.0, 0, old + timedelta(days=9))] * 2)
-    job = consumers.RatingSessions(spark, site.output_dir)
-    running = job.start(stream_feed(spark, site.data_dir, horizon=horizon), every=None)
-    running.awaitTermination()
-    states = [batch.stateOperators[0] for batch in running.recentProgress]
-    assert sum(state.numRowsRemoved for state in states) == n_forgotten
-    assert_same_rows(job.result(), [(7, 0, 0, 2, 1.5)])
+@pytest.mark.parametrize("job", ["sessions", "live effects", "refreshed effects"])
+def test_a_batch_reads_no_more_after_a_longer_history(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(versioned, "BUCKET_ROWS", 100)
+
+    def rows_read_by_last_batch(n_earlier):
+        site = Site(tmp_path / str(n_earlier))
+        *history, new = [(n, n, n // 4, 3.0, n, site.events[0][-1]) for n in range(n_earlier + 2)]
+        site.deliver(history)
+        if job == "refreshed effects":
+            effects = RefreshableEffects(spark, site.output_dir)
+            effects.initialize(ratings_table(spark, []))
+            effects.update(read_feed(spark, site.data_dir))
+            step = partial(effects.update, small_table(spark, [new], FEED_SCHEMA))
+        else:
+            kind = consumers.RatingSessions if job == "sessions" else consumers.LiveMovieEffects
+
+            def step():
+                feed = stream_feed(spark, site.data_dir)
+                kind(spark, site.output_dir).start(feed, every=None).awaitTermination()
+
+            step()
+            site.deliver([new])
+        return spark_work(spark, step)[1]
+
+    assert 0 < rows_read_by_last_batch(6_000) <= 1.5 * rows_read_by_last_batch(375)
 
 
 def test_only_sound_events_are_accepted(spark, site):
