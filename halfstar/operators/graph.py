@@ -6,86 +6,86 @@ and limits the loss of an executor to one iteration's work.
 
 from __future__ import annotations
 
-from itertools import count, permutations
+from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup, broadcast_if_small, find_hot_keys, store_lookup
-from halfstar.operators.relational import PAIR, SIDES, aggregate, rated, union_all
-from halfstar.sources.scratch import materialize, materialize_measured, release
-from halfstar.sources.tables import small_table
+from halfstar.functions.kernels import local_peeler
+from halfstar.operators.components import EDGES_AT_ONCE, label_nodes
+from halfstar.operators.lookup import Lookup, lookup_for, store_lookup, store_lookup_measured
+from halfstar.operators.relational import PAIR, SIDES, aggregate, rated, union_labelled
+from halfstar.sources.scratch import keeps_only_result, materialize, materialize_measured, release
 
-# Once contraction has left no more edges than this, they are joined up in one last step.
-FINAL_EDGES = 5_000
-# When peeling has gone on for this many iterations, whole chains of members are removed at once.
-CHAINS_EVERY = 6
+# When a cascade has run for this many iterations, the members it can reach are laid side by side.
+REGROUP_AFTER = 6
 
+_FRAGILE = [*PAIR, "user_spare", "movie_spare", "area"]
 
+
+@keeps_only_result
 def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of users and movies in which each has at least ``k`` links to the others.
 
-    Members with too few links are removed until there are none. Only the table of link counts is
-    rewritten, and only the links of the members just removed are counted.
+    Members with too few links are removed until there are none. Only a link with a fragile end, one
+    of fewer than ``3 k`` links, is likely to go. Those are peeled on their own, and then all that
+    is left is counted again, in case a well-linked member has lost most of its neighbours.
     """
-    links = materialize(rated(ratings).select(PAIR).distinct(), "links")
-    members, measured = _recount([_ends(links, side, 1) for side in SIDES], k)
-    hot_keys = {
-        side: find_hot_keys(_of_side(members, side), key, measured["links"], measured["largest"])
-        for side, key in SIDES.items()
-    }
-
-    def touching(rows: DataFrame, side: str, which: str) -> DataFrame:
-        """The links whose member on one side is ``weak`` (below k) or ``tight`` (at most k)."""
-        most = k - 1 if which == "weak" else k
-        ids = _of_side(members, side).where(f"n <= {most}").select(SIDES[side])
-        ids = broadcast_if_small(ids, measured[which])
-        return Lookup(ids, SIDES[side], hot_keys[side]).attach(rows)
-
-    for iteration in count(1):
-        if not measured["weak"]:
+    parts = [materialize(rated(ratings).select(PAIR).distinct(), "links")]
+    links = parts[0]
+    while True:
+        members, n_weak = {}, 0
+        for side, key in SIDES.items():
+            counts = aggregate(links, [key], "count(*) AS n")
+            members[side], measured = store_lookup_measured(counts, key, weak=f"count_if(n < {k})")
+            n_weak += measured["weak"]
+        if not n_weak:
             break
-        if iteration % CHAINS_EVERY:
-            lost = (_ends(touching(links, a, "weak"), b, -1) for a, b in permutations(SIDES))
-            changes = [members.where(f"n >= {k}"), *lost]
-        else:
-            tight_links = touching(touching(links, "user", "tight"), "movie", "tight")
-            changes = [members, _doomed(materialize(tight_links, "links"), members, k)]
-        previous, (members, measured) = members, _recount(changes, k)
-        release(previous)
-    release(links)
-    return members.withColumnRenamed("n", "n_links")
-
-
-def _recount(changes: list[DataFrame], k: int) -> tuple[DataFrame, dict]:
-    return materialize_measured(
-        aggregate(union_all(changes), ["side", "id"], "sum(n) AS n").where("n > 0"),
-        "members",
-        weak=f"count_if(n < {k})",
-        tight=f"count_if(n <= {k})",
-        links="sum(n) div 2",
-        largest="max(n)",
-    )
-
-
-def _doomed(tight_links: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Take one link from each member that is sure to lose one.
-
-    A member with exactly ``k`` links goes as soon as any neighbour does. So if a connected group of
-    members without a link to spare holds one that is already too weak, the whole group goes.
+        for side, counts in members.items():
+            links = counts.select(f"n - {k} AS {side}_spare").attach(links)
+        is_fragile = F.expr(f"least(user_spare, movie_spare) < {2 * k}")
+        marked = links.withColumn("fragile", is_fragile).sortWithinPartitions("fragile")
+        marked = materialize(marked, "links")
+        release(*parts)
+        parts = [marked, _peel(marked.where("fragile"), members, 2 * k)]
+        links = marked.where("NOT fragile").select(PAIR).union(parts[1].select(PAIR))
+    sides = {side: counts.table.toDF("id", "n_links") for side, counts in members.items()}
+    return union_labelled("side", sides)
+
+
+def _peel(links: DataFrame, members: dict[str, Lookup], slack: int) -> DataFrame:
+    """Store the links that stay when every member without a link to spare has gone.
+
+    Each task follows cascades as far as its own links lead. The losses that it could not see are
+    then added up, and the next iteration works on the survivors alone.
     """
-    grouped = _components(tight_links).join(members, ["side", "id"])
-    grouped = materialize(grouped, "chains")
-    failing = grouped.where(f"n < {k}").select("component")
-    doomed = grouped.where(f"n = {k}").join(failing, "component", "left_semi")
-    return doomed.selectExpr("side", "id", "-1L AS n")
-
-
-def _of_side(members: DataFrame, side: str) -> DataFrame:
-    return members.where(f"side = '{side}'").withColumnRenamed("id", SIDES[side])
+    links, stored = links.withColumn("area", F.lit(0).cast("long")), []
+    for iteration in count(1):
+        if iteration == REGROUP_AFTER:
+            links = _with_areas(links, slack)
+        nearby = links.select(_FRAGILE).repartitionByRange("area", *PAIR)
+        nearby = nearby.sortWithinPartitions("area", *PAIR)
+        schema = f"{nearby.schema.toDDL()}, gone boolean"
+        peeled = nearby.mapInArrow(local_peeler(EDGES_AT_ONCE), schema)
+        peeled, measured = materialize_measured(peeled, "links", n_gone="count_if(gone)")
+        release(*stored)
+        if not measured["n_gone"]:
+            break
+        links, stored = peeled.where("NOT gone"), [peeled]
+        for side, key in SIDES.items():
+            losses = aggregate(peeled.where("gone"), [key], "count(*) AS lost")
+            spare = F.expr(f"{side}_spare - nvl(lost, 0)")
+            told = members[side].with_table(losses).attach(links, "left")
+            links = told.withColumn(f"{side}_spare", spare).drop("lost")
+    return peeled
 
 
-def _ends(links: DataFrame, side: str, n: int) -> DataFrame:
-    return links.selectExpr(f"'{side}' AS side", f"{SIDES[side]} AS id", f"{n}L AS n")
+def _with_areas(links: DataFrame, slack: int) -> DataFrame:
+    """Name each link's ``area``: its user's component among the links between fragile members."""
+    threads = _components(links.where(f"greatest(user_spare, movie_spare) < {slack}").select(PAIR))
+    areas = threads.where("side = 'user'").selectExpr("id AS user_id", "component AS area")
+    placed = lookup_for(links, areas, "user_id").attach(links.drop("area"), "left")
+    return placed.fillna({"area": 0})
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
@@ -93,6 +93,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return _components(rated(ratings).select(PAIR))
 
 
+@keeps_only_result
 def _components(links: DataFrame) -> DataFrame:
     """Replace each user by edges from their lowest movie to their others, and label the movies."""
     by_user = aggregate(links, ["user_id"], "count(*) AS n", "min(movie_id) AS anchor")
@@ -102,7 +103,7 @@ def _components(links: DataFrame) -> DataFrame:
 
     anchored = users.table.selectExpr("anchor AS node", "1L AS n_users")
     weights = anchored.union(edges.selectExpr("b", "0L"))
-    by_movie = aggregate(weights, ["node"], "sum(n_users) AS n").join(_label_nodes(edges), "node")
+    by_movie = aggregate(weights, ["node"], "sum(n_users) AS n").join(label_nodes(edges), "node")
     movies = store_lookup(by_movie, "node")
     components = store_lookup(
         aggregate(
@@ -121,46 +122,3 @@ def _components(links: DataFrame) -> DataFrame:
         .union(movies.table.selectExpr("'movie'", "node", "label"))
     )
     return components.attach(members).select("side", "id", "component", "n_users", "n_movies")
-
-
-def _label_nodes(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` that exactly the nodes connected to it share.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
-    neighbour, or itself, with the lowest hash. The graph shrinks by a constant factor at each
-    level whatever its shape, so even a long chain needs only logarithmically many.
-    """
-    levels = []
-    for level in count():
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        own, lowest = f"xxhash64({level}, node)", f"xxhash64({level}, other)"
-        label = f"if(min({lowest}) < {own}, min_by(other, {lowest}), node) AS label"
-        merged = store_lookup(aggregate(ends, ["node"], "count(*) AS n", label), "node")
-        merged = merged.select("label")
-        levels.append(merged.table)
-        half = merged.attach(edges.selectExpr("a AS node", "b"))
-        both = merged.attach(half.selectExpr("label AS a", "b AS node")).where("a != label")
-        contracted = both.selectExpr("least(a, label) AS a", "greatest(a, label) AS b").distinct()
-        edges, measured = materialize_measured(contracted, "edges", n_edges="count(*)")
-        if measured["n_edges"] <= FINAL_EDGES:
-            break
-    labels = small_table(edges.sparkSession, _union_find(edges.collect()), "node long, label long")
-    for earlier in reversed(levels):
-        later = labels.selectExpr("node AS label", "label AS last")
-        labels = earlier.join(later, "label", "left")
-        labels = labels.selectExpr("node", "coalesce(last, label) AS label")
-    return labels
-
-
-def _union_find(edges: list[Row]) -> list[tuple[int, int]]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for a, b in edges:
-        parents[root(a)] = root(b)
-    return [(node, root(node)) for node in parents]

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED
 from halfstar.functions.numbers import sql_double
-from halfstar.operators.lookup import store_lookup, store_lookup_measured
+from halfstar.operators.lookup import Lookup, lookup_for, store_lookup, store_lookup_measured
 from halfstar.operators.relational import PAIR, aggregate, rated
 from halfstar.operators.tiling import spread, tiled_self_join
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import keeps_only_result, materialize
 
 # A bucket with more users than this is crowded. It is also how many a task pairs with as many.
 TILE_USERS = 100
@@ -33,6 +33,8 @@ TILE_USERS = 100
 HASHES_PER_BLOCK = 48
 # Two sets are intersected in pieces of about this many movies.
 PIECE_MOVIES = 4_096
+# Movies of about equal popularity are hashed into this many grades of rarity.
+GRADES_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,13 @@ class _Banding:
     max_differing_bits: int
 
     @classmethod
-    def choose(cls, n_users: int, threshold: float, miss_rate: float) -> _Banding:
+    def choose(cls, threshold: float, miss_rate: float) -> _Banding:
         """Spend nine tenths of the miss rate on the bands, and the rest on comparing bits.
 
-        Unrelated users agree on fewer than one hash in ten, so one more hash per band for every
-        tenfold of users keeps the false candidates per user from growing.
+        A band is as wide as makes a pair at the threshold share about one band in eight. The data
+        has no say, so the hashes per rating are the same for any number of users.
         """
-        width = max(3, math.ceil(math.log10(max(n_users, 1))))
+        width = min(max(round(math.log(1 / 8, threshold)), 1), HASHES_PER_BLOCK)
         bands = HASHES_PER_BLOCK // width
         blocks = math.ceil(math.log(0.9 * miss_rate) / math.log1p(-(threshold**width)) / bands)
         bits, differ = blocks * bands * width, (1 - threshold) / 2
@@ -59,6 +61,7 @@ class _Banding:
         return cls(width, bands, blocks, math.ceil(differing.inv_cdf(1 - 0.1 * miss_rate)))
 
 
+@keeps_only_result
 def similar_users(
     ratings: DataFrame,
     min_movies: int = 20,
@@ -76,19 +79,17 @@ def similar_users(
     links = materialize(rated(ratings).select(PAIR).distinct(), "links")
     fingerprint = "struct(bit_xor(xxhash64(1, movie_id)), bit_xor(xxhash64(2, movie_id)))"
     by_user = aggregate(links, ["user_id"], "count(*) AS n", f"{fingerprint} AS fingerprint")
-    users, measured = store_lookup_measured(
-        by_user.where(f"n >= {min_movies}"), "user_id", n_users="count(*)"
-    )
+    users = store_lookup(by_user.where(f"n >= {min_movies}"), "user_id")
     same_set = ["fingerprint", "n"]
     sets = aggregate(users.table, same_set, "min(user_id) AS lead", "count(*) AS copies")
     members = materialize(users.table.join(sets, same_set).drop("fingerprint"), "sets")
     lead_links = users.with_table(members.where("user_id = lead")).select("n").attach(links)
 
-    banding = _Banding.choose(measured["n_users"], threshold, miss_rate)
+    banding = _Banding.choose(threshold, miss_rate)
     signatures = _signatures(users.lay_out(lead_links), banding, seed)
-    shared = _shared_buckets(signatures, lead_links, threshold)
+    shared = _shared_buckets(signatures, lead_links, users, threshold)
     candidates = _candidates(shared.join(signatures.drop("buckets"), "user_id"), banding, threshold)
-    return _with_identical_accounts(_verify(candidates, links, threshold), members)
+    return _with_identical_accounts(_verify(candidates, links, users, threshold), members)
 
 
 def _signatures(links: DataFrame, banding: _Banding, seed: int) -> DataFrame:
@@ -122,7 +123,9 @@ def _signatures(links: DataFrame, banding: _Banding, seed: int) -> DataFrame:
     return materialize(per_user, "signatures")
 
 
-def _shared_buckets(signatures: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+def _shared_buckets(
+    signatures: DataFrame, links: DataFrame, users: Lookup, threshold: float
+) -> DataFrame:
     """``bucket``, ``user_id`` and ``size`` of the buckets with several users, crowds divided."""
     buckets = signatures.selectExpr("user_id", "explode(buckets) AS bucket")
     sizes = aggregate(buckets, ["bucket"], "count(*) AS n").where("n > 1")
@@ -131,36 +134,47 @@ def _shared_buckets(signatures: DataFrame, links: DataFrame, threshold: float) -
     if not measured["crowds"]:
         return shared
     crowds = materialize(shared.where(f"size > {TILE_USERS}"), "crowds")
-    return shared.where(f"size <= {TILE_USERS}").union(_divide(crowds, links, threshold))
+    return shared.where(f"size <= {TILE_USERS}").union(_divide(crowds, links, users, threshold))
 
 
-def _divide(crowds: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+def _divide(crowds: DataFrame, links: DataFrame, users: Lookup, threshold: float) -> DataFrame:
     """Give a crowd one bucket per rare movie, unless it is so alike that this makes more pairs."""
     by_movie = ["bucket", "movie_id"]
-    members = crowds.join(_rare_movies(links, crowds, threshold), "user_id")
+    members = _rare_movies(links, crowds, users, threshold).selectExpr("*", "inline(crowds)")
     parts = aggregate(members, [*by_movie, "size"], "count(*) AS part", "any(very_rare) AS useful")
-    fewer_pairs = "sum(pow(part, 2)) OVER (PARTITION BY bucket) < pow(size, 2) AS fewer_pairs"
-    parts = materialize(parts.where("part > 1 AND useful").selectExpr("*", fewer_pairs), "parts")
-    divided = members.join(parts.where("fewer_pairs"), by_movie)
-    whole = crowds.join(parts.where("NOT fewer_pairs"), "bucket", "left_semi")
+    parts = materialize(parts.where("part > 1 AND useful"), "parts")
+    fewer_pairs = "sum(pow(part, 2)) < pow(max(size), 2) AS fewer_pairs"
+    choices = aggregate(parts, ["bucket"], "count(*) + max(size) AS n", fewer_pairs)
+    choices = store_lookup(choices, "bucket").select("fewer_pairs")
+    divided = members.join(choices.attach(parts).where("fewer_pairs"), by_movie)
+    whole = choices.attach(crowds).where("NOT fewer_pairs").select(crowds.columns)
     return whole.union(divided.selectExpr("xxhash64(bucket, movie_id)", "user_id", "part"))
 
 
-def _rare_movies(links: DataFrame, users: DataFrame, threshold: float) -> DataFrame:
-    """Enough of each user's rarest movies that a qualifying pair must share one of them.
+def _rare_movies(links: DataFrame, crowds: DataFrame, users: Lookup, threshold: float) -> DataFrame:
+    """Enough of each crowded user's rarest movies that a qualifying pair must share one of them.
 
     For the user with fewer movies it is even one of those marked ``very_rare``. These are the two
-    bounds of prefix filtering (Xiao, Wang, Lin and Yu, 2008).
+    bounds of prefix filtering (Xiao, Wang, Lin and Yu, 2008). Movies are taken in whole grades, so
+    only a user's counts per grade are ranked, never all the links of a very active one.
     """
     raters = store_lookup(aggregate(links, ["movie_id"], "count(*) AS n"), "movie_id")
-    theirs = links.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    rarer = "row_number() OVER (PARTITION BY user_id ORDER BY raters, movie_id) - 1"
-    ranked = raters.select("n AS raters").attach(theirs).selectExpr("*", f"({rarer}) / n AS share")
-    rare, very_rare = 1 - threshold, (1 - threshold) / (1 + threshold)
-    marked = ranked.where(f"share <= {sql_double(rare + 1e-12)}").selectExpr(
-        *PAIR, f"share <= {sql_double(very_rare + 1e-12)} AS very_rare"
+    grade = f"floor(4 * log2(n)) * {GRADES_PER_STEP} + pmod(xxhash64(movie_id), {GRADES_PER_STEP})"
+    crowded = aggregate(crowds, ["user_id"], "collect_list(struct(bucket, size)) AS crowds")
+    crowded = users.with_table(materialize(crowded, "crowded-users"))
+    graded = raters.select(f"{grade} AS grade").attach(crowded.select().attach(links))
+    rarer = "(sum(movies) OVER (PARTITION BY user_id ORDER BY grade) - movies) / n AS share"
+    by_grade = aggregate(graded, ["user_id", "n", "grade"], "count(*) AS movies")
+    ranked = by_grade.selectExpr("*", rarer)
+    shares = {"last_rare": 1 - threshold, "last_very_rare": (1 - threshold) / (1 + threshold)}
+    lasts = (
+        f"max(grade) FILTER (WHERE share <= {sql_double(share + 1e-12)}) AS {name}"
+        for name, share in shares.items()
     )
-    return materialize(marked, "rare-movies")
+    limits = users.with_table(aggregate(ranked, ["user_id"], *lasts).join(crowded.table, "user_id"))
+    marked = limits.attach(graded).where("grade <= last_rare")
+    very_rare = "grade <= last_very_rare AS very_rare"
+    return materialize(marked.selectExpr(*PAIR, "crowds", very_rare), "rare-movies")
 
 
 def _candidates(shared: DataFrame, banding: _Banding, threshold: float) -> DataFrame:
@@ -177,13 +191,14 @@ def _candidates(shared: DataFrame, banding: _Banding, threshold: float) -> DataF
     return materialize(distinct, "candidates")
 
 
-def _verify(candidates: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+def _verify(candidates: DataFrame, links: DataFrame, users: Lookup, threshold: float) -> DataFrame:
     """Count the common movies. Both sets are hashed into the same number of bounded pieces."""
     pieces = f"shiftleft(1L, length(bin(n_both div {PIECE_MOVIES})) - 1) AS pieces"
     pairs = candidates.selectExpr("*", pieces)
-    wanted = pairs.selectExpr("explode(array(user_a, user_b)) AS user_id", "pieces").distinct()
+    wanted = pairs.selectExpr("explode(array(user_a, user_b)) AS user_id", "pieces")
+    cuts = users.with_table(aggregate(wanted, ["user_id"], "collect_set(pieces) AS cuts"))
     lists = aggregate(
-        links.join(wanted, "user_id"),
+        cuts.attach(links).selectExpr(*PAIR, "explode(cuts) AS pieces"),
         ["user_id", "pieces", F.expr("pmod(xxhash64(movie_id), pieces) AS piece")],
         "collect_list(movie_id) AS movies",
     )
@@ -203,11 +218,18 @@ def _verify(candidates: DataFrame, links: DataFrame, threshold: float) -> DataFr
 def _with_identical_accounts(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Give each lead's pairs to the accounts it stood for, and pair those with each other."""
     copied = members.where("copies > 1")
+    lanes = f"ceil(copies / {TILE_USERS})"
     for side in ("user_a", "user_b"):
-        accounts = copied.selectExpr(f"lead AS {side}", "user_id")
-        pairs = spread(pairs, "user_a", "user_b").join(accounts, side, "left")
-        pairs = pairs.withColumn(side, F.coalesce("user_id", side)).drop("user_id")
-    twins = tiled_self_join(copied, "lead", "user_id", f"ceil(copies / {TILE_USERS})")
+        # A large crowd of identical accounts lies in many lanes, and each gets a copy of the pair.
+        leads = copied.where("user_id = lead").selectExpr(f"lead AS {side}", f"{lanes} AS lanes")
+        lane = f"pmod(xxhash64(user_id), {lanes}) AS lane"
+        accounts = copied.selectExpr(f"lead AS {side}", lane, "user_id")
+        pairs = materialize(pairs, "pairs")
+        laned = lookup_for(pairs, leads, side).attach(pairs, "left")
+        laned = laned.withColumn("lane", F.expr("explode(sequence(0L, nvl(lanes, 1) - 1))"))
+        joined = spread(laned, "user_a", "user_b", "lane").join(accounts, [side, "lane"], "left")
+        pairs = joined.withColumn(side, F.coalesce("user_id", side)).select(pairs.columns)
+    twins = tiled_self_join(copied, "lead", "user_id", lanes)
     twins = twins.where("user_id_a < user_id_b").selectExpr("user_id_a", "user_id_b", "n_a", "1D")
     in_order = "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b"
     return pairs.selectExpr(*in_order, "n_common", "jaccard").union(twins)

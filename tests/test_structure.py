@@ -1,12 +1,14 @@
 """Graph algorithms and similarity searches against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar.operators import graph, similar_movies, similar_users
+from halfstar.operators import components, graph, lookup, similar_movies, similar_users
 from halfstar.plans import structure, structure_sql
 from tests.datasets import write_folder
 from tests.helpers import assert_same_rows, query, ratings_table, tuples
@@ -82,8 +84,34 @@ def test_a_band_unravels_from_its_end_while_a_closed_band_stays(spark):
     assert_same_rows(graph.dense_core(ratings_table(spark, links)), core)
 
 
-def test_removing_chains_never_takes_a_member_of_the_core(spark, monkeypatch):
-    monkeypatch.setattr(graph, "CHAINS_EVERY", 2)
+def test_a_long_cascade_takes_few_iterations_on_shrinking_links(spark, monkeypatch):
+    ids = random.Random(0).sample(range(10**9), 2_010)
+    band = [(ids[user], ids[user + step]) for user in range(2_000) for step in range(7)]
+    clique = list(product(range(-20, 0), repeat=2))
+    store, sizes = graph.materialize_measured, []
+
+    def counted(*arguments, **aggregates):
+        stored, measured = store(*arguments, **aggregates)
+        sizes.append(stored.count())
+        return stored, measured
+
+    monkeypatch.setattr(graph, "materialize_measured", counted)
+    assert_same_rows(graph.dense_core(ratings_table(spark, band + clique)), peeled(clique, 5))
+    assert sizes == [14_000, 0]
+
+
+def test_a_well_linked_member_falls_with_its_neighbours(spark):
+    clique = list(product(range(-5, 0), repeat=2))
+    # Movie 0 has 32 links, but keeps only two; user 1 then has four.
+    links = clique + [(user, 0) for user in range(1, 32)] + [(-1, 0)]
+    links += [(1, -movie) for movie in (1, 2, 3, 4)]
+    assert_same_rows(graph.dense_core(ratings_table(spark, links)), peeled(clique, 5))
+
+
+def test_peeling_across_tasks_never_takes_a_member_of_the_core(
+    spark, monkeypatch, without_broadcasts
+):
+    monkeypatch.setattr(graph, "REGROUP_AFTER", 2)
     draw = random.Random(4)
     links = [(draw.randrange(300), draw.randrange(300)) for _ in range(1_150)]
     assert 0 < len(peeled(links, 3)) < 450
@@ -94,13 +122,32 @@ def test_components_equal_a_flood_fill(spark, folder):
     assert_same_rows(structure.rating_graph_components(spark, folder), flooded(links_of(folder)))
 
 
-@pytest.mark.parametrize("final_edges", [0, 300])
-def test_long_chains_are_each_one_component(spark, monkeypatch, final_edges):
-    monkeypatch.setattr(graph, "FINAL_EDGES", final_edges)
+def test_long_chains_are_each_one_component(spark):
     chains = [(user, movie) for user in range(900) if user % 400 for movie in (user, user + 1)]
     assert_same_rows(graph.connected_components(ratings_table(spark, chains)), flooded(chains))
 
 
+def test_a_giant_component_is_joined_in_lanes(
+    spark, monkeypatch, without_broadcasts, written_plans
+):
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 50)
+    links = [(user, movie) for user in range(3_000) for movie in (-(user % 3), user, user // 2)]
+    written_plans.clear()
+    found = graph.connected_components(ratings_table(spark, links))
+    assert_same_rows(found, flooded(links))
+    on_label = re.findall(r"Join \[label#\d+L(, _lane_of_label)?", "".join(written_plans))
+    assert len(on_label) >= 2 and all(on_label)
+    per_task = found.selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+    assert max(size for _, size in per_task) < 0.5 * found.count()
+
+
+def test_labels_are_the_same_over_many_levels(spark):
+    edges = spark.range(600).where("id % 200 > 0").selectExpr("id AS a", "id - 1 AS b")
+    labels = components.label_nodes(edges, edges_at_once=60)
+    groups = labels.groupBy("label").agg(F.min("node"), F.max("node"), F.count("*")).drop("label")
+    assert_same_rows(groups, [(first, first + 199, 200) for first in (0, 200, 400)])
+
+
 def test_similar_users_are_exact_and_nearly_complete(spark, folder):
     found = tuples(structure.approx_similar_users(spark, folder))
     exact = all_similar_pairs(links_of(folder), 20)
@@ -128,6 +175,19 @@ def test_pairs_are_found_in_a_crowd_that_only_shares_popular_movies(spark):
     assert_same_rows(found, [(user, 5_980 + user, 20, 20 / 21) for user in range(20)])
 
 
+def test_very_active_users_are_split_over_tasks(
+    spark, monkeypatch, without_broadcasts, written_plans
+):
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 1_000)
+    monkeypatch.setattr(similar_users, "TILE_USERS", 1)
+    links = [(user, 1_000 * user + movie) for user in (0, 1) for movie in range(9_000)]
+    written_plans.clear()
+    assert_same_rows(similar_users.similar_users(ratings_table(spark, links)), [(0, 1, 8_000, 0.8)])
+    assert not re.search(r"windowspecdefinition\([^)]*movie_id", "".join(written_plans))
+    with_links = [plan for plan in written_plans if "<user_id:bigint,movie_id:bigint>" in plan]
+    assert all("_lane_of_user_id" in plan for plan in with_links if "Join" in plan)
+
+
 def test_crowds_of_identical_and_near_identical_accounts(spark, monkeypatch):
     monkeypatch.setattr(similar_users, "TILE_USERS", 4)
     monkeypatch.setattr(similar_users, "PIECE_MOVIES", 5)
