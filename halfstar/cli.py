@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -70,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=str if option.default is None else type(option.default),
+                type=_reader_for(option.default),
                 default=option.default,
                 help=None if option.default is None else "default: %(default)s",
             )
@@ -83,6 +84,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _reader_for(default: object) -> Callable[[str], object]:
+    """How an option's text becomes its value. Sequences are given as JSON, as in ``[0, 2.5]``."""
+    if isinstance(default, tuple):
+        return json.loads
+    return str if default is None else type(default)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -83,10 +83,11 @@ class MovieTotals:
         centred = rows.selectExpr("*", f"rating - {sql_double(self.mu)} AS centred")
         return movies.attach(centred, how)
 
-    def user_effects(self, attached: DataFrame, lambdas: Sequence[float]) -> DataFrame:
+    @classmethod
+    def user_effects(cls, attached: DataFrame, lambdas: Sequence[float]) -> DataFrame:
         """Per user ``n``, and for strength number ``k`` the effect ``b_u_k``."""
         effects = (
-            f"{shrunk(f'sum({self.error(lam)})', lam, 'count(*)')} AS b_u_{k}"
+            f"{shrunk(f'sum({cls.error(lam)})', lam, 'count(*)')} AS b_u_{k}"
             for k, lam in enumerate(lambdas)
         )
         return aggregate(attached, ["user_id"], "count(*) AS n", *effects)

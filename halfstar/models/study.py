@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA_GRID, TARGET_RMSE
-from halfstar.functions.numbers import comparable, rmse, sql_double
+from halfstar.functions.numbers import comparable, rmse
 from halfstar.models.additive import EffectsModel
-from halfstar.models.effects import EffectsGrid, fit_effects, fit_effects_grid
-from halfstar.models.evaluation import error_summary
-from halfstar.models.tuning import best_lambda, sweep
+from halfstar.models.effects import ESTIMATORS, fit_effects
+from halfstar.models.tuning import Trial, best_lambda, run_trial
 from halfstar.operators.ordering import top_k
 from halfstar.operators.relational import PAIR, join_catalogue, union_labelled
 from halfstar.operators.split import Splits
-from halfstar.session import in_parallel
+from halfstar.sources.tables import small_table
 
 # The unregularized models in the order they are reported, each with its prediction.
 PLAIN_MODELS = {
@@ -36,6 +35,16 @@ TUNED_MODELS = {
     "validation": "Final Regularization (Validation)",
 }
 
+ERRORS_SCHEMA = (
+    "step int, model string, lam double, n_scored bigint, rmse double, meets_target boolean"
+)
+_REPORT_SCHEMA = (
+    "stage string, lam double, mu double, n_train bigint, n_scored bigint, rmse double,"
+    " meets_target boolean"
+)
+# The step of a trial that each plain model ends with.
+_PLAIN_STEPS = ("mean", "movie", "user", "shrunk_sum")
+
 
 def plain_model_errors(model: EffectsModel, test: DataFrame) -> DataFrame:
     """The error after each ``step`` of adding a model's terms, from one pass over ``test``."""
@@ -77,16 +86,20 @@ class Study:
         genre_estimator: str = "shrunk_mean",
         target: float = TARGET_RMSE,
     ):
+        if genre_estimator not in ESTIMATORS:
+            raise ValueError(f"unknown estimator {genre_estimator!r}")
         self.splits = splits
         self.catalogue = catalogue
         self.lambdas = tuple(lambdas)
         self.genre_estimator = genre_estimator
         self.target = target
+        self._tuning: Trial | None = None
 
     @cached_property
     def curve(self) -> DataFrame:
         """The test error at every strength. Assign a stored curve to skip the tuning."""
-        return sweep(self.splits.train, self.splits.test, self.catalogue, self.lambdas)
+        self._tuning = run_trial(self.splits.train, self.splits.test, self.catalogue, self.lambdas)
+        return self._tuning.curve(self.catalogue.sparkSession)
 
     @cached_property
     def lam(self) -> float | None:
@@ -104,51 +117,44 @@ class Study:
     def predictions(self) -> DataFrame:
         """The validation rows with the final model's ``pred``; none if nothing could be tuned."""
         scored = self.final_model.score(self.splits.validation)
-        return self._if_tuned(scored.select(*self.splits.validation.columns, "pred"))
+        rows = scored.select(*self.splits.validation.columns, "pred")
+        return rows.limit(0) if self.lam is None else rows
 
     def validation_report(self) -> DataFrame:
         """The tuned model's error on the test set and, after the refit, on the validation set."""
-        lam = self.lam or 0.0
-        trained, final = in_parallel(
-            self.catalogue.sparkSession, lambda: self._trained, lambda: self.final_model
-        )
-        tuned = trained.at(lam, self.genre_estimator)
-        stages = {
-            "test": self._judge(tuned, tuned.score(self.splits.test)),
-            "validation": self._judge(final, self.predictions),
-        }
-        return self._if_tuned(union_labelled("stage", stages))
+        lam = self.lam
+        rows = [
+            (stage, lam, trial.mu, trial.n_train, *self._judge(trial, self.genre_estimator, lam))
+            for stage, trial in self._tuned_trials.items()
+        ]
+        return small_table(self.catalogue.sparkSession, rows, _REPORT_SCHEMA)
 
     def error_table(self) -> DataFrame:
         """All six steps: the four plain models, the tuned model and its final validation."""
-        first = len(PLAIN_MODELS) + 1
-        figures = "n_scored", "rmse", self._meets_target()
-        tuned_steps = self.validation_report().selectExpr(
-            f"if(stage = 'test', {first}, {first + 1}) AS step",
-            "if(stage = 'test', '{test}', '{validation}') AS model".format(**TUNED_MODELS),
-            "lam",
-            *figures,
-        )
-        plain = plain_model_errors(self._trained.at(0.0), self.splits.test)
-        return plain.selectExpr("step", "model", "double(NULL) AS lam", *figures).union(tuned_steps)
+        plain = [
+            (name, None, *self._judge(self._on_test, step, 0.0))
+            for name, step in zip(PLAIN_MODELS, _PLAIN_STEPS, strict=True)
+        ]
+        tuned = [
+            (TUNED_MODELS[stage], self.lam, *self._judge(trial, self.genre_estimator, self.lam))
+            for stage, trial in self._tuned_trials.items()
+        ]
+        rows = [(step, *row) for step, row in enumerate(plain + tuned, 1)]
+        return small_table(self.catalogue.sparkSession, rows, ERRORS_SCHEMA)
 
     @cached_property
-    def _trained(self) -> EffectsGrid:
-        """The plain and the tuned model, fitted together on the train set."""
-        return fit_effects_grid(self.splits.train, self.catalogue, [0.0, self.lam or 0.0])
-
-    def _judge(self, model: EffectsModel, scored: DataFrame) -> DataFrame:
-        return error_summary(scored).selectExpr(
-            f"{sql_double(model.lam)} AS lam",
-            f"{sql_double(model.mu)} AS mu",
-            f"{model.n_train}L AS n_train",
-            "n_scored",
-            "rmse",
-            self._meets_target(),
-        )
-
-    def _meets_target(self) -> str:
-        return f"rmse < {sql_double(self.target)} AS meets_target"
+    def _on_test(self) -> Trial:
+        """The tuning has all the test errors already, unless a stored curve stood in for it."""
+        lam = self.lam or 0.0
+        return self._tuning or run_trial(self.splits.train, self.splits.test, self.catalogue, [lam])
 
-    def _if_tuned(self, rows: DataFrame) -> DataFrame:
-        return rows.limit(0) if self.lam is None else rows
+    @cached_property
+    def _tuned_trials(self) -> dict[str, Trial]:
+        if self.lam is None:
+            return {}
+        sets = self.splits.development, self.splits.validation
+        return {"test": self._on_test, "validation": run_trial(*sets, self.catalogue, [self.lam])}
+
+    def _judge(self, trial: Trial, step: str, lam: float) -> tuple[int, float | None, bool | None]:
+        n_scored, error = trial.error(step, lam)
+        return n_scored, error, None if error is None else error < self.target

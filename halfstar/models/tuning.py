@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain
+from math import sqrt
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,15 +14,15 @@ from pyspark.sql import functions as F
 from halfstar.defaults import LAMBDA_GRID, SEED
 from halfstar.functions.hashing import pair_fold
 from halfstar.functions.numbers import comparable, sql_double, sql_doubles, squares_about
-from halfstar.models.effects import shrunk, total_by_movie
-from halfstar.operators.lookup import keys_of
-from halfstar.operators.relational import PAIR, aggregate, rated, union_labelled, use_all_cores
+from halfstar.models.effects import MovieTotals, shrunk, total_by_movie
+from halfstar.operators.lookup import Lookup, keys_of, store_lookup_measured
+from halfstar.operators.relational import PAIR, aggregate, join_catalogue, rated, use_all_cores
 from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import small_table
 
 # Spark stops generating code for rows of over 100 columns, so longer grids are fitted in parts.
-MAX_GRID_COLUMNS = 48
+MAX_GRID_COLUMNS = 46
 
 
 def mark_best(curve: DataFrame, *parameters: str) -> DataFrame:
@@ -37,11 +39,54 @@ def best_lambda(curve: DataFrame) -> float | None:
     return next((point.lam for point in curve.where("is_best").collect()), None)
 
 
+@dataclass(frozen=True)
+class Trial:
+    """The test errors of the model fitted at several strengths, and of its first steps alone.
+
+    ``errors`` are rows of ``step``, ``lam``, ``n_scored`` and ``sse``. A step names the last term
+    used: ``mean``, ``movie`` (both only at strength 0), ``user``, or a genre estimator.
+    """
+
+    lambdas: tuple[float, ...]
+    errors: list[Row]
+    mu: float | None = None
+    n_train: int = 0
+
+    def error(self, step: str, lam: float) -> tuple[int, float | None]:
+        """The number of rows scored and their root mean squared error."""
+        own = [row for row in self.errors if (row.step, row.lam) == (step, lam)]
+        n_scored = sum(row.n_scored for row in own)
+        return n_scored, sqrt(abs(sum(row.sse for row in own)) / n_scored) if n_scored else None
+
+    def curve(self, spark: SparkSession) -> DataFrame:
+        """Per ``lam``, ``n_scored`` and ``rmse`` of the three-effect model, and ``is_best``."""
+        points = [(lam, *self.error("shrunk_sum", lam)) for lam in self.lambdas]
+        table = small_table(spark, points, "lam double, n_scored bigint, rmse double")
+        return mark_best(table.coalesce(1), "lam")
+
+
 def sweep(
     train: DataFrame, test: DataFrame, catalogue: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
 ) -> DataFrame:
     """Per ``lam``, the test rows scored and the ``rmse`` of the three-effect model refitted."""
-    return _error_curve(train.sparkSession, _squared_errors(train, test, catalogue, lambdas))
+    return run_trial(train, test, catalogue, lambdas).curve(train.sparkSession)
+
+
+@scratch_scope()
+def run_trial(
+    train: DataFrame, test: DataFrame, catalogue: DataFrame, lambdas: Sequence[float]
+) -> Trial:
+    """Fit and test at every strength, and without regularization, from one shuffle by user."""
+    grid = _as_grid(lambdas)
+    both = rated(train).selectExpr(*PAIR, "rating", "true AS trains")
+    both = both.union(rated(test).selectExpr(*PAIR, "rating", "false"))
+    totals, users = in_parallel(
+        train.sparkSession,
+        partial(total_by_movie, train, catalogue),
+        partial(keys_of, both, "user_id"),
+    )
+    with users.partitioned(totals.attach(both).drop("movie_id", "rating")) as rows:
+        return Trial(grid, _squared_errors(rows, users, grid), totals.mu, totals.n_train)
 
 
 @scratch_scope()
@@ -54,77 +99,81 @@ def cross_validate(
 ) -> DataFrame:
     """Like :func:`sweep`, with each fold scored by a fit on the other folds.
 
-    A repeated pair stays in one fold, so it cannot leak from training into the test.
+    A repeated pair stays in one fold, so it cannot leak from training into the test. All folds
+    share one layout by user, whose rows carry their movie's totals without each fold.
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    rows = use_all_cores(rated(ratings).select(*PAIR, "rating"))
-    rows = materialize(rows.withColumn("fold", pair_fold(folds, seed)), "folds")
+    spark, grid = ratings.sparkSession, _as_grid(lambdas)
+    folded = use_all_cores(rated(ratings).select(*PAIR, "rating"))
+    folded = materialize(folded.withColumn("fold", pair_fold(folds, seed)), "folds")
+    without = {f"n_{fold}": f"count_if(fold != {fold})" for fold in range(folds)}
+    without |= {f"total_{fold}": f"sum(if(fold != {fold}, rating, 0))" for fold in range(folds)}
+    sums = (f"{value} AS {name}" for name, value in without.items())
+    by_movie = aggregate(folded, ["movie_id"], "count(*) AS n", *sums)
+    means = {f"mu_{fold}": f"try_divide(sum(total_{fold}), sum(n_{fold}))" for fold in range(folds)}
+    movies, measured = store_lookup_measured(
+        join_catalogue(by_movie, catalogue, "genres"), "movie_id", **means
+    )
+    users, attached = keys_of(folded, "user_id"), movies.select("genres", *without).attach(folded)
 
-    def score_fold(fold: int) -> list[Row]:
-        train, test = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
-        return _squared_errors(train, test, catalogue, lambdas)
+    with users.partitioned(attached.drop("movie_id")) as rows:
 
-    spark = ratings.sparkSession
-    scores = in_parallel(spark, *(partial(score_fold, fold) for fold in range(folds)))
-    return _error_curve(spark, chain(*scores))
+        def score_fold(fold: int) -> list[Row]:
+            mu = sql_double(measured[f"mu_{fold}"])
+            own = rows.where(f"n_{fold} > 0").selectExpr(
+                "*",
+                f"fold != {fold} AS trains",
+                f"rating - {mu} AS centred",
+                f"n_{fold} AS movie_rows",
+                f"total_{fold} - n_{fold} * {mu} AS movie_residual",
+            )
+            return _squared_errors(own, users, grid)
 
+        scores = in_parallel(spark, *(partial(score_fold, fold) for fold in range(folds)))
+    return Trial(grid, list(chain(*scores))).curve(spark)
 
-def _error_curve(spark: SparkSession, squared_errors: Iterable[Row]) -> DataFrame:
-    pooled = aggregate(
-        small_table(spark, squared_errors, "lam double, n_scored bigint, sse double").coalesce(1),
-        ["lam"],
-        "sum(n_scored) AS n_scored",
-        "sqrt(try_divide(abs(sum(sse)), sum(n_scored))) AS rmse",
-    )
-    return mark_best(pooled, "lam")
 
+def _as_grid(lambdas: Iterable[float]) -> tuple[float, ...]:
+    return tuple(sorted(set(map(float, lambdas))))
 
-@scratch_scope()
-def _squared_errors(
-    train: DataFrame, test: DataFrame, catalogue: DataFrame, lambdas: Sequence[float]
-) -> list[Row]:
-    """Rows of ``lam``, ``n_scored`` and ``sse``, for all strengths from one shuffle by user.
+
+def _squared_errors(rows: DataFrame, users: Lookup, grid: Sequence[float]) -> list[Row]:
+    """The errors of a :class:`Trial`, from rows that are laid out by user.
 
     The rows that travel are narrow. One column per strength exists only inside the tasks, which fit
     the user effects, join them back in place, and sum what is left per genre combination.
     """
-    both = union_labelled(
-        "role", {"train": train.select(*PAIR, "rating"), "test": test.select(*PAIR, "rating")}
-    ).transform(rated)
-    totals, users = in_parallel(
-        train.sparkSession,
-        partial(total_by_movie, train, catalogue),
-        partial(keys_of, both, "user_id"),
-    )
-    narrow = totals.attach(both).selectExpr(
-        "user_id", "role = 'train' AS trains", "genres", "centred", "movie_rows", "movie_residual"
-    )
-    grid = sorted(set(map(float, lambdas)))
-    errors = [Row(lam=lam, n_scored=0, sse=0.0) for lam in grid]
-    with users.partitioned(narrow) as rows:
-        for part in batched(grid, MAX_GRID_COLUMNS):
-            fitted = users.with_table(totals.user_effects(rows.where("trains"), part)).attach(rows)
-            rests = {lam: f"{totals.error(lam)} - b_u_{k}" for k, lam in enumerate(part)}
-            errors += _after_genre_effects(fitted, rests).collect()
+    rests, errors = {("mean", 0.0): "centred", ("movie", 0.0): MovieTotals.error(0.0)}, []
+    for part in batched(_as_grid([0.0, *grid]), MAX_GRID_COLUMNS):
+        fitted = users.with_table(MovieTotals.user_effects(rows.where("trains"), part)).attach(rows)
+        for k, lam in enumerate(part):
+            rests["user", lam] = f"{MovieTotals.error(lam)} - b_u_{k}"
+        errors += _by_step(fitted, rests).collect()
+        rests = {}
     return errors
 
 
-def _after_genre_effects(rows: DataFrame, rests: dict[float, str]) -> DataFrame:
-    """Fit each combination's effect on its training rests, and subtract it from its test rests."""
+def _by_step(rows: DataFrame, rests: dict[tuple[str, float], str]) -> DataFrame:
+    """Sum the squared test rests; those of step ``user`` also less either kind of genre effect."""
     sums = ", ".join(
-        f"struct({sql_double(lam)} AS lam, sum({rest}) AS linear, sum(pow({rest}, 2)) AS square)"
-        for lam, rest in rests.items()
+        f"struct('{step}' AS step, {sql_double(lam)} AS lam,"
+        f" sum({rest}) AS linear, sum(({rest}) * ({rest})) AS square)"
+        for (step, lam), rest in rests.items()
     )
     moments = aggregate(rows, ["genres", "trains"], "count(*) AS n", f"array({sums}) AS sums")
     combinations = aggregate(
         moments.selectExpr("genres", "trains", "n", "inline(sums)"),
-        ["lam", "genres"],
-        "sum(linear / (n + lam)) FILTER (WHERE trains) AS b_g",
+        ["step", "lam", "genres"],
+        "sum(linear / (n + lam)) FILTER (WHERE trains) AS shrunk_sum",
+        "sum(linear / n / (n + lam)) FILTER (WHERE trains) AS shrunk_mean",
         *(f"sum({name}) FILTER (WHERE NOT trains) AS {name}" for name in ("n", "linear", "square")),
     )
+    with_genres = "map(step, 0D, 'shrunk_sum', shrunk_sum, 'shrunk_mean', shrunk_mean)"
+    choices = f"explode(if(step = 'user', {with_genres}, map(step, 0D))) AS (step, b_g)"
+    steps = combinations.where("n > 0").selectExpr("lam", "n", "linear", "square", choices)
     sse = f"sum({squares_about('b_g', 'n', 'linear', 'square')}) AS sse"
-    return aggregate(combinations, ["lam"], "sum(n) AS n_scored", sse)
+    return aggregate(steps, ["step", "lam"], "sum(n) AS n_scored", sse)
 
 
 def sweep_separately(

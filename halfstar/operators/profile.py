@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import utc_date, utc_year
+from halfstar.functions.dates import instant, utc_date, utc_year
 from halfstar.functions.numbers import comparable, pct_missing
-from halfstar.operators.features import with_release_year
+from halfstar.operators.features import with_release_year, with_year_diff
 from halfstar.operators.ordering import number_in_order, top_k
 from halfstar.operators.relational import (
     aggregate,
@@ -94,6 +94,12 @@ def preview(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataFrame:
     return join_catalogue(first, movies, "title", "genres")
 
 
+def preview_with_years(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataFrame:
+    """:func:`preview` with each rating's instant, the release year and the years between."""
+    dated = preview(ratings, movies, n).withColumn("rated_at", instant())
+    return with_year_diff(with_release_year(dated))
+
+
 def movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows, ratings and mean rating of every movie that has a row."""
     titled = join_catalogue(totals_by(ratings, "movie_id"), movies, "title")

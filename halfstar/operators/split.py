@@ -33,7 +33,7 @@ from halfstar.operators.quantiles import exact_quantiles, quantiles_of_tally
 from halfstar.operators.relational import PAIR, aggregate, rated, union_labelled, use_all_cores
 from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import RATINGS_SCHEMA, write_tables
+from halfstar.sources.tables import RATINGS_SCHEMA, read_complete, write_tables
 
 SET_NAMES = ("train", "test", "validation")
 
@@ -72,16 +72,16 @@ class Splits:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Splits:
-        """Open the sets written by :meth:`save`."""
-        reader = spark.read.schema(RATINGS_SCHEMA)
-        return cls(*(reader.parquet(f"{folder}/{name}") for name in SET_NAMES))
+        """Open the sets that :meth:`save` completed; half-written ones are refused."""
+        paths = (f"{folder}/{name}" for name in SET_NAMES)
+        return cls(*(read_complete(spark, path, RATINGS_SCHEMA) for path in paths))
 
 
 def mark_holdout(
     ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED, salt: str = "outer"
 ) -> DataFrame:
     """The rated rows with their ``stratum`` and ``is_holdout``, before any repair."""
-    near, beyond = _draw(_with_buckets(ratings, seed, [salt]), share, seed, salt)
+    near, beyond = _draw(_with_buckets(ratings, share, seed, [salt]), share, seed, salt)
     return near.union(beyond).select(*ratings.columns, "stratum", "is_holdout")
 
 
@@ -103,24 +103,31 @@ def split_in_two(
     ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
     """Development and validation sets; every validation user and movie is in development."""
-    rest, held = _hold_out(_with_buckets(ratings, seed, ["outer"]), share, seed, "outer")
+    rest, held = _hold_out(_with_buckets(ratings, share, seed, ["outer"]), share, seed, "outer")
     return rest.select(ratings.columns), held.select(ratings.columns)
 
 
 def split_in_three(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> Splits:
     """Hold out validation rows, then test rows from the rest: about 81%, 9% and 10% by default."""
-    rows = _with_buckets(ratings, seed, ["outer", "inner"])
+    rows = _with_buckets(ratings, share, seed, ["outer", "inner"])
     development, validation = _hold_out(rows, share, seed, "outer")
     train, test = _hold_out(development, share, seed, "inner")
     return Splits(*(part.select(ratings.columns) for part in (train, test, validation)))
 
 
-def _with_buckets(ratings: DataFrame, seed: int, salts: Sequence[str]) -> DataFrame:
-    """Store the rated rows with the first byte of each draw's digest, to compute it only once."""
+def _with_buckets(ratings: DataFrame, share: float, seed: int, salts: Sequence[str]) -> DataFrame:
+    """Store the rated rows with the first byte of each draw's digest, to compute it only once.
+
+    The buckets that a draw is expected to reach get files of their own. Parquet's statistics then
+    let the passes over the drawn rows and the boundary skip all the others.
+    """
     buckets = {
         f"_bucket_{salt}": leading_digits(seeded_digest(seed, salt, *PAIR), 2) for salt in salts
     }
-    return materialize(use_all_cores(rated(ratings)).withColumns(buckets), "bucketed")
+    reach = math.ceil(256 * share) + 1
+    zone = " + ".join(f"if({name} <= {reach}, {1 << at}, 0)" for at, name in enumerate(buckets))
+    zoned = use_all_cores(rated(ratings)).withColumns(buckets).selectExpr("*", f"{zone} AS zone")
+    return materialize(zoned, "bucketed", files_by="zone").drop("zone")
 
 
 def _hold_out(rows: DataFrame, share: float, seed: int, salt: str) -> tuple[DataFrame, DataFrame]:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.defaults import SEED
 from halfstar.operators import histogram, profile, quality, sampling, sketches
 from halfstar.operators.features import with_time_features
+from halfstar.operators.history import with_history
 from halfstar.operators.ordering import top_k
-from halfstar.operators.relational import aggregate, enrich
+from halfstar.operators.relational import aggregate, enrich, join_catalogue
 from halfstar.operators.split import split_in_two
 from halfstar.session import in_parallel
-from halfstar.sources.scratch import materialize, output_folder, scratch_scope
+from halfstar.sources.scratch import materialize, new_output_folder, output_folder, scratch_scope
 from halfstar.sources.tables import read_movies, read_ratings, write_table
 
 
@@ -29,6 +30,11 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_features(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every rating the counts, means and ages that were known just before it."""
+    return with_history(read_ratings(spark, data_dir))
+
+
 def preview_ratings(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """Show the first enriched ratings in key order."""
     return profile.preview(read_ratings(spark, data_dir), read_movies(spark, data_dir), n)
@@ -60,10 +66,13 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.user_stats(read_ratings(spark, data_dir))
 
 
-def genre_combination_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the frequently rated genre combinations by mean rating, lowest first."""
+def genre_combination_ranking(spark: SparkSession, data_dir: str, support: int = 0) -> DataFrame:
+    """Rank the frequently rated genre combinations by mean rating, lowest first.
+
+    A combination needs ``support`` ratings; 0 chooses a number that suits the table's size.
+    """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    return profile.rank_genre_combinations(ratings, movies)
+    return profile.rank_genre_combinations(ratings, movies, support)
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +158,7 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_movies(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the movies that hold a given share of all ratings, with estimated counts."""
     frequent = sketches.frequent_movies(read_ratings(spark, data_dir), share)
-    titled = enrich(frequent, read_movies(spark, data_dir), "title")
+    titled = join_catalogue(frequent, read_movies(spark, data_dir), "title")
     return titled.select("movie_id", "title", "n_estimate")
 
 
@@ -161,7 +170,7 @@ def exploration_report(
 
     The validation set is left out, so that nothing learned here can bias the final estimate.
     """
-    folder = output_folder(spark, output_dir, "exploration_report")
+    folder = new_output_folder(spark, output_dir, "exploration_report")
     ratings, _ = split_in_two(read_ratings(spark, data_dir))
     movies = read_movies(spark, data_dir)
     totals, stand_ins = in_parallel(
@@ -177,6 +186,7 @@ def exploration_report(
         "rating_histogram": partial(histogram.of_ratings, ratings),
         "overview": partial(profile.overview, totals, movies),
         "preview": partial(profile.preview, ratings, movies),
+        "preview_with_years": partial(profile.preview_with_years, ratings, movies),
         "shape": partial(quality.describe_columns, stand_ins.drop("release_year", "year_diff")),
         "single_genres": partial(profile.single_genre_stats, totals, movies),
         "missing_values": partial(quality.missing_values, stand_ins),

@@ -174,3 +174,17 @@ SELECT section, label, count(*) AS n, count(DISTINCT user_id) AS n_users,
 FROM labelled
 GROUP BY section, label
 HAVING section != 'genres' OR n >= 50000 OR n * 180 >= (SELECT count(*) FROM development)"""
+
+_EARLIER = "ORDER BY rated_ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SINCE_FIRST = "(rated_ts - min(if(rating IS NULL, NULL, rated_ts)) OVER {}) // 86400"
+
+RATINGS_WITH_HISTORY = f"""
+SELECT *, avg(rating) OVER ({_EARLIER}) AS past_mean,
+       count(rating) OVER m AS movie_n, avg(rating) OVER m AS movie_mean,
+       {_SINCE_FIRST.format("m")} AS movie_days,
+       count(rating) OVER u AS user_n, avg(rating) OVER u AS user_mean,
+       {_SINCE_FIRST.format("u")} AS user_days
+FROM ratings WHERE rated_ts IS NOT NULL
+WINDOW m AS (PARTITION BY movie_id {_EARLIER}), u AS (PARTITION BY user_id {_EARLIER})
+UNION ALL BY NAME
+SELECT * FROM ratings WHERE rated_ts IS NULL"""

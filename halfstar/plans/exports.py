@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.study import Study, extreme_predictions
+from halfstar.defaults import HOLDOUT_SHARE, LAMBDA_GRID, SEED
+from halfstar.models.additive import EffectsModel
+from halfstar.models.study import ERRORS_SCHEMA, Study, extreme_predictions
 from halfstar.operators.merge import catalogue_table, merge_catalogue
 from halfstar.operators.quality import enriched_stand_ins, missing_values
 from halfstar.operators.relational import enrich, union_labelled
@@ -22,7 +24,7 @@ from halfstar.sources.exports import (
     read_movie_export,
     read_rating_export,
 )
-from halfstar.sources.scratch import materialize, output_folder, scratch_scope
+from halfstar.sources.scratch import materialize, new_output_folder, output_folder, scratch_scope
 from halfstar.sources.tables import (
     MOVIES_SCHEMA,
     RATINGS_SCHEMA,
@@ -37,15 +39,14 @@ log = logging.getLogger(__name__)
 
 # The tables of the full study, in the order they are made.
 STUDY_TABLES = {
-    "exports": "name string, n_bytes bigint",
+    "inputs": "name string, fingerprint string",
     "ratings": RATINGS_SCHEMA,
     "movies": MOVIES_SCHEMA,
     **dict.fromkeys(SET_NAMES, RATINGS_SCHEMA),
     "missing_values": "split_name string, column_name string, n_rows bigint, n_missing bigint,"
     " has_missing boolean",
     "tuning_curve": "lam double, n_scored bigint, rmse double, is_best boolean",
-    "errors": "step int, model string, lam double, n_scored bigint, rmse double,"
-    " meets_target boolean",
+    "errors": ERRORS_SCHEMA,
     "best_and_worst": "side string, rank int, user_id bigint, movie_id bigint, title string,"
     " pred double",
 }
@@ -79,16 +80,21 @@ def _load(export: ParsedExport, folder: str, name: str) -> DataFrame:
 
 @scratch_scope()
 def prepare_datasets(
-    spark: SparkSession, export_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    output_dir: str | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Turn the exports into stored development and validation sets, with titles and genres.
 
-    A stratified tenth is held out for validation. ``missing_values`` reports on both sets.
+    A stratified ``share`` is held out for validation. ``missing_values`` reports on both sets.
     """
-    folder = output_folder(spark, output_dir, "prepare_datasets")
+    tables = "development", "validation", "missing_values"
+    folder = new_output_folder(spark, output_dir, "prepare_datasets", *tables)
     (development, validation), movies = in_parallel(
         spark,
-        partial(split_in_two, read_rating_export(spark, export_dir).rows),
+        partial(split_in_two, read_rating_export(spark, export_dir).rows, share, seed),
         partial(materialize, read_movie_export(spark, export_dir).rows, "movies"),
     )
     stored = write_tables(
@@ -123,15 +129,22 @@ def study_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
 
 @scratch_scope()
 def full_rating_study(
-    spark: SparkSession, export_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    output_dir: str | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    lambdas: Sequence[float] = LAMBDA_GRID,
 ) -> DataFrame:
     """Run the whole study, from the exports to the table of six errors.
 
     Every stage stores a table. Run again on the same ``output_dir``, the job keeps the finished
-    tables and makes only the missing ones, so new exports need a new folder.
+    tables and makes only the missing ones, so new exports or settings need a new folder. The final
+    model is stored under ``model``, which later jobs take as ``model_dir``.
     """
     folder = output_folder(spark, output_dir, "full_rating_study")
-    _tie_to_exports(study_table(spark, folder, "exports"), export_dir)
+    settings = {"share": share, "seed": seed, "lambdas": sorted(map(float, lambdas))}
+    _tie_to_inputs(study_table(spark, folder, "inputs"), export_dir, settings)
 
     def stage(**makers: Callable[[], DataFrame]) -> list[DataFrame]:
         tables = {name: study_table(spark, folder, name) for name in makers}
@@ -144,7 +157,7 @@ def full_rating_study(
         ratings=lambda: read_rating_export(spark, export_dir).rows,
         movies=lambda: read_movie_export(spark, export_dir).rows,
     )
-    split = cache(lambda: split_in_three(ratings))
+    split = cache(lambda: split_in_three(ratings, share, seed))
     splits = Splits(
         *stage(
             train=lambda: split().train,
@@ -152,10 +165,15 @@ def full_rating_study(
             validation=lambda: split().validation,
         )
     )
-    study = Study(splits, movies)
+    study = Study(splits, movies, lambdas)
     _, study.curve = stage(
         missing_values=lambda: _missing_in_sets(splits, movies), tuning_curve=lambda: study.curve
     )
+    try:
+        study.final_model = EffectsModel.load(spark, f"{folder}/model")
+    except FileNotFoundError:
+        if study.lam is not None:
+            study.final_model.save(f"{folder}/model")
     errors, _ = stage(
         errors=study.error_table,
         best_and_worst=lambda: extreme_predictions(study.predictions, movies),
@@ -163,17 +181,18 @@ def full_rating_study(
     return errors
 
 
-def _tie_to_exports(record: VersionedTable, export_dir: str) -> None:
-    """Note the exports' sizes at the start of a study, and refuse to resume it on others."""
+def _tie_to_inputs(record: VersionedTable, export_dir: str, settings: dict) -> None:
+    """Note the exports and settings at the start of a study, and refuse to resume it on others."""
     spark = record.spark
-    paths = {name: f"{export_dir}/{name}" for name in (RATINGS_EXPORT, MOVIES_EXPORT)}
-    if not record.exists():
-        sizes = [(name, files.total_bytes(spark, path)) for name, path in paths.items()]
-        record.replace(small_table(spark, sizes, record.schema))
-        return
-    for name, n_bytes in record.read().collect():
-        if files.exists(spark, paths[name]) and files.total_bytes(spark, paths[name]) != n_bytes:
-            raise ValueError(f"{paths[name]} has changed since this study began; use a new folder")
+    given = {name: repr(value) for name, value in settings.items()}
+    for name in (RATINGS_EXPORT, MOVIES_EXPORT):
+        # Exports that a stopped study has loaded may since have been cleared away.
+        if files.exists(spark, f"{export_dir}/{name}") or not record.exists():
+            given[name] = files.fingerprint(spark, f"{export_dir}/{name}")
+    record.replace(small_table(spark, given.items(), record.schema), version=0)
+    for name, fingerprint in record.read().collect():
+        if given.get(name, fingerprint) != fingerprint:
+            raise ValueError(f"{name} has changed since this study began; use a new folder")
 
 
 def _missing_in_sets(splits: Splits, movies: DataFrame) -> DataFrame:

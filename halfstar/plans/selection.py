@@ -2,55 +2,197 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.defaults import LAMBDA, SEED
+from halfstar.defaults import HOLDOUT_SHARE, LAMBDA, LAMBDA_GRID, SEED
 from halfstar.models import evaluation, joint, temporal, tuning
+from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import fit_effects, fit_effects_grid
 from halfstar.models.study import Study, extreme_predictions, plain_model_errors
+from halfstar.operators import profile
+from halfstar.operators.split import split_in_three
 from halfstar.plans.splits import stored_or_new_splits
-from halfstar.sources.tables import read_movies, read_probe, read_ratings
+from halfstar.session import in_parallel
+from halfstar.sources.scratch import keeps_only_result, new_output_folder, scratch_scope
+from halfstar.sources.tables import (
+    read_movies,
+    read_probe,
+    read_ratings,
+    small_table,
+    write_table,
+    write_tables,
+)
+
+
+class StudySettings(NamedTuple):
+    """What one run of the study may choose. ``support`` makes a genre combination frequent."""
+
+    seed: int = SEED
+    share: float = HOLDOUT_SHARE
+    lambdas: Sequence[float] = LAMBDA_GRID
+    support: int = profile.FREQUENT_ROWS
+
+
+SENSITIVITY_RUNS = (
+    StudySettings(),
+    StudySettings(seed=2, support=5_000),
+    StudySettings(seed=3, share=0.2, lambdas=range(21), support=500),
+)
 
 
+@keeps_only_result
 def compare_plain_models(
-    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    splits_dir: str | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Show how far the mean, then movie, user and genre effects lower the test error."""
-    splits = stored_or_new_splits(spark, data_dir, splits_dir)
+    splits = stored_or_new_splits(spark, data_dir, splits_dir, share, seed)
     model = fit_effects(splits.train, read_movies(spark, data_dir), lam=0.0)
     return plain_model_errors(model, splits.test)
 
 
-def tune_lambda(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
-    """Give the test error at 41 regularization strengths and flag the best."""
-    splits = stored_or_new_splits(spark, data_dir, splits_dir)
-    return tuning.sweep(splits.train, splits.test, read_movies(spark, data_dir)).drop("n_scored")
+@scratch_scope()
+def tune_lambda(
+    spark: SparkSession,
+    data_dir: str,
+    splits_dir: str | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    lambdas: Sequence[float] = LAMBDA_GRID,
+) -> DataFrame:
+    """Give the test error at every regularization strength of a grid, and flag the best."""
+    return _study(spark, data_dir, splits_dir, share, seed, lambdas).curve.drop("n_scored")
 
 
+@scratch_scope()
 def final_validation(
-    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    splits_dir: str | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    lambdas: Sequence[float] = LAMBDA_GRID,
 ) -> DataFrame:
     """Tune the model, refit it on train and test, and hold its validation error to the target."""
-    return _study(spark, data_dir, splits_dir).validation_report()
+    return _study(spark, data_dir, splits_dir, share, seed, lambdas).validation_report()
 
 
+@scratch_scope()
 def model_comparison(
-    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    splits_dir: str | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    lambdas: Sequence[float] = LAMBDA_GRID,
 ) -> DataFrame:
     """Give the error of all six steps, from the plain mean to the validated final model."""
-    return _study(spark, data_dir, splits_dir).error_table()
+    return _study(spark, data_dir, splits_dir, share, seed, lambdas).error_table()
 
 
+@keeps_only_result
 def best_and_worst_predictions(
-    spark: SparkSession, data_dir: str, splits_dir: str | None = None, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    splits_dir: str | None = None,
+    k: int = 5,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    lambdas: Sequence[float] = LAMBDA_GRID,
 ) -> DataFrame:
     """List the final model's highest and lowest predictions on the validation set."""
-    study = _study(spark, data_dir, splits_dir)
+    study = _study(spark, data_dir, splits_dir, share, seed, lambdas)
     return extreme_predictions(study.predictions, study.catalogue, k)
 
 
-def _study(spark: SparkSession, data_dir: str, splits_dir: str | None) -> Study:
-    return Study(stored_or_new_splits(spark, data_dir, splits_dir), read_movies(spark, data_dir))
+@scratch_scope()
+def store_final_model(
+    spark: SparkSession,
+    data_dir: str,
+    splits_dir: str | None = None,
+    output_dir: str | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    lambdas: Sequence[float] = LAMBDA_GRID,
+) -> DataFrame:
+    """Store the study's final model, validate the stored copy, and list its terms and its error.
+
+    Later jobs take the output folder as ``model_dir``. Without test rows nothing is stored.
+    """
+    folder = new_output_folder(spark, output_dir, "final_model", "validation")
+    study = _study(spark, data_dir, splits_dir, share, seed, lambdas)
+    if study.lam is None:
+        return small_table(spark, [], "term string, label string, n bigint, value double")
+    study.final_model.save(folder)
+    model = EffectsModel.load(spark, folder)
+    error = evaluation.error_summary(model.predict(study.splits.validation))
+    error = write_table(error, f"{folder}/validation").first()
+    terms = model.labelled_terms(lam=(model.n_train, model.lam), rmse=(error.n_scored, error.rmse))
+    return terms.withColumnRenamed("effect", "value")
+
+
+def study_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Sequence[Sequence] = SENSITIVITY_RUNS,
+) -> DataFrame:
+    """Explore, tune and validate under several settings, to see whether the conclusions hold.
+
+    Each of the ``runs`` is a :class:`StudySettings`, or a list of its first values. Its preview,
+    frequent genre combinations and tuning curve are stored under ``run_N``.
+    """
+    folder = new_output_folder(spark, output_dir, "study_sensitivity", "run_1")
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    rows = [
+        (number, *_run_study(ratings, movies, StudySettings(*run), f"{folder}/run_{number}"))
+        for number, run in enumerate(runs, 1)
+    ]
+    schema = """run int, n_train bigint, n_test bigint, n_validation bigint,
+        n_frequent_genres bigint, lam double, test_rmse double, validation_rmse double,
+        meets_target boolean"""
+    return small_table(spark, rows, schema)
+
+
+@scratch_scope()
+def _run_study(ratings: DataFrame, movies: DataFrame, run: StudySettings, folder: str) -> tuple:
+    splits = split_in_three(ratings, run.share, run.seed)
+    study = Study(splits, movies, run.lambdas)
+
+    def explore() -> int:
+        preview = profile.preview_with_years(splits.development, movies)
+        frequent = profile.rank_genre_combinations(splits.development, movies, run.support)
+        stored = write_tables(folder, preview=preview, frequent_genres=frequent)
+        return stored["frequent_genres"].count()
+
+    def validate() -> tuple:
+        write_table(study.curve, f"{folder}/tuning_curve")
+        if study.lam is None:
+            return None, None, None, None
+        test, validation = study.validation_report().collect()
+        return study.lam, test.rmse, validation.rmse, validation.meets_target
+
+    sizes = (rows.count for rows in splits.by_name().values())
+    *counts, outcome = in_parallel(ratings.sparkSession, *sizes, explore, validate)
+    return *counts, *outcome
+
+
+def _study(
+    spark: SparkSession,
+    data_dir: str,
+    splits_dir: str | None,
+    share: float,
+    seed: int,
+    lambdas: Sequence[float],
+) -> Study:
+    splits = stored_or_new_splits(spark, data_dir, splits_dir, share, seed)
+    return Study(splits, read_movies(spark, data_dir), lambdas)
 
 
 def cross_validate_lambda(

@@ -1,6 +1,16 @@
 """What the model-selection jobs return, as DuckDB SQL."""
 
-from halfstar.plans.shared_sql import PROBED, RATED, RATED_AT, SPLITS, is_best, model, rmse, scored
+from halfstar.plans.shared_sql import (
+    PROBED,
+    RATED,
+    RATED_AT,
+    SPLITS,
+    is_best,
+    model,
+    rmse,
+    scored,
+    splits,
+)
 
 _GRID = "SELECT range / 4 FROM range(41)"
 
@@ -60,6 +70,35 @@ FROM final_scored LEFT JOIN movies USING (movie_id),
      (VALUES ('best', -1), ('worst', 1)) AS sides(side, direction)
 QUALIFY rank <= 5"""
 
+FINAL_MODEL_TERMS = f"""
+WITH {SPLITS}, {_STAGES}
+SELECT 'movie' AS term, movie_id::VARCHAR AS label, movie_rows AS n, b_i AS value FROM final_movies
+UNION ALL SELECT 'user', user_id::VARCHAR, user_rows, b_u FROM final_users
+UNION ALL SELECT 'genres', genres, genre_rows, b_g FROM final_genres
+UNION ALL SELECT unnest(['mu', 'lam', 'rmse']), 'all', unnest([n_train, n_train, n]),
+                 unnest([mu, lam, error])
+FROM final_mean, ({_BEST}), (SELECT count(*) AS n, {rmse()} AS error FROM final_scored)"""
+
+OUTCOMES_BY_SETTINGS = " UNION ALL ".join(
+    f"""(
+WITH {splits(run, percent)}, {_STAGES.replace(_GRID, grid)}
+SELECT {run} AS run,
+       (SELECT count(*) FROM train) AS n_train,
+       (SELECT count(*) FROM test) AS n_test,
+       (SELECT count(*) FROM validation) AS n_validation,
+       (SELECT count(*) FROM (SELECT 1 FROM development LEFT JOIN movies USING (movie_id)
+                              GROUP BY genres HAVING count(*) >= {support})) AS n_frequent_genres,
+       ({_BEST}) AS lam,
+       (SELECT rmse FROM stages WHERE stage = 'test') AS test_rmse,
+       (SELECT rmse FROM stages WHERE stage = 'validation') AS validation_rmse,
+       (SELECT rmse < 0.8649 FROM stages WHERE stage = 'validation') AS meets_target)"""
+    for run, percent, grid, support in (
+        (1, 10, _GRID, 50_000),
+        (2, 10, _GRID, 5_000),
+        (3, 20, "SELECT range / 1 FROM range(21)", 500),
+    )
+)
+
 _FOLDS = ",".join(
     f"""
 train_{k} AS (SELECT * FROM folded WHERE fold != {k}),

@@ -35,7 +35,7 @@ def enriched(rows: str = "ratings") -> str:
     return ENRICHED.format(rows=rows)
 
 
-def draw(rows: str, salt: str) -> str:
+def draw(rows: str, salt: str, seed: int = 1, percent: int = 10) -> str:
     """The table ``<salt>_draw``: ``rows`` with ``stratum``, ``is_holdout`` and ``held``."""
     return f"""
 {salt}_breaks AS (
@@ -50,8 +50,9 @@ def draw(rows: str, salt: str) -> str:
     SELECT *,
            row_number() OVER (
                PARTITION BY stratum
-               ORDER BY md5('1:{salt}:' || user_id || ':' || movie_id), rating, rated_ts NULLS LAST
-           ) <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS is_holdout
+               ORDER BY md5('{seed}:{salt}:' || user_id || ':' || movie_id), rating,
+                        rated_ts NULLS LAST
+           ) <= (count(*) OVER (PARTITION BY stratum) * {percent} + 99) // 100 AS is_holdout
     FROM {salt}_strata),
 {salt}_draw AS MATERIALIZED (
     SELECT *,
@@ -61,12 +62,14 @@ def draw(rows: str, salt: str) -> str:
     FROM {salt}_marked)"""
 
 
-SPLITS = f"""
+def splits(seed: int = 1, percent: int = 10) -> str:
+    """The tables ``train``, ``test``, ``development`` and ``validation``."""
+    return f"""
 {RATED},
-{draw("rated", "outer")},
+{draw("rated", "outer", seed, percent)},
 validation AS (SELECT user_id, movie_id, rating, rated_ts FROM outer_draw WHERE held),
 development AS (SELECT user_id, movie_id, rating, rated_ts FROM outer_draw WHERE NOT held),
-{draw("development", "inner")},
+{draw("development", "inner", seed, percent)},
 test AS (SELECT user_id, movie_id, rating, rated_ts FROM inner_draw WHERE held),
 train AS (SELECT user_id, movie_id, rating, rated_ts FROM inner_draw WHERE NOT held)"""
 
@@ -120,6 +123,8 @@ def is_best(*parameters: str) -> str:
     return f"rmse IS NOT NULL AND row_number() OVER ({order}) = 1"
 
 
+SPLITS = splits()
+
 # The default model, called ``fit``, on all ratings; and the same with the probe scored.
 FITTED = f"{RATED}, {model('fit', 'rated')}"
 PROBED = f"{FITTED}, {scored('fit', 'probe_ratings')}"

@@ -8,7 +8,7 @@ from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.operators import split
 from halfstar.operators.quality import split_balance
 from halfstar.operators.relational import rows_not_in
-from halfstar.sources.scratch import output_folder, scratch_scope
+from halfstar.sources.scratch import keeps_only_result, new_output_folder, scratch_scope
 from halfstar.sources.tables import read_probe, read_ratings
 
 
@@ -41,10 +41,11 @@ def nested_split(
 
     Later jobs take the output folder as ``splits_dir`` instead of splitting again.
     """
-    sets = split.split_in_three(read_ratings(spark, data_dir), share, seed)
-    return sets.save(output_folder(spark, output_dir, "nested_split")).labelled()
+    folder = new_output_folder(spark, output_dir, "nested_split", *split.SET_NAMES)
+    return split.split_in_three(read_ratings(spark, data_dir), share, seed).save(folder).labelled()
 
 
+@keeps_only_result
 def split_balance_report(
     spark: SparkSession, data_dir: str, splits_dir: str | None = None
 ) -> DataFrame:
@@ -53,9 +54,13 @@ def split_balance_report(
 
 
 def stored_or_new_splits(
-    spark: SparkSession, data_dir: str, splits_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    splits_dir: str | None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
 ) -> split.Splits:
-    """The sets that :func:`nested_split` stored in ``splits_dir``, or else the default split."""
+    """The sets that :func:`nested_split` stored in ``splits_dir``, or else a new split."""
     if splits_dir is not None:
         return split.Splits.load(spark, splits_dir)
-    return split.split_in_three(read_ratings(spark, data_dir))
+    return split.split_in_three(read_ratings(spark, data_dir), share, seed)

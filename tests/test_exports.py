@@ -6,10 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from halfstar.models.additive import EffectsModel
 from halfstar.models.study import Study
 from halfstar.operators.merge import catalogue_table
 from halfstar.plans import exports
-from halfstar.plans.selection_sql import EXTREME_PREDICTIONS, SIX_STEP_ERRORS, TUNING_CURVE
+from halfstar.plans.selection_sql import (
+    EXTREME_PREDICTIONS,
+    FINAL_MODEL_TERMS,
+    SIX_STEP_ERRORS,
+    TUNING_CURVE,
+)
 from halfstar.plans.splits_sql import THREE_SETS
 from halfstar.sources.tables import read_ratings
 from tests.datasets import LINES, write_folder
@@ -134,7 +140,8 @@ def test_a_stopped_study_resumes_without_redoing_anything(
     finished = set(tmp_path.glob("*/*"))
 
     monkeypatch.setattr(exports, "split_in_three", stop)
-    monkeypatch.setattr("halfstar.models.study.sweep", stop)
+    monkeypatch.setattr("halfstar.models.tuning.Trial.curve", stop)
+    monkeypatch.setattr("halfstar.models.study.fit_effects", stop)
     errors = exports.full_rating_study(spark, str(tmp_path / "exports-are-gone"), folder)
 
     assert {path.parent.name for path in set(tmp_path.glob("*/*")) - finished} == {
@@ -146,6 +153,9 @@ def test_a_stopped_study_resumes_without_redoing_anything(
     assert_same_rows(curve.drop("n_scored"), query(small, TUNING_CURVE))
     extremes = exports.study_table(spark, folder, "best_and_worst").read()
     assert_same_rows(extremes.drop("title"), query(small, EXTREME_PREDICTIONS).drop(["title"]))
+    terms = EffectsModel.load(spark, f"{folder}/model").labelled_terms()
+    final = f"FROM ({FINAL_MODEL_TERMS}) WHERE term NOT IN ('lam', 'rmse')"
+    assert_same_rows(terms, query(small, final))
 
 
 def test_a_study_is_not_resumed_on_changed_exports(spark, tmp_path):
@@ -156,3 +166,15 @@ def test_a_study_is_not_resumed_on_changed_exports(spark, tmp_path):
     write_lines(tmp_path / "ratings.dat", LINES)
     with pytest.raises(ValueError, match="ratings.dat has changed"):
         exports.full_rating_study(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_an_edit_of_the_same_size_and_other_settings_are_refused(spark, tmp_path):
+    write_lines(tmp_path / "ratings.dat", ["1::2::3::100"])
+    write_lines(tmp_path / "movies.dat", [])
+    folders = str(tmp_path), str(tmp_path / "out")
+    exports.full_rating_study(spark, *folders, lambdas=[1])
+    with pytest.raises(ValueError, match="seed has changed"):
+        exports.full_rating_study(spark, *folders, seed=2, lambdas=[1])
+    write_lines(tmp_path / "ratings.dat", ["1::2::5::100"])
+    with pytest.raises(ValueError, match="ratings.dat has changed"):
+        exports.full_rating_study(spark, *folders, lambdas=[1])

@@ -88,6 +88,16 @@ def test_later_jobs_can_start_from_the_stored_sets(spark, awkward, tmp_path):
     assert_same_rows(errors, query(awkward, selection_sql.PLAIN_MODEL_ERRORS))
 
 
+def test_half_written_sets_are_refused_before_any_work(spark, awkward, tmp_path, monkeypatch):
+    splits.nested_split(spark, awkward, str(tmp_path))
+    (tmp_path / "test" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="no complete table"):
+        split.Splits.load(spark, str(tmp_path))
+    monkeypatch.setattr(split, "split_in_three", None)
+    with pytest.raises(FileExistsError, match="use a new folder"):
+        splits.nested_split(spark, awkward, str(tmp_path))
+
+
 @pytest.mark.parametrize("share", [0, 1, -0.1])
 def test_an_impossible_share_is_refused(spark, share):
     with pytest.raises(ValueError, match="share"):
