@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.defaults import LAMBDA, SEED
 from halfstar.models import evaluation, temporal
 from halfstar.models.effects import fit_effects, fit_effects_grid
+from halfstar.sources.scratch import keeps_only_result
 from halfstar.sources.tables import read_movies, read_probe, read_ratings
 
 
+@keeps_only_result
 def cold_start_error(spark: SparkSession, data_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Measure the error for new users and movies when the model uses only the effects it knows."""
     movies = read_movies(spark, data_dir)
@@ -17,23 +19,27 @@ def cold_start_error(spark: SparkSession, data_dir: str, lam: float = LAMBDA) ->
     return evaluation.by_novelty(model, read_probe(spark, data_dir), movies)
 
 
+@keeps_only_result
 def error_by_support(spark: SparkSession, data_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Show where regularization helps, by how many ratings the movie or the user has."""
     grid = fit_effects_grid(read_ratings(spark, data_dir), read_movies(spark, data_dir), [0.0, lam])
     return evaluation.by_support(grid, lam, read_probe(spark, data_dir))
 
 
+@keeps_only_result
 def error_by_genre(spark: SparkSession, data_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Break the error and the bias down by single genre."""
     scored = _scored_probe(spark, data_dir, lam)
     return evaluation.by_single_genre(scored, read_movies(spark, data_dir))
 
 
+@keeps_only_result
 def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Compare predicted with actual ratings in each tenth of the predictions."""
     return evaluation.by_decile(_scored_probe(spark, data_dir, lam))
 
 
+@keeps_only_result
 def largest_errors(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, k: int = 100
 ) -> DataFrame:
@@ -42,6 +48,7 @@ def largest_errors(
     return evaluation.worst_misses(scored, read_movies(spark, data_dir), k)
 
 
+@keeps_only_result
 def user_ranking_quality(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, k: int = 5
 ) -> DataFrame:
@@ -49,6 +56,7 @@ def user_ranking_quality(
     return evaluation.ranking_quality(_scored_probe(spark, data_dir, lam), k)
 
 
+@keeps_only_result
 def rmse_confidence_interval(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED
 ) -> DataFrame:
@@ -56,6 +64,7 @@ def rmse_confidence_interval(
     return evaluation.rmse_interval(_scored_probe(spark, data_dir, lam), seed=seed)
 
 
+@keeps_only_result
 def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Measure how well the past predicts the future, one year of the history at a time."""
     return temporal.backtest(read_ratings(spark, data_dir), lam)

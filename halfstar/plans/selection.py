@@ -203,6 +203,7 @@ def cross_validate_lambda(
     return tuning.cross_validate(ratings, movies, folds=folds, seed=seed)
 
 
+@keeps_only_result
 def separate_lambda_grid(spark: SparkSession, data_dir: str, largest: int = 10) -> DataFrame:
     """Try every pair of whole-number strengths for the movie and the user effect on the probe."""
     strengths = range(largest + 1)
@@ -212,6 +213,7 @@ def separate_lambda_grid(spark: SparkSession, data_dir: str, largest: int = 10)
     )
 
 
+@keeps_only_result
 def genre_estimator_comparison(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA
 ) -> DataFrame:
@@ -220,12 +222,14 @@ def genre_estimator_comparison(
     return evaluation.by_genre_estimator(grid, lam, read_probe(spark, data_dir))
 
 
+@keeps_only_result
 def time_effect_comparison(spark: SparkSession, data_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Test whether the rating year, or the age of the movie or user, lowers the probe error."""
     ratings, probe = read_ratings(spark, data_dir), read_probe(spark, data_dir)
     return temporal.compare_time_effects(ratings, probe, lam)
 
 
+@keeps_only_result
 def alternating_effects_trace(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, iterations: int = 10
 ) -> DataFrame:

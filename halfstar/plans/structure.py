@@ -8,7 +8,7 @@ from halfstar.operators import graph
 from halfstar.operators.relational import matrix_cells
 from halfstar.operators.similar_movies import nearest_movies
 from halfstar.operators.similar_users import similar_users
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import keeps_only_result, materialize
 from halfstar.sources.tables import read_ratings
 
 
@@ -29,6 +29,7 @@ def approx_similar_users(
     return similar_users(read_ratings(spark, data_dir), min_movies, threshold)
 
 
+@keeps_only_result
 def movie_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Find each movie's most similar movies, as judged by the users who rated both."""
     return nearest_movies(materialize(matrix_cells(read_ratings(spark, data_dir)), "cells"), k)
