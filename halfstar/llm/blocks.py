@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import as_lists, runs
+from halfstar.llm.arrays import as_lists, as_strings, offsets_of, runs, string_bytes
 from halfstar.llm.frames import limit_arrow_batches, text_slices, whole_text
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize_bucketed
@@ -102,13 +102,27 @@ def word_shards(n_shards: int) -> Column:
 
 
 def word_requests(blocks: DataFrame, n_shards: int) -> DataFrame:
-    """Each block's distinct ``words``, in one row per ``shard``."""
+    """Each block's distinct words, in one row per ``shard``, for :func:`requested_words` to read.
+
+    They travel as their ``sizes`` and one run of ``letters``, since Spark pads every string of an
+    array to 16 bytes or more.
+    """
 
     def ask(block: Block) -> dict:
-        return block.scatter(block.values("shards").to_numpy(), words=block.values("words"))
+        words, shards = block.values("words"), block.values("shards").to_numpy()
+        packets = block.scatter(shards, sizes=pc.binary_length(words), letters=words)
+        data, offsets = string_bytes(packets["letters"].values)
+        bounds = offsets[packets["letters"].offsets.to_numpy()]
+        return packets | {"letters": as_strings(data, bounds, pa.binary())}
 
     asking = blocks.select("block", "words", word_shards(n_shards))
-    return map_blocks(asking, ask, "block long, shard int, words array<string>")
+    return map_blocks(asking, ask, "block long, shard int, sizes array<int>, letters binary")
+
+
+def requested_words(requests: pa.Table) -> pa.Array:
+    """The words of some rows of :func:`word_requests`, laid end to end."""
+    letters = np.frombuffer(b"".join(requests["letters"].to_pylist()), np.uint8)
+    return as_strings(letters, offsets_of(entries(requests, "sizes").to_numpy()))
 
 
 def map_blocks(blocks: DataFrame, function: Callable[[Block], dict], schema: str) -> DataFrame:

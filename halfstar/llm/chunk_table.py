@@ -22,6 +22,7 @@ from halfstar.llm.blocks import (
     join_replies,
     places,
     reply,
+    requested_words,
     word_requests,
     word_shards,
 )
@@ -37,6 +38,7 @@ _POSITIONS_AT_ONCE = 1 << 18
 def encode_blocks(
     blocks: DataFrame,
     load_segmenter: Callable[[], Segmenter],
+    vocabulary_size: int,
     begin: Sequence[int] = (),
     end: Sequence[int] = (),
     packed: bool = False,
@@ -47,16 +49,20 @@ def encode_blocks(
     unsigned 32-bit integers. ``n_tokens`` counts them, and ``offset`` those of the earlier
     documents of the same ``block``.
     """
+    # Ids travel in two bytes each if they fit.
+    id_bytes, id_type = (2, "short") if vocabulary_size <= 1 << 16 else (4, "int")
 
     def segment_shard(requests: pa.Table) -> pa.Table:
-        chunks = entries(requests, "words").dictionary_encode()
+        chunks = requested_words(requests).dictionary_encode()
         ids = _segment(chunks.dictionary, load_segmenter()).take(chunks.indices)
-        replies = reply(requests, "words", sizes=ids.value_lengths())
-        bounds = ids.offsets.take(offsets_of(pc.list_value_length(requests["words"]).to_numpy()))
-        return replies.append_column("ids", pa.ListArray.from_arrays(bounds, ids.values))
+        replies = reply(requests, "sizes", sizes=ids.value_lengths())
+        bounds = ids.offsets.take(offsets_of(pc.list_value_length(requests["sizes"]).to_numpy()))
+        narrow = ids.values.to_numpy().astype(f"i{id_bytes}")
+        return replies.append_column("ids", pa.ListArray.from_arrays(bounds, narrow))
 
     def expand(block: Block, replies: pa.Table) -> pa.Table:
-        table = as_lists(entries(replies, "ids"), entries(replies, "sizes").to_numpy())
+        table = entries(replies, "ids").to_numpy().view(f"u{id_bytes}").astype(np.int32)
+        table = as_lists(table, entries(replies, "sizes").to_numpy())
         table = table.take(places(block.values("shards").to_numpy()))
         table = pa.concat_arrays([table, pa.array([begin, end], table.type)])
         codes, lengths = block.codes(), block.values("lengths").to_numpy()
@@ -80,7 +86,7 @@ def encode_blocks(
     n_shards = max(blocks.count(), 1)
     by_shard = word_requests(blocks, n_shards).groupBy("shard")
     replies = by_shard.applyInArrow(
-        segment_shard, "block long, shard int, sizes array<int>, ids array<int>"
+        segment_shard, f"block long, shard int, sizes array<int>, ids array<{id_type}>"
     )
     positions = blocks.select("block", "doc_ids", "lengths", "codes", word_shards(n_shards))
     ids_type = "binary" if packed else "array<int>"

@@ -57,7 +57,7 @@ def encode(
         return lambda words: bare.encode(list(words), num_threads=1)
 
     blocks = word_blocks(docs, marked_words, block_bytes)
-    encoded = encode_blocks(blocks, load_segmenter, begin, end, packed)
+    encoded = encode_blocks(blocks, load_segmenter, processor.piece_size(), begin, end, packed)
     return encoded.select("doc_id", "n_tokens", "ids")
 
 

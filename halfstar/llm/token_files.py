@@ -84,6 +84,7 @@ def write_tokens(
     _require_separable(json.loads(definition))
     if exists(spark, path):
         raise FileExistsError(f"{path} exists already")
+    vocabulary_size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
     def load_segmenter() -> Segmenter:
         encode = Tokenizer.from_str(definition).encode
@@ -104,7 +105,7 @@ def write_tokens(
     files = TokenFiles(spark, path)
     with scratch_scope(), freeing_shuffles(spark):
         blocks = word_blocks(ordered, _cut_before_spaces, block_bytes)
-        encoded = encode_blocks(blocks, load_segmenter, end=[end_id])
+        encoded = encode_blocks(blocks, load_segmenter, vocabulary_size, end=[end_id])
         writer = encoded.sortWithinPartitions("block", "offset").write.options(**layout)
         writer.partitionBy("block").orc(f"{path}/tokens")
         _index(files.documents()).write.orc(f"{path}/index")
