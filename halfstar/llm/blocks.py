@@ -164,7 +164,7 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame
 
     def pack(serial: int, held: list[tuple[pa.Array, pa.ListArray]]) -> pa.RecordBatch:
         doc_ids, words = (pa.chunked_array(parts) for parts in zip(*held, strict=True))
-        coded = pc.list_flatten(words).combine_chunks().dictionary_encode()
+        coded = pc.list_flatten(words).dictionary_encode().combine_chunks()
         # Laying equal bytes of the codes side by side makes them compress far better.
         planes = coded.indices.to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T
         lengths = pc.list_value_length(words).combine_chunks()

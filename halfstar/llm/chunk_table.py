@@ -8,7 +8,6 @@ segmented only once, by the shard that owns it, and its ids are joined back by p
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +41,14 @@ def encode_blocks(
     begin: Sequence[int] = (),
     end: Sequence[int] = (),
     packed: bool = False,
+    decode: Callable[[pa.Array], pa.Array] | None = None,
 ) -> DataFrame:
     """The ``ids`` of each document of :func:`~halfstar.llm.blocks.word_blocks`.
 
     They stand between ``begin`` and ``end``, as an array or, if ``packed``, as little-endian
     unsigned 32-bit integers. ``n_tokens`` counts them, and ``offset`` those of the earlier
-    documents of the same ``block``.
+    documents of the same ``block``. ``decode``, if given, adds a ``text`` for the ids while the task
+    still holds them.
     """
     # Ids travel in two bytes each if they fit.
     id_bytes, id_type = (2, "short") if vocabulary_size <= 1 << 16 else (4, "int")
@@ -72,15 +73,16 @@ def encode_blocks(
             for part in bounded_slices(lengths + 2, _POSITIONS_AT_ONCE)
         )
         n_tokens = pc.list_value_length(ids).cast(pa.int64())
-        return pa.table(
-            {
-                "doc_id": block.values("doc_ids"),
-                "block": np.full(len(ids), block.number),
-                "offset": offsets_of(n_tokens.to_numpy())[:-1],
-                "n_tokens": n_tokens,
-                "ids": pa.chunked_array(map(_pack, ids.chunks)) if packed else ids,
-            }
-        )
+        columns = {
+            "doc_id": block.values("doc_ids"),
+            "block": np.full(len(ids), block.number),
+            "offset": offsets_of(n_tokens.to_numpy())[:-1],
+            "n_tokens": n_tokens,
+            "ids": pa.chunked_array(map(_pack, ids.chunks)) if packed else ids,
+        }
+        if decode:
+            columns["text"] = pa.chunked_array(map(decode, ids.chunks))
+        return pa.table(columns)
 
     # With as many shards as blocks, a shard is asked about as many chunks as one block holds.
     n_shards = max(blocks.count(), 1)
@@ -91,14 +93,13 @@ def encode_blocks(
     positions = blocks.select("block", "doc_ids", "lengths", "codes", word_shards(n_shards))
     ids_type = "binary" if packed else "array<int>"
     schema = f"doc_id long, block long, offset long, n_tokens long, ids {ids_type}"
-    return join_replies(positions, replies, expand, schema)
+    return join_replies(positions, replies, expand, schema + (", text string" if decode else ""))
 
 
 def _segment(chunks: pa.Array, segmenter: Segmenter) -> pa.ListArray:
-    lists = chain.from_iterable(map(segmenter, batched(chunks.to_pylist(), _CHUNKS_PER_CALL)))
-    return pa.concat_arrays(
-        [pa.array(part, pa.list_(pa.int32())) for part in batched(lists, _CHUNKS_PER_CALL)]
-    )
+    calls = (chunks.slice(at, _CHUNKS_PER_CALL) for at in range(0, len(chunks), _CHUNKS_PER_CALL))
+    lists = (pa.array(segmenter(call.to_pylist()), pa.list_(pa.int32())) for call in calls)
+    return pa.concat_arrays(list(lists))
 
 
 def _join_ids(table: pa.ListArray, codes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

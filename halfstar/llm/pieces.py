@@ -41,23 +41,7 @@ def encode(
     encoded whole. Repeated rows and null ids each give their own row, no rows give no rows, and
     other columns are ignored.
     """
-    model = Path(model_path).read_bytes()
-    processor = SentencePieceProcessor(model_proto=model)
-    _require_separable([processor.id_to_piece(id_) for id_ in range(processor.piece_size())])
-    begin, end = [processor.bos_id()] * add_bos, [processor.eos_id()] * add_eos
-    if -1 in begin + end:
-        raise ValueError("the model lacks the begin or end id that was asked for")
-
-    def marked_words(texts: pa.Array) -> pa.ListArray:
-        normalized = [processor.normalize(text) for text in texts.to_pylist()]
-        return _cut_at_markers(pa.array(normalized, pa.string()))
-
-    def load_segmenter() -> Segmenter:
-        bare = SentencePieceProcessor(model_proto=model + _ALREADY_NORMALIZED)
-        return lambda words: bare.encode(list(words), num_threads=1)
-
-    blocks = word_blocks(docs, marked_words, block_bytes)
-    encoded = encode_blocks(blocks, load_segmenter, processor.piece_size(), begin, end, packed)
+    encoded = _encode(docs, Path(model_path).read_bytes(), add_bos, add_eos, packed, block_bytes)
     return encoded.select("doc_id", "n_tokens", "ids")
 
 
@@ -66,14 +50,11 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     Null or no ids give the empty text. Other columns are ignored.
     """
-    load = partial(SentencePieceProcessor, model_proto=Path(model_path).read_bytes())
+    processor = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
 
     def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = None
         for batch in batches:
-            processor = processor or load()
-            texts = [processor.decode(ids) if ids else "" for ids in map(_id_list, batch["ids"])]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            yield batch.append_column("text", _decode(processor, batch["ids"]))
 
     limit_arrow_batches(encoded.sparkSession)
     rows = encoded.select("doc_id", "ids")
@@ -81,8 +62,11 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
-    """Each row's packed ``ids``, their number, and SHA-256 digests of them and their decoding."""
-    return decode(encode(docs, model_path, packed=True), model_path).selectExpr(
+    """Each row's packed ``ids``, their number, and SHA-256 digests of them and their decoding.
+
+    This is :func:`encode` and then :func:`decode`, in one Python worker per task instead of two.
+    """
+    return _encode(docs, Path(model_path).read_bytes(), with_text=True).selectExpr(
         "doc_id",
         "octet_length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
@@ -91,6 +75,39 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def _encode(
+    docs: DataFrame,
+    model: bytes,
+    add_bos: bool = True,
+    add_eos: bool = True,
+    packed: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+    with_text: bool = False,
+) -> DataFrame:
+    processor = SentencePieceProcessor(model_proto=model)
+    _require_separable([processor.id_to_piece(id_) for id_ in range(processor.piece_size())])
+    begin, end = [processor.bos_id()] * add_bos, [processor.eos_id()] * add_eos
+    if -1 in begin + end:
+        raise ValueError("the model lacks the begin or end id that was asked for")
+
+    def marked_words(texts: pa.Array) -> pa.ListArray:
+        normalized = [processor.normalize(text) for text in texts.to_pylist()]
+        return _cut_at_markers(pa.array(normalized, pa.string()))
+
+    def load_segmenter() -> Segmenter:
+        bare = SentencePieceProcessor(model_proto=model + _ALREADY_NORMALIZED)
+        return partial(bare.encode, num_threads=1)
+
+    blocks = word_blocks(docs, marked_words, block_bytes)
+    texts = partial(_decode, processor) if with_text else None
+    return encode_blocks(blocks, load_segmenter, processor.piece_size(), begin, end, packed, texts)
+
+
+def _decode(processor: SentencePieceProcessor, encoded: pa.Array) -> pa.Array:
+    texts = [processor.decode(ids) if ids else "" for ids in map(_id_list, encoded)]
+    return pa.array(texts, pa.string())
+
+
 def _require_separable(pieces: list[str]) -> None:
     if MARKER not in pieces or any(MARKER in piece.lstrip(MARKER) for piece in pieces):
         raise ValueError("the model's pieces can cross white space, so words cannot be cut apart")
