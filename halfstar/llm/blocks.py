@@ -150,10 +150,10 @@ def join_replies(
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(apply, schema)
 
 
-def store_blocks(blocks: DataFrame) -> DataFrame:
-    """Store blocks in buckets, so that replies come to them while they stay where they are."""
-    buckets = shuffle_partitions(blocks.sparkSession)
-    return materialize_bucketed(blocks, "blocks", "block", buckets, _LARGE_ROWS)
+def store_large_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Store blocks or shards in buckets, so that messages come to them and they stay in place."""
+    buckets = shuffle_partitions(rows.sparkSession)
+    return materialize_bucketed(rows, f"by-{key}", key, buckets, _LARGE_ROWS)
 
 
 def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame:
@@ -193,4 +193,5 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame
 
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    return store_blocks(texts.mapInArrow(cut, f"{POSITIONS_SCHEMA}, words array<string>"))
+    blocks = texts.mapInArrow(cut, f"{POSITIONS_SCHEMA}, words array<string>")
+    return store_large_rows(blocks, "block")

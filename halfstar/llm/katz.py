@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import offsets_of
-from halfstar.llm.blocks import Block, join_replies
+from halfstar.llm.blocks import Block, join_replies, map_blocks
 from halfstar.llm.frames import freeing_shuffles
 from halfstar.llm.ngrams import (
     BLOCK_BYTES,
     Layout,
     answers,
+    as_rows,
     build_vocabulary,
     count_ngrams,
     id_blocks,
@@ -161,9 +162,9 @@ def fit_katz(
         blocks = id_blocks(words, vocabulary, layout)
         levels: dict[int, Level] = {}
         for n in range(2, order + 1):
-            ngrams = count_ngrams(blocks, n, layout)
-            rare = ngrams.where(F.col("count") <= largest_discounted + 1)
-            frequencies = dict(aggregate(rare, ["count"], "count(*) AS n").collect())
+            ngrams = count_ngrams(blocks, n, largest_discounted + 1, layout)
+            rare = ngrams.selectExpr("posexplode(frequencies) AS (count, n)")
+            frequencies = dict(aggregate(rare, ["count"], "sum(n) AS n").collect())
             discounts = good_turing_discounts(frequencies, largest_discounted)
             sums = (
                 _bigram_sums(ngrams, discounts, unigrams, layout)
@@ -180,41 +181,37 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 
 
 def _discounted_count(discounts: np.ndarray) -> Column:
-    factor = F.get(F.lit(discounts.tolist()), F.least("count", F.lit(len(discounts) - 1)).cast("int"))
-    return F.col("count") * factor
+    place = F.least("count", F.lit(len(discounts) - 1)).cast("int")
+    return F.col("count") * F.get(F.lit(discounts.tolist()), place)
 
 
 def _bigram_sums(
     bigrams: DataFrame, discounts: np.ndarray, unigrams: Unigrams, layout: Layout
 ) -> DataFrame:
-    """Per shard and context: the ``count``, its ``freed`` part, and the followers' ``lower`` mass."""
+    """Per shard and context: the ``count``, its ``freed`` part, and its words' ``lower`` mass."""
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        contexts = shard["w1"].combine_chunks().dictionary_encode()
-        counts = shard["count"].to_numpy()
+    def add_up(shard: Block) -> dict:
+        contexts, counts = shard.values("w1").dictionary_encode(), shard.values("count").to_numpy()
         total = partial(np.bincount, contexts.indices.to_numpy())
-        return pa.table(
-            {
-                "w1": contexts.dictionary,
-                "count": total(counts).astype(np.int64),
-                "freed": total(counts - _discounted(counts, discounts)),
-                "lower": total(unigrams.probability(shard["w0"].to_numpy())),
-            }
-        )
+        return {
+            "w1": contexts.dictionary,
+            "count": total(counts).astype(np.int64),
+            "freed": total(counts - _discounted(counts, discounts)),
+            "lower": total(unigrams.probability(shard.values("w0").to_numpy())),
+        }
 
     schema = f"w1 {layout.id_type}, count long, freed double, lower double"
-    return bigrams.groupBy("shard").applyInArrow(add_up, schema)
+    return map_blocks(bigrams, add_up, schema)
 
 
 def _ngram_sums(ngrams: DataFrame, discounts: np.ndarray, shorter: Level, n: int) -> DataFrame:
     """The same terms for longer n-grams, whose endings have all been seen one level down."""
     ending = word_columns(range(n - 1))
-    lower = shorter.ngrams.join(shorter.contexts, ending[1:]).select(
+    lower = as_rows(shorter.ngrams).join(as_rows(shorter.contexts), ending[1:]).select(
         *ending, (_discounted_count(shorter.discounts) / F.col("total")).alias("lower")
     )
-    return ngrams.join(lower, ending).withColumn(
-        "freed", F.col("count") - _discounted_count(discounts)
-    )
+    freed = F.col("count") - _discounted_count(discounts)
+    return as_rows(ngrams).join(lower, ending).withColumn("freed", freed)
 
 
 def _contexts(sums: DataFrame, n: int, layout: Layout) -> DataFrame:

@@ -1,7 +1,8 @@
 """Hash-partitioned n-gram tables: counting into them and looking up from them.
 
 Every table is partitioned by a hash of its whole key, so the n-grams of a frequent word are spread
-like all others, and is stored in buckets, so that only the questions and answers travel.
+like all others, and is stored in buckets, so that only the questions and answers travel. A shard of
+n-grams is a single row of parallel arrays, which costs Spark far less than a row for each of them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import GOLDEN, offsets_of, ranges, words_with_end
+from halfstar.llm.arrays import GOLDEN, as_lists, offsets_of, ranges, words_with_end
 from halfstar.llm.blocks import (
     POSITIONS_SCHEMA,
     Block,
@@ -25,7 +26,7 @@ from halfstar.llm.blocks import (
     places,
     reply,
     requested_words,
-    store_blocks,
+    store_large_rows,
     word_blocks,
     word_requests,
     word_shard,
@@ -83,10 +84,13 @@ def build_vocabulary(blocks: DataFrame) -> tuple[DataFrame, Layout]:
     counts, n_words = store_counted(aggregate(by_block, ["word"], "sum(count) AS count"), "words")
     # With as many shards as blocks, a shard holds no more n-grams than a block.
     layout = Layout(n_shards=max(blocks.count(), 1), unknown_id=n_words + 1)
-    ranked = number_in_order(counts, [F.desc("count"), "word"], "id").withColumns(
-        {"id": F.col("id").cast(layout.id_type), "shard": word_shard(F.col("word"), layout.n_shards)}
+    ranked = (
+        number_in_order(counts, [F.desc("count"), "word"], "id")
+        .withColumn("id", F.col("id").cast(layout.id_type))
+        .withColumn("shard", word_shard(F.col("word"), layout.n_shards))
     )
-    vocabulary = _store(ranked.repartition("shard"), "vocabulary")
+    buckets = shuffle_partitions(blocks.sparkSession)
+    vocabulary = materialize_bucketed(ranked.repartition("shard"), "vocabulary", "shard", buckets)
     release(counts)
     return vocabulary, layout
 
@@ -110,13 +114,16 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataF
     replies = _serve(known, requests, _lanes(blocks, layout), find, f"ids {ids}")
     positions = blocks.withColumn("shards", word_shards(layout.n_shards)).drop("words")
     schema = f"{POSITIONS_SCHEMA}, word_ids {ids}"
-    stored = store_blocks(join_replies(positions, replies, put_back, schema))
+    stored = store_large_rows(join_replies(positions, replies, put_back, schema), "block")
     release(blocks)
     return stored
 
 
-def count_ngrams(blocks: DataFrame, n: int, layout: Layout) -> DataFrame:
-    """Store the ``count`` of every n-gram. Each block adds up its own before sending them."""
+def count_ngrams(blocks: DataFrame, n: int, largest: int, layout: Layout) -> DataFrame:
+    """Store the ``count`` of every n-gram. Each block adds up its own before sending them.
+
+    A shard's ``frequencies[c]`` is the number of its n-grams seen ``c`` times, up to ``largest``.
+    """
     keys = word_columns(range(n))
 
     def count(block: Block) -> dict:
@@ -128,24 +135,37 @@ def count_ngrams(blocks: DataFrame, n: int, layout: Layout) -> DataFrame:
     def merge(packets: pa.Table) -> pa.Table:
         distinct, codes = _distinct_rows([entries(packets, key).to_numpy() for key in keys])
         counts = np.bincount(codes, entries(packets, "count").to_numpy()).astype(np.int64)
-        shard = pa.repeat(packets["shard"][0], len(counts))
-        return pa.table([*distinct, counts, shard], [*keys, "count", "shard"])
+        frequencies = np.bincount(counts[counts <= largest], minlength=largest + 1)
+        columns = dict(zip(keys, distinct, strict=True), count=counts, frequencies=frequencies)
+        return _shard_row(packets, columns)
+
+    keyed = _keys_schema(keys, layout)
+    packets = map_blocks(blocks, count, f"block long, {keyed}, count array<int>")
+    schema = f"{keyed}, count array<long>, frequencies array<long>"
+    return store_large_rows(packets.groupBy("shard").applyInArrow(merge, schema), "shard")
 
-    packets = map_blocks(blocks, count, f"{_request_schema(keys, layout)}, count array<int>")
-    schema = ", ".join([*(f"{key} {layout.id_type}" for key in keys), "count long, shard int"])
-    return _store(packets.groupBy("shard").applyInArrow(merge, schema), f"{n}-grams")
 
+def store_sharded(rows: DataFrame, keys: list[str], layout: Layout) -> DataFrame:
+    """Store rows about n-grams so that :func:`look_up` can read them."""
+
+    def gather(own: pa.Table) -> pa.Table:
+        return _shard_row(own, {name: own[name].to_numpy() for name in own.column_names[1:]})
 
-def store_sharded(table: DataFrame, keys: list[str], layout: Layout) -> DataFrame:
-    """Store a table about n-grams so that :func:`look_up` can read it."""
     shard = F.arrow_udf(lambda *words: pa.array(layout.shards([*map(np.asarray, words)])), "int")
-    return _store(table.withColumn("shard", shard(*keys)).repartition("shard"), "contexts")
+    schema = ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in rows.dtypes)])
+    by_shard = rows.select(shard(*keys).alias("shard"), "*").groupBy("shard")
+    return store_large_rows(by_shard.applyInArrow(gather, schema), "shard")
+
+
+def as_rows(table: DataFrame) -> DataFrame:
+    """A stored table about n-grams, with a row for each of them."""
+    return table.select(F.inline(F.arrays_zip(*table.drop("shard", "frequencies").columns)))
 
 
 def look_up(
     blocks: DataFrame, table: DataFrame, back: range, values: list[str], layout: Layout
 ) -> DataFrame:
-    """Fetch ``values`` for the words ``back`` from every token. :func:`answers` reads the result."""
+    """Fetch ``values`` for the words ``back`` from every token, for :func:`answers` to read."""
     keys = word_columns(back)
 
     def ask(block: Block) -> dict:
@@ -153,15 +173,16 @@ def look_up(
         return block.scatter(layout.shards(distinct), **dict(zip(keys, distinct, strict=True)))
 
     def find(known: pa.Table, requests: pa.Table) -> pa.Table:
-        # Known rows come first and are distinct, so their codes are their row numbers.
-        codes = _row_codes([np.concatenate([known[key], entries(requests, key)]) for key in keys])
-        rows = np.minimum(codes[len(known) :], len(known))
-        found = {name: np.append(known[name], 0)[rows] for name in values}
+        # Known n-grams come first and are distinct, so their codes are their places in the shard.
+        both = [np.concatenate([entries(known, key), entries(requests, key)]) for key in keys]
+        n_known = len(entries(known, keys[0]))
+        rows = np.minimum(_row_codes(both)[n_known:], n_known)
+        found = {name: np.append(entries(known, name), 0)[rows] for name in values}
         return reply(requests, keys[0], **found)
 
-    types = dict(table.dtypes)
-    requests = map_blocks(blocks, ask, _request_schema(keys, layout))
-    schema = ", ".join(f"{name} array<{types[name]}>" for name in values)
+    table = table.select("shard", *keys, *values)
+    requests = map_blocks(blocks, ask, f"block long, {_keys_schema(keys, layout)}")
+    schema = table.select(values).schema.toDDL()
     replies = _serve(table, requests, _lanes(blocks, layout), find, schema)
     return replies.withColumn("keys", F.lit(",".join(keys)))
 
@@ -176,13 +197,13 @@ def answers(
     return [entries(own, name).to_numpy()[rows] for name in values]
 
 
-def _request_schema(keys: list[str], layout: Layout) -> str:
-    return ", ".join(["block long, shard int", *(f"{key} array<{layout.id_type}>" for key in keys)])
+def _keys_schema(keys: list[str], layout: Layout) -> str:
+    return ", ".join(["shard int", *(f"{key} array<{layout.id_type}>" for key in keys)])
 
 
-def _store(table: DataFrame, label: str) -> DataFrame:
-    buckets = shuffle_partitions(table.sparkSession)
-    return materialize_bucketed(table, label, "shard", buckets, {"compression": "zstd"})
+def _shard_row(group: pa.Table, columns: dict[str, np.ndarray]) -> pa.Table:
+    lists = {name: as_lists(values, [len(values)]) for name, values in columns.items()}
+    return pa.table({"shard": group["shard"][:1], **lists})
 
 
 def _lanes(blocks: DataFrame, layout: Layout) -> int:
@@ -213,6 +234,8 @@ def _distinct_ngrams(block: Block, back: range) -> tuple[list[np.ndarray], np.nd
         earlier = np.roll(codes, distance)
         earlier[ranges(np.minimum(lengths, distance), offsets_of(lengths)[:-1])] = len(word_ids) - 1
         columns.append(earlier)
+    if len(columns) == 1:
+        return [word_ids], columns[0]
     distinct, tuples = _distinct_rows(columns)
     return [word_ids[column] for column in distinct], tuples
 
