@@ -57,8 +57,8 @@ class TokenFiles:
 
     def fetch(self, doc_id: int) -> DataFrame:
         """The rows of one document, opening only the files whose range of ids holds it."""
-        holding = self.index().where(F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id")))
-        first, last = holding.selectExpr("min(block)", "max(block)").first()
+        holds = F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id"))
+        first, last = self.index().where(holds).selectExpr("min(block)", "max(block)").first()
         rows = self.documents().where(F.col("block").between(first, last))
         return self.with_start(rows.where(F.col("doc_id") == doc_id))
 
@@ -104,7 +104,7 @@ def write_tokens(
     ordered = sourced.repartitionByRange("doc_id", "source").sortWithinPartitions("doc_id", "text")
     files = TokenFiles(spark, path)
     with scratch_scope(), freeing_shuffles(spark):
-        blocks = word_blocks(ordered, _cut_before_spaces, block_bytes)
+        blocks = word_blocks(ordered, _cut_into_chunks, block_bytes)
         encoded = encode_blocks(blocks, load_segmenter, vocabulary_size, end=[end_id])
         writer = encoded.sortWithinPartitions("block", "offset").write.options(**layout)
         writer.partitionBy("block").orc(f"{path}/tokens")
@@ -134,21 +134,27 @@ def _require_separable(definition: dict) -> None:
         and not splitter["add_prefix_space"]
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not definition["model"].get("dropout")
-        and not any(" " in added["content"] or added["rstrip"] for added in definition["added_tokens"])
+        and not any(
+            set(added["content"]) & set(" \n.,") or added["rstrip"]
+            for added in definition["added_tokens"]
+        )
     )
     if not is_plain:
         raise ValueError("only plain byte-level tokenizers can be applied chunk by chunk")
 
 
-def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
-    """Cut before each space that follows a character which is certainly not white space.
+def _cut_into_chunks(texts: pa.Array) -> pa.ListArray:
+    """Cut where the byte-level split pattern can never match across.
 
-    The byte-level split pattern never matches across such a place. White space beyond ASCII has two
-    bytes starting with C2, or three starting with E1, E2 or E3.
+    That is before ASCII white space that follows anything but white space, and before a stop that
+    follows an ASCII letter. White space beyond ASCII has two bytes starting with C2, or three
+    starting with E1, E2 or E3.
     """
     data, offsets = string_bytes(texts)
-    cuts = data == 0x20
-    cuts[1:] &= data[:-1] > 0x20
+    cuts = (data == ord(" ")) | (data == ord("\n"))
+    cuts[1:] &= data[:-1] > ord(" ")
     cuts[2:] &= data[:-2] != 0xC2
     cuts[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    lower, is_stop = data[:-1] | 0x20, (data[1:] == ord(".")) | (data[1:] == ord(","))
+    cuts[1:] |= is_stop & (lower >= ord("a")) & (lower <= ord("z"))
     return cut_before(data, offsets, cuts)

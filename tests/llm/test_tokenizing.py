@@ -1,17 +1,19 @@
 """SentencePiece ids and ORC token files, against the tokenizer libraries on whole texts."""
 
+import random
 import zlib
 from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from halfstar.llm import jobs, pieces
-from halfstar.llm.token_files import write_tokens
+from halfstar.llm.token_files import _cut_into_chunks, write_tokens
 from halfstar.sources.tables import small_table
 from tests.helpers import assert_same_rows, physical_plan, query, tuples
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -73,6 +75,15 @@ def test_token_files_hold_odd_rows_in_order(spark, byte_model, tmp_path):
     )
 
 
+def test_no_cut_changes_the_ids(byte_model):
+    library, draw = Tokenizer.from_file(byte_model), random.Random(0)
+    bits = [*" \n\t.,'!aZ7é×\u00a0\u2003\u3000\x1c▁", "  ", "'s", "the", "<|endoftext|>"]
+    texts = ["".join(draw.choices(bits, k=12)) for _ in range(5_000)]
+    for text, chunks in zip(texts, _cut_into_chunks(pa.array(texts)).to_pylist(), strict=True):
+        ids = [id_ for chunk in chunks for id_ in library.encode(chunk).ids]
+        assert ids == library.encode(text).ids
+
+
 def test_token_files_are_striped_and_indexed_for_pruning(spark, byte_model, tmp_path):
     docs = documents(spark, [(2 * n, prose(n, 40)) for n in range(6_000)])
     files = write_tokens(docs, byte_model, str(tmp_path / "ids"), 2, stripe_bytes=100_000)
