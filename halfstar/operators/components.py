@@ -23,12 +23,12 @@ def label_nodes(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFra
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the
     node of lowest hash that it can reach within any one task's edges, which include its neighbours.
     The graph shrinks by a constant factor at each level whatever its shape, and the number of tasks
-    shrinks with it.
+    shrinks with it. Any division of the edges will do, so they are read as they lie.
     """
     tasks, levels = shuffle_partitions(edges.sparkSession), []
     for level in count():
         hashes = (f"xxhash64({level}, {end}) AS hash_{end}" for end in "ab")
-        dealt = edges.select("a", "b").repartition(tasks, "a", "b").selectExpr("*", *hashes)
+        dealt = edges.selectExpr("a", "b", *hashes).coalesce(tasks)
         offers = dealt.mapInArrow(local_merger(edges_at_once), "node long, label long, n long")
         lowest = f"min_by(label, xxhash64({level}, label)) AS label"
         merged = store_lookup(aggregate(offers, ["node"], "sum(n) AS n", lowest), "node")
