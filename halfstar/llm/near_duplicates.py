@@ -2,8 +2,8 @@
 
 1. Every text is sketched, and equal bags collapse into one node.
 2. Nodes that agree in a band of their signatures share a bucket.
-3. Each bucket's members are checked against its lowest node. That joins a group of near copies
-   with a linear number of checks.
+3. Each bucket's members are checked against its most central one. That joins a group of near
+   copies with a linear number of checks.
 4. Where a bucket still holds several classes, the members outside its largest class are checked
    against the rest, so no candidate that could join two classes is skipped. Two filters that cannot
    lose a link keep this small: one on shingles that no rival has, one on parity bits.
@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ from halfstar.operators.lookup import lookup_for, store_lookup
 from halfstar.operators.relational import aggregate, union_all
 from halfstar.sources.scratch import keeps_only_result, materialize
 
-_SKETCH_SCHEMA = "node long, high long, low long, total long, buckets array<long>, parity array<long>"
+_SKETCH_SCHEMA = (
+    "node long, high long, low long, total long, buckets array<long>, parity array<long>"
+)
 _ROUNDING = 1e-9
 
 
@@ -101,7 +105,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def _links(texts: DataFrame, rule: Resemblance) -> DataFrame:
     """Edges ``a, b`` that connect exactly the documents of each class."""
     sketches = materialize(_sketch(texts, rule), "sketches")
-    same = (f"first({name}) AS {name}" for name in ("total", "buckets", "parity"))
+    summary = "total", "buckets", "parity"
+    same = (f"first({name}) AS {name}" for name in summary)
     distinct = aggregate(sketches, ["high", "low"], "min(node) AS node", "count(*) AS n", *same)
     bags = store_lookup(distinct, "high")
     copied = bags.with_table(bags.table.where("n > 1")).select("low AS own_low", "node AS a")
@@ -110,7 +115,7 @@ def _links(texts: DataFrame, rule: Resemblance) -> DataFrame:
     members = _bucket_members(bags.table)
     wanted = key_table(members.selectExpr("explode(array(node, pivot)) AS node"))
     own_texts = texts.join(wanted, "node", "semi").distinct()
-    summaries = bags.table.select("node", "total", "parity").join(wanted, "node", "semi")
+    summaries = bags.table.select("node", *summary).join(wanted, "node", "semi")
     suspects = materialize(own_texts.join(summaries, "node"), "suspects")
 
     labels = label_nodes(_verified(_pivot_pairs(members, suspects, rule), suspects, rule))
@@ -139,11 +144,17 @@ def _sketch(texts: DataFrame, rule: Resemblance) -> DataFrame:
 
 @keeps_only_result
 def _bucket_members(bags: DataFrame) -> DataFrame:
-    """``bucket, node, pivot`` for every node that is not the lowest, or pivot, of a bucket."""
+    """``bucket, node, pivot`` for every member of a shared bucket but its pivot.
+
+    The pivot is the member whose buckets are fullest in all. Among near copies that is the original,
+    or the text closest to it, which the others resemble more than they do each other.
+    """
     placed = bags.selectExpr("node", "explode(buckets) AS bucket")
-    sizes = aggregate(placed, ["bucket"], "min(node) AS pivot", "count(*) AS n")
-    shared = store_lookup(sizes.where("n > 1"), "bucket").select("pivot")
-    return shared.attach(placed).where("node != pivot")
+    shared = store_lookup(aggregate(placed, ["bucket"], "count(*) AS n").where("n > 1"), "bucket")
+    company = "sum(n) OVER (PARTITION BY node) AS company"
+    members = shared.attach(placed).selectExpr("bucket", "node", company)
+    pivots = aggregate(members, ["bucket"], "max(struct(company, node)).node AS pivot")
+    return shared.with_table(pivots).attach(members.drop("company")).where("node != pivot")
 
 
 def _with_both(pairs: DataFrame, suspects: DataFrame, *columns: str) -> DataFrame:
@@ -157,8 +168,8 @@ def _with_both(pairs: DataFrame, suspects: DataFrame, *columns: str) -> DataFram
 
 def _pivot_pairs(members: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
     pairs = materialize(members.selectExpr("pivot AS a", "node AS b").distinct(), "pairs")
-    flipped = "aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (n, m) -> n + m)"
-    differing = F.expr(f"greatest(abs(total_a - total_b), {flipped})")
+    flipped = "zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y))"
+    differing = F.expr(f"greatest(abs(total_a - total_b), reduce({flipped}, 0, (n, m) -> n + m))")
     described = _with_both(pairs, suspects, "total", "parity")
     return described.where(differing <= rule.slack * F.expr("total_a + total_b")).select("a", "b")
 
@@ -174,29 +185,36 @@ def _remaining_pairs(
     loners = key_table(_loners(crowd, rule)).withColumnRenamed("node", "loner")
     thinned = unsettled.join(loners, in_crowd & (F.col("node") == F.col("loner")), "anti")
     rivals = _unsettled(thinned.select("bucket", "node", "label"))
+    described = rivals.join(suspects.drop("text"), "node")
+    compare = partial(_close_pairs, rule)
+    return compare_in_tiles(described, "bucket", compare, "a long, b long", rule.tile_rows)
 
-    def close_pairs(probes: pa.Table, others: pa.Table) -> pa.Table:
-        def both(name: str) -> tuple[np.ndarray, np.ndarray]:
-            return probes[name].to_numpy()[:, None], others[name].to_numpy()
-
-        (a, b), (label_a, label_b), (total_a, total_b) = map(both, ("node", "label", "total"))
-        allowed = rule.slack * (total_a + total_b)
-        once = (a < b) | ~others["is_probe"].to_numpy()
-        i, j = np.nonzero(once & (label_a != label_b) & (abs(total_a - total_b) <= allowed))
-        bits_a, bits_b = (
-            entries(side, "parity").to_numpy().view(np.uint64).reshape(-1, PARITY_BITS // 64).T
-            for side in (probes, others)
-        )
-        flipped = np.zeros(len(i), np.int32)
-        for word_a, word_b in zip(bits_a, bits_b, strict=True):
-            flipped += np.bitwise_count(word_a[i] ^ word_b[j])
-        close = flipped <= allowed[i, j]
-        ends = a[i[close], 0], b[j[close]]
-        return pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends)})
 
-    described = rivals.join(suspects.drop("text"), "node")
-    pairs = compare_in_tiles(described, "bucket", close_pairs, "a long, b long", rule.tile_rows)
-    return pairs.distinct()
+def _close_pairs(rule: Resemblance, probes: pa.Table, others: pa.Table) -> pa.Table:
+    """The pairs of a tile that pass the parity filter, each only in the first bucket it shares."""
+
+    def both(name: str) -> tuple[np.ndarray, np.ndarray]:
+        return probes[name].to_numpy()[:, None], others[name].to_numpy()
+
+    def elements(name: str, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sides = (entries(side, name).to_numpy().reshape(-1, width).T for side in (probes, others))
+        return zip(*sides, strict=True)
+
+    (a, b), (label_a, label_b), (total_a, total_b) = map(both, ("node", "label", "total"))
+    allowed = rule.slack * (total_a + total_b)
+    once = (a < b) | ~others["is_probe"].to_numpy()
+    i, j = np.nonzero(once & (label_a != label_b) & (abs(total_a - total_b) <= allowed))
+    flipped = np.zeros(len(i), np.int32)
+    for own, other in elements("parity", PARITY_BITS // 64):
+        flipped += np.bitwise_count((own[i] ^ other[j]).view(np.uint64))
+    close = flipped <= allowed[i, j]
+    i, j = i[close], j[close]
+
+    first_shared = np.zeros(len(i), np.int64)
+    for own, other in reversed(list(elements("buckets", rule.bands))):
+        first_shared = np.where(own[i] == other[j], own[i], first_shared)
+    here = first_shared == probes["bucket"].to_numpy()[i]
+    return pa.table({"a": a[i[here], 0], "b": b[j[here]]})
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -250,4 +268,5 @@ def _verified(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataF
         return {"a": linked["a"], "b": linked["b"]}
 
     with_texts = _with_both(materialize(pairs, "pairs"), suspects, "text")
-    return materialize(map_slices(with_texts, verify, "a long, b long", "text_a", "text_b"), "links")
+    links = map_slices(with_texts, verify, "a long, b long", "text_a", "text_b")
+    return materialize(links, "links")
