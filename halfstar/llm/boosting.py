@@ -35,7 +35,8 @@ class Forest:
         n_inner = self.features.shape[1]
         node = np.zeros((len(trees), len(rows)), np.int32)
         for _ in range(n_inner.bit_length()):
-            node = 2 * node + 1 + (matrix[rows, self.features[trees, node]] > self.cuts[trees, node])
+            goes_right = matrix[rows, self.features[trees, node]] > self.cuts[trees, node]
+            node = 2 * node + 1 + goes_right
         return self.prior + self.leaves[trees, node - n_inner].sum(axis=0)
 
 

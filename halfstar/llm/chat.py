@@ -1,7 +1,8 @@
 """From a chat service's event log to training texts with a loss mask.
 
 The log has the columns ``conv_id, message_id, seq, kind, role, text``. ``seq`` orders the events of
-a conversation and may be of any sortable type. An event's ``kind`` says what it does to its message:
+a conversation and may be of any sortable type. An event's ``kind`` says what it does to its
+message:
 
     create       starts the message with a role and any first text
     delta        appends a streamed piece of text
@@ -64,18 +65,18 @@ class Template:
 def fold_events(events: DataFrame) -> DataFrame:
     """``conv_id, seq, role, text`` of every message that is left when the log has been replayed.
 
-    A message keeps the ``seq`` of its first event and the first role it was given. Events only touch
-    their own message, so a conversation's log is partitioned further by message, and a conversation
-    of any length is folded by many tasks.
+    A message keeps the ``seq`` of its first event and the first role it was given. Events only
+    touch their own message, so a conversation's log is partitioned further by message, and a
+    conversation of any length is folded by many tasks.
 
-    A redelivered event counts once. Events of equal ``seq`` apply in the order of ``KINDS``, then of
-    their texts; a null ``seq`` comes first. Null texts and roles are empty, null ids are ids like any
-    other, and events of a null or unknown kind are ignored, as are other columns.
+    A redelivered event counts once. Events of equal ``seq`` apply in the order of ``KINDS``, then
+    of their texts; a null ``seq`` comes first. Null texts and roles are empty, null ids are ids
+    like any other, and events of a null or unknown kind are ignored, as are other columns.
     """
     step = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("step")
     event = F.struct("seq", step, "kind", whole_text(), whole_text("role"))
-    known = events.where(F.col("kind").isin(*KINDS))
-    logs = known.groupBy("conv_id", "message_id").agg(F.sort_array(F.collect_set(event)).alias("log"))
+    by_message = events.where(F.col("kind").isin(*KINDS)).groupBy("conv_id", "message_id")
+    logs = by_message.agg(F.sort_array(F.collect_set(event)).alias("log"))
     # Everything but a delta starts the text anew, so only the events from the last such one matter.
     since_restart = "int(array_position(reverse(transform(log, e -> e.kind != 'delta')), true))"
     current = F.expr(f"if({since_restart} = 0, log, slice(log, -{since_restart}, size(log)))")
@@ -144,7 +145,8 @@ def parse(rendered: DataFrame, template: Template = Template()) -> DataFrame:
     """Read rendered rows back: add their ``turns`` of ``role, text``, and their ``loss_text``."""
 
     def turn(marked: Column) -> Column:
-        fields = F.split(F.substr(marked, F.lit(len(template.start) + 1)), re.escape(template.separator))
+        content = F.substr(marked, F.lit(len(template.start) + 1))
+        fields = F.split(content, re.escape(template.separator))
         role, text = (template.unescape(fields[place]) for place in (0, 1))
         return F.struct(role.alias("role"), text.alias("text"))
 

@@ -47,8 +47,8 @@ def encode_blocks(
 
     They stand between ``begin`` and ``end``, as an array or, if ``packed``, as little-endian
     unsigned 32-bit integers. ``n_tokens`` counts them, and ``offset`` those of the earlier
-    documents of the same ``block``. ``decode``, if given, adds a ``text`` for the ids while the task
-    still holds them.
+    documents of the same ``block``. ``decode``, if given, adds a ``text`` for the ids while the
+    task still holds them.
     """
     # Ids travel in two bytes each if they fit.
     id_bytes, id_type = (2, "short") if vocabulary_size <= 1 << 16 else (4, "int")

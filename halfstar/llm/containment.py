@@ -79,7 +79,9 @@ class ContainmentIndex:
     width: int
 
     @classmethod
-    def of(cls, items: pa.Array, threshold: float, width: int, miss_rate: float) -> ContainmentIndex:
+    def of(
+        cls, items: pa.Array, threshold: float, width: int, miss_rate: float
+    ) -> ContainmentIndex:
         """Index texts so that one contained at ``threshold`` is missed at most at ``miss_rate``."""
         shingles, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for part in text_slices(items):

@@ -38,9 +38,9 @@ _VALUES_AT_ONCE = 1 << 20
 class GraphSearch:
     """When two vectors are linked, and how hard links are looked for.
 
-    The audit compares ``audit_queries`` vectors, chosen by hash, with all vectors. Recall is the mean
-    share of a query's true links that were found. Each of up to ``attempts`` searches adds one to
-    the ``overlap`` and doubles the ``beam``.
+    The audit compares ``audit_queries`` vectors, chosen by hash, with all vectors. Recall is the
+    mean share of a query's true links that were found. Each of up to ``attempts`` searches adds one
+    to the ``overlap`` and doubles the ``beam``.
     """
 
     threshold: float = 0.93
@@ -73,8 +73,8 @@ def embedding_components(embeddings: DataFrame, search: GraphSearch = GraphSearc
         rows = materialize(_one_per_id(embeddings), "vectors")
         same = (f"first({name}) AS {name}" for name in ("space", "vector"))
         usable = rows.where("digest IS NOT NULL")
-        distinct = aggregate(usable, ["key", "digest"], "min(vec_id) AS node", "count(*) AS n", *same)
-        nodes = store_lookup(distinct, "key")
+        copies = "min(vec_id) AS node", "count(*) AS n"
+        nodes = store_lookup(aggregate(usable, ["key", "digest"], *copies, *same), "key")
         linked, recall = _audited_links(nodes.table, search)
 
     described = nodes.table.join(linked, "node", "left").selectExpr(
@@ -99,14 +99,15 @@ def _dot(one: str, other: str) -> str:
 
 
 def _one_per_id(embeddings: DataFrame) -> DataFrame:
-    """Each id's ``vector``, its ``space`` of comparable ones, and if usable a ``digest`` of both."""
+    """Each id's ``vector``, its ``space`` of comparable ones and a hash; null if unusable."""
     energy = _dot("embedding", "embedding")
     # NaN sorts above infinity, and a null component makes the sum null.
     is_usable = f"""vec_id IS NOT NULL AND label IS NOT NULL
         AND {energy} BETWEEN {np.finfo(float).tiny}D AND {np.finfo(float).max}D"""
     described = f"""struct(xxhash64(label, embedding) AS key, xxhash64(embedding, label) AS digest,
         xxhash64(label, size(embedding)) AS space, embedding AS vector)"""
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"if({is_usable}, {described}, null) AS own")
+    own = f"if({is_usable}, {described}, null) AS own"
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", own)
     return aggregate(rows, ["vec_id"], "min(own) AS own").select("vec_id", "own.*")
 
 

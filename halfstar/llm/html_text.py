@@ -33,8 +33,8 @@ _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``: all that a reader would see of each row's ``html``. Nothing is shuffled.
 
-    Paragraphs are parted by an empty line and other blocks by a line break. List items get a dash or
-    their number, nested lists and quotations are indented, ``pre`` keeps its spacing, and table
+    Paragraphs are parted by an empty line and other blocks by a line break. List items get a dash
+    or their number, nested lists and quotations are indented, ``pre`` keeps its spacing, and table
     cells are padded into columns. Scripts, comments and the title are left out, as is what the
     ``hidden`` attribute, an inline style or an earlier rule for a tag, class or id hides.
 

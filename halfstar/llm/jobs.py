@@ -48,7 +48,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 def embedding_near_duplicates(
     spark: SparkSession, data_dir: str, threshold: float = 0.93
 ) -> DataFrame:
-    """Group the ``embeddings`` of each label that point nearly the same way, and keep one of each."""
+    """Group the ``embeddings`` of each label that point nearly the same way; keep one of each."""
     return embedding_components(read_table(spark, data_dir, "embeddings"), GraphSearch(threshold))
 
 
@@ -83,9 +83,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     docs = read_table(spark, data_dir, "documents")
     sizes = materialize(docs.select("doc_id", checksum, record_size().alias("size")), "sizes")
-    return assign_shards(sizes, n_shards, ["doc_id", "text_crc32"], F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(null) AS grown_shard"
-    )
+    placed = assign_shards(sizes, n_shards, ["doc_id", "text_crc32"], F.col("size"))
+    placement = "'bytes' AS law", "shard", "slot", "int(null) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def near_duplicate_documents(

@@ -22,7 +22,8 @@ WITH texts AS (
     SELECT DISTINCT is_item, id, unnest(list_zip(w, w[2:], w[3:], w[4:], w[5:], true)) AS shingle
     FROM words
 ), items AS (
-    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
+    FROM shingles WHERE is_item
 ), leaks AS (
     SELECT id AS doc_id, item_id, count(*) / size AS containment
     FROM shingles JOIN items USING (shingle) WHERE NOT is_item

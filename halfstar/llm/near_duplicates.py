@@ -87,7 +87,8 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Keep one row of each class of :func:`near_duplicate_classes`, with all its columns.
 
-    Of several rows with the kept id, the one with the first text stays. Rows without an id all stay.
+    Of several rows with the kept id, the one with the first text stays. Rows without an id all
+    stay.
     """
     classes = near_duplicate_classes(docs, rule).where("doc_id IS NOT NULL")
     not_simply_kept = key_table(classes.where("NOT kept OR n_rows > 1").select("doc_id"))
@@ -146,8 +147,8 @@ def _sketch(texts: DataFrame, rule: Resemblance) -> DataFrame:
 def _bucket_members(bags: DataFrame) -> DataFrame:
     """``bucket, node, pivot`` for every member of a shared bucket but its pivot.
 
-    The pivot is the member whose buckets are fullest in all. Among near copies that is the original,
-    or the text closest to it, which the others resemble more than they do each other.
+    The pivot is the member whose buckets are fullest in all. Among near copies that is the
+    original, or the text closest to it, which the others resemble more than they do each other.
     """
     placed = bags.selectExpr("node", "explode(buckets) AS bucket")
     shared = store_lookup(aggregate(placed, ["bucket"], "count(*) AS n").where("n > 1"), "bucket")

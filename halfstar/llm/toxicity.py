@@ -30,8 +30,8 @@ class Training:
     """The settings of :func:`fit_toxicity`.
 
     At most ``max_rows`` labelled documents, chosen by a hash of their ids, are learned from. The
-    lexicon has the ``max_terms`` most telling terms among those that are at least ``min_lift`` times
-    as common in toxic texts as in clean ones.
+    lexicon has the ``max_terms`` most telling terms among those that are at least ``min_lift``
+    times as common in toxic texts as in clean ones.
     """
 
     max_rows: int = 50_000
@@ -132,7 +132,7 @@ def _lexicons(examples: DataFrame, prior: float, settings: Training) -> list[pa.
         Near copies of one toxic text would vouch for all its rare words. They repeat a word after
         the same neighbour, so a term counts no more often than it has distinct predecessors.
         """
-        toxic, clean = (f"FILTER (WHERE toxic = {label} AND fold != {left_out})" for label in (1, 0))
+        toxic, clean = (f"FILTER (WHERE toxic = {y} AND fold != {left_out})" for y in (1, 0))
         n_toxic, variety = f"sum(n_texts) {toxic}", f"bit_count(bit_or(contexts) {toxic})"
         support = f"if({variety} < 32, least({n_toxic}, {variety}), {n_toxic})"
         odds = f"({support} + {2 * prior}D) / (nvl(sum(n_texts) {clean}, 0) + {2 - 2 * prior}D)"

@@ -56,8 +56,8 @@ class Words:
         coded = split.flatten().dictionary_encode()
         trimmed = pc.ascii_rtrim(pc.utf8_lower(coded.dictionary), string.punctuation)
         trimmed = pc.ascii_ltrim(trimmed, "".join(set(string.punctuation) - set("@$")))
-        lengths = split.value_lengths().to_numpy()
-        return cls(coded.dictionary, trimmed, _undisguised(trimmed), coded.indices.to_numpy(), lengths)
+        codes, lengths = coded.indices.to_numpy(), split.value_lengths().to_numpy()
+        return cls(coded.dictionary, trimmed, _undisguised(trimmed), codes, lengths)
 
     def terms(self) -> Iterator[tuple[bool, pa.Array]]:
         """Whether they are stems, and each distinct word's term of one length, or null."""

@@ -34,8 +34,8 @@ def adjacency(n: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
 def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float, seed: int) -> np.ndarray:
     """Refine a random graph twice, first with strict pruning and then with ``alpha``.
 
-    Each vector is searched for from the medoid, and keeps a pruned set of what the search met. It is
-    then offered to those neighbours in turn.
+    Each vector is searched for from the medoid, and keeps a pruned set of what the search met. It
+    is then offered to those neighbours in turn.
     """
     n, start = len(vectors), medoid(vectors)
     everyone = np.arange(n, dtype=np.int32)
@@ -53,8 +53,9 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float, seed:
 def robust_prune(vectors: np.ndarray, offered: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     """Choose each vector's neighbours from its row of candidates.
 
-    The nearest is kept, and every candidate that lies ``alpha`` times nearer to it than to the vector
-    is dropped; then the nearest that is left, and so on. The edges thus point in many directions.
+    The nearest is kept, and every candidate that lies ``alpha`` times nearer to it than to the
+    vector is dropped; then the nearest that is left, and so on. The edges thus point in many
+    directions.
     """
     everyone = np.arange(len(vectors))
     offered = _distinct_in_rows(np.where(offered == everyone[:, None], NONE, offered))
@@ -79,7 +80,7 @@ def robust_prune(vectors: np.ndarray, offered: np.ndarray, degree: int, alpha: f
 def greedy_search(
     vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` best vectors that a walk from each row of ``starts`` finds, and their cosines."""
+    """The ``beam`` best vectors that a walk from each row of ``starts`` finds, with cosines."""
     stride = max(beam // 8, 1)
     per_query = max(stride * graph.shape[1], starts.shape[1]) * vectors.shape[1]
     walks = [

@@ -54,26 +54,27 @@ def _split(rows: DataFrame, shard_rows: int, overlap: int, salt: str) -> DataFra
     def fit(sample: pa.Table) -> pa.Table:
         n = sample["n"][0].as_py()
         k = min(ceil(2.5 * overlap * n / shard_rows), MAX_CENTROIDS)
-        centroids = _kmeans(unit_rows(sample.sort_by("draw")), k)
+        centroids = _kmeans(unit_rows(sample.sort_by("draw")), k).ravel()
         lanes = np.arange(ceil(n / SAMPLE_ROWS))
-        return pa.table({"shard": sample["shard"][:1], "lanes": [lanes], "all": [centroids.ravel()]})
+        return pa.table({"shard": sample["shard"][:1], "lanes": [lanes], "centroids": [centroids]})
 
     def assign(lane: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(lane):
             return lane.select(["shard", "node", "vector", "cosine"])
         lane = lane.sort_by("draw")
         vectors = unit_rows(lane)
-        cosines = vectors @ entries(fitted, "all").to_numpy().reshape(-1, vectors.shape[1]).T
+        cosines = vectors @ entries(fitted, "centroids").to_numpy().reshape(-1, vectors.shape[1]).T
         row, child = _nearest(cosines, overlap)
         shards = mix(lane["shard"].to_numpy()[row].astype(np.uint64) * GOLDEN + mix(child + 1))
         moved = lane.select(["node", "vector"]).take(row)
+        moved = moved.add_column(0, "shard", [shards.view(np.int64)])
         cosine = np.column_stack([cosines, cosines.max(axis=1)])[row, child]
-        return moved.add_column(0, "shard", [shards.view(np.int64)]).append_column("cosine", [cosine])
+        return moved.append_column("cosine", [cosine])
 
     drawn = rows.withColumn("draw", F.expr(f"xxhash64({salt}, node)"))
     sample = drawn.where(f"pmod(draw, n) < {SAMPLE_ROWS}").groupBy("shard")
-    fitted = sample.applyInArrow(fit, "shard long, lanes array<long>, all array<double>")
-    copies = fitted.selectExpr("shard", "explode(lanes) AS lane", "all")
+    fitted = sample.applyInArrow(fit, "shard long, lanes array<long>, centroids array<double>")
+    copies = fitted.selectExpr("shard", "explode(lanes) AS lane", "centroids")
     lanes = drawn.withColumn("lane", F.expr(f"pmod(draw, ceil(n / {SAMPLE_ROWS}))"))
     together = lanes.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
     return together.applyInArrow(assign, rows.select("shard", "node", "vector", "cosine").schema)

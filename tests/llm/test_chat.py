@@ -16,7 +16,8 @@ def events(spark, rows):
 
 
 def messages(spark, rows):
-    return with_clashes(small_table(spark, rows, "conv_id long, seq long, role string, text string"))
+    schema = "conv_id long, seq long, role string, text string"
+    return with_clashes(small_table(spark, rows, schema))
 
 
 def test_deltas_edits_regenerations_and_deletions_are_folded(spark):
@@ -70,7 +71,7 @@ def test_no_text_can_forge_a_turn_and_all_are_read_back(spark):
         own = [(role or "", text or "") for conv, _, role, text in rows if conv == row.conv_id]
         assert [tuple(turn) for turn in row.turns] == own
         assert row.loss_text == "".join(text for role, text in own if role == "assistant")
-        assert [row.text.count(control) for control in template.controls] == [len(own)] * 3 + [0] * 5
+        assert list(map(row.text.count, template.controls)) == [len(own)] * 3 + [0] * 5
 
 
 def test_a_long_conversation_is_cut_into_parts_that_digest_as_a_whole(spark):
@@ -82,7 +83,7 @@ def test_a_long_conversation_is_cut_into_parts_that_digest_as_a_whole(spark):
     turns.insert(0, turns[0])
     spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
     learned = "".join(text for role, text in turns if role == "assistant")
-    spoken_digest, learned_digest = (sha256(text.encode()).hexdigest() for text in (spoken, learned))
+    spoken_digest, learned_digest = (sha256(one.encode()).hexdigest() for one in (spoken, learned))
     assert tuples(conversation_digests(rendered)) == [
         (None, 602, spoken_digest, len(learned), learned_digest, len(spoken) + 602 * 30)
     ]

@@ -23,8 +23,9 @@ def planted(seed, n_random, dimensions=32):
     """Random vectors, partners on both sides of the threshold, a loose clump and exact copies."""
     draw = np.random.default_rng(seed)
     base = unit(draw.normal(size=(n_random, dimensions)))
-    partners = base[:100] + unit(draw.normal(size=(100, dimensions))) * draw.uniform(0.1, 0.5, (100, 1))
-    clump = base[-1] + unit(draw.normal(size=(300, dimensions))) * draw.uniform(0.05, 0.4, (300, 1))
+    noise = unit(draw.normal(size=(400, dimensions)))
+    partners = base[:100] + noise[:100] * draw.uniform(0.1, 0.5, (100, 1))
+    clump = base[-1] + noise[100:] * draw.uniform(0.05, 0.4, (300, 1))
     return np.vstack([base, partners, clump, base[[0] * 20], clump[:5] * 4]).astype(np.float32)
 
 

@@ -13,7 +13,10 @@ from tests.helpers import assert_same_rows, physical_plan, query, tuples
 from tests.llm.corpus import with_clashes
 
 PAGES = {
-    "blocks": ("<h1>A</h1><p>b\n  <b>c</b>d<p>e<br>f<div>g</div><div>h", "A\n\nb cd\n\ne\nf\n\ng\nh"),
+    "blocks": (
+        "<h1>A</h1><p>b\n  <b>c</b>d<p>e<br>f<div>g</div><div>h",
+        "A\n\nb cd\n\ne\nf\n\ng\nh",
+    ),
     "entities": ("a &amp; b&nbsp;&lt;c&gt; &#x1F642; 1 < 2", "a & b <c> 🙂 1 < 2"),
     "head": ("<head><title>t</title><script>a<p>b</script><style>p{}</style><!-- c -->d", "d"),
     "lists": (
@@ -21,13 +24,19 @@ PAGES = {
         "9. a\n10. b\n    - c\n\n    - d\n\n20. e\n    f\n22. g\n\nh",
     ),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote>e", "a\n  b\nc\n  d\n\n  e"),
-    "preformatted": ("a<pre>\n if x:\n\n   <b>y</b><br>z</pre>b  c", "a\n\n if x:\n\n   y\nz\n\nb c"),
+    "preformatted": (
+        "a<pre>\n if x:\n\n   <b>y</b><br>z</pre>b  c",
+        "a\n\n if x:\n\n   y\nz\n\nb c",
+    ),
     "hidden": (
         "<p hidden>a<p>b<span style='DISPLAY: none'>c<b>d</b></span>e<template><p>f</template>"
         "<noscript>g</noscript><dialog>h</dialog>",
         "be",
     ),
-    "visibility": ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>", "b"),
+    "visibility": (
+        "<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>",
+        "b",
+    ),
     "style sheet": (
         "<style>.x, p#y {display:none} @media print {.z {display:none}}</style>"
         "<p class='w x'>a<p id=y>b<p class=z>c<p class=x style='display:block'>d",
@@ -65,7 +74,8 @@ def test_random_tag_soup_loses_no_word():
     tags = "a b br caption dd div h1 hr li ol option p pre table tbody td th thead tr ul".split()
     draw = random.Random(0)
     for _ in range(1_500):
-        soup = "".join(f"<{draw.choice(['', '', '/'])}{draw.choice(tags)}> w{n} " for n in range(30))
+        marks = (draw.choice(["", "", "/"]) + draw.choice(tags) for _ in range(30))
+        soup = "".join(f"<{mark}> w{n} " for n, mark in enumerate(marks))
         assert sorted(re.findall(r"w\d+", render_page(soup))) == sorted(re.findall(r"w\d+", soup))
 
 

@@ -63,14 +63,15 @@ class PlainKatz:
 
 
 def test_discounts_by_hand():
-    # With 100, 30 and 10 n-grams seen once, twice and thrice: c* = 0.6 and 1, and 3 * 10 / 100 = 0.3.
+    # For 100, 30 and 10 n-grams of counts 1, 2 and 3: c* = 0.6 and 1, and 3 * 10 / 100 = 0.3.
     assert good_turing_discounts({1: 100, 2: 30, 3: 10}, 2) == pytest.approx([1, 3 / 7, 2 / 7, 1])
     assert good_turing_discounts({}, 2).tolist() == [1, 1, 1, 1]
 
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_follow_the_definition_on_odd_rows(spark, order):
-    training = [*odd_rows()[:14], *((n, prose(n, 200, 900)) for n in range(200, 260))] + odd_rows()[-4:]
+    training = [*odd_rows()[:14], *((n, prose(n, 200, 900)) for n in range(200, 260))]
+    training += odd_rows()[-4:]
     scored = [*odd_rows(), *((n, prose(n, 100, 2_000)) for n in range(250, 270))]
     plain = PlainKatz([text for _, text in training], order)
     for context in [(), ("w1",), ("word",), (START,), ("new",), ("w1", "w2"), (START, "w1")]:

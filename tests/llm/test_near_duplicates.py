@@ -77,7 +77,8 @@ def test_classes_equal_brute_force_among_crowds_and_chains(spark, without_broadc
 
 
 def test_dropping_keeps_one_row_of_each_class_of_odd_rows(spark):
-    rows = [*odd_rows(), (None, "no id"), (101, "SAME  id"), (102, edited(prose(0, 500_000), 1, 99))]
+    long_copy = edited(prose(0, 500_000), 1, 99)
+    rows = [*odd_rows(), (None, "no id"), (101, "SAME  id"), (102, long_copy)]
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

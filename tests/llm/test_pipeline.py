@@ -9,9 +9,13 @@ from tests.llm.corpus import documents, edited, prose, with_clashes
 
 
 def write_folder(spark, folder, docs, labels, items):
-    with_clashes(documents(spark, docs)).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": documents(spark, docs),
+        "labels": small_table(spark, labels, "doc_id long, toxic int"),
+        "benchmark": small_table(spark, items, "item_id long, text string"),
+    }
+    for name, rows in tables.items():
+        with_clashes(rows).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -18,7 +18,7 @@ from tests.llm.corpus import documents, odd_rows, with_clashes
 
 
 def test_a_row_goes_where_its_middle_falls(spark):
-    # Sizes 16, 40, 16, 20 and 28 have their middles at 8, 36, 64, 82 and 106; the cuts are 40 and 80.
+    # Sizes 16, 40, 16, 20 and 28 have middles at 8, 36, 64, 82 and 106; the cuts are 40 and 80.
     docs = documents(spark, [(5, "é" * 6), (1, None), (3, ""), (2, "x" * 24), (4, "four")])
     assert_same_rows(
         assign_shards(docs, 3).drop("text"),

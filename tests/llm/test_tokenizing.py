@@ -69,10 +69,9 @@ def test_token_files_hold_odd_rows_in_order(spark, byte_model, tmp_path):
     starts, doc_ids, lengths, ids = zip(*sorted(tuples(stored)), strict=True)
     assert list(starts) == [0, *accumulate(lengths)][:-1]
     assert doc_ids[0] is None and list(doc_ids[1:]) == sorted(doc_ids[1:])
-    assert_same_rows(
-        list(zip(doc_ids, ids, strict=True)),
-        [(id_, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for id_, text in rows],
-    )
+    whole = [(id_, library.encode(text or "", add_special_tokens=False)) for id_, text in rows]
+    expected = [(id_, [*encoding.ids, 2]) for id_, encoding in whole]
+    assert_same_rows(list(zip(doc_ids, ids, strict=True)), expected)
 
 
 def test_no_cut_changes_the_ids(byte_model):
@@ -115,8 +114,9 @@ def test_token_file_job_lists_starts_and_checksums(spark, small, byte_model):
 
 
 def test_a_tokenizer_that_normalizes_is_refused(spark, tmp_path):
+    lower_casing = jobs.tokenizer_file("word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level"):
-        write_tokens(documents(spark, []), jobs.tokenizer_file("word_bpe_49k.json"), str(tmp_path), 2)
+        write_tokens(documents(spark, []), lower_casing, str(tmp_path), 2)
 
 
 def test_no_documents_give_no_ids(spark, piece_model, byte_model, tmp_path):

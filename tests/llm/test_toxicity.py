@@ -21,7 +21,7 @@ def labels(spark, rows):
 
 
 def test_features_by_hand():
-    lexicon = pa.table({"is_stem": [False, True], "term": ["snorfle", "blat"], "weight": [3.0, 2.0]})
+    lexicon = pa.table({"is_stem": [False, True], "term": ["snorfle", "blat"], "weight": [3, 2]})
     texts = ["You are a SN0RFLE!!", "s.n.o.r.f.l.e snoooorfle blatwits", "you", "snorfle", ""]
     features = {k: v.tolist() for k, v in text_features(pa.array(texts), lexicon).items()}
     assert features["word_density"] == [1 / 5, 2 / 4, 0, 1 / 2, 0]
@@ -41,7 +41,8 @@ def test_trees_learn_an_interaction():
 
 
 def test_calibration_pools_violators_and_ties():
-    margins, shares = fit_isotonic(np.array([1.0, 2, 3, 4, 5, 5, 6]), np.array([0, 1, 0, 0, 1, 0, 1]))
+    toxic = np.array([0, 1, 0, 0, 1, 0, 1])
+    margins, shares = fit_isotonic(np.array([1.0, 2, 3, 4, 5, 5, 6]), toxic)
     assert margins.tolist() == [1, 3, 5, 6]
     assert shares.tolist() == [0, 1 / 3, 1 / 2, 1]
 
