@@ -16,7 +16,7 @@ from halfstar.sources.scratch import keeps_only_result, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model learned from ``labels`` finds more likely clean than toxic."""
+    """Keep the documents that a model learned from ``labels`` finds more likely clean."""
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
@@ -31,7 +31,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's SentencePiece ``ids``, and checksums of them and of what they decode to."""
+    """Give each document's SentencePiece ``ids``, with checksums of them and their decoding."""
     return pieces.round_trip(docs, tokenizer_file(PIECE_MODEL))
 
 
