@@ -14,19 +14,23 @@ message:
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import whole_text
 from halfstar.llm.sharding import running_totals
+from halfstar.operators.lookup import keys_of
 from halfstar.operators.relational import aggregate, join_null_safe
 from halfstar.sources.scratch import materialize
 
 KINDS = ("create", "edit", "regenerate", "delta", "delete")
 PART_CHARS = 200_000
 
+_ORDER = ["conv_id", "seq", "role", "text"]
+
 
 @dataclass(frozen=True)
 class Template:
@@ -65,9 +69,7 @@ class Template:
 def fold_events(events: DataFrame) -> DataFrame:
     """``conv_id, seq, role, text`` of every message that is left when the log has been replayed.
 
-    A message keeps the ``seq`` of its first event and the first role it was given. Events only
-    touch their own message, so a conversation's log is partitioned further by message, and a
-    conversation of any length is folded by many tasks.
+    A message keeps the ``seq`` of its first event and the first role it was given.
 
     A redelivered event counts once. Events of equal ``seq`` apply in the order of ``KINDS``, then
     of their texts; a null ``seq`` comes first. Null texts and roles are empty, null ids are ids
@@ -99,46 +101,19 @@ def render(
 
     ``loss_spans`` lists ``start`` and ``length``, in code points from 0, of every text of the
     template's learned role. A conversation beyond ``part_chars`` continues in further rows, with
-    rising ``part``, cut only between turns; no task ever holds all of it.
+    rising ``part``, cut only between turns.
 
     Messages of equal ``seq`` are ordered by role, then text, and repeated ones all stay. Null texts
     and roles are empty. No rows give no rows, and other columns are ignored.
     """
-    role, body = (template.escape(F.col(name)) for name in ("role", "text"))
-    head = F.concat(F.lit(template.start), role, F.lit(template.separator))
-    turns = messages.select("conv_id", "seq", whole_text("role"), whole_text()).select(
-        "conv_id",
-        "seq",
-        "role",
-        F.concat(head, body, F.lit(template.end)).alias("turn"),
-        F.length(head).alias("head"),
-    )
-    order = ["conv_id", "seq", "role", "turn"]
-    summed, _ = running_totals(materialize(turns, "turns"), order, F.length("turn"))
-    laid = summed.select("row.*", "size", "size_before")
-    origins = aggregate(laid, ["conv_id"], "min(size_before) AS origin")
-    placed = join_null_safe(laid, origins, ["conv_id"], "inner").withColumns(
-        {
-            "part": F.expr(f"(size_before - origin) div {part_chars}"),
-            "learned": F.col("role") == template.learned_role,
-        }
-    )
-    in_order = "sort_array(collect_list(struct(size_before, size, head, learned, turn))) AS turns"
-    span = f"""struct(t.size_before - turns[0].size_before + t.head AS start,
-        t.size - t.head - {len(template.end)} AS length)"""
-    return aggregate(placed, ["conv_id", "part"], in_order).selectExpr(
-        "conv_id",
-        "part",
-        "array_join(turns.turn, '') AS text",
-        f"transform(filter(turns, t -> t.learned), t -> {span}) AS loss_spans",
-    )
+    return _format(messages, lambda final: final, template, part_chars)
 
 
 def format_chats(
     events: DataFrame, template: Template = Template(), part_chars: int = PART_CHARS
 ) -> DataFrame:
-    """:func:`fold_events`, then :func:`render`."""
-    return render(fold_events(events), template, part_chars)
+    """:func:`fold_events` and then :func:`render`, sharing one shuffle by conversation."""
+    return _format(events, fold_events, template, part_chars)
 
 
 def parse(rendered: DataFrame, template: Template = Template()) -> DataFrame:
@@ -156,3 +131,55 @@ def parse(rendered: DataFrame, template: Template = Template()) -> DataFrame:
     marked_turns = F.array_remove(F.split("text", re.escape(template.end)), "")
     loss_text = template.unescape(F.array_join(F.transform("loss_spans", masked), ""))
     return rendered.withColumns({"turns": F.transform(marked_turns, turn), "loss_text": loss_text})
+
+
+def _format(
+    rows: DataFrame, fold: Callable[[DataFrame], DataFrame], template: Template, part_chars: int
+) -> DataFrame:
+    """Partition by conversation, then fold, sort and render in place.
+
+    A conversation with too many rows for one task is instead folded message by message, and its
+    turns are placed by prefix sums over many tasks. Both ways give the same rows.
+    """
+    key = F.xxhash64("conv_id")
+    hot_keys = keys_of(rows.select(key.alias("key")), "key").hot_keys
+    is_hot = key.isin(*hot_keys)
+    turns = _turns(fold(rows.where(~is_hot).repartition("conv_id")), template)
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = turns.withColumn("offset", F.zeroifnull(F.sum("size").over(earlier)))
+    parts = _parts(placed, template, part_chars)
+    if not hot_keys:
+        return parts
+    turns = materialize(_turns(fold(rows.where(is_hot)), template), "turns")
+    laid = running_totals(turns, _ORDER, F.col("size"))[0].select("row.*", "size_before")
+    origins = aggregate(laid, ["conv_id"], "min(size_before) AS origin")
+    placed = join_null_safe(laid, F.broadcast(origins), ["conv_id"], "inner")
+    placed = placed.withColumn("offset", F.col("size_before") - F.col("origin"))
+    return parts.union(_parts(placed, template, part_chars))
+
+
+def _turns(messages: DataFrame, template: Template) -> DataFrame:
+    """Add each message's rendered ``turn``, its ``size``, and the size of its ``head``."""
+    role, body = (template.escape(F.col(name)) for name in ("role", "text"))
+    head = F.concat(F.lit(template.start), role, F.lit(template.separator))
+    return (
+        messages.select("conv_id", "seq", whole_text("role"), whole_text())
+        .withColumns({"turn": F.concat(head, body, F.lit(template.end)), "head": F.length(head)})
+        .withColumn("size", F.length("turn").cast("long"))
+    )
+
+
+def _parts(turns: DataFrame, template: Template, part_chars: int) -> DataFrame:
+    """Join the turns whose ``offset`` in their conversation falls into the same part."""
+    learned = F.col("role") == template.learned_role
+    parted = turns.withColumns({"part": F.expr(f"offset div {part_chars}"), "learned": learned})
+    in_order = "sort_array(collect_list(struct(offset, size, head, learned, turn))) AS turns"
+    span = f"""struct(t.offset - turns[0].offset + t.head AS start,
+        t.size - t.head - {len(template.end)} AS length)"""
+    return aggregate(parted, ["conv_id", "part"], in_order).selectExpr(
+        "conv_id",
+        "part",
+        "array_join(turns.turn, '') AS text",
+        f"transform(filter(turns, t -> t.learned), t -> {span}) AS loss_spans",
+    )

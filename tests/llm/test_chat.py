@@ -3,10 +3,13 @@
 import random
 from hashlib import sha256
 
+import pytest
+
 from halfstar.llm.chat import Template, fold_events, format_chats, parse, render
 from halfstar.llm.chat_digests import conversation_digests
+from halfstar.operators import lookup
 from halfstar.sources.tables import small_table
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, physical_plan, tuples
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
 
@@ -74,12 +77,15 @@ def test_no_text_can_forge_a_turn_and_all_are_read_back(spark):
         assert list(map(row.text.count, template.controls)) == [len(own)] * 3 + [0] * 5
 
 
-def test_a_long_conversation_is_cut_into_parts_that_digest_as_a_whole(spark):
+@pytest.mark.parametrize("hot_rows", [100, 100_000])
+def test_a_long_conversation_is_cut_into_parts_that_digest_as_a_whole(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", hot_rows)
     turns = [(("assistant", "user")[n % 2], prose(n, 20)) for n in range(600)]
     turns.append(("assistant", prose(0, 200_000)))
     rows = [(None, n // 2, *turn) for n, turn in enumerate(turns)]
     rendered = render(messages(spark, rows + rows[:1]), part_chars=5_000)
     assert rendered.count() > 10
+    assert ("size_before" in physical_plan(rendered)) == (hot_rows == 100)
     turns.insert(0, turns[0])
     spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
     learned = "".join(text for role, text in turns if role == "assistant")
@@ -89,5 +95,10 @@ def test_a_long_conversation_is_cut_into_parts_that_digest_as_a_whole(spark):
     ]
 
 
+def test_a_log_is_shuffled_only_once(spark):
+    log = events(spark, [(n, 1, 1, "create", "user", "hello") for n in range(20)])
+    assert physical_plan(conversation_digests(format_chats(log))).count("Exchange") == 1
+
+
 def test_an_empty_log_gives_no_conversations(spark):
     assert tuples(conversation_digests(format_chats(events(spark, [])))) == []
