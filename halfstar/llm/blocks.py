@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import as_lists, as_strings, offsets_of, runs, string_bytes
+from halfstar.llm.arrays import as_lists, runs
 from halfstar.llm.frames import limit_arrow_batches, text_slices, whole_text
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize_bucketed
@@ -28,6 +28,7 @@ Splitter = Callable[[pa.Array], pa.ListArray]
 POSITIONS_SCHEMA = "block long, doc_ids array<long>, lengths array<int>, codes binary"
 
 _SERIAL_BITS = 20
+_NOT_UTF8 = b"\xff"
 # A block is a row of several megabytes, so Parquet must check its row groups' size at every row.
 _LARGE_ROWS = {
     "compression": "zstd",
@@ -102,27 +103,24 @@ def word_shards(n_shards: int) -> Column:
 
 
 def word_requests(blocks: DataFrame, n_shards: int) -> DataFrame:
-    """Each block's distinct words, in one row per ``shard``, for :func:`requested_words` to read.
+    """Each block's distinct words, in one row per ``shard``, for :func:`with_word_lists` to read.
 
-    They travel as their ``sizes`` and one run of ``letters``, since Spark pads every string of an
-    array to 16 bytes or more.
+    They travel as one run of bytes, since Spark pads every string of an array to 16 bytes or more.
     """
 
     def ask(block: Block) -> dict:
-        words, shards = block.values("words"), block.values("shards").to_numpy()
-        packets = block.scatter(shards, sizes=pc.binary_length(words), letters=words)
-        data, offsets = string_bytes(packets["letters"].values)
-        bounds = offsets[packets["letters"].offsets.to_numpy()]
-        return packets | {"letters": as_strings(data, bounds, pa.binary())}
+        words = block.values("words").cast(pa.binary())
+        packets = block.scatter(block.values("shards").to_numpy(), words=words)
+        return packets | {"words": pc.binary_join(packets["words"], _NOT_UTF8)}
 
     asking = blocks.select("block", "words", word_shards(n_shards))
-    return map_blocks(asking, ask, "block long, shard int, sizes array<int>, letters binary")
+    return map_blocks(asking, ask, "block long, shard int, words binary")
 
 
-def requested_words(requests: pa.Table) -> pa.Array:
-    """The words of some rows of :func:`word_requests`, laid end to end."""
-    letters = np.frombuffer(b"".join(requests["letters"].to_pylist()), np.uint8)
-    return as_strings(letters, offsets_of(entries(requests, "sizes").to_numpy()))
+def with_word_lists(requests: pa.Table) -> pa.Table:
+    """Rows of :func:`word_requests` with their ``words`` as lists of strings again."""
+    words = pc.split_pattern(requests["words"], _NOT_UTF8).cast(pa.list_(pa.string()))
+    return requests.drop_columns("words").append_column("words", words)
 
 
 def map_blocks(blocks: DataFrame, function: Callable[[Block], dict], schema: str) -> DataFrame:

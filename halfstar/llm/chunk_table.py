@@ -20,8 +20,7 @@ from halfstar.llm.blocks import (
     entries,
     join_replies,
     places,
-    reply,
-    requested_words,
+    with_word_lists,
     word_requests,
     word_shards,
 )
@@ -30,6 +29,7 @@ Segmenter = Callable[[Sequence[str]], Iterable[Sequence[int]]]
 
 BLOCK_BYTES = 32 << 20
 
+_CHUNK_END = -1
 _CHUNKS_PER_CALL = 10_000
 _POSITIONS_AT_ONCE = 1 << 18
 
@@ -50,20 +50,21 @@ def encode_blocks(
     documents of the same ``block``. ``decode``, if given, adds a ``text`` for the ids while the
     task still holds them.
     """
-    # Ids travel in two bytes each if they fit.
-    id_bytes, id_type = (2, "short") if vocabulary_size <= 1 << 16 else (4, "int")
+    # Ids travel in two bytes each if they fit, with ``_CHUNK_END`` after those of each chunk.
+    id_bytes, id_type = (2, "short") if vocabulary_size < 1 << 16 else (4, "int")
 
     def segment_shard(requests: pa.Table) -> pa.Table:
-        chunks = requested_words(requests).dictionary_encode()
+        requests = with_word_lists(requests)
+        chunks = entries(requests, "words").dictionary_encode()
         ids = _segment(chunks.dictionary, load_segmenter()).take(chunks.indices)
-        replies = reply(requests, "sizes", sizes=ids.value_lengths())
-        bounds = ids.offsets.take(offsets_of(pc.list_value_length(requests["sizes"]).to_numpy()))
-        narrow = ids.values.to_numpy().astype(f"i{id_bytes}")
-        return replies.append_column("ids", pa.ListArray.from_arrays(bounds, narrow))
+        offsets = ids.offsets.to_numpy()
+        ended = np.insert(ids.values.to_numpy().astype(f"i{id_bytes}"), offsets[1:], _CHUNK_END)
+        asked = offsets_of(pc.list_value_length(requests["words"]).to_numpy())
+        answers = as_lists(ended, np.diff(offsets[asked] + asked))
+        return requests.drop_columns("words").append_column("ids", answers)
 
     def expand(block: Block, replies: pa.Table) -> pa.Table:
-        table = entries(replies, "ids").to_numpy().view(f"u{id_bytes}").astype(np.int32)
-        table = as_lists(table, entries(replies, "sizes").to_numpy())
+        table = _id_lists(entries(replies, "ids").to_numpy())
         table = table.take(places(block.values("shards").to_numpy()))
         table = pa.concat_arrays([table, pa.array([begin, end], table.type)])
         codes, lengths = block.codes(), block.values("lengths").to_numpy()
@@ -87,9 +88,7 @@ def encode_blocks(
     # With as many shards as blocks, a shard is asked about as many chunks as one block holds.
     n_shards = max(blocks.count(), 1)
     by_shard = word_requests(blocks, n_shards).groupBy("shard")
-    replies = by_shard.applyInArrow(
-        segment_shard, f"block long, shard int, sizes array<int>, ids array<{id_type}>"
-    )
+    replies = by_shard.applyInArrow(segment_shard, f"block long, shard int, ids array<{id_type}>")
     positions = blocks.select("block", "doc_ids", "lengths", "codes", word_shards(n_shards))
     ids_type = "binary" if packed else "array<int>"
     schema = f"doc_id long, block long, offset long, n_tokens long, ids {ids_type}"
@@ -102,6 +101,12 @@ def _segment(chunks: pa.Array, segmenter: Segmenter) -> pa.ListArray:
     return pa.concat_arrays(list(lists))
 
 
+def _id_lists(ended: np.ndarray) -> pa.ListArray:
+    is_end = ended == _CHUNK_END
+    ids = ended[~is_end].view(f"u{ended.itemsize}").astype(np.int32)
+    return as_lists(ids, np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+
 def _join_ids(table: pa.ListArray, codes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Look up every position, framing each document by the table's last two entries."""
     edges = np.repeat(offsets_of(lengths), 2)[1:-1]

@@ -25,8 +25,8 @@ from halfstar.llm.blocks import (
     map_blocks,
     places,
     reply,
-    requested_words,
     store_large_rows,
+    with_word_lists,
     word_blocks,
     word_requests,
     word_shard,
@@ -99,9 +99,10 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataF
     """Replace stored blocks by ones that hold ``word_ids`` instead of words."""
 
     def find(known: pa.Table, requests: pa.Table) -> pa.Table:
-        rows = pc.index_in(requested_words(requests), known["word"].combine_chunks())
+        requests = with_word_lists(requests)
+        rows = pc.index_in(entries(requests, "words"), known["word"].combine_chunks())
         ids = known["id"].combine_chunks().take(rows).fill_null(layout.unknown_id)
-        return reply(requests, "sizes", ids=ids)
+        return reply(requests, "words", ids=ids)
 
     def put_back(block: Block, replies: pa.Table) -> pa.Table:
         ids = entries(replies, "ids").take(places(block.values("shards").to_numpy()))
