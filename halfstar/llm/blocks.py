@@ -8,7 +8,7 @@ of the corpus costs one entry per block, and the positions themselves are never
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,11 +125,18 @@ def with_word_lists(requests: pa.Table) -> pa.Table:
 
 def map_blocks(blocks: DataFrame, function: Callable[[Block], dict], schema: str) -> DataFrame:
     """Turn each block into columns."""
+    return flat_map_blocks(blocks, lambda block: [function(block)], schema)
+
+
+def flat_map_blocks(
+    blocks: DataFrame, function: Callable[[Block], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Turn each block into several sets of columns, which are passed on as they are made."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield pa.record_batch(function(Block(batch.slice(row, 1))))
+                yield from map(pa.record_batch, function(Block(batch.slice(row, 1))))
 
     return blocks.mapInArrow(apply, schema)
 
@@ -161,15 +168,19 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame
     """
 
     def pack(serial: int, held: list[tuple[pa.Array, pa.ListArray]]) -> pa.RecordBatch:
-        doc_ids, words = (pa.chunked_array(parts) for parts in zip(*held, strict=True))
-        coded = pc.list_flatten(words).dictionary_encode().combine_chunks()
+        """Empty ``held`` into a block."""
+        doc_ids = pa.concat_arrays([ids for ids, _ in held])
+        lengths = pa.concat_arrays([words.value_lengths() for _, words in held])
+        coded = pa.chunked_array(words.flatten() for _, words in held).dictionary_encode()
+        held.clear()
+        pa.default_memory_pool().release_unused()
+        coded = coded.combine_chunks()
         # Laying equal bytes of the codes side by side makes them compress far better.
-        planes = coded.indices.to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T
-        lengths = pc.list_value_length(words).combine_chunks()
+        planes = np.asarray(coded.indices, "<i4").view(np.uint8).reshape(-1, 4).T
         return pa.record_batch(
             {
                 "block": [(TaskContext.get().partitionId() << _SERIAL_BITS) + serial],
-                "doc_ids": as_lists(doc_ids.combine_chunks(), [len(doc_ids)]),
+                "doc_ids": as_lists(doc_ids, [len(doc_ids)]),
                 "lengths": as_lists(lengths, [len(lengths)]),
                 "codes": [planes.tobytes()],
                 "words": as_lists(coded.dictionary, [len(coded.dictionary)]),
@@ -185,7 +196,7 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame
                 held.append((pa.concat_arrays([batch["doc_id"][part]]), split(texts)))
                 if (size := size + texts.nbytes) >= block_bytes:
                     yield pack(serial, held)
-                    held, size, serial = [], 0, serial + 1
+                    size, serial = 0, serial + 1
         if held:
             yield pack(serial, held)
 

@@ -7,23 +7,25 @@ segmented only once, by the shard that owns it, and its ids are joined back by p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import as_lists, as_strings, bounded_slices, offsets_of
 from halfstar.llm.blocks import (
     Block,
     entries,
-    join_replies,
+    flat_map_blocks,
     places,
     with_word_lists,
     word_requests,
     word_shards,
 )
+from halfstar.operators.relational import aggregate
 
 Segmenter = Callable[[Sequence[str]], Iterable[Sequence[int]]]
 
@@ -63,36 +65,38 @@ def encode_blocks(
         answers = as_lists(ended, np.diff(offsets[asked] + asked))
         return requests.drop_columns("words").append_column("ids", answers)
 
-    def expand(block: Block, replies: pa.Table) -> pa.Table:
-        table = _id_lists(entries(replies, "ids").to_numpy())
+    def expand(block: Block) -> Iterator[dict]:
+        table = _id_lists(block.values("ids").to_numpy())
         table = table.take(places(block.values("shards").to_numpy()))
         table = pa.concat_arrays([table, pa.array([begin, end], table.type)])
         codes, lengths = block.codes(), block.values("lengths").to_numpy()
-        bounds = offsets_of(lengths)
-        ids = pa.chunked_array(
-            _join_ids(table, codes[bounds[part.start] : bounds[part.stop]], lengths[part])
-            for part in bounded_slices(lengths + 2, _POSITIONS_AT_ONCE)
-        )
-        n_tokens = pc.list_value_length(ids).cast(pa.int64())
-        columns = {
-            "doc_id": block.values("doc_ids"),
-            "block": np.full(len(ids), block.number),
-            "offset": offsets_of(n_tokens.to_numpy())[:-1],
-            "n_tokens": n_tokens,
-            "ids": pa.chunked_array(map(_pack, ids.chunks)) if packed else ids,
-        }
-        if decode:
-            columns["text"] = pa.chunked_array(map(decode, ids.chunks))
-        return pa.table(columns)
+        bounds, n_before = offsets_of(lengths), 0
+        for part in bounded_slices(lengths + 2, _POSITIONS_AT_ONCE):
+            ids = _join_ids(table, codes[bounds[part.start] : bounds[part.stop]], lengths[part])
+            offsets = n_before + ids.offsets.to_numpy().astype(np.int64)
+            n_before = offsets[-1]
+            yield {
+                "doc_id": block.values("doc_ids")[part],
+                "block": np.full(len(ids), block.number),
+                "offset": offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "ids": _pack(ids) if packed else ids,
+                **({"text": decode(ids)} if decode else {}),
+            }
 
     # With as many shards as blocks, a shard is asked about as many chunks as one block holds.
     n_shards = max(blocks.count(), 1)
     by_shard = word_requests(blocks, n_shards).groupBy("shard")
     replies = by_shard.applyInArrow(segment_shard, f"block long, shard int, ids array<{id_type}>")
+    in_order = "flatten(sort_array(collect_list(struct(shard, ids))).ids) AS ids"
+    answers = aggregate(replies, ["block"], in_order)
     positions = blocks.select("block", "doc_ids", "lengths", "codes", word_shards(n_shards))
     ids_type = "binary" if packed else "array<int>"
     schema = f"doc_id long, block long, offset long, n_tokens long, ids {ids_type}"
-    return join_replies(positions, replies, expand, schema + (", text string" if decode else ""))
+    schema += ", text string" if decode else ""
+    # A block of only empty texts asks nothing and gets no answer.
+    answered = positions.join(answers.hint("merge"), "block", "left")
+    return flat_map_blocks(answered.withColumn("ids", F.expr("nvl(ids, array())")), expand, schema)
 
 
 def _segment(chunks: pa.Array, segmenter: Segmenter) -> pa.ListArray:
