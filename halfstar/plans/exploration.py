@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 from itertools import zip_longest
 
@@ -19,6 +18,12 @@ from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize, new_output_folder, output_folder, scratch_scope
 from halfstar.sources.tables import read_movies, read_ratings, write_table
 
+# What the exploration report stores; it returns the first.
+REPORT_TABLES = (
+    "breakdowns presence_sample mean_rating_histograms activity_histograms rating_histogram "
+    "overview preview preview_with_years shape single_genres missing_values"
+).split()
+
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every rating its movie's title and genres."""
@@ -170,7 +175,7 @@ def exploration_report(
 
     The validation set is left out, so that nothing learned here can bias the final estimate.
     """
-    folder = new_output_folder(spark, output_dir, "exploration_report")
+    folder = new_output_folder(spark, output_dir, "exploration_report", *REPORT_TABLES)
     ratings, _ = split_in_two(read_ratings(spark, data_dir))
     movies = read_movies(spark, data_dir)
     totals, stand_ins = in_parallel(
@@ -192,10 +197,10 @@ def exploration_report(
         "missing_values": partial(quality.missing_values, stand_ins),
     }
 
-    def store(name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        return write_table(make(), f"{folder}/{name}")
+    def store(name: str) -> DataFrame:
+        return write_table(tables[name](), f"{folder}/{name}")
 
-    breakdowns, *_ = in_parallel(spark, *(partial(store, *table) for table in tables.items()))
+    breakdowns, *_ = in_parallel(spark, *(partial(store, name) for name in REPORT_TABLES))
     return breakdowns
 
 

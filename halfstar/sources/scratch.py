@@ -55,12 +55,9 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def new_output_folder(spark: SparkSession, output_dir: str | None, job: str, *tables: str) -> str:
-    """Like :func:`output_folder`, but refusing at once a folder that holds one of ``tables``.
-
-    If none is named, the folder must be empty.
-    """
+    """Like :func:`output_folder`, but refusing at once a folder that holds one of ``tables``."""
     folder = output_folder(spark, output_dir, job)
-    if taken := [name for name in names_descending(spark, folder) if name in tables or not tables]:
+    if taken := [name for name in names_descending(spark, folder) if name in tables]:
         raise FileExistsError(f"{folder} already holds {', '.join(taken)}; use a new folder")
     return folder
 

@@ -6,7 +6,7 @@ import pytest
 
 from halfstar import cli
 from halfstar.plans.exploration_sql import FIRST_RATINGS
-from tests.helpers import assert_same_rows, query
+from tests.helpers import assert_same_rows, query, tuples
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, small, tmp_path):
@@ -15,6 +15,18 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, small, tmp_path):
     assert_same_rows(spark.read.parquet(saved), query(small, f"{FIRST_RATINGS} AND rank <= 2"))
 
 
+def test_study_settings_are_given_as_json_and_each_run_stores_its_tables(spark, small, tmp_path):
+    runs = ["--runs", "[[7, 0.2, [1, 4], 100]]"]
+    cli.main(["study_sensitivity", small, *runs, "--output-dir", str(tmp_path)])
+    preview, frequent, curve = (
+        spark.read.parquet(str(tmp_path / "run_1" / name))
+        for name in ("preview", "frequent_genres", "tuning_curve")
+    )
+    assert preview.select("rated_at", "release_year", "year_diff").count() == 6
+    assert min(tuples(frequent.select("n"))) >= (100,)
+    assert_same_rows(curve.select("lam"), [(1.0,), (4.0,)])
+
+
 def test_a_printed_result_leaves_no_intermediate_tables(spark, small, capsys):
     scratch = Path(spark.conf.get("spark.checkpoint.dir")) / "halfstar-scratch"
     before = set(scratch.glob("*"))

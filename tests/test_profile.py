@@ -70,6 +70,9 @@ def test_the_report_stores_every_table_for_the_development_set(spark, awkward, t
         "missing_values": quality_sql.MISSING_VALUE_COUNTS,
     }.items():
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), query(development, sql))
+    dated = spark.read.parquet(str(tmp_path / "preview_with_years")).drop("rank", "title", "genres")
+    everyone = tuples(query(development, exploration_sql.RATINGS_WITH_TIME_FEATURES))
+    assert dated.count() == 6 and set(tuples(dated)) <= set(everyone)
 
 
 @pytest.fixture(params=["sf0.1", "awkward", "empty"])
