@@ -7,7 +7,7 @@ segmented only once, by the shard that owns it, and its ids are joined back by p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from halfstar.llm.blocks import (
 )
 from halfstar.operators.relational import aggregate
 
-Segmenter = Callable[[Sequence[str]], Iterable[Sequence[int]]]
+Segmenter = Callable[[pa.Array], pa.ListArray]
 
 BLOCK_BYTES = 32 << 20
 
@@ -101,8 +101,7 @@ def encode_blocks(
 
 def _segment(chunks: pa.Array, segmenter: Segmenter) -> pa.ListArray:
     calls = (chunks.slice(at, _CHUNKS_PER_CALL) for at in range(0, len(chunks), _CHUNKS_PER_CALL))
-    lists = (pa.array(segmenter(call.to_pylist()), pa.list_(pa.int32())) for call in calls)
-    return pa.concat_arrays(list(lists))
+    return pa.concat_arrays(list(map(segmenter, calls)))
 
 
 def _id_lists(ended: np.ndarray) -> pa.ListArray:

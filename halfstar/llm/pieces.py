@@ -96,7 +96,7 @@ def _encode(
 
     def load_segmenter() -> Segmenter:
         bare = SentencePieceProcessor(model_proto=model + _ALREADY_NORMALIZED)
-        return partial(bare.encode, num_threads=1)
+        return lambda words: pa.array(bare.encode(words.to_pylist(), num_threads=1))
 
     blocks = word_blocks(docs, marked_words, block_bytes)
     texts = partial(_decode, processor) if with_text else None

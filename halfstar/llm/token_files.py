@@ -13,14 +13,17 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import cut_before, string_bytes
+from halfstar.llm.arrays import as_lists, as_strings, cut_before, offsets_of, string_bytes
 from halfstar.llm.blocks import word_blocks
 from halfstar.llm.chunk_table import BLOCK_BYTES, Segmenter, encode_blocks
 from halfstar.llm.frames import freeing_shuffles
@@ -32,6 +35,7 @@ from halfstar.sources.scratch import scratch_scope
 STRIPE_BYTES = 8 << 20
 ROW_INDEX_STRIDE = 1_000
 
+_CHUNKS_PER_TEXT = 32
 _TOKENS_SCHEMA = "doc_id long, offset long, n_tokens long, ids array<int>, block long"
 
 
@@ -84,11 +88,13 @@ def write_tokens(
     _require_separable(json.loads(definition))
     if exists(spark, path):
         raise FileExistsError(f"{path} exists already")
-    vocabulary_size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+    tokenizer = Tokenizer.from_str(definition)
+    token_bytes = _token_bytes(tokenizer)
+    # A vocabulary has a fixed size, and a broadcast is loaded once per worker, not once per task.
+    shared = spark.sparkContext.broadcast(tokenizer)
 
     def load_segmenter() -> Segmenter:
-        encode = Tokenizer.from_str(definition).encode
-        return lambda chunks: (encode(chunk, add_special_tokens=False).ids for chunk in chunks)
+        return partial(_segment, shared.value, token_bytes)
 
     layout = {
         "compression": "zstd",
@@ -105,7 +111,7 @@ def write_tokens(
     files = TokenFiles(spark, path)
     with scratch_scope(), freeing_shuffles(spark):
         blocks = word_blocks(ordered, _cut_into_chunks, block_bytes)
-        encoded = encode_blocks(blocks, load_segmenter, vocabulary_size, end=[end_id])
+        encoded = encode_blocks(blocks, load_segmenter, len(token_bytes), end=[end_id])
         writer = encoded.sortWithinPartitions("block", "offset").write.options(**layout)
         writer.partitionBy("block").orc(f"{path}/tokens")
         _index(files.documents()).write.orc(f"{path}/index")
@@ -135,7 +141,7 @@ def _require_separable(definition: dict) -> None:
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not definition["model"].get("dropout")
         and not any(
-            set(added["content"]) & set(" \n.,") or added["rstrip"]
+            set(added["content"]) & set(" \n.,") or added["lstrip"] or added["rstrip"]
             for added in definition["added_tokens"]
         )
     )
@@ -143,18 +149,45 @@ def _require_separable(definition: dict) -> None:
         raise ValueError("only plain byte-level tokenizers can be applied chunk by chunk")
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary spells a byte as one character."""
+    added = tokenizer.get_added_tokens_decoder()
+    sizes = {id_: len(token) for token, id_ in tokenizer.get_vocab().items()}
+    sizes |= {id_: len(token.content.encode()) for id_, token in added.items()}
+    return np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)], np.int32)
+
+
+def _segment(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
+    """The ids of each chunk.
+
+    A call of the library costs as much as a word does. So chunks that meet at a safe cut are
+    encoded as one text, and its ids are dealt out again by their bytes.
+    """
+    data, offsets = string_bytes(chunks)
+    apart = ~_safe_cuts(data)[offsets[:-1]]
+    apart[::_CHUNKS_PER_TEXT] = True
+    texts = as_strings(data, offsets[np.append(apart, True)]).to_pylist()
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.int32)
+    return as_lists(ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), offsets)))
+
+
 def _cut_into_chunks(texts: pa.Array) -> pa.ListArray:
-    """Cut where the byte-level split pattern can never match across.
+    data, offsets = string_bytes(texts)
+    return cut_before(data, offsets, _safe_cuts(data))
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes before which the byte-level split pattern always ends a match.
 
     That is before ASCII white space that follows anything but white space, and before a stop that
     follows an ASCII letter. White space beyond ASCII has two bytes starting with C2, or three
     starting with E1, E2 or E3.
     """
-    data, offsets = string_bytes(texts)
     cuts = (data == ord(" ")) | (data == ord("\n"))
     cuts[1:] &= data[:-1] > ord(" ")
     cuts[2:] &= data[:-2] != 0xC2
     cuts[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     lower, is_stop = data[:-1] | 0x20, (data[1:] == ord(".")) | (data[1:] == ord(","))
     cuts[1:] |= is_stop & (lower >= ord("a")) & (lower <= ord("z"))
-    return cut_before(data, offsets, cuts)
+    return cuts
