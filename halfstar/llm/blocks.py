@@ -25,7 +25,9 @@ from halfstar.sources.scratch import materialize_bucketed
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
-POSITIONS_SCHEMA = "block long, doc_ids array<long>, lengths array<int>, codes binary"
+POSITIONS_SCHEMA = (
+    "block long, doc_ids array<long>, flags array<boolean>, lengths array<int>, codes binary"
+)
 
 _SERIAL_BITS = 20
 _NOT_UTF8 = b"\xff"
@@ -161,15 +163,18 @@ def store_large_rows(rows: DataFrame, key: str) -> DataFrame:
     return materialize_bucketed(rows, f"by-{key}", key, buckets, _LARGE_ROWS)
 
 
-def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame:
+def word_blocks(
+    docs: DataFrame, split: Splitter, block_bytes: int, flag: Column | bool = True
+) -> DataFrame:
     """Store whole documents, as they lie, in blocks of about ``block_bytes`` of text.
 
-    A block has the columns of ``POSITIONS_SCHEMA`` and its distinct ``words``.
+    A block has the columns of ``POSITIONS_SCHEMA`` and its distinct ``words``. It notes ``flag``
+    for each document; null counts as false.
     """
 
-    def pack(serial: int, held: list[tuple[pa.Array, pa.ListArray]]) -> pa.RecordBatch:
+    def pack(serial: int, held: list[tuple[pa.RecordBatch, pa.ListArray]]) -> pa.RecordBatch:
         """Empty ``held`` into a block."""
-        doc_ids = pa.concat_arrays([ids for ids, _ in held])
+        rows = pa.concat_batches([own for own, _ in held])
         lengths = pa.concat_arrays([words.value_lengths() for _, words in held])
         coded = pa.chunked_array(words.flatten() for _, words in held).dictionary_encode()
         held.clear()
@@ -180,7 +185,8 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame
         return pa.record_batch(
             {
                 "block": [(TaskContext.get().partitionId() << _SERIAL_BITS) + serial],
-                "doc_ids": as_lists(doc_ids, [len(doc_ids)]),
+                "doc_ids": as_lists(rows["doc_id"], [len(rows)]),
+                "flags": as_lists(rows["flag"], [len(rows)]),
                 "lengths": as_lists(lengths, [len(lengths)]),
                 "codes": [planes.tobytes()],
                 "words": as_lists(coded.dictionary, [len(coded.dictionary)]),
@@ -193,7 +199,7 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame
             for part in text_slices(batch["text"]):
                 texts = batch["text"][part]
                 # The ids are copied, since a slice would keep the whole batch in memory.
-                held.append((pa.concat_arrays([batch["doc_id"][part]]), split(texts)))
+                held.append((pa.concat_batches([batch.drop_columns("text")[part]]), split(texts)))
                 if (size := size + texts.nbytes) >= block_bytes:
                     yield pack(serial, held)
                     size, serial = 0, serial + 1
@@ -201,6 +207,7 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame
             yield pack(serial, held)
 
     limit_arrow_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    flagged = F.lit(flag).eqNullSafe(True).alias("flag")
+    texts = docs.select(F.col("doc_id").cast("long"), flagged, whole_text())
     blocks = texts.mapInArrow(cut, f"{POSITIONS_SCHEMA}, words array<string>")
     return store_large_rows(blocks, "block")

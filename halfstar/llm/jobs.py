@@ -14,7 +14,7 @@ from halfstar.llm import pieces
 from halfstar.llm.decontamination import contamination_report
 from halfstar.llm.embedding_duplicates import GraphSearch, embedding_components
 from halfstar.llm.html_text import extract_text
-from halfstar.llm.katz import fit_katz
+from halfstar.llm.katz import fit_and_score
 from halfstar.llm.near_duplicates import Resemblance, near_duplicate_classes
 from halfstar.llm.sharding import assign_shards, record_size
 from halfstar.llm.token_files import write_tokens
@@ -63,8 +63,8 @@ def sentencepiece_round_trip(
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
     """Score all ``documents`` with a Katz backoff model learned from six sevenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
-    model = fit_katz(docs.where(~held_out), order)
-    return model.score(docs).select(
+    model, scores = fit_and_score(docs, ~held_out, order)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

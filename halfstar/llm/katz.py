@@ -130,6 +130,10 @@ class KatzModel:
         """
         with freeing_shuffles(docs.sparkSession):
             blocks = id_blocks(token_blocks(docs, block_bytes), self.vocabulary, self.layout)
+        return self.score_blocks(blocks)
+
+    def score_blocks(self, blocks: DataFrame) -> DataFrame:
+        """:meth:`score` for documents that are already stored as blocks of this model's ids."""
         replies = [
             look_up(blocks, table, range(nearest, order), values, self.layout)
             for order, level in self.levels.items()
@@ -153,10 +157,30 @@ def fit_katz(
     counts as seen once more, before a new word, so no text has probability 0. Null texts are empty
     and repeated rows all count. Without rows, every token is the unknown word, of probability 1.
     """
+    model, blocks = _fit(docs, True, order, largest_discounted, block_bytes)
+    release(blocks)
+    return model
+
+
+def fit_and_score(
+    docs: DataFrame,
+    trains: Column,
+    order: int = 2,
+    largest_discounted: int = 5,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[KatzModel, DataFrame]:
+    """:func:`fit_katz` on the rows where ``trains``, and the scores of all, tokenizing once."""
+    model, blocks = _fit(docs, trains, order, largest_discounted, block_bytes)
+    return model, model.score_blocks(blocks)
+
+
+def _fit(
+    docs: DataFrame, trains: Column | bool, order: int, largest_discounted: int, block_bytes: int
+) -> tuple[KatzModel, DataFrame]:
     if order < 2:
         raise ValueError("order must be at least 2")
     with freeing_shuffles(docs.sparkSession):
-        words = token_blocks(docs, block_bytes)
+        words = token_blocks(docs, block_bytes, trains)
         vocabulary, layout = build_vocabulary(words)
         unigrams = Unigrams.of(vocabulary, largest_discounted)
         blocks = id_blocks(words, vocabulary, layout)
@@ -172,8 +196,7 @@ def fit_katz(
                 else _ngram_sums(ngrams, discounts, levels[n - 1], n)
             )
             levels[n] = Level(ngrams, _contexts(sums, n, layout), discounts)
-        release(blocks)
-    return KatzModel(vocabulary, unigrams, levels, layout)
+    return KatzModel(vocabulary, unigrams, levels, layout), blocks
 
 
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:

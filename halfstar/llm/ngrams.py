@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import GOLDEN, as_lists, offsets_of, ranges, words_with_end
@@ -69,18 +69,24 @@ def word_columns(back: range) -> list[str]:
     return [f"w{distance}" for distance in back]
 
 
-def token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Store the documents' tokens as blocks. The end token is the empty word."""
-    return word_blocks(docs, lambda texts: words_with_end(pc.ascii_lower(texts)), block_bytes)
+def token_blocks(docs: DataFrame, block_bytes: int, trains: Column | bool = True) -> DataFrame:
+    """Store the documents' tokens as blocks. Counts will cover those for which ``trains`` holds."""
+
+    def tokens(texts: pa.Array) -> pa.ListArray:
+        return words_with_end(pc.ascii_lower(texts))
+
+    return word_blocks(docs, tokens, block_bytes, trains)
 
 
 def build_vocabulary(blocks: DataFrame) -> tuple[DataFrame, Layout]:
-    """Store ``word, count, id, shard``, with ids as ranks by falling count."""
+    """Store ``word, count, id, shard``, with ids as ranks by count. The end is the empty word."""
 
     def count_words(block: Block) -> dict:
-        return {"word": block.values("words"), "count": np.bincount(block.codes())}
+        counts = np.bincount(block.codes()[_in_training(block)])
+        seen = np.flatnonzero(counts)
+        return {"word": block.values("words").take(seen), "count": counts[seen]}
 
-    by_block = map_blocks(blocks.select("words", "codes"), count_words, "word string, count long")
+    by_block = map_blocks(blocks, count_words, "word string, count long")
     counts, n_words = store_counted(aggregate(by_block, ["word"], "sum(count) AS count"), "words")
     # With as many shards as blocks, a shard holds no more n-grams than a block.
     layout = Layout(n_shards=max(blocks.count(), 1), unknown_id=n_words + 1)
@@ -129,9 +135,10 @@ def count_ngrams(blocks: DataFrame, n: int, largest: int, layout: Layout) -> Dat
 
     def count(block: Block) -> dict:
         distinct, codes = _distinct_ngrams(block, range(n))
-        columns = dict(zip(keys, distinct, strict=True))
-        counts = np.bincount(codes).astype(np.int32)
-        return block.scatter(layout.shards(distinct), **columns, count=counts)
+        counts = np.bincount(codes[_in_training(block)]).astype(np.int32)
+        seen = np.flatnonzero(counts)
+        columns = {key: ids[seen] for key, ids in zip(keys, distinct, strict=True)}
+        return block.scatter(layout.shards([*columns.values()]), **columns, count=counts[seen])
 
     def merge(packets: pa.Table) -> pa.Table:
         distinct, codes = _distinct_rows([entries(packets, key).to_numpy() for key in keys])
@@ -226,6 +233,11 @@ def _serve(table: DataFrame, requests: DataFrame, lanes: int, find, answer: str)
     return together.applyInArrow(find, f"block long, shard int, {answer}")
 
 
+def _in_training(block: Block) -> np.ndarray:
+    """For every token of a block, whether its document is counted."""
+    return np.repeat(np.asarray(block.values("flags")), block.values("lengths"))
+
+
 def _distinct_ngrams(block: Block, back: range) -> tuple[list[np.ndarray], np.ndarray]:
     """A block's distinct tuples of the words ``back`` from a token, and each token's tuple."""
     codes, lengths = block.codes(), block.values("lengths").to_numpy()
