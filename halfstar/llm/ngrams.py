@@ -2,7 +2,7 @@
 
 Every table is partitioned by a hash of its whole key, so the n-grams of a frequent word are spread
 like all others, and is stored in buckets, so that only the questions and answers travel. A shard of
-n-grams is a single row of parallel arrays, which costs Spark far less than a row for each of them.
+n-grams is a single row of sorted arrays, which costs Spark far less than a row for each of them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import GOLDEN, as_lists, offsets_of, ranges, words_with_end
+from halfstar.llm.arrays import GOLDEN, as_lists, find, offsets_of, ranges, words_with_end
 from halfstar.llm.blocks import (
     POSITIONS_SCHEMA,
     Block,
@@ -104,7 +104,7 @@ def build_vocabulary(blocks: DataFrame) -> tuple[DataFrame, Layout]:
 def id_blocks(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataFrame:
     """Replace stored blocks by ones that hold ``word_ids`` instead of words."""
 
-    def find(known: pa.Table, requests: pa.Table) -> pa.Table:
+    def search(known: pa.Table, requests: pa.Table) -> pa.Table:
         requests = with_word_lists(requests)
         rows = pc.index_in(entries(requests, "words"), known["word"].combine_chunks())
         ids = known["id"].combine_chunks().take(rows).fill_null(layout.unknown_id)
@@ -118,7 +118,7 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataF
     ids = f"array<{layout.id_type}>"
     requests = word_requests(blocks, layout.n_shards)
     known = vocabulary.select("word", "id", "shard")
-    replies = _serve(known, requests, _lanes(blocks, layout), find, f"ids {ids}")
+    replies = _serve(known, requests, _lanes(blocks, layout), search, f"ids {ids}")
     positions = blocks.withColumn("shards", word_shards(layout.n_shards)).drop("words")
     schema = f"{POSITIONS_SCHEMA}, word_ids {ids}"
     stored = store_large_rows(join_replies(positions, replies, put_back, schema), "block")
@@ -157,6 +157,7 @@ def store_sharded(rows: DataFrame, keys: list[str], layout: Layout) -> DataFrame
     """Store rows about n-grams so that :func:`look_up` can read them."""
 
     def gather(own: pa.Table) -> pa.Table:
+        own = own.sort_by([(key, "ascending") for key in keys])
         return _shard_row(own, {name: own[name].to_numpy() for name in own.column_names[1:]})
 
     shard = F.arrow_udf(lambda *words: pa.array(layout.shards([*map(np.asarray, words)])), "int")
@@ -180,18 +181,17 @@ def look_up(
         distinct, _ = _distinct_ngrams(block, back)
         return block.scatter(layout.shards(distinct), **dict(zip(keys, distinct, strict=True)))
 
-    def find(known: pa.Table, requests: pa.Table) -> pa.Table:
-        # Known n-grams come first and are distinct, so their codes are their places in the shard.
+    def search(known: pa.Table, requests: pa.Table) -> pa.Table:
         both = [np.concatenate([entries(known, key), entries(requests, key)]) for key in keys]
-        n_known = len(entries(known, keys[0]))
-        rows = np.minimum(_row_codes(both)[n_known:], n_known)
-        found = {name: np.append(entries(known, name), 0)[rows] for name in values}
+        stored, asked = np.split(_sort_keys(both), [len(entries(known, keys[0]))])
+        is_known, rows = find(asked, np.append(-1, stored))
+        found = {name: np.append(0, entries(known, name))[rows * is_known] for name in values}
         return reply(requests, keys[0], **found)
 
     table = table.select("shard", *keys, *values)
     requests = map_blocks(blocks, ask, f"block long, {_keys_schema(keys, layout)}")
     schema = table.select(values).schema.toDDL()
-    replies = _serve(table, requests, _lanes(blocks, layout), find, schema)
+    replies = _serve(table, requests, _lanes(blocks, layout), search, schema)
     return replies.withColumn("keys", F.lit(",".join(keys)))
 
 
@@ -219,8 +219,10 @@ def _lanes(blocks: DataFrame, layout: Layout) -> int:
     return max(round(blocks.count() / layout.n_shards), 1)
 
 
-def _serve(table: DataFrame, requests: DataFrame, lanes: int, find, answer: str) -> DataFrame:
-    """Apply ``find`` to each shard of a table and the requests for it.
+def _serve(
+    table: DataFrame, requests: DataFrame, lanes: int, search: Callable, answer: str
+) -> DataFrame:
+    """Apply ``search`` to each shard of a table and the requests for it.
 
     A small model may score a far larger corpus. Its shards are then copied to several ``lanes``.
     """
@@ -230,7 +232,7 @@ def _serve(table: DataFrame, requests: DataFrame, lanes: int, find, answer: str)
         requests = requests.withColumn("lane", F.pmod(F.hash("block"), lanes))
         keys.append("lane")
     together = table.groupBy(keys).cogroup(requests.groupBy(keys))
-    return together.applyInArrow(find, f"block long, shard int, {answer}")
+    return together.applyInArrow(search, f"block long, shard int, {answer}")
 
 
 def _in_training(block: Block) -> np.ndarray:
@@ -240,12 +242,13 @@ def _in_training(block: Block) -> np.ndarray:
 
 def _distinct_ngrams(block: Block, back: range) -> tuple[list[np.ndarray], np.ndarray]:
     """A block's distinct tuples of the words ``back`` from a token, and each token's tuple."""
-    codes, lengths = block.codes(), block.values("lengths").to_numpy()
-    word_ids = np.pad(block.values("word_ids").to_numpy(), (0, 1), constant_values=_START)
+    with_start = np.pad(block.values("word_ids").to_numpy(), (0, 1), constant_values=_START)
+    (word_ids,), ranks = _distinct_rows([with_start])
+    codes, lengths = ranks[block.codes()], block.values("lengths").to_numpy()
     columns = []
     for distance in back:
         earlier = np.roll(codes, distance)
-        earlier[ranges(np.minimum(lengths, distance), offsets_of(lengths)[:-1])] = len(word_ids) - 1
+        earlier[ranges(np.minimum(lengths, distance), offsets_of(lengths)[:-1])] = ranks[-1]
         columns.append(earlier)
     if len(columns) == 1:
         return [word_ids], columns[0]
@@ -254,21 +257,27 @@ def _distinct_ngrams(block: Block, back: range) -> tuple[list[np.ndarray], np.nd
 
 
 def _distinct_rows(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    codes = _row_codes(columns)
-    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=np.int32(-1)))
+    """The distinct rows in ascending order, and each row's place among them."""
+    keys = _sort_keys(columns)
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits < 64:
+        # Sorting keys that carry their positions is several times as fast as ``argsort``.
+        packed = np.sort(keys << bits | np.arange(len(keys)))
+        order, keys = packed & ((1 << bits) - 1), packed >> bits
+    else:
+        keys = keys[order := np.argsort(keys)]
+    is_first, codes = np.diff(keys, prepend=-1) > 0, np.empty(len(keys), np.int32)
+    codes[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    firsts = order[is_first]
     return [column[firsts] for column in columns], codes
 
 
-def _row_codes(columns: list[np.ndarray]) -> np.ndarray:
-    """Number the distinct rows of non-negative integer columns as they first appear."""
-
-    def numbered(values: np.ndarray) -> np.ndarray:
-        return pa.array(values).dictionary_encode().indices.to_numpy()
-
-    keys = columns[0]
+def _sort_keys(columns: list[np.ndarray]) -> np.ndarray:
+    """Integers that compare as the rows of these non-negative columns do."""
+    keys = columns[0].astype(np.int64)
     for column in columns[1:]:
         base = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * base >= 2**63:
-            keys = numbered(keys)
-        keys = keys * np.int64(base) + column
-    return numbered(keys)
+            keys = np.unique_inverse(keys).inverse_indices
+        keys = keys * base + column
+    return keys

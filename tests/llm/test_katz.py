@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import log10
 
+import numpy as np
 import pytest
 
 from halfstar.llm import jobs
 from halfstar.llm.katz import fit_katz, good_turing_discounts
+from halfstar.llm.ngrams import _distinct_rows
 from tests.helpers import assert_same_rows, query, tuples
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
@@ -96,6 +98,15 @@ def test_the_job_learns_only_from_its_training_folds(spark, small):
     assert sum(row[-1] - row[-2] for row in expected if row[1]) > 0
 
 
+@pytest.mark.parametrize("largest", [9, 2**20, 2**40])
+def test_distinct_rows_are_exact_for_any_width_of_ids(largest):
+    draw = np.random.default_rng(0)
+    rows = draw.choice(draw.integers(largest, size=6), size=(500, 3))
+    distinct, codes = _distinct_rows(list(rows.T))
+    assert np.array_equal(np.column_stack(distinct), np.unique(rows, axis=0))
+    assert np.array_equal(np.column_stack(distinct)[codes], rows)
+
+
 def test_empty_tables(spark):
     model = fit_katz(documents(spark, []))
     assert tuples(model.score(documents(spark, []))) == []
