@@ -35,7 +35,7 @@ _NOT_UTF8 = b"\xff"
 _LARGE_ROWS = {
     "compression": "zstd",
     "parquet.enable.dictionary": False,
-    "parquet.block.size": 1 << 20,
+    "parquet.block.size": 6 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
 }

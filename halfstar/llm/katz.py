@@ -70,14 +70,6 @@ class Unigrams:
     counts: np.ndarray
     discounts: np.ndarray
 
-    @classmethod
-    def of(cls, vocabulary: DataFrame, largest_discounted: int) -> Unigrams:
-        """Summarize a vocabulary."""
-        steps = aggregate(vocabulary, ["count"], "bigint(max(id)) AS id").toArrow().sort_by("id")
-        last_ids, counts = steps["id"].to_numpy(), steps["count"].to_numpy()
-        frequencies = dict(zip(counts, np.diff(last_ids, prepend=0), strict=True))
-        return cls(last_ids, counts, good_turing_discounts(frequencies, largest_discounted))
-
     @property
     def n_words(self) -> int:
         """The number of distinct training tokens."""
@@ -182,7 +174,7 @@ def _fit(
     with freeing_shuffles(docs.sparkSession):
         words = token_blocks(docs, block_bytes, trains)
         vocabulary, layout = build_vocabulary(words)
-        unigrams = Unigrams.of(vocabulary, largest_discounted)
+        unigrams = _unigrams(vocabulary, largest_discounted)
         blocks = id_blocks(words, vocabulary, layout)
         levels: dict[int, Level] = {}
         for n in range(2, order + 1):
@@ -199,6 +191,13 @@ def _fit(
     return KatzModel(vocabulary, unigrams, levels, layout), blocks
 
 
+def _unigrams(vocabulary: DataFrame, largest_discounted: int) -> Unigrams:
+    steps = aggregate(vocabulary, ["count"], "bigint(max(id)) AS id").toArrow().sort_by("id")
+    last_ids, counts = steps["id"].to_numpy(), steps["count"].to_numpy()
+    frequencies = dict(zip(counts, np.diff(last_ids, prepend=0), strict=True))
+    return Unigrams(last_ids, counts, good_turing_discounts(frequencies, largest_discounted))
+
+
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts * discounts[np.minimum(counts, len(discounts) - 1)]
 
