@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import as_lists
+from halfstar.llm.arrays import as_lists, runs
 from halfstar.llm.bag_minhash import PARITY_BITS, Bags, band_hashes
 from halfstar.llm.blocks import entries
 from halfstar.llm.frames import freeing_shuffles, key_table, map_slices, matching, whole_text
-from halfstar.llm.shingles import SHINGLE_WORDS
+from halfstar.llm.shingles import HASH_BITS, SHINGLE_WORDS
 from halfstar.llm.tiles import TILE_ROWS, compare_in_tiles
 from halfstar.operators.components import label_nodes, lowest_reachable
 from halfstar.operators.lookup import lookup_for, store_lookup
@@ -35,6 +35,7 @@ _SKETCH_SCHEMA = (
     "node long, high long, low long, total long, buckets array<long>, parity array<long>"
 )
 _ROUNDING = 1e-9
+_SHINGLES_PER_SHARD = 250_000
 
 
 @dataclass(frozen=True)
@@ -238,23 +239,32 @@ def _loners(crowd: DataFrame, rule: Resemblance) -> DataFrame:
     Documents that merely share a long passage fill buckets together, and this removes them in
     linear time.
     """
+    n_shards = crowd.selectExpr("nvl(sum(total), 0)").first()[0] // _SHINGLES_PER_SHARD + 1
 
-    def shares(batch: pa.RecordBatch) -> dict:
+    def deal(batch: pa.RecordBatch) -> dict:
+        """A slice's distinct shingles in one row per shard; a repeated one has no ``share``."""
         bags = Bags.of(batch["text"], rule.shingle_words)
-        owners = bags.owners
+        shingles, first, _, holders = np.unique_all(bags.shingles.view(np.int64))
+        owners = bags.owners[first]
+        shards, sizes = runs(shingles // ((1 << HASH_BITS) // n_shards + 1))
         return {
-            "node": batch["node"].take(owners),
-            "shingle": bags.shingles.view(np.int64),
-            "share": bags.weights / bags.totals[owners],
+            "shard": shards,
+            "shingle": as_lists(shingles, sizes),
+            "node": as_lists(batch["node"].take(owners), sizes),
+            "share": as_lists(bags.weights[first] / bags.totals[owners] * (holders == 1), sizes),
         }
 
-    spread = crowd.select("node", "text").repartition("node")
-    shingles = map_slices(spread, shares, "node long, shingle long, share double")
-    holders = aggregate(
-        shingles, ["shingle"], "count(*) AS n", "min(node) AS node", "min(share) AS share"
-    )
+    def own_shares(shard: pa.Table) -> pa.Table:
+        shingles, nodes, shares = (entries(shard, name) for name in ("shingle", "node", "share"))
+        _, first, _, holders = np.unique_all(shingles)
+        nodes, owners = np.unique_inverse(nodes.take(first))
+        own = np.bincount(owners, shares.to_numpy()[first] * (holders == 1))
+        return pa.table({"node": nodes, "share": -own})
+
+    schema = "shard long, shingle array<long>, node array<long>, share array<double>"
+    shards = map_slices(crowd.select("node", "text"), deal, schema).groupBy("shard")
     # Each text of a node adds 1, and each shingle that only it has takes its share away again.
-    terms = holders.where("n = 1").selectExpr("node", "-share AS share")
+    terms = shards.applyInArrow(own_shares, "node long, share double")
     terms = terms.union(crowd.selectExpr("node", "1.0D"))
     common = aggregate(terms, ["node"], "sum(share) AS share")
     return common.where(F.col("share") < rule.threshold - _ROUNDING).select("node")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from halfstar.llm import near_duplicates
 from halfstar.llm.bag_minhash import Bags
 from halfstar.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
 from tests.helpers import assert_same_rows, tuples
@@ -76,6 +77,16 @@ def test_classes_equal_brute_force_among_crowds_and_chains(spark, without_broadc
     assert_same_rows(classes, [(id_, low, id_ == low, 1) for id_, low in expected.items()])
 
 
+def test_only_texts_that_are_a_fifth_their_own_leave_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_SHARD", 500)
+    # The passage has 80 shingles, and text number n has n more that no other has.
+    texts = [" ".join([prose(1, 84), *(f"own{n}x{m}" for m in range(n))]) for n in range(40)]
+    docs = documents(spark, enumerate(texts))
+    crowd = docs.selectExpr("doc_id AS node", "text", "80 + doc_id AS total")
+    loners = near_duplicates._loners(crowd.repartition(15), Resemblance())
+    assert_same_rows(loners, [(n,) for n in range(21, 40)])
+
+
 def test_dropping_keeps_one_row_of_each_class_of_odd_rows(spark):
     long_copy = edited(prose(0, 500_000), 1, 99)
     rows = [*odd_rows(), (None, "no id"), (101, "SAME  id"), (102, long_copy)]
