@@ -13,6 +13,7 @@ from halfstar.llm.arrays import bounded_slices, ranges
 NONE = -1
 
 _VALUES_AT_ONCE = 1 << 21
+_CACHED_VALUES = 1 << 15
 # Searching is done in single precision, so it also reports what falls just short of the range.
 _MARGIN = 1e-4
 
@@ -134,10 +135,12 @@ def _walk(
         query, new = active[row], reached[row, column]
         seen[query, new] = True
         scores = np.full(reached.shape, -np.inf, np.float32)
-        scores[row, column] = np.einsum("ij,ij->i", queries.take(query, 0), vectors.take(new, 0))
+        scores[row, column] = _cosines(queries, query, vectors, new)
         pool = np.hstack([found[active], np.where(scores > -np.inf, reached, NONE)])
         scores = np.hstack([cosines[active], scores])
-        best = np.argsort(-scores, axis=1)[:, :beam]
+        # Positive floats order as their bits do, and integers sort far faster than ``argsort``.
+        ranked = (2 - scores).view(np.int32).astype(np.int64) << 32 | np.arange(scores.shape[1])
+        best = np.sort(ranked, axis=1)[:, :beam] & 0xFFFFFFFF
         found[active] = pool = np.take_along_axis(pool, best, 1)
         cosines[active] = np.take_along_axis(scores, best, 1)
 
@@ -152,6 +155,15 @@ def _walk(
     return found, cosines
 
 
+def _cosines(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``left[i] . right[j]``, gathering so few rows at a time that they stay in the CPU's cache."""
+    cosines, step = np.empty(len(i), np.float32), _CACHED_VALUES // left.shape[1] + 1
+    for at in range(0, len(i), step):
+        part = slice(at, at + step)
+        np.vecdot(left.take(i[part], 0), right.take(j[part], 0), out=cosines[part])
+    return cosines
+
+
 def _distinct_in_rows(ids: np.ndarray) -> np.ndarray:
     ids = np.sort(ids, axis=1)
     ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = NONE
