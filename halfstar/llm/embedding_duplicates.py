@@ -2,8 +2,9 @@
 
 1. Equal vectors collapse into one node, and the nodes are dealt to overlapping cluster shards.
 2. Each shard builds a pruned graph, and a node's adjacency lists from all its shards are united.
-3. From each shard's medoid, a range-expanding greedy search follows the united edges among the
-   shard's nodes. Its finds are verified in double precision and give the components.
+3. From each shard's medoid, a greedy search follows the united edges among the shard's nodes, and
+   expands to the whole shard for a node with many partners. Its finds are verified in double
+   precision and give the components.
 4. The links inside each component are counted exactly, without being listed.
 5. Recall is audited against brute force. If it falls short, the search is repeated more widely.
 """

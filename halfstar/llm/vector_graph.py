@@ -97,20 +97,21 @@ def range_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of vectors that may reach ``threshold``, found from the medoid.
 
-    A beam that is mostly in range has probably not seen the range's end, so it is doubled and the
-    walk goes on. Of the vectors that find each other, the first does that for all of them.
+    A beam that is mostly in range has probably not seen the range's end, so its vector is compared
+    with the whole shard. A wider walk would not do: in a clump of near copies, pruning leaves
+    hardly an edge that leads out, and the links to a neighbouring clump would be lost.
     """
     queries = np.arange(len(vectors), dtype=np.int32)
-    found = np.column_stack([np.full_like(queries, medoid(vectors)), queries])
-    sources, targets = [], []
-    while len(queries):
-        found, cosines = greedy_search(vectors, graph, queries, found, beam)
-        in_range = cosines >= threshold - _MARGIN
-        sources.append(np.repeat(queries, in_range.sum(axis=1)))
-        targets.append(found[in_range])
-        is_first = ~(in_range & (found < queries[:, None])).any(axis=1)
-        widen = is_first & (2 * in_range.sum(axis=1) > beam)
-        queries, found, beam = queries[widen], found[widen], 2 * beam
+    starts = np.column_stack([np.full_like(queries, medoid(vectors)), queries])
+    found, cosines = greedy_search(vectors, graph, queries, starts, beam)
+    in_range = (cosines >= threshold - _MARGIN) & (found != queries[:, None])
+    crowded = queries[2 * in_range.sum(axis=1) >= beam]
+    in_range[crowded] = False
+    sources, targets = [np.repeat(queries, in_range.sum(axis=1))], [found[in_range]]
+    for part in bounded_slices(np.full(len(crowded), len(vectors)), _VALUES_AT_ONCE):
+        row, partner = np.nonzero(vectors[crowded[part]] @ vectors.T >= threshold - _MARGIN)
+        sources.append(crowded[part][row])
+        targets.append(queries[partner])
     return np.concatenate(sources), np.concatenate(targets)
 
 

@@ -29,6 +29,15 @@ def planted(seed, n_random, dimensions=32):
     return np.vstack([base, partners, clump, base[[0] * 20], clump[:5] * 4]).astype(np.float32)
 
 
+def touching_groups(seed, size):
+    """Two groups of near copies that only one member of each links, among random vectors."""
+    draw = np.random.default_rng(seed)
+    angles = np.radians(np.repeat([0, 6, 26, 32], [size - 1, 1, 1, size - 1]))
+    groups = 0.05 * unit(draw.normal(size=(2 * size, 64)))
+    groups[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    return draw.permutation(np.vstack([groups, draw.normal(size=(600, 64))])).astype(np.float32)
+
+
 def test_pruning_drops_what_lies_behind_a_neighbour():
     angles = np.radians([0, 10, 20, -30])
     circle = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
@@ -67,6 +76,22 @@ def test_links_and_components_equal_brute_force(spark, without_broadcasts):
     assert_same_rows(found, list(zip(*(column.tolist() for column in expected), strict=True)))
 
 
+def test_touching_groups_of_near_copies_are_one_component(spark):
+    rows, expected = [], []
+    for label, size in enumerate([30, 100, 700]):
+        vectors = touching_groups(label, size)
+        linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.93
+        ids = components = len(rows) + np.arange(len(vectors))
+        for _ in range(4):
+            components = np.where(linked, components, ids.max()).min(axis=1)
+        assert np.bincount(components).max() == 2 * size
+        rows += zip(ids.tolist(), vectors.tolist(), [label] * len(ids), strict=True)
+        columns = ids, linked.sum(axis=1) - 1, components, ids == components
+        expected += zip(*(column.tolist() for column in columns), strict=True)
+    found = embedding_components(embeddings(spark, rows), GraphSearch(attempts=1))
+    assert_same_rows(found.drop("audited_recall"), expected)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
