@@ -6,13 +6,13 @@
    expands to the whole shard for a node with many partners. Its finds are verified in double
    precision and give the components.
 4. The links inside each component are counted exactly, without being listed.
-5. Recall is audited against brute force. If it falls short, the search is repeated more widely.
+5. A sample is audited against brute force. If it shows a split, the search is repeated more widely.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,17 @@ from halfstar.operators.relational import aggregate, union_all
 from halfstar.sources.scratch import keeps_only_result, materialize
 
 _VALUES_AT_ONCE = 1 << 20
+_QUERIES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
 class GraphSearch:
     """When two vectors are linked, and how hard links are looked for.
 
-    The audit compares ``audit_queries`` vectors, chosen by hash, with all vectors. Recall is the
-    mean share of a query's true links that were found. Each of up to ``attempts`` searches adds one
-    to the ``overlap`` and doubles the ``beam``.
+    The audit compares about ``audit_share`` of the distinct vectors, or about ``audit_queries`` if
+    that is more, with all vectors. Recall is the share of the queries with links whose true
+    partners all got the query's component. Each of up to ``attempts`` searches adds one to the
+    ``overlap`` and doubles the ``beam``.
     """
 
     threshold: float = 0.93
@@ -54,6 +56,7 @@ class GraphSearch:
     min_recall: float = 0.95
     attempts: int = 3
     tile_rows: int = TILE_ROWS
+    audit_share: float = 0.01
 
 
 @keeps_only_result
@@ -63,6 +66,7 @@ def embedding_components(embeddings: DataFrame, search: GraphSearch = GraphSearc
     Two rows are linked if their ``label`` is equal and the cosine of their ``embedding``, in double
     precision, reaches the threshold. ``component_id`` is the lowest id that links lead to, and that
     vector is the one ``kept``. An error is raised if the audited recall stays below its minimum.
+    The recall is null if no audited vector is linked to a different one, as nothing was measured.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or
     has a null label. Vectors of different lengths are not compared. Rows that share an id are one
@@ -91,7 +95,7 @@ def embedding_components(embeddings: DataFrame, search: GraphSearch = GraphSearc
         F.col("links").alias("n_links"),
         F.col("component").alias("component_id"),
         F.expr("vec_id <=> component AS kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -112,16 +116,19 @@ def _one_per_id(embeddings: DataFrame) -> DataFrame:
     return aggregate(rows, ["vec_id"], "min(own) AS own").select("vec_id", "own.*")
 
 
-def _audited_links(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float]:
+def _audited_links(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float | None]:
     """``node, component, links`` for the nodes with links to other nodes, and the recall."""
-    truth, edges = materialize(_brute_force(nodes, search), "audit"), []
+    truth, edges = _true_links(nodes, search), []
     for attempt in range(search.attempts):
         edges.append(_search_edges(nodes, search, attempt))
         linked = _count_links(nodes.join(lowest_reachable(union_all(edges)), "node"), search)
+        # Links inside a component are counted exactly, so a missing one leads out of it.
         compared = truth.join(linked, "node", "left")
-        (recall,) = compared.selectExpr("nvl(avg(nvl(links, 0) / true_links), 1D)").first()
-        if recall >= search.min_recall:
+        (recall,) = compared.selectExpr("avg(int(nvl(links, 0) >= true_links))").first()
+        if recall is None or recall == 1:
             return linked, recall
+    if recall >= search.min_recall:
+        return linked, recall
     raise RuntimeError(f"audited recall is {recall:.3f}; raise shard_rows, overlap, degree or beam")
 
 
@@ -200,22 +207,33 @@ def _count_links(members: DataFrame, search: GraphSearch) -> DataFrame:
     return aggregate(compared.union(in_core), ["node", "component"], "sum(links) AS links")
 
 
-def _brute_force(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """``node, true_links`` for those of the audit's queries that have links to other nodes."""
-    nodes = nodes.select("node", "space", "vector", "n")
-    queries = nodes.orderBy(F.xxhash64("node")).limit(search.audit_queries).toArrow()
+@keeps_only_result
+def _true_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
+    """``node, true_links`` for those of the audit's queries that have links to other nodes.
+
+    The queries are chosen by hash, and the nodes are scanned once for each block of them.
+    """
+    nodes, n_nodes = nodes.select("node", "space", "vector", "n"), max(nodes.count(), 1)
+    wanted = min(max(search.audit_queries, ceil(search.audit_share * n_nodes), 1), n_nodes)
+    draw, counts = F.pmod(F.xxhash64("node"), n_nodes), []
+    for first in range(0, wanted, _QUERIES_AT_ONCE):
+        queries = nodes.where(draw.between(first, min(first + _QUERIES_AT_ONCE, wanted) - 1))
+        counts.append(materialize(_brute_force(nodes, queries.toArrow(), search), "audit"))
+    return union_all(counts)
+
 
+def _brute_force(nodes: DataFrame, queries: pa.Table, search: GraphSearch) -> DataFrame:
     def count(batches):
         for batch in batches:
             for space in np.intersect1d(batch["space"], queries["space"]):
                 asked, rows = (t.filter(pc.equal(t["space"], space)) for t in (queries, batch))
-                for first in range(0, len(rows), search.tile_rows):
-                    tile = rows.slice(first, search.tile_rows)
-                    linked = unit_rows(asked) @ unit_rows(tile).T >= search.threshold
-                    linked &= asked["node"].to_numpy()[:, None] != tile["node"].to_numpy()
+                ids, vectors = asked["node"].to_numpy(), unit_rows(asked)
+                for part in bounded_slices(np.full(len(rows), len(asked)), _VALUES_AT_ONCE):
+                    tile = rows[part]
+                    linked = vectors @ unit_rows(tile).T >= search.threshold
+                    linked &= ids[:, None] != tile["node"].to_numpy()
                     links = linked @ tile["n"].to_numpy()
-                    found = pa.record_batch({"node": asked["node"].to_numpy(), "links": links})
-                    yield found.filter(links > 0)
+                    yield pa.record_batch({"node": ids, "links": links}).filter(links > 0)
 
     counted = nodes.mapInArrow(count, "node long, links long")
     return aggregate(counted, ["node"], "sum(links) AS true_links")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from halfstar.llm import embedding_duplicates
 from halfstar.llm.embedding_duplicates import GraphSearch, embedding_components
 from halfstar.llm.vector_graph import NONE, build_graph, range_search, robust_prune
 from halfstar.llm.vector_shards import overlapping_shards
@@ -109,5 +110,32 @@ def test_a_search_that_fails_its_audit_is_refused(spark):
         embedding_components(embeddings(spark, rows), GraphSearch(degree=1, beam=1, attempts=1))
 
 
+def test_recall_is_null_if_no_audited_vector_has_a_link(spark):
+    found = embedding_components(embeddings(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)]))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert_same_rows(found, [(1, 0, 1, True, None), (2, 0, 2, True, None)])
+
+
+def test_the_audit_grows_with_the_table_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "_QUERIES_AT_ONCE", 64)
+    pairs = "id AS node", "id div 2 AS space", "array(1F, float(id % 2 / 9)) AS vector", "1L AS n"
+    nodes = spark.range(20_000).selectExpr(*pairs)
+    truth = tuples(embedding_duplicates._true_links(nodes, GraphSearch(audit_queries=10)))
+    assert 150 < len(truth) == len(dict(truth)) < 250 and set(dict(truth).values()) == {1}
+
+
+def test_one_lost_link_that_splits_a_component_is_searched_again(spark, monkeypatch):
+    angles = np.radians([*np.linspace(0, 1, 29), 6, 26, *np.linspace(31, 32, 29)])
+    rows = [(n, [float(np.cos(a)), float(np.sin(a))], 0) for n, a in enumerate(angles)]
+
+    def chain(nodes, search, attempt):
+        edges = [(n, n + 1) for n in range(59) if attempt or n != 29]
+        return small_table(spark, edges, "a long, b long")
+
+    monkeypatch.setattr(embedding_duplicates, "_search_edges", chain)
+    found = embedding_components(embeddings(spark, rows))
+    assert set(tuples(found.select("component_id", "audited_recall"))) == {(0, 1.0)}
+
+
 def test_no_vectors_give_no_rows(spark):
     assert tuples(embedding_components(embeddings(spark, []))) == []
