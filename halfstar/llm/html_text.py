@@ -22,8 +22,8 @@ from halfstar.llm.html_tree import (
 )
 
 CELL_SEPARATOR = " | "
-# Columns are padded to at most this width, and cells span at most this many rows or columns. Both
-# bound only the white space: a wider cell keeps all its text and pushes its row's others along.
+# Columns are padded to at most this width, and cells span at most this many columns. Neither drops
+# any text: a wider cell keeps all of it and pushes its row's others along.
 MAX_PADDING = 80
 MAX_SPAN = 50
 
@@ -153,10 +153,11 @@ class _Page:
 
         groups = parts([table], ROW_GROUPS)
         groups.sort(key=lambda group: ("thead", "tbody", "tfoot").index(group.tag))
-        rows = [parts([row], CELLS) for row in parts(groups, frozenset({"tr"}))]
+        sections = [parts([group], frozenset({"tr"})) for group in groups]
+        cells = [[parts([row], CELLS) for row in rows] for rows in sections]
         self.lay_out(outside)
         self.end_block(0)
-        for line in _aligned(_placed(rows)):
+        for line in _aligned([row for rows in cells for row in _placed(rows)]):
             self._write(line)
 
 
@@ -170,9 +171,8 @@ def _placed(rows: list[list[Element]]) -> list[list[tuple[range, list[str]]]]:
             while taken_until.get(column, 0) > number:
                 row.append((range(column, column + 1), []))
                 column += 1
-            across, down = (
-                min(max(_number(cell, name, 1), 1), MAX_SPAN) for name in ("colspan", "rowspan")
-            )
+            across = min(max(_number(cell, "colspan", 1), 1), MAX_SPAN)
+            down = max(_number(cell, "rowspan", 1), 1)
             columns = range(column, column + across)
             taken_until.update(dict.fromkeys(columns, number + down))
             row.append((columns, _lines(cell)))

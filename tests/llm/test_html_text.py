@@ -50,6 +50,14 @@ PAGES = {
         "<table><td rowspan=2>a<td colspan=2>wide one<td>z<tr><td>b<td>c<br>d<td>y</table>",
         "a | wide one | z\n  | b | c    | y\n  |   | d",
     ),
+    "long row span": (
+        "<table><tr><th>k<th>v<tr><td rowspan=120>a<td>b" + "<tr><td>b" * 119 + "<tr><td>c<td>d",
+        "k | v\na | b" + "\n  | b" * 119 + "\nc | d",
+    ),
+    "row span ends with its group": (
+        "<table><thead><tr><th rowspan=999999999>k<th>v<tbody><tr><td>a<td>b</table>",
+        "k | v\na | b",
+    ),
     "table order": ("<table>stray<tfoot><td>f<tbody><td>b<thead><td>h</table>", "stray\nh\nb\nf"),
     "nested table": ("<table><td>a<td><table><td>b<td>c</table><td>d</table>", "a | b | c | d"),
     "misnested": ("<b>a<p>b</b>c</p>d</i></div><td>e</p>f</body>g", "a\n\nbc\n\nde\n\nfg"),
