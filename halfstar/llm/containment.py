@@ -9,6 +9,9 @@ If a text holds a share ``t`` of an item's ``q`` shingles, anywhere, then under
 holds the item's minimum with probability ``t``, and that is also the minimum of its window with
 probability at least ``q / (q + w - 1)``. This bound gives each partition its number of one-row
 bands. Every candidate is verified against the whole text.
+
+An item with fewer words than a shingle is a single shingle of its own width, and texts are shingled
+once for each width that occurs.
 """
 
 from __future__ import annotations
@@ -70,13 +73,12 @@ class _Partition:
 
 @dataclass(frozen=True)
 class ContainmentIndex:
-    """The distinct shingles of some items, and their signatures by size."""
+    """The distinct shingles of some items, and their signatures by shingle width and size."""
 
     shingles: np.ndarray
     offsets: np.ndarray
-    partitions: list[_Partition]
+    partitions: dict[int, list[_Partition]]
     threshold: float
-    width: int
 
     @classmethod
     def of(
@@ -84,29 +86,47 @@ class ContainmentIndex:
     ) -> ContainmentIndex:
         """Index texts so that one contained at ``threshold`` is missed at most at ``miss_rate``."""
         shingles, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        widths = np.zeros(len(items), np.int64)
         for part in text_slices(items):
             words, n_words = word_hashes(items[part], keep_punctuation=False)
             hashes, totals = shingle_hashes(words, n_words, width)
+            widths[part] = np.minimum(n_words, width)
+            for short in np.intersect1d(n_words, np.arange(1, width)).tolist():
+                own = n_words == short
+                whole, _ = shingle_hashes(words[np.repeat(own, n_words)], n_words[own], short)
+                hashes[np.repeat(own, totals)] = whole
             keys = tagged(owners_of(totals), hashes)[np.repeat(n_words > 0, totals)]
             keys, _ = runs(np.sort(keys))
             shingles.append(keys & HASH_MASK)
             sizes.append(np.bincount((keys >> HASH_BITS).astype(np.int64), minlength=len(totals)))
         shingles, sizes = np.concatenate(shingles), np.concatenate(sizes)
 
-        windows, partitions = (1 << np.frexp(sizes)[1]) >> 1, []
-        for window in np.unique(windows[sizes > 0]).tolist():
+        windows, partitions = (1 << np.frexp(sizes)[1]) >> 1, {}
+        kinds = np.unique(np.column_stack([widths, windows])[sizes > 0], axis=0)
+        for own_width, window in kinds.tolist():
             per_band = min(threshold * window / (2 * window - 1), 1 - miss_rate)
             bands = ceil(log(miss_rate) / log(1 - per_band))
-            own = windows == window
+            own = (widths == own_width) & (windows == window)
             members = np.flatnonzero(own), shingles[np.repeat(own, sizes)], sizes[own]
-            partitions.append(_Partition.of(window, bands, *members))
-        return cls(shingles, offsets_of(sizes), partitions, threshold, width)
+            partitions.setdefault(own_width, []).append(_Partition.of(window, bands, *members))
+        return cls(shingles, offsets_of(sizes), partitions, threshold)
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, item and exact containment of each match in a slice, ordered by text."""
-        shingles, sizes = shingle_hashes(*word_hashes(texts, keep_punctuation=False), self.width)
-        hits = [(own, *own.collisions(shingles, sizes, self.threshold)) for own in self.partitions]
-        suspect = np.zeros(len(texts), bool)
+        words, n_words = word_hashes(texts, keep_punctuation=False)
+        found = [(np.empty(0, np.int64), np.empty(0))]
+        for width, partitions in self.partitions.items():
+            found.append(self._matches(partitions, *shingle_hashes(words, n_words, width)))
+        pairs, containment = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(pairs)
+        return *np.divmod(pairs[order], len(self.offsets)), containment[order]
+
+    def _matches(
+        self, partitions: list[_Partition], shingles: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Numbered pairs of a text and an item of one width that it holds, and the containment."""
+        hits = [(own, *own.collisions(shingles, sizes, self.threshold)) for own in partitions]
+        suspect = np.zeros(len(sizes), bool)
         for _, text, _ in hits:
             suspect[text] = True
         held = np.sort(tagged(owners_of(sizes * suspect), shingles[np.repeat(suspect, sizes)]))
@@ -119,7 +139,7 @@ class ContainmentIndex:
                 pairs = np.unique(np.repeat(text[part], n_items[part]) * len(self.offsets) + items)
                 matches.append(pairs[self._containment(pairs, held) >= self.threshold])
         pairs = np.unique(np.concatenate(matches))
-        return *np.divmod(pairs, len(self.offsets)), self._containment(pairs, held)
+        return pairs, self._containment(pairs, held)
 
     def _containment(self, pairs: np.ndarray, held: np.ndarray) -> np.ndarray:
         """For numbered pairs of a text and an item, the share of the item that the text holds."""

@@ -43,10 +43,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
     """``doc_id, text_hash, item_id, containment`` for every row and every item that it holds.
 
     Texts of any length are searched whole. A null, empty or wordless text holds nothing, and such
-    an item is never found. An item shorter than a shingle is too weak as evidence, so it matches
-    only a text of just the same words. Repeated items count once, repeated documents each give
-    their rows, and null ids are reported as null. An empty table gives no rows. Other columns are
-    ignored.
+    an item is never found. An item shorter than a shingle is found wherever all its words stand in
+    a row, so an item of one common word matches many texts. Repeated items count once, repeated
+    documents each give their rows, and null ids are reported as null. An empty table gives no rows.
+    Other columns are ignored.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text()

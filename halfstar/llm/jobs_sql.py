@@ -24,10 +24,17 @@ WITH texts AS (
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
     FROM shingles WHERE is_item
+), phrases AS (
+    SELECT is_item, id, len(w) AS n_words, ' ' || array_to_string(w, ' ') || ' ' AS phrase
+    FROM words
 ), leaks AS (
     SELECT id AS doc_id, item_id, count(*) / size AS containment
     FROM shingles JOIN items USING (shingle) WHERE NOT is_item
     GROUP BY id, item_id, size HAVING containment >= 0.8
+    UNION
+    SELECT doc.id, item.id, 1
+    FROM phrases doc JOIN phrases item ON contains(doc.phrase, item.phrase)
+    WHERE NOT doc.is_item AND item.is_item AND item.n_words BETWEEN 1 AND 4
 )
 SELECT doc_id, count(item_id) > 0 AS contaminated,
        coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), []) AS item_ids,

@@ -3,6 +3,7 @@
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from halfstar.llm import jobs, jobs_sql
 from halfstar.llm.containment import ContainmentIndex
@@ -45,6 +46,13 @@ def test_search_equals_brute_force_for_items_of_every_size():
     assert list(zip(*found, strict=True)) == [row for row in shares if row[2] >= 0.8]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_texts():
+    items = ["a", "b c", "d e f", "g h i j", "k l m n o", "?!", "c b"]
+    texts = ["x A, b c; d e f g h i j k l m n o x", "ax b x c d e", "f g h i", "j", "", "c b"]
+    found = ContainmentIndex.of(pa.array(items), 0.8, 5, 1e-6).search(pa.array(texts))
+    assert list(zip(*found, strict=True)) == [*((0, item, 1.0) for item in range(5)), (5, 6, 1.0)]
+
+
 def test_odd_rows_and_several_blocks_of_items(spark):
     # A made-up test question.
     question = "Which river flows through the old town of Zuvreol, and why?"
@@ -53,13 +61,14 @@ def test_odd_rows_and_several_blocks_of_items(spark):
         (200, f"{prose(5, 300_000)} “WHICH river flows\nthrough the old town—of Zuvreol and why”"),
         (100, f"{question} {prose(9, 20)}"),
         (None, question),
+        (201, "one more river flows through"),
     ]
-    clean = [row for row in odd_rows() if row[1] != "one"] + [(201, "one more river flows through")]
+    clean = [row for row in odd_rows() if row[1] != "one"] + [(202, "no more river flows through")]
     docs = with_clashes(documents(spark, [*clean, *leaks, (4, "One.")]))
     items = with_clashes(benchmark(spark, items))
     assert_same_rows(
         find_leaks(docs, items, Containment(block_bytes=100)).select("doc_id", "item_id"),
-        [(200, 1), (100, 1), (100, None), (None, 1), (4, 4)],
+        [(200, 1), (100, 1), (100, None), (None, 1), (201, 4), (4, 4)],
     )
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
@@ -77,3 +86,13 @@ def test_the_job_matches_its_sql(spark, small):
     expected = query(small, jobs_sql.CONTAINED_BENCHMARK_ITEMS)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(jobs.benchmark_contamination(spark, small), expected)
+
+
+def test_the_job_matches_its_sql_for_short_items(spark, tmp_path):
+    docs = {"doc_id": [1, 2, 3, 4], "text": ["v w A, b x y z", "a bx", "b a", None]}
+    items = {"item_id": [1, 2, 3], "text": ["a b", "z", "?!"]}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    pq.write_table(pa.table(items), tmp_path / "benchmark.parquet")
+    expected = query(str(tmp_path), jobs_sql.CONTAINED_BENCHMARK_ITEMS)
+    assert sorted(expected["item_ids"].to_pylist()) == [[], [], [], [1, 2]]
+    assert_same_rows(jobs.benchmark_contamination(spark, str(tmp_path)), expected)
