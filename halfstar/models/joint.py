@@ -20,8 +20,8 @@ from halfstar.models.effects import (
     total_by_movie,
 )
 from halfstar.models.solver import Convergence, conjugate_gradient
-from halfstar.operators.lookup import Lookup, broadcast_if_small
-from halfstar.operators.relational import PAIR, aggregate, join_null_safe, rated, union_all
+from halfstar.operators.lookup import Lookup, broadcast_if_small, join_null_safe
+from halfstar.operators.relational import PAIR, aggregate, rated, union_all
 from halfstar.sources.scratch import materialize, materialize_measured
 
 

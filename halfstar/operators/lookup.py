@@ -7,10 +7,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import sql_in
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize_measured
 
@@ -23,11 +22,15 @@ _SAMPLED_PER_HOT_KEY = 200
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per integer ``key``, and the keys known to be hot among the ratings."""
+    """A table with one row per ``key``, and the keys known to be hot among the rows it will meet.
+
+    If it is ``null_safe``, null is a key like any other.
+    """
 
     table: DataFrame
     key: str
-    hot_keys: tuple[int, ...] = ()
+    hot_keys: tuple = ()
+    null_safe: bool = False
 
     def select(self, *columns: str) -> Lookup:
         """The same keys with other columns, given as SQL expressions."""
@@ -46,10 +49,11 @@ class Lookup:
         when a task is retried. Milder skew is left to adaptive execution.
         """
         if not self.hot_keys or fits_broadcast(self.table):
-            return rows.join(self.table, self.key, how)
-        every_lane = F.expr(f"explode(sequence(0, {self._lanes_of_key()} - 1))")
+            return self._join(rows, self.table, [self.key], how)
+        every_lane = F.explode(F.sequence(F.lit(0), self._lanes_of_key() - 1))
         copies = self.table.withColumn(self._lane, every_lane)
-        return self._in_lanes(rows).join(copies, [self.key, self._lane], how).drop(self._lane)
+        joined = self._join(self._in_lanes(rows), copies, [self.key, self._lane], how)
+        return joined.drop(self._lane)
 
     def lay_out(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together, except that a hot key's are divided among its lanes.
@@ -74,14 +78,25 @@ class Lookup:
     def _lane(self) -> str:
         return f"_lane_of_{self.key}"
 
-    def _lanes_of_key(self) -> str:
-        lanes = 4 * shuffle_partitions(self.table.sparkSession)
-        return f"if({sql_in(self.key, self.hot_keys)}, {lanes}, 1)"
+    def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+        return (join_null_safe if self.null_safe else DataFrame.join)(rows, table, keys, how)
+
+    def _lanes_of_key(self) -> Column:
+        key, lanes = F.col(self.key), 4 * shuffle_partitions(self.table.sparkSession)
+        is_hot = key.isin(*self.hot_keys) | (key.isNull() & F.lit(None in self.hot_keys))
+        return F.when(is_hot, lanes).otherwise(1)
 
     def _in_lanes(self, rows: DataFrame) -> DataFrame:
         if not self.hot_keys or self._lane in rows.columns:
             return rows
-        return rows.withColumn(self._lane, F.expr(f"spark_partition_id() % {self._lanes_of_key()}"))
+        return rows.withColumn(self._lane, F.spark_partition_id() % self._lanes_of_key())
+
+
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """An equi-join in which null matches null, keeping the key columns of ``rows``."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -107,26 +122,27 @@ def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def lookup_for(rows: DataFrame, table: DataFrame, key: str) -> Lookup:
+def lookup_for(rows: DataFrame, table: DataFrame, key: str, null_safe: bool = False) -> Lookup:
     """A table without row counts, prepared for joining to ``rows``.
 
     Hot keys are only looked for if the table is too large for Spark to broadcast.
     """
-    return Lookup(table, key) if fits_broadcast(table) else keys_of(rows, key).with_table(table)
+    if fits_broadcast(table):
+        return Lookup(table, key, (), null_safe)
+    return keys_of(rows, key, null_safe).with_table(table)
 
 
-def keys_of(rows: DataFrame, key: str) -> Lookup:
+def keys_of(rows: DataFrame, key: str, null_safe: bool = False) -> Lookup:
     """The keys of ``rows``. Hot keys only guide the partitioning, so a sample identifies them."""
-    keys = rows.select(key).dropna()
+    keys = rows.select(key) if null_safe else rows.select(key).dropna()
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = keys.sample(fraction, seed=0).groupBy(key).count()
     hot = counts.where(f"count > {fraction * HOT_KEY_ROWS}").orderBy(F.desc("count"))
-    return Lookup(keys.distinct(), key, tuple(row[key] for row in hot.take(MAX_HOT_KEYS)))
+    hot_keys = tuple(row[key] for row in hot.take(MAX_HOT_KEYS))
+    return Lookup(keys.distinct(), key, hot_keys, null_safe)
 
 
-def find_hot_keys(
-    totals: DataFrame, key: str, n_rows: int | None, largest: int | None
-) -> tuple[int, ...]:
+def find_hot_keys(totals: DataFrame, key: str, n_rows: int | None, largest: int | None) -> tuple:
     """The hot keys of a table whose column ``n`` divides ``n_rows`` rows among its keys.
 
     The table is only read if the ``largest`` value of ``n`` shows that there are any.
@@ -134,7 +150,8 @@ def find_hot_keys(
     threshold = max(HOT_KEY_ROWS, (n_rows or 0) // MAX_HOT_KEYS)
     if (largest or 0) <= threshold:
         return ()
-    return tuple(sorted(row[key] for row in totals.where(f"n > {threshold}").select(key).collect()))
+    hot = totals.where(f"n > {threshold}").select(key).orderBy(key).take(MAX_HOT_KEYS)
+    return tuple(row[key] for row in hot)
 
 
 def store_lookup(totals: DataFrame, key: str) -> Lookup:

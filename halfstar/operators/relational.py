@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import single_genres
-from halfstar.operators.lookup import estimated_bytes, fits_broadcast, lookup_for
+from halfstar.operators.lookup import estimated_bytes, fits_broadcast, join_null_safe, lookup_for
 from halfstar.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
@@ -83,13 +83,6 @@ def per_single_genre(rows: DataFrame) -> DataFrame:
     return rows.withColumn("genre", F.explode(single_genres()))
 
 
-def join_null_safe(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null, keeping the key columns of ``rows``."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
-    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def with_genre_columns(movies: DataFrame, per_combination: DataFrame) -> DataFrame:
     """Give each movie the numbers kept for its ``genres``, null included.
 

@@ -63,7 +63,11 @@ def new_output_folder(spark: SparkSession, output_dir: str | None, job: str, *ta
 
 
 def materialize(
-    rows: DataFrame, label: str, spark: SparkSession | None = None, files_by: str | None = None
+    rows: DataFrame,
+    label: str,
+    spark: SparkSession | None = None,
+    files_by: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, read by ``spark`` if that is given.
 
@@ -71,7 +75,8 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     folder = _new_folder(spark, label)
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path, partitionBy=files_by)
+    writer = rows.write.options(**_WRITE_OPTIONS)
+    writer.parquet(folder.path, partitionBy=files_by, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[stored] = folder
     return stored
