@@ -83,6 +83,30 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - offsets[0]
 
 
+def unpacked(packed: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in non-null binary values laid end to end, and how many each value holds."""
+    data, offsets = string_bytes(packed.cast(pa.binary()).view(pa.string()))
+    return data.view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+
+
+def as_packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Cut numbers into consecutive binary values that hold so many each."""
+    return as_strings(values, values.itemsize * offsets_of(lengths), pa.binary())
+
+
+def joined(pieces: pa.Array, lengths: np.ndarray) -> pa.BinaryArray:
+    """Concatenate consecutive runs of so many non-null strings or binary values, without a copy."""
+    data, offsets = string_bytes(pieces.view(pa.string()))
+    return as_strings(data, offsets[offsets_of(lengths)], pa.binary())
+
+
+def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each of several runs of integers laid end to end; 0 for an empty one."""
+    sums, filled = np.zeros(len(lengths), np.int64), lengths > 0
+    sums[filled] = np.add.reduceat(values, offsets_of(lengths)[:-1][filled], dtype=np.int64)
+    return sums
+
+
 def cut_before(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
     """Each text of :func:`string_bytes` as a list of chunks, cut before the marked bytes."""
     is_start = np.append(cuts, True)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.frames import whole_text
 from halfstar.llm.sharding import running_totals
-from halfstar.operators.lookup import keys_of
-from halfstar.operators.relational import aggregate, join_null_safe
+from halfstar.operators.lookup import join_null_safe, keys_of
+from halfstar.operators.relational import aggregate
 from halfstar.sources.scratch import materialize
 
 KINDS = ("create", "edit", "regenerate", "delta", "delete")

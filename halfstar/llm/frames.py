@@ -82,6 +82,22 @@ def text_function(
     return F.arrow_udf(apply, returns)
 
 
+def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *sources) -> Callable[[], T]:
+    """A function that gives a task ``build(*sources)``, which its worker keeps for later tasks.
+
+    The sources are broadcast, so their size must not depend on the data.
+    """
+    shared = spark.sparkContext.broadcast({"sources": sources})
+
+    def built():
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(*held["sources"])
+        return held["built"]
+
+    return built
+
+
 def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Store rows in the shared folder, and count them in the same pass."""
     stored, measured = materialize_measured(rows, label, n_rows="count(*)")

@@ -20,7 +20,7 @@ MARKER = "▁"
 
 # Appended to a serialized model, this protocol buffer overrides its normalizer (field 3): no
 # character map (2), no leading marker (3) and no removal of white space (4).
-_ALREADY_NORMALIZED = bytes([3 << 3 | 2, 6, 2 << 3 | 2, 0, 3 << 3, 0, 4 << 3, 0])
+ALREADY_NORMALIZED = bytes([3 << 3 | 2, 6, 2 << 3 | 2, 0, 3 << 3, 0, 4 << 3, 0])
 
 
 def encode(
@@ -95,7 +95,7 @@ def _encode(
         return _cut_at_markers(pa.array(normalized, pa.string()))
 
     def load_segmenter() -> Segmenter:
-        bare = SentencePieceProcessor(model_proto=model + _ALREADY_NORMALIZED)
+        bare = SentencePieceProcessor(model_proto=model + ALREADY_NORMALIZED)
         return lambda words: pa.array(bare.encode(words.to_pylist(), num_threads=1))
 
     blocks = word_blocks(docs, marked_words, block_bytes)

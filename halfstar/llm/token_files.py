@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import as_lists, as_strings, cut_before, offsets_of, string_bytes
+from halfstar.llm.arrays import as_lists, as_strings, offsets_of, string_bytes
 from halfstar.llm.blocks import word_blocks
 from halfstar.llm.chunk_table import BLOCK_BYTES, Segmenter, encode_blocks
+from halfstar.llm.chunks import cut_into_chunks, safe_cuts
 from halfstar.llm.frames import freeing_shuffles
 from halfstar.llm.sharding import running_totals
 from halfstar.operators.relational import aggregate
@@ -85,7 +86,7 @@ def write_tokens(
     No rows give an empty folder that can be read. Other columns are ignored.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_separable(json.loads(definition))
+    require_separable(json.loads(definition))
     if exists(spark, path):
         raise FileExistsError(f"{path} exists already")
     tokenizer = Tokenizer.from_str(definition)
@@ -94,7 +95,7 @@ def write_tokens(
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def load_segmenter() -> Segmenter:
-        return partial(_segment, shared.value, token_bytes)
+        return partial(segment_chunks, shared.value, token_bytes)
 
     layout = {
         "compression": "zstd",
@@ -110,7 +111,7 @@ def write_tokens(
     ordered = sourced.repartitionByRange("doc_id", "source").sortWithinPartitions("doc_id", "text")
     files = TokenFiles(spark, path)
     with scratch_scope(), freeing_shuffles(spark):
-        blocks = word_blocks(ordered, _cut_into_chunks, block_bytes)
+        blocks = word_blocks(ordered, cut_into_chunks, block_bytes)
         encoded = encode_blocks(blocks, load_segmenter, len(token_bytes), end=[end_id])
         writer = encoded.sortWithinPartitions("block", "offset").write.options(**layout)
         writer.partitionBy("block").orc(f"{path}/tokens")
@@ -131,7 +132,7 @@ def _index(documents: DataFrame) -> DataFrame:
     return summed.selectExpr("row.*", "size_before AS start")
 
 
-def _require_separable(definition: dict) -> None:
+def require_separable(definition: dict) -> None:
     """Refuse a tokenizer for which a chunk's ids could depend on the text around it."""
     splitter = definition["pre_tokenizer"] or {}
     is_plain = (
@@ -157,37 +158,16 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)], np.int32)
 
 
-def _segment(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
+def segment_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
     """The ids of each chunk.
 
     A call of the library costs as much as a word does. So chunks that meet at a safe cut are
     encoded as one text, and its ids are dealt out again by their bytes.
     """
     data, offsets = string_bytes(chunks)
-    apart = ~_safe_cuts(data)[offsets[:-1]]
+    apart = ~safe_cuts(data)[offsets[:-1]]
     apart[::_CHUNKS_PER_TEXT] = True
     texts = as_strings(data, offsets[np.append(apart, True)]).to_pylist()
     encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
     ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.int32)
     return as_lists(ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), offsets)))
-
-
-def _cut_into_chunks(texts: pa.Array) -> pa.ListArray:
-    data, offsets = string_bytes(texts)
-    return cut_before(data, offsets, _safe_cuts(data))
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark the bytes before which the byte-level split pattern always ends a match.
-
-    That is before ASCII white space that follows anything but white space, and before a stop that
-    follows an ASCII letter. White space beyond ASCII has two bytes starting with C2, or three
-    starting with E1, E2 or E3.
-    """
-    cuts = (data == ord(" ")) | (data == ord("\n"))
-    cuts[1:] &= data[:-1] > ord(" ")
-    cuts[2:] &= data[:-2] != 0xC2
-    cuts[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    lower, is_stop = data[:-1] | 0x20, (data[1:] == ord(".")) | (data[1:] == ord(","))
-    cuts[1:] |= is_stop & (lower >= ord("a")) & (lower <= ord("z"))
-    return cuts

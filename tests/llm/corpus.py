@@ -58,3 +58,14 @@ def odd_rows() -> list[tuple]:
     """The odd texts, a very long one, a repeated row, a repeated id and a null id."""
     rows = list(enumerate([*ODD_TEXTS, prose(0, 500_000)]))
     return [*rows, (100, "same row"), (100, "same row"), (100, "same id"), (None, "no id")]
+
+
+def scrambled_texts(n: int) -> list[str]:
+    """Random strings of the fragments around which tokenizers decide where to split."""
+    fragments = [
+        *" \n\t\r.,'-_0a9Zsé日🙂  　\u0085\x1c\0",
+        *"the ing 's 'll 't ... 1234 <s> <0x41> <|endoftext|>".split(),
+        *[" ", "  ", " the"] * 2,
+    ]
+    draw = random.Random(n)
+    return ["".join(draw.choices(fragments, k=draw.randint(0, 25))) for _ in range(n)]
