@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import pieces
+from halfstar.llm import alignment, byte_pairs, pieces
 from halfstar.llm.decontamination import contamination_report
 from halfstar.llm.embedding_duplicates import GraphSearch, embedding_components
 from halfstar.llm.html_text import extract_text
 from halfstar.llm.katz import fit_and_score
+from halfstar.llm.manifest import build_manifest, proof_digest
 from halfstar.llm.near_duplicates import Resemblance, near_duplicate_classes
 from halfstar.llm.sharding import assign_shards, record_size
 from halfstar.llm.token_files import write_tokens
@@ -23,6 +24,7 @@ from halfstar.sources.scratch import materialize, output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -135,6 +137,38 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(docs, items)
 
 
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align two tokenizations of all ``documents``, and say how usual each one's links are."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), *paths)
+    aligned = materialize(aligned, "aligned", compression="zstd")
+    scored = alignment.score_links(aligned, alignment.link_counts(aligned))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return scored.select("doc_id", *counts, alignment.groups_digest().alias("groups_sha256"))
+
+
+def verified_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Check every document of a ``copy`` against the Merkle root of the ``original``."""
+    checked = build_manifest(original).verify(copy).withColumn("proof_sha256", proof_digest())
+    digests = "leaf", "subroot", "root", "proof_sha256", "folded_root"
+    return checked.select("doc_id", *digests, "verified", "n_rows")
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode all ``documents`` by byte-pair ranks, and give checksums of both."""
+    docs = read_table(spark, data_dir, "documents")
+    return byte_pairs.round_trip(docs, tokenizer_file(BYTE_RANKS, tokenizer_dir)).selectExpr(
+        "doc_id",
+        "octet_length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
 def _checksum_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``ids`` by their CRC-32 as little-endian unsigned 32-bit integers."""
     for batch in batches:
