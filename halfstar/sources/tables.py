@@ -6,8 +6,9 @@ are declared, so opening a table launches no job and a mistyped column fails lou
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +50,25 @@ def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/rating_lines.parquet")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of an input folder, with all the columns that it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored copy. An existing path is an error."""
     rows.write.option(files.MARK_COMPLETE, True).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run completed in ``folder``; if none did, ``make`` and store it."""
+    for attempt in files.names_descending(spark, folder, "attempt-*"):
+        if files.is_complete(spark, f"{folder}/{attempt}"):
+            return spark.read.parquet(f"{folder}/{attempt}")
+    return write_table(make(), f"{folder}/attempt-{uuid4().hex}")
+
+
 def read_complete(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Open a table that :func:`write_table` finished; a missing or half-written one is an error."""
     if not files.is_complete(spark, path):
