@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
+from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
@@ -22,110 +25,151 @@ from halfstar.llm.html_tree import (
 )
 
 CELL_SEPARATOR = " | "
-# Columns are padded to at most this width, and cells span at most this many columns. Neither drops
-# any text: a wider cell keeps all of it and pushes its row's others along.
-MAX_PADDING = 80
-MAX_SPAN = 50
+# Alignment and indentation can grow as the square of a page's size. A page that needs more filler
+# characters than this, 64 MB, would endanger its worker; it is rendered whole, but without them.
+MAX_FILLER = 1 << 26
 
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# A step of the layout. It yields the steps that must be finished before it goes on.
+Work = Iterator["Work"]
 
-def extract_text(pages: DataFrame) -> DataFrame:
+
+def extract_text(pages: DataFrame, max_filler: int = MAX_FILLER) -> DataFrame:
     """Add ``text``: all that a reader would see of each row's ``html``. Nothing is shuffled.
 
     Paragraphs are parted by an empty line and other blocks by a line break. List items get a dash
     or their number, nested lists and quotations are indented, ``pre`` keeps its spacing, and table
     cells are padded into columns. Scripts, comments and the title are left out, as is what the
-    ``hidden`` attribute, an inline style or an earlier rule for a tag, class or id hides.
+    ``hidden`` attribute, a closed ``details`` or the cascade of the page's own styles hides.
 
     Null or empty markup gives the empty text. Broken markup is repaired, and pages of any length
     or depth are rendered whole. Every row stays, repeated or not, with all its columns; one already
-    named ``text`` is replaced.
+    named ``text`` is replaced. No rows give no rows.
     """
 
     def render_all(markup: pa.Array) -> pa.Array:
-        return pa.array(map(render_page, markup.to_pylist()), pa.string())
+        return pa.array((render_page(one, max_filler) for one in markup.to_pylist()), pa.string())
 
     render = text_function(pages.sparkSession, render_all, "string")
     return pages.withColumn("text", render(whole_text("html")))
 
 
-def render_page(html: str) -> str:
+def render_page(html: str, max_filler: int = MAX_FILLER) -> str:
     """The visible text of one page."""
-    return "\n".join(_lines(visible_tree(html)))
+    root = visible_tree(html)
+    try:
+        return _render(root, _Filler(max_filler))
+    except OverflowError:
+        return _render(root, None)
+
+
+def _render(root: Element, filler: _Filler | None) -> str:
+    page = _Page(filler)
+    unfinished = [page.fill(root)]
+    while unfinished:
+        if (nested := next(unfinished[-1], None)) is None:
+            unfinished.pop()
+        else:
+            unfinished.append(nested)
+    return "\n".join(page.lines)
+
+
+class _Filler:
+    """How many more characters a page may spend on indenting and aligning."""
 
+    def __init__(self, allowed: int):
+        self.allowed = allowed
 
-def _lines(element: Element) -> list[str]:
-    page = _Page()
-    page.lay_out(element.children)
-    page.end_block(0)
-    return page.lines
+    def spend(self, characters: int) -> None:
+        self.allowed -= characters
+        if self.allowed < 0:
+            raise OverflowError("the layout needs too much white space")
+
+
+class _Cell(NamedTuple):
+    start: int
+    end: int
+    lines: list[str]
 
 
 class _Page:
     """The finished lines of a page or table cell, and the inline text of the current one."""
 
-    def __init__(self) -> None:
+    def __init__(self, filler: _Filler | None):
+        self.filler = filler
         self.lines: list[str] = []
         self.inline: list[str] = []
         self.gap = 0  # empty lines owed before the next text
-        self.indent = ""
-        self.lead = ""  # what the next line starts with: the indent, or a list item's marker
+        self.indent = 0
+        self.markers: list[str] = []  # of the open list items that have no line yet
         self.preformatted = False
         self.numbers: list[Iterator[int] | None] = []  # of the open lists
 
-    def lay_out(self, nodes: list[Element | str]) -> None:
+    def fill(self, element: Element) -> Work:
+        yield self._lay_out(element.children)
+        self._end_block(0)
+
+    def _lay_out(self, nodes: list[Element | str]) -> Work:
         for node in nodes:
             if isinstance(node, str):
                 self.inline.append(node)
             elif node.tag == "br":
                 if self.preformatted:
                     self.inline.append("\n")
-                elif not self.end_block(0):
+                elif not self._end_block(0):
                     self.gap = 1
             elif node.tag in BLOCKS or node.tag == "option":
                 gap = int(node.tag in PARAGRAPHS and not (node.tag in LISTS and self.numbers))
-                self.end_block(gap)
-                self._block(node)
-                self.end_block(gap)
+                self._end_block(gap)
+                yield self._block(node)
+                self._end_block(gap)
             else:
-                self.lay_out(node.children)
+                yield self._lay_out(node.children)
 
-    def end_block(self, gap: int) -> bool:
+    def _end_block(self, gap: int) -> bool:
         """Finish the current line, and say whether it had any text."""
         text = "".join(self.inline)
         self.inline.clear()
         if has_text := bool(text) and not text.isspace():
             lines = text.strip("\n").split("\n") if self.preformatted else [" ".join(text.split())]
-            for line in lines:
-                self._write(line)
+            self._write([line.rstrip() for line in lines])
         self.gap = max(self.gap, gap)
         return has_text
 
-    def _write(self, line: str) -> None:
+    def _write(self, lines: list[str]) -> None:
+        if not lines:
+            return
         if self.gap and self.lines:
             self.lines.append("")
-        self.lines.append((self.lead + line).rstrip())
-        self.gap, self.lead = 0, self.indent
-
-    def _block(self, node: Element) -> None:
+        if self.indent:
+            if self.filler:
+                self.filler.spend(self.indent * len(lines))
+            margin = " " * self.indent if self.filler else ""
+            first = "".join(self.markers).rjust(len(margin)) + lines[0]
+            lines = [first.rstrip(), *(line and margin + line for line in lines[1:])]
+        self.lines += lines
+        self.gap, self.markers = 0, []
+
+    def _block(self, node: Element) -> Work:
         if node.tag in LISTS:
             self.numbers.append(count(_number(node, "start", 1)) if node.tag == "ol" else None)
-            self.lay_out(node.children)
+            yield self._lay_out(node.children)
             self.numbers.pop()
-        elif node.tag == "li":
-            self._indented(node, self._marker(node))
-        elif node.tag in ("blockquote", "dd"):
-            self._indented(node, "  ")
+        elif node.tag in ("li", "blockquote", "dd"):
+            self.markers.append(marker := self._marker(node) if node.tag == "li" else "  ")
+            self.indent += len(marker)
+            yield self.fill(node)
+            self.indent -= len(marker)
+            del self.markers[-1:]
         elif node.tag == "pre":
             outside, self.preformatted = self.preformatted, True
-            self.lay_out(node.children)
-            self.end_block(0)
+            yield self.fill(node)
             self.preformatted = outside
         elif node.tag == "table":
-            self._table(node)
+            yield self._table(node)
         else:
-            self.lay_out(node.children)
+            yield self._lay_out(node.children)
 
     def _marker(self, item: Element) -> str:
         if not self.numbers or self.numbers[-1] is None:
@@ -134,69 +178,84 @@ class _Page:
         self.numbers[-1] = count(number + 1)
         return f"{number}. "
 
-    def _indented(self, node: Element, marker: str) -> None:
-        indent, lead, n_lines = self.indent, self.lead, len(self.lines)
-        self.indent, self.lead = indent + " " * len(marker), lead + marker
-        self.lay_out(node.children)
-        self.end_block(0)
-        self.indent, self.lead = indent, lead if len(self.lines) == n_lines else indent
-
-    def _table(self, table: Element) -> None:
+    def _table(self, table: Element) -> Work:
         """As in a browser, the caption and any content outside the cells come before the rows."""
         outside: list[Element | str] = []
 
-        def parts(parents: list[Element], tags: frozenset[str]) -> list[Element]:
+        def parts(parent: Element, tags: frozenset[str]) -> list[Element]:
             found: list[Element] = []
-            for node in (child for parent in parents for child in parent.children):
+            for node in parent.children:
                 (found if isinstance(node, Element) and node.tag in tags else outside).append(node)
             return found
 
-        groups = parts([table], ROW_GROUPS)
+        groups = parts(table, ROW_GROUPS)
         groups.sort(key=lambda group: ("thead", "tbody", "tfoot").index(group.tag))
-        sections = [parts([group], frozenset({"tr"})) for group in groups]
-        cells = [[parts([row], CELLS) for row in rows] for rows in sections]
-        self.lay_out(outside)
-        self.end_block(0)
-        for line in _aligned([row for rows in cells for row in _placed(rows)]):
-            self._write(line)
-
-
-def _placed(rows: list[list[Element]]) -> list[list[tuple[range, list[str]]]]:
-    """Each row's cells as their columns and lines; one from above leaves an empty cell."""
-    taken_until: dict[int, int] = {}
-    grid = []
+        sections, grid = [parts(group, frozenset({"tr"})) for group in groups], []
+        for rows in sections:
+            for row in _placed([parts(row, CELLS) for row in rows]):
+                grid.append([])
+                for start, end, cell in row:
+                    yield (content := _Page(self.filler)).fill(cell)
+                    grid[-1].append(_Cell(start, end, content.lines))
+        yield self.fill(Element("caption", {}, outside))
+        unaligned = (line for row in grid for cell in row for line in cell.lines)
+        self._write(_aligned(grid, self.filler) if self.filler else list(unaligned))
+
+
+def _placed(rows: list[list[Element]]) -> Iterator[list[tuple[int, int, Element]]]:
+    """The cells of a row group with the columns at which they start and end.
+
+    The columns that cells from above still cover are kept as runs, by their sorted edges, so spans
+    of any size cost the same. A ``rowspan`` of 0 lasts as long as the group.
+    """
+    edges: list[int] = []
+    changes: dict[int, list[int]] = defaultdict(list)
     for number, cells in enumerate(rows):
+        for edge in changes.pop(number, ()):
+            first, last = bisect_left(edges, edge), bisect_right(edges, edge)
+            edges[first:last] = [edge] * (first == last)
         column, row = 0, []
         for cell in cells:
-            while taken_until.get(column, 0) > number:
-                row.append((range(column, column + 1), []))
-                column += 1
-            across = min(max(_number(cell, "colspan", 1), 1), MAX_SPAN)
-            down = max(_number(cell, "rowspan", 1), 1)
-            columns = range(column, column + across)
-            taken_until.update(dict.fromkeys(columns, number + down))
-            row.append((columns, _lines(cell)))
+            if (ahead := bisect_right(edges, column)) % 2:
+                column, ahead = edges[ahead], ahead + 1
+            across, down = max(_number(cell, "colspan", 1), 1), _number(cell, "rowspan", 1)
+            covered = column, min([column + across, *edges[ahead : ahead + 1]])
+            if down == 0 or down > 1:
+                changes[number + 1] += covered
+                changes[number + down if down else len(rows)] += covered
+            row.append((*covered, cell))
             column += across
-        grid.append(row)
-    return grid
-
-
-def _aligned(grid: list[list[tuple[range, list[str]]]]) -> Iterator[str]:
-    widths: dict[int, int] = {}
-
-    def room(columns: range) -> int:
-        return sum(widths.get(c, 0) for c in columns) + len(CELL_SEPARATOR) * (len(columns) - 1)
+        yield row
+
+
+def _aligned(grid: list[list[_Cell]], filler: _Filler) -> list[str]:
+    """The lines of a table, with every column as wide as its cells need."""
+    ending_at: dict[int, list[_Cell]] = defaultdict(list)
+    for cell in (cell for row in grid for cell in row):
+        ending_at[cell.end].append(cell)
+    edges = sorted({0, *ending_at, *(cell.start for row in grid for cell in row)})
+    place, empty_cells = {0: 0}, []
+    for before, edge in pairwise(edges[:-1]):
+        filled = (cell for cell in ending_at[edge] if cell.lines)
+        needs = (place[cell.start] + max(map(_width, cell.lines)) for cell in filled)
+        place[edge] = max([place[before], *needs]) + len(CELL_SEPARATOR)
+        empty_cells.append(CELL_SEPARATOR.rjust(place[edge] - place[before]))
+    empty_row, lines = "".join(empty_cells), []
 
-    cells = (cell for row in grid for cell in row)
-    for columns, lines in sorted(cells, key=lambda cell: len(cell[0])):
-        lacking = min(max(map(_width, lines), default=0), MAX_PADDING) - room(columns)
-        widths[columns[-1]] = widths.get(columns[-1], 0) + max(lacking, 0)
     for row in grid:
-        for level in range(max((len(lines) for _, lines in row), default=0)):
-            while len(row[-1][1]) <= level:
-                row.pop()
-            texts = (("".join(lines[level : level + 1]), room(columns)) for columns, lines in row)
-            yield CELL_SEPARATOR.join(text + " " * (wide - _width(text)) for text, wide in texts)
+        for level in count():
+            row = [cell for cell in row if level < len(cell.lines)]
+            if not any(cell.start for cell in row):
+                lines += row[0].lines[level:] if row else []
+                break
+            pieces = [empty_row[: place[row[0].start]]]
+            for cell, following in pairwise(row):
+                room = place[cell.end] - place[cell.start] - _width(cell.lines[level])
+                between = empty_row[place[cell.end] : place[following.start]]
+                pieces += cell.lines[level], CELL_SEPARATOR.rjust(room) + between
+            filler.spend(sum(map(len, pieces[::2])))
+            lines.append("".join([*pieces, row[-1].lines[level]]).rstrip())
+    return lines
 
 
 def _width(text: str) -> int:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
-# Elements nested deeper than this keep their text but lose their own layout.
-MAX_DEPTH = 120
+from halfstar.llm.html_style import Cascade, Subject, cascaded, fits_screen
 
 # Element categories of the HTML standard and its default style sheet.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -26,7 +25,8 @@ _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style "
     "template title video".split()
 )
-_FRAME = frozenset("body head html".split())
+_METADATA = frozenset("base link meta noscript script style template title".split())
+_FOREIGN = frozenset("math svg".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 _SCOPE = CELLS | {"caption", "object", "table", "template"}
 
@@ -59,24 +59,21 @@ _RAW_TEXT_END = {
 }
 _IMPOSSIBLE_CHARACTER = re.compile(r"&#[0-9]{20,};?")
 
-_NO_DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
-_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_HIDING = re.compile("display|visibility", re.IGNORECASE)
+_VISIBILITY = {"visible": True, "initial": True, "hidden": False, "collapse": False}
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class Element:
     """A node whose children are elements and texts."""
 
     tag: str
     attributes: dict[str, str]
     children: list[Element | str]
-    displayed: bool = True  # whether it takes up room at all
-    visible: bool = True  # whether its own text shows; a descendant can decide otherwise
 
 
 def visible_tree(html: str) -> Element:
-    """Parse any text as HTML, leaving out what a browser would not show."""
+    """Parse any text as HTML, and then remove what a browser would not show."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("\ufeff")
     html = _IMPOSSIBLE_CHARACTER.sub("\ufffd", html)
     tree, position = _TreeBuilder(), 0
@@ -88,25 +85,72 @@ def visible_tree(html: str) -> Element:
             tree.end_tag(tag.lower())
         elif tag := tag.lower():
             tree.start_tag(tag, attributes)
-            if tag not in _VOID and attributes[-2:] in ("/", " /", '"/', "'/"):
+            # Only in drawings and formulas does a slash close its own tag.
+            if attributes.endswith("/") and not tree.depths.keys().isdisjoint(_FOREIGN):
                 tree.end_tag(tag)
             elif tag in _RAW_TEXT_END:
                 start, position = position, _RAW_TEXT_END[tag].search(html, position).start()
                 tree.add_text(html[start:position])
     tree.add_text(html[position:])
-    return tree.stack[0]
+
+    cascade = Cascade(tree.sheets)
+    unvisited = [(tree.document, True, frozenset(), frozenset())]
+    while unvisited:
+        unvisited += _keep_shown(cascade, *unvisited.pop())
+    return tree.document
+
+
+def _keep_shown(
+    cascade: Cascade, parent: Element, is_visible: bool, own: frozenset, inherited: frozenset
+) -> Iterator[tuple]:
+    """Leave an element the children that show, and give the same arguments for each of those.
+
+    ``own`` are the steps of selectors that it completed, and ``inherited`` adds its ancestors'.
+    """
+    children, parent.children = parent.children, []
+    elements = [child for child in children if not isinstance(child, str)]
+    is_folded = parent.tag == "details" and "open" not in parent.attributes
+    summary = is_folded and next((child for child in elements if child.tag == "summary"), None)
+    around, place = {"": inherited, ">": own, "+": frozenset(), "~": frozenset()}, 0
+    for child in children:
+        if isinstance(child, str):
+            if is_visible and not is_folded:
+                parent.children.append(unescape(child))
+            continue
+        tag, attributes, place = child.tag, child.attributes, place + 1
+        steps = cascade.matches(Subject(tag, attributes, place, len(elements)), around)
+        around["+"], around["~"], inline = steps, around["~"] | steps, attributes.get("style", "")
+        style = cascaded(steps, inline) if steps or inline else {}
+        is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+        display = style.get("display", "none" if is_hidden else "")
+        if display == "none" or tag in _NEVER_SHOWN or (is_folded and child is not summary):
+            continue
+        if display in ("block", "flex", "grid") and tag not in BLOCKS and tag not in _TABLE_PARTS:
+            child.tag = "div"
+        parent.children.append(child)
+        shows = _VISIBILITY.get(style.get("visibility"), is_visible)
+        yield child, shows, steps, inherited if steps <= inherited else inherited | steps
 
 
 class _TreeBuilder:
-    """The open elements, and for each tag the depths at which it is open."""
+    """The open elements, for each tag the depths at which it is open, and the style sheets met."""
 
     def __init__(self) -> None:
-        self.stack = [Element("body", {}, [])]
+        head, body = Element("head", {}, []), Element("body", {}, [])
+        self.frame = {"html": Element("html", {}, [head, body]), "head": head, "body": body}
+        self.document = Element("", {}, [self.frame["html"]])
+        self.stack = [body]
         self.depths: dict[str, list[int]] = defaultdict(list)
-        self.hidden_selectors: set[str] = set()
+        self.sheets: list[str] = []
+        self.in_head = True
 
     def start_tag(self, tag: str, attributes: str = "") -> None:
-        if tag in _FRAME or (tag in _TABLE_PARTS and "table" not in self.depths):
+        found = reversed(_ATTRIBUTE.findall(attributes))
+        stated = {name.lower(): "".join(value) for name, *value in found}
+        self.in_head = self.in_head and (tag in _METADATA or tag in ("html", "head"))
+        if tag in self.frame:
+            self.frame[tag].attributes = stated | self.frame[tag].attributes
+        if tag in self.frame or (tag in _TABLE_PARTS and "table" not in self.depths):
             return
         if tag in BLOCKS:
             self._end({"p"}, _SCOPE)
@@ -114,8 +158,7 @@ class _TreeBuilder:
             self._end(*_ENDS[tag])
         if tag in _TABLE_PARTS:
             self._enter_table_part(tag)
-        stated = reversed(_ATTRIBUTE.findall(attributes))
-        self._open(tag, {name.lower(): "".join(value) for name, *value in stated})
+        self._open(tag, stated)
 
     def end_tag(self, tag: str) -> None:
         if tag == self.stack[-1].tag and len(self.stack) > 1:
@@ -135,39 +178,18 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         parent = self.stack[-1]
-        if parent.displayed and parent.visible:
-            parent.children.append(unescape(text))
-        elif parent.tag == "style" and self.stack[-2].displayed and _NO_DISPLAY.search(text):
-            if parent.attributes.get("media") in (None, "all", "screen"):
-                self.hidden_selectors.update(_hiding_selectors(text))
+        parent.children.append(text)
+        if parent.tag == "style" and "template" not in self.depths and _HIDING.search(text):
+            if fits_screen(parent.attributes.get("media", "")):
+                self.sheets.append(text)
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self.stack[-1]
-        displayed = parent.displayed and not self._is_hidden(tag, attributes)
-        stated = "style" in attributes and _VISIBILITY.search(attributes["style"])
-        visible = stated[1].lower() == "visible" if stated else parent.visible
-        element = Element(tag, attributes, [], displayed, visible)
-        if displayed and (len(self.stack) <= MAX_DEPTH or tag in _VOID):
-            parent.children.append(element)
-        elif displayed:
-            element.children = parent.children
-            self._break_if_flattened(element)
+        element = Element(tag, attributes, [])
+        (self.frame["head"] if self.in_head else self.stack[-1]).children.append(element)
         if tag not in _VOID:
             self.depths[tag].append(len(self.stack))
             self.stack.append(element)
 
-    def _is_hidden(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in _NEVER_SHOWN or "hidden" in attributes:
-            return True
-        if "display" in attributes.get("style", "").lower():
-            return bool(_NO_DISPLAY.search(attributes["style"]))
-        if self.hidden_selectors:
-            names = [f".{name}" for name in attributes.get("class", "").split()]
-            names.append(f"#{attributes.get('id', '')}")
-            if not self.hidden_selectors.isdisjoint([tag, *names, *(tag + name for name in names)]):
-                return True
-        return tag == "dialog" and "open" not in attributes
-
     def _enter_table_part(self, tag: str) -> None:
         """Return to the element that ``tag`` belongs in, opening a row or a body if none is."""
         parents = {"tr"} if tag in CELLS else ROW_GROUPS if tag == "tr" else {"table"}
@@ -190,8 +212,7 @@ class _TreeBuilder:
     def _end_around_blocks(self, tag: str) -> None:
         """For ``<b><p></b>``: the paragraph goes on, and what follows it is outside the ``b``."""
         if (depth := self._innermost({tag})) > self._innermost(_SCOPE):
-            outer = self.stack[depth - 1]
-            self.stack[depth] = Element(tag, {}, outer.children, outer.displayed, outer.visible)
+            self.stack[depth] = Element(tag, {}, self.stack[depth - 1].children)
 
     def _close_from(self, depth: int) -> None:
         while len(self.stack) > depth:
@@ -199,22 +220,3 @@ class _TreeBuilder:
             self.depths[element.tag].pop()
             if not self.depths[element.tag]:
                 del self.depths[element.tag]
-            if len(self.stack) > MAX_DEPTH:
-                self._break_if_flattened(element)
-
-    def _break_if_flattened(self, element: Element) -> None:
-        if element.tag in BLOCKS or element.tag in CELLS:
-            element.children.append(Element("div", {}, []))
-
-
-def _hiding_selectors(sheet: str) -> Iterable[str]:
-    """The selectors of a style sheet's unconditional rules that set ``display: none``."""
-    depth, selectors = 0, ""
-    pieces = re.split("([{}])", _CSS_COMMENT.sub("", sheet))
-    for text, brace in zip(pieces[::2], pieces[1::2], strict=False):
-        if brace == "{":
-            depth, selectors = depth + 1, text.rpartition(";")[2]
-            continue
-        if depth == 1 and _NO_DISPLAY.search(text):
-            yield from (selector.strip() for selector in selectors.split(","))
-        depth = max(depth - 1, 0)

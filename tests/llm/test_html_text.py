@@ -3,6 +3,8 @@
 import html
 import random
 import re
+import tracemalloc
+from itertools import product
 
 import pytest
 
@@ -11,6 +13,7 @@ from halfstar.llm.html_text import extract_text, render_page
 from halfstar.sources.tables import small_table
 from tests.helpers import assert_same_rows, physical_plan, query, tuples
 from tests.llm.corpus import with_clashes
+from tests.llm.plain_pages import StyledPage, random_table
 
 PAGES = {
     "blocks": (
@@ -42,6 +45,46 @@ PAGES = {
         "<p class='w x'>a<p id=y>b<p class=z>c<p class=x style='display:block'>d",
         "c\n\nd",
     ),
+    "specificity": (
+        "<style>.tab.active{display:block}.tab{display:none}</style>"
+        "<div class='tab active'>a</div><div class=tab>b</div>",
+        "a",
+    ),
+    "order and importance": (
+        "<style>p{display:none}p{display:block}b{display:none!important}#x{display:inline}"
+        "i{display:none;display:nonsense}</style><p hidden>a<b id=x style=display:inline>b</b><i>c",
+        "a",
+    ),
+    "later sheet": ("<p class=x>a<p>b<div hidden><style>.x{display:none}</style></div>", "b"),
+    "descendants": (
+        "<style>nav .x, ul>li+li, h1~h2{display:none}</style><nav><p><b class=x>a</b></nav>"
+        "<b class=x>b</b><ul><li>c<li>d</ul><h2>e</h2><h1>f</h1><p>g<h2>h",
+        "b\n\n- c\n\ne\n\nf\n\ng",
+    ),
+    "visibility in a sheet": (
+        "<style>p{visibility:hidden}b{visibility:visible}i{visibility:inherit}</style>"
+        "<p>a<b>b<i>c</i></b><i>d",
+        "bc",
+    ),
+    "attributes and pseudo-classes": (
+        "<style>[data-x='a,{'], a[href^=ad], li:nth-child(2n):not(.on), b:hover, i::before,"
+        r".md\:off{display:none}</style><u data-x='a,{'>a</u><a href=ads>b</a><b>c</b><i>d</i>"
+        "<u class=md:off>e</u><ul><li>f<li>g<li>h<li class=on>i",
+        "cd\n\n- f\n- h\n- i",
+    ),
+    "screen width": (
+        "<style>@import 'x';b{display:none}"
+        "@media only screen and (min-width:48em){b{display:block}}"
+        "@media (max-width:600px),print{i{display:none}}/* u{display:none} */</style>"
+        "<style media=print>u{display:none}</style><i>a</i><b>b</b><u>c",
+        "a\nb\nc",
+    ),
+    "details": (
+        "<details>a<summary>b</summary><p>c</details><details open><summary>d</summary>e",
+        "b\nd\ne",
+    ),
+    "hidden body": ("<body hidden><p>a", ""),
+    "slashes": ("<script src=a />code</script>a<svg><title/><text>b</svg><p hidden />c", "ab"),
     "table": (
         "<table><caption>T<tr><th>name<th>n<tr><td>日本<td>100<tr><td><td>7</table>",
         "T\nname | n\n日本 | 100\n     | 7",
@@ -58,6 +101,15 @@ PAGES = {
         "<table><thead><tr><th rowspan=999999999>k<th>v<tbody><tr><td>a<td>b</table>",
         "k | v\na | b",
     ),
+    "row span of zero": ("<table><td rowspan=0>a<td>b<tr><td>c<tr><td>d", "a | b\n  | c\n  | d"),
+    "wide column span": (
+        "<table><tr>" + "<td>x" * 60 + "<td>y<tr><td colspan=60>a<td>b",
+        "x | " * 60 + "y\n" + "a".ljust(237) + " | b",
+    ),
+    "huge column span": ("<table><td colspan=999999999>a<td>b<tr><td>cc", "a     | b\ncc"),
+    "wide cell": (f"<table><td>{'x' * 100}<td>a<tr><td>y<td>b", f"{'x' * 100} | a\n{'y':100} | b"),
+    "deep list": ("<ul><li>a" * 300, "\n".join("  " * depth + "- a" for depth in range(300))),
+    "deep table": ("<div>" * 2_000 + "<table><td>aa<td>b<tr><td>c<td>d", "aa | b\nc  | d"),
     "table order": ("<table>stray<tfoot><td>f<tbody><td>b<thead><td>h</table>", "stray\nh\nb\nf"),
     "nested table": ("<table><td>a<td><table><td>b<td>c</table><td>d</table>", "a | b | c | d"),
     "misnested": ("<b>a<p>b</b>c</p>d</i></div><td>e</p>f</body>g", "a\n\nbc\n\nde\n\nfg"),
@@ -78,6 +130,44 @@ def test_any_depth_keeps_the_words_in_order(opening):
     assert re.findall(r"\w+", render_page(markup)) == [f"w{n}" for n in range(5_000)]
 
 
+def test_a_staircase_of_row_spans_takes_little_more_memory_than_its_text():
+    tracemalloc.start()
+    try:
+        text = render_page("<table>" + "<tr><td rowspan=9999>x" * 5_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert text == "\n".join("  | " * row + "x" for row in range(5_000))
+    assert peak < 2.5 * len(text)
+
+
+def test_a_page_that_needs_too_much_filler_keeps_all_its_text():
+    markup = "<ol><li>a<ul><li>b</ol><table><td>long<td>c<tr><td>d<td>e"
+    assert render_page(markup) == "1. a\n   - b\n\nlong | c\nd    | e"
+    assert render_page(markup, max_filler=10) == "1. a\n- b\n\nlong\nc\nd\ne"
+
+
+def test_random_styled_pages_show_what_a_plain_cascade_shows():
+    draw, n_shown = random.Random(0), []
+    for _ in range(1_500):
+        page = StyledPage(draw)
+        assert re.findall(r"w\d+", render_page(page.markup())) == page.visible_words()
+        n_shown.append(len(page.visible_words()))
+    assert 0.2 < sum(n_shown) / len(n_shown) / len(page.nodes) < 0.8
+
+
+def test_random_tables_equal_a_plain_grid():
+    draw = random.Random(0)
+    for _ in range(500):
+        markup, columns = random_table(draw)
+        lines = render_page(markup).split("\n")
+        found = {cell[0]: cell.start() for line in lines for cell in re.finditer(r"w\w+", line)}
+        assert found.keys() == columns.keys()
+        for a, b in product(columns, repeat=2):
+            assert (found[a] < found[b]) == (columns[a].start < columns[b].start)
+            assert columns[a].stop > columns[b].start or found[a] + len(a) < found[b]
+
+
 def test_random_tag_soup_loses_no_word():
     tags = "a b br caption dd div h1 hr li ol option p pre table tbody td th thead tr ul".split()
     draw = random.Random(0)
