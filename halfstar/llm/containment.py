@@ -1,4 +1,4 @@
-"""A size-partitioned MinHash index that finds short items inside long texts.
+"""Size-partitioned MinHash keys, which a short item shares with the long texts that hold it.
 
 One signature of a long text says almost nothing about a short item in it: their Jaccard similarity
 is near 0 even at full containment. As in LSH Ensemble (Zhu et al., 2016), sets are therefore only
@@ -8,7 +8,7 @@ of sizes from ``w``, a text is cut into windows of ``w`` shingles, each with its
 If a text holds a share ``t`` of an item's ``q`` shingles, anywhere, then under one hash function it
 holds the item's minimum with probability ``t``, and that is also the minimum of its window with
 probability at least ``q / (q + w - 1)``. This bound gives each partition its number of one-row
-bands. Every candidate is verified against the whole text.
+bands. Every partition and band has its own hash function, so a minimum is a key by itself.
 
 An item with fewer words than a shingle is a single shingle of its own width, and texts are shingled
 once for each width that occurs.
@@ -16,137 +16,78 @@ once for each width that occurs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.arrays import bounded_slices, find, mix, offsets_of, owners_of, ranges, runs
-from halfstar.llm.frames import text_slices
-from halfstar.llm.shingles import HASH_BITS, HASH_MASK, shingle_hashes, tagged, word_hashes
-
-_ENTRIES_AT_ONCE = 1 << 20
-_FILTER_CELLS_PER_KEY = 16
+from halfstar.llm.arrays import mix, offsets_of, owners_of, ranges, runs
+from halfstar.llm.shingles import (
+    HASH_BITS,
+    HASH_MASK,
+    SHINGLE_WORDS,
+    shingle_hashes,
+    tagged,
+    word_hashes,
+)
 
 
 @dataclass(frozen=True)
-class _Partition:
-    """The signatures of the items with ``window`` to ``2 * window - 1`` shingles."""
-
-    window: int
-    multipliers: np.ndarray
-    keys: np.ndarray  # sorted; the band in the upper half, its minimum in the lower
-    items: np.ndarray
-    occupied: np.ndarray  # by the low bits of a minimum, which spares most searches in ``keys``
-
-    @classmethod
-    def of(
-        cls, window: int, bands: int, items: np.ndarray, shingles: np.ndarray, sizes: np.ndarray
-    ) -> _Partition:
-        multipliers = mix(np.arange(1, bands + 1)).astype(np.uint32) | 1
-        values, firsts = shingles.astype(np.uint32), offsets_of(sizes)[:-1]
-        minima = np.stack([np.minimum.reduceat(values * factor, firsts) for factor in multipliers])
-        keys = (np.arange(bands)[:, None] << 32 | minima).ravel()
-        occupied = np.zeros(1 << (_FILTER_CELLS_PER_KEY * len(keys)).bit_length(), bool)
-        occupied[keys & (len(occupied) - 1)] = True
-        order = np.argsort(keys)
-        return cls(window, multipliers, keys[order], np.tile(items, bands)[order], occupied)
-
-    def collisions(
-        self, shingles: np.ndarray, sizes: np.ndarray, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of a text and the first entry of a key that one of its windows has."""
-        long_enough = sizes / self.window >= threshold
-        n_windows = -(-sizes // self.window) * long_enough
+class Containment:
+    """When a document counts as holding an item, and how hard that is looked for.
+
+    It must hold ``threshold`` of the item's distinct shingles, whatever their case, punctuation and
+    spacing. Such a pair is missed with probability at most ``miss_rate``. The filter that is sent
+    to the tasks takes at most ``filter_bytes``; a smaller one means more shuffling, not less found.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = SHINGLE_WORDS
+    miss_rate: float = 1e-6
+    filter_bytes: int = 128 << 20
+
+    def item_shingles(self, items: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingles of a slice of items, and for each item their number and width."""
+        words, n_words = word_hashes(items, keep_punctuation=False)
+        hashes, totals = shingle_hashes(words, n_words, self.shingle_words)
+        for short in np.intersect1d(n_words, np.arange(1, self.shingle_words)).tolist():
+            own = n_words == short
+            whole, _ = shingle_hashes(words[np.repeat(own, n_words)], n_words[own], short)
+            hashes[np.repeat(own, totals)] = whole
+        keys, _ = runs(np.sort(tagged(owners_of(totals), hashes)[np.repeat(n_words > 0, totals)]))
+        sizes = np.bincount((keys >> HASH_BITS).astype(np.int64), minlength=len(items))
+        return keys & HASH_MASK, sizes, np.minimum(n_words, self.shingle_words)
+
+    def item_keys(
+        self, shingles: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each partition and band, its items and their minima."""
+        for window in np.unique(window_of(sizes[sizes > 0])).tolist():
+            own = window_of(sizes) == window
+            values, firsts = shingles[np.repeat(own, sizes)], offsets_of(sizes[own])[:-1]
+            for factor in self._multipliers(window):
+                yield np.flatnonzero(own), np.minimum.reduceat(values * factor, firsts)
+
+    def window_keys(
+        self, shingles: np.ndarray, sizes: np.ndarray, window: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each band of one partition, the text and the minimum of every window."""
+        n_windows = -(-sizes // window) * (sizes / window >= self.threshold)
         texts, offsets = owners_of(n_windows), offsets_of(sizes)
-        places = offsets[texts] + ranges(n_windows) * self.window + np.arange(self.window)[:, None]
-        windows = shingles.astype(np.uint32)[np.minimum(places, offsets[texts + 1] - 1)]
-        hits = []
-        for band, factor in enumerate(self.multipliers):
-            minima = (windows * factor).min(axis=0)
-            likely = np.flatnonzero(self.occupied.take(minima & (len(self.occupied) - 1)))
-            found, first = find(minima[likely].astype(np.int64) | band << 32, self.keys)
-            hits.append(texts[likely[found]] * len(self.keys) + first[found])
-        return np.divmod(np.unique(np.concatenate(hits)), len(self.keys))
+        places = offsets[texts] + ranges(n_windows) * window + np.arange(window)[:, None]
+        windows = shingles[np.minimum(places, offsets[texts + 1] - 1)]
+        hashed = np.empty_like(windows)
+        for factor in self._multipliers(window):
+            yield texts, np.multiply(windows, factor, out=hashed).min(axis=0)
 
+    def _multipliers(self, window: int) -> np.ndarray:
+        per_band = min(self.threshold * window / (2 * window - 1), 1 - self.miss_rate)
+        bands = ceil(log(self.miss_rate) / log(1 - per_band))
+        return mix(np.arange(1, bands + 1) + (window.bit_length() << 32)) | 1
 
-@dataclass(frozen=True)
-class ContainmentIndex:
-    """The distinct shingles of some items, and their signatures by shingle width and size."""
-
-    shingles: np.ndarray
-    offsets: np.ndarray
-    partitions: dict[int, list[_Partition]]
-    threshold: float
-
-    @classmethod
-    def of(
-        cls, items: pa.Array, threshold: float, width: int, miss_rate: float
-    ) -> ContainmentIndex:
-        """Index texts so that one contained at ``threshold`` is missed at most at ``miss_rate``."""
-        shingles, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        widths = np.zeros(len(items), np.int64)
-        for part in text_slices(items):
-            words, n_words = word_hashes(items[part], keep_punctuation=False)
-            hashes, totals = shingle_hashes(words, n_words, width)
-            widths[part] = np.minimum(n_words, width)
-            for short in np.intersect1d(n_words, np.arange(1, width)).tolist():
-                own = n_words == short
-                whole, _ = shingle_hashes(words[np.repeat(own, n_words)], n_words[own], short)
-                hashes[np.repeat(own, totals)] = whole
-            keys = tagged(owners_of(totals), hashes)[np.repeat(n_words > 0, totals)]
-            keys, _ = runs(np.sort(keys))
-            shingles.append(keys & HASH_MASK)
-            sizes.append(np.bincount((keys >> HASH_BITS).astype(np.int64), minlength=len(totals)))
-        shingles, sizes = np.concatenate(shingles), np.concatenate(sizes)
-
-        windows, partitions = (1 << np.frexp(sizes)[1]) >> 1, {}
-        kinds = np.unique(np.column_stack([widths, windows])[sizes > 0], axis=0)
-        for own_width, window in kinds.tolist():
-            per_band = min(threshold * window / (2 * window - 1), 1 - miss_rate)
-            bands = ceil(log(miss_rate) / log(1 - per_band))
-            own = (widths == own_width) & (windows == window)
-            members = np.flatnonzero(own), shingles[np.repeat(own, sizes)], sizes[own]
-            partitions.setdefault(own_width, []).append(_Partition.of(window, bands, *members))
-        return cls(shingles, offsets_of(sizes), partitions, threshold)
-
-    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, item and exact containment of each match in a slice, ordered by text."""
-        words, n_words = word_hashes(texts, keep_punctuation=False)
-        found = [(np.empty(0, np.int64), np.empty(0))]
-        for width, partitions in self.partitions.items():
-            found.append(self._matches(partitions, *shingle_hashes(words, n_words, width)))
-        pairs, containment = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(pairs)
-        return *np.divmod(pairs[order], len(self.offsets)), containment[order]
-
-    def _matches(
-        self, partitions: list[_Partition], shingles: np.ndarray, sizes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Numbered pairs of a text and an item of one width that it holds, and the containment."""
-        hits = [(own, *own.collisions(shingles, sizes, self.threshold)) for own in partitions]
-        suspect = np.zeros(len(sizes), bool)
-        for _, text, _ in hits:
-            suspect[text] = True
-        held = np.sort(tagged(owners_of(sizes * suspect), shingles[np.repeat(suspect, sizes)]))
-
-        matches = [np.empty(0, np.int64)]
-        for partition, text, first in hits:
-            n_items = np.searchsorted(partition.keys, partition.keys[first], "right") - first
-            for part in bounded_slices(n_items, _ENTRIES_AT_ONCE):
-                items = partition.items[ranges(n_items[part], first[part])]
-                pairs = np.unique(np.repeat(text[part], n_items[part]) * len(self.offsets) + items)
-                matches.append(pairs[self._containment(pairs, held) >= self.threshold])
-        pairs = np.unique(np.concatenate(matches))
-        return pairs, self._containment(pairs, held)
-
-    def _containment(self, pairs: np.ndarray, held: np.ndarray) -> np.ndarray:
-        """For numbered pairs of a text and an item, the share of the item that the text holds."""
-        text, item = np.divmod(pairs, len(self.offsets))
-        sizes, shared = self.offsets[item + 1] - self.offsets[item], np.zeros(len(pairs))
-        for part in bounded_slices(sizes, _ENTRIES_AT_ONCE):
-            pair = owners_of(sizes[part])
-            wanted = self.shingles[ranges(sizes[part], self.offsets[item[part]])]
-            shared[part] = np.bincount(pair, find(tagged(text[part][pair], wanted), held)[0])
-        return shared / sizes
+
+def window_of(sizes: np.ndarray) -> np.ndarray:
+    """The partition of each size: the largest power of two that it reaches, or 0."""
+    return (1 << np.frexp(sizes)[1].astype(np.int64)) >> 1

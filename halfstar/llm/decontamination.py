@@ -1,57 +1,56 @@
 """Finding and removing documents that contain items of a benchmark.
 
-The benchmark is the query set. It is indexed in blocks of bounded size, each block's index is sent
-to the tasks, and the corpus is scanned once per block. No text of the corpus is shuffled.
+Tasks sketch the items into a stored table. The corpus is then scanned once, however large the
+benchmark: a Bloom filter leaves of each text the few keys and shingles that an item may share.
+Joining on the keys gives candidates, and joining on the shingles gives their exact containment.
+No text is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.containment import ContainmentIndex
+from halfstar.llm.arrays import as_lists, owners_of
+from halfstar.llm.bloom import BloomFilter, bloom_filter
+from halfstar.llm.containment import Containment, window_of
 from halfstar.llm.frames import key_table, map_slices, matching, whole_text
-from halfstar.llm.sharding import record_size
-from halfstar.llm.shingles import SHINGLE_WORDS
-from halfstar.operators.relational import aggregate, join_null_safe, union_all
-from halfstar.sources.scratch import materialize
+from halfstar.llm.shingles import shingle_hashes, word_hashes
+from halfstar.operators.lookup import join_null_safe, lookup_for
+from halfstar.operators.relational import aggregate
+from halfstar.sources.scratch import keeps_only_result, materialize, materialize_measured
 
-_ITEMS_SCHEMA = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-_MATCHES_SCHEMA = "doc_id long, text_hash long, item_id long, containment double"
-
-
-@dataclass(frozen=True)
-class Containment:
-    """When a document counts as holding an item, and how hard that is looked for.
-
-    It must hold ``threshold`` of the item's distinct shingles, whatever their case, punctuation and
-    spacing. Such a pair is missed with probability at most ``miss_rate``. An index covers at most
-    ``block_bytes`` of items, or one longer item, and takes about ten times that in each task.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = SHINGLE_WORDS
-    miss_rate: float = 1e-6
-    block_bytes: int = 16 << 20
+_HASHES_SCHEMA = "keys array<long>, shingles array<long>"
 
 
+@keeps_only_result
 def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """``doc_id, text_hash, item_id, containment`` for every row and every item that it holds.
+    """``doc_id, text_hash, item_id, containment, is_phrase`` for every row and item that it holds.
 
-    Texts of any length are searched whole. A null, empty or wordless text holds nothing, and such
-    an item is never found. An item shorter than a shingle is found wherever all its words stand in
-    a row, so an item of one common word matches many texts. Repeated items count once, repeated
-    documents each give their rows, and null ids are reported as null. An empty table gives no rows.
-    Other columns are ignored.
+    Texts of any length are searched whole. In scripts without spaces, each character is a word. A
+    null, empty or wordless text holds nothing, and such an item is never found. An item shorter
+    than a shingle ``is_phrase``, and is found wherever all its words stand in a row. Repeated items
+    count once, repeated documents each give their rows, and null ids are reported as null. An empty
+    table gives no rows. Other columns are ignored.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text()
+    sketches, measured = materialize_measured(
+        _sketches(items, rule),
+        "items",
+        partitions="collect_set(array(width, window))",
+        n_hashes="nvl(sum(size(keys) + size(shingles)), 0)",
     )
-    return union_all(_search(texts, block, rule) for block in _blocks(items, rule.block_bytes))
+    hashes = sketches.selectExpr("explode(concat(keys, shingles))")
+    members = bloom_filter(hashes, measured["n_hashes"], rule.filter_bytes)
+    partitions = [tuple(partition) for partition in measured["partitions"]]
+    suspects = materialize(_suspects(docs, members, partitions, rule), "suspects")
+    matches = materialize(_matches(suspects, sketches, rule), "matches")
+    rows = suspects.select("doc_id", "text_hash")
+    found = lookup_for(rows, matches, "text_hash").attach(rows)
+    return found.select("doc_id", *matches.columns)
 
 
 def contamination_report(
@@ -59,8 +58,8 @@ def contamination_report(
 ) -> DataFrame:
     """``doc_id, contaminated, item_ids, containment`` for each distinct id, null included.
 
-    ``item_ids`` are those that :func:`find_leaks` finds, in order, and ``containment`` is the
-    highest among them, or null for a clean document.
+    ``item_ids`` are those that :func:`find_leaks` finds, phrases too, in order. ``containment`` is
+    the highest among them, or null for a clean document.
     """
     found = aggregate(
         find_leaks(docs, items, rule),
@@ -78,37 +77,90 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, rule: Containment = Containment()
+    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), phrases: bool = False
 ) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
-    leaks = key_table(find_leaks(docs, items, rule).select("doc_id", "text_hash"))
-    return matching(docs, [docs["doc_id"], F.xxhash64(docs["text"])], leaks, "anti")
+    """The rows in which :func:`find_leaks` finds nothing, with all their columns.
+
+    A few words, such as "The" or "New York", occur by chance. So items shorter than a shingle
+    remove no document unless ``phrases`` asks for that.
+    """
+    leaks = find_leaks(docs, items, rule).where(F.lit(phrases) | ~F.col("is_phrase"))
+    leaking = key_table(leaks.select("doc_id", "text_hash"))
+    return matching(docs, [docs["doc_id"], F.xxhash64(docs["text"])], leaking, "anti")
+
 
+def _sketches(items: DataFrame, rule: Containment) -> DataFrame:
+    """Each distinct item that has words, with its partition, its keys and its shingles."""
+
+    def sketch(batch: pa.RecordBatch) -> dict:
+        shingles, sizes, widths = rule.item_shingles(batch["text"])
+        return {
+            "item": batch["item"],
+            "item_id": batch["item_id"],
+            "width": widths,
+            "window": window_of(sizes),
+            "keys": _distinct_by_owner(rule.item_keys(shingles, sizes), len(batch)),
+            "shingles": as_lists(shingles.view(np.int64), sizes),
+        }
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in at least one block."""
     distinct = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    held, used = [], 0
-    for item_id, text, size in distinct.withColumn("size", record_size()).toLocalIterator():
-        if held and used + size > block_bytes:
-            yield pa.Table.from_pylist(held, _ITEMS_SCHEMA)
-            held, used = [], 0
-        held.append({"item_id": item_id, "text": text})
-        used += size
-    yield pa.Table.from_pylist(held, _ITEMS_SCHEMA)
-
-
-def _search(texts: DataFrame, block: pa.Table, rule: Containment) -> DataFrame:
-    item_ids, item_texts = (column.combine_chunks() for column in block.columns)
-    index = ContainmentIndex.of(item_texts, rule.threshold, rule.shingle_words, rule.miss_rate)
-
-    def matches(batch: pa.RecordBatch) -> dict:
-        rows, found, containment = index.search(batch["text"])
+    named = distinct.withColumn("item", F.xxhash64("item_id", "text"))
+    schema = f"item long, item_id long, width long, window long, {_HASHES_SCHEMA}"
+    return map_slices(named, sketch, schema).where("width > 0")
+
+
+def _suspects(
+    docs: DataFrame, members: BloomFilter, partitions: list[tuple[int, int]], rule: Containment
+) -> DataFrame:
+    """The rows with a key that passes the filter, and all their keys and shingles that do."""
+
+    def passing(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = members.passing(hashes)
+        return owners[places], hashes[places]
+
+    def probe(batch: pa.RecordBatch) -> dict:
+        words, keys, held = word_hashes(batch["text"], keep_punctuation=False), [], []
+        for width in {width for width, _ in partitions}:
+            shingles, sizes = shingle_hashes(*words, width)
+            held.append(passing(owners_of(sizes), shingles))
+            for window in (window for own, window in partitions if own == width):
+                keys += (passing(*band) for band in rule.window_keys(shingles, sizes, window))
         return {
-            "doc_id": batch["doc_id"].take(rows),
-            "text_hash": batch["text_hash"].take(rows),
-            "item_id": item_ids.take(found),
-            "containment": containment,
+            "doc_id": batch["doc_id"],
+            "text_hash": batch["text_hash"],
+            "keys": _distinct_by_owner(keys, len(batch)),
+            "shingles": _distinct_by_owner(held, len(batch)),
         }
 
-    return materialize(map_slices(texts, matches, _MATCHES_SCHEMA), "leaks")
+    ids = F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")
+    schema = f"doc_id long, text_hash long, {_HASHES_SCHEMA}"
+    return map_slices(docs.select(*ids, whole_text()), probe, schema).where("size(keys) > 0")
+
+
+def _matches(suspects: DataFrame, sketches: DataFrame, rule: Containment) -> DataFrame:
+    """``text_hash, item_id, containment, is_phrase``; the copies of a text are verified once."""
+    texts = materialize(suspects.drop("doc_id").distinct(), "texts")
+    hits = texts.selectExpr("text_hash", "explode(keys) AS key")
+    index = sketches.selectExpr("item", "explode(keys) AS key")
+    pairs = materialize(lookup_for(hits, index, "key").attach(hits).drop("key").distinct(), "pairs")
+    described = lookup_for(pairs, sketches.drop("keys"), "item").attach(pairs)
+    pair = ["text_hash", "item", "item_id", "width"]
+    wanted = described.selectExpr(*pair, "size(shingles) AS size", "explode(shingles) AS shingle")
+    held = texts.selectExpr("text_hash", "explode(shingles) AS shingle")
+    shared = wanted.join(held, held.columns, "semi")
+    counted = aggregate(shared, [*pair, "size"], "count(*) / size AS containment")
+    return counted.where(F.col("containment") >= rule.threshold).selectExpr(
+        "text_hash", "item_id", "containment", f"width < {rule.shingle_words} AS is_phrase"
+    )
+
+
+def _distinct_by_owner(
+    parts: Iterable[tuple[np.ndarray, np.ndarray]], n_owners: int
+) -> pa.ListArray:
+    """Each owner's distinct hashes, from parts that pair owners with hashes."""
+    nothing = np.empty(0, np.int64), np.empty(0, np.uint64)
+    owners, hashes = map(np.concatenate, zip(nothing, *parts, strict=True))
+    order = np.lexsort((hashes, owners))
+    owners, hashes = owners[order], hashes[order].view(np.int64)
+    is_new = (np.diff(owners, prepend=-1) != 0) | (hashes != np.roll(hashes, 1))
+    return as_lists(hashes[is_new], np.bincount(owners[is_new], minlength=n_owners))

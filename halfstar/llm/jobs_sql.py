@@ -1,5 +1,7 @@
 """Plain DuckDB SQL for those results of :mod:`halfstar.llm.jobs` that SQL can state."""
 
+from halfstar.llm.shingles import UNSPACED, WORD_CHARACTER
+
 BYTE_BALANCED_SHARDS = """
 WITH sized AS (
     SELECT doc_id, coalesce(strlen(text), 0) + 16 AS size FROM documents
@@ -12,12 +14,14 @@ SELECT doc_id, size, shard::INT AS shard,
 FROM placed
 """
 
-CONTAINED_BENCHMARK_ITEMS = r"""
+CONTAINED_BENCHMARK_ITEMS = rf"""
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark
     UNION ALL SELECT false, doc_id, text FROM documents
 ), words AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pN]+') AS w FROM texts
+    SELECT is_item, id, regexp_replace(lower(text), '{UNSPACED}', ' \0 ', 'g') AS spaced,
+           regexp_extract_all(spaced, '{WORD_CHARACTER}+') AS w
+    FROM texts
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest(list_zip(w, w[2:], w[3:], w[4:], w[5:], true)) AS shingle
     FROM words

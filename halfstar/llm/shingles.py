@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import GOLDEN, mix, offsets_of, ranges, span_hashes, string_bytes
+from halfstar.llm.arrays import (
+    GOLDEN,
+    as_strings,
+    mix,
+    offsets_of,
+    ranges,
+    span_hashes,
+    string_bytes,
+)
 from halfstar.llm.frames import SLICE_ROWS
 
 SHINGLE_WORDS = 5
@@ -15,17 +23,25 @@ SHINGLE_WORDS = 5
 HASH_BITS = 64 - (SLICE_ROWS - 1).bit_length()
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
 
+# What words consist of, and the scripts that put no spaces between them, as RE2 patterns.
+WORD_CHARACTER = r"[\pL\pN\pM]"
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
-_ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
+_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 def word_hashes(texts: pa.Array, keep_punctuation: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all lower-cased words in order, and the number of words in each text."""
+    """The hashes of all lower-cased words in order, and the number of words in each text.
+
+    Words lie between ASCII white space. Without ``keep_punctuation`` they are the runs of letters,
+    digits and marks instead, except that each character of an ``UNSPACED`` script is a word.
+    """
     data, offsets = string_bytes(pc.utf8_lower(texts))
-    inside = _NOT_SPACE[data] if keep_punctuation else _outside_punctuation(data)
+    inside, breaks = (_NOT_SPACE[data], []) if keep_punctuation else _word_characters(data)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
-    continues[offsets] = False
+    continues[offsets] = continues[breaks] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
     return span_hashes(data, starts, lengths), np.diff(np.searchsorted(starts, offsets))
@@ -55,10 +71,15 @@ def tagged(owners: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return owners.astype(np.uint64) << HASH_BITS | shingles
 
 
-def _outside_punctuation(data: np.ndarray) -> np.ndarray:
-    """Mark all bytes but ASCII non-alphanumerics, U+0080-U+00BF and U+2000-U+203F."""
-    inside = _ALPHANUMERIC[data]
-    latin = np.flatnonzero(data == 0xC2)
-    general = np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
-    inside[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
-    return inside
+def _word_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the bytes of words, and give the offsets around each character that is one by itself."""
+    inside, beyond_ascii = _ALPHANUMERIC[data], np.flatnonzero(data >= 0x80)
+    starts = beyond_ascii[data[beyond_ascii] >= 0xC0]
+    sizes = 2 + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
+    coded = as_strings(data[beyond_ascii], offsets_of(sizes)).dictionary_encode()
+    is_inside, is_alone = (
+        np.asarray(pc.match_substring_regex(coded.dictionary, kind).take(coded.indices))
+        for kind in (WORD_CHARACTER, UNSPACED)
+    )
+    inside[beyond_ascii] = np.repeat(is_inside, sizes)
+    return inside, np.concatenate([starts[is_alone], (starts + sizes)[is_alone]])

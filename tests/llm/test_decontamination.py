@@ -2,18 +2,20 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from halfstar.llm import jobs, jobs_sql
-from halfstar.llm.containment import ContainmentIndex
+from halfstar.llm.bloom import bloom_filter
 from halfstar.llm.decontamination import (
     Containment,
     contamination_report,
     drop_contaminated,
     find_leaks,
 )
-from halfstar.sources.tables import small_table
+from halfstar.sources.tables import read_table, small_table
 from tests.helpers import assert_same_rows, query, tuples
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
 
@@ -27,7 +29,21 @@ def shingles(text):
     return {tuple(words[n : n + 5]) for n in range(len(words) - 4)}
 
 
-def test_search_equals_brute_force_for_items_of_every_size():
+def search(spark, texts, items, rule=Containment()):
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), rule)
+    return sorted(tuples(leaks.select("doc_id", "item_id", "containment")))
+
+
+@pytest.mark.parametrize(("max_bytes", "most_others"), [(1 << 20, 5), (4_096, 10**4), (1, 10**5)])
+def test_the_filter_passes_every_member_and_few_others(spark, max_bytes, most_others):
+    hashes = np.random.default_rng(0).integers(2**64, size=105_000, dtype=np.uint64)
+    table = small_table(spark, zip(hashes[:5_000].view(np.int64).tolist()), "hash long")
+    passing = bloom_filter(table, 5_000, max_bytes).passing(hashes)
+    assert passing[:5_000].tolist() == list(range(5_000)) and len(passing) <= 5_000 + most_others
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 1])
+def test_search_equals_brute_force_for_items_of_every_size(spark, filter_bytes):
     items = [prose(size, size) for size in (*range(5, 70), 130, 300, 1_100)]
     texts = []
     for seed, item in enumerate(items, 10_000):
@@ -42,18 +58,34 @@ def test_search_equals_brute_force_for_items_of_every_size():
     held, wanted = ([shingles(text) for text in side] for side in (texts, items))
     shares = [(t, i, len(a & b) / len(b)) for t, a in enumerate(held) for i, b in enumerate(wanted)]
     assert sum(0.7 < share < 0.8 for *_, share in shares) > 20
-    found = ContainmentIndex.of(pa.array(items), 0.8, 5, 1e-6).search(pa.array(texts))
-    assert list(zip(*found, strict=True)) == [row for row in shares if row[2] >= 0.8]
+    found = search(spark, texts, items, Containment(filter_bytes=filter_bytes))
+    assert found == [row for row in shares if row[2] >= 0.8]
 
 
-def test_items_shorter_than_a_shingle_are_found_inside_texts():
+def test_items_shorter_than_a_shingle_are_found_inside_texts(spark):
     items = ["a", "b c", "d e f", "g h i j", "k l m n o", "?!", "c b"]
     texts = ["x A, b c; d e f g h i j k l m n o x", "ax b x c d e", "f g h i", "j", "", "c b"]
-    found = ContainmentIndex.of(pa.array(items), 0.8, 5, 1e-6).search(pa.array(texts))
-    assert list(zip(*found, strict=True)) == [*((0, item, 1.0) for item in range(5)), (5, 6, 1.0)]
+    assert search(spark, texts, items) == [*((0, item, 1.0) for item in range(5)), (5, 6, 1.0)]
+
+
+def test_scripts_without_spaces_are_searched_by_character(spark):
+    # Made-up test questions.
+    items = ["哪条河流经这座古老的城市？", "どの川が町を流れますか", "แม่น้ำสายใดไหลผ่านเมือง"]
+    texts = [f"他问，{items[0][:-1]}。", f"あの{items[1]}と", f"ถามว่า{items[2]}นี้", "古老的城市"]
+    assert search(spark, texts, items) == [(n, n, 1.0) for n in range(3)]
+
+
+def test_the_corpus_is_scanned_once_for_a_benchmark_of_many_slices(spark, small, written_plans):
+    docs, before = read_table(spark, small, "documents"), len(written_plans)
+    words = "array_join(transform(sequence(1, 30), n -> hex(xxhash64(id, n))), ' ')"
+    items = spark.range(10_000).selectExpr("id + 1000000 AS item_id", f"{words} AS text")
+    leaks = find_leaks(docs, items.union(read_table(spark, small, "benchmark")))
+    assert sum("ReadSchema: struct<doc_id:bigint,text:" in p for p in written_plans[before:]) == 1
+    expected = f"SELECT doc_id, unnest(item_ids) FROM ({jobs_sql.CONTAINED_BENCHMARK_ITEMS})"
+    assert_same_rows(leaks.select("doc_id", "item_id"), query(small, expected))
 
 
-def test_odd_rows_and_several_blocks_of_items(spark):
+def test_odd_rows_and_phrases(spark):
     # A made-up test question.
     question = "Which river flows through the old town of Zuvreol, and why?"
     items = [(1, question), (1, question), (2, None), (3, "?!"), (4, "one"), (None, prose(9, 20))]
@@ -67,12 +99,14 @@ def test_odd_rows_and_several_blocks_of_items(spark):
     docs = with_clashes(documents(spark, [*clean, *leaks, (4, "One.")]))
     items = with_clashes(benchmark(spark, items))
     assert_same_rows(
-        find_leaks(docs, items, Containment(block_bytes=100)).select("doc_id", "item_id"),
+        find_leaks(docs, items).select("doc_id", "item_id"),
         [(200, 1), (100, 1), (100, None), (None, 1), (201, 4), (4, 4)],
     )
-    kept = drop_contaminated(docs, items)
+    kept = drop_contaminated(docs, items, phrases=True)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)
+    by_default = drop_contaminated(docs, items).select("doc_id", "text")
+    assert_same_rows(by_default, [*clean, leaks[-1], (4, "One.")])
 
 
 def test_empty_tables(spark):
@@ -89,10 +123,10 @@ def test_the_job_matches_its_sql(spark, small):
 
 
 def test_the_job_matches_its_sql_for_short_items(spark, tmp_path):
-    docs = {"doc_id": [1, 2, 3, 4], "text": ["v w A, b x y z", "a bx", "b a", None]}
-    items = {"item_id": [1, 2, 3], "text": ["a b", "z", "?!"]}
+    docs = {"doc_id": range(5), "text": ["v w A, b x y z", "a bx", "b a", None, "x日本、z語"]}
+    items = {"item_id": [1, 2, 3, 4], "text": ["a b", "z", "?!", "日本"]}
     pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
     pq.write_table(pa.table(items), tmp_path / "benchmark.parquet")
     expected = query(str(tmp_path), jobs_sql.CONTAINED_BENCHMARK_ITEMS)
-    assert sorted(expected["item_ids"].to_pylist()) == [[], [], [], [1, 2]]
+    assert sorted(expected["item_ids"].to_pylist()) == [[], [], [], [1, 2], [2, 4]]
     assert_same_rows(jobs.benchmark_contamination(spark, str(tmp_path)), expected)
