@@ -8,7 +8,7 @@ trees grown without it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from math import log
 
 import numpy as np
@@ -20,6 +20,7 @@ from halfstar.llm.arrays import as_lists
 from halfstar.llm.blocks import entries
 from halfstar.llm.boosting import Boosting, Forest, fit_forest, fit_isotonic
 from halfstar.llm.frames import freeing_shuffles, key_table, map_slices, text_function, whole_text
+from halfstar.llm.stored import load_fields, save_fields
 from halfstar.llm.toxicity_features import term_counts, text_features
 from halfstar.operators.relational import aggregate
 from halfstar.sources.scratch import materialize_measured, scratch_scope
@@ -30,12 +31,11 @@ class Training:
     """The settings of :func:`fit_toxicity`.
 
     At most ``max_rows`` labelled documents, chosen by a hash of their ids, are learned from. The
-    lexicon has the ``max_terms`` most telling terms among those that are at least ``min_lift``
-    times as common in toxic texts as in clean ones.
+    lexicon has every term of theirs that is at least ``min_lift`` times as common in toxic texts as
+    in clean ones.
     """
 
     max_rows: int = 50_000
-    max_terms: int = 20_000
     min_lift: float = 5.0
     folds: int = 5
     boosting: Boosting = field(default_factory=Boosting)
@@ -81,11 +81,26 @@ def fit_toxicity(
     return ToxicityModel(lexicons[-1], forest, fit_isotonic(margins, toxic))
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Write a model as new Parquet tables. The trees go last and complete it."""
+    spark.createDataFrame(model.lexicon).write.parquet(f"{folder}/lexicon")
+    calibration = {"knots": np.stack(model.calibration)}
+    save_fields(spark, f"{folder}/trees", forest=asdict(model.forest), calibration=calibration)
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Open a model that :func:`save_toxicity` completed."""
+    parts = load_fields(spark, f"{folder}/trees")
+    lexicon = spark.read.parquet(f"{folder}/lexicon").toArrow().combine_chunks()
+    return ToxicityModel(lexicon, Forest(**parts["forest"]), tuple(parts["calibration"]["knots"]))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on a row's ``text`` alone.
 
     A null text scores as the empty one, and texts of any length are read whole. Every row stays,
-    repeated or not, with all its columns; one already named ``score`` is replaced.
+    repeated or not, with all its columns; one already named ``score`` is replaced. No rows give no
+    rows.
     """
     return docs.withColumn("score", _score(docs.sparkSession, model))
 
@@ -130,11 +145,12 @@ def _lexicons(examples: DataFrame, prior: float, settings: Training) -> list[pa.
         """The log of a term's lift, as if it had also been seen in two average texts.
 
         Near copies of one toxic text would vouch for all its rare words. They repeat a word after
-        the same neighbour, so a term counts no more often than it has distinct predecessors.
+        the same neighbour, so a term counts no more often than it has distinct predecessors. Their
+        number is estimated from the bits that they set, by linear counting.
         """
         toxic, clean = (f"FILTER (WHERE toxic = {y} AND fold != {left_out})" for y in (1, 0))
-        n_toxic, variety = f"sum(n_texts) {toxic}", f"bit_count(bit_or(contexts) {toxic})"
-        support = f"if({variety} < 32, least({n_toxic}, {variety}), {n_toxic})"
+        variety = f"round(-64 * ln(1 - bit_count(bit_or(contexts) {toxic}) / 64))"
+        support = f"least(sum(n_texts) {toxic}, {variety})"
         odds = f"({support} + {2 * prior}D) / (nvl(sum(n_texts) {clean}, 0) + {2 - 2 * prior}D)"
         lift = f"ln({odds}) - ({log(prior / (1 - prior))}D)"
         return f"if({support} > 1 AND {lift} >= {log(settings.min_lift)}D, {lift}, 0)"
@@ -146,9 +162,7 @@ def _lexicons(examples: DataFrame, prior: float, settings: Training) -> list[pa.
         ["is_stem", "term"],
         *(f"{weight(fold)} AS {name}" for fold, name in enumerate(names)),
     )
-    best = F.greatest(*names)
-    telling = weights.where(best > 0).orderBy(best.desc(), "term", "is_stem")
-    terms = telling.limit(settings.max_terms).toArrow()
+    terms = weights.where(F.greatest(*names) > 0).toArrow().combine_chunks()
     return [terms.select(["is_stem", "term", n]).rename_columns({n: "weight"}) for n in names]
 
 

@@ -1,12 +1,23 @@
 """The toxicity features, the boosted trees, the calibration, and held-out accuracy."""
 
+import random
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from halfstar.llm import jobs
 from halfstar.llm.boosting import Boosting, fit_forest, fit_isotonic
-from halfstar.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
+from halfstar.llm.toxicity import (
+    Training,
+    drop_toxic,
+    fit_toxicity,
+    load_toxicity,
+    save_toxicity,
+    score_toxicity,
+)
 from halfstar.llm.toxicity_features import text_features
 from halfstar.sources.tables import small_table
 from tests.helpers import assert_same_rows, query, tuples
@@ -33,6 +44,78 @@ def test_features_by_hand():
     assert features["obfuscation_rate"] == [1 / 5, 2 / 4, 0, 0, 0]
 
 
+def test_features_equal_a_plain_reading_word_by_word():
+    def plain(written):
+        trimmed = written.lower().rstrip(string.punctuation).lstrip("!.-(")
+        unmasked = trimmed.translate(str.maketrans("013457@$!", "oieastasi"))
+        return trimmed, re.sub(r"[._*-]", "", re.sub(r"(.)\1\1+", r"\1", unmasked))
+
+    def features(text):
+        written = text.split()
+        words = [plain(word)[1] for word in written]
+        n, size = len(written) + 1, len("".join(written)) or 1
+        weights = [3 * (word == "snorfle") + 2 * word.startswith("blat") for word in words]
+        pronouns = [at for at, word in enumerate(words) if word in ("you", "du")]
+        gaps = {
+            at: min((abs(at - pronoun) for pronoun in pronouns), default=np.inf)
+            for at in np.flatnonzero(weights)
+        }
+        disguised = [w for w in written if len(set(plain(w))) > 1 and re.search("[A-Za-z]", w)]
+        return {
+            "term_density": len(gaps) / n,
+            "term_top_2": sum(sorted(dict(zip(written, weights, strict=True)).values())[-2:]),
+            "second_person_rate": len(pronouns) / n,
+            "second_person_proximity": 1 / min(gaps.values(), default=np.inf),
+            "aimed_weight": sum(weights[at] for at, gap in gaps.items() if gap <= 5),
+            "capital_rate": sum(map(str.isupper, text)) / size,
+            "punctuation_rate": sum(map(text.count, string.punctuation)) / size,
+            "obfuscation_rate": len(disguised) / n,
+        }
+
+    draw, lexicon = random.Random(0), [[False, True], ["snorfle", "blat"], [3, 2]]
+    words = "snorfle SN0RFLE! s.n.o.r.f.l.e blaaatwit bl@t You (du) yours2 the of ... 1337".split()
+    texts = [" ".join(draw.choices(words, k=n % 25)) for n in range(300)]
+    actual = text_features(pa.array(texts), pa.table(lexicon, ["is_stem", "term", "weight"]))
+    for row, expected in enumerate(map(features, texts)):
+        assert {name: actual[name][row] for name in expected} == pytest.approx(expected)
+
+
+def test_trees_equal_trying_every_split_recursively():
+    def step(rows, depth):
+        def worth(own):
+            return slope[own].sum() ** 2 / (curvature[own].sum() + settings.l2)
+
+        sides = [(rows & (x <= cut), rows & (x > cut)) for x in matrix.T for cut in range(9)]
+        left, right = max(sides, key=lambda halves: sum(map(worth, halves)))
+        if depth and worth(left) + worth(right) - worth(rows) >= settings.min_gain:
+            return step(left, depth - 1) + step(right, depth - 1)
+        return rows * slope[rows].sum() / (curvature[rows].sum() + settings.l2)
+
+    draw, settings = np.random.default_rng(0), Boosting(trees=8)
+    matrix = draw.integers(10, size=(800, 4)).astype(float)
+    toxic = (matrix[:, 0] * matrix[:, 1] + draw.normal(0, 9, 800) > 4 * matrix[:, 2]).astype(int)
+    margin = np.full(800, np.log((toxic.sum() + 0.5) / (800.5 - toxic.sum())))
+    for _ in range(settings.trees):
+        chance = 1 / (1 + np.exp(-margin))
+        slope, curvature = toxic - chance, chance * (1 - chance)
+        margin += settings.learning_rate * step(np.ones(800, bool), settings.depth)
+    assert fit_forest(matrix, toxic, settings).margin(matrix) == pytest.approx(margin)
+
+
+def test_a_stored_model_keeps_every_telling_term_however_many(spark, tmp_path):
+    draw = random.Random(0)
+    rude = sorted({"".join(draw.sample(string.ascii_lowercase, 8)) for _ in range(21_000)})
+    rows = [(n, " ".join(draw.sample(rude, len(rude)))) for n in range(6)]
+    rows += [(n, prose(n, 9)) for n in range(6, 90)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, labels(spark, [(n, int(n < 6)) for n in range(90)]))
+    save_toxicity(spark, model, str(tmp_path))
+    stored = load_toxicity(spark, str(tmp_path))
+    assert set(rude) <= set(stored.lexicon["term"].to_pylist())
+    texts = pa.array([text for _, text in rows[5:8]])
+    assert stored.probabilities(texts) == model.probabilities(texts)
+
+
 def test_trees_learn_an_interaction():
     matrix = np.random.default_rng(0).random((4_000, 4))
     truth = (matrix[:, 0] > 0.3) & ((matrix[:, 1] > 0.6) | (matrix[:, 2] < 0.2))
