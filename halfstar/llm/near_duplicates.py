@@ -4,14 +4,15 @@
 2. Nodes that agree in a band of their signatures share a bucket.
 3. Each bucket's members are checked against its most central one. That joins a group of near
    copies with a linear number of checks.
-4. Where a bucket still holds several classes, the members outside its largest class are checked
-   against the rest, so no candidate that could join two classes is skipped. Two filters that cannot
-   lose a link keep this small: one on shingles that no rival has, one on parity bits.
+4. A bucket that still holds many classes is a crowd, such as pages made from one template. Its
+   members move to the buckets of an exact prefix filter, where step 3 is repeated.
+5. Where a bucket still holds several classes, the members outside its largest class are checked
+   against the rest, so no candidate that could join two classes is skipped. Sizes and parity bits
+   rule out most of those pairs before their texts are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import as_lists, runs
+from halfstar.llm.arrays import as_lists
 from halfstar.llm.bag_minhash import PARITY_BITS, Bags, band_hashes
 from halfstar.llm.blocks import entries
 from halfstar.llm.frames import freeing_shuffles, key_table, map_slices, matching, whole_text
-from halfstar.llm.shingles import HASH_BITS, SHINGLE_WORDS
+from halfstar.llm.prefixes import prefix_buckets
+from halfstar.llm.shingles import SHINGLE_WORDS
 from halfstar.llm.tiles import TILE_ROWS, compare_in_tiles
 from halfstar.operators.components import label_nodes, lowest_reachable
 from halfstar.operators.lookup import lookup_for, store_lookup
@@ -34,8 +36,9 @@ from halfstar.sources.scratch import keeps_only_result, materialize
 _SKETCH_SCHEMA = (
     "node long, high long, low long, total long, buckets array<long>, parity array<long>"
 )
+# A member of a bucket, and the largest total of any text that it could be linked to there.
+_PLACE = ["bucket", "node", "room"]
 _ROUNDING = 1e-9
-_SHINGLES_PER_SHARD = 250_000
 
 
 @dataclass(frozen=True)
@@ -107,8 +110,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def _links(texts: DataFrame, rule: Resemblance) -> DataFrame:
     """Edges ``a, b`` that connect exactly the documents of each class."""
     sketches = materialize(_sketch(texts, rule), "sketches")
-    summary = "total", "buckets", "parity"
-    same = (f"first({name}) AS {name}" for name in summary)
+    same = (f"first({name}) AS {name}" for name in ("total", "buckets", "parity"))
     distinct = aggregate(sketches, ["high", "low"], "min(node) AS node", "count(*) AS n", *same)
     bags = store_lookup(distinct, "high")
     copied = bags.with_table(bags.table.where("n > 1")).select("low AS own_low", "node AS a")
@@ -117,11 +119,20 @@ def _links(texts: DataFrame, rule: Resemblance) -> DataFrame:
     members = _bucket_members(bags.table)
     wanted = key_table(members.selectExpr("explode(array(node, pivot)) AS node"))
     own_texts = texts.join(wanted, "node", "semi").distinct()
-    summaries = bags.table.select("node", *summary).join(wanted, "node", "semi")
+    summaries = bags.table.select("node", "total", "parity").join(wanted, "node", "semi")
     suspects = materialize(own_texts.join(summaries, "node"), "suspects")
 
     labels = label_nodes(_verified(_pivot_pairs(members, suspects, rule), suspects, rule))
-    further = _verified(_remaining_pairs(members, labels, suspects, rule), suspects, rule)
+    unsettled = _unsettled(members.selectExpr("bucket", "node", "double('inf') AS room"), labels)
+    crowded = unsettled.where(f"n_probes > {rule.crowd}")
+    if not crowded.isEmpty():
+        crowd = suspects.join(key_table(crowded.select("node")), "node", "semi")
+        regrouped = _regrouped(crowd, labels, rule)
+        pairs = _pivot_pairs(regrouped.where("is_rival"), suspects, rule)
+        labels = label_nodes(_verified(pairs, suspects, rule).union(labels.select("label", "node")))
+        others = unsettled.where(f"n_probes <= {rule.crowd}")
+        unsettled = _unsettled(others.select(_PLACE).union(regrouped.select(_PLACE)), labels)
+    further = _verified(_remaining_pairs(unsettled, suspects, rule), suspects, rule)
     return union_all([copies, labels.selectExpr("label AS a", "node AS b"), further])
 
 
@@ -176,51 +187,62 @@ def _pivot_pairs(members: DataFrame, suspects: DataFrame, rule: Resemblance) ->
     return described.where(differing <= rule.slack * F.expr("total_a + total_b")).select("a", "b")
 
 
-def _remaining_pairs(
-    members: DataFrame, labels: DataFrame, suspects: DataFrame, rule: Resemblance
-) -> DataFrame:
+@keeps_only_result
+def _regrouped(crowd: DataFrame, labels: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members of prefix buckets that have room for a partner, with each bucket's ``pivot``.
+
+    That is the member with the most room to spare, and ``is_rival`` marks those that it could join.
+    """
+    placed = _labelled(prefix_buckets(crowd, rule.threshold, rule.shingle_words), labels)
+    buckets = aggregate(
+        placed,
+        ["bucket"],
+        "count(*) AS n",
+        "min(total) AS least_total",
+        "max(room) AS most_room",
+        "max(struct(room - total, node, label, total, room)) AS best",
+    )
+    members = store_lookup(buckets.where("n > 1 AND least_total <= most_room"), "bucket")
+    return members.attach(placed).where("least_total <= room AND total <= most_room").selectExpr(
+        *_PLACE,
+        "best.node AS pivot",
+        "label != best.label AND best.total <= room AND total <= best.room AS is_rival",
+    )
+
+
+def _remaining_pairs(unsettled: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
     """The pairs that share a bucket but not yet a class, and that no filter can rule out."""
-    labelled = members.join(labels, "node", "left")
-    unsettled = _unsettled(labelled.selectExpr("bucket", "node", "nvl(label, node) AS label"))
-    in_crowd = F.col("n_probes") > rule.crowd
-    crowd = suspects.join(key_table(unsettled.where(in_crowd).select("node")), "node", "semi")
-    loners = key_table(_loners(crowd, rule)).withColumnRenamed("node", "loner")
-    thinned = unsettled.join(loners, in_crowd & (F.col("node") == F.col("loner")), "anti")
-    rivals = _unsettled(thinned.select("bucket", "node", "label"))
-    described = rivals.join(suspects.drop("text"), "node")
-    compare = partial(_close_pairs, rule)
-    return compare_in_tiles(described, "bucket", compare, "a long, b long", rule.tile_rows)
+    described, compare = unsettled.join(suspects.drop("text"), "node"), partial(_close_pairs, rule)
+    pairs = compare_in_tiles(described, "bucket", compare, "a long, b long", rule.tile_rows)
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _close_pairs(rule: Resemblance, probes: pa.Table, others: pa.Table) -> pa.Table:
-    """The pairs of a tile that pass the parity filter, each only in the first bucket it shares."""
+    """The pairs of a tile that pass the filters on sizes and parity bits."""
 
     def both(name: str) -> tuple[np.ndarray, np.ndarray]:
         return probes[name].to_numpy()[:, None], others[name].to_numpy()
 
-    def elements(name: str, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        sides = (entries(side, name).to_numpy().reshape(-1, width).T for side in (probes, others))
-        return zip(*sides, strict=True)
-
     (a, b), (label_a, label_b), (total_a, total_b) = map(both, ("node", "label", "total"))
-    allowed = rule.slack * (total_a + total_b)
+    (room_a, room_b), allowed = both("room"), rule.slack * (total_a + total_b)
+    fit = (abs(total_a - total_b) <= allowed) & (total_a <= room_b) & (total_b <= room_a)
     once = (a < b) | ~others["is_probe"].to_numpy()
-    i, j = np.nonzero(once & (label_a != label_b) & (abs(total_a - total_b) <= allowed))
+    i, j = np.nonzero(once & fit & (label_a != label_b))
+    parities = (entries(side, "parity").to_numpy() for side in (probes, others))
     flipped = np.zeros(len(i), np.int32)
-    for own, other in elements("parity", PARITY_BITS // 64):
+    for own, other in zip(*(one.reshape(-1, PARITY_BITS // 64).T for one in parities), strict=True):
         flipped += np.bitwise_count((own[i] ^ other[j]).view(np.uint64))
     close = flipped <= allowed[i, j]
-    i, j = i[close], j[close]
+    return pa.table({"a": a[i[close], 0], "b": b[j[close]]})
 
-    first_shared = np.zeros(len(i), np.int64)
-    for own, other in reversed(list(elements("buckets", rule.bands))):
-        first_shared = np.where(own[i] == other[j], own[i], first_shared)
-    here = first_shared == probes["bucket"].to_numpy()[i]
-    return pa.table({"a": a[i[here], 0], "b": b[j[here]]})
 
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    return members.join(labels, "node", "left").withColumn("label", F.nvl("label", "node"))
 
-def _unsettled(members: DataFrame) -> DataFrame:
+
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets with several classes; those outside the largest are probes."""
+    members = _labelled(members, labels)
     buckets = aggregate(
         aggregate(members, ["bucket", "label"], "count(*) AS n"),
         ["bucket"],
@@ -233,43 +255,6 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return materialize(flagged, "unsettled")
 
 
-def _loners(crowd: DataFrame, rule: Resemblance) -> DataFrame:
-    """The nodes with too many shingles of their own to resemble any other text of the crowd.
-
-    Documents that merely share a long passage fill buckets together, and this removes them in
-    linear time.
-    """
-    n_shards = crowd.selectExpr("nvl(sum(total), 0)").first()[0] // _SHINGLES_PER_SHARD + 1
-
-    def deal(batch: pa.RecordBatch) -> dict:
-        """A slice's distinct shingles in one row per shard; a repeated one has no ``share``."""
-        bags = Bags.of(batch["text"], rule.shingle_words)
-        shingles, first, _, holders = np.unique_all(bags.shingles.view(np.int64))
-        owners = bags.owners[first]
-        shards, sizes = runs(shingles // ((1 << HASH_BITS) // n_shards + 1))
-        return {
-            "shard": shards,
-            "shingle": as_lists(shingles, sizes),
-            "node": as_lists(batch["node"].take(owners), sizes),
-            "share": as_lists(bags.weights[first] / bags.totals[owners] * (holders == 1), sizes),
-        }
-
-    def own_shares(shard: pa.Table) -> pa.Table:
-        shingles, nodes, shares = (entries(shard, name) for name in ("shingle", "node", "share"))
-        _, first, _, holders = np.unique_all(shingles)
-        nodes, owners = np.unique_inverse(nodes.take(first))
-        own = np.bincount(owners, shares.to_numpy()[first] * (holders == 1))
-        return pa.table({"node": nodes, "share": -own})
-
-    schema = "shard long, shingle array<long>, node array<long>, share array<double>"
-    shards = map_slices(crowd.select("node", "text"), deal, schema).groupBy("shard")
-    # Each text of a node adds 1, and each shingle that only it has takes its share away again.
-    terms = shards.applyInArrow(own_shares, "node long, share double")
-    terms = terms.union(crowd.selectExpr("node", "1.0D"))
-    common = aggregate(terms, ["node"], "sum(share) AS share")
-    return common.where(F.col("share") < rule.threshold - _ROUNDING).select("node")
-
-
 def _verified(pairs: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
     """The pairs whose whole texts reach the threshold."""
 

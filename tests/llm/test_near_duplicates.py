@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import near_duplicates
+from halfstar.llm import jobs, near_duplicates, prefixes
 from halfstar.llm.bag_minhash import Bags
 from halfstar.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, query, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, odd_rows, prose, with_clashes
 
 
@@ -78,13 +78,57 @@ def test_classes_equal_brute_force_among_crowds_and_chains(spark, without_broadc
 
 
 def test_only_texts_that_are_a_fifth_their_own_leave_a_crowd(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_SHARD", 500)
+    monkeypatch.setattr(prefixes, "_SHINGLES_PER_SHARD", 500)
     # The passage has 80 shingles, and text number n has n more that no other has.
     texts = [" ".join([prose(1, 84), *(f"own{n}x{m}" for m in range(n))]) for n in range(40)]
     docs = documents(spark, enumerate(texts))
     crowd = docs.selectExpr("doc_id AS node", "text", "80 + doc_id AS total")
-    loners = near_duplicates._loners(crowd.repartition(15), Resemblance())
-    assert_same_rows(loners, [(n,) for n in range(21, 40)])
+    members = prefixes.prefix_buckets(crowd.repartition(15), 0.8, 5)
+    assert members.select("bucket").distinct().count() == 1
+    assert_same_rows(members.drop("bucket"), [(n, 80 + n, 100.0 - n) for n in range(21)], 1e-3)
+
+
+def test_every_link_has_a_prefix_bucket_with_room_for_it(spark):
+    line, passage = prose(1, 12), prose(2, 60)
+    texts = [f"{line} " * (n % 5) + edited(passage, n % 30, n % 3) for n in range(150)]
+    crowd = documents(spark, enumerate(texts)).selectExpr("doc_id AS node", "text", "100 AS total")
+    members = prefixes.prefix_buckets(crowd.repartition(3), 0.8, 5)
+    pairs = members.alias("a").join(members.alias("b"), "bucket")
+    offered = pairs.where("a.node < b.node AND a.total <= b.room AND b.total <= a.room")
+    bags = list(map(bag, texts))
+    links = {(a, b) for a, b in combinations(range(150), 2) if similarity(bags[a], bags[b]) >= 0.8}
+    assert len(links) > 500 and links <= set(tuples(offered.select("a.node", "b.node").collect()))
+
+
+@pytest.mark.parametrize("kind", ["own words", "shared fillers", "mostly linked"])
+def test_pages_of_one_template_are_not_verified_pair_by_pair(spark, monkeypatch, kind):
+    def words(name, n):
+        return " ".join(f"{name}x{place}" for place in range(n))
+
+    def text(n):
+        return {
+            "own words": f"{words('t', 404)} {words(n, 52)}",
+            "shared fillers": f"{words(n, 30)} {words('t', 404)} {words(n + 1, 30)}",
+            "mostly linked": f"{words('t', 404)} {words(n, 40 + n % 25)}",
+        }[kind]
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    n_texts, verified, counts = 1_500, near_duplicates._verified, []
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    classes = near_duplicate_classes(documents(spark, [(n, text(n)) for n in range(n_texts)]))
+    n_linked = {"own words": 0, "shared fillers": 25, "mostly linked": 21}[kind]
+    expected = [(n, 0 if n % 25 < n_linked else n) for n in range(n_texts)]
+    assert_same_rows(classes.select("doc_id", "class_id"), expected)
+    assert sum(counts) <= 3 * n_texts
+
+
+def test_the_job_equals_brute_force(spark, small):
+    expected = brute_force_classes(tuples(query(small, "SELECT doc_id, text FROM documents")))
+    classes = jobs.near_duplicate_documents(spark, small)
+    assert_same_rows(classes, [(id_, low, id_ == low) for id_, low in expected.items()])
 
 
 def test_dropping_keeps_one_row_of_each_class_of_odd_rows(spark):
