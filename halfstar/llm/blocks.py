@@ -32,7 +32,7 @@ POSITIONS_SCHEMA = (
 _SERIAL_BITS = 20
 _NOT_UTF8 = b"\xff"
 # A block is a row of several megabytes, so Parquet must check its row groups' size at every row.
-_LARGE_ROWS = {
+LARGE_ROWS = {
     "compression": "zstd",
     "parquet.enable.dictionary": False,
     "parquet.block.size": 6 << 20,
@@ -160,7 +160,7 @@ def join_replies(
 def store_large_rows(rows: DataFrame, key: str) -> DataFrame:
     """Store blocks or shards in buckets, so that messages come to them and they stay in place."""
     buckets = shuffle_partitions(rows.sparkSession)
-    return materialize_bucketed(rows, f"by-{key}", key, buckets, _LARGE_ROWS)
+    return materialize_bucketed(rows, f"by-{key}", key, buckets, LARGE_ROWS)
 
 
 def word_blocks(

@@ -50,20 +50,25 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def text_slices(*columns: pa.Array) -> Iterator[slice]:
-    """Slices of at most ``SLICE_ROWS`` rows and, unless of one row, ``SLICE_BYTES`` of text."""
+def text_slices(*columns: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """Slices of at most ``max_rows`` rows and, unless of one row, ``SLICE_BYTES`` of text."""
     sizes = sum(pc.binary_length(texts).to_numpy() for texts in columns)
-    return bounded_slices(np.maximum(sizes, SLICE_BYTES // SLICE_ROWS), SLICE_BYTES)
+    return bounded_slices(np.maximum(sizes, SLICE_BYTES // max_rows), SLICE_BYTES)
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, *texts: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    *texts: str,
+    max_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Turn bounded slices of rows into columns. ``texts`` name the non-null text columns."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(*(batch[name] for name in texts or ["text"])):
+            columns = (batch[name] for name in texts or ["text"])
+            for part in text_slices(*columns, max_rows=max_rows):
                 yield pa.record_batch(function(batch[part]))
 
     limit_arrow_batches(rows.sparkSession)

@@ -4,8 +4,8 @@
              = backoff(h) * P(w | h')      otherwise; h' is h without its first word
 
 ``backoff(h)`` hands exactly the mass that discounting freed to the words not seen after ``h``, so
-every context's probabilities add up to 1. Without any context, the freed mass is the probability of
-the unknown word. No n-gram is pruned.
+every context's probabilities add up to 1. Without any context, the freed mass goes to the unknown
+words, which share it by their spelling. No n-gram is pruned.
 
 Tokens are the runs between ASCII white space, with A-Z lower-cased, and then one end token.
 """
@@ -13,16 +13,16 @@ Tokens are the runs between ASCII white space, with A-Z lower-cased, and then on
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import offsets_of
-from halfstar.llm.blocks import Block, join_replies, map_blocks
+from halfstar.llm.blocks import LARGE_ROWS, Block, join_replies, map_blocks
 from halfstar.llm.frames import freeing_shuffles
 from halfstar.llm.ngrams import (
     BLOCK_BYTES,
@@ -37,10 +37,13 @@ from halfstar.llm.ngrams import (
     token_blocks,
     word_columns,
 )
+from halfstar.llm.spelling import Spelling, fit_spelling
+from halfstar.llm.stored import load_fields, save_fields
 from halfstar.operators.relational import aggregate
 from halfstar.sources.scratch import release
 
-_SCORES_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES_SCHEMA = """doc_id long, n_tokens long, n_known long, base_score double, score double,
+    spelling_score double"""
 
 
 def good_turing_discounts(frequencies: Mapping[int, int], largest: int) -> np.ndarray:
@@ -109,19 +112,22 @@ class KatzModel:
     unigrams: Unigrams
     levels: dict[int, Level]
     layout: Layout
+    spelling: Spelling
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """``doc_id, n_tokens, n_known, base_score, score`` for each row.
+        """``doc_id, n_tokens, n_known, base_score, score, spelling_score`` for each row.
 
         ``score`` is the text's log10 probability, and ``base_score`` that under add-one smoothed
-        unigrams, as a yardstick. ``n_known`` counts the tokens that training saw.
+        unigrams, as a yardstick. ``n_known`` counts the tokens that training saw. The yardstick
+        takes all others for one word; ``spelling_score`` is what spelling them adds to ``score``.
 
         A null text is the empty text, whose only token is the end. Texts of any length are scored
         whole. Repeated rows and null ids each give their own row, no rows give no rows, and other
         columns are ignored.
         """
         with freeing_shuffles(docs.sparkSession):
-            blocks = id_blocks(token_blocks(docs, block_bytes), self.vocabulary, self.layout)
+            words = token_blocks(docs, block_bytes)
+            blocks = id_blocks(words, self.vocabulary, self.layout, self.spelling.log_shares)
         return self.score_blocks(blocks)
 
     def score_blocks(self, blocks: DataFrame) -> DataFrame:
@@ -139,6 +145,31 @@ class KatzModel:
         evaluate = partial(_score_block, self.unigrams, discounts, self.layout)
         return join_replies(blocks, replies, evaluate, _SCORES_SCHEMA)
 
+    def save(self, folder: str) -> None:
+        """Write the model as new Parquet tables. The summary goes last and completes it."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        for order, level in self.levels.items():
+            for name in ("ngrams", "contexts"):
+                getattr(level, name).write.options(**LARGE_ROWS).parquet(f"{folder}/{name}_{order}")
+        parts = {name: asdict(getattr(self, name)) for name in ("unigrams", "layout", "spelling")}
+        discounts = {str(order): level.discounts for order, level in self.levels.items()}
+        save_fields(self.vocabulary.sparkSession, f"{folder}/summary", **parts, discounts=discounts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KatzModel:
+        """Open a model that :meth:`save` completed."""
+        parts, levels = load_fields(spark, f"{folder}/summary"), {}
+        for order, discounts in parts["discounts"].items():
+            paths = (f"{folder}/{name}_{order}" for name in ("ngrams", "contexts"))
+            levels[int(order)] = Level(*map(spark.read.parquet, paths), discounts)
+        return cls(
+            spark.read.parquet(f"{folder}/vocabulary"),
+            Unigrams(**parts["unigrams"]),
+            levels,
+            Layout(**parts["layout"]),
+            Spelling(**parts["spelling"]),
+        )
+
 
 def fit_katz(
     docs: DataFrame, order: int = 2, largest_discounted: int = 5, block_bytes: int = BLOCK_BYTES
@@ -147,7 +178,7 @@ def fit_katz(
 
     Counts above ``largest_discounted`` are taken as reliable. A context from which nothing is freed
     counts as seen once more, before a new word, so no text has probability 0. Null texts are empty
-    and repeated rows all count. Without rows, every token is the unknown word, of probability 1.
+    and repeated rows all count. Without rows, every token is unknown, and any byte is as likely.
     """
     model, blocks = _fit(docs, True, order, largest_discounted, block_bytes)
     release(blocks)
@@ -175,7 +206,8 @@ def _fit(
         words = token_blocks(docs, block_bytes, trains)
         vocabulary, layout = build_vocabulary(words)
         unigrams = _unigrams(vocabulary, largest_discounted)
-        blocks = id_blocks(words, vocabulary, layout)
+        spelling = fit_spelling(vocabulary)
+        blocks = id_blocks(words, vocabulary, layout, spelling.log_shares)
         levels: dict[int, Level] = {}
         for n in range(2, order + 1):
             ngrams = count_ngrams(blocks, n, largest_discounted + 1, layout)
@@ -188,7 +220,7 @@ def _fit(
                 else _ngram_sums(ngrams, discounts, levels[n - 1], n)
             )
             levels[n] = Level(ngrams, _contexts(sums, n, layout), discounts)
-    return KatzModel(vocabulary, unigrams, levels, layout), blocks
+    return KatzModel(vocabulary, unigrams, levels, layout, spelling), blocks
 
 
 def _unigrams(vocabulary: DataFrame, largest_discounted: int) -> Unigrams:
@@ -275,7 +307,7 @@ def _score_block(
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(lengths)[:-1])
 
-    word_counts = unigrams.count(word_ids)
+    word_counts, spellings = unigrams.count(word_ids), block.values("spellings").to_numpy()
     add_one = np.log10((word_counts + 1) / (unigrams.n_tokens + unigrams.n_words + 1))
     return pa.table(
         {
@@ -283,6 +315,7 @@ def _score_block(
             "n_tokens": lengths.astype(np.int64),
             "n_known": per_document(np.sign(word_counts)[codes]),
             "base_score": per_document(add_one[codes]),
-            "score": per_document(log_probability(max(discounts))),
+            "score": per_document(log_probability(max(discounts))) + spellings,
+            "spelling_score": spellings,
         }
     )

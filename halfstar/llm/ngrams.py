@@ -7,7 +7,7 @@ n-grams is a single row of sorted arrays, which costs Spark far less than a row
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,8 +101,16 @@ def build_vocabulary(blocks: DataFrame) -> tuple[DataFrame, Layout]:
     return vocabulary, layout
 
 
-def id_blocks(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataFrame:
-    """Replace stored blocks by ones that hold ``word_ids`` instead of words."""
+def id_blocks(
+    blocks: DataFrame,
+    vocabulary: DataFrame,
+    layout: Layout,
+    spell: Callable[[pa.Array], np.ndarray],
+) -> DataFrame:
+    """Replace stored blocks by ones that hold ``word_ids`` instead of words.
+
+    ``spellings`` has for each document the sum of ``spell`` over its unknown words.
+    """
 
     def search(known: pa.Table, requests: pa.Table) -> pa.Table:
         requests = with_word_lists(requests)
@@ -112,15 +120,19 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataF
 
     def put_back(block: Block, replies: pa.Table) -> pa.Table:
         ids = entries(replies, "ids").take(places(block.values("shards").to_numpy()))
-        word_ids = pa.ListArray.from_arrays([0, len(ids)], ids)
-        return block.row.drop_columns("shards").append_column("word_ids", word_ids)
+        unknown, spelled = np.flatnonzero(ids.to_numpy() == layout.unknown_id), np.zeros(len(ids))
+        spelled[unknown] = spell(block.values("words").take(unknown))
+        sums = np.add.reduceat(spelled[block.codes()], offsets_of(block.values("lengths"))[:-1])
+        row = block.row.drop_columns(["shards", "words"])
+        row = row.append_column("word_ids", as_lists(ids, [len(ids)]))
+        return row.append_column("spellings", as_lists(sums, [len(sums)]))
 
     ids = f"array<{layout.id_type}>"
     requests = word_requests(blocks, layout.n_shards)
     known = vocabulary.select("word", "id", "shard")
     replies = _serve(known, requests, _lanes(blocks, layout), search, f"ids {ids}")
-    positions = blocks.withColumn("shards", word_shards(layout.n_shards)).drop("words")
-    schema = f"{POSITIONS_SCHEMA}, word_ids {ids}"
+    positions = blocks.withColumn("shards", word_shards(layout.n_shards))
+    schema = f"{POSITIONS_SCHEMA}, word_ids {ids}, spellings array<double>"
     stored = store_large_rows(join_replies(positions, replies, put_back, schema), "block")
     release(blocks)
     return stored

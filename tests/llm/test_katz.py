@@ -1,27 +1,55 @@
 """The backoff language model, against one written from the definition with dictionaries."""
 
+import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from math import log10
+from math import log10, prod
 
 import numpy as np
 import pytest
 
 from halfstar.llm import jobs
-from halfstar.llm.katz import fit_katz, good_turing_discounts
+from halfstar.llm.katz import KatzModel, fit_katz, good_turing_discounts
 from halfstar.llm.ngrams import _distinct_rows
+from halfstar.sources.tables import read_table
 from tests.helpers import assert_same_rows, query, tuples
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
-START, END, UNKNOWN = "<start >", "<end >", "<unknown >"
+START, END, UNKNOWN = "<start >", "", "<unknown >"
 
 
 def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode()), END]
 
 
+class PlainSpelling:
+    def __init__(self, words):
+        self.after = defaultdict(Counter)
+        for context, byte in (step for word in words for step in self.steps(word)):
+            for cut in range(3):
+                self.after[context[cut:]][byte] += 1
+        self.step_probability = cache(self.step_probability)
+        self.left = 1 - sum(prod(self.probabilities(word)) for word in words)
+
+    def steps(self, word):
+        padded = f"  {word} ".encode()
+        return [(padded[n : n + 2], byte) for n, byte in enumerate(padded[2:])]
+
+    def step_probability(self, context, byte):
+        seen = self.after[context]
+        lower = self.step_probability(context[1:], byte) if context else 1 / 256
+        return (seen[byte] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
+
+    def probabilities(self, word):
+        return [self.step_probability(*step) for step in self.steps(word)]
+
+    def log_share(self, word):
+        return sum(map(log10, self.probabilities(word))) - log10(self.left)
+
+
 class PlainKatz:
     def __init__(self, texts, order):
         self.order, self.after = order, defaultdict(Counter)
@@ -33,6 +61,7 @@ class PlainKatz:
             frequencies[len(context)].update(seen.values())
         self.discounts = [good_turing_discounts(own, 5) for own in frequencies]
         self.distribution = cache(self.distribution)
+        self.spelling = PlainSpelling(self.after[()])
 
     def steps(self, text):
         padded = [START] * (self.order - 1) + tokens(text)
@@ -56,11 +85,14 @@ class PlainKatz:
     def scores(self, text):
         counts, words = self.after[()], tokens(text)
         denominator = counts.total() + len(counts) + 1
+        unknown = Counter(word for word in words if word not in counts)
+        spelled = sum((n * self.spelling.log_share(word) for word, n in unknown.items()), 0.0)
         return (
             len(words),
             sum(word in counts for word in words),
             sum(log10((counts[word] + 1) / denominator) for word in words),
-            sum(log10(self.probability(*step)) for step in self.steps(text)),
+            sum(log10(self.probability(*step)) for step in self.steps(text)) + spelled,
+            spelled,
         )
 
 
@@ -71,7 +103,7 @@ def test_discounts_by_hand():
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_scores_follow_the_definition_on_odd_rows(spark, order):
+def test_a_stored_model_scores_odd_rows_by_the_definition(spark, tmp_path, order):
     training = [*odd_rows()[:14], *((n, prose(n, 200, 900)) for n in range(200, 260))]
     training += odd_rows()[-4:]
     scored = [*odd_rows(), *((n, prose(n, 100, 2_000)) for n in range(250, 270))]
@@ -79,9 +111,13 @@ def test_scores_follow_the_definition_on_odd_rows(spark, order):
     for context in [(), ("w1",), ("word",), (START,), ("new",), ("w1", "w2"), (START, "w1")]:
         words = [*plain.after[()], UNKNOWN]
         assert sum(plain.probability(context[1 - order :], w) for w in words) == pytest.approx(1)
+    for context in [b"  ", b" w", b"w1", b"?w", b"??"]:
+        steps = (plain.spelling.step_probability(context, byte) for byte in range(256))
+        assert sum(steps) == pytest.approx(1)
 
     # Three blocks train and eight are scored, so the model's shards are also copied to lanes.
-    model = fit_katz(with_clashes(documents(spark, training)).coalesce(3), order)
+    fit_katz(with_clashes(documents(spark, training)).coalesce(3), order).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     actual = model.score(with_clashes(documents(spark, scored)).repartition(8))
     assert_same_rows(actual, [(id_, *plain.scores(text)) for id_, text in scored], 1e-5)
 
@@ -95,7 +131,19 @@ def test_the_job_learns_only_from_its_training_folds(spark, small):
         n_tokens, n_known, *scores = plain.scores(text)
         expected.append((id_, held_out[id_], n_tokens, n_known, plain.after[()].total(), *scores))
     assert_same_rows(jobs.language_model_scores(spark, small), expected, 1e-6)
-    assert sum(row[-1] - row[-2] for row in expected if row[1]) > 0
+    # The yardstick does not spell unknown words, so the model is compared without that part.
+    assert sum(score - spelled - base for _, held, *_, base, score, spelled in expected if held) > 0
+
+
+def test_gibberish_scores_below_held_out_prose(spark, data_root):
+    docs, draw = read_table(spark, str(data_root / "sf0.01"), "documents"), random.Random(0)
+    noise = ["".join(draw.choices(string.ascii_lowercase, k=3 + n % 7)) for n in range(300)]
+    model = fit_katz(docs.where(~jobs.in_fold(7, 2)))
+    probes = docs.where(jobs.in_fold(7, 2)).select("doc_id", "text")
+    scores = model.score(probes.union(documents(spark, [(-1, " ".join(noise))])))
+    per_token = dict(tuples(scores.selectExpr("doc_id", "score / n_tokens")))
+    gibberish = per_token.pop(-1)
+    assert np.mean([score > gibberish for score in per_token.values()]) >= 0.95
 
 
 @pytest.mark.parametrize("largest", [9, 2**20, 2**40])
@@ -110,4 +158,6 @@ def test_distinct_rows_are_exact_for_any_width_of_ids(largest):
 def test_empty_tables(spark):
     model = fit_katz(documents(spark, []))
     assert tuples(model.score(documents(spark, []))) == []
-    assert tuples(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0)]
+    spelled = 5 * log10(1 / 256)
+    scores = model.score(documents(spark, [(1, "a b")]))
+    assert_same_rows(scores, [(1, 3, 0, 0.0, spelled, spelled)])
