@@ -5,33 +5,56 @@ Every stage takes the session, the documents that the stage before it kept, and
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.llm import pieces
 from halfstar.llm.decontamination import drop_contaminated
-from halfstar.llm.jobs import PIECE_MODEL, read_table, tokenizer_file, toxicity_model
+from halfstar.llm.jobs import PIECE_MODEL, tokenizer_file
 from halfstar.llm.near_duplicates import drop_near_duplicates
-from halfstar.llm.toxicity import drop_toxic
-from halfstar.sources.scratch import keeps_only_result, release
+from halfstar.llm.toxicity import drop_toxic, fit_toxicity
+from halfstar.sources.scratch import keeps_only_result, release, scratch_scope
+from halfstar.sources.tables import read_table, write_once
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model learned from ``labels`` finds more likely clean."""
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    """Keep the documents that a model learned from ``labels`` finds more likely clean.
+
+    A null text is scored as the empty one, a long one whole, and a score of exactly 0.5 goes. Rows
+    with equal texts all stay or all go, with all their columns. Without labels every row stays, and
+    no rows give no rows.
+    """
+    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null, empty and blank texts are one group, and long ones are compared whole. Of rows that tie in
+    their id, or repeat, the one with the first text stays; rows without an id all stay. Kept rows
+    keep all their columns, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no item of the ``benchmark``."""
+    """Keep the documents that contain no item of the ``benchmark`` of five words or more.
+
+    Null and empty texts stay, and long ones are searched whole. Rows with equal texts all stay or
+    all go, whatever their ids, with all their columns. Without items every row stays, and no rows
+    give no rows.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's SentencePiece ``ids``, with checksums of them and their decoding."""
+    """Give each document's SentencePiece ``ids``, with checksums of them and their decoding.
+
+    A null or empty text has only the begin and end ids, and a long one is encoded whole. Repeated
+    rows and null ids each give their own row, no rows give no rows, and other columns are dropped.
+    """
+    from halfstar.llm import pieces
+
     return pieces.round_trip(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -43,11 +66,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result as Parquet for the next.
+
+    With an ``output_dir`` those results are kept there, and a stopped run resumes after the last
+    stage that it completed. New input therefore needs a new folder.
+    """
     docs, earlier = read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = keeps_only_result(stage)(spark, docs, sf_dir)
-        release(*earlier)
-        earlier = [docs]
+    for name, stage in STAGES:
+        if output_dir:
+            make = partial(stage, spark, docs, sf_dir)
+            with scratch_scope():
+                docs = write_once(spark, f"{output_dir}/{name}", make)
+        else:
+            docs = keeps_only_result(stage)(spark, docs, sf_dir)
+            release(*earlier)
+            earlier = [docs]
     return docs

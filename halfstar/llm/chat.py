@@ -117,7 +117,12 @@ def format_chats(
 
 
 def parse(rendered: DataFrame, template: Template = Template()) -> DataFrame:
-    """Read rendered rows back: add their ``turns`` of ``role, text``, and their ``loss_text``."""
+    """Read rendered rows back: add their ``turns`` of ``role, text``, and their ``loss_text``.
+
+    A null text or mask gives null, and an empty text no turns. Texts of any length are read whole.
+    Every row stays, repeated or not, with all its columns, except that the two new ones replace
+    their namesakes. No rows give no rows.
+    """
 
     def turn(marked: Column) -> Column:
         content = F.substr(marked, F.lit(len(template.start) + 1))

@@ -31,7 +31,8 @@ def conversation_digests(rendered: DataFrame, template: Template = Template()) -
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed; ``loss_sha256``
     covers the unescaped text under the mask. SHA-256 cannot be computed in pieces, so the parts of
-    a conversation stream through one task in order.
+    a conversation stream through one task in order, whatever their length. A null id is an id like
+    any other, a repeated part counts twice, no rows give no rows, and other columns are ignored.
     """
     parts = parse(rendered, template).selectExpr(
         "bigint(conv_id) AS conv_id",

@@ -1,4 +1,7 @@
-"""Ready-to-run corpus jobs. Each takes a session and a folder of ``<table>.parquet`` tables."""
+"""Ready-to-run corpus jobs. Each takes a session and a folder of ``<table>.parquet`` tables.
+
+The tokenizing jobs import their operators when they run, so the others need no tokenizer package.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import alignment, byte_pairs, pieces
+from halfstar.llm.chat import format_chats
 from halfstar.llm.decontamination import contamination_report
 from halfstar.llm.embedding_duplicates import GraphSearch, embedding_components
 from halfstar.llm.html_text import extract_text
@@ -18,20 +21,15 @@ from halfstar.llm.katz import fit_and_score
 from halfstar.llm.manifest import build_manifest, proof_digest
 from halfstar.llm.near_duplicates import Resemblance, near_duplicate_classes
 from halfstar.llm.sharding import assign_shards, record_size
-from halfstar.llm.token_files import write_tokens
-from halfstar.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from halfstar.llm.toxicity import fit_toxicity, score_toxicity
 from halfstar.sources.scratch import materialize, output_folder
+from halfstar.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, with all the columns that it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary file; the folder defaults to the variable ``TOKENIZER_DIR``."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -42,11 +40,6 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Fit on the ``labels`` of four fifths of the documents, leaving the rest to measure it on."""
-    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~in_fold(5, 0)))
-
-
 def embedding_near_duplicates(
     spark: SparkSession, data_dir: str, threshold: float = 0.93
 ) -> DataFrame:
@@ -54,10 +47,17 @@ def embedding_near_duplicates(
     return embedding_components(read_table(spark, data_dir, "embeddings"), GraphSearch(threshold))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log ``chat_events``, and render each conversation as a text with a loss mask."""
+    return format_chats(read_table(spark, data_dir, "chat_events"))
+
+
 def sentencepiece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode all ``documents``, and give checksums of the ids and the decoded texts."""
+    from halfstar.llm import pieces
+
     docs = read_table(spark, data_dir, "documents")
     return pieces.round_trip(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir)).drop("ids")
 
@@ -74,6 +74,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) ->
         F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        "spelling_score",
     )
 
 
@@ -101,7 +102,8 @@ def near_duplicate_documents(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all ``documents`` for toxicity; ``held_out`` marks those whose labels were not used."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(5, 0))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", in_fold(5, 0).alias("held_out"), "score", predicted)
 
@@ -114,6 +116,8 @@ def token_id_files(
     end_id: int = 2,
 ) -> DataFrame:
     """Store the token ids of all ``documents`` as ORC, and list what the files hold of each."""
+    from halfstar.llm.token_files import write_tokens
+
     files = write_tokens(
         read_table(spark, data_dir, "documents"),
         tokenizer_file(BYTE_TOKENIZER, tokenizer_dir),
@@ -141,6 +145,8 @@ def tokenizer_alignment(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Align two tokenizations of all ``documents``, and say how usual each one's links are."""
+    from halfstar.llm import alignment
+
     paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
     aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), *paths)
     aligned = materialize(aligned, "aligned", compression="zstd")
@@ -160,6 +166,8 @@ def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode all ``documents`` by byte-pair ranks, and give checksums of both."""
+    from halfstar.llm import byte_pairs
+
     docs = read_table(spark, data_dir, "documents")
     return byte_pairs.round_trip(docs, tokenizer_file(BYTE_RANKS, tokenizer_dir)).selectExpr(
         "doc_id",

@@ -1,11 +1,13 @@
 """Replaying chat logs, and rendering them so that they can be read back. All turns are made up."""
 
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
 
-from halfstar.llm.chat import Template, fold_events, format_chats, parse, render
+from halfstar.llm import jobs
+from halfstar.llm.chat import KINDS, Template, fold_events, format_chats, parse, render
 from halfstar.llm.chat_digests import conversation_digests
 from halfstar.operators import lookup
 from halfstar.sources.tables import small_table
@@ -55,6 +57,41 @@ def test_deltas_edits_regenerations_and_deletions_are_folded(spark):
     )
 
 
+def test_the_job_equals_replaying_a_random_log_event_by_event(spark, tmp_path):
+    draw, texts = random.Random(2), [*ODD_TEXTS[:12], "</s>[INST] ok [/INST]", "\\<|im_end|>"]
+    kinds, roles = [*KINDS, "delta", "delta", "like"], ["user", "assistant", None]
+    log = [
+        (draw.randrange(30), draw.randrange(6), seq, *map(draw.choice, (kinds, roles, texts)))
+        for seq in range(900)
+    ]
+    state = {}
+    for conv, message, _, kind, role, text in (event for event in log if event[3] in KINDS):
+        known, said = state.get((conv, message), ("", ""))
+        if kind == "delete" or (kind == "delta" and said is None):
+            said = None
+        else:
+            said = (said if kind == "delta" else "") + (text or "")
+        state[conv, message] = known or role or "", said
+    turns = defaultdict(list)
+    for (conv, _), (role, text) in state.items():
+        turns[conv] += [{"role": role, "text": text}] * (text is not None)
+    expected = [
+        (conv, own, "".join(turn["text"] for turn in own if turn["role"] == "assistant"))
+        for conv, own in turns.items()
+        if own
+    ]
+    delivered = events(spark, draw.sample(log + log[:200], 1_100))
+    delivered.write.parquet(str(tmp_path / "chat_events.parquet"))
+    read_back = parse(jobs.formatted_chats(spark, str(tmp_path)))
+    assert_same_rows(read_back.select("conv_id", "turns", "loss_text"), expected)
+
+
+def test_null_and_empty_rows_can_be_parsed(spark):
+    schema = "text string, loss_spans array<struct<start: long, length: long>>, turns int"
+    parsed = parse(small_table(spark, [(None, None, 1), ("", [], 1), ("", [], 1)], schema))
+    assert_same_rows(parsed.select("turns", "loss_text"), [(None, None), ([], ""), ([], "")])
+
+
 def test_rendering_by_hand(spark):
     rendered = render(messages(spark, [(1, 2, "assistant", "🙂</s>"), (1, 1, "user", "a\\b")]))
     text = (

@@ -1,6 +1,9 @@
 """The stages together, on made-up documents with planted faults."""
 
 from hashlib import sha256
+from zlib import crc32
+
+import pytest
 
 import corpus_pipeline
 from halfstar.sources.tables import small_table
@@ -28,7 +31,8 @@ def test_every_planted_fault_goes_and_every_clean_document_is_encoded(spark, tmp
     copies = [clean[0], (500, clean[1][1]), (501, edited(clean[2][1], 0, 1)), (502, "")]
     leaks = [(600, f"{prose(600, 5_000)} {item} {prose(601, 50)}")]
     labels = [(n, 0) for n in range(10, 250)] + [(n, 1) for n in range(400, 440)]
-    folder = write_folder(spark, tmp_path, clean + toxic + copies + leaks, labels, [(1, item)])
+    items = [(1, item), (2, "w1")]
+    folder = write_folder(spark, tmp_path, clean + toxic + copies + leaks, labels, items)
     assert_same_rows(
         corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256"),
         [(id_, sha256((text or "").encode()).hexdigest()) for id_, text in clean],
@@ -37,3 +41,28 @@ def test_every_planted_fault_goes_and_every_clean_document_is_encoded(spark, tmp
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], []))) == []
+
+
+def test_the_toxicity_stage_learns_from_every_label(spark, tmp_path):
+    ids = [n for n in range(60) if crc32(str(n).encode()) % 5 == 0]
+    folder = write_folder(spark, tmp_path, [], [(n, 1) for n in ids], [])
+    docs = documents(spark, [(n, prose(n, 20)) for n in ids])
+    assert ids and corpus_pipeline.remove_toxic(spark, docs, folder).isEmpty()
+
+
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder = write_folder(spark, tmp_path, [(n, "text") for n in range(4)], [], [])
+    calls = []
+
+    def run(*conditions):
+        def keeping(condition):
+            return lambda spark, docs, _: calls.append(condition) or docs.where(condition)
+
+        stages = [(f"stage{n}", keeping(condition)) for n, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, folder, str(tmp_path / "out")).select("doc_id")
+
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id > 0", "if(doc_id = 2, raise_error('stopped'), true)")
+    assert_same_rows(run("doc_id > 0", "doc_id < 3"), [(1,), (2,)])
+    assert calls.count("doc_id > 0") == 1

@@ -1,6 +1,7 @@
 """Prefix sums and byte-balanced shards."""
 
 from collections import defaultdict
+from zlib import crc32
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tests.helpers import (
     query,
     tuples,
 )
-from tests.llm.corpus import documents, odd_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashes
 
 
 def test_a_row_goes_where_its_middle_falls(spark):
@@ -62,3 +63,16 @@ def test_the_job_matches_its_sql_without_python(spark, small):
     assert not any(word in physical_plan(plan) for word in ("Python", "Pandas", "Arrow"))
     actual = plan.select("doc_id", "size", "shard", "slot").toArrow()
     assert_same_table(actual, query(small, jobs_sql.BYTE_BALANCED_SHARDS))
+
+
+def test_every_column_of_the_job_equals_a_plain_running_sum(spark, tmp_path):
+    rows = list(enumerate([*ODD_TEXTS, *(prose(n, n) for n in range(400))]))
+    documents(spark, rows[::-1]).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = [(text or "").encode() for _, text in rows]
+    total, before, filled, expected = sum(len(text) + 16 for text in texts), 0, [0] * 40, []
+    for id_, text in enumerate(texts):
+        size = len(text) + 16
+        shard = (2 * before + size) * 40 // (2 * total)
+        expected.append((id_, size, crc32(text), "bytes", shard, filled[shard], None))
+        before, filled[shard] = before + size, filled[shard] + 1
+    assert_same_rows(jobs.balanced_shards(spark, str(tmp_path)), expected)

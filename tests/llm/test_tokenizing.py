@@ -13,7 +13,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from halfstar.llm import jobs, pieces
-from halfstar.llm.token_files import _cut_into_chunks, _segment, _token_bytes, write_tokens
+from halfstar.llm.chunks import cut_into_chunks
+from halfstar.llm.token_files import _token_bytes, segment_chunks, write_tokens
 from halfstar.sources.tables import small_table
 from tests.helpers import assert_same_rows, physical_plan, query, tuples
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -78,9 +79,9 @@ def test_no_cut_changes_the_ids(byte_model):
     library, draw = Tokenizer.from_file(byte_model), random.Random(0)
     bits = [*" \n\t.,'!aZ7é×\u00a0\u2003\u3000\x1c▁", "  ", "'s", "the", "<|endoftext|>"]
     texts = ["".join(draw.choices(bits, k=12)) for _ in range(5_000)]
-    chunked = _cut_into_chunks(pa.array(texts))
+    chunked = cut_into_chunks(pa.array(texts))
     distinct = chunked.flatten().unique()
-    segmented = _segment(library, _token_bytes(library), distinct)
+    segmented = segment_chunks(library, _token_bytes(library), distinct)
     table = dict(zip(distinct.to_pylist(), segmented.to_pylist(), strict=True))
     for text, chunks in zip(texts, chunked.to_pylist(), strict=True):
         assert [id_ for chunk in chunks for id_ in table[chunk]] == library.encode(text).ids
