@@ -1,62 +1,41 @@
 """Near-duplicate embeddings, found on a robust-pruned flat graph.
 
 1. Equal vectors collapse into one node, and the nodes are dealt to overlapping cluster shards.
-2. Each shard builds a pruned graph, and a node's adjacency lists from all its shards are united.
-3. From each shard's medoid, a greedy search follows the united edges among the shard's nodes, and
-   expands to the whole shard for a node with many partners. Its finds are verified in double
-   precision and give the components.
-4. The links inside each component are counted exactly, without being listed.
-5. A sample is audited against brute force. If it shows a split, the search is repeated more widely.
+2. A range search on the shards' united graph lists the verified links (:mod:`.vector_search`).
+3. Among nodes with very many partners, the links are counted exactly without being listed.
+4. A sample is audited against brute force. Labels with too low a recall are searched again more
+   widely, and the links that only the audit saw are added.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.kernels import lowest_connected
-from halfstar.llm.arrays import bounded_slices, find, owners_of
-from halfstar.llm.blocks import entries
+from halfstar.llm.arrays import bounded_slices
 from halfstar.llm.frames import freeing_shuffles, limit_arrow_batches
-from halfstar.llm.tiles import TILE_ROWS, compare_in_tiles
-from halfstar.llm.vector_graph import NONE, adjacency, build_graph, range_search
-from halfstar.llm.vector_shards import overlapping_shards, unit_rows
+from halfstar.llm.tiles import compare_in_tiles
+from halfstar.llm.vector_search import (
+    EDGES_SCHEMA,
+    GraphSearch,
+    as_edges,
+    both_ways,
+    clumped_nodes,
+    search_edges,
+)
+from halfstar.llm.vector_shards import unit_rows
 from halfstar.operators.components import lowest_reachable
 from halfstar.operators.lookup import lookup_for, store_lookup
 from halfstar.operators.relational import aggregate, union_all
-from halfstar.sources.scratch import keeps_only_result, materialize
+from halfstar.sources.scratch import keeps_only_result, materialize, materialize_measured
 
 _VALUES_AT_ONCE = 1 << 20
-_QUERIES_AT_ONCE = 1 << 14
-
-
-@dataclass(frozen=True)
-class GraphSearch:
-    """When two vectors are linked, and how hard links are looked for.
-
-    The audit compares about ``audit_share`` of the distinct vectors, or about ``audit_queries`` if
-    that is more, with all vectors. Recall is the share of the queries with links whose true
-    partners all got the query's component. Each of up to ``attempts`` searches adds one to the
-    ``overlap`` and doubles the ``beam``.
-    """
-
-    threshold: float = 0.93
-    shard_rows: int = 2048
-    overlap: int = 3
-    degree: int = 16
-    beam: int = 24
-    alpha: float = 1.2
-    audit_queries: int = 2_000
-    min_recall: float = 0.95
-    attempts: int = 3
-    tile_rows: int = TILE_ROWS
-    audit_share: float = 0.01
+_QUERIES_AT_ONCE = 1 << 12
 
 
 @keeps_only_result
@@ -80,7 +59,8 @@ def embedding_components(embeddings: DataFrame, search: GraphSearch = GraphSearc
         usable = rows.where("digest IS NOT NULL")
         copies = "min(vec_id) AS node", "count(*) AS n"
         nodes = store_lookup(aggregate(usable, ["key", "digest"], *copies, *same), "key")
-        linked, recall = _audited_links(nodes.table, search)
+        edges, links, recall = _audited_search(nodes.table, search)
+        linked = lowest_reachable(edges).join(links, "node", "left")
 
     described = nodes.table.join(linked, "node", "left").selectExpr(
         "key",
@@ -116,56 +96,57 @@ def _one_per_id(embeddings: DataFrame) -> DataFrame:
     return aggregate(rows, ["vec_id"], "min(own) AS own").select("vec_id", "own.*")
 
 
-def _audited_links(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float | None]:
-    """``node, component, links`` for the nodes with links to other nodes, and the recall."""
-    truth, edges = _true_links(nodes, search), []
+def _audited_search(
+    nodes: DataFrame, search: GraphSearch
+) -> tuple[DataFrame, DataFrame, float | None]:
+    """The edges, each node's ``links`` to the vectors of other nodes, and the search's recall."""
+    truth, doubtful, found = _true_links(nodes, search), nodes, []
     for attempt in range(search.attempts):
-        edges.append(_search_edges(nodes, search, attempt))
-        linked = _count_links(nodes.join(lowest_reachable(union_all(edges)), "node"), search)
-        # Links inside a component are counted exactly, so a missing one leads out of it.
-        compared = truth.join(linked, "node", "left")
-        (recall,) = compared.selectExpr("avg(int(nvl(links, 0) >= true_links))").first()
-        if recall is None or recall == 1:
-            return linked, recall
-    if recall >= search.min_recall:
-        return linked, recall
-    raise RuntimeError(f"audited recall is {recall:.3f}; raise shard_rows, overlap, degree or beam")
+        found.append(search_edges(doubtful, search, attempt))
+        links = _count_links(nodes, union_all(found), search)
+        compared = truth.join(links, "node", "left")
+        audit, measured = materialize_measured(
+            compared.selectExpr("node", "space", "int(nvl(links, 0) >= true_links) AS complete"),
+            "audit",
+            recall="avg(complete)",
+        )
+        if (recall := measured["recall"]) is None or recall == 1:
+            return union_all(found), links, recall
+        by_space = aggregate(audit, ["space"], "avg(complete) AS recall")
+        failed = by_space.where(F.col("recall") < search.min_recall)
+        if failed.isEmpty():
+            break
+        doubtful = lookup_for(nodes, failed, "space").attach(nodes, "semi")
+    if recall < search.min_recall:
+        raise RuntimeError(f"audited recall is {recall:.3f}; raise the overlap, degree or beam")
+
+    def edges_of(probes: pa.Table, others: pa.Table) -> pa.Table:
+        ends = (side["node"].to_numpy() for side in (probes, others))
+        return as_edges(*ends, _linked(probes, others, search.threshold), search.max_listed)
+
+    missed = audit.where("complete = 0").selectExpr("node", "true AS is_probe")
+    asking = nodes.join(missed, "node", "left").fillna({"is_probe": False})
+    found.append(materialize(_against_all(asking, edges_of, EDGES_SCHEMA), "edges"))
+    return union_all(found), _count_links(nodes, union_all(found), search), recall
 
 
 @keeps_only_result
-def _search_edges(nodes: DataFrame, search: GraphSearch, attempt: int) -> DataFrame:
-    """Edges ``a, b``, at most one per node and shard, that connect what verified links connect."""
-    beam = search.beam << attempt
-
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("node")
-        vectors = unit_rows(shard).astype(np.float32)
-        graph = build_graph(vectors, search.degree, beam, search.alpha, attempt)
-        ids, used = shard["node"].to_numpy(), graph != NONE
-        return pa.table({"node": np.repeat(ids, used.sum(axis=1)), "neighbour": ids[graph[used]]})
-
-    def connect(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("node")
-        ids, vectors = shard["node"].to_numpy(), unit_rows(shard)
-        is_here, targets = find(entries(shard, "neighbours").to_numpy(), ids)
-        sources = owners_of(pc.list_value_length(shard["neighbours"]).to_numpy())
-        graph = adjacency(len(ids), sources[is_here], targets[is_here])
-        a, b = range_search(vectors.astype(np.float32), graph, search.threshold, beam)
-        holds = np.zeros(len(a), bool)
-        for part in bounded_slices(np.full(len(a), vectors.shape[1]), _VALUES_AT_ONCE):
-            holds[part] = np.vecdot(vectors[a[part]], vectors[b[part]]) >= search.threshold
-        roots = ids[lowest_connected(len(ids), a[holds], b[holds])]
-        return pa.table({"a": roots, "b": ids}).filter(roots != ids)
-
-    shards = overlapping_shards(nodes, search.shard_rows, search.overlap + attempt, attempt)
-    built = shards.groupBy("shard").applyInArrow(build, "node long, neighbour long")
-    united = aggregate(built, ["node"], "array_sort(collect_set(neighbour)) AS neighbours")
-    return shards.join(united, "node").groupBy("shard").applyInArrow(connect, "a long, b long")
-
-
-@keeps_only_result
-def _count_links(members: DataFrame, search: GraphSearch) -> DataFrame:
-    """For each node of a component, how many vectors of its other nodes it is linked to.
+def _count_links(nodes: DataFrame, edges: DataFrame, search: GraphSearch) -> DataFrame:
+    """``node, links``: the vectors at the other ends of its listed edges, and in its clump."""
+    edges = edges.distinct()
+    clumped = materialize(clumped_nodes(edges, search), "clumped")
+    inside = edges.join(clumped.toDF("a"), "a", "semi").join(clumped.toDF("b"), "b", "semi")
+    listed = both_ways(edges.join(inside, ["a", "b"], "anti"))
+    links = listed.join(nodes.selectExpr("node AS partner", "n AS links"), "partner")
+    links = links.select("node", "links")
+    if not clumped.isEmpty():
+        clumps = lowest_reachable(materialize(inside, "edges"))
+        links = links.union(_count_in_clumps(nodes.join(clumps, "node"), search))
+    return aggregate(links, ["node"], "sum(links) AS links")
+
+
+def _count_in_clumps(members: DataFrame, search: GraphSearch) -> DataFrame:
+    """Rows of ``node, links`` that add up to each node's links within its ``component``.
 
     Nodes within half the linking angle of their component's centre are all linked to each other, so
     a mass of near copies is counted by a sum. Only the other nodes, the probes, are compared.
@@ -193,47 +174,46 @@ def _count_links(members: DataFrame, search: GraphSearch) -> DataFrame:
     sized = store_lookup(sizes, "component").attach(flagged)
 
     def count(probes: pa.Table, others: pa.Table) -> pa.Table:
-        linked = probes["node"].to_numpy()[:, None] != others["node"].to_numpy()
-        if linked.size:
-            linked &= unit_rows(probes) @ unit_rows(others).T >= search.threshold
+        linked = _linked(probes, others, search.threshold)
         of_probes = linked @ others["copies"].to_numpy()
         of_core = (probes["copies"].to_numpy() @ linked) * ~others["is_probe"].to_numpy()
-        both = pa.concat_tables([probes, others]).select(["node", "component"])
+        both = pa.concat_tables([probes, others]).select(["node"])
         return both.append_column("links", [np.concatenate([of_probes, of_core])])
 
-    schema = "node long, component long, links long"
+    schema = "node long, links long"
     compared = compare_in_tiles(sized.drop("core"), "component", count, schema, search.tile_rows)
-    in_core = sized.where("NOT is_probe").selectExpr("node", "component", "core - copies AS links")
-    return aggregate(compared.union(in_core), ["node", "component"], "sum(links) AS links")
+    return compared.union(sized.where("NOT is_probe").selectExpr("node", "core - copies"))
 
 
 @keeps_only_result
 def _true_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """``node, true_links`` for those of the audit's queries that have links to other nodes.
+    """``node, space, true_links`` for those of the audit's queries, chosen by hash, with links."""
 
-    The queries are chosen by hash, and the nodes are scanned once for each block of them.
-    """
-    nodes, n_nodes = nodes.select("node", "space", "vector", "n"), max(nodes.count(), 1)
-    wanted = min(max(search.audit_queries, ceil(search.audit_share * n_nodes), 1), n_nodes)
-    draw, counts = F.pmod(F.xxhash64("node"), n_nodes), []
-    for first in range(0, wanted, _QUERIES_AT_ONCE):
-        queries = nodes.where(draw.between(first, min(first + _QUERIES_AT_ONCE, wanted) - 1))
-        counts.append(materialize(_brute_force(nodes, queries.toArrow(), search), "audit"))
-    return union_all(counts)
-
-
-def _brute_force(nodes: DataFrame, queries: pa.Table, search: GraphSearch) -> DataFrame:
-    def count(batches):
-        for batch in batches:
-            for space in np.intersect1d(batch["space"], queries["space"]):
-                asked, rows = (t.filter(pc.equal(t["space"], space)) for t in (queries, batch))
-                ids, vectors = asked["node"].to_numpy(), unit_rows(asked)
-                for part in bounded_slices(np.full(len(rows), len(asked)), _VALUES_AT_ONCE):
-                    tile = rows[part]
-                    linked = vectors @ unit_rows(tile).T >= search.threshold
-                    linked &= ids[:, None] != tile["node"].to_numpy()
-                    links = linked @ tile["n"].to_numpy()
-                    yield pa.record_batch({"node": ids, "links": links}).filter(links > 0)
-
-    counted = nodes.mapInArrow(count, "node long, links long")
-    return aggregate(counted, ["node"], "sum(links) AS true_links")
+    def count(probes: pa.Table, others: pa.Table) -> pa.Table:
+        linked = _linked(probes, others, search.threshold)
+        links = np.einsum("ij,j->i", linked, others["copies"].to_numpy())
+        return probes.select(["node", "space"]).append_column("links", [links]).filter(links > 0)
+
+    n_nodes = max(nodes.count(), 1)
+    wanted = max(search.audit_queries, ceil(search.audit_share * n_nodes))
+    asking = nodes.withColumn("is_probe", F.pmod(F.xxhash64("node"), n_nodes) < wanted)
+    counted = _against_all(asking, count, "node long, space long, links long")
+    return aggregate(counted, ["node", "space"], "sum(links) AS true_links")
+
+
+def _against_all(nodes: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    """Compare the nodes that are probes with all nodes of their space, in one tiled job."""
+    sizes = aggregate(nodes, ["space"], "count(*) AS n", "count_if(is_probe) AS n_probes")
+    members = nodes.selectExpr("node", "space", "vector", "n AS copies", "is_probe")
+    sized = store_lookup(sizes, "space").attach(members)
+    return compare_in_tiles(sized, "space", compare, schema, _QUERIES_AT_ONCE)
+
+
+def _linked(probes: pa.Table, others: pa.Table, threshold: float) -> np.ndarray:
+    """Whether each probe is linked to each other node, in double precision."""
+    linked = probes["node"].to_numpy()[:, None] != others["node"].to_numpy()
+    if linked.size:
+        queries, vectors = unit_rows(probes), unit_rows(others)
+        for part in bounded_slices(np.full(len(probes), len(others)), _VALUES_AT_ONCE):
+            linked[part] &= queries[part] @ vectors.T >= threshold
+    return linked

@@ -15,7 +15,7 @@ NONE = -1
 _VALUES_AT_ONCE = 1 << 21
 _CACHED_VALUES = 1 << 15
 # Searching is done in single precision, so it also reports what falls just short of the range.
-_MARGIN = 1e-4
+MARGIN = 1e-4
 
 
 def medoid(vectors: np.ndarray) -> int:
@@ -39,10 +39,9 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float, seed:
     is then offered to those neighbours in turn.
     """
     n, start = len(vectors), medoid(vectors)
-    everyone = np.arange(n, dtype=np.int32)
     graph = np.random.default_rng(seed).integers(n, size=(n, degree), dtype=np.int32)
     for factor in (1.0, alpha):
-        met, _ = greedy_search(vectors, graph, everyone, np.full((n, 1), start), beam)
+        met, _ = greedy_search(vectors, graph, vectors, np.full((n, 1), start), beam)
         graph = robust_prune(vectors, np.hstack([met, graph]), degree, factor)
         # Nearest neighbours first, so that a popular vector weighs its best offers.
         rank, source = np.nonzero(graph.T != NONE)
@@ -85,7 +84,7 @@ def greedy_search(
     stride = max(beam // 8, 1)
     per_query = max(stride * graph.shape[1], starts.shape[1]) * vectors.shape[1]
     walks = [
-        _walk(vectors, graph, vectors[queries[part]], starts[part], beam, stride)
+        _walk(vectors, graph, queries[part], starts[part], beam, stride)
         for part in bounded_slices(np.full(len(queries), per_query), _VALUES_AT_ONCE)
     ]
     found, cosines = map(np.vstack, zip(*walks, strict=True))
@@ -93,26 +92,31 @@ def greedy_search(
 
 
 def range_search(
-    vectors: np.ndarray, graph: np.ndarray, threshold: float, beam: int
+    vectors: np.ndarray,
+    graph: np.ndarray,
+    queries: np.ndarray,
+    entries: np.ndarray,
+    threshold: float,
+    beam: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of vectors that may reach ``threshold``, found from the medoid.
+    """Pairs of a query and a vector that may reach ``threshold``.
 
-    A beam that is mostly in range has probably not seen the range's end, so its vector is compared
-    with the whole shard. A wider walk would not do: in a clump of near copies, pruning leaves
-    hardly an edge that leads out, and the links to a neighbouring clump would be lost.
+    A walk starts from the medoid and from the query's entry: its own node, or the partner that led
+    it to this shard. A beam that is mostly in range has probably not seen the range's end, so its
+    query is compared with the whole shard. A wider walk would not do: in a clump of near copies,
+    pruning leaves hardly an edge that leads out, and links to a neighbouring clump would be lost.
     """
-    queries = np.arange(len(vectors), dtype=np.int32)
-    starts = np.column_stack([np.full_like(queries, medoid(vectors)), queries])
+    starts = np.column_stack([np.full_like(entries, medoid(vectors)), entries])
     found, cosines = greedy_search(vectors, graph, queries, starts, beam)
-    in_range = (cosines >= threshold - _MARGIN) & (found != queries[:, None])
-    crowded = queries[2 * in_range.sum(axis=1) >= beam]
+    in_range = cosines >= threshold - MARGIN
+    crowded = np.flatnonzero(2 * (in_range & (found != entries[:, None])).sum(axis=1) >= beam)
     in_range[crowded] = False
-    sources, targets = [np.repeat(queries, in_range.sum(axis=1))], [found[in_range]]
+    sources, targets = [np.nonzero(in_range)[0]], [found[in_range]]
     for part in bounded_slices(np.full(len(crowded), len(vectors)), _VALUES_AT_ONCE):
-        row, partner = np.nonzero(vectors[crowded[part]] @ vectors.T >= threshold - _MARGIN)
+        row, partner = np.nonzero(queries[crowded[part]] @ vectors.T >= threshold - MARGIN)
         sources.append(crowded[part][row])
-        targets.append(queries[partner])
-    return np.concatenate(sources), np.concatenate(targets)
+        targets.append(partner)
+    return np.concatenate(sources, dtype=np.int32), np.concatenate(targets, dtype=np.int32)
 
 
 def _walk(
@@ -136,7 +140,7 @@ def _walk(
         query, new = active[row], reached[row, column]
         seen[query, new] = True
         scores = np.full(reached.shape, -np.inf, np.float32)
-        scores[row, column] = _cosines(queries, query, vectors, new)
+        scores[row, column] = paired_cosines(queries, query, vectors, new)
         pool = np.hstack([found[active], np.where(scores > -np.inf, reached, NONE)])
         scores = np.hstack([cosines[active], scores])
         # Positive floats order as their bits do, and integers sort far faster than ``argsort``.
@@ -156,9 +160,9 @@ def _walk(
     return found, cosines
 
 
-def _cosines(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+def paired_cosines(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
     """``left[i] . right[j]``, gathering so few rows at a time that they stay in the CPU's cache."""
-    cosines, step = np.empty(len(i), np.float32), _CACHED_VALUES // left.shape[1] + 1
+    cosines, step = np.empty(len(i), left.dtype), _CACHED_VALUES // left.shape[1] + 1
     for at in range(0, len(i), step):
         part = slice(at, at + step)
         np.vecdot(left.take(i[part], 0), right.take(j[part], 0), out=cosines[part])

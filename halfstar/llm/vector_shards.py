@@ -23,29 +23,30 @@ SAMPLE_ROWS = 8_192
 _KMEANS_ITERATIONS = 8
 
 
-def unit_rows(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Column ``vector`` as a matrix of doubles with rows of length 1."""
-    matrix = entries(pa.table(rows), "vector").to_numpy().astype(float).reshape(len(rows), -1)
+def unit_rows(rows: pa.Table | pa.RecordBatch, name: str = "vector") -> np.ndarray:
+    """A column of vectors as a matrix of doubles with rows of length 1."""
+    matrix = entries(pa.table(rows), name).to_numpy().astype(float).reshape(len(rows), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def overlapping_shards(vectors: DataFrame, shard_rows: int, overlap: int, seed: int) -> DataFrame:
     """Put each ``node, vector`` into up to ``overlap`` shards of at most ``shard_rows`` rows.
 
-    The first shards are given by column ``space``; vectors of different spaces never meet.
+    Every ``space`` is split, however small, and vectors of different spaces never meet. A node's
+    shard with the nearest centroid ``is_home``.
     """
-    placed = vectors.selectExpr("space AS shard", "node", "vector", "1.0D AS cosine")
+    placed = vectors.selectExpr("space AS shard", "node", "vector", "1.0D AS cosine", "1 AS rank")
     nearest_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "shard")
     for level in count():
-        sizes = aggregate(placed, ["shard"], "count(*) AS n").where(f"n > {shard_rows}")
-        large, measured = store_lookup_measured(sizes, "shard")
+        sizes = aggregate(placed, ["shard"], "count(*) AS n")
+        large, measured = store_lookup_measured(sizes.where(f"n > {level and shard_rows}"), "shard")
         if not measured["n_rows"]:
             break
         moved = _split(large.attach(placed), shard_rows, overlap, f"{seed}, {level}")
-        offers = large.attach(placed, "anti").unionByName(moved)
+        offers = large.attach(placed.drop("rank"), "anti").unionByName(moved)
         ranked = offers.withColumn("rank", F.row_number().over(nearest_first))
-        placed = materialize(ranked.where(f"rank <= {overlap}").drop("rank"), "shards")
-    return placed.drop("cosine")
+        placed = materialize(ranked.where(f"rank <= {overlap}"), "shards")
+    return placed.selectExpr("shard", "node", "vector", "rank = 1 AS is_home")
 
 
 def _split(rows: DataFrame, shard_rows: int, overlap: int, salt: str) -> DataFrame:
@@ -53,7 +54,7 @@ def _split(rows: DataFrame, shard_rows: int, overlap: int, salt: str) -> DataFra
 
     def fit(sample: pa.Table) -> pa.Table:
         n = sample["n"][0].as_py()
-        k = min(ceil(2.5 * overlap * n / shard_rows), MAX_CENTROIDS)
+        k = min(ceil(2.5 * overlap * max(n / shard_rows, 1)), MAX_CENTROIDS)
         centroids = _kmeans(unit_rows(sample.sort_by("draw")), k).ravel()
         lanes = np.arange(ceil(n / SAMPLE_ROWS))
         return pa.table({"shard": sample["shard"][:1], "lanes": [lanes], "centroids": [centroids]})
@@ -64,7 +65,8 @@ def _split(rows: DataFrame, shard_rows: int, overlap: int, salt: str) -> DataFra
         lane = lane.sort_by("draw")
         vectors = unit_rows(lane)
         cosines = vectors @ entries(fitted, "centroids").to_numpy().reshape(-1, vectors.shape[1]).T
-        row, child = _nearest(cosines, overlap)
+        excess = 1 - shard_rows / lane["n"][0].as_py()
+        row, child = _nearest(cosines, overlap, np.clip(excess, 0, 0.25))
         shards = mix(lane["shard"].to_numpy()[row].astype(np.uint64) * GOLDEN + mix(child + 1))
         moved = lane.select(["node", "vector"]).take(row)
         moved = moved.add_column(0, "shard", [shards.view(np.int64)])
@@ -90,15 +92,15 @@ def _kmeans(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
-def _nearest(cosines: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(cosines: np.ndarray, overlap: int, refused: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a row and one of its nearest centroids.
 
-    No centroid takes the quarter of the rows farthest from it, and the rows that none takes form a
-    shard of their own. Every shard thus shrinks, even in a mass of almost equal vectors.
+    No centroid takes the ``refused`` share of the rows farthest from it, and those that none takes
+    form a shard of their own. So a large shard shrinks, even in a mass of almost equal vectors.
     """
     # The noise breaks ties at random, so that the shards of such a mass overlap.
     noisy = cosines + 1e-12 * np.random.default_rng(0).random(cosines.shape)
-    noisy[noisy < np.quantile(noisy, 0.25, axis=0)] = -np.inf
+    noisy[noisy < np.quantile(noisy, refused, axis=0)] = -np.inf
     best = np.argsort(-noisy, axis=1)[:, :overlap]
     taken = np.take_along_axis(noisy, best, 1) > -np.inf
     best[~taken[:, 0], 0] = cosines.shape[1]

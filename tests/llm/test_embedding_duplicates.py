@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from halfstar.llm import embedding_duplicates
+from halfstar.llm import embedding_duplicates, jobs
 from halfstar.llm.embedding_duplicates import GraphSearch, embedding_components
 from halfstar.llm.vector_graph import NONE, build_graph, range_search, robust_prune
+from halfstar.llm.vector_search import EDGES_SCHEMA, search_edges
 from halfstar.llm.vector_shards import overlapping_shards
 from halfstar.sources.tables import small_table
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, query, tuples
 from tests.llm.corpus import with_clashes
 
 
@@ -20,6 +21,10 @@ def unit(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def cosines(vectors):
+    return unit(vectors.astype(float)) @ unit(vectors.astype(float)).T
+
+
 def planted(seed, n_random, dimensions=32):
     """Random vectors, partners on both sides of the threshold, a loose clump and exact copies."""
     draw = np.random.default_rng(seed)
@@ -49,7 +54,8 @@ def test_pruning_drops_what_lies_behind_a_neighbour():
 
 def test_the_range_grows_beyond_the_first_beam():
     vectors = unit(planted(0, 500))
-    sources, _ = range_search(vectors, build_graph(vectors, 16, 24, 1.2, 0), 0.93, 24)
+    graph = build_graph(vectors, 16, 24, 1.2, 0)
+    sources, _ = range_search(vectors, graph, vectors, np.arange(len(vectors)), 0.93, 24)
     assert np.bincount(sources).max() > 250
 
 
@@ -57,7 +63,7 @@ def test_shards_are_bounded_and_overlap_even_among_almost_equal_vectors(spark):
     vectors = np.vstack([planted(1, 300, 8), np.ones((600, 8)) * np.arange(1, 601)[:, None]])
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
     nodes = small_table(spark, rows, "node long, vector array<float>, space long")
-    shard, node = np.array(tuples(overlapping_shards(nodes, 300, 2, 0).drop("vector"))).T
+    shard, node = np.array(tuples(overlapping_shards(nodes, 300, 2, 0).select("shard", "node"))).T
     assert np.unique_counts(shard).counts.max() <= 300
     assert set(np.bincount(node, minlength=len(rows))) <= {1, 2} and len(node) > 1.8 * len(rows)
 
@@ -120,21 +126,69 @@ def test_the_audit_grows_with_the_table_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "_QUERIES_AT_ONCE", 64)
     pairs = "id AS node", "id div 2 AS space", "array(1F, float(id % 2 / 9)) AS vector", "1L AS n"
     nodes = spark.range(20_000).selectExpr(*pairs)
-    truth = tuples(embedding_duplicates._true_links(nodes, GraphSearch(audit_queries=10)))
+    audited = embedding_duplicates._true_links(nodes, GraphSearch(audit_queries=10))
+    truth = tuples(audited.select("node", "true_links"))
     assert 150 < len(truth) == len(dict(truth)) < 250 and set(dict(truth).values()) == {1}
 
 
-def test_one_lost_link_that_splits_a_component_is_searched_again(spark, monkeypatch):
-    angles = np.radians([*np.linspace(0, 1, 29), 6, 26, *np.linspace(31, 32, 29)])
-    rows = [(n, [float(np.cos(a)), float(np.sin(a))], 0) for n, a in enumerate(angles)]
+@pytest.mark.parametrize(("min_recall", "searched"), [(0.95, [120]), (0.97, [120, 60])])
+def test_a_lost_link_is_added_and_only_a_failing_label_is_searched_again(
+    spark, monkeypatch, min_recall, searched
+):
+    angles = np.radians([*np.linspace(0, 1, 29), 6, 26, *np.linspace(31, 32, 29)] * 2)
+    rows = [(n, [float(np.cos(a)), float(np.sin(a))], n // 60) for n, a in enumerate(angles)]
+    sizes = []
+
+    def losing_one_bridge(nodes, search, attempt):
+        sizes.append(nodes.count())
+        within = [(a, b, True) for b in range(120) for a in range(b - b % 30, b)]
+        bridges = [(89, 90, True), (29, 30, True)]
+        return small_table(spark, within + bridges[: attempt + 1], EDGES_SCHEMA)
+
+    monkeypatch.setattr(embedding_duplicates, "search_edges", losing_one_bridge)
+    found = embedding_components(embeddings(spark, rows), GraphSearch(min_recall=min_recall))
+    recall = 1.0 if len(searched) > 1 else 118 / 120
+    assert sizes == searched
+    assert_same_rows(
+        found, [(n, 29 + (n % 60 in (29, 30)), n - n % 60, n % 60 == 0, recall) for n in range(120)]
+    )
 
-    def chain(nodes, search, attempt):
-        edges = [(n, n + 1) for n in range(59) if attempt or n != 29]
-        return small_table(spark, edges, "a long, b long")
 
-    monkeypatch.setattr(embedding_duplicates, "_search_edges", chain)
+def test_queries_follow_edges_to_partners_with_which_they_share_no_shard(spark):
+    vectors = unit(np.random.default_rng(0).normal(size=(900, 3))).astype(np.float32)
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    nodes = small_table(spark, rows, "node long, vector array<float>, space long")
+    a, b = np.nonzero(np.triu(cosines(vectors) >= 0.93, 1))
+    placed = overlapping_shards(nodes, 100, 2, 0).groupBy("node").agg({"shard": "collect_set"})
+    shards = {node: set(own) for node, own in tuples(placed)}
+    assert sum(shards[one].isdisjoint(shards[other]) for one, other in zip(a, b, strict=True)) > 500
+    edges = search_edges(nodes, GraphSearch(shard_rows=100, overlap=2), 0)
+    assert_same_rows(edges, [(*pair, True) for pair in zip(a.tolist(), b.tolist(), strict=True)])
+
+
+def test_a_long_chain_is_counted_from_its_listed_links_alone(spark, monkeypatch):
+    draw, chain = np.random.default_rng(0), [np.eye(64)[0]]
+    for step in unit(draw.normal(size=(3_999, 64))):
+        chain.append((moved := chain[-1] + 0.28 * step) / np.linalg.norm(moved))
+    vectors = np.array(chain, np.float32)
+    n_links = (cosines(vectors) >= 0.93).sum(axis=1) - 1
+    monkeypatch.setattr(embedding_duplicates, "_count_in_clumps", None)
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
     found = embedding_components(embeddings(spark, rows))
-    assert set(tuples(found.select("component_id", "audited_recall"))) == {(0, 1.0)}
+    assert_same_rows(found, [(n, own, 0, n == 0, 1.0) for n, own in enumerate(n_links.tolist())])
+
+
+def test_the_job_equals_brute_force(spark, small):
+    rows = tuples(query(small, "SELECT vec_id, embedding, label FROM embeddings"))
+    ids, vectors, labels = map(np.array, zip(*rows, strict=True))
+    # These vectors have no near copies, so only a low threshold links any.
+    linked, components = (cosines(vectors) >= 0.3) & (labels[:, None] == labels), ids
+    for _ in ids:
+        components = np.where(linked, components, ids.max()).min(axis=1)
+    assert linked.sum() > len(ids)
+    expected = ids, linked.sum(axis=1) - 1, components, ids == components
+    found = jobs.embedding_near_duplicates(spark, small, threshold=0.3).drop("audited_recall")
+    assert_same_rows(found, list(zip(*(column.tolist() for column in expected), strict=True)))
 
 
 def test_no_vectors_give_no_rows(spark):
