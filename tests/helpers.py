@@ -1,7 +1,9 @@
 """Comparing results, and running SQL over an input folder with DuckDB."""
 
+import json
 from datetime import UTC, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -82,16 +84,32 @@ def assert_scalable(plan: str) -> None:
         assert unwanted not in plan
 
 
-def spark_work(spark, action) -> tuple[int, int]:
-    """The number of jobs that ``action`` starts, and of the rows that they read from files."""
-    context = spark.sparkContext._jsc.sc()
-
-    def next_job() -> int:
-        context.listenerBus().waitUntilEmpty()
-        return context.dagScheduler().numTotalJobs()
-
-    first = next_job()
+def jobs_started(spark, action) -> int:
+    """The number of Spark jobs that ``action`` starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
     action()
-    jobs, tracker = range(first, next_job()), spark.sparkContext.statusTracker()
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return len(jobs), sum(context.statusStore().lastStageAttempt(s).inputRecords() for s in stages)
+    return scheduler.numTotalJobs() - before
+
+
+def rows_read(spark, action) -> int:
+    """The number of rows that the tasks of ``action`` read from files, by Spark's event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    with TemporaryDirectory() as folder:
+        place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (Path(folder) / "events").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)

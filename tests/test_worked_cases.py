@@ -20,7 +20,7 @@ from halfstar.plans import (
     updates,
 )
 from tests.datasets import DAY, write_folder
-from tests.helpers import assert_same_rows, ratings_table, spark_work
+from tests.helpers import assert_same_rows, jobs_started, ratings_table
 
 # The mean is 3. At strength 2 the movie effects are 3/4 and -3/4, the user effects 1/4 and -1/4,
 # and the genre effects 3/8 and -3/8. So the pairs are predicted as 4.375, 2.125, 3.875 and 1.625.
@@ -135,11 +135,23 @@ def test_the_stored_final_model_scores_the_probe(spark, square, sets, tmp_path):
 def test_the_comparison_takes_few_jobs_and_leaves_no_tables(spark, small):
     scratch = Path(spark.conf.get("spark.checkpoint.dir")) / "halfstar-scratch"
     before = set(scratch.glob("*"))
-    n_jobs, _ = spark_work(spark, lambda: selection.model_comparison(spark, small).collect())
-    assert n_jobs <= 55
+    assert jobs_started(spark, lambda: selection.model_comparison(spark, small).collect()) <= 55
     assert set(scratch.glob("*")) == before
 
 
+def test_the_study_under_two_settings(spark, tmp_path):
+    # One pair, rated 1 and 5 thirty times each. Each rating is a stratum, so every set has the mean
+    # 3 and no effects, every prediction misses by 2, and the smallest strength wins the tie. A
+    # tenth takes 3 of 30 rows and then 3 of 27; a half takes 15 and then 8.
+    ratings = [(1, 10, rating, 0) for rating in (1.0, 5.0)] * 30
+    folder = write_folder(tmp_path, ratings=ratings, movies=MOVIES)
+    runs = [(1, 0.1, [4, 2], 54), (2, 0.5, [0, 1], 31)]
+    assert_same_rows(
+        selection.study_sensitivity(spark, folder, runs=runs),
+        [(1, 48, 6, 6, 1, 2.0, 2.0, 2.0, False), (2, 14, 16, 30, 0, 0.0, 2.0, 2.0, False)],
+    )
+
+
 def test_separate_strengths(spark, square):
     def error(lam_movie, lam_user):
         b_i, b_u = 3 / (2 + lam_movie), 1 / (2 + lam_user)
