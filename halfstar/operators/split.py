@@ -7,6 +7,9 @@ There are at most four strata, so ranking each with a window would sort the whol
 tasks. Instead the rows are counted per stratum and leading byte of the digest. Those counts show
 in which of the 256 buckets each quota runs out. Earlier buckets are drawn whole, later ones not at
 all, and only that boundary bucket has to be sorted.
+
+However many holdouts are drawn, the whole table is counted once: by rating and bucket, by user and
+by movie. A later draw subtracts the rows already held out, so it reads only the leading buckets.
 """
 
 from __future__ import annotations
@@ -27,10 +30,17 @@ from pyspark.sql import functions as F
 from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.functions.hashing import leading_digits, seeded_digest
 from halfstar.functions.numbers import sql_double, sql_longs
-from halfstar.operators.lookup import Lookup, store_lookup
+from halfstar.operators.lookup import Lookup, fits_broadcast, store_lookup
 from halfstar.operators.ordering import number_in_order
 from halfstar.operators.quantiles import exact_quantiles, quantiles_of_tally
-from halfstar.operators.relational import PAIR, aggregate, rated, union_labelled, use_all_cores
+from halfstar.operators.relational import (
+    PAIR,
+    aggregate,
+    rated,
+    union_all,
+    union_labelled,
+    use_all_cores,
+)
 from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATINGS_SCHEMA, read_complete, write_tables
@@ -44,6 +54,28 @@ MAX_TALLY_ROWS = 25_000
 _QUARTILES = (0, 0.25, 0.5, 0.75)
 
 
+@dataclass(frozen=True)
+class Roles:
+    """The columns that stand for the user, the movie and the rating in any table.
+
+    Users and items may be of any type, but not null. ``ties`` order the rows that agree in all
+    three columns, with nulls last.
+    """
+
+    user: str = "user_id"
+    item: str = "movie_id"
+    value: str = "rating"
+    ties: tuple[str, ...] = ("rated_ts",)
+
+    def as_ratings(self, rows: DataFrame) -> DataFrame:
+        """The same columns in the same order, under names that no step of a split clashes with."""
+        names = {self.user: "user_id", self.item: "movie_id", self.value: "rating"}
+        names |= {name: f"tie_{place}" for place, name in enumerate(self.ties)}
+        if len(names.keys() & rows.columns) < 3 + len(self.ties):
+            raise ValueError(f"{self} must name different columns among {rows.columns}")
+        return rows.toDF(*(names.get(name, f"other_{at}") for at, name in enumerate(rows.columns)))
+
+
 @dataclass(frozen=True)
 class Splits:
     """Disjoint sets for fitting, for choosing between models, and for the final estimate."""
@@ -78,11 +110,19 @@ class Splits:
 
 
 def mark_holdout(
-    ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED, salt: str = "outer"
+    ratings: DataFrame,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    salt: str = "outer",
+    roles: Roles = Roles(),
 ) -> DataFrame:
     """The rated rows with their ``stratum`` and ``is_holdout``, before any repair."""
-    near, beyond = _draw(_with_buckets(ratings, share, seed, [salt]), share, seed, salt)
-    return near.union(beyond).select(*ratings.columns, "stratum", "is_holdout")
+    named, draw = roles.as_ratings(ratings), _Draw(share, seed, salt, len(roles.ties))
+    rows = _with_buckets(named, [draw])
+    marked = draw.mark(rows, *_tallies(rows, [draw]))
+    added = "stratum", "is_holdout"
+    both = marked.near.union(marked.beyond).select(*named.columns, *added)
+    return both.toDF(*ratings.columns, *added)
 
 
 def repair_holdout(train: DataFrame, holdout: DataFrame) -> DataFrame:
@@ -90,111 +130,183 @@ def repair_holdout(train: DataFrame, holdout: DataFrame) -> DataFrame:
 
     The test is made once, against ``train`` as given, so every row of a new user or movie moves.
     """
-    marked = train.selectExpr("*", "false AS is_holdout").unionByName(
-        holdout.selectExpr("*", "true AS is_holdout")
-    )
-    relabelled = _with_known(holdout, marked).selectExpr(
+    both = train.select(PAIR).union(holdout.select(PAIR))
+    totals = in_parallel(train.sparkSession, *(partial(_totals, both, key) for key in PAIR))
+    relabelled = _with_known(holdout, holdout, totals).selectExpr(
         *holdout.columns, "if(known, 'holdout', 'train') AS split_name", "NOT known AS moved"
     )
     return train.selectExpr("*", "'train' AS split_name", "false AS moved").unionByName(relabelled)
 
 
 def split_in_two(
-    ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED
+    ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED, roles: Roles = Roles()
 ) -> tuple[DataFrame, DataFrame]:
     """Development and validation sets; every validation user and movie is in development."""
-    rest, held = _hold_out(_with_buckets(ratings, share, seed, ["outer"]), share, seed, "outer")
-    return rest.select(ratings.columns), held.select(ratings.columns)
+    development, validation = hold_out(ratings, ["outer"], share, seed, roles)
+    return development, validation
 
 
-def split_in_three(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> Splits:
+def split_in_three(
+    ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED, roles: Roles = Roles()
+) -> Splits:
     """Hold out validation rows, then test rows from the rest: about 81%, 9% and 10% by default."""
-    rows = _with_buckets(ratings, share, seed, ["outer", "inner"])
-    development, validation = _hold_out(rows, share, seed, "outer")
-    train, test = _hold_out(development, share, seed, "inner")
-    return Splits(*(part.select(ratings.columns) for part in (train, test, validation)))
+    train, validation, test = hold_out(ratings, ["outer", "inner"], share, seed, roles)
+    return Splits(train, test, validation)
 
 
-def _with_buckets(ratings: DataFrame, share: float, seed: int, salts: Sequence[str]) -> DataFrame:
-    """Store the rated rows with the first byte of each draw's digest, to compute it only once.
+def hold_out(
+    ratings: DataFrame,
+    salts: Sequence[str],
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    roles: Roles = Roles(),
+) -> list[DataFrame]:
+    """The rated rows that remain, and then a holdout for each salt, drawn from what was left.
 
-    The buckets that a draw is expected to reach get files of their own. Parquet's statistics then
-    let the passes over the drawn rows and the boundary skip all the others.
+    A drawn row is handed back if its user or its movie has no row among those not drawn.
     """
-    buckets = {
-        f"_bucket_{salt}": leading_digits(seeded_digest(seed, salt, *PAIR), 2) for salt in salts
-    }
-    reach = math.ceil(256 * share) + 1
-    zone = " + ".join(f"if({name} <= {reach}, {1 << at}, 0)" for at, name in enumerate(buckets))
-    zoned = use_all_cores(rated(ratings)).withColumns(buckets).selectExpr("*", f"{zone} AS zone")
-    return materialize(zoned, "bucketed", files_by="zone").drop("zone")
+    named = roles.as_ratings(ratings)
+    draws = [_Draw(share, seed, salt, len(roles.ties), at) for at, salt in enumerate(salts)]
+    rest = _with_buckets(named, draws)
+    # A key can lose all its rows only to draws that reach as deep as its safest row lies.
+    depth = f"max(least(255, {', '.join(draw.bucket for draw in draws)})) AS depth"
+    tallies, *totals = in_parallel(
+        ratings.sparkSession,
+        partial(_tallies, rest, draws),
+        *(partial(_totals, rest, key, depth) for key in PAIR),
+    )
+    holdouts, reach = [], 0
+    for draw, tally in zip(draws, tallies, strict=True):
+        if tally and holdouts:
+            tally -= _tallies(union_all(holdouts), [draw])[0]
+        near, beyond, deepest = draw.mark(rest, tally)
+        reach = max(reach, deepest)
+        at_risk = [keys.with_table(keys.table.where(f"depth <= {reach}")) for keys in totals]
+        taken = union_all(rows.select(PAIR) for rows in (near.where("is_holdout"), *holdouts))
+        checked = _with_known(near, taken, at_risk)
+        near = materialize(checked.selectExpr(*rest.columns, "is_holdout AND known held"), "drawn")
+        holdouts.append(near.where("held").drop("held"))
+        rest = beyond.select(rest.columns).union(near.where("NOT held").drop("held"))
+    return [rows.select(named.columns).toDF(*ratings.columns) for rows in (rest, *holdouts)]
+
+
+class _Boundary(NamedTuple):
+    """The bucket in which a stratum's quota runs out, and how many of its rows are drawn."""
+
+    bucket: int
+    n_rows: int
+    n_drawn: int
 
 
-def _hold_out(rows: DataFrame, share: float, seed: int, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Draw a holdout and hand back to the rest the drawn rows whose user or movie it lacks."""
-    near, beyond = _draw(rows, share, seed, salt)
-    checked = _with_known(near, near.union(beyond))
-    near = materialize(checked.selectExpr(*rows.columns, "is_holdout AND known AS held"), "drawn")
-    rest = beyond.select(rows.columns).union(near.where("NOT held").drop("held"))
-    return rest, near.where("held")
+class _Marked(NamedTuple):
+    """The rows up to the boundaries and those beyond, and the last bucket with a boundary."""
 
+    near: DataFrame
+    beyond: DataFrame
+    deepest: int
 
-def _with_known(rows: DataFrame, everything: DataFrame) -> DataFrame:
-    """Add ``known``: whether the user and the movie each have a row outside ``is_holdout``."""
 
-    def only_in_holdout(key: str) -> Lookup:
-        totals = aggregate(everything, [key], "count_if(is_holdout) AS n", "count(*) AS n_all")
-        keys = store_lookup(totals.where("n > 0"), key)
-        return keys.with_table(keys.table.where("n = n_all")).select(f"true AS _new_{key}")
+@dataclass(frozen=True)
+class _Draw:
+    share: float
+    seed: int
+    salt: str
+    n_ties: int
+    number: int = 0
 
-    users, movies = in_parallel(rows.sparkSession, *(partial(only_in_holdout, key) for key in PAIR))
-    checked = users.attach(movies.attach(rows, "left"), "left")
-    return checked.selectExpr("*", "_new_user_id IS NULL AND _new_movie_id IS NULL AS known")
+    def __post_init__(self) -> None:
+        if not 0 < self.share < 1:
+            raise ValueError(f"the holdout share must lie between 0 and 1, not {self.share}")
 
+    @property
+    def bucket(self) -> str:
+        return f"bucket_{self.number}"
+
+    def digest(self) -> Column:
+        return seeded_digest(self.seed, self.salt, *PAIR)
+
+    def mark(self, rows: DataFrame, tally: Counter | None) -> _Marked:
+        """Add ``stratum`` and ``is_holdout``, given the rows' tally if they have a small one."""
+        breaks, sizes = _stratify(rows, self.bucket, tally)
+        rows = rows.withColumn("stratum", _stratum(breaks))
+        unmarked = rows.selectExpr("*", "false AS is_holdout")
+        if not sizes:
+            return _Marked(unmarked, unmarked, 0)
+        boundaries = {stratum: _boundary(sizes[stratum], self.share) for stratum in sorted(sizes)}
+        edges = {stratum: boundary.bucket for stratum, boundary in boundaries.items()}
+        edge = _by_stratum(edges)
+
+        last_drawn, n_undecided = {}, 0
+        for stratum, boundary in boundaries.items():
+            last_drawn[stratum] = n_undecided + boundary.n_drawn
+            n_undecided += boundary.n_rows
+        # Unlike the edge of a row's stratum, this literal reaches the scan.
+        rows = rows.where(f"{self.bucket} <= {max(edges.values())}")
+        undecided = rows.where(f"{self.bucket} = {edge}").withColumn("digest", self.digest())
+        ties = (F.asc_nulls_last(f"tie_{place}") for place in range(self.n_ties))
+        order = ["stratum", "digest", "rating", *ties]
+        decided = number_in_order(undecided, order, "position", at_most=n_undecided).selectExpr(
+            *rows.columns, f"position <= {_by_stratum(last_drawn)} AS is_holdout"
+        )
+        before = rows.where(f"{self.bucket} < {edge}").selectExpr("*", "true AS is_holdout")
+        beyond = unmarked.where(f"{self.bucket} > {edge}")
+        return _Marked(before.union(materialize(decided, "boundary")), beyond, max(edges.values()))
+
+
+def _with_buckets(ratings: DataFrame, draws: Sequence[_Draw]) -> DataFrame:
+    """Store the rated rows with the first byte of each draw's digest, to compute it only once.
 
-class _Boundary(NamedTuple):
-    """The bucket in which a stratum's quota runs out, and how many of its rows are drawn."""
+    The buckets that a draw is expected to reach get files of their own. Parquet's statistics then
+    let the passes over the drawn rows and the boundary skip all the others.
+    """
+    buckets = {draw.bucket: leading_digits(draw.digest(), 2) for draw in draws}
+    reach = max(math.ceil(256 * draw.share) for draw in draws) + 1
+    zone = " + ".join(f"if({draw.bucket} <= {reach}, {1 << draw.number}, 0)" for draw in draws)
+    zoned = use_all_cores(rated(ratings)).withColumns(buckets).selectExpr("*", f"{zone} AS zone")
+    return materialize(zoned, "bucketed", files_by="zone").drop("zone")
 
-    bucket: int
-    n_rows: int
-    n_drawn: int
 
+def _totals(rows: DataFrame, key: str, *aggregates: str) -> Lookup:
+    return store_lookup(aggregate(rows, [key], "count(*) AS n", *aggregates), key)
 
-def _draw(rows: DataFrame, share: float, seed: int, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Add ``stratum`` and ``is_holdout`` to the rows up to the boundaries, and to those beyond."""
-    if not 0 < share < 1:
-        raise ValueError(f"the holdout share must lie between 0 and 1, not {share}")
-    bucket = f"_bucket_{salt}"
-    breaks, sizes = _stratify(rows, bucket)
-    rows = rows.withColumn("stratum", _stratum(breaks))
-    if not sizes:
-        return (rows.selectExpr("*", "false AS is_holdout"),) * 2
-    boundaries = {stratum: _boundary(sizes[stratum], share) for stratum in sorted(sizes)}
-    edge = _by_stratum({stratum: boundary.bucket for stratum, boundary in boundaries.items()})
-
-    last_drawn, n_undecided = {}, 0
-    for stratum, boundary in boundaries.items():
-        last_drawn[stratum] = n_undecided + boundary.n_drawn
-        n_undecided += boundary.n_rows
-    undecided = rows.where(f"{bucket} = {edge}")
-    undecided = undecided.withColumn("_digest", seeded_digest(seed, salt, *PAIR))
-    order = ["stratum", "_digest", "rating", F.asc_nulls_last("rated_ts")]
-    decided = number_in_order(undecided, order, "_position", at_most=n_undecided).selectExpr(
-        *rows.columns, f"_position <= {_by_stratum(last_drawn)} AS is_holdout"
-    )
-    before = rows.where(f"{bucket} < {edge}").selectExpr("*", "true AS is_holdout")
-    beyond = rows.where(f"{bucket} > {edge}").selectExpr("*", "false AS is_holdout")
-    return before.union(materialize(decided, "boundary")), beyond
+
+def _with_known(rows: DataFrame, taken: DataFrame, totals: Sequence[Lookup]) -> DataFrame:
+    """Add ``known``: false if ``taken`` has all ``n`` rows of the user or movie in ``totals``."""
+    for keys in totals:
+        changes = keys.table.select(keys.key, "n").union(taken.selectExpr(keys.key, "-1L"))
+        lost = aggregate(changes, [keys.key], f"sum(n) = 0 AS _lost_{keys.key}")
+        lost = lost.where(f"_lost_{keys.key}")
+        # These are some of the stored keys, though Spark would estimate them from all of ``taken``.
+        lost = F.broadcast(lost) if fits_broadcast(keys.table) else lost
+        rows = keys.with_table(lost).attach(rows, "left")
+    return rows.selectExpr("*", "_lost_user_id IS NULL AND _lost_movie_id IS NULL AS known")
+
+
+def _tallies(rows: DataFrame, draws: Sequence[_Draw]) -> list[Counter | None]:
+    """For each draw the rows per rating and bucket, from one pass; None if there are too many."""
+    buckets = f"posexplode(array({', '.join(draw.bucket for draw in draws)})) AS (draw, bucket)"
+    dealt = rows.selectExpr("double(rating) AS rating", buckets)
+    counts = dealt.groupBy(dealt.columns).count()
+    cells = counts.limit((most := len(draws) * MAX_TALLY_ROWS) + 1).toArrow()
+    if len(cells) > most:
+        return [None] * len(draws)
+    tallies = [Counter() for _ in draws]
+    for rating, draw, bucket, n in zip(*cells.to_pydict().values(), strict=True):
+        tallies[draw][rating, bucket] = n
+    return [tally if len(tally) <= MAX_TALLY_ROWS else None for tally in tallies]
 
 
-def _stratify(rows: DataFrame, bucket: str) -> tuple[list[float], dict[int, Counter]]:
+def _stratify(
+    rows: DataFrame, bucket: str, tally: Counter | None
+) -> tuple[list[float], dict[int, Counter]]:
     """The ratings at which strata end, and the size of every bucket in every stratum."""
-    tally = rows.groupBy("rating", bucket).count().take(MAX_TALLY_ROWS + 1)
-    if len(tally) <= MAX_TALLY_ROWS:
-        breaks = _breaks(quantiles_of_tally([(rating, n) for rating, _, n in tally], _QUARTILES))
-        cells = [(bisect_left(breaks, rating), number, n) for rating, number, n in tally]
+    if tally is not None:
+        by_rating = [(rating, n) for (rating, _), n in tally.items()]
+        breaks = _breaks(quantiles_of_tally(by_rating, _QUARTILES))
+        cells = [(bisect_left(breaks, rating), number, n) for (rating, number), n in tally.items()]
     else:
-        breaks = _breaks(exact_quantiles(rows, "rating", _QUARTILES))
+        values = rows.selectExpr("double(rating) AS rating")
+        breaks = _breaks(exact_quantiles(values, "rating", _QUARTILES))
         cells = rows.groupBy(_stratum(breaks), bucket).count().collect()
     sizes: dict[int, Counter] = defaultdict(Counter)
     for stratum, number, n in cells:

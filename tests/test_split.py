@@ -3,7 +3,7 @@
 import hashlib
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -11,11 +11,11 @@ import pytest
 
 from halfstar.operators import ordering, split
 from halfstar.plans import selection, selection_sql, splits, splits_sql
-from halfstar.sources.tables import read_ratings
-from tests.helpers import assert_same_rows, query, ratings_table
+from halfstar.sources.tables import read_ratings, small_table
+from tests.helpers import assert_same_rows, query, ratings_table, rows_read
 
 
-def sorted_draw(rows, share, seed):
+def sorted_draw(rows, share, seed, salt="outer"):
     ratings = [row[2] for row in rows]
     quartiles = set(np.quantile(ratings, [0.25, 0.5, 0.75]).tolist())
     strata = defaultdict(list)
@@ -24,7 +24,7 @@ def sorted_draw(rows, share, seed):
 
     def order(row):
         user, movie, rating, seconds = row
-        digest = hashlib.md5(f"{seed}:outer:{user}:{movie}".encode()).hexdigest()
+        digest = hashlib.md5(f"{seed}:{salt}:{user}:{movie}".encode()).hexdigest()
         return digest, rating, math.inf if seconds is None else seconds
 
     return [
@@ -34,6 +34,17 @@ def sorted_draw(rows, share, seed):
     ]
 
 
+def repaired_draws(rows, salts, share, seed):
+    holdouts = []
+    for salt in salts:
+        marked = sorted_draw(rows, share, seed, salt)
+        users, movies = ({row[side] for row in marked if not row[-1]} for side in (0, 1))
+        held = [row for row in marked if row[-1] and row[0] in users and row[1] in movies]
+        rows = [row[:4] for row in (Counter(marked) - Counter(held)).elements()]
+        holdouts.append([row[:4] for row in held])
+    return [rows, *holdouts]
+
+
 def random_rows(n, rating):
     draw = random.Random(n)
     return [
@@ -66,6 +77,37 @@ def test_the_draw_is_the_same_by_the_methods_for_large_data(spark, monkeypatch,
     assert_same_rows(marked, sorted_draw(CASES[case], 0.35, seed=9))
 
 
+@pytest.mark.parametrize("case", ["one row", "one pair at many times", "stars", "continuous"])
+def test_successive_holdouts_equal_drawing_afresh_from_what_is_left(spark, monkeypatch, case):
+    monkeypatch.setattr(split, "MAX_TALLY_ROWS", 100 if case == "continuous" else 25_000)
+    # Spread over more users, many of whom lose their last row only to the second or third draw.
+    spread = 1 if case.startswith("one") else 15
+    rows = [(user + 20 * (n % spread), *rest) for n, (user, *rest) in enumerate(CASES[case])]
+    sets = split.hold_out(ratings_table(spark, rows), ["a", "b", "c"], share=0.3, seed=5)
+    for actual, expected in zip(sets, repaired_draws(rows, "abc", 0.3, 5), strict=True):
+        assert_same_rows(actual, expected)
+
+
+def test_any_columns_can_take_the_roles(spark):
+    rows = [(f"u{user}", movie, int(2 * rating), ts) for user, movie, rating, ts in CASES["stars"]]
+    table = small_table(spark, rows, "`a.b` string, user_id int, held int, zone long")
+    roles = split.Roles("a.b", "user_id", "held", ("zone",))
+    sets = split.split_in_three(table.selectExpr("*", "'extra' AS rating"), roles=roles)
+    train, validation, test = repaired_draws(rows, ["outer", "inner"], 0.1, 1)
+    for actual, expected in zip(sets.by_name().values(), (train, test, validation), strict=True):
+        assert actual.columns == [*table.columns, "rating"]
+        assert_same_rows(actual, [(*row, "extra") for row in expected])
+    with pytest.raises(ValueError, match="must name different columns"):
+        split.split_in_three(table)
+
+
+def test_a_second_holdout_makes_no_further_pass_over_the_table(spark, data_root):
+    ratings = read_ratings(spark, str(data_root / "sf0.01"))
+    two = rows_read(spark, lambda: split.split_in_two(ratings))
+    three = rows_read(spark, lambda: split.split_in_three(ratings))
+    assert three - two < 2 * ratings.count()
+
+
 def test_repair_checks_against_the_training_set_as_given(spark):
     train = ratings_table(spark, [(1, 10), (2, 20)])
     holdout = ratings_table(spark, [(1, 20), (3, 10), (3, 20), (2, 30)])
