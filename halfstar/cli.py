@@ -85,8 +85,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _reader_for(default: object) -> Callable[[str], object]:
-    """How an option's text becomes its value. Sequences are given as JSON, as in ``[0, 2.5]``."""
-    if isinstance(default, tuple):
+    """How an option's text becomes its value. Sequences and flags are JSON: ``[0, 2.5]``."""
+    if isinstance(default, tuple | bool):
         return json.loads
     return str if default is None else type(default)
 

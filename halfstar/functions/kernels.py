@@ -1,15 +1,17 @@
 """NumPy routines for groups that Spark has already cut to a bounded size.
 
-The module is sent to the tasks by value, so executors need NumPy and PyArrow but not this package.
+The module is sent to the tasks by value, so executors do not need this package.
 """
 
 import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -229,3 +231,17 @@ def newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         events = events.sort_by([(name, "descending") for name in order])
         pairs = np.column_stack([events["user_id"], events["movie_id"]])
         yield events.filter(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1)))
+
+
+def revise_rating(
+    pair: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Keep a pair's newest ``rated_ts, event_id, rating``, and give the change to its movie."""
+    before = newest = state.getOption
+    for events in arrivals:
+        columns = (events[name].tolist() for name in ("rated_ts", "event_id", "rating"))
+        newest = max(max(zip(*columns, strict=True)), newest or ())
+    if newest != before:
+        state.update(newest)
+        n, total = (0, newest[2] - before[2]) if before else (1, newest[2])
+        yield pd.DataFrame({"movie_id": [pair[1]], "n": [n], "total": [total]})

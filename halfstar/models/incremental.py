@@ -15,19 +15,21 @@ A batch therefore changes only its own movies, and the users who rated those.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA
-from halfstar.functions.numbers import sql_double
+from halfstar.functions.numbers import sql_double, sql_in
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import shrunk
 from halfstar.operators.lookup import Lookup, find_hot_keys, store_lookup
 from halfstar.operators.relational import PAIR, rated, summed_by
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import small_table
 from halfstar.sources.versioned import VersionedTable
 
-_LOG_SCHEMA = "event_id long, user_id long, movie_id long, rating double, version int"
-_MOVIES_SCHEMA = "movie_id long, n long, total double"
+_LOG_SCHEMA = "event_id long, user_id long, movie_id long, rating double, bucket int"
+_MOVIES_SCHEMA = "movie_id long, n long, total double, bucket int"
 _USERS_SCHEMA = "user_id long, n long, excess double, slack double"
 
 
@@ -36,28 +38,34 @@ class RefreshableEffects:
 
     Each batch becomes one version of the log, then of the event ids and the movies, and last of the
     users. A run that stops in between is completed by the next, and readers see the last version
-    that all share. A batch reads only the buckets of its own event ids and its own movies.
+    that all share.
+
+    The log and the movies are partitioned by a hash of the movie, and the event ids by their own,
+    so Spark skips the partitions that a batch does not touch. The number of ``buckets`` is fixed
+    when the folder is made, by default at the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lam: float = LAMBDA):
-        def table(name: str, schema: str, combine=None, key: str | None = None) -> VersionedTable:
-            return VersionedTable(spark, f"{folder}/{name}", schema, combine, key)
+    def __init__(
+        self, spark: SparkSession, folder: str, lam: float = LAMBDA, buckets: int | None = None
+    ):
+        def table(name: str, schema: str, combine=None, by: str | None = None) -> VersionedTable:
+            return VersionedTable(spark, f"{folder}/{name}", schema, combine, by)
 
-        self.lam = lam
-        self._log = table("ratings", _LOG_SCHEMA, key="movie_id")
-        self._events = table("events", "event_id long", key="event_id")
-        self._movies = table("movies", _MOVIES_SCHEMA, summed_by("movie_id"), "movie_id")
+        self._log = table("ratings", _LOG_SCHEMA, by="bucket")
+        self._events = table("events", "event_id long, bucket int", by="bucket")
+        self._movies = table("movies", _MOVIES_SCHEMA, summed_by("bucket", "movie_id"), "bucket")
         self._users = table("users", _USERS_SCHEMA, summed_by("user_id"))
-        settings = table("settings", "lam double")
-        if not settings.exists():
-            settings.replace(small_table(spark, [(lam,)], settings.schema))
-        elif (stored := settings.read().first().lam) != lam:
-            raise ValueError(f"the model in {folder} was fitted with lam {stored}, not {lam}")
+        settings = table("settings", "lam double, buckets int")
+        wanted = (lam, buckets or shuffle_partitions(spark))
+        settings.replace(small_table(spark, [wanted], settings.schema), version=0)
+        self.lam, self.buckets = settings.read().first()
+        if self.lam != lam:
+            raise ValueError(f"the model in {folder} was fitted with lam {self.lam}, not {lam}")
 
     def initialize(self, ratings: DataFrame) -> None:
         """Store the model of a rating history as version 0, unless the folder already has one."""
-        history = rated(ratings).selectExpr("*", "bigint(NULL) AS event_id", "0 AS version")
-        self._log.append(history, version=0)
+        history = rated(ratings).selectExpr("*", "bigint(NULL) AS event_id")
+        self._log.append(self._bucketed(history, "movie_id"), version=0)
         self._catch_up()
 
     @scratch_scope()
@@ -66,13 +74,17 @@ class RefreshableEffects:
         if not self._log.exists():
             raise RuntimeError("initialize the model with the rating history before updating it")
         self._catch_up()
-        usable = events.select("event_id", *PAIR, "rating").dropna().distinct()
-        new = usable.join(self._events.read_keys(usable), "event_id", "left_anti")
-        version = self._log.version() + 1
-        batch = materialize(new.selectExpr("*", f"{version} AS version"), "batch")
-        self._log.append(batch, version)
+        usable = self._bucketed(events.select("event_id", *PAIR, "rating").dropna(), "event_id")
+        known = _rows_for(usable, self._events.read(), "event_id")
+        new = usable.distinct().join(known, "event_id", "left_anti")
+        self._log.append(self._bucketed(new, "movie_id"))
         self._catch_up()
 
+    def compact(self) -> None:
+        """Rewrite each of the tables as one snapshot; the model stays as it is."""
+        for table in (self._log, self._events, self._movies, self._users):
+            table.compact()
+
     def model(self, version: int | None = None) -> EffectsModel:
         """The effects now, or as they were at an earlier version."""
         version = self._users.version() if version is None else version
@@ -97,20 +109,26 @@ class RefreshableEffects:
             genres=None,
         )
 
+    def _bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(F.col(key).cast("long")), self.buckets))
+
     @scratch_scope()
     def _catch_up(self) -> None:
         for version in range(self._users.version() + 1, self._log.version() + 1):
-            batch = self._log.last_folder(version).where(f"version = {version}")
-            counted = batch.selectExpr("movie_id", "1L AS n", "rating AS total")
-            added = materialize(summed_by("movie_id")(counted), "by-movie_id")
-            self._events.append(batch.where("event_id IS NOT NULL"), version)
+            batch = self._log.batch(version)
+            counted = batch.selectExpr("bucket", "movie_id", "1L AS n", "rating AS total")
+            added = materialize(self._movies.combine(counted), "by-movie_id")
+            events = self._bucketed(batch.where("event_id IS NOT NULL"), "event_id")
+            self._events.append(events, version)
             self._movies.append(added, version)
             self._users.append(self._user_changes(batch, added, version), version)
 
     def _user_changes(self, batch: DataFrame, added: DataFrame, version: int) -> DataFrame:
         """What the batch adds to its own users, and how its movies shift their earlier raters."""
         lam = sql_double(self.lam)
-        before = self._movies.read_keys(added, version - 1).toDF("movie_id", "old_n", "old_total")
+        before = _rows_for(added, self._movies.read(version - 1), "movie_id").selectExpr(
+            "movie_id", "n AS old_n", "total AS old_total"
+        )
         changed = added.join(before, "movie_id", "left").selectExpr(
             *before.columns, "n + nvl(old_n, 0) AS n", "total + nvl(old_total, 0) AS total"
         )
@@ -126,12 +144,19 @@ class RefreshableEffects:
         own = movies.attach(batch).selectExpr(
             "user_id", "1L AS n", "rating - level AS excess", "slack"
         )
-        shifts = movies.attach(self._log.read_keys(added, version - 1)).selectExpr(
+        earlier = _rows_for(added, self._log.read(version - 1), "movie_id")
+        shifts = movies.attach(earlier).selectExpr(
             "user_id", "0L", "old_level - level", "slack - old_slack"
         )
         return own.union(shifts)
 
 
+def _rows_for(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows with a ``key`` of the batch, read from the batch's buckets alone."""
+    buckets = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
+    return stored.where(sql_in("bucket", buckets)).join(batch.select(key).distinct(), key, "semi")
+
+
 def compare_models(old: EffectsModel, new: EffectsModel) -> DataFrame:
     """Every movie and user effect of ``new``, beside its rows and value in ``old`` if any."""
 

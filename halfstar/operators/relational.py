@@ -55,12 +55,12 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], *aggregates: str) -
     return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
-def summed_by(key: str) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that adds up all other columns per ``key``, for merging partial totals."""
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that adds up all other columns per ``keys``, to merge partial totals."""
 
     def add_up(rows: DataFrame) -> DataFrame:
-        sums = (f"sum({name}) AS {name}" for name in rows.columns if name != key)
-        return aggregate(rows, [key], *sums)
+        sums = (f"sum({name}) AS {name}" for name in rows.columns if name not in keys)
+        return aggregate(rows, keys, *sums)
 
     return add_up
 

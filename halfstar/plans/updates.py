@@ -1,7 +1,8 @@
 """Jobs that apply the feed of new ratings, in batches or as a stream.
 
 All of them keep their state in ``output_dir``. Run again on the same folder, they take up whatever
-has arrived since and apply nothing twice.
+has arrived since and apply nothing twice. Every batch adds a folder to their tables; with
+``compact``, a run ends by rewriting each table as one.
 """
 
 from __future__ import annotations
@@ -19,50 +20,65 @@ from halfstar.streaming import consumers
 from halfstar.streaming.feed import stream_feed
 
 
-def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Merge the feed into the stored history, leaving each user's newest rating of each movie."""
     folder = output_folder(spark, output_dir, "upsert_ratings")
     table = current_ratings_table(spark, f"{folder}/current_ratings")
     if not table.exists():
         merge_ratings(table, read_ratings(spark, data_dir))
     merge_ratings(table, read_feed(spark, data_dir))
+    if compact:
+        table.compact()
     origin = "if(event_id IS NULL, 'stored', 'feed') AS origin"
     return table.read().selectExpr(*RATING_COLUMNS, origin)
 
 
 def refresh_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = LAMBDA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lam: float = LAMBDA,
+    compact: bool = False,
 ) -> DataFrame:
     """Bring stored movie and user effects up to date with the feed, and show how they moved."""
     effects = RefreshableEffects(spark, output_folder(spark, output_dir, "refresh_effects"), lam)
     effects.initialize(read_ratings(spark, data_dir))
     effects.update(read_feed(spark, data_dir))
+    if compact:
+        effects.compact()
     return compare_models(effects.model(version=0), effects.model())
 
 
 def stream_ingest_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Validate, deduplicate and enrich arriving ratings into a table and a quarantine."""
     folder = output_folder(spark, output_dir, "stream_ingest_ratings")
     job = consumers.Ingest(spark, folder, read_movies(spark, data_dir))
-    return job.catch_up(stream_feed(spark, data_dir))
+    return job.catch_up(stream_feed(spark, data_dir), compact)
 
 
 def stream_movie_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = LAMBDA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lam: float = LAMBDA,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep each movie's mean and effect current while users add and revise ratings."""
     folder = output_folder(spark, output_dir, "stream_movie_effects")
-    return consumers.LiveMovieEffects(spark, folder, lam).catch_up(stream_feed(spark, data_dir))
+    job = consumers.LiveMovieEffects(spark, folder, lam)
+    return job.catch_up(stream_feed(spark, data_dir), compact)
 
 
 def stream_daily_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Count and average arriving ratings by the day they were given, setting late ones apart."""
     folder = output_folder(spark, output_dir, "stream_daily_ratings")
-    return consumers.DailyRatings(spark, folder).catch_up(stream_feed(spark, data_dir))
+    return consumers.DailyRatings(spark, folder).catch_up(stream_feed(spark, data_dir), compact)
 
 
 def stream_error_monitor(
@@ -70,6 +86,7 @@ def stream_error_monitor(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Score arriving ratings with a stored model and hold its daily error to the target.
 
@@ -82,12 +99,13 @@ def stream_error_monitor(
         if model_dir is not None:
             raise
         model = fit_and_store(spark, data_dir, f"{folder}/model")
-    return consumers.ErrorMonitor(spark, folder, model).catch_up(stream_feed(spark, data_dir))
+    job = consumers.ErrorMonitor(spark, folder, model)
+    return job.catch_up(stream_feed(spark, data_dir), compact)
 
 
 def stream_rating_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Group each user's arriving ratings into sittings."""
     folder = output_folder(spark, output_dir, "stream_rating_sessions")
-    return consumers.RatingSessions(spark, folder).catch_up(stream_feed(spark, data_dir))
+    return consumers.RatingSessions(spark, folder).catch_up(stream_feed(spark, data_dir), compact)

@@ -39,9 +39,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return sha256(repr(sorted(entries)).encode()).hexdigest()
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names inside a folder, last first, fetched as needed; none if it does not exist."""
-    file_system, pattern = _locate(spark, f"{folder}/*")
+def names_descending(spark: SparkSession, folder: str, glob: str = "*") -> Iterator[str]:
+    """The matching names in a folder, last first, fetched as needed; none if it does not exist."""
+    file_system, pattern = _locate(spark, f"{folder}/{glob}")
     for entry in reversed(file_system.globStatus(pattern) or []):
         yield entry.getPath().getName()
 

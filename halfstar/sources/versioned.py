@@ -1,61 +1,46 @@
-"""Parquet tables that can be updated safely without a transactional table format."""
+"""Parquet tables that grow by write-once batch folders, so that an update can be run again."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.sources import files
 from halfstar.sources.tables import small_table
 
-# Every FAN_IN-th version folds the last FAN_IN into one folder, every FAN_IN ** 2-th the last
-# FAN_IN ** 2, and so on. A row is thus rewritten, and a read opens, logarithmically many folders.
-FAN_IN = 16
-# A table with a key cuts each folder into a power of two of buckets, of at most about this size.
-BUCKET_ROWS = 250_000
-MAX_BUCKETS = 1 << 20
 
-_FOLDER_NAME = re.compile(r"from-(\d+)-buckets-(\d+)-[0-9a-f]+")
-
-
-class _Commit(NamedTuple):
-    first: int
+class _Folder(NamedTuple):
     version: int
-    buckets: int
+    is_snapshot: bool
     path: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table kept as numbered, write-once folders, for one writer at a time.
+    """The newest snapshot under ``path`` and the batches after it, for one writer at a time.
 
-    A write adds rows without reading the stored ones, so its cost follows its own size. The table
-    is ``combine`` of all rows added, such as their sums per key; combining some of them first must
-    not change that. With an integer ``key``, some keys can be read without reading the others.
+    The table is ``combine`` of those rows, such as their sums per key; combining some of them first
+    must not change that. Spark prunes a filter on the column ``partition_by``.
 
-    A folder counts only once Spark has marked its write complete, so a stopped job leaves the
-    previous version readable, and nothing is ever overwritten, moved or deleted. Writers may name
-    the ``version``. Writing one that the table has already reached does nothing, which makes a
-    replayed streaming batch harmless. Versions are nested by thousands, as in ``000/001/234``, so
-    no listing is longer than that.
+    Every write goes to a new folder, ``version=N/write=ID``, which counts once Spark has marked it
+    complete. So a stopped job leaves the table readable, and nothing is overwritten or deleted.
+    Writing a ``version`` that the table has reached does nothing, so a batch can be replayed.
     """
 
     spark: SparkSession
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
-    key: str | None = None
+    partition_by: str | None = None
 
     def version(self) -> int:
         """The newest complete version, or -1 before the first write."""
-        return next((commit.version for commit in self._newest_first()), -1)
+        return next((folder.version for folder in self._newest_first()), -1)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -63,82 +48,64 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``; empty before the first write."""
-        commits = self._live_commits(version)
-        rows = self._scan([commit.path for commit in commits])
-        return self._combined(rows) if len(commits) > 1 else rows
-
-    def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """Like :meth:`read` for the keys that occur in ``wanted``, opening only their buckets."""
-        commits, keys = self._live_commits(version), wanted.select(self.key).distinct()
-        finest = max((commit.buckets for commit in commits), default=1)
-        buckets = [bucket for (bucket,) in keys.select(self._bucket(finest)).distinct().collect()]
-        paths = {f"{one.path}/bucket={at % one.buckets}" for one in commits for at in buckets}
-        rows = self._scan([path for path in paths if files.exists(self.spark, path)])
-        return self._combined(rows.join(keys, self.key, "left_semi"))
-
-    def last_folder(self, version: int) -> DataFrame:
-        """The rows that one version wrote: its own, and any earlier ones that it folded in."""
-        return self._scan([next(self._newest_first(version)).path])
+        folders = []
+        for folder in self._newest_first(version):
+            folders.append(folder)
+            if folder.is_snapshot:
+                break
+        return self._combined(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+
+    def batch(self, version: int) -> DataFrame:
+        """The rows of the last :meth:`append` up to ``version``."""
+        return self._scan([next(one for one in self._newest_first(version) if not one.is_snapshot)])
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` to the table, without reading the stored ones."""
+        self._write_new(rows, version, "batch")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, version, whole=True)
+        self._write_new(rows, version, "snapshot")
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, version, whole=False)
+    def compact(self) -> None:
+        """Store the newest version as a snapshot, so that readers open one folder instead of many.
 
-    def _write(self, rows: DataFrame, version: int | None, whole: bool) -> None:
+        This may run beside the writer. Earlier folders are then needed only for earlier versions.
+        """
+        newest = next(self._newest_first(), None)
+        if newest and not newest.is_snapshot:
+            self._write(self.read(newest.version), newest.version, "snapshot")
+
+    def _write_new(self, rows: DataFrame, version: int | None, kind: str) -> None:
         current = self.version()
         version = current + 1 if version is None else version
-        if version <= current:
-            return
-        first, span, rows = 0, 1, rows.select(self._columns)
-        if not whole:
-            while (version + 1) % (span * FAN_IN) == 0:
-                span *= FAN_IN
-            folded = self._live_commits(since=version + 1 - span)
-            first = folded[-1].first if folded else current + 1
-            rows = rows.union(self._scan([commit.path for commit in folded]))
-        buckets, writer = 1, self._combined(rows).write
-        if self.key is not None:
-            buckets = min(1 << (rows.count() // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
-            dealt = self._combined(rows).select("*", self._bucket(buckets))
-            writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket")
-        name = f"{version:011,d}/from-{first}-buckets-{buckets}-{uuid4().hex}".replace(",", "/")
-        writer.option(files.MARK_COMPLETE, True).parquet(f"{self.path}/{name}")
-
-    def _live_commits(self, up_to: int | None = None, since: int = 0) -> list[_Commit]:
-        """The folders that together hold the versions from ``since`` to ``up_to``, newest first."""
-        commits = []
-        while (commit := next(self._newest_first(up_to), None)) and commit.version >= since:
-            commits.append(commit)
-            up_to = commit.first - 1
-        return commits
-
-    def _newest_first(self, up_to: int | None = None, digits: tuple = ()) -> Iterator[_Commit]:
-        """The complete folders whose version starts with ``digits``, listed as needed."""
-        lowest, folder = int("".join(digits).ljust(9, "0")), "/".join((self.path, *digits))
-        if up_to is not None and lowest > up_to:
-            return
-        for name in files.names_descending(self.spark, folder):
-            if name.isdigit():
-                yield from self._newest_first(up_to, (*digits, name))
-            elif match := _FOLDER_NAME.fullmatch(name):
-                if files.is_complete(self.spark, f"{folder}/{name}"):
-                    yield _Commit(int(match[1]), lowest, int(match[2]), f"{folder}/{name}")
+        if version > current:
+            self._write(self._combined(rows.select(self._columns)), version, kind)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        folder = f"{self.path}/version={version:012d}/write={kind}-{uuid4().hex}"
+        rows.write.option(files.MARK_COMPLETE, True).parquet(folder, partitionBy=self.partition_by)
+
+    def _newest_first(self, up_to: int | None = None) -> Iterator[_Folder]:
+        """The complete folders; by its name, a version's snapshot comes before its batch."""
+        for name in files.names_descending(self.spark, self.path, "version=*"):
+            version, parent = int(name.removeprefix("version=")), f"{self.path}/{name}"
+            if up_to is None or version <= up_to:
+                for write in files.names_descending(self.spark, parent):
+                    if files.is_complete(self.spark, f"{parent}/{write}"):
+                        yield _Folder(version, "=snapshot-" in write, f"{parent}/{write}")
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key).cast("long")), buckets).alias("bucket")
-
     def _combined(self, rows: DataFrame) -> DataFrame:
         return (self.combine(rows) if self.combine else rows).select(self._columns)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(self._columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA, TARGET_RMSE
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
-from halfstar.functions.kernels import newest_in_batches
+from halfstar.functions.kernels import newest_in_batches, revise_rating
 from halfstar.functions.numbers import on_scale, sql_double, squared_error
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import shrunk
@@ -149,8 +149,8 @@ class LiveMovieEffects(FeedConsumer):
     """Keeps each movie's count, mean and effect over the users' current ratings.
 
     The newest rating of a pair replaces the earlier one. Spark's keyed state holds each pair's
-    ratings with the batch that brought them, so a batch looks up only its own pairs and stores only
-    how it changes its movies. The mean enters when the table is read, since it moves every effect.
+    current rating, so a batch looks up only its own pairs and stores only how it changes its
+    movies. The mean enters when the table is read, since it moves every effect.
     """
 
     output_mode = "update"
@@ -162,23 +162,17 @@ class LiveMovieEffects(FeedConsumer):
         self.movies = self.table("movies", totals, summed_by("movie_id"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """For each pair of the batch, its rating ``before`` the batch, if any, and ``after`` it."""
+        """For each pair whose current rating changes, what that adds to its movie's totals."""
         events = feed.dropna().drop("received_at")
-        # A flood of events for one pair thus adds little to its state.
+        # A flood of events for one pair thus shrinks before it is shuffled.
         newest = events.mapInArrow(newest_in_batches, events.schema)
-        # In a stream the current time is the batch's, and it is the same when a batch is replayed.
-        now = "current_timestamp() AS batch"
-        given = "collect_set(struct(rated_ts, event_id, rating, batch)) AS given"
-        pairs = aggregate(newest.selectExpr("*", now), PAIR, given).selectExpr("*", now)
-        return pairs.selectExpr(
-            "movie_id",
-            "array_max(filter(given, one -> one.batch != batch)).rating AS before",
-            "array_max(given).rating AS after",
+        current = "rated_ts bigint, event_id bigint, rating double"
+        return newest.groupBy(*PAIR).applyInPandasWithState(
+            revise_rating, self.movies.schema, current, self.output_mode, "NoTimeout"
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        changes = "if(before IS NULL, 1L, 0L) AS n", "after - nvl(before, 0) AS total"
-        self.movies.append(batch.selectExpr("movie_id", *changes), version)
+        self.movies.append(batch, version)
 
     def result(self) -> DataFrame:
         totals, measured = materialize_measured(

@@ -52,6 +52,7 @@ class FeedConsumer(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[VersionedTable] = []
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job. By default it drops redelivered events."""
@@ -73,16 +74,24 @@ class FeedConsumer(ABC):
             checkpoint = f"{self.folder}/checkpoint"
             return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, feed: DataFrame, compact: bool = False) -> DataFrame:
         """Process everything that has arrived since the last run, and return :meth:`result`."""
         self.start(feed, every=None).awaitTermination()
+        if compact:
+            self.compact()
         return self.result()
 
+    def compact(self) -> None:
+        """Rewrite each table as one snapshot, to keep reads short. The stream may go on running."""
+        for table in self._tables:
+            table.compact()
+
     def table(
         self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, combine)
+        self._tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", schema, combine))
+        return self._tables[-1]
 
     def _handle(self, batch: DataFrame, version: int) -> None:
         # Storing the batch runs the stateful operators once, and hands it to the ordinary session,

@@ -10,10 +10,10 @@ import pytest
 
 from halfstar.operators.relational import summed_by
 from halfstar.session import in_parallel
-from halfstar.sources import files, scratch, versioned
+from halfstar.sources import files, scratch
 from halfstar.sources.tables import small_table, write_table
 from halfstar.sources.versioned import VersionedTable
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_read
 
 
 def folder_of(table) -> Path:
@@ -94,7 +94,7 @@ def test_a_failed_write_leaves_the_table_readable_and_can_be_retried(table):
     failing = table.spark.range(4).selectExpr("id AS key", "if(id = 3, raise_error('lost'), id) n")
     with pytest.raises(Exception, match="lost"):
         table.append(failing)
-    half_written = Path(table.path) / "000/000/001/from-1-buckets-1-ff"
+    half_written = Path(table.path) / "version=000000000001" / "write=batch-ff"
     rows(table, (1, 99)).write.parquet(str(half_written))
     (half_written / "_SUCCESS").unlink()
     assert_same_rows(table.read(), [(1, 1)])
@@ -102,23 +102,35 @@ def test_a_failed_write_leaves_the_table_readable_and_can_be_retried(table):
     assert_same_rows(table.read(), [(1, 3)])
 
 
-def test_versions_are_folded_by_powers_and_keys_read_by_bucket(table, monkeypatch):
-    monkeypatch.setattr(versioned, "FAN_IN", 2)
-    monkeypatch.setattr(versioned, "BUCKET_ROWS", 2)
-    for key in range(7):
+def test_compaction_leaves_one_folder_to_read_and_changes_no_version(table):
+    table.compact()
+    for key in range(4):
         table.append(rows(table, (key, 1), (9, 1)))
-    assert_same_rows(table.read(), [*((key, 1) for key in range(7)), (9, 7)])
-    assert {path.split("/")[-4] for path in table.read().inputFiles()} == {"003", "005", "006"}
-    some = table.read_keys(rows(table, (9, 0), (9, 0)))
-    assert_same_rows(some, [(9, 7)])
-    assert len(some.inputFiles()) < len(table.read().inputFiles())
-
-
-def test_no_listing_grows_with_the_number_of_versions(table, monkeypatch):
+    for _ in range(2):
+        table.compact()
+    assert table.version() == 3
+    assert len(list(Path(table.path).glob("*/write=snapshot-*"))) == 1
+    assert all("write=snapshot-" in path for path in table.read().inputFiles())
+    table.append(rows(table, (9, 100)), version=3)
+    table.append(rows(table))
+    table.append(rows(table, (9, 1)))
+    assert_same_rows(table.read(), [*((key, 1) for key in range(4)), (9, 5)])
+    assert_same_rows(table.read(version=1), [(0, 1), (1, 1), (9, 2)])
+    assert_same_rows(table.batch(3), [(3, 1), (9, 1)])
+
+
+def test_spark_skips_the_partitions_that_a_filter_rules_out(spark, table):
+    for _ in range(3):
+        table.append(rows(table, *((key, 1) for key in range(6))))
+    some = table.read().where("key = 4")
+    assert rows_read(spark, lambda: assert_same_rows(some, [(4, 3)])) == 3
+
+
+def test_finding_the_newest_version_opens_no_earlier_one(table, monkeypatch):
     for version in (7, 1_007, 2_007, 5_000_007, 5_000_008):
         table.append(rows(table, (1, 1)), version)
     assert_same_rows(table.read(version=4_000), [(1, 3)])
     listed, names = [], files.names_descending
     monkeypatch.setattr(files, "names_descending", lambda *at: listed.append(at) or names(*at))
     assert table.version() == 5_000_008
-    assert len(listed) == 4
+    assert len(listed) == 2

@@ -10,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.models.incremental import RefreshableEffects
 from halfstar.plans import updates, updates_sql
-from halfstar.sources import versioned
 from halfstar.sources.tables import FEED_SCHEMA, read_feed, small_table
 from halfstar.sources.versioned import VersionedTable
 from halfstar.streaming import consumers
 from halfstar.streaming.feed import stream_feed
 from tests import datasets
-from tests.helpers import assert_same_rows, query, ratings_table, spark_work
+from tests.helpers import assert_same_rows, query, ratings_table, rows_read
 
 JOBS = {
     updates.upsert_ratings: updates_sql.CURRENT_RATINGS,
@@ -64,7 +63,7 @@ def stop_after_one_write(patch):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_batches_redeliveries_and_a_stop_change_nothing(spark, site, monkeypatch, job):
     site.deliver(site.events[:60])
-    job(spark, site.data_dir, site.output_dir)
+    job(spark, site.data_dir, site.output_dir, compact=True)
 
     site.deliver(site.events[40:120])
     stopped = pytest.raises((InterruptedError, StreamingQueryException), match="stopped")
@@ -76,6 +75,18 @@ def test_batches_redeliveries_and_a_stop_change_nothing(spark, site, monkeypatch
     assert_same_rows(job(spark, site.data_dir, site.output_dir), query(site.data_dir, JOBS[job]))
 
 
+def test_the_state_holds_one_rating_per_pair_however_often_it_is_revised(spark, site):
+    received = site.events[0][-1]
+    for event_id, rating, given in (1, 2.0, 10), (2, 5.0, 30), (3, 1.0, 20), (2, 5.0, 30):
+        site.deliver([(event_id, 7, 1, rating, given, received)])
+    job = consumers.LiveMovieEffects(spark, site.output_dir)
+    result = job.catch_up(stream_feed(spark, site.data_dir, bytes_per_batch=1), compact=True)
+    assert_same_rows(result, [(1, 1, 5.0, 0.0)])
+    assert job.movies.version() == 3 and len(job.movies.read().inputFiles()) == 1
+    state = spark.read.format("statestore").load(f"{site.output_dir}/checkpoint")
+    assert_same_rows(state.select("value.groupState.*"), [(30, 2, 5.0)])
+
+
 def test_a_late_event_joins_two_sittings(spark, site):
     received = site.events[0][-1]
     job = consumers.RatingSessions(spark, site.output_dir)
@@ -104,15 +115,14 @@ def test_late_events_reach_the_side_output_once(spark, site):
 
 
 @pytest.mark.parametrize("job", ["sessions", "live effects", "refreshed effects"])
-def test_a_batch_reads_no_more_after_a_longer_history(spark, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(versioned, "BUCKET_ROWS", 100)
-
+def test_a_batch_reads_no_more_after_a_longer_history(spark, tmp_path, job):
     def rows_read_by_last_batch(n_earlier):
         site = Site(tmp_path / str(n_earlier))
         *history, new = [(n, n, n // 4, 3.0, n, site.events[0][-1]) for n in range(n_earlier + 2)]
         site.deliver(history)
         if job == "refreshed effects":
-            effects = RefreshableEffects(spark, site.output_dir)
+            # As on a cluster, the partitions are sized to the data: here about 100 rows each.
+            effects = RefreshableEffects(spark, site.output_dir, buckets=n_earlier // 100 + 1)
             effects.initialize(ratings_table(spark, []))
             effects.update(read_feed(spark, site.data_dir))
             step = partial(effects.update, small_table(spark, [new], FEED_SCHEMA))
@@ -125,7 +135,7 @@ def test_a_batch_reads_no_more_after_a_longer_history(spark, tmp_path, monkeypat
 
             step()
             site.deliver([new])
-        return spark_work(spark, step)[1]
+        return rows_read(spark, step)
 
     assert 0 < rows_read_by_last_batch(6_000) <= 1.5 * rows_read_by_last_batch(375)
 
