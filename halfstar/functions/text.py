@@ -14,6 +14,11 @@ _TITLE_TAIL = 7
 _FIRST_BRACKETED_NUMBER = r"\A[^()]*\(([0-9]+)\)"
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def parse_integer(field: Column | str) -> Column:
     """One to 18 ASCII digits, possibly padded with spaces, as a bigint."""
     return F.regexp_extract(field, _INTEGER, 1).try_cast("bigint")

@@ -12,7 +12,9 @@ from halfstar.models import evaluation, joint, temporal, tuning
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import fit_effects, fit_effects_grid
 from halfstar.models.study import Study, extreme_predictions, plain_model_errors
+from halfstar.models.table_study import TableStudy
 from halfstar.operators import profile
+from halfstar.operators.lookup import lookup_for
 from halfstar.operators.split import split_in_three
 from halfstar.plans.splits import stored_or_new_splits
 from halfstar.session import in_parallel
@@ -21,6 +23,7 @@ from halfstar.sources.tables import (
     read_movies,
     read_probe,
     read_ratings,
+    read_table,
     small_table,
     write_table,
     write_tables,
@@ -183,6 +186,50 @@ def _run_study(ratings: DataFrame, movies: DataFrame, run: StudySettings, folder
     return *counts, *outcome
 
 
+@scratch_scope()
+def study_any_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str | None = None,
+    user: str = "o_custkey",
+    item: str = "l_partkey",
+    value: str = "l_quantity",
+    effects: Sequence[str] = ("l_partkey", "o_custkey", "p_brand", "o_orderpriority"),
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+    lambdas: Sequence[float] = LAMBDA_GRID,
+) -> DataFrame:
+    """Split, explore, tune and validate on any table of users, items and values.
+
+    The caller names the ``table``, its columns, and the ``effects`` in the order they are fitted.
+    Without a table, the job studies the quantities in ``lineitem``, with ``orders`` and ``part``.
+    It stores ``group_means``, ``tuning_curve`` and, if a strength was found, the final ``model``.
+    """
+    outputs = "group_means", "tuning_curve", "model"
+    folder = new_output_folder(spark, output_dir, "study_any_table", *outputs)
+    rows = read_table(spark, data_dir, table) if table else _order_lines(spark, data_dir)
+    study = TableStudy(rows, user, item, value, effects, share, seed, lambdas)
+    in_parallel(
+        spark,
+        lambda: write_table(study.group_means(), f"{folder}/group_means"),
+        lambda: write_table(study.curve, f"{folder}/tuning_curve"),
+    )
+    if study.lam is not None:
+        study.final_model.save(f"{folder}/model")
+    return study.error_table()
+
+
+def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of an order with the columns of its order and its part, null if absent."""
+    lines = joined = read_table(spark, data_dir, "lineitem")
+    references = ("orders", "o_orderkey", "l_orderkey"), ("part", "p_partkey", "l_partkey")
+    for name, key, own in references:
+        other = read_table(spark, data_dir, name).withColumnRenamed(key, own)
+        joined = lookup_for(lines, other, own, null_safe=True).attach(joined, "left")
+    return joined
+
+
 def _study(
     spark: SparkSession,
     data_dir: str,

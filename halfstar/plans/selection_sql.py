@@ -206,3 +206,48 @@ after_0 AS (
         FROM after_{k}"""
     for k in range(1, 11)
 )
+
+
+def _left_by_order_effects(name: str, train: str, test: str, lambdas: str) -> str:
+    """The tables ``<name>_1`` to ``_5``: what the mean, and then each effect, leave of each row."""
+    tables = [
+        f"""
+{name}_1 AS (
+    SELECT lam, trains, movie_id, user_id, p_brand, rated_ts,
+           rating - (SELECT avg(rating) FROM {train}) AS rest
+    FROM (SELECT *, true AS trains FROM {train} UNION ALL SELECT *, false FROM {test})
+    LEFT JOIN part ON p_partkey = movie_id, ({lambdas}) AS strengths(lam))"""
+    ]
+    for step, column in enumerate(("movie_id", "user_id", "p_brand", "rated_ts"), 2):
+        tables.append(f"""
+{name}_{step} AS (
+    SELECT * REPLACE (rest - sum(rest) FILTER (trains) OVER own
+                             / (count(*) FILTER (trains) OVER own + lam) AS rest)
+    FROM {name}_{step - 1} WINDOW own AS (PARTITION BY lam, {column}))""")
+    return ",".join(tables)
+
+
+def _scored_step(step: int, table: str) -> str:
+    return f"""
+    SELECT {step} AS step, lam, count(rest) AS n_scored, sqrt(avg(rest * rest)) AS rmse
+    FROM {table} WHERE NOT trains GROUP BY lam HAVING n_scored > 0"""
+
+
+# Customers, parts, quantities and priorities under the names that the split knows.
+_ORDER_LINES = """
+rated AS (
+    SELECT o_custkey AS user_id, l_partkey AS movie_id, l_quantity AS rating,
+           o_orderpriority AS rated_ts
+    FROM lineitem JOIN orders ON o_orderkey = l_orderkey
+    WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND isfinite(l_quantity))"""
+
+ORDERED_QUANTITY_ERRORS = f"""
+WITH {splits(rated=_ORDER_LINES)},
+{_left_by_order_effects("plain", "train", "test", "SELECT 0::DOUBLE")},
+{_left_by_order_effects("tuning", "train", "test", "SELECT range / 4 FROM range(41)")},
+tuned AS ({_scored_step(6, "tuning_5")} ORDER BY round(rmse, 12), lam LIMIT 1),
+{_left_by_order_effects("refitted", "development", "validation", "SELECT lam FROM tuned")}
+{" UNION ALL ".join(_scored_step(step, f"plain_{step}") for step in range(1, 6))}
+UNION ALL FROM tuned
+UNION ALL {_scored_step(7, "refitted_5")}
+"""

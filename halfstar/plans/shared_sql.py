@@ -62,10 +62,10 @@ def draw(rows: str, salt: str, seed: int = 1, percent: int = 10) -> str:
     FROM {salt}_marked)"""
 
 
-def splits(seed: int = 1, percent: int = 10) -> str:
+def splits(seed: int = 1, percent: int = 10, rated: str = RATED) -> str:
     """The tables ``train``, ``test``, ``development`` and ``validation``."""
     return f"""
-{RATED},
+{rated},
 {draw("rated", "outer", seed, percent)},
 validation AS (SELECT user_id, movie_id, rating, rated_ts FROM outer_draw WHERE held),
 development AS (SELECT user_id, movie_id, rating, rated_ts FROM outer_draw WHERE NOT held),

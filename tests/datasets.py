@@ -16,6 +16,9 @@ SCHEMAS = {
         {"event_id": "int64", **_RATING, "received_at": pa.timestamp("us", "UTC")}
     ),
     "rating_lines": pa.schema({"line_no": "int64", "raw_line": "string"}),
+    "lineitem": pa.schema({"l_orderkey": "int64", "l_partkey": "int64", "l_quantity": "double"}),
+    "orders": pa.schema({"o_orderkey": "int64", "o_custkey": "int64", "o_orderpriority": "string"}),
+    "part": pa.schema({"p_partkey": "int64", "p_brand": "string"}),
 }
 
 NEW_YEAR_2025 = 1_735_689_600
@@ -106,6 +109,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     feed = [event(event_id) for event_id in range(-5, 145)]
     listed = [movie for movie in movies if movie % 17] + [80, 81, 82]
+    quantities = [*stars, float("nan"), float("inf"), -float("inf")]
+    order_lines = [
+        (draw.randrange(160), draw.choice([*movies, None]), draw.choice(quantities))
+        for _ in range(700)
+    ]
     return {
         "ratings": ratings,
         "probe_ratings": probe,
@@ -115,4 +123,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "rating_feed": feed + draw.choices(feed, k=30),
         "rating_lines": list(enumerate(LINES)),
+        "lineitem": order_lines + order_lines[:70],
+        "orders": [(n, draw.choice([*users, None]), draw.choice(GENRES[5:])) for n in range(150)],
+        "part": [(part, draw.choice(GENRES)) for part in listed],
     }

@@ -75,6 +75,8 @@ def test_scans_read_only_the_columns_they_need(spark, small):
 
 SALTED_JOBS = {
     splits.repair_holdout: splits_sql.REPAIRED_HOLDOUT,
+    splits.nested_split: splits_sql.THREE_SETS,
+    selection.study_any_table: selection_sql.ORDERED_QUANTITY_ERRORS,
     selection.cross_validate_lambda: selection_sql.CROSS_VALIDATED_CURVE,
     selection.alternating_effects_trace: selection_sql.ALTERNATION_ERRORS,
     effects.score_probe_ratings: effects_sql.PROBE_PREDICTIONS,
