@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.functions.hashing import leading_digits, seeded_digest
 from halfstar.functions.numbers import sql_double, sql_longs
+from halfstar.operators import ordering
 from halfstar.operators.lookup import Lookup, fits_broadcast, store_lookup
-from halfstar.operators.ordering import number_in_order
 from halfstar.operators.quantiles import exact_quantiles, quantiles_of_tally
 from halfstar.operators.relational import (
     PAIR,
@@ -178,7 +178,8 @@ def hold_out(
     holdouts, reach = [], 0
     for draw, tally in zip(draws, tallies, strict=True):
         if tally and holdouts:
-            tally -= _tallies(union_all(holdouts), [draw])[0]
+            held, is_small = union_all(holdouts), _fits_one_task(tally.total() * share)
+            tally -= _tallies(held.coalesce(1) if is_small else held, [draw])[0]
         near, beyond, deepest = draw.mark(rest, tally)
         reach = max(reach, deepest)
         at_risk = [keys.with_table(keys.table.where(f"depth <= {reach}")) for keys in totals]
@@ -243,14 +244,22 @@ class _Draw:
         # Unlike the edge of a row's stratum, this literal reaches the scan.
         rows = rows.where(f"{self.bucket} <= {max(edges.values())}")
         undecided = rows.where(f"{self.bucket} = {edge}").withColumn("digest", self.digest())
+        # Few enough rows are read and ranked by one task, as part of each step that needs them.
+        is_small = _fits_one_task(sum(map(Counter.total, sizes.values())) * self.share)
+        undecided = undecided.coalesce(1) if is_small else undecided
         ties = (F.asc_nulls_last(f"tie_{place}") for place in range(self.n_ties))
         order = ["stratum", "digest", "rating", *ties]
-        decided = number_in_order(undecided, order, "position", at_most=n_undecided).selectExpr(
-            *rows.columns, f"position <= {_by_stratum(last_drawn)} AS is_holdout"
-        )
+        ranked = ordering.number_in_order(undecided, order, "position", at_most=n_undecided)
+        is_holdout = f"position <= {_by_stratum(last_drawn)} AS is_holdout"
+        decided = ranked.selectExpr(*rows.columns, is_holdout)
         before = rows.where(f"{self.bucket} < {edge}").selectExpr("*", "true AS is_holdout")
         beyond = unmarked.where(f"{self.bucket} > {edge}")
-        return _Marked(before.union(materialize(decided, "boundary")), beyond, max(edges.values()))
+        near = before.union(decided if is_small else materialize(decided, "boundary"))
+        return _Marked(near, beyond, max(edges.values()))
+
+
+def _fits_one_task(n_rows: float) -> bool:
+    return n_rows <= ordering.SINGLE_TASK_ROWS
 
 
 def _with_buckets(ratings: DataFrame, draws: Sequence[_Draw]) -> DataFrame:
