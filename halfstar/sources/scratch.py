@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from halfstar.sources.files import MARK_COMPLETE, OwnFolder, names_descending
 
-# Ids and times have too many distinct values for dictionary encoding to pay for itself.
 _WRITE_OPTIONS = {
     MARK_COMPLETE: False,
+    # On a mounted disk, Hadoop would write a checksum file beside every short-lived file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+    # Ids and times have too many distinct values for dictionary encoding to pay for itself.
     **{f"parquet.enable.dictionary#{name}": False for name in ("user_id", "movie_id", "rated_ts")},
 }
 _MAX_BUCKETS = 100_000  # Spark's default limit

@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,9 @@ from tests.helpers import assert_scalable, physical_plan
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The tests are thousands of tiny Spark jobs, which the JVM's quick compiler alone serves best.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    # Without its native library, Hadoop starts a process for every file that it creates.
+    quick_start += " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
     session = build_session(
         "local[*]",
         {
