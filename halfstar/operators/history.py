@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import SECONDS_PER_DAY
+from halfstar.operators.lookup import lookup_for
 from halfstar.operators.relational import SIDES, aggregate
 from halfstar.sources.scratch import materialize
 
@@ -32,7 +33,8 @@ def with_history(ratings: DataFrame) -> DataFrame:
     rows = aggregate(dated, ratings.columns, "count(*) AS copies")
     overall = totals_before(dated, []).selectExpr("rated_ts", "try_divide(total, n) AS past_mean")
     added = ["past_mean"]
-    rows = rows.join(overall, "rated_ts")
+    # A bulk import can put a great many different rows into one second.
+    rows = lookup_for(dated, overall, "rated_ts").attach(rows)
     for side, key in SIDES.items():
         past = totals_before(dated, [key]).selectExpr(
             key,

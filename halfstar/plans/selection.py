@@ -223,8 +223,8 @@ def study_any_table(
 def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of an order with the columns of its order and its part, null if absent."""
     lines = joined = read_table(spark, data_dir, "lineitem")
-    references = ("orders", "o_orderkey", "l_orderkey"), ("part", "p_partkey", "l_partkey")
-    for name, key, own in references:
+    parents = ("orders", "o_orderkey", "l_orderkey"), ("part", "p_partkey", "l_partkey")
+    for name, key, own in parents:
         other = read_table(spark, data_dir, name).withColumnRenamed(key, own)
         joined = lookup_for(lines, other, own, null_safe=True).attach(joined, "left")
     return joined
