@@ -18,6 +18,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How many products of two ratings are held in memory at a time.
 CHUNK = 1 << 18
 
+# A rating in stream state. Sorted by these fields, a pair's newest rating is its last.
+CURRENT_RATING = np.dtype(
+    [(name, "<i8") for name in ("user_id", "movie_id", "rated_ts", "event_id")]
+    + [("rating", "<f8")]
+)
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists of numbers, with a row for each."""
@@ -233,15 +239,25 @@ def newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield events.filter(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1)))
 
 
-def revise_rating(
-    pair: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
+def revise_ratings(
+    _bucket: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep a pair's newest ``rated_ts, event_id, rating``, and give the change to its movie."""
-    before = newest = state.getOption
+    """Keep the newest rating of each of a bucket's pairs, and give the changes to their movies.
+
+    The state is the bytes of one ``CURRENT_RATING`` per pair. It is only rewritten if it changes.
+    """
+    before = current = np.frombuffer(state.get[0] if state.exists else b"", CURRENT_RATING)
     for events in arrivals:
-        columns = (events[name].tolist() for name in ("rated_ts", "event_id", "rating"))
-        newest = max(max(zip(*columns, strict=True)), newest or ())
-    if newest != before:
-        state.update(newest)
-        n, total = (0, newest[2] - before[2]) if before else (1, newest[2])
-        yield pd.DataFrame({"movie_id": [pair[1]], "n": [n], "total": [total]})
+        fields = [events[name].to_numpy() for name in CURRENT_RATING.names]
+        both = np.concatenate([current, np.rec.fromarrays(fields, dtype=CURRENT_RATING)])
+        both = both[np.lexsort([both[name] for name in reversed(CURRENT_RATING.names)])]
+        pairs = both[["user_id", "movie_id"]]
+        current = both[np.append(pairs[1:] != pairs[:-1], True)]
+    old, new = (np.frombuffer(ratings, f"V{ratings.itemsize}") for ratings in (before, current))
+    added, replaced = current[~np.isin(new, old)], before[~np.isin(old, new)]
+    if len(added):
+        state.update((current.tobytes(),))
+        changed = np.concatenate([added, replaced])
+        n = np.repeat([1, -1], [len(added), len(replaced)])
+        total = n * changed["rating"]
+        yield pd.DataFrame({"movie_id": changed["movie_id"], "n": n, "total": total})

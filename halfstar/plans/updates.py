@@ -66,10 +66,14 @@ def stream_movie_effects(
     output_dir: str | None = None,
     lam: float = LAMBDA,
     compact: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep each movie's mean and effect current while users add and revise ratings."""
+    """Keep each movie's mean and effect current while users add and revise ratings.
+
+    The first run divides the state into ``buckets``: about one for every thousand pairs to come.
+    """
     folder = output_folder(spark, output_dir, "stream_movie_effects")
-    job = consumers.LiveMovieEffects(spark, folder, lam)
+    job = consumers.LiveMovieEffects(spark, folder, lam, buckets)
     return job.catch_up(stream_feed(spark, data_dir), compact)
 
 

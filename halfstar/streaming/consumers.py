@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA, TARGET_RMSE
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
-from halfstar.functions.kernels import newest_in_batches, revise_rating
+from halfstar.functions.kernels import newest_in_batches, revise_ratings
 from halfstar.functions.numbers import on_scale, sql_double, squared_error
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import shrunk
 from halfstar.operators.relational import PAIR, aggregate, enrich, summed_by
 from halfstar.operators.sessions import SESSIONS_SCHEMA, SESSION_GAP, fragments, stitch
-from halfstar.session import in_parallel
+from halfstar.session import in_parallel, shuffle_partitions
 from halfstar.sources.scratch import materialize_measured
-from halfstar.sources.tables import FEED_SCHEMA
+from halfstar.sources.tables import FEED_SCHEMA, small_table, write_once
 from halfstar.streaming.feed import FeedConsumer
 
+# By default, the current ratings are kept in this many buckets for each shuffle partition.
+BUCKETS_PER_PARTITION = 128
+
 
 class Ingest(FeedConsumer):
     """Appends each event once, with its title and genres, to ``accepted`` or ``quarantine``.
@@ -149,26 +152,36 @@ class LiveMovieEffects(FeedConsumer):
     """Keeps each movie's count, mean and effect over the users' current ratings.
 
     The newest rating of a pair replaces the earlier one. Spark's keyed state holds each pair's
-    current rating, so a batch looks up only its own pairs and stores only how it changes its
-    movies. The mean enters when the table is read, since it moves every effect.
+    current rating, and a batch stores only how it changes its movies. The mean enters when the
+    table is read, since it moves every effect.
+
+    The state's key is one of ``buckets`` hashes of the pair, so a hot movie or user is spread
+    evenly and Python is called per bucket, not per pair. A batch rewrites the buckets that it
+    changes, at 40 bytes a pair: allow one for about every thousand pairs that the feed will ever
+    bring. The first start fixes their number.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, lam: float = LAMBDA):
+    def __init__(
+        self, spark: SparkSession, folder: str, lam: float = LAMBDA, buckets: int | None = None
+    ):
+        if buckets is not None and buckets < 1:
+            raise ValueError(f"the state needs at least one bucket, not {buckets}")
         super().__init__(spark, folder)
         totals = "movie_id bigint, n bigint, total double"
         self.lam = lam
+        self.buckets = buckets
         self.movies = self.table("movies", totals, summed_by("movie_id"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """For each pair whose current rating changes, what that adds to its movie's totals."""
+        """For each rating that becomes current or is replaced, what it adds to its movie."""
         events = feed.dropna().drop("received_at")
         # A flood of events for one pair thus shrinks before it is shuffled.
         newest = events.mapInArrow(newest_in_batches, events.schema)
-        current = "rated_ts bigint, event_id bigint, rating double"
-        return newest.groupBy(*PAIR).applyInPandasWithState(
-            revise_rating, self.movies.schema, current, self.output_mode, "NoTimeout"
+        dealt = newest.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), self._fixed_buckets()))
+        return dealt.groupBy("bucket").applyInPandasWithState(
+            revise_ratings, self.movies.schema, "ratings binary", self.output_mode, "NoTimeout"
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -180,3 +193,12 @@ class LiveMovieEffects(FeedConsumer):
         )
         b_i = shrunk(f"total - n * {sql_double(measured['mu'])}", self.lam)
         return totals.selectExpr("movie_id", "n", "total / n AS mean_rating", f"{b_i} AS b_i")
+
+    def _fixed_buckets(self) -> int:
+        """The number of buckets at the first start; with any other, stored pairs would be lost."""
+        wanted = self.buckets or BUCKETS_PER_PARTITION * shuffle_partitions(self.spark)
+        layout = partial(small_table, self.spark, [(wanted,)], "buckets bigint")
+        fixed = write_once(self.spark, f"{self.folder}/layout", layout).first().buckets
+        if self.buckets not in (None, fixed):
+            raise ValueError(f"{self.folder} was started with {fixed} buckets; use a new folder")
+        return fixed

@@ -5,9 +5,11 @@ from functools import partial
 from itertools import count
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from halfstar.functions.kernels import CURRENT_RATING
 from halfstar.models.incremental import RefreshableEffects
 from halfstar.plans import updates, updates_sql
 from halfstar.sources.tables import FEED_SCHEMA, read_feed, small_table
@@ -75,6 +77,13 @@ def test_batches_redeliveries_and_a_stop_change_nothing(spark, site, monkeypatch
     assert_same_rows(job(spark, site.data_dir, site.output_dir), query(site.data_dir, JOBS[job]))
 
 
+def ratings_in_state(spark, site) -> list[list[tuple]]:
+    """The current ratings of each bucket."""
+    state = spark.read.format("statestore").load(f"{site.output_dir}/checkpoint")
+    buckets = state.select("value.groupState.ratings").collect()
+    return [np.frombuffer(bucket.ratings, CURRENT_RATING).tolist() for bucket in buckets]
+
+
 def test_the_state_holds_one_rating_per_pair_however_often_it_is_revised(spark, site):
     received = site.events[0][-1]
     for event_id, rating, given in (1, 2.0, 10), (2, 5.0, 30), (3, 1.0, 20), (2, 5.0, 30):
@@ -83,8 +92,25 @@ def test_the_state_holds_one_rating_per_pair_however_often_it_is_revised(spark,
     result = job.catch_up(stream_feed(spark, site.data_dir, bytes_per_batch=1), compact=True)
     assert_same_rows(result, [(1, 1, 5.0, 0.0)])
     assert job.movies.version() == 3 and len(job.movies.read().inputFiles()) == 1
-    state = spark.read.format("statestore").load(f"{site.output_dir}/checkpoint")
-    assert_same_rows(state.select("value.groupState.*"), [(30, 2, 5.0)])
+    assert ratings_in_state(spark, site) == [[(7, 1, 30, 2, 5.0)]]
+
+
+def test_a_hot_movie_is_spread_over_buckets_whose_number_a_restart_keeps(spark, site):
+    chance, received = random.Random(5), site.events[0][-1]
+    pairs = [(chance.randrange(300), chance.choice([1, 1, 1, 2, -(2**62)])) for _ in range(2_000)]
+    events = [
+        (n, *pair, chance.randint(1, 10) / 2, chance.randrange(4), received)
+        for n, pair in enumerate(pairs)
+    ]
+    run = partial(updates.stream_movie_effects, spark, site.data_dir, site.output_dir)
+    site.deliver(events[800:])
+    run(buckets=4)
+    site.deliver(events[:1_000])
+    with pytest.raises(ValueError, match="started with 4 buckets"):
+        run(buckets=5)
+    assert_same_rows(run(), query(site.data_dir, updates_sql.CURRENT_MOVIE_EFFECTS))
+    sizes = list(map(len, ratings_in_state(spark, site)))
+    assert len(sizes) == 4 and sum(sizes) == len(set(pairs)) and max(sizes) < 1.5 * min(sizes)
 
 
 def test_a_late_event_joins_two_sittings(spark, site):
