@@ -5,6 +5,9 @@
 As in :mod:`halfstar.models.effects`, the effects are fitted once each, in order: a group's effect
 is the sum of what the earlier terms leave, divided by its size plus ``lam``. A group is an exact
 value of any type, null included. Each effect is one grouped sum, with a column for every strength.
+
+The rows are read three times at most, however many effects there are. After the first two, which
+are usually the item and the user, they shrink to one cell per combination of the remaining groups.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from halfstar.operators.lookup import (
     store_lookup_measured,
 )
 from halfstar.operators.relational import aggregate
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_complete, small_table, write_table, write_tables
 
 _SUMMARY_SCHEMA = """value string, columns array<string>, lambdas array<double>,
@@ -107,28 +111,50 @@ class GroupEffects:
             raise ValueError("name at least one column whose groups get an effect")
         model = cls(value, tuple(columns), tuple(map(float, lambdas)))
         rows = model._observations(train)
-        for _ in columns:
-            model = model._with_next_effect(rows)
+        totals = aggregate(rows, ["group_0"], "count(*) AS n", "sum(value) AS total")
+        first, measured = store_lookup_measured(totals, "group_0", mu="sum(total) / sum(n)")
+        model = replace(model, mu=measured["mu"], n_train=measured["n_rows"])._with_table(first)
+        if len(columns) > 1:
+            model = model._with_second_effect(rows)
+        return model._with_later_effects(rows) if len(columns) > 2 else model
+
+    def _with_second_effect(self, rows: DataFrame) -> GroupEffects:
+        joined, rests = self._residuals(rows, "inner")
+        if len(self.lambdas) > 1:
+            joined = keys_of(rows, "group_1", null_safe=True).lay_out(joined)
+        return self._with_effect(joined, "count(*)", [rests[1, lam] for lam in self.lambdas])
+
+    def _with_later_effects(self, rows: DataFrame) -> GroupEffects:
+        """Fit each effect on cells of ``n_rows`` rows that agree in all groups still to come."""
+        cells, left = self._residuals(rows, "inner")
+        model, size, rests = self, "count(*)", [left[2, lam] for lam in self.lambdas]
+        names = [f"rest_{number}" for number in range(len(rests))]
+        for place in range(2, len(self.columns)):
+            groups = [f"group_{later}" for later in range(place, len(self.columns))]
+            sums = (f"sum({rest}) AS {name}" for rest, name in zip(rests, names, strict=True))
+            cells = aggregate(cells, groups, f"{size} AS n_rows", *sums)
+            cells, size = materialize(cells, "cells") if len(groups) > 1 else cells, "sum(n_rows)"
+            model = model._with_effect(cells, size, names)
+            cells = model.tables[place].attach(cells)
+            rests = [
+                f"{name} - n_rows * {self._effect(place, lam)}"
+                for name, lam in zip(names, self.lambdas, strict=True)
+            ]
         return model
 
-    def _with_next_effect(self, rows: DataFrame) -> GroupEffects:
+    def _with_effect(self, rows: DataFrame, size: str, rests: Sequence[str]) -> GroupEffects:
+        """Add the next effect, given SQL for a group's size and for a row's rest per strength."""
         place = len(self.tables)
-        key, model = f"group_{place}", self
-        if not place:
-            totals = aggregate(rows, [key], "count(*) AS n", "sum(value) AS total")
-            table, measured = store_lookup_measured(totals, key, mu="sum(total) / sum(n)")
-            model = replace(self, mu=measured["mu"], n_train=measured["n_rows"])
-        else:
-            joined, rests = self._residuals(rows, "inner")
-            if place == 1 and len(self.lambdas) > 1:
-                joined = keys_of(rows, key, null_safe=True).lay_out(joined)
-            effects = (
-                f"{shrunk(f'sum({rests[place, lam]})', lam, 'count(*)')} AS effect_{place}_{number}"
-                for number, lam in enumerate(self.lambdas)
-            )
-            table = store_lookup(aggregate(joined, [key], "count(*) AS n", *effects), key)
-        table = Lookup(table.table.withColumnRenamed("n", f"n_{place}"), key, table.hot_keys, True)
-        return replace(model, tables=(*self.tables, table))
+        effects = (
+            f"{shrunk(f'sum({rest})', lam, size)} AS effect_{place}_{number}"
+            for number, (rest, lam) in enumerate(zip(rests, self.lambdas, strict=True))
+        )
+        key = f"group_{place}"
+        return self._with_table(store_lookup(aggregate(rows, [key], f"{size} AS n", *effects), key))
+
+    def _with_table(self, fitted: Lookup) -> GroupEffects:
+        table = fitted.table.withColumnRenamed("n", f"n_{len(self.tables)}")
+        return replace(self, tables=(*self.tables, replace(fitted, table=table, null_safe=True)))
 
     def _groups(self) -> list[Column]:
         return [named(name).alias(f"group_{place}") for place, name in enumerate(self.columns)]

@@ -15,6 +15,7 @@ from halfstar.models.study import Study, extreme_predictions, plain_model_errors
 from halfstar.models.table_study import TableStudy
 from halfstar.operators import profile
 from halfstar.operators.lookup import lookup_for
+from halfstar.operators.relational import use_all_cores
 from halfstar.operators.split import split_in_three
 from halfstar.plans.splits import stored_or_new_splits
 from halfstar.session import in_parallel
@@ -208,7 +209,8 @@ def study_any_table(
     """
     outputs = "group_means", "tuning_curve", "model"
     folder = new_output_folder(spark, output_dir, "study_any_table", *outputs)
-    rows = read_table(spark, data_dir, table) if table else _order_lines(spark, data_dir)
+    used = user, item, value, *effects
+    rows = read_table(spark, data_dir, table) if table else _order_lines(spark, data_dir, used)
     study = TableStudy(rows, user, item, value, effects, share, seed, lambdas)
     in_parallel(
         spark,
@@ -220,12 +222,19 @@ def study_any_table(
     return study.error_table()
 
 
-def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of an order with the columns of its order and its part, null if absent."""
-    lines = joined = read_table(spark, data_dir, "lineitem")
+def _order_lines(spark: SparkSession, data_dir: str, used: Sequence[str]) -> DataFrame:
+    """The ``used`` columns of every line, of its order and of its part; null if absent."""
+    wanted = {name.lower() for name in used}
+
+    def narrow(name: str, *keys: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name)
+        return rows.select([one for one in rows.columns if one.lower() in {*wanted, *keys}])
+
+    lines = narrow("lineitem", "l_orderkey", "l_partkey")
+    joined = use_all_cores(lines)
     parents = ("orders", "o_orderkey", "l_orderkey"), ("part", "p_partkey", "l_partkey")
     for name, key, own in parents:
-        other = read_table(spark, data_dir, name).withColumnRenamed(key, own)
+        other = narrow(name, key).withColumnRenamed(key, own)
         joined = lookup_for(lines, other, own, null_safe=True).attach(joined, "left")
     return joined
 
