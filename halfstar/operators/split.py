@@ -5,8 +5,9 @@ digest of user and movie, and the first ``share`` of them, rounded up, are drawn
 
 There are at most four strata, so ranking each with a window would sort the whole table in four
 tasks. Instead the rows are counted per stratum and leading byte of the digest. Those counts show
-in which of the 256 buckets each quota runs out. Earlier buckets are drawn whole, later ones not at
-all, and only that boundary bucket has to be sorted.
+in which of the 256 buckets each quota runs out, and a count of that bucket by two more bytes shows
+in which of its cells. Whether a row is drawn is then a comparison with that cell. Nothing is sorted
+but a cell that a quota divides: one row in 16 million, and the repeats of their pairs.
 
 However many holdouts are drawn, the whole table is counted once: by rating and bucket, by user and
 by movie. A later draw subtracts the rows already held out, so it reads only the leading buckets.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -51,6 +52,10 @@ SET_NAMES = ("train", "test", "validation")
 # quartiles and the bucket sizes. Beyond this many rows each takes a pass of its own.
 MAX_TALLY_ROWS = 25_000
 
+# The leading hex digits of a digest that make its cell, two of which make its bucket. A draw
+# fetches one count per stratum and cell of a bucket, so at most 4 * 16 ** 4.
+CELL_DIGITS = 6
+
 _QUARTILES = (0, 0.25, 0.5, 0.75)
 
 
@@ -192,9 +197,9 @@ def hold_out(
 
 
 class _Boundary(NamedTuple):
-    """The bucket in which a stratum's quota runs out, and how many of its rows are drawn."""
+    """The bucket or cell in which a stratum's quota runs out, and how many rows it gives."""
 
-    bucket: int
+    number: int
     n_rows: int
     n_drawn: int
 
@@ -233,29 +238,37 @@ class _Draw:
         unmarked = rows.selectExpr("*", "false AS is_holdout")
         if not sizes:
             return _Marked(unmarked, unmarked, 0)
-        boundaries = {stratum: _boundary(sizes[stratum], self.share) for stratum in sorted(sizes)}
-        edges = {stratum: boundary.bucket for stratum, boundary in boundaries.items()}
-        edge = _by_stratum(edges)
-
-        last_drawn, n_undecided = {}, 0
-        for stratum, boundary in boundaries.items():
-            last_drawn[stratum] = n_undecided + boundary.n_drawn
-            n_undecided += boundary.n_rows
-        # Unlike the edge of a row's stratum, this literal reaches the scan.
-        rows = rows.where(f"{self.bucket} <= {max(edges.values())}")
-        undecided = rows.where(f"{self.bucket} = {edge}").withColumn("digest", self.digest())
-        # Few enough rows are read and ranked by one task, as part of each step that needs them.
-        is_small = _fits_one_task(sum(map(Counter.total, sizes.values())) * self.share)
-        undecided = undecided.coalesce(1) if is_small else undecided
+        share = Fraction(str(self.share))
+        edges = {at: _boundary(own, math.ceil(own.total() * share)) for at, own in sizes.items()}
+        edge, deepest = _numbers(edges), max(one.number for one in edges.values())
+        # Unlike the edge of a row's stratum, the literal reaches the scan.
+        near = rows.where(f"{self.bucket} <= {deepest} AND {self.bucket} <= {edge}")
+        at_edge = F.expr(f"{self.bucket} = {edge}")
+        cell = leading_digits(self.digest(), CELL_DIGITS)
+
+        counted = near.where(at_edge)
+        if _fits_one_task(sum(map(Counter.total, sizes.values())) * self.share):
+            counted = counted.coalesce(1)
+        cells = _sizes(_fetch(counted.groupBy("stratum", cell).count()))
+        cuts = {at: _boundary(cells[at], edges[at].n_drawn) for at in sorted(edges)}
+        marked = near.withColumn("is_holdout", ~at_edge | (cell <= F.expr(_numbers(cuts))))
+        if divided := {at: cut for at, cut in cuts.items() if cut.n_drawn < cut.n_rows}:
+            is_open = at_edge & F.col("stratum").isin(*divided) & (cell == F.expr(_numbers(cuts)))
+            marked = marked.where(~is_open).union(self._ranked(near.where(is_open), divided))
+        return _Marked(marked, unmarked.where(f"{self.bucket} > {edge}"), deepest)
+
+    def _ranked(self, rows: DataFrame, cuts: dict[int, _Boundary]) -> DataFrame:
+        """Store the rows of the divided cells, given by rising stratum, with ``is_holdout``."""
+        last_drawn, n_rows = {}, 0
+        for stratum, cut in cuts.items():
+            last_drawn[stratum] = n_rows + cut.n_drawn
+            n_rows += cut.n_rows
         ties = (F.asc_nulls_last(f"tie_{place}") for place in range(self.n_ties))
         order = ["stratum", "digest", "rating", *ties]
-        ranked = ordering.number_in_order(undecided, order, "position", at_most=n_undecided)
+        digested = rows.withColumn("digest", self.digest())
+        ranked = ordering.number_in_order(digested, order, "position", at_most=n_rows)
         is_holdout = f"position <= {_by_stratum(last_drawn)} AS is_holdout"
-        decided = ranked.selectExpr(*rows.columns, is_holdout)
-        before = rows.where(f"{self.bucket} < {edge}").selectExpr("*", "true AS is_holdout")
-        beyond = unmarked.where(f"{self.bucket} > {edge}")
-        near = before.union(decided if is_small else materialize(decided, "boundary"))
-        return _Marked(near, beyond, max(edges.values()))
+        return materialize(ranked.selectExpr(*rows.columns, is_holdout), "divided-cells")
 
 
 def _fits_one_task(n_rows: float) -> bool:
@@ -296,11 +309,11 @@ def _tallies(rows: DataFrame, draws: Sequence[_Draw]) -> list[Counter | None]:
     buckets = f"posexplode(array({', '.join(draw.bucket for draw in draws)})) AS (draw, bucket)"
     dealt = rows.selectExpr("double(rating) AS rating", buckets)
     counts = dealt.groupBy(dealt.columns).count()
-    cells = counts.limit((most := len(draws) * MAX_TALLY_ROWS) + 1).toArrow()
-    if len(cells) > most:
+    entries = _fetch(counts.limit((most := len(draws) * MAX_TALLY_ROWS) + 1))
+    if len(entries) > most:
         return [None] * len(draws)
     tallies = [Counter() for _ in draws]
-    for rating, draw, bucket, n in zip(*cells.to_pydict().values(), strict=True):
+    for rating, draw, bucket, n in entries:
         tallies[draw][rating, bucket] = n
     return [tally if len(tally) <= MAX_TALLY_ROWS else None for tally in tallies]
 
@@ -312,15 +325,24 @@ def _stratify(
     if tally is not None:
         by_rating = [(rating, n) for (rating, _), n in tally.items()]
         breaks = _breaks(quantiles_of_tally(by_rating, _QUARTILES))
-        cells = [(bisect_left(breaks, rating), number, n) for (rating, number), n in tally.items()]
-    else:
-        values = rows.selectExpr("double(rating) AS rating")
-        breaks = _breaks(exact_quantiles(values, "rating", _QUARTILES))
-        cells = rows.groupBy(_stratum(breaks), bucket).count().collect()
+        counts = ((bisect_left(breaks, rating), number, n) for (rating, number), n in tally.items())
+        return breaks, _sizes(counts)
+    values = rows.selectExpr("double(rating) AS rating")
+    breaks = _breaks(exact_quantiles(values, "rating", _QUARTILES))
+    return breaks, _sizes(_fetch(rows.groupBy(_stratum(breaks), bucket).count()))
+
+
+def _fetch(counts: DataFrame) -> list[tuple]:
+    """The rows of a table of counts whose length does not depend on the number of ratings."""
+    return list(zip(*(column.to_pylist() for column in counts.toArrow().columns), strict=True))
+
+
+def _sizes(counts: Iterable[tuple[int, int, int]]) -> dict[int, Counter]:
+    """Add up counts per stratum, and within it per bucket or cell."""
     sizes: dict[int, Counter] = defaultdict(Counter)
-    for stratum, number, n in cells:
+    for stratum, number, n in counts:
         sizes[stratum][number] += n
-    return breaks, sizes
+    return sizes
 
 
 def _breaks(lowest_and_quartiles: list[float]) -> list[float]:
@@ -332,12 +354,15 @@ def _stratum(breaks: list[float]) -> Column:
     return F.expr(" + ".join(["int(0)", *(f"int(rating > {sql_double(at)})" for at in breaks)]))
 
 
-def _boundary(bucket_sizes: Counter, share: float) -> _Boundary:
-    buckets, sizes = zip(*sorted(bucket_sizes.items()), strict=True)
+def _boundary(counts: Counter, quota: int) -> _Boundary:
+    numbers, sizes = zip(*sorted(counts.items()), strict=True)
     running = list(accumulate(sizes))
-    quota = math.ceil(running[-1] * Fraction(str(share)))
     at = bisect_left(running, quota)
-    return _Boundary(buckets[at], sizes[at], quota - (running[at] - sizes[at]))
+    return _Boundary(numbers[at], sizes[at], quota - (running[at] - sizes[at]))
+
+
+def _numbers(boundaries: dict[int, _Boundary]) -> str:
+    return _by_stratum({stratum: boundary.number for stratum, boundary in boundaries.items()})
 
 
 def _by_stratum(values: dict[int, int]) -> str:

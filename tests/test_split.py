@@ -12,7 +12,7 @@ import pytest
 from halfstar.operators import ordering, split
 from halfstar.plans import selection, selection_sql, splits, splits_sql
 from halfstar.sources.tables import read_ratings, small_table
-from tests.helpers import assert_same_rows, query, ratings_table, rows_read
+from tests.helpers import assert_same_rows, physical_plan, query, ratings_table, rows_read
 
 
 def sorted_draw(rows, share, seed, salt="outer"):
@@ -61,6 +61,7 @@ CASES = {
     "stars": random_rows(900, lambda draw: draw.randint(1, 10) / 2),
     "continuous": random_rows(502, lambda draw: draw.gauss(3, 1)),
 }
+DISTINCT_PAIRS = [(n // 50, n % 50, 1.0 + n % 5, 0) for n in range(6_000)]
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -77,6 +78,23 @@ def test_the_draw_is_the_same_by_the_methods_for_large_data(spark, monkeypatch,
     assert_same_rows(marked, sorted_draw(CASES[case], 0.35, seed=9))
 
 
+@pytest.mark.parametrize("single_task_rows", [0, 100_000])
+def test_the_pairs_of_a_divided_cell_go_by_their_digests(spark, monkeypatch, single_task_rows):
+    monkeypatch.setattr(split, "CELL_DIGITS", 2)
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
+    marked = split.mark_holdout(ratings_table(spark, DISTINCT_PAIRS))
+    assert any("divided-cells" in path for path in marked.inputFiles())
+    assert_same_rows(marked, sorted_draw(DISTINCT_PAIRS, 0.1, seed=1))
+
+
+def test_quotas_that_end_between_cells_need_no_sort(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr(ordering, "number_in_order", None)
+    marked = split.mark_holdout(ratings_table(spark, DISTINCT_PAIRS))
+    assert "Exchange" not in physical_plan(marked)
+    assert_same_rows(marked, sorted_draw(DISTINCT_PAIRS, 0.1, seed=1))
+
+
 @pytest.mark.parametrize("case", ["one row", "one pair at many times", "stars", "continuous"])
 def test_successive_holdouts_equal_drawing_afresh_from_what_is_left(spark, monkeypatch, case):
     monkeypatch.setattr(split, "MAX_TALLY_ROWS", 100 if case == "continuous" else 25_000)
