@@ -30,13 +30,17 @@ from halfstar.llm.diagonals import group_ends
 from halfstar.llm.frames import limit_arrow_batches, map_slices, once_per_worker, whole_text
 from halfstar.llm.pieces import ALREADY_NORMALIZED, MARKER
 from halfstar.llm.token_files import require_separable, segment_chunks
+from halfstar.operators.lookup import lookup_for
+from halfstar.operators.ordering import number_rows
 from halfstar.operators.relational import aggregate
+from halfstar.sources.scratch import materialize
 
-# The most pairs that are broadcast. Vocabularies need over 4 MB of tokens to link so many.
-MAX_PAIRS = 1 << 23
+# The counts of up to this many pairs, 17 MB, are broadcast; more are joined.
+BROADCAST_PAIRS = 1 << 20
 
 _ALIGNED_SCHEMA = "doc_id long, ids_a binary, ids_b binary, closes_a binary, closes_b binary"
 _SIDES = ("ids_a", "ids_b", "closes_a", "closes_b")
+_SCORES = ("n_links", "n_best", "count_sum")
 _SIDE_B = 1 << 31
 _TALLY_ROWS = 1 << 20
 
@@ -104,12 +108,40 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Add how usual each row's links are by :func:`link_counts`, of this corpus or another.
 
     ``n_links`` counts them, ``n_best`` those of best pairs, and ``count_sum`` adds up their pairs'
-    counts. A pair that ``counts`` lacks has the count 0. A row without tokens gets zeros.
+    counts. A pair that ``counts`` lacks has the count 0. A row without tokens gets zeros. Every row
+    stays, repeated or not, with all its columns, except that the new ones replace their namesakes.
     """
     keyed = counts.selectExpr("bigint(id_a) << 32 | id_b AS pair", "n", "is_best")
-    table = keyed.limit(MAX_PAIRS + 1).toArrow()
-    if len(table) > MAX_PAIRS:
-        raise ValueError(f"the counts hold more than {MAX_PAIRS} pairs")
+    table, rows = keyed.limit(BROADCAST_PAIRS + 1).toArrow(), aligned.drop(*_SCORES)
+    if len(table) > BROADCAST_PAIRS:
+        return _scored_by_join(rows, keyed)
+    return _scored_in_place(rows, table)
+
+
+def _scored_by_join(aligned: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Send each row's distinct pairs to their counts; the commonest pairs are spread over tasks."""
+
+    def tally(batch: pa.RecordBatch) -> dict:
+        serials = batch["serial"].take(owners_of(batch["n_groups"].to_numpy()))
+        links = pa.table({"serial": serials, "pair": _links(*batch.select(_SIDES).columns)})
+        own = links.group_by(links.column_names, use_threads=False).aggregate([([], "count_all")])
+        return {name: own[name].combine_chunks() for name in ("serial", "pair", "count_all")}
+
+    rows = number_rows(aligned.select(F.struct("*").alias("row")), "serial")
+    sides = rows.select("serial", *(f"row.{name}" for name in ("n_groups", *_SIDES)))
+    links = map_slices(sides, tally, "serial long, pair long, count_all long", "ids_a")
+    links = materialize(links.withColumnRenamed("count_all", "times"), "links")
+    sums = aggregate(
+        lookup_for(links, keyed, "pair").attach(links),
+        ["serial"],
+        "sum(if(is_best, times, 0)) AS n_best",
+        "sum(n * times) AS count_sum",
+    )
+    scores = "row.n_groups AS n_links", *(f"nvl({name}, 0) AS {name}" for name in _SCORES[1:])
+    return rows.join(sums, "serial", "left").selectExpr("row.*", *scores)
+
+
+def _scored_in_place(aligned: DataFrame, table: pa.Table) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast(table.combine_chunks())
 
     def score(ids_a, ids_b, closes_a, closes_b, n_groups):
@@ -122,7 +154,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     limit_arrow_batches(aligned.sparkSession)
     sums = F.arrow_udf(score, "array<long>")(*_SIDES, "n_groups")
-    return aligned.withColumns({"n_links": sums[0], "n_best": sums[1], "count_sum": sums[2]})
+    return aligned.withColumns({name: sums[place] for place, name in enumerate(_SCORES)})
 
 
 def groups_digest() -> Column:

@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from halfstar.llm import alignment, diagonals, jobs
+from halfstar.operators import lookup
 from halfstar.sources.tables import small_table
 from tests.helpers import assert_same_rows, physical_plan, query, tuples
 from tests.llm.corpus import documents, odd_rows, scrambled_texts, with_clashes
@@ -114,6 +115,22 @@ def test_links_can_be_scored_by_the_counts_of_another_corpus(spark, paths, plain
     assert_same_rows(unknown.select(*scores), [(1, 3, 0, 0), (2, 0, 0, 0)])
 
 
+def test_counts_too_long_to_broadcast_are_joined(
+    spark, paths, plain_groups, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(alignment, "BROADCAST_PAIRS", 10)
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 20)
+    rows = [row for row in odd_rows() if len(row[1] or "") < 10**5]
+    rows += enumerate(scrambled_texts(300), 200)
+    aligned = alignment.align_tokens(documents(spark, rows), *paths)
+    clashing = with_clashes(aligned).selectExpr("*", "'extra' AS n_best")
+    scored = alignment.score_links(clashing, alignment.link_counts(aligned))
+    assert scored.columns == [*clashing.columns[:-1], "n_links", "n_best", "count_sum"]
+    assert "_lane_of_pair" in physical_plan(scored)
+    counts = scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    assert_same_rows(counts, [row[:-1] for row in plain_report(rows, plain_groups)])
+
+
 @pytest.mark.parametrize("table", ["ordinary", "odd", "empty"])
 def test_the_job_equals_plain_counting(spark, small, tmp_path, plain_groups, table):
     rows = {
