@@ -107,6 +107,18 @@ class Manifest:
         folded = self._named(everything).withColumn("folded_root", fold("claimed", "proof"))
         return folded.selectExpr("*", "nvl(folded_root = root, false) AS verified").drop("claimed")
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The id and ``leaf`` of each committed row that ``rows`` lack ``n_missing`` copies of.
+
+        Proofs show that a row belongs to the data set, but not that none was taken away. An altered
+        row is missing too, and null ids match. Surplus rows and columns are ignored, and if there
+        are no rows, all are missing.
+        """
+        given = rows.select(self._id(), self.layout.leaf(), F.lit(-1))
+        both = self.leaves.selectExpr("id", "leaf", "1 AS n").union(given)
+        lacking = aggregate(both, ["id", "leaf"], "sum(n) AS n_missing").where("n_missing > 0")
+        return lacking.withColumnRenamed("id", self.layout.id)
+
     def save(self, folder: str) -> None:
         """Write the manifest as new Parquet tables. The summary goes last and completes it."""
         write_tables(folder, **{name: getattr(self, name) for name in _TABLES})

@@ -1,6 +1,7 @@
 """The manifest and its multiproofs, against trees on Python lists."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -86,6 +87,16 @@ def test_only_unchanged_rows_are_verified(spark, manifest, rows, without_broadca
     assert_same_rows(checked.select("doc_id", "folded_root", "verified", "n_rows"), expected)
 
 
+def test_deleted_and_altered_rows_are_missing(spark, manifest, rows):
+    # A deliberately damaged copy: one row altered, one doubled, and the last three lost.
+    damaged = [(*rows[0][:-1], None), rows[1], *rows[1:-3]]
+    for copy, n_missing in (rows, 0), (damaged, 4), ([], len(rows)):
+        lost = Counter(rows) - Counter(copy)
+        assert lost.total() == n_missing
+        found = manifest.missing(with_clashes(small_table(spark, copy, SCHEMA)))
+        assert_same_rows(found, [(row[0], leaf_of(row), n) for row, n in lost.items()])
+
+
 def test_a_lone_row_of_any_layout_is_its_own_root(spark):
     row = small_table(spark, [(1, 7, None)], "key int, shard int, body string")
     manifest = build_manifest(row, Layout("key", "shard", ("key", "body")))
