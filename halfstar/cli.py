@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=_reader_for(option.default),
+                type=_reader_for(option),
                 default=option.default,
                 help=None if option.default is None else "default: %(default)s",
             )
@@ -84,11 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _reader_for(default: object) -> Callable[[str], object]:
+def _reader_for(option: inspect.Parameter) -> Callable[[str], object]:
     """How an option's text becomes its value. Sequences and flags are JSON: ``[0, 2.5]``."""
-    if isinstance(default, tuple | bool):
-        return json.loads
-    return str if default is None else type(default)
+    if option.default is None:
+        return int if str(option.annotation) == "int | None" else str
+    return json.loads if isinstance(option.default, tuple | bool) else type(option.default)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -44,3 +44,9 @@ def test_help_lists_the_jobs(capsys):
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
+
+
+def test_an_option_without_a_default_is_read_by_its_declared_type():
+    arguments = "stream_movie_effects DATA --buckets 4 --output-dir 4".split()
+    options = cli._parser().parse_args(arguments)
+    assert (options.buckets, options.output_dir) == (4, "4")
