@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import bounded_slices
-from halfstar.llm.frames import freeing_shuffles, limit_arrow_batches
+from halfstar.llm.frames import limit_arrow_batches
 from halfstar.llm.tiles import compare_in_tiles
 from halfstar.llm.vector_search import (
     EDGES_SCHEMA,
@@ -32,6 +32,7 @@ from halfstar.llm.vector_shards import unit_rows
 from halfstar.operators.components import lowest_reachable
 from halfstar.operators.lookup import lookup_for, store_lookup
 from halfstar.operators.relational import aggregate, union_all
+from halfstar.session import freeing_shuffles
 from halfstar.sources.scratch import keeps_only_result, materialize, materialize_measured
 
 _VALUES_AT_ONCE = 1 << 20

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import offsets_of
 from halfstar.llm.blocks import LARGE_ROWS, Block, join_replies, map_blocks
-from halfstar.llm.frames import freeing_shuffles
 from halfstar.llm.ngrams import (
     BLOCK_BYTES,
     Layout,
@@ -40,6 +39,7 @@ from halfstar.llm.ngrams import (
 from halfstar.llm.spelling import Spelling, fit_spelling
 from halfstar.llm.stored import load_fields, save_fields
 from halfstar.operators.relational import aggregate
+from halfstar.session import freeing_shuffles
 from halfstar.sources.scratch import release
 
 _SCORES_SCHEMA = """doc_id long, n_tokens long, n_known long, base_score double, score double,

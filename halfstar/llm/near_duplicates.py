@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import as_lists
 from halfstar.llm.bag_minhash import PARITY_BITS, Bags, band_hashes
 from halfstar.llm.blocks import entries
-from halfstar.llm.frames import freeing_shuffles, key_table, map_slices, matching, whole_text
+from halfstar.llm.frames import key_table, map_slices, matching, whole_text
 from halfstar.llm.prefixes import prefix_buckets
 from halfstar.llm.shingles import SHINGLE_WORDS
 from halfstar.llm.tiles import TILE_ROWS, compare_in_tiles
 from halfstar.operators.components import label_nodes, lowest_reachable
 from halfstar.operators.lookup import lookup_for, store_lookup
 from halfstar.operators.relational import aggregate, union_all
+from halfstar.session import freeing_shuffles
 from halfstar.sources.scratch import keeps_only_result, materialize
 
 _SKETCH_SCHEMA = (

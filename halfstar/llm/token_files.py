@@ -27,9 +27,9 @@ from halfstar.llm.arrays import as_lists, as_strings, offsets_of, string_bytes
 from halfstar.llm.blocks import word_blocks
 from halfstar.llm.chunk_table import BLOCK_BYTES, Segmenter, encode_blocks
 from halfstar.llm.chunks import cut_into_chunks, safe_cuts
-from halfstar.llm.frames import freeing_shuffles
 from halfstar.llm.sharding import running_totals
 from halfstar.operators.relational import aggregate
+from halfstar.session import freeing_shuffles
 from halfstar.sources.files import exists
 from halfstar.sources.scratch import scratch_scope
 

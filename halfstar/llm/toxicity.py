@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import as_lists
 from halfstar.llm.blocks import entries
 from halfstar.llm.boosting import Boosting, Forest, fit_forest, fit_isotonic
-from halfstar.llm.frames import freeing_shuffles, key_table, map_slices, text_function, whole_text
+from halfstar.llm.frames import key_table, map_slices, text_function, whole_text
 from halfstar.llm.stored import load_fields, save_fields
 from halfstar.llm.toxicity_features import term_counts, text_features
 from halfstar.operators.relational import aggregate
+from halfstar.session import freeing_shuffles
 from halfstar.sources.scratch import materialize_measured, scratch_scope
 
 

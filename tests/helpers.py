@@ -94,6 +94,17 @@ def jobs_started(spark, action) -> int:
 
 def rows_read(spark, action) -> int:
     """The number of rows that the tasks of ``action`` read from files, by Spark's event log."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
+
+
+def rows_shuffled(spark, action) -> int:
+    """The number of rows that the tasks of ``action`` write to shuffles."""
+    writes = (task["Shuffle Write Metrics"] for task in task_metrics(spark, action))
+    return sum(write["Shuffle Records Written"] for write in writes)
+
+
+def task_metrics(spark, action) -> list[dict]:
+    """What Spark's event log records about each task of ``action``."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
     for option in ("compress", "rolling.enabled"):
@@ -111,5 +122,4 @@ def rows_read(spark, action) -> int:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, (Path(folder) / "events").read_bytes().splitlines())
-    tasks = (event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd")
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
