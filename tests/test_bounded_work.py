@@ -4,10 +4,12 @@ import random
 
 import pytest
 
+from halfstar.models import ensemble, neighbours
 from halfstar.operators import similar_movies, user_blocks
-from halfstar.plans import structure, structure_sql
+from halfstar.plans import recommendations_sql, structure, structure_sql
+from halfstar.sources.tables import read_probe, read_ratings
 from tests.datasets import write_folder
-from tests.helpers import assert_same_rows, query, rows_shuffled
+from tests.helpers import assert_same_rows, query, rows_shuffled, task_metrics
 
 N_USERS = 1_000
 N_RATINGS = 20 * N_USERS
@@ -47,3 +49,15 @@ def test_tiles_do_not_take_a_row_for_each_of_their_users(spark, site, in_blocks,
     monkeypatch.setattr(similar_movies, "MIN_GROUP_MOVIES", 10)
     run = checked(spark, site, structure.movie_neighbours, structure_sql.NEAREST_MOVIES)
     assert rows_shuffled(spark, run) < 4 * N_RATINGS
+
+
+def test_neighbours_are_looked_up_by_their_ids_alone(spark, site, in_blocks):
+    model = neighbours.fit_neighbours(*ensemble.fit_baseline(read_ratings(spark, site)))
+
+    def predict(spark, folder):
+        return model.predict(read_probe(spark, folder))
+
+    run = checked(spark, site, predict, recommendations_sql.NEIGHBOUR_PREDICTIONS)
+    writes = (task["Shuffle Write Metrics"] for task in task_metrics(spark, run))
+    n_lookups = 20 * read_probe(spark, site).count()
+    assert sum(write["Shuffle Bytes Written"] for write in writes) < 32 * n_lookups
