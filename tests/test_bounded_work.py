@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from halfstar.models import ensemble, neighbours
+from halfstar.functions import factor_kernels
+from halfstar.models import ensemble, factors, neighbours
+from halfstar.models.effects import fit_effects
 from halfstar.operators import similar_movies, user_blocks
 from halfstar.plans import recommendations_sql, structure, structure_sql
 from halfstar.sources.tables import read_probe, read_ratings
@@ -61,3 +63,18 @@ def test_neighbours_are_looked_up_by_their_ids_alone(spark, site, in_blocks):
     writes = (task["Shuffle Write Metrics"] for task in task_metrics(spark, run))
     n_lookups = 20 * read_probe(spark, site).count()
     assert sum(write["Shuffle Bytes Written"] for write in writes) < 32 * n_lookups
+
+
+def test_factor_iterations_leave_the_ratings_in_place(spark, site, in_blocks, monkeypatch):
+    ratings, predictions = read_ratings(spark, site), []
+    baseline = fit_effects(ratings)
+
+    def fit():
+        model = factors.fit_factors(ratings, baseline, iterations=3)
+        predictions.append(model.predict(read_probe(spark, site)))
+
+    assert rows_shuffled(spark, fit) < 5 * N_RATINGS
+    monkeypatch.setattr(user_blocks, "MIN_BLOCK_ROWS", N_RATINGS)
+    monkeypatch.setattr(factor_kernels, "AT_ONCE", 70)
+    fit()
+    assert_same_rows(*predictions)
