@@ -1,14 +1,17 @@
 """How much the jobs shuffle, and how much one task takes on, when no table is small."""
 
 import random
+import time
+from pathlib import Path
 
 import pytest
 
 from halfstar.functions import factor_kernels
 from halfstar.models import ensemble, factors, neighbours
 from halfstar.models.effects import fit_effects
+from halfstar.models.list_quality import judge_lists
 from halfstar.operators import similar_movies, user_blocks
-from halfstar.plans import recommendations_sql, structure, structure_sql
+from halfstar.plans import recommendations, recommendations_sql, structure, structure_sql
 from halfstar.sources.tables import read_probe, read_ratings
 from tests.datasets import write_folder
 from tests.helpers import assert_same_rows, query, rows_shuffled, task_metrics
@@ -78,3 +81,24 @@ def test_factor_iterations_leave_the_ratings_in_place(spark, site, in_blocks, mo
     monkeypatch.setattr(factor_kernels, "AT_ONCE", 70)
     fit()
     assert_same_rows(*predictions)
+
+
+def test_lists_are_judged_without_the_files_that_led_to_them(spark, site, in_blocks, monkeypatch):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def files():
+        shuffles = (path for one in disks.localDirsString() for path in Path(one).glob("*/*.data"))
+        return {*shuffles, *shared.glob("*/factors-*"), *shared.glob("*/requests-*")}
+
+    def judge(*arguments):
+        # Spark drops shuffle files in the background.
+        deadline = time.monotonic() + 10
+        while files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not files() - before
+        return judge_lists(*arguments)
+
+    before = files()
+    monkeypatch.setattr(recommendations, "judge_lists", judge)
+    assert recommendations.recommendation_quality(spark, site).count() == 3
