@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from halfstar.functions import factor_kernels
-from halfstar.models import ensemble, factors, neighbours
+from halfstar.models import ensemble, factors, neighbours, taste_search
 from halfstar.models.effects import fit_effects
 from halfstar.models.list_quality import judge_lists
-from halfstar.operators import similar_movies, user_blocks
+from halfstar.operators import lookup, similar_movies, user_blocks
 from halfstar.plans import recommendations, recommendations_sql, structure, structure_sql
 from halfstar.sources.tables import read_probe, read_ratings
 from tests.datasets import write_folder
@@ -102,3 +102,24 @@ def test_lists_are_judged_without_the_files_that_led_to_them(spark, site, in_blo
     before = files()
     monkeypatch.setattr(recommendations, "judge_lists", judge)
     assert recommendations.recommendation_quality(spark, site).count() == 3
+
+
+def test_users_served_by_the_first_page_skip_the_later_tiers(spark, monkeypatch):
+    # Only user 0 has a taste, and it is for the movies that everyone else likes least.
+    tastes = "id AS user_id", "0D AS b_u", "array(if(id = 0, 2D, 0D)) AS factors"
+    traits = "id AS movie_id", "-double(id) AS b_i", "array(double(id)) AS factors", "'' AS title"
+    users, movies = spark.range(50).selectExpr(*tastes), spark.range(20).selectExpr(*traits)
+    sides = lookup.Lookup(movies, "movie_id"), lookup.Lookup(users, "user_id")
+    model, ask, n_readers = factors.FactorModel(3, 0, 1, 0, 0, *sides), taste_search._requests, []
+
+    def counted(readers, *arguments):
+        n_readers.append(readers.count())
+        return ask(readers, *arguments)
+
+    monkeypatch.setattr(taste_search, "PAGE_MOVIES", 5)
+    monkeypatch.setattr(taste_search, "_requests", counted)
+    train = users.selectExpr("user_id", "0L AS movie_id", "3D AS rating")
+    picks = taste_search.recommend_by_factors(model, train, movies, k=2)
+    expected = [(0, 1, 19), (0, 2, 18), *((user, n, n) for user in range(1, 50) for n in (1, 2))]
+    assert_same_rows(picks.select("user_id", "rank", "movie_id"), expected)
+    assert n_readers == [50, 1, 1]
