@@ -17,11 +17,11 @@ def genre_affinities(train: DataFrame, catalogue: DataFrame, lam: float = LAMBDA
     """Each user's shrunk mean residual, after movie and user effects, in each genre they rated."""
     model = fit_user_effects(train, total_by_movie(train, catalogue), [lam]).at(lam)
     movies = model.movies.with_table(model.movies.table.withColumn("genres", single_genres()))
-    rows = movies.attach(model.users.select("b_u").attach(rated(train))).selectExpr(
-        "user_id",
-        "explode(genres) AS genre",
-        f"rating - {sql_double(model.mu)} - b_i - b_u AS rest",
-    )
+    rest = f"rating - {sql_double(model.mu)} - b_i AS rest"
+    rests = movies.attach(rated(train)).selectExpr("user_id", "genres", rest)
+    # Among rows that lie by movie, nearly every user and genre would be a group of its own.
+    by_user = model.users.select("b_u").attach(model.users.gather(rests, model.n_train))
+    rows = by_user.selectExpr("user_id", "explode(genres) AS genre", "rest - b_u AS rest")
     affinities = group_effect(rows, ["user_id", "genre"], "rest", lam)
     return affinities.withColumnRenamed("effect", "affinity")
 

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import shuffle_partitions
+from halfstar.session import shuffle_partitions, tasks_for
 from halfstar.sources.scratch import materialize_measured
 
 # A key is hot if it has more rows than this and more than 1 / MAX_HOT_KEYS of all rows.
@@ -55,6 +55,16 @@ class Lookup:
         joined = self._join(self._in_lanes(rows), copies, [self.key, self._lane], how)
         return joined.drop(self._lane)
 
+    def gather(self, rows: DataFrame, n_rows: int, *divide_by: str) -> DataFrame:
+        """Partition about ``n_rows`` rows by key and lane, into tasks that do not grow with them.
+
+        Joins and aggregates that follow work on those tasks. If a hot key's rows may come from few
+        partitions, ``divide_by`` names further columns that choose their lanes.
+        """
+        keys = [self.key, self._lane] if self.hot_keys else [self.key]
+        tasks = tasks_for(rows.sparkSession, n_rows)
+        return self._in_lanes(rows, *divide_by).repartition(tasks, *keys)
+
     def lay_out(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together, except that a hot key's are divided among its lanes.
 
@@ -86,10 +96,11 @@ class Lookup:
         is_hot = key.isin(*self.hot_keys) | (key.isNull() & F.lit(None in self.hot_keys))
         return F.when(is_hot, lanes).otherwise(1)
 
-    def _in_lanes(self, rows: DataFrame) -> DataFrame:
+    def _in_lanes(self, rows: DataFrame, *divide_by: str) -> DataFrame:
         if not self.hot_keys or self._lane in rows.columns:
             return rows
-        return rows.withColumn(self._lane, F.spark_partition_id() % self._lanes_of_key())
+        source = F.hash(F.spark_partition_id(), *divide_by) if divide_by else F.spark_partition_id()
+        return rows.withColumn(self._lane, F.pmod(source, self._lanes_of_key()))
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:

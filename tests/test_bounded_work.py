@@ -6,15 +6,23 @@ from pathlib import Path
 
 import pytest
 
+from halfstar import session
 from halfstar.functions import factor_kernels
 from halfstar.models import ensemble, factors, neighbours, taste_search
 from halfstar.models.effects import fit_effects
 from halfstar.models.list_quality import judge_lists
 from halfstar.operators import lookup, similar_movies, user_blocks
-from halfstar.plans import recommendations, recommendations_sql, structure, structure_sql
+from halfstar.plans import (
+    effects,
+    effects_sql,
+    recommendations,
+    recommendations_sql,
+    structure,
+    structure_sql,
+)
 from halfstar.sources.tables import read_probe, read_ratings
 from tests.datasets import write_folder
-from tests.helpers import assert_same_rows, query, rows_shuffled, task_metrics
+from tests.helpers import assert_same_rows, partition_sizes, query, rows_shuffled, task_metrics
 
 N_USERS = 1_000
 N_RATINGS = 20 * N_USERS
@@ -44,6 +52,12 @@ def in_blocks(monkeypatch, without_broadcasts):
     monkeypatch.setattr(user_blocks, "MIN_BLOCK_ROWS", N_RATINGS // 3)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch, without_broadcasts):
+    """Let a task hold a fortieth of the ratings, far less than a shuffle partition has."""
+    monkeypatch.setattr(session, "TASK_ROWS", N_RATINGS // 40)
+
+
 def checked(spark, folder, job, sql):
     """An action that runs a job and compares its rows with those of the SQL."""
     return lambda: assert_same_rows(job(spark, folder), query(folder, sql))
@@ -123,3 +137,10 @@ def test_users_served_by_the_first_page_skip_the_later_tiers(spark, monkeypatch)
     expected = [(0, 1, 19), (0, 2, 18), *((user, n, n) for user in range(1, 50) for n in (1, 2))]
     assert_same_rows(picks.select("user_id", "rank", "movie_id"), expected)
     assert n_readers == [50, 1, 1]
+
+
+def test_affinities_are_summed_in_tasks_of_bounded_size(spark, site, small_tasks):
+    affinities = effects.user_genre_affinity(spark, site)
+    assert_same_rows(affinities, query(site, effects_sql.GENRE_AFFINITIES))
+    sizes = partition_sizes(affinities)
+    assert max(sizes) < sum(sizes) / 16
