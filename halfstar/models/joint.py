@@ -6,23 +6,24 @@ an iteration then shuffles nothing larger than one partial sum per movie and tas
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from halfstar.defaults import LAMBDA
+from halfstar.functions import effect_kernels
 from halfstar.functions.numbers import sql_double, squares_about
-from halfstar.models.effects import (
-    EffectsModel,
-    fit_effects,
-    fit_user_effects,
-    shrunk,
-    total_by_movie,
-)
+from halfstar.models.effects import EffectsModel, fit_effects, shrunk, total_by_movie
 from halfstar.models.solver import Convergence, conjugate_gradient
-from halfstar.operators.lookup import Lookup, broadcast_if_small, join_null_safe
-from halfstar.operators.relational import PAIR, aggregate, rated, union_all
-from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.operators.lookup import Lookup, join_null_safe, keys_of
+from halfstar.operators.relational import PAIR, aggregate, rated, summed_by, union_all
+from halfstar.operators.user_blocks import counted, user_blocks
+from halfstar.sources.scratch import materialize, release
+
+_MOMENTS_SCHEMA = """movie_id bigint, train_0 double, train_1 double, train_2 double,
+    probe_0 double, probe_1 double, probe_2 double"""
 
 
 def fit_jointly(
@@ -84,53 +85,43 @@ def alternate(
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    first = fit_user_effects(train, total_by_movie(train, catalogue), [lam]).at(lam)
-    centred = f"rating - {sql_double(first.mu)} AS centred"
+    totals = total_by_movie(train, catalogue)
+    centred = f"rating - {sql_double(totals.mu)} AS centred"
     training = rated(train).selectExpr(*PAIR, centred, "true AS trains")
-    probing = rated(probe).selectExpr(*PAIR, centred, "false AS trains")
-    moments = [
-        f"sum(if({subset}, {term}, 0D)) AS {name}_{power}"
-        for name, subset in (("train", "trains"), ("probe", "NOT trains"))
-        for power, term in enumerate(("1D", "rest", "rest * rest"))
-    ]
+    rows = training.union(rated(probe).selectExpr(*PAIR, centred, "false AS trains"))
+    refit_users = partial(effect_kernels.moments_by_movie, lam)
     b_i = f"{shrunk('train_1 - train_0 * b_g', lam, 'train_0')} AS b_i"
     b_g = f"{shrunk('sum(train_1 - train_0 * b_i)', lam, 'sum(train_0)')} AS b_g"
 
-    movies, users, history = first.movies.table.drop("n"), first.users, []
-    with users.partitioned(training.union(probing)) as rows:
+    movies, history, earlier = totals.effects(lam, "genres", "0D AS b_g").table, [], []
+    with user_blocks(counted(rows, keys_of(rows, "user_id")), rows.count()) as blocks:
         for number in range(1, iterations + 1):
-            rests = users.attach(rows).selectExpr("movie_id", "trains", "centred - b_u AS rest")
-            state = aggregate(rests, ["movie_id"], *moments).join(movies.drop("b_g"), "movie_id")
-            state, measured = materialize_measured(state, "alternation", n_movies="count(*)")
-            history.append(state.selectExpr("*", f"{number} AS round_no"))
-
-            movies = join_null_safe(state, aggregate(state, ["genres"], b_g), ["genres"], "left")
-            movies = movies.selectExpr("movie_id", "genres", b_i, "b_g")
             appeals = movies.selectExpr("movie_id", "b_i + b_g AS appeal")
-            appeals = broadcast_if_small(appeals, measured["n_movies"])
-            users = _refit_users(first, rows.where("trains"), appeals, "centred - appeal")
-    return _errors_by_iteration(union_all(history), b_g, iterations)
+            shares = blocks.apply(refit_users, appeals, _MOMENTS_SCHEMA, "n", "centred", "trains")
+            state = summed_by("movie_id")(shares).join(movies.drop("b_g"), "movie_id")
+            state = materialize(state, "alternation")
+            release(*earlier)
+            genres = materialize(aggregate(state, ["genres"], b_g, *_without("b_i")), "by-genres")
+            history.append(genres.selectExpr("*", f"{number} AS round_no"))
+
+            movies = join_null_safe(state, genres.select("genres", "b_g"), ["genres"], "left")
+            movies, earlier = movies.selectExpr("movie_id", "genres", b_i, "b_g"), [state]
+    return _errors_by_iteration(union_all(history), iterations)
 
 
-def _errors_by_iteration(states: DataFrame, b_g: str, iterations: int) -> DataFrame:
-    def without(effect: str, name: str) -> list[str]:
-        """The pooled count, sum and sum of squares after subtracting a constant from each group."""
+def _without(effect: str) -> Iterator[str]:
+    """The pooled counts, sums and sums of squares after subtracting a constant from each group."""
+    for name in ("train", "probe"):
         n, total, squares = (f"{name}_{moment}" for moment in range(3))
-        return [
-            f"sum({n}) AS {n}",
-            f"sum({total} - {n} * {effect}) AS {total}",
-            f"sum({squares_about(effect, n, total, squares)}) AS {squares}",
-        ]
-
-    by_genres = aggregate(
-        states, ["round_no", "genres"], b_g, *without("b_i", "train"), *without("b_i", "probe")
-    )
-    numbers = states.sparkSession.range(1, iterations + 1).selectExpr("int(id) AS round_no")
+        yield f"sum({n}) AS {n}"
+        yield f"sum({total} - {n} * {effect}) AS {total}"
+        yield f"sum({squares_about(effect, n, total, squares)}) AS {squares}"
+
+
+def _errors_by_iteration(by_genres: DataFrame, iterations: int) -> DataFrame:
+    numbers = by_genres.sparkSession.range(1, iterations + 1).selectExpr("int(id) AS round_no")
     return aggregate(
-        by_genres.unionByName(numbers, allowMissingColumns=True),
-        ["round_no"],
-        *without("b_g", "train"),
-        *without("b_g", "probe"),
+        by_genres.unionByName(numbers, allowMissingColumns=True), ["round_no"], *_without("b_g")
     ).selectExpr(
         "round_no",
         "sqrt(try_divide(abs(train_2), train_0)) AS train_rmse",

@@ -17,6 +17,8 @@ from halfstar.plans import (
     effects_sql,
     recommendations,
     recommendations_sql,
+    selection,
+    selection_sql,
     structure,
     structure_sql,
 )
@@ -144,3 +146,8 @@ def test_affinities_are_summed_in_tasks_of_bounded_size(spark, site, small_tasks
     assert_same_rows(affinities, query(site, effects_sql.GENRE_AFFINITIES))
     sizes = partition_sizes(affinities)
     assert max(sizes) < sum(sizes) / 16
+
+
+def test_ten_alternations_shuffle_the_ratings_once(spark, site, in_blocks):
+    job, sql = selection.alternating_effects_trace, selection_sql.ALTERNATION_ERRORS
+    assert rows_shuffled(spark, checked(spark, site, job, sql)) < 4 * N_RATINGS
