@@ -1,6 +1,7 @@
 """User effects fitted within a block of whole users, sent by value like ``kernels``."""
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,3 +38,20 @@ def moments_by_movie(lam: float, block: Block) -> pa.Table:
         moments[f"{name}_2"] = np.zeros(known.sum())
         moments[f"{name}_2"][:1] = (n * rest * rest).sum()
     return pa.table(moments)
+
+
+def errors_by_year(lam: float, means: Sequence[tuple[int, float]], block: Block) -> pa.Table:
+    """Score each year of ``means`` with user effects fitted on the years before.
+
+    A movie's ``b_i`` lists its effect for each of those years; null if it had no earlier row.
+    """
+    n, ratings, years, errors = block["n"], block["rating"], block["rating_year"], []
+    for (year, mu), b_i in zip(means, block.of_movies("b_i").T, strict=True):
+        rest = ratings - mu - np.nan_to_num(b_i)[block.movie]
+        rows, effects = _fit_users(block, n * (years < year), rest, lam)
+        own = np.flatnonzero(years == year)
+        cold = np.isnan(b_i)[block.movie[own]] | (rows[block.user[own]] == 0)
+        squares = (rest[own] - effects[block.user[own]]) ** 2
+        errors.append((np.int32(year), n[own].sum(), n[own[cold]].sum(), (n[own] * squares).sum()))
+    columns = [np.array(column) for column in zip(*errors, strict=True)]
+    return pa.table(columns, ["rating_year", "n_scored", "n_cold", "sse"])

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA
+from halfstar.functions import effect_kernels
 from halfstar.functions.dates import SECONDS_PER_DAY, day_number, utc_year
-from halfstar.functions.numbers import sql_double, sql_doubles, sql_in, sql_longs, squares_about
+from halfstar.functions.numbers import sql_double, sql_longs, squares_about
 from halfstar.models.effects import group_effect, shrunk, total_by_movie
-from halfstar.operators.lookup import Lookup, store_lookup
-from halfstar.operators.relational import aggregate, rated, rated_and_dated, union_all
+from halfstar.operators.lookup import keys_of, store_lookup
+from halfstar.operators.relational import PAIR, aggregate, rated, rated_and_dated, union_all
+from halfstar.operators.user_blocks import UserBlocks, counted, user_blocks
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
 # The age of a movie or user is counted in periods of 30 days from its first rating.
@@ -132,6 +135,7 @@ def backtest(ratings: DataFrame, lam: float = LAMBDA) -> DataFrame:
 
     A user or movie without earlier rows has no effect, and makes its row count in ``n_cold``. The
     yearly models are fitted side by side, so the number of passes does not grow with the years.
+    User effects are fitted and used a year at a time within blocks of users, and never stored.
     """
     rows = rated_and_dated(ratings).withColumn("rating_year", utc_year())
     rows = rows.where("rating_year IS NOT NULL")
@@ -144,34 +148,28 @@ def backtest(ratings: DataFrame, lam: float = LAMBDA) -> DataFrame:
     if not cutoffs:
         return small_table(ratings.sparkSession, [], _BACKTEST_SCHEMA)
     parts = batched(cutoffs, MAX_BACKTEST_YEARS)
-    return union_all(_backtest_years(rows, part, lam) for part in parts)
+    cells = counted(rows.select(*PAIR, "rating", "rating_year"), keys_of(ratings, "user_id"))
+    with user_blocks(cells, n_before, weight=2) as blocks:
+        return union_all(_backtest_years(rows, blocks, part, lam) for part in parts)
 
 
-def _backtest_years(rows: DataFrame, cutoffs: Sequence[_Cutoff], lam: float) -> DataFrame:
+def _backtest_years(
+    rows: DataFrame, blocks: UserBlocks, cutoffs: Sequence[_Cutoff], lam: float
+) -> DataFrame:
     # A row's residual is null in the models of its own and earlier years, which must not see it.
     centred = [f"if(rating_year < {at.year}, rating - {sql_double(at.mu)}, NULL)" for at in cutoffs]
-    movies = _effect_arrays(rows, "movie_id", centred, lam).select("effects AS b_i")
-    after_movie = [f"{residual} - b_i[{k}]" for k, residual in enumerate(centred)]
-    users = _effect_arrays(movies.attach(rows), "user_id", after_movie, lam)
-
-    years, sizes, means = zip(*cutoffs, strict=True)
-    own_model = F.expr(f"int(array_position({sql_longs(years)}, rating_year)) - 1")
-    scored = rows.where(sql_in("rating_year", years)).withColumn("k", own_model)
-    scored = movies.attach(scored).withColumn("b_i", F.expr("b_i[k]"))
-    scored = users.attach(scored).withColumn("b_u", F.expr("effects[k]"))
-    pred = f"{sql_doubles(means)}[k] + coalesce(b_i, 0) + coalesce(b_u, 0)"
-    return aggregate(
-        scored,
+    effects = ", ".join(shrunk(f"sum({one})", lam, f"count({one})") for one in centred)
+    movies = aggregate(rows, ["movie_id"], f"array({effects}) AS b_i")
+    score = partial(effect_kernels.errors_by_year, lam, [(at.year, at.mu) for at in cutoffs])
+    schema = "rating_year int, n_scored bigint, n_cold bigint, sse double"
+    years, sizes, _ = zip(*cutoffs, strict=True)
+    own_model = f"int(array_position({sql_longs(years)}, rating_year)) - 1"
+    errors = aggregate(
+        blocks.apply(score, movies, schema, "n", "rating", "rating_year"),
         ["rating_year"],
-        f"max({sql_longs(sizes)}[k]) AS n_train",
-        "count(*) AS n_scored",
-        "count_if(b_i IS NULL OR b_u IS NULL) AS n_cold",
-        f"sqrt(avg(pow(rating - ({pred}), 2))) AS rmse",
+        f"max({sql_longs(sizes)}[{own_model}]) AS n_train",
+        "sum(n_scored) AS n_scored",
+        "sum(n_cold) AS n_cold",
+        "sqrt(try_divide(sum(sse), sum(n_scored))) AS rmse",
     )
-
-
-def _effect_arrays(rows: DataFrame, key: str, residuals: list[str], lam: float) -> Lookup:
-    """Per key, the array ``effects`` with one per residual; null where that has no value."""
-    effects = ", ".join(shrunk(f"sum({one})", lam, f"count({one})") for one in residuals)
-    totals = aggregate(rows, [key], "count(*) AS n", f"array({effects}) AS effects")
-    return store_lookup(totals, key).select("effects")
+    return materialize(errors.where("n_scored > 0"), "backtest")

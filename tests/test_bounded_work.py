@@ -13,6 +13,8 @@ from halfstar.models.effects import fit_effects
 from halfstar.models.list_quality import judge_lists
 from halfstar.operators import lookup, similar_movies, user_blocks
 from halfstar.plans import (
+    diagnostics,
+    diagnostics_sql,
     effects,
     effects_sql,
     recommendations,
@@ -151,3 +153,8 @@ def test_affinities_are_summed_in_tasks_of_bounded_size(spark, site, small_tasks
 def test_ten_alternations_shuffle_the_ratings_once(spark, site, in_blocks):
     job, sql = selection.alternating_effects_trace, selection_sql.ALTERNATION_ERRORS
     assert rows_shuffled(spark, checked(spark, site, job, sql)) < 4 * N_RATINGS
+
+
+def test_a_backtest_keeps_the_yearly_user_effects_within_the_blocks(spark, site, in_blocks):
+    run = checked(spark, site, diagnostics.yearly_backtest, diagnostics_sql.ERRORS_BY_FUTURE_YEAR)
+    assert rows_shuffled(spark, run) < 1.5 * N_RATINGS
