@@ -55,3 +55,21 @@ def errors_by_year(lam: float, means: Sequence[tuple[int, float]], block: Block)
         errors.append((np.int32(year), n[own].sum(), n[own[cold]].sum(), (n[own] * squares).sum()))
     columns = [np.array(column) for column in zip(*errors, strict=True)]
     return pa.table(columns, ["rating_year", "n_scored", "n_cold", "sse"])
+
+
+def user_effects(lam: float, block: Block) -> pa.Table:
+    """Each user's ``n`` and ``b_u`` for the ratings plus their movies' ``value``."""
+    residuals = block["rating"] + block.of_movies("value")[block.movie]
+    rows, effects = _fit_users(block, block["n"], residuals, lam)
+    return pa.table({"user_id": block.user_ids, "n": rows.astype(np.int64), "b_u": effects})
+
+
+def pull_on_movies(lam: float, with_ratings: bool, block: Block) -> pa.Table:
+    """Per movie, minus the sum over its rows of the user effects that the movies' ``value`` gives.
+
+    The ratings are added to those values first if ``with_ratings``.
+    """
+    residuals = block.of_movies("value")[block.movie] + (block["rating"] if with_ratings else 0)
+    _, effects = _fit_users(block, block["n"], residuals, lam)
+    pull = -np.bincount(block.movie, block["n"] * effects[block.user])
+    return pa.table({"movie_id": block.movie_ids, "coupled": pull})

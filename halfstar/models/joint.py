@@ -1,13 +1,12 @@
 """Fits that revisit the effects, where the basic model makes a single ordered pass.
 
-The ratings are partitioned by user once. While the movie effects are small enough to broadcast,
-an iteration then shuffles nothing larger than one partial sum per movie and task.
+The ratings are stored once in blocks of whole users. An iteration sends each block the effects of
+its movies and gets back sums per movie; it shuffles neither the ratings nor the user effects.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,13 +14,14 @@ from pyspark.sql import DataFrame
 from halfstar.defaults import LAMBDA
 from halfstar.functions import effect_kernels
 from halfstar.functions.numbers import sql_double, squares_about
-from halfstar.models.effects import EffectsModel, fit_effects, shrunk, total_by_movie
+from halfstar.models.effects import EffectsModel, shrunk, total_by_movie
 from halfstar.models.solver import Convergence, conjugate_gradient
-from halfstar.operators.lookup import Lookup, join_null_safe, keys_of
+from halfstar.operators.lookup import join_null_safe, keys_of, store_lookup
 from halfstar.operators.relational import PAIR, aggregate, rated, summed_by, union_all
 from halfstar.operators.user_blocks import counted, user_blocks
 from halfstar.sources.scratch import materialize, release
 
+_USERS_SCHEMA = "user_id bigint, n bigint, b_u double"
 _MOMENTS_SCHEMA = """movie_id bigint, train_0 double, train_1 double, train_2 double,
     probe_0 double, probe_1 double, probe_2 double"""
 
@@ -37,37 +37,39 @@ def fit_jointly(
     """
     if not lam > 0:
         raise ValueError("a joint fit has no unique solution unless lam is positive")
-    start = fit_effects(train, None, lam)
-    strength = sql_double(lam)
+    totals, strength = total_by_movie(train), sql_double(lam)
+    rows, start = rated(train).select(*PAIR, "rating"), totals.effects(lam, "n", "genres")
+    users = keys_of(rows, "user_id")
+    offset = f"-({sql_double(totals.mu)} + b_i) AS value"
 
-    with start.users.partitioned(rated(train).select(*PAIR, "rating")) as rows:
+    with user_blocks(counted(rows, users), totals.n_train) as blocks:
 
-        def pull_on_movies(users: Lookup) -> DataFrame:
-            return aggregate(users.attach(rows), ["movie_id"], "-sum(b_u) AS coupled")
+        def pull_on_movies(vector: DataFrame, with_ratings: bool = False) -> DataFrame:
+            pull = partial(effect_kernels.pull_on_movies, lam, with_ratings)
+            values = ["n", "rating"] if with_ratings else ["n"]
+            shares = blocks.apply(pull, vector, "movie_id bigint, coupled double", *values)
+            return summed_by("movie_id")(shares)
 
         # The unknowns are the corrections to the single-pass movie effects.
-        system = start.movies.table.join(pull_on_movies(start.users), "movie_id").selectExpr(
-            "movie_id", "n", "b_i", "genres", f"n + {strength} AS diagonal", "coupled AS rhs"
+        rhs = pull_on_movies(start.select(offset).table, with_ratings=True)
+        system = start.table.join(rhs, "movie_id").selectExpr(
+            "movie_id", f"n + {strength} AS diagonal", "coupled AS rhs"
         )
         solved, outcome = conjugate_gradient(
             materialize(system, "system"),
             "movie_id",
-            lambda vector: pull_on_movies(_refit_users(start, rows, vector, "value")),
+            pull_on_movies,
             f"max(abs(r)) / {strength}",
             tolerance,
             max_iterations,
         )
-        movies = solved.selectExpr("movie_id", "n", "b_i + x AS b_i", "genres")
-        users = _refit_users(start, rows, movies, f"rating - {sql_double(start.mu)} - b_i")
-        users = users.with_table(materialize(users.table, "by-user_id"))
-    return replace(start, movies=start.movies.with_table(movies), users=users), outcome
-
-
-def _refit_users(model: EffectsModel, rows: DataFrame, movies: DataFrame, residual: str) -> Lookup:
-    """User effects for a ``residual`` that may refer to the columns of a per-movie table."""
-    b_u = f"{shrunk(f'sum({residual})', model.lam, 'count(*)')} AS b_u"
-    attached = model.movies.with_table(movies).attach(rows)
-    return model.users.with_table(aggregate(attached, ["user_id"], "count(*) AS n", b_u))
+        corrected = start.with_table(start.table.join(solved, "movie_id"))
+        movies = materialize(corrected.select("n", "b_i + x AS b_i", "genres").table, "by-movie_id")
+        refit = partial(effect_kernels.user_effects, lam)
+        offsets = movies.selectExpr("movie_id", offset)
+        users = store_lookup(blocks.apply(refit, offsets, _USERS_SCHEMA, "n", "rating"), "user_id")
+    model = EffectsModel(totals.mu, lam, totals.n_train, start.with_table(movies), users, None)
+    return model, outcome
 
 
 def alternate(

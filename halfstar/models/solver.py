@@ -36,7 +36,7 @@ def conjugate_gradient(
     tolerance: float,
     max_iterations: int,
 ) -> tuple[DataFrame, Convergence]:
-    """Solve ``(D + C) x = rhs``, symmetric and positive definite, and add ``x`` to ``system``.
+    """Solve ``(D + C) x = rhs``, symmetric and positive definite, and replace ``rhs`` by ``x``.
 
     ``system`` has a row per unknown with its ``rhs`` and its entry ``diagonal`` of ``D``, which
     also serves as the preconditioner. ``coupling`` multiplies by ``C``: it maps a table of
@@ -46,7 +46,7 @@ def conjugate_gradient(
     This is the Chronopoulos-Gear arrangement of the method, in which an iteration needs both its
     inner products at the same moment. They are measured while the iteration is stored.
     """
-    given = system.columns
+    given = system.drop("rhs").columns
     state = system.selectExpr(*given, "0D AS x", "rhs AS r", "0D AS p", "0D AS s")
     previous, gamma, alpha = None, float("inf"), 1.0
     for iteration in range(max_iterations + 1):

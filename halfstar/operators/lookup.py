@@ -120,15 +120,6 @@ def fits_broadcast(table: DataFrame, widening: float = 1.0) -> bool:
     return widening * estimated_bytes(table) <= _broadcast_limit(table)
 
 
-def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Apply the session's broadcast limit to a numeric table that has at most ``n_rows`` rows.
-
-    This is for the result of a filter or join, whose size Spark would overestimate.
-    """
-    fits = 8 * len(table.columns) * n_rows <= _broadcast_limit(table)
-    return F.broadcast(table) if fits else table
-
-
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

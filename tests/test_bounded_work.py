@@ -8,7 +8,7 @@ import pytest
 
 from halfstar import session
 from halfstar.functions import factor_kernels
-from halfstar.models import ensemble, factors, neighbours, taste_search
+from halfstar.models import ensemble, factors, joint, neighbours, taste_search
 from halfstar.models.effects import fit_effects
 from halfstar.models.list_quality import judge_lists
 from halfstar.operators import lookup, similar_movies, user_blocks
@@ -158,3 +158,15 @@ def test_ten_alternations_shuffle_the_ratings_once(spark, site, in_blocks):
 def test_a_backtest_keeps_the_yearly_user_effects_within_the_blocks(spark, site, in_blocks):
     run = checked(spark, site, diagnostics.yearly_backtest, diagnostics_sql.ERRORS_BY_FUTURE_YEAR)
     assert rows_shuffled(spark, run) < 1.5 * N_RATINGS
+
+
+def test_an_iteration_of_the_joint_fit_moves_far_fewer_rows_than_ratings(spark, site, in_blocks):
+    ratings, fits = read_ratings(spark, site), []
+    n_shuffled = rows_shuffled(spark, lambda: fits.extend(joint.fit_jointly(ratings)))
+    model, outcome = fits
+    assert outcome.converged and n_shuffled < (2 + outcome.iterations / 4) * N_RATINGS
+    # At the minimum, the errors of a user or movie add up to lam times its effect.
+    scored = model.score(ratings).selectExpr("*", "rating - pred AS error").toPandas()
+    for key, effect in ("user_id", "b_u"), ("movie_id", "b_i"):
+        groups = scored.groupby(key)
+        assert (groups.error.sum() / model.lam - groups[effect].first()).abs().max() <= 0.001
