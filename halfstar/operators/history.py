@@ -1,25 +1,34 @@
 """What was known just before each rating, as features that cannot leak the future.
 
-A running total over a busy movie, or over all ratings, would be one task's work. So time is cut
-into nested periods. A window runs only over the parts of one period, and the totals before that
-period come from the next coarser level.
+The rows pass through three running totals, by user, by movie and overall, and are shuffled once
+for each. A running total over a busy key, or over all ratings, would be one task's work. So time is
+cut into periods with about equally many rows. Such a window runs only within one period, and starts
+from the totals of the periods before.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import SECONDS_PER_DAY
-from halfstar.operators.lookup import lookup_for
-from halfstar.operators.relational import SIDES, aggregate
-from halfstar.sources.scratch import materialize
+from halfstar.operators.lookup import keys_of
+from halfstar.operators.relational import PAIR, SIDES
+from halfstar.session import tasks_for
 
-# A period spans 2 ** PERIOD_BITS seconds, about three days. That bounds the rows of the inner
-# window, and leaves the outer one about 120 rows for each year of a key's history.
-PERIOD_BITS = 18
+# The rows that a period should hold, and so the length of the longest windows.
+PERIOD_ROWS = 100_000
+
+_TOTALS = ("_n", "_total", "_first_ts")
+_SAMPLED_PER_PERIOD = 100
+# Up to here, every second is a different floating-point number.
+_EXACT_SECONDS = 2**53
 
 
 def with_history(ratings: DataFrame) -> DataFrame:
@@ -29,57 +38,107 @@ def with_history(ratings: DataFrame) -> DataFrame:
     rows of a strictly earlier second count. A row without a time has null in all new columns.
     """
     dated = ratings.where("rated_ts IS NOT NULL")
-    # Copies of a row travel as one, so that no join has a hot key.
-    rows = aggregate(dated, ratings.columns, "count(*) AS copies")
-    overall = totals_before(dated, []).selectExpr("rated_ts", "try_divide(total, n) AS past_mean")
-    added = ["past_mean"]
-    # A bulk import can put a great many different rows into one second.
-    rows = lookup_for(dated, overall, "rated_ts").attach(rows)
-    for side, key in SIDES.items():
-        past = totals_before(dated, [key]).selectExpr(
-            key,
-            "rated_ts",
-            f"n AS {side}_n",
-            f"try_divide(total, n) AS {side}_mean",
-            f"(rated_ts - first_ts) div {SECONDS_PER_DAY} AS {side}_days",
+    periods = _Periods.of(dated)
+    rows, added = dated, []
+    # Totals compress far better than means, and a user's better than a movie's, so they go first.
+    for side, key in reversed(SIDES.items()):
+        if busy := keys_of(dated, key).hot_keys:
+            totalled = periods.with_totals_before(rows, [key], F.col(key).isin(*busy))
+        else:
+            together = rows.repartition(tasks_for(rows.sparkSession, periods.n_rows), key)
+            running = (total.over(_before("rated_ts", [key])) for total in _totals())
+            totalled = together.withColumns(dict(zip(_TOTALS, running, strict=True)))
+        rows = totalled.selectExpr(
+            *(f"`{name}`" for name in rows.columns),
+            f"_n AS {side}_n",
+            f"_total AS {side}_total",
+            f"(rated_ts - _first_ts) div {SECONDS_PER_DAY} AS {side}_days",
         )
-        added += past.columns[2:]
-        rows = rows.join(past, [key, "rated_ts"])
-    featured = _repeated(rows).select(*ratings.columns, *added)
+        mean = f"try_divide({side}_total, {side}_n) AS {side}_mean"
+        added = [f"{side}_n", mean, f"{side}_days", *added]
+    added = map(F.expr, ["try_divide(_total, _n) AS past_mean", *added])
+    featured = periods.with_totals_before(rows, [], F.lit(True)).select(*ratings.columns, *added)
     return featured.unionByName(ratings.where("rated_ts IS NULL"), allowMissingColumns=True)
 
 
-def totals_before(dated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key and ``rated_ts`` that occur: ``n``, ``total`` and ``first_ts`` of its past."""
-    seconds = aggregate(
-        dated,
-        [*keys, "rated_ts"],
-        "count(rating) AS n",
-        "sum(rating) AS total",
-        "min(rated_ts) FILTER (WHERE rating IS NOT NULL) AS first_ts",
-    )
-    seconds = seconds.withColumn("period", F.shiftright("rated_ts", PERIOD_BITS))
-    seconds, period = materialize(seconds, "seconds"), [*keys, "period"]
-    pooled = {"n": "sum(n)", "total": "sum(total)", "first_ts": "min(first_ts)"}
-
-    def earlier(prefix: str, within: Sequence[str], order: str) -> list[str]:
-        partition = f"PARTITION BY {', '.join(within)}" if within else ""
-        window = f"{partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return [f"{value} OVER ({window}) AS {prefix}_{name}" for name, value in pooled.items()]
-
-    periods = aggregate(seconds, period, *(f"{value} AS {name}" for name, value in pooled.items()))
-    outer = periods.selectExpr(*period, *earlier("outer", keys, "period"))
-    inner = seconds.selectExpr(*period, "rated_ts", *earlier("inner", period, "rated_ts"))
-    return inner.join(outer, period).selectExpr(
-        *keys,
-        "rated_ts",
-        "nvl(outer_n, 0) + nvl(inner_n, 0) AS n",
-        "nvl(outer_total, 0) + nvl(inner_total, 0) AS total",
-        "nvl(outer_first_ts, inner_first_ts) AS first_ts",
-    )
-
-
-def _repeated(rows: DataFrame, at_once: int = 1 << 16) -> DataFrame:
-    """Each row ``copies`` times, without ever listing more than ``at_once`` of them."""
-    parts = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {at_once}L)) AS done")
-    return parts.selectExpr("*", f"explode(sequence(1L, least(copies - done, {at_once})))")
+@dataclass(frozen=True)
+class _Periods:
+    """The seconds at which periods of the ``dated`` rows start.
+
+    A ``crowded`` second, as from a bulk import, is a period of its own. Its rows never see each
+    other, so they are divided at will among ``lanes`` windows.
+    """
+
+    dated: DataFrame
+    n_rows: int
+    starts: list[int]
+    crowded: list[int]
+    lanes: int
+
+    @classmethod
+    def of(cls, dated: DataFrame) -> _Periods:
+        """Cut time at quantiles. They only guide the partitioning, so a sample gives them."""
+        n_rows, marks = dated.count(), Counter()
+        if (count := math.ceil(n_rows / PERIOD_ROWS)) > 1:
+            times = dated.select("rated_ts").sample(min(1.0, _SAMPLED_PER_PERIOD / PERIOD_ROWS), 0)
+            shares = [at / count for at in range(1, count)]
+            quantiles = times.approxQuantile("rated_ts", shares, 0.1 / count)
+            marks.update(int(second) for second in quantiles if abs(second) < _EXACT_SECONDS)
+        crowded = [second for second, n_periods in marks.items() if n_periods > 1]
+        starts = sorted({0, *marks, *(second + 1 for second in crowded)})
+        return cls(dated, n_rows, starts, crowded, max(marks.values(), default=0) + 1)
+
+    def with_totals_before(
+        self, rows: DataFrame, keys: Sequence[str], is_busy: Column
+    ) -> DataFrame:
+        """Add ``_n``, ``_total`` and ``_first_ts`` of the earlier ratings with the same ``keys``.
+
+        ``rows`` are the dated rows, with any further columns. Only busy keys are cut into periods.
+        """
+        n, total, first_ts = _totals()
+        lanes = F.when(is_busy & F.col("rated_ts").isin(self.crowded), self.lanes).otherwise(1)
+        periods = self._numbered(self.dated.where(is_busy)).groupBy(*keys, "_period")
+        totals = periods.agg(n, total, first_ts, F.max(lanes))
+        earlier = _before("_period", keys)
+        openings = totals.toDF(*keys, "_period", "n", "total", "first_ts", "lanes").select(
+            *keys,
+            "_period",
+            F.sum("n").over(earlier).alias("_n"),
+            F.sum("total").over(earlier).alias("_total"),
+            F.min("first_ts").over(earlier).alias("_first_ts"),
+            F.sequence(F.lit(0), F.col("lanes") - 1).alias("_lane"),
+        )
+        stretch = F.col("_period") * self.lanes + F.col("_lane")
+        openings = openings.withColumn("_lane", F.explode("_lane")).withColumn("_stretch", stretch)
+
+        lane = F.pmod(F.hash(F.spark_partition_id(), *PAIR), lanes) if self.crowded else F.lit(0)
+        placed = self._numbered(rows).withColumn("_lane", lane)
+        placed = placed.withColumn("_stretch", F.when(is_busy, stretch).otherwise(-1))
+        window, tasks = [*keys, "_stretch"], tasks_for(rows.sparkSession, self.n_rows)
+        placed, openings = (
+            table.drop("_period", "_lane").repartition(tasks, *window)
+            for table in (placed, openings)
+        )
+        within = _before("rated_ts", window)
+        return placed.join(openings.hint("shuffle_hash"), window, "left").withColumns(
+            {
+                "_n": F.zeroifnull("_n") + n.over(within),
+                "_total": F.zeroifnull("_total") + F.coalesce(total.over(within), F.lit(0)),
+                "_first_ts": F.coalesce("_first_ts", first_ts.over(within)),
+            }
+        )
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        splits = [-math.inf, *map(float, self.starts), math.inf]
+        cut = Bucketizer(splits=splits, inputCol="rated_ts", outputCol="_bucket").transform(rows)
+        return cut.withColumn("_period", F.col("_bucket").cast("long")).drop("_bucket")
+
+
+def _totals() -> tuple[Column, Column, Column]:
+    rated_at = F.when(F.col("rating").isNotNull(), F.col("rated_ts"))
+    return F.count("rating"), F.sum("rating"), F.min(rated_at)
+
+
+def _before(order: str, keys: Sequence[str]):
+    """The rows with the same ``keys`` that come strictly earlier in an integer ``order``."""
+    return Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)

@@ -103,6 +103,12 @@ def rows_shuffled(spark, action) -> int:
     return sum(write["Shuffle Records Written"] for write in writes)
 
 
+def rows_received(spark, action) -> list[int]:
+    """The number of rows that each task of ``action`` reads from shuffles."""
+    reads = (task["Shuffle Read Metrics"] for task in task_metrics(spark, action))
+    return [read["Total Records Read"] for read in reads]
+
+
 def task_metrics(spark, action) -> list[dict]:
     """What Spark's event log records about each task of ``action``."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm

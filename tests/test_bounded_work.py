@@ -11,12 +11,14 @@ from halfstar.functions import factor_kernels
 from halfstar.models import ensemble, factors, joint, neighbours, taste_search
 from halfstar.models.effects import fit_effects
 from halfstar.models.list_quality import judge_lists
-from halfstar.operators import lookup, similar_movies, user_blocks
+from halfstar.operators import history, lookup, similar_movies, user_blocks
 from halfstar.plans import (
     diagnostics,
     diagnostics_sql,
     effects,
     effects_sql,
+    exploration,
+    exploration_sql,
     recommendations,
     recommendations_sql,
     selection,
@@ -26,7 +28,15 @@ from halfstar.plans import (
 )
 from halfstar.sources.tables import read_probe, read_ratings
 from tests.datasets import write_folder
-from tests.helpers import assert_same_rows, partition_sizes, query, rows_shuffled, task_metrics
+from tests.helpers import (
+    assert_same_rows,
+    partition_sizes,
+    query,
+    rows_received,
+    rows_shuffled,
+    task_metrics,
+    tuples,
+)
 
 N_USERS = 1_000
 N_RATINGS = 20 * N_USERS
@@ -170,3 +180,17 @@ def test_an_iteration_of_the_joint_fit_moves_far_fewer_rows_than_ratings(spark,
     for key, effect in ("user_id", "b_u"), ("movie_id", "b_i"):
         groups = scored.groupby(key)
         assert (groups.error.sum() / model.lam - groups[effect].first()).abs().max() <= 0.001
+
+
+@pytest.mark.parametrize("n_imported", [0, N_RATINGS // 2])
+def test_history_shuffles_a_row_once_for_each_running_total(
+    spark, site, small_tasks, tmp_path, monkeypatch, n_imported
+):
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 400)
+    monkeypatch.setattr(history, "PERIOD_ROWS", 200)
+    rows = tuples(query(site, "FROM ratings"))
+    rows[:n_imported] = [(*row[:3], 150_000_000) for row in rows[:n_imported]]
+    rows += [(1, 0, stars, 150_000_000 + step) for stars in (2.0, None) for step in (-1, 0, 0, 1)]
+    folder, sql = write_folder(tmp_path, ratings=rows), exploration_sql.RATINGS_WITH_HISTORY
+    sizes = rows_received(spark, checked(spark, folder, exploration.rating_history_features, sql))
+    assert sum(sizes) < 3.5 * N_RATINGS and max(sizes) < N_RATINGS / 8
