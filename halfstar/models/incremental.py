@@ -21,9 +21,9 @@ from halfstar.defaults import LAMBDA
 from halfstar.functions.numbers import sql_double, sql_in
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import shrunk
-from halfstar.operators.lookup import Lookup, find_hot_keys, store_lookup
+from halfstar.operators.lookup import Lookup, find_hot_keys, fits_broadcast, store_lookup_measured
 from halfstar.operators.relational import PAIR, rated, summed_by
-from halfstar.session import shuffle_partitions
+from halfstar.session import TASK_ROWS, shuffle_partitions, tasks_for
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import small_table
 from halfstar.sources.versioned import VersionedTable
@@ -64,8 +64,13 @@ class RefreshableEffects:
 
     def initialize(self, ratings: DataFrame) -> None:
         """Store the model of a rating history as version 0, unless the folder already has one."""
-        history = rated(ratings).selectExpr("*", "bigint(NULL) AS event_id")
-        self._log.append(self._bucketed(history, "movie_id"), version=0)
+        if not self._log.exists():
+            history = rated(ratings).selectExpr(*PAIR, "rating", "bigint(NULL) AS event_id")
+            # Ranges divide the bucket of a much-rated movie among as many tasks as it needs.
+            tasks = tasks_for(ratings.sparkSession, history.count())
+            history = self._bucketed(history, "movie_id")
+            history = history.repartitionByRange(tasks, "bucket", "user_id")
+            self._log.append(history, version=0, arranged=True)
         self._catch_up()
 
     @scratch_scope()
@@ -135,26 +140,38 @@ class RefreshableEffects:
         terms = changed.selectExpr(
             "movie_id",
             "n",
+            "old_n",
             f"total / (n + {lam}) AS level",
             f"{lam} / (n + {lam}) AS slack",
             f"old_total / (old_n + {lam}) AS old_level",
             f"{lam} / (old_n + {lam}) AS old_slack",
         )
-        movies = store_lookup(terms, "movie_id")
-        own = movies.attach(batch).selectExpr(
+        movies, measured = store_lookup_measured(terms, "movie_id", n_old="nvl(sum(old_n), 0)")
+
+        def with_terms(rows: DataFrame, n_rows: int) -> DataFrame:
+            if fits_broadcast(movies.table) and n_rows <= TASK_ROWS:
+                return movies.attach(rows)
+            # A movie's rows lie together in the log, so their partitions would not divide them.
+            return movies.attach(movies.gather(rows, n_rows, "user_id"))
+
+        own = with_terms(batch, measured["n_rows"] - measured["n_old"]).selectExpr(
             "user_id", "1L AS n", "rating - level AS excess", "slack"
         )
-        earlier = _rows_for(added, self._log.read(version - 1), "movie_id")
-        shifts = movies.attach(earlier).selectExpr(
+        earlier = _in_buckets_of(added, self._log.read(version - 1))
+        shifts = with_terms(earlier, measured["n_old"]).selectExpr(
             "user_id", "0L", "old_level - level", "slack - old_slack"
         )
         return own.union(shifts)
 
 
+def _in_buckets_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    buckets = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
+    return stored.where(sql_in("bucket", buckets))
+
+
 def _rows_for(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The stored rows with a ``key`` of the batch, read from the batch's buckets alone."""
-    buckets = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
-    return stored.where(sql_in("bucket", buckets)).join(batch.select(key).distinct(), key, "semi")
+    return _in_buckets_of(batch, stored).join(batch.select(key).distinct(), key, "semi")
 
 
 def compare_models(old: EffectsModel, new: EffectsModel) -> DataFrame:

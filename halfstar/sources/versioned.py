@@ -59,9 +59,12 @@ class VersionedTable:
         """The rows of the last :meth:`append` up to ``version``."""
         return self._scan([next(one for one in self._newest_first(version) if not one.is_snapshot)])
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to the table, without reading the stored ones."""
-        self._write_new(rows, version, "batch")
+    def append(self, rows: DataFrame, version: int | None = None, arranged: bool = False) -> None:
+        """Add ``rows`` to the table, without reading the stored ones.
+
+        Rows that are already ``arranged`` by the partition column are not shuffled again.
+        """
+        self._write_new(rows, version, "batch", arranged)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -76,14 +79,16 @@ class VersionedTable:
         if newest and not newest.is_snapshot:
             self._write(self.read(newest.version), newest.version, "snapshot")
 
-    def _write_new(self, rows: DataFrame, version: int | None, kind: str) -> None:
+    def _write_new(
+        self, rows: DataFrame, version: int | None, kind: str, arranged: bool = False
+    ) -> None:
         current = self.version()
         version = current + 1 if version is None else version
         if version > current:
-            self._write(self._combined(rows.select(self._columns)), version, kind)
+            self._write(self._combined(rows.select(self._columns)), version, kind, arranged)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if self.partition_by:
+    def _write(self, rows: DataFrame, version: int, kind: str, arranged: bool = False) -> None:
+        if self.partition_by and not arranged:
             rows = rows.hint("rebalance", self.partition_by)
         folder = f"{self.path}/version={version:012d}/write={kind}-{uuid4().hex}"
         rows.write.option(files.MARK_COMPLETE, True).parquet(folder, partitionBy=self.partition_by)

@@ -10,6 +10,7 @@ from halfstar import session
 from halfstar.functions import factor_kernels
 from halfstar.models import ensemble, factors, joint, neighbours, taste_search
 from halfstar.models.effects import fit_effects
+from halfstar.models.incremental import RefreshableEffects
 from halfstar.models.list_quality import judge_lists
 from halfstar.operators import history, lookup, similar_movies, user_blocks
 from halfstar.plans import (
@@ -194,3 +195,21 @@ def test_history_shuffles_a_row_once_for_each_running_total(
     folder, sql = write_folder(tmp_path, ratings=rows), exploration_sql.RATINGS_WITH_HISTORY
     sizes = rows_received(spark, checked(spark, folder, exploration.rating_history_features, sql))
     assert sum(sizes) < 3.5 * N_RATINGS and max(sizes) < N_RATINGS / 8
+
+
+def test_a_refresh_divides_the_ratings_of_one_movie(spark, small_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 1_000)
+    events = spark.range(8_020).selectExpr(
+        "id AS event_id",
+        "id % 101 AS user_id",
+        "if(id % 2 = 0, 0, id % 200) AS movie_id",
+        "double(id % 7) AS rating",
+    )
+    stored = RefreshableEffects(spark, str(tmp_path))
+
+    def refresh():
+        stored.initialize(events.where("event_id < 8000").drop("event_id"))
+        stored.update(events.where("event_id >= 8000"))
+
+    assert max(rows_received(spark, refresh)) < 2_000
+    assert_same_rows(stored.model().terms(), fit_effects(events).terms())
