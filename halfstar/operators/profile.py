@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import instant, utc_date, utc_year
 from halfstar.functions.numbers import comparable, pct_missing
 from halfstar.operators.features import with_release_year, with_year_diff
+from halfstar.operators.lookup import keys_of
 from halfstar.operators.ordering import number_in_order, top_k
 from halfstar.operators.relational import (
     aggregate,
@@ -206,12 +207,15 @@ def breakdowns(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                         'year_diff', string(rating_year - release_year)) AS (section, label)"""
     totals = join_catalogue(totals_by(rows, "movie_id", "rating_year"), *attributes)
     totals = totals.selectExpr("*", sections)
-    visits = enrich(rows, *attributes).selectExpr("user_id", sections)
+    # With a user's rows in one task, their visits to the four sections are told apart there.
+    n_rows, users = rows.count(), keys_of(rows, "user_id", null_safe=True)
+    visits = enrich(rows, *attributes).select("user_id", "rating_year", *attributes[1:])
+    visits = users.gather(visits, 4 * n_rows).selectExpr("user_id", sections)
     of_movies = aggregate(totals, group, "count(DISTINCT movie_id) AS n_movies", *_POOLED)
     of_users = aggregate(visits, group, "count(DISTINCT user_id) AS n_users")
     figures = [f"max({name}) AS {name}" for name in ("n", "n_users", "n_movies", "mean_rating")]
     both = aggregate(of_movies.unionByName(of_users, allowMissingColumns=True), group, *figures)
-    return both.where(f"section != 'genres' OR n >= {_frequent_rows(rows.count())}")
+    return both.where(f"section != 'genres' OR n >= {_frequent_rows(n_rows)}")
 
 
 def _frequent_rows(n_rows: int) -> int:

@@ -12,7 +12,7 @@ from halfstar.models import ensemble, factors, joint, neighbours, taste_search
 from halfstar.models.effects import fit_effects
 from halfstar.models.incremental import RefreshableEffects
 from halfstar.models.list_quality import judge_lists
-from halfstar.operators import history, lookup, similar_movies, user_blocks
+from halfstar.operators import history, lookup, profile, similar_movies, user_blocks
 from halfstar.plans import (
     diagnostics,
     diagnostics_sql,
@@ -27,7 +27,7 @@ from halfstar.plans import (
     structure,
     structure_sql,
 )
-from halfstar.sources.tables import read_probe, read_ratings
+from halfstar.sources.tables import read_movies, read_probe, read_ratings
 from tests.datasets import write_folder
 from tests.helpers import (
     assert_same_rows,
@@ -213,3 +213,11 @@ def test_a_refresh_divides_the_ratings_of_one_movie(spark, small_tasks, tmp_path
 
     assert max(rows_received(spark, refresh)) < 2_000
     assert_same_rows(stored.model().terms(), fit_effects(events).terms())
+
+
+def test_breakdowns_count_distinct_users_where_their_rows_lie(spark, site, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", N_RATINGS // 10)
+    ratings, movies, rows = read_ratings(spark, site), read_movies(spark, site), []
+    sizes = rows_received(spark, lambda: rows.extend(tuples(profile.breakdowns(ratings, movies))))
+    assert ("all", "all", N_RATINGS, N_USERS, 300) in [row[:5] for row in rows]
+    assert max(sizes) < N_RATINGS / 2
