@@ -109,8 +109,9 @@ def movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_stats(ratings: DataFrame) -> DataFrame:
     """Rows, distinct movies, ratings and mean rating of every user."""
+    # Counting distinct movies keeps a group for nearly every row that a task is given.
     return aggregate(
-        ratings,
+        keys_of(ratings, "user_id", null_safe=True).gather(ratings, ratings.count()),
         ["user_id"],
         "count(*) AS n",
         "count(DISTINCT movie_id) AS n_movies",

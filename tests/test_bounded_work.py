@@ -221,3 +221,8 @@ def test_breakdowns_count_distinct_users_where_their_rows_lie(spark, site, monke
     sizes = rows_received(spark, lambda: rows.extend(tuples(profile.breakdowns(ratings, movies))))
     assert ("all", "all", N_RATINGS, N_USERS, 300) in [row[:5] for row in rows]
     assert max(sizes) < N_RATINGS / 2
+
+
+def test_user_stats_are_counted_in_tasks_of_bounded_size(spark, site, small_tasks):
+    run = checked(spark, site, exploration.user_rating_stats, exploration_sql.USER_STATS)
+    assert max(rows_received(spark, run)) < N_RATINGS / 16
