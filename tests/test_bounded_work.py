@@ -226,3 +226,28 @@ def test_breakdowns_count_distinct_users_where_their_rows_lie(spark, site, monke
 def test_user_stats_are_counted_in_tasks_of_bounded_size(spark, site, small_tasks):
     run = checked(spark, site, exploration.user_rating_stats, exploration_sql.USER_STATS)
     assert max(rows_received(spark, run)) < N_RATINGS / 16
+
+
+def bytes_shuffled(spark, action):
+    writes = (task["Shuffle Write Metrics"] for task in task_metrics(spark, action))
+    return sum(write["Shuffle Bytes Written"] for write in writes)
+
+
+def test_thinly_rated_movies_send_less_than_their_normal_equations(spark, in_blocks, monkeypatch):
+    columns = "pmod(hash(id), 500L) AS user_id", "id div 2 AS movie_id", "id % 7 / 2 AS rating"
+    ratings, models = spark.range(N_RATINGS).selectExpr(*columns), []
+    baseline = fit_effects(ratings)
+
+    def fit(iterations):
+        return lambda: models.append(factors.fit_factors(ratings, baseline, iterations=iterations))
+
+    assert bytes_shuffled(spark, fit(2)) - bytes_shuffled(spark, fit(1)) < 420 * N_RATINGS
+    monkeypatch.setattr(user_blocks, "MIN_BLOCK_ROWS", N_RATINGS)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 101)
+    try:
+        fit(1)()
+        monkeypatch.setattr(user_blocks, "MIN_BLOCK_ROWS", N_RATINGS // 2)
+        fit(1)()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_same_rows(*(model.predict(ratings.where("user_id < 50")) for model in models[-2:]))
