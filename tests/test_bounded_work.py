@@ -251,3 +251,18 @@ def test_thinly_rated_movies_send_less_than_their_normal_equations(spark, in_blo
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_same_rows(*(model.predict(ratings.where("user_id < 50")) for model in models[-2:]))
+
+
+def test_factors_are_copied_to_no_more_blocks_than_the_ratings_fill(spark, site, monkeypatch):
+    cores, ratings = spark.sparkContext.defaultParallelism, read_ratings(spark, site)
+    refit, n_blocks = factors._refit_movies, []
+
+    def counted(blocks, *arguments):
+        n_blocks.append(blocks.count)
+        return refit(blocks, *arguments)
+
+    monkeypatch.setattr(user_blocks, "BLOCK_ROWS", N_RATINGS // cores + 1)
+    monkeypatch.setattr(user_blocks, "MIN_BLOCK_ROWS", 1)
+    monkeypatch.setattr(factors, "_refit_movies", counted)
+    factors.fit_factors(ratings, fit_effects(ratings), iterations=1)
+    assert n_blocks == [cores]
