@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from halfstar import session
-from halfstar.functions import factor_kernels
-from halfstar.models import ensemble, factors, joint, neighbours, taste_search
+from halfstar.functions import factor_kernels, interest_kernels
+from halfstar.models import ensemble, factors, interest, joint, neighbours, taste_search
 from halfstar.models.effects import fit_effects
 from halfstar.models.incremental import RefreshableEffects
 from halfstar.models.list_quality import judge_lists
@@ -266,3 +266,33 @@ def test_factors_are_copied_to_no_more_blocks_than_the_ratings_fill(spark, site,
     monkeypatch.setattr(factors, "_refit_movies", counted)
     factors.fit_factors(ratings, fit_effects(ratings), iterations=1)
     assert n_blocks == [cores]
+
+
+def test_interest_iterations_leave_the_links_in_place(spark, site, in_blocks, monkeypatch):
+    links, predictions = interest.links_of(read_ratings(spark, site)), []
+
+    def fit():
+        model = interest.fit_interest(links, read_movies(spark, site), iterations=3)
+        predictions.append(model.predict(read_probe(spark, site)))
+
+    assert rows_shuffled(spark, fit) < 2 * N_RATINGS
+    monkeypatch.setattr(user_blocks, "MIN_BLOCK_ROWS", N_RATINGS)
+    monkeypatch.setattr(interest_kernels, "LINKS_AT_ONCE", 70)
+    fit()
+    assert_same_rows(*predictions)
+
+
+def test_lists_that_the_first_page_settles_are_not_shuffled(spark, without_broadcasts):
+    users = spark.range(500).selectExpr("id AS user_id", "id / 2 AS b_u", "array(0D) AS factors")
+    traits = "id AS movie_id", "-double(id) AS b_i", "array(0D) AS factors", "string(id) AS title"
+    movies, lists = spark.range(21).selectExpr(*traits), []
+    sides = lookup.Lookup(movies, "movie_id"), lookup.Lookup(users, "user_id")
+    model = factors.FactorModel(3, 0, 1, 0, 0, *sides)
+    train = users.selectExpr("user_id", "0L AS movie_id", "3D AS rating")
+
+    def recommend():
+        lists.extend(tuples(taste_search.recommend_by_factors(model, train, movies, k=20)))
+
+    assert rows_shuffled(spark, recommend) < len(lists)
+    ranks = [(user, n) for user in range(500) for n in range(1, 21)]
+    assert_same_rows(lists, [(user, n, n, str(n), 3 + user / 2 - n) for user, n in ranks])
