@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from halfstar.functions.block_kernels import Block
+from halfstar.functions.kernels import as_lists
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -73,3 +74,45 @@ def pull_on_movies(lam: float, with_ratings: bool, block: Block) -> pa.Table:
     _, effects = _fit_users(block, block["n"], residuals, lam)
     pull = -np.bincount(block.movie, block["n"] * effects[block.user])
     return pa.table({"movie_id": block.movie_ids, "coupled": pull})
+
+
+def trial_moments(
+    mu: float, tested: int, steps: Sequence[tuple[str, float]], block: Block
+) -> pa.Table:
+    """Fit the users on each ``part`` before the ``tested`` one, and sum the rests per ``genres``.
+
+    A step names the last term used and its strength. Each has its place in the lists ``fitted``,
+    for the ``n_train`` training rows, and ``linear`` and ``square``, for the ``n`` rows scored.
+    """
+    movie_rows, residuals = block.of_movies("n"), block.of_movies("residual")
+    genres = block.delivered("genres").dictionary_encode(null_encoding="encode")
+    group_of, n_groups = genres.indices.to_numpy().astype(int), len(genres.dictionary)
+    counts, parts, ratings = block["n"], block["part"], block["rating"]
+    n_users = len(block.user_ids)
+
+    def cells(chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        user, movie = block.user[chosen].astype(int), block.movie[chosen].astype(int)
+        return user, movie, group_of[movie], counts[chosen].astype(float), ratings[chosen] - mu
+
+    user, movie, group, n, centred = cells(parts < tested)
+    user_rows, own_rows = np.bincount(user, n, n_users), np.bincount(movie, n, len(movie_rows))
+    by_user = np.bincount(user, n * centred, n_users)
+    by_group = np.bincount(group, n * centred, n_groups)
+    known = (movie_rows > 0)[block.movie] & (user_rows > 0)[block.user]
+    test_user, test_movie, test_group, m, centred = cells(known & (parts == tested))
+
+    sums = np.empty((3, n_groups, len(steps)))
+    for at, (step, lam) in enumerate(steps):
+        b_i, b_u = np.zeros(len(movie_rows)), np.zeros(n_users)
+        if step != "mean":
+            b_i = residuals / np.maximum(movie_rows + lam, 1)
+        left = by_group - np.bincount(group_of, own_rows * b_i, n_groups)
+        if step == "user":
+            explained = np.bincount(user, n * b_i.take(movie), n_users)
+            b_u = (by_user - explained) / np.maximum(user_rows + lam, 1)
+            left = left - np.bincount(group, n * b_u.take(user), n_groups)
+        rest = centred - b_i[test_movie] - b_u[test_user]
+        sums[:, :, at] = left, *(np.bincount(test_group, m * rest**p, n_groups) for p in (1, 2))
+    sizes = np.bincount(group, n, n_groups), np.bincount(test_group, m, n_groups)
+    columns = [genres.dictionary, *(size.astype(int) for size in sizes), *map(as_lists, sums)]
+    return pa.table(columns, ["genres", "n_train", "n", "fitted", "linear", "square"])

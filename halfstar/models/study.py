@@ -16,10 +16,11 @@ from halfstar.defaults import LAMBDA_GRID, TARGET_RMSE
 from halfstar.functions.numbers import comparable, rmse
 from halfstar.models.additive import EffectsModel
 from halfstar.models.effects import ESTIMATORS, fit_effects
-from halfstar.models.tuning import Trial, best_lambda, run_trial
+from halfstar.models.tuning import Trial, best_lambda, run_trial, trials
 from halfstar.operators.ordering import top_k
 from halfstar.operators.relational import PAIR, join_catalogue, union_labelled
 from halfstar.operators.split import Splits
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import small_table
 
 # The unregularized models in the order they are reported, each with its prediction.
@@ -94,11 +95,21 @@ class Study:
         self.genre_estimator = genre_estimator
         self.target = target
         self._tuning: Trial | None = None
+        self._validation: Trial | None = None
+
+    @scratch_scope()
+    def tune_and_validate(self) -> None:
+        """Compute both stages now, from one shuffle of the ratings instead of one for each."""
+        with trials(list(self.splits.by_name().values()), self.catalogue) as trial:
+            self._tuning = trial(1, self.lambdas)
+            if self.lam is not None:
+                self._validation = trial(2, [self.lam])
 
     @cached_property
     def curve(self) -> DataFrame:
         """The test error at every strength. Assign a stored curve to skip the tuning."""
-        self._tuning = run_trial(self.splits.train, self.splits.test, self.catalogue, self.lambdas)
+        sets = self.splits.train, self.splits.test
+        self._tuning = self._tuning or run_trial(*sets, self.catalogue, self.lambdas)
         return self._tuning.curve(self.catalogue.sparkSession)
 
     @cached_property
@@ -153,7 +164,8 @@ class Study:
         if self.lam is None:
             return {}
         sets = self.splits.development, self.splits.validation
-        return {"test": self._on_test, "validation": run_trial(*sets, self.catalogue, [self.lam])}
+        validated = self._validation or run_trial(*sets, self.catalogue, [self.lam])
+        return {"test": self._on_test, "validation": validated}
 
     def _judge(self, trial: Trial, step: str, lam: float) -> tuple[int, float | None, bool | None]:
         n_scored, error = trial.error(step, lam)

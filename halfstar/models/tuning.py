@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain
@@ -12,11 +13,20 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA_GRID, SEED
+from halfstar.functions import effect_kernels
 from halfstar.functions.hashing import pair_fold
 from halfstar.functions.numbers import comparable, sql_double, sql_doubles, squares_about
 from halfstar.models.effects import MovieTotals, shrunk, total_by_movie
 from halfstar.operators.lookup import Lookup, keys_of, store_lookup_measured
-from halfstar.operators.relational import PAIR, aggregate, join_catalogue, rated, use_all_cores
+from halfstar.operators.relational import (
+    PAIR,
+    aggregate,
+    join_catalogue,
+    rated,
+    union_all,
+    use_all_cores,
+)
+from halfstar.operators.user_blocks import counted, user_blocks
 from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import small_table
@@ -24,6 +34,9 @@ from halfstar.sources.tables import small_table
 # Spark stops generating code for rows of over 100 columns, so longer grids are fitted in parts.
 MAX_GRID_COLUMNS = 46
 
+_MOMENTS_SCHEMA = """genres string, n_train bigint, n bigint,
+    fitted array<double>, linear array<double>, square array<double>"""
+
 
 def mark_best(curve: DataFrame, *parameters: str) -> DataFrame:
     """Flag the grid point with the lowest ``rmse``; the smallest parameters win a tie.
@@ -77,16 +90,48 @@ def run_trial(
     train: DataFrame, test: DataFrame, catalogue: DataFrame, lambdas: Sequence[float]
 ) -> Trial:
     """Fit and test at every strength, and without regularization, from one shuffle by user."""
-    grid = _as_grid(lambdas)
-    both = rated(train).selectExpr(*PAIR, "rating", "true AS trains")
-    both = both.union(rated(test).selectExpr(*PAIR, "rating", "false"))
-    totals, users = in_parallel(
-        train.sparkSession,
-        partial(total_by_movie, train, catalogue),
-        partial(keys_of, both, "user_id"),
+    with trials([train, test], catalogue) as trial:
+        return trial(1, lambdas)
+
+
+@contextmanager
+def trials(
+    parts: Sequence[DataFrame], catalogue: DataFrame
+) -> Iterator[Callable[[int, Sequence[float]], Trial]]:
+    """Put several sets of ratings in blocks of whole users, once for any number of trials.
+
+    A trial takes the number of a part and the strengths. It fits on the parts before that one, and
+    leaves out those after it. Only totals per movie and per genre combination are shuffled for it.
+    """
+    rows = union_all(
+        rated(part).selectExpr(*PAIR, "double(rating) AS rating", f"{at}Y AS part")
+        for at, part in enumerate(parts)
+    )
+    sums, figures = ["count(*) AS n"], {}
+    for at in range(1, len(parts)):
+        sums += f"count_if(part < {at}) AS n_{at}", f"sum(if(part < {at}, rating, 0)) AS total_{at}"
+        figures[f"mu_{at}"] = f"try_divide(sum(total_{at}), sum(n_{at}))"
+        figures[f"n_train_{at}"] = f"nvl(sum(n_{at}), 0)"
+    by_movie = join_catalogue(aggregate(rows, ["movie_id"], *sums), catalogue, "genres")
+    (movies, measured), users = in_parallel(
+        rows.sparkSession,
+        partial(store_lookup_measured, by_movie, "movie_id", **figures),
+        partial(keys_of, rows, "user_id"),
     )
-    with users.partitioned(totals.attach(both).drop("movie_id", "rating")) as rows:
-        return Trial(grid, _squared_errors(rows, users, grid), totals.mu, totals.n_train)
+
+    def trial(tested: int, lambdas: Sequence[float]) -> Trial:
+        grid, mu, errors = _as_grid(lambdas), measured[f"mu_{tested}"], []
+        residual = f"total_{tested} - n_{tested} * {sql_double(mu)} AS residual"
+        totals = movies.select("genres", f"n_{tested} AS n", residual).table
+        steps = [("mean", 0.0), ("movie", 0.0), *(("user", lam) for lam in _as_grid([0, *grid]))]
+        for some in batched(steps if mu is not None else [], MAX_GRID_COLUMNS):
+            kernel = partial(effect_kernels.trial_moments, mu, tested, some)
+            moments = blocks.apply(kernel, totals, _MOMENTS_SCHEMA, "n", "part", "rating")
+            errors += _errors(_pooled(moments, some)).collect()
+        return Trial(grid, errors, mu, measured[f"n_train_{tested}"])
+
+    with user_blocks(counted(rows, users), measured["n_rows"]) as blocks:
+        yield trial
 
 
 @scratch_scope()
@@ -135,7 +180,24 @@ def cross_validate(
 
 
 def _as_grid(lambdas: Iterable[float]) -> tuple[float, ...]:
-    return tuple(sorted(set(map(float, lambdas))))
+    grid = tuple(sorted(set(map(float, lambdas))))
+    if wrong := [lam for lam in grid if not lam >= 0]:
+        raise ValueError(f"the regularization strength must not be negative, but is {wrong[0]}")
+    return grid
+
+
+def _pooled(moments: DataFrame, steps: Sequence[tuple[str, float]]) -> DataFrame:
+    """Per step, strength and ``genres``, both genre effects and the test moments of all blocks."""
+    names = ", ".join(f"'{step}'" for step, _ in steps)
+    lists = f"array({names}), {sql_doubles(lam for _, lam in steps)}, fitted, linear, square"
+    by_step = f"inline(arrays_zip({lists})) AS (step, lam, fitted, linear, square)"
+    return aggregate(
+        moments.selectExpr("genres", "n_train", "n", by_step),
+        ["step", "lam", "genres"],
+        "try_divide(sum(fitted), sum(n_train) + lam) AS shrunk_sum",
+        "try_divide(sum(fitted), sum(n_train) * (sum(n_train) + lam)) AS shrunk_mean",
+        *(f"sum({name}) AS {name}" for name in ("n", "linear", "square")),
+    )
 
 
 def _squared_errors(rows: DataFrame, users: Lookup, grid: Sequence[float]) -> list[Row]:
@@ -169,6 +231,11 @@ def _by_step(rows: DataFrame, rests: dict[tuple[str, float], str]) -> DataFrame:
         "sum(linear / n / (n + lam)) FILTER (WHERE trains) AS shrunk_mean",
         *(f"sum({name}) FILTER (WHERE NOT trains) AS {name}" for name in ("n", "linear", "square")),
     )
+    return _errors(combinations)
+
+
+def _errors(combinations: DataFrame) -> DataFrame:
+    """The errors of a :class:`Trial`, from each genre combination's effects and test moments."""
     with_genres = "map(step, 0D, 'shrunk_sum', shrunk_sum, 'shrunk_mean', shrunk_mean)"
     choices = f"explode(if(step = 'user', {with_genres}, map(step, 0D))) AS (step, b_g)"
     steps = combinations.where("n > 0").selectExpr("lam", "n", "linear", "square", choices)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,10 +155,11 @@ def study_sensitivity(
     """
     folder = new_output_folder(spark, output_dir, "study_sensitivity", "run_1")
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    rows = [
-        (number, *_run_study(ratings, movies, StudySettings(*run), f"{folder}/run_{number}"))
+    studies = [
+        partial(_run_study, ratings, movies, StudySettings(*run), f"{folder}/run_{number}")
         for number, run in enumerate(runs, 1)
     ]
+    rows = [(number, *outcome) for number, outcome in enumerate(in_parallel(spark, *studies), 1)]
     schema = """run int, n_train bigint, n_test bigint, n_validation bigint,
         n_frequent_genres bigint, lam double, test_rmse double, validation_rmse double,
         meets_target boolean"""
@@ -176,6 +178,7 @@ def _run_study(ratings: DataFrame, movies: DataFrame, run: StudySettings, folder
         return stored["frequent_genres"].count()
 
     def validate() -> tuple:
+        study.tune_and_validate()
         write_table(study.curve, f"{folder}/tuning_curve")
         if study.lam is None:
             return None, None, None, None

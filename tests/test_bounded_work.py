@@ -296,3 +296,15 @@ def test_lists_that_the_first_page_settles_are_not_shuffled(spark, without_broad
     assert rows_shuffled(spark, recommend) < len(lists)
     ranks = [(user, n) for user in range(500) for n in range(1, 21)]
     assert_same_rows(lists, [(user, n, n, str(n), 3 + user / 2 - n) for user, n in ranks])
+
+
+def test_tuning_and_validation_share_one_shuffle(spark, site, in_blocks, monkeypatch):
+    splits, rows = selection.split_in_three(read_ratings(spark, site)), []
+    monkeypatch.setattr(selection, "split_in_three", lambda *_: splits)
+
+    def run():
+        rows.extend(tuples(selection.study_sensitivity(spark, site, runs=[()])))
+
+    assert rows_shuffled(spark, run) < 3 * N_RATINGS
+    expected = tuples(query(site, selection_sql.OUTCOMES_BY_SETTINGS))
+    assert_same_rows(rows, [row for row in expected if row[0] == 1])
