@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LAMBDA
-from halfstar.functions.numbers import sql_double
+from halfstar.functions.numbers import sql_double, squares_about
 from halfstar.functions.text import named
 from halfstar.models.effects import shrunk
 from halfstar.operators.lookup import (
@@ -72,15 +72,31 @@ class GroupEffects:
         """``n_effects, lam, n_scored, rmse`` from one pass, skipping rows that cannot be predicted.
 
         The whole model is scored at every strength. At the first strength, so are the mean alone
-        and the mean with each number of leading effects.
+        and the mean with each number of leading effects. Effects after the second are subtracted
+        from the moments of cells, so their tables never meet the rows.
         """
         joined, rests = self._residuals(self._observations(rows), "left")
+        later = [f"group_{place}" for place in range(2, len(self.tables))]
+        moments, sums = {}, {}
+        for at, ((n_effects, lam), rest) in enumerate(rests.items()):
+            moments[n_effects, lam] = n, linear, square = f"m_{n_effects}", f"l_{at}", f"s_{at}"
+            sums |= {n: f"count({rest})", linear: f"sum({rest})"}
+            sums[square] = f"sum(({rest}) * ({rest}))"
+        cells = aggregate(joined, later, *(f"{value} AS {name}" for name, value in sums.items()))
+        scores = {step: (n, square) for step, (n, _, square) in moments.items()}
+        for place in range(2, len(self.tables)):
+            cells = self.tables[place].attach(cells, "left")
+            for lam in self.lambdas if place == len(self.tables) - 1 else self.lambdas[:1]:
+                shift = " + ".join(self._effect(one, lam) for one in range(2, place + 1))
+                n = f"if({shift} IS NULL, 0, m_2)"
+                scores[place + 1, lam] = n, squares_about(shift, *moments[2, lam])
         steps = ", ".join(
-            f"struct({n_effects} AS n_effects, {sql_double(lam)} AS lam, count({rest}) AS n_scored,"
-            f" sqrt(avg(({rest}) * ({rest}))) AS rmse)"
-            for (n_effects, lam), rest in rests.items()
+            f"struct({n_effects} AS n_effects, {sql_double(lam)} AS lam,"
+            f" nvl(sum({n}), 0) AS n_scored, sqrt(try_divide(abs(sum({sse})), sum({n}))) AS rmse)"
+            for (n_effects, lam), (n, sse) in scores.items()
+            if n_effects == len(self.tables) or lam == self.lambdas[0]
         )
-        return joined.selectExpr(f"array({steps}) AS steps").selectExpr("inline(steps)")
+        return cells.selectExpr(f"array({steps}) AS steps").selectExpr("inline(steps)")
 
     def save(self, folder: str) -> None:
         """Write the model as new Parquet tables. The summary goes last and completes it."""
@@ -171,15 +187,10 @@ class GroupEffects:
         return shrunk(f"total - n_0 * {sql_double(self.mu)}", lam, "n_0")
 
     def _residuals(self, rows: DataFrame, how: str) -> tuple[DataFrame, dict[tuple, str]]:
-        """Join the tables, and give SQL for what is left after so many effects at a strength."""
+        """Join the first two tables; give SQL for what so many effects leave at a strength."""
         steps, rests = {}, dict.fromkeys(self.lambdas, f"value - {sql_double(self.mu)}")
-        for place, table in enumerate(self.tables):
+        for place, table in enumerate(leading := self.tables[:2]):
             steps[place, self.lambdas[0]] = rests[self.lambdas[0]]
-            if place > 1:
-                # Subtracting the earlier effects now keeps their columns out of this join.
-                names = {lam: f"rest_{place}_{number}" for number, lam in enumerate(rests)}
-                rows = rows.selectExpr("*", *(f"{rests[lam]} AS {names[lam]}" for lam in rests))
-                rests = names
             rows = table.attach(rows, how)
             rests = {lam: f"{rest} - {self._effect(place, lam)}" for lam, rest in rests.items()}
-        return rows, steps | {(len(self.tables), lam): rest for lam, rest in rests.items()}
+        return rows, steps | {(len(leading), lam): rest for lam, rest in rests.items()}

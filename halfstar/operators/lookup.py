@@ -16,6 +16,8 @@ from halfstar.sources.scratch import materialize_measured
 # A key is hot if it has more rows than this and more than 1 / MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
+# The stored size of a table, per shuffle partition, up to which a task may hold its part in memory.
+HASHED_BYTES = 4 << 20
 
 _SAMPLED_PER_HOT_KEY = 200
 
@@ -40,6 +42,13 @@ class Lookup:
         """Another table about the same keys."""
         return replace(self, table=table)
 
+    def hashed(self) -> Lookup:
+        """The same table, joined without sorting the rows if a task's part of it is small."""
+        limit = HASHED_BYTES * shuffle_partitions(self.table.sparkSession)
+        if fits_broadcast(self.table) or estimated_bytes(self.table) > limit:
+            return self
+        return self.with_table(self.table.hint("shuffle_hash"))
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to ``rows``.
 

@@ -15,7 +15,7 @@ from halfstar.models.effects import fit_effects, fit_effects_grid
 from halfstar.models.study import Study, extreme_predictions, plain_model_errors
 from halfstar.models.table_study import TableStudy
 from halfstar.operators import profile
-from halfstar.operators.lookup import lookup_for
+from halfstar.operators.lookup import Lookup, lookup_for
 from halfstar.operators.relational import use_all_cores
 from halfstar.operators.split import split_in_three
 from halfstar.plans.splits import stored_or_new_splits
@@ -233,13 +233,15 @@ def _order_lines(spark: SparkSession, data_dir: str, used: Sequence[str]) -> Dat
         rows = read_table(spark, data_dir, name)
         return rows.select([one for one in rows.columns if one.lower() in {*wanted, *keys}])
 
-    lines = narrow("lineitem", "l_orderkey", "l_partkey")
-    joined = use_all_cores(lines)
-    parents = ("orders", "o_orderkey", "l_orderkey"), ("part", "p_partkey", "l_partkey")
-    for name, key, own in parents:
+    def parent(name: str, key: str, own: str) -> Lookup:
         other = narrow(name, key).withColumnRenamed(key, own)
-        joined = lookup_for(lines, other, own, null_safe=True).attach(joined, "left")
-    return joined
+        return lookup_for(lines, other, own, null_safe=True)
+
+    lines = narrow("lineitem", "l_orderkey", "l_partkey")
+    orders = parent("orders", "o_orderkey", "l_orderkey").hashed()
+    # Sorting pays in the last join: rows in order of their part make later steps cheaper.
+    parts = parent("part", "p_partkey", "l_partkey")
+    return parts.attach(orders.attach(use_all_cores(lines), "left"), "left")
 
 
 def _study(

@@ -10,6 +10,7 @@ from halfstar import session
 from halfstar.functions import factor_kernels, interest_kernels
 from halfstar.models import ensemble, factors, interest, joint, neighbours, taste_search
 from halfstar.models.effects import fit_effects
+from halfstar.models.grouped import GroupEffects
 from halfstar.models.incremental import RefreshableEffects
 from halfstar.models.list_quality import judge_lists
 from halfstar.operators import history, lookup, profile, similar_movies, user_blocks
@@ -308,3 +309,13 @@ def test_tuning_and_validation_share_one_shuffle(spark, site, in_blocks, monkeyp
     assert rows_shuffled(spark, run) < 3 * N_RATINGS
     expected = tuples(query(site, selection_sql.OUTCOMES_BY_SETTINGS))
     assert_same_rows(rows, [row for row in expected if row[0] == 1])
+
+
+def test_later_effects_are_scored_without_shuffling_the_rows(spark, site, without_broadcasts):
+    later = "nullif(rated_ts % 4, 0) AS shop", "rated_ts % 3 AS channel"
+    rows, errors = read_ratings(spark, site).selectExpr("*", *later), []
+    columns = ["movie_id", "user_id", "shop", "channel"]
+    model = GroupEffects.fit(rows.where("channel > 0"), "rating", columns, [0, 3])
+    assert rows_shuffled(spark, lambda: errors.extend(tuples(model.errors(rows)))) < 2.5 * N_RATINGS
+    figures = "4", "3D", "count(pred)", "sqrt(avg(pow(rating - pred, 2)))"
+    assert_same_rows(errors[-1:], model.predict(rows, lam=3).selectExpr(*figures))
